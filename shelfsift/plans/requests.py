@@ -1,0 +1,21 @@
+"""Keeping the compact record of what runs have captured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shelfsift.operators.sketches import captured_fingerprints
+from shelfsift.schemas import RUN
+from shelfsift.sinks.table import partitions_of
+from shelfsift.sinks.warehouse import Warehouse
+
+
+def record_captures(fetches: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the addresses that the fetches captured to the record, and return the whole record."""
+    record = warehouse["captured_addresses"]
+    fingerprints = captured_fingerprints(fetches)
+    if record.exists():
+        known = record.read(partitions_of(fetches, RUN))
+        fingerprints = fingerprints.join(known, fingerprints.columns, "left_anti")
+    record.append(fingerprints)
+    return record.read()

@@ -1,0 +1,181 @@
+"""Parquet tables that change in one step.
+
+Overwriting a Parquet folder shows readers half a table while it runs, and leaves half a table if
+it stops. Here each write goes to a new folder, and a small manifest, renamed into place last, names
+the folders that make up the table::
+
+    products/write=3f9c…/retailer=hitshop/part-00000.parquet
+    products/_manifests/00000002.json
+
+Nothing is ever deleted: :meth:`Table.unused_folders` tells a retention job what it may expire. A
+table takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from shelfsift.functions.sql import identifier
+from shelfsift.sources.tables import empty_table
+
+# The values of all partition columns, or of the leading ones.
+Partition = tuple[str, ...]
+
+# The folder name that Spark gives to an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Table:
+    """A table in a folder of any Hadoop file system, split by non-null string columns."""
+
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.partition_by = tuple(partition_by)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether a write has ever been completed."""
+        return self._version() > 0
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table as it is now, or some of its partitions. Later writes don't affect the rows."""
+        manifest = self._manifest(self._version())
+        if manifest is None:
+            raise FileNotFoundError(f"No table has been written to {self.folder}")
+        return self._scan(manifest, partitions)
+
+    def read_or(
+        self, default: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, but ``default`` until the table is first written."""
+        manifest = self._manifest(self._version())
+        return default if manifest is None else self._scan(manifest, partitions)
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold rows."""
+        manifest = self._manifest(self._version())
+        return sorted({_partition_of(folder) for folder in manifest["folders"]}) if manifest else []
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole table. Like all writes, returns them as read back."""
+        return self._write(rows, keep=lambda folder: False)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add the rows."""
+        return self._write(rows, keep=lambda folder: True)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """Put the rows in place of the given partitions, emptying those for which there are none."""
+        replaced = set(partitions)
+        return self._write(rows, keep=lambda folder: not _lies_in(folder, replaced))
+
+    def update(
+        self, change: Callable[[DataFrame], DataFrame], touched_by: DataFrame, initial: DataFrame
+    ) -> DataFrame:
+        """Rewrite the partitions that the rows ``touched_by`` fall into, as ``change`` says.
+
+        A table that has not been written yet starts out as ``initial``.
+        """
+        if not self.exists():
+            return self.replace(change(initial))
+        touched = partitions_of(touched_by, self.partition_by)
+        return self.replace_partitions(change(self.read(touched)), touched)
+
+    def merge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the rows in place of those with the same keys. Rewrites all, so suits small tables."""
+        if not self.exists():
+            return self.replace(rows)
+        return self.replace(self.read().join(rows, list(keys), "left_anti").unionByName(rows))
+
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or abandoned writes, safe to expire once no job is using them."""
+        manifest = self._manifest(self._version())
+        used = set(manifest["folders"]) if manifest else set()
+        return [f"{self.folder}/{leaf}" for leaf in self._leaves("write=*") if leaf not in used]
+
+    def _write(self, rows: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
+        version = self._version()
+        before = self._manifest(version)
+        write = f"write={uuid.uuid4().hex}x"
+        # Rebalancing splits a huge partition over many tasks and gives a small one a single file.
+        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        balanced.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{write}")
+
+        written = {"schema": rows.schema.jsonValue(), "folders": self._leaves(write)}
+        kept = [folder for folder in before["folders"] if keep(folder)] if before else []
+        fields = (before["schema"]["fields"] if kept else []) + written["schema"]["fields"]
+        schema = {"type": "struct", "fields": list({f["name"]: f for f in fields}.values())}
+        self._publish(version + 1, {"schema": schema, "folders": kept + written["folders"]})
+        return self._scan(written, None)
+
+    def _scan(self, manifest: dict[str, Any], only: Collection[Partition] | None) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        wanted = None if only is None else set(only)
+        folders = [f for f in manifest["folders"] if wanted is None or _lies_in(f, wanted)]
+        if not folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        columns = [
+            f"coalesce({name}, '') AS {name}" if name in self.partition_by else identifier(name)
+            for name in schema.names
+        ]
+        return reader.parquet(*(f"{self.folder}/{f}" for f in folders)).selectExpr(*columns)
+
+    def _leaves(self, write: str) -> list[str]:
+        levels = [write, *(f"{column}=*" for column in self.partition_by)]
+        return ["/".join(path.split("/")[-len(levels) :]) for path in self._glob("/".join(levels))]
+
+    def _glob(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._path(f"{self.folder}/{pattern}")) or []
+        return [status.getPath().toString() for status in found]
+
+    def _version(self) -> int:
+        found = self._files.globStatus(self._path(f"{self.folder}/_manifests/*.json"))
+        return int(found[-1].getPath().getName().removesuffix(".json")) if found else 0
+
+    def _manifest_path(self, version: int) -> Any:
+        return self._path(f"{self.folder}/_manifests/{version:08d}.json")
+
+    def _manifest(self, version: int) -> dict[str, Any] | None:
+        if version == 0:
+            return None
+        stream = self._files.open(self._manifest_path(version))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _publish(self, version: int, manifest: dict[str, Any]) -> None:
+        draft = self._path(f"{self.folder}/_manifests/{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(json.dumps(manifest).encode())
+        finally:
+            stream.close()
+        target = self._manifest_path(version)
+        if self._files.exists(target) or not self._files.rename(draft, target):
+            raise RuntimeError(f"Another job wrote to {self.folder} meanwhile; nothing was changed")
+
+
+def _partition_of(folder: str) -> Partition:
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)
+
+
+def _lies_in(folder: str, partitions: set[Partition]) -> bool:
+    values = _partition_of(folder)
+    return any(values[:length] in partitions for length in range(1, len(values) + 1))
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
+    """The partitions that the rows fall into: one value per folder, never one per row."""
+    return [tuple(row) for row in rows.select(*columns).distinct().collect()]
