@@ -41,4 +41,7 @@ def legacy_amount(text: str) -> str:
 
 def percent_off(price: str, old_price: str) -> str:
     """The saving in whole percent, cut toward zero; null if the old price is null or zero."""
-    return f"(100 * ({old_price} - {price}) div nullif({old_price}, 0))"
+    # Taking off the remainder first keeps it exact; "div" would overflow on an absurd price.
+    saving = f"100 * ({old_price} - {price})"
+    whole = f"try_divide({saving} - try_mod({saving}, {old_price}), {old_price})"
+    return f"CAST({whole} AS decimal(21,0))"

@@ -28,7 +28,8 @@ def utc_text(moment: str, pattern: str) -> str:
 
 def identifier(name: str) -> str:
     """A column name, which may hold dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
+    quoted = "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
 
 
 def struct_of(names: Iterable[str]) -> str:

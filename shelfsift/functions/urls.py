@@ -11,7 +11,8 @@ from shelfsift.functions.sql import case, let, literal
 from shelfsift.functions.text import extract, matches
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
-_HAS_DOT_SEGMENT = r"\A[^?#]*?/\.\.?(?:[/?#]|\z)"
+_ORIGIN = r"\A[^/]*//[^/?#]*+"
+_HAS_DOT_SEGMENT = rf"{_ORIGIN}[^?#]*?/\.\.?(?:[/?#]|\z)"
 
 
 def resolved(link: str, base: str) -> str:
@@ -23,9 +24,9 @@ def resolved(link: str, base: str) -> str:
     prefix = case(
         [
             (f"startswith({link}, '//')", extract(base, f"^{_SCHEME}", 0)),
-            (f"startswith({link}, '/')", _origin(base)),
+            (f"startswith({link}, '/')", extract(base, _ORIGIN, 0)),
         ],
-        extract(base, r"^[^/]*//[^/?#]*(?:/[^?#]*(?=/))?", 0) + " || '/'",
+        extract(base, f"{_ORIGIN}(?:/[^?#]*(?=/))?", 0) + " || '/'",
     )
     joined = let(
         "joined",
@@ -43,12 +44,8 @@ def resolved(link: str, base: str) -> str:
     )
 
 
-def _origin(url: str) -> str:
-    return extract(url, "^[^/]*//[^/?#]*", 0)
-
-
 def _without_dot_segments(url: str) -> str:
-    path = extract(url, "^[^/]*//[^/?#]*/([^?#]*)")
+    path = extract(url, f"{_ORIGIN}/([^?#]*)")
     last_dots = literal(r"(?<![^/])\.\.?\z")
     segments = f"split(regexp_replace({path}, {last_dots}, '$0/'), '/')"
     step = case(
@@ -59,7 +56,8 @@ def _without_dot_segments(url: str) -> str:
         "array_append(kept, segment)",
     )
     kept = f"aggregate({segments}, CAST(array() AS array<string>), (kept, segment) -> {step})"
-    return f"{_origin(url)} || '/' || array_join({kept}, '/') || {extract(url, '(?s)[?#].*', 0)}"
+    origin, rest = extract(url, _ORIGIN, 0), extract(url, "(?s)[?#].*", 0)
+    return f"{origin} || '/' || array_join({kept}, '/') || {rest}"
 
 
 def host(url: str) -> str:

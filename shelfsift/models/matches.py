@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,7 @@ def _overlap(field: str, divisor: str) -> str:
 _WORD_SIMILARITY = _overlap("words", "size(array_union(a.words, b.words))")
 
 # Each is symmetric in the products a and b, and counts as 0 where it is null.
-_FEATURES = (
+_SIGNALS = (
     _WORD_SIMILARITY,
     _overlap("latin", "least(size(a.latin), size(b.latin))"),
     "size(array_intersect(a.latin, b.latin)) >= 2",
@@ -50,6 +50,7 @@ _FEATURES = (
     "a.category != b.category AND a.is_arabic = b.is_arabic",
     "if(abs(a.log_price - b.log_price) > 2, 2, abs(a.log_price - b.log_price))",
 )
+_FEATURES = [f"coalesce(CAST({signal} AS double), 0)" for signal in _SIGNALS]
 
 
 def described_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
@@ -61,16 +62,12 @@ def described_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return pairs
 
 
-def _with_features(pairs: DataFrame) -> DataFrame:
-    values = ", ".join(f"coalesce(CAST({feature} AS double), 0)" for feature in _FEATURES)
-    return pairs.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-
-
 def train(pairs: DataFrame) -> PipelineModel | None:
     """A logistic regression learned from described pairs and their ``is_same``."""
     if pairs.isEmpty():
         return None
-    examples = _with_features(pairs).selectExpr("features", "CAST(is_same AS double) AS label")
+    features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
+    examples = pairs.select(features, F.expr("CAST(is_same AS double) AS label"))
     regression = LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4)
     return Pipeline(stages=[regression]).fit(examples)
 
@@ -78,11 +75,14 @@ def train(pairs: DataFrame) -> PipelineModel | None:
 def predict(model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
     """Described pairs with ``score`` and ``predicted_same``. Without a model, words decide."""
     if model is None:
-        scored = with_sql(pairs, score=f"coalesce({_WORD_SIMILARITY}, 0)")
+        score = f"coalesce({_WORD_SIMILARITY}, 0)"
     else:
-        score = F.round(vector_to_array("probability")[1], 6)
-        scored = model.transform(_with_features(pairs)).select(*pairs.columns, score.alias("score"))
-    return with_sql(scored, predicted_same="score >= 0.5")
+        # So few weights are best written into the plan, where scoring is plain arithmetic.
+        regression = model.stages[-1]
+        weighted = zip(regression.coefficients.toArray().tolist(), _FEATURES, strict=True)
+        terms = [f"{regression.intercept}D", *(f"{weight}D * {value}" for weight, value in weighted)]
+        score = f"round(1 / (1 + exp(-({' + '.join(terms)}))), 6)"
+    return with_sql(with_sql(pairs, score=score), predicted_same="score >= 0.5")
 
 
 def quality(predictions: DataFrame) -> DataFrame:

@@ -197,8 +197,10 @@ def _completed(links: DataFrame, details: DataFrame, shops: Sequence[Shop]) -> D
         def rule(shop: Shop) -> str | None:
             if not shop.details.product:
                 return None
-            wins = name in shop.details.card_wins
-            return f"coalesce({name}, on_page.{name})" if wins else f"on_page.{name}"
+            if name in shop.details.card_wins:
+                return f"coalesce({name}, on_page.{name})"
+            # Without a page the card's texts are all there is to show in the quarantine.
+            return f"if(on_page IS NULL, {name if name in RAW_VALUES else 'NULL'}, on_page.{name})"
 
         return by_shop(shops, rule, name)
 

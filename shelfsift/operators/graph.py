@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.operators.rows import aggregate, look_up, union_all
-from shelfsift.session import materialize, materialize_counting
+from shelfsift.session import materialize
 
 # Each pass multiplies the distance covered by this plus one.
 _JUMPS_PER_PASS = 3
@@ -35,13 +35,11 @@ def chain_ends(pointers: DataFrame) -> DataFrame:
         )
         for _ in range(_JUMPS_PER_PASS):
             walking = _jump(walking, known)
-        state, counts = materialize_counting(
-            walking, "chains", n_ended="has_ended", n_walking="NOT has_ended"
-        )
+        state = materialize(walking, "chains")
         ended.append(state.where("has_ended"))
         walking = state.where("NOT has_ended")
         # A pass always ends the shortest open chain. If it ends none, only cycles are left.
-        if counts["n_walking"] == 0 or counts["n_ended"] == 0:
+        if walking.isEmpty() or ended[-1].isEmpty():
             ends = union_all(ended).selectExpr("node", "target AS chain_end", "hops")
             return union_all([ends, walking.select("node")])
 
@@ -77,12 +75,10 @@ def shortest_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
         state = materialize(_depths_along(parents, starts), "depths")
         changed = state.where("depth IS NOT NULL")
         for _ in range(_STEPS_BETWEEN_JUMPS):
-            state, counts = materialize_counting(
-                _take_shortcuts(state, changed, links), "depths", n_changed="is_changed"
-            )
-            if counts["n_changed"] == 0:
-                return state.where("depth IS NOT NULL").select("node", "depth")
+            state = materialize(_take_shortcuts(state, changed, links), "depths")
             changed = state.where("is_changed")
+            if changed.isEmpty():
+                return state.where("depth IS NOT NULL").select("node", "depth")
         parents = state.where("parent IS NOT NULL").select("node", "parent")
 
 
@@ -113,8 +109,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         ordered = edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-        edges, counts = materialize_counting(ordered.distinct(), "edges", n_edges="true")
-        if counts["n_edges"] == 0:
+        edges = materialize(ordered.distinct(), "edges")
+        if edges.isEmpty():
             break
         lowest = aggregate(edges, ["a"], target="min(b)").withColumnRenamed("a", "node")
         merged = chain_ends(lowest).selectExpr("node", "chain_end AS component")

@@ -4,7 +4,26 @@ Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that
 take ``output``, the warehouse folder; without it they write to a new one in the scratch folder.
 """
 
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import UTC, datetime
+from importlib import import_module
+
+from pyspark.sql import DataFrame
 
 # What the queries record as the time of a load unless they are given another.
 LOAD_TIME = datetime(2024, 3, 15, tzinfo=UTC)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package by its name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }

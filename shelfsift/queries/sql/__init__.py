@@ -1,0 +1,12 @@
+"""What the relational queries return, stated once more as DuckDB SQL over the input tables.
+
+Each file is named after its query. The tests hold the two against each other.
+"""
+
+from importlib.resources import files
+
+
+def statements() -> dict[str, str]:
+    """The SQL by query name."""
+    found = (file for file in files(__name__).iterdir() if file.name.endswith(".sql"))
+    return dict(sorted((file.name.removesuffix(".sql"), file.read_text("utf-8")) for file in found))

@@ -11,7 +11,6 @@ import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -21,15 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.functions.sql import literal
 from shelfsift.operators.rows import union_all, with_sql
+from shelfsift.schemas import PRODUCT_KEY
 from shelfsift.session import materialize
 from shelfsift.sinks.table import partitions_of
 
 _HEX_DIGITS = "0123456789abcdef"
 
-# Rows are keyed on the hash of their URL: it fits any index, and it compares exactly even where
+# Rows are keyed on a hash of retailer and URL: it fits any index, and it compares exactly even where
 # the database's collation ignores case or trailing spaces.
-_URL_KEY = "sha2(url, 256)"
-_KEY_TYPE = "url_key VARCHAR(64)"
+_ROW_KEY = "sha2(to_json(array(retailer, url)), 256)"
+_KEY_TYPE = "row_key VARCHAR(64)"
 
 _ROWS_PER_TRANSACTION = 100_000
 
@@ -129,19 +129,21 @@ def insert_products(database: Database, products: DataFrame) -> DataFrame:
     Returns the ``retailer``, ``url`` and ``refusal`` of the rows that the database turned down.
     """
     products = products.toDF(*(name.lower() for name in products.columns))
-    stored = with_sql(products.drop("retailer"), url_key=_URL_KEY)
-    columns, key = ", ".join(map(database.quoted, stored.columns)), database.quoted("url_key")
-
-    def statement(table: str, staged: str) -> str:
-        known = f"SELECT 1 FROM {table} WHERE {table}.{key} = staged.{key}"
-        return f"INSERT INTO {table} ({columns}) SELECT {columns} {staged} AND NOT EXISTS ({known})"
+    stored = with_sql(products, row_key=_ROW_KEY).drop("retailer")
+    columns, key = ", ".join(map(database.quoted, stored.columns)), database.quoted("row_key")
 
     with _Staging(database, products) as staging:
+
+        def statement(table: str, chosen: str) -> str:
+            is_new = f"NOT EXISTS (SELECT 1 FROM {table} WHERE {key} = staged.{key})"
+            new_rows = staging.select(columns, f"{chosen} AND {is_new}")
+            return f"INSERT INTO {table} ({columns}) {new_rows}"
+
         for retailer in staging.retailers:
             if not database.has_table(retailer):
                 database.write(stored.limit(0), retailer, _KEY_TYPE)
-                database.create_index(retailer, "url_key", unique=True)
-            staging.move(retailer, partial(statement, database.quoted(retailer)))
+                database.create_index(retailer, "row_key", unique=True)
+            staging.move(retailer, statement)
         return staging.refused()
 
 
@@ -150,28 +152,30 @@ def update_products(database: Database, changes: DataFrame) -> DataFrame:
 
     Returns the refused rows, like :func:`insert_products`.
     """
-    columns = [database.quoted(name) for name in changes.columns if name not in ("retailer", "url")]
-    key = database.quoted("url_key")
-
-    def statement(table: str, staged: str) -> str:
-        own_row = f"{staged} AND staged.{key} = {table}.{key}"
-        assignments = ", ".join(f"{name} = (SELECT staged.{name} {own_row})" for name in columns)
-        return f"UPDATE {table} SET {assignments} WHERE {key} IN (SELECT staged.{key} {staged})"
+    changes = changes.toDF(*(name.lower() for name in changes.columns))
+    columns = [database.quoted(name) for name in changes.columns if name not in PRODUCT_KEY]
+    key = database.quoted("row_key")
 
     with _Staging(database, changes) as staging:
+
+        def statement(table: str, chosen: str) -> str:
+            own_row = f"{key} = {table}.{key}"
+            values = ", ".join(f"{name} = ({staging.select(name, own_row)})" for name in columns)
+            return f"UPDATE {table} SET {values} WHERE {key} IN ({staging.select(key, chosen)})"
+
         for retailer in staging.retailers:
-            staging.move(retailer, partial(statement, database.quoted(retailer)))
+            staging.move(retailer, statement)
         return staging.refused()
 
 
 def read_products(database: Database, retailers: Sequence[str]) -> DataFrame:
     """What the tables of one or more retailers hold, read in parallel by ranges of their key."""
-    key = database.quoted("url_key")
+    key = database.quoted("row_key")
     step = math.ceil(len(_HEX_DIGITS) * len(retailers) / database.connections)
     bounds = pairwise([*_HEX_DIGITS[::step], "g"])
     ranges = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in bounds]
     tables = (with_sql(database.read(name, ranges), retailer=literal(name)) for name in retailers)
-    return union_all(tables).drop("url_key")
+    return union_all(tables).drop("row_key")
 
 
 class _Staging:
@@ -179,65 +183,72 @@ class _Staging:
 
     def __init__(self, database: Database, rows: DataFrame):
         self.database = database
-        self.rows = rows
-        self.name = f"staging_{uuid.uuid4().hex}"
         self.retailers = sorted(retailer for (retailer,) in partitions_of(rows, ["retailer"]))
+        self._rows = rows
+        self._name = f"staging_{uuid.uuid4().hex}"
+        self._table, self._key = database.quoted(self._name), database.quoted("row_key")
+        self._has_copies = False
 
     def __enter__(self) -> _Staging:
         names = f"CAST(array({', '.join(map(literal, self.retailers))}) AS array<string>)"
         staged = with_sql(
-            self.rows,
+            self._rows,
             table_no=f"array_position({names}, retailer) - 1",
-            url_key=_URL_KEY,
+            row_key=_ROW_KEY,
             # Unlike uuid(), this differs between the attempts of a task and so tells copies apart.
             copy_id="reflect('java.util.UUID', 'randomUUID')",
             refusal="CAST(NULL AS string)",
         )
         try:
-            self.database.write(staged, self.name, f"{_KEY_TYPE}, copy_id VARCHAR(36)")
-            self.database.create_index(self.name, "table_no", "url_key", "copy_id")
+            self.database.write(staged, self._name, f"{_KEY_TYPE}, copy_id VARCHAR(36)")
+            surplus = f"SELECT count(*) - count(DISTINCT {self._key}) FROM {self._table}"
+            self._has_copies = self.database.execute(surplus) > 0
+            self.database.create_index(self._name, "row_key", unique=not self._has_copies)
         except BaseException:
             self.__exit__()
             raise
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self.database.has_table(self.name):
-            self.database.execute(f"DROP TABLE {self.database.quoted(self.name)}")
+        if self.database.has_table(self._name):
+            self.database.execute(f"DROP TABLE {self._table}")
 
-    def move(self, retailer: str, statement: Callable[[str], str], prefix: str = "") -> None:
-        """Run a statement over the retailer's staged rows whose key starts with ``prefix``.
+    def select(self, columns: str, condition: str) -> str:
+        """A query for staged rows that leaves out the copies which retried tasks have added."""
+        if self._has_copies:
+            key, copy = self._key, self.database.quoted("copy_id")
+            earlier_copy = f"{key} = staged.{key} AND {copy} < staged.{copy}"
+            condition += f" AND NOT EXISTS (SELECT 1 FROM {self._table} WHERE {earlier_copy})"
+        return f"SELECT {columns} FROM {self._table} staged WHERE {condition}"
+
+    def move(self, retailer: str, statement: Callable[[str, str], str], prefix: str = "") -> None:
+        """Run ``statement(table, condition)`` for a retailer's rows whose key has that prefix.
 
         A range that is too large for one transaction, or that the database refuses, is split by the
         next digit of the key. A single row that is refused is marked and skipped.
         """
-        database = self.database
-        table, number, key, copy, refusal = map(
-            database.quoted, (self.name, "table_no", "url_key", "copy_id", "refusal")
-        )
-        own = f"{number} = {self.retailers.index(retailer)}"
-        in_range = f"{own} AND {key} >= '{prefix}0' AND {key} < '{prefix}g'"
-        n_rows = database.execute(f"SELECT count(DISTINCT {key}) FROM {table} WHERE {in_range}")
+        database, table, key = self.database, self._table, self._key
+        own = f"{database.quoted('table_no')} = {self.retailers.index(retailer)}"
+        chosen = f"{own} AND {key} >= '{prefix}0' AND {key} < '{prefix}g'" if prefix else own
+        n_rows = database.execute(f"SELECT count(DISTINCT {key}) FROM {table} WHERE {chosen}")
         if n_rows == 0:
             return
         if n_rows <= _ROWS_PER_TRANSACTION:
-            twin = f"{own} AND {key} = staged.{key} AND {copy} < staged.{copy}"
-            is_first_copy = f"NOT EXISTS (SELECT 1 FROM {table} WHERE {twin})"
-            staged = f"FROM {table} staged WHERE {in_range} AND {is_first_copy}"
             try:
-                database.execute(statement(staged))
+                database.execute(statement(database.quoted(retailer), chosen))
                 return
             except Py4JJavaError as error:
                 complaint = database.refusal(error)
                 if complaint is None:
                     raise
             if n_rows == 1:
-                database.execute(f"UPDATE {table} SET {refusal} = ? WHERE {in_range}", complaint)
+                refusal = database.quoted("refusal")
+                database.execute(f"UPDATE {table} SET {refusal} = ? WHERE {chosen}", complaint)
                 return
         for digit in _HEX_DIGITS:
             self.move(retailer, statement, prefix + digit)
 
     def refused(self) -> DataFrame:
         """The marked rows, saved before the table goes."""
-        marked = self.database.read(self.name).where("refusal IS NOT NULL")
-        return materialize(marked.select("retailer", "url", "refusal").distinct(), "refusals")
+        marked = self.database.read(self._name).where("refusal IS NOT NULL")
+        return materialize(marked.select(*PRODUCT_KEY, "refusal").distinct(), "refusals")
