@@ -13,7 +13,7 @@ from shelfsift.operators.catalog import FULL, PARTS
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
 from shelfsift.plans.crawl import run_crawl, run_one_listing
 from shelfsift.queries import all_queries
-from shelfsift.session import session_builder
+from shelfsift.session import session_builder, temporary_scratch
 from shelfsift.shops import SHOPS
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.captures import CaptureStore
@@ -132,4 +132,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and show the first rows of its outcome."""
     args = _parser().parse_args(argv)
-    args.command(session_builder().getOrCreate(), args).show(_ROWS_SHOWN)
+    spark = session_builder().getOrCreate()
+    with temporary_scratch(spark):
+        args.command(spark, args).show(_ROWS_SHOWN)

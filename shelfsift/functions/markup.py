@@ -13,6 +13,7 @@ written, with entities still encoded.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from shelfsift.functions.sql import case, flat_map
@@ -39,35 +40,44 @@ _COMMENT = r"<!--.*?(?:-->|\z)"
 
 @dataclass(frozen=True)
 class Value:
-    """A test on an attribute's value, as a pattern that starts at the opening quote."""
+    """A test for ``text`` in an attribute's value, as a pattern that starts at the opening quote."""
 
+    text: str
     pattern: str
 
 
 def containing(part: str) -> Value:
     """An attribute value with this text anywhere in it."""
-    return Value(rf"""(?:"[^"]*|'[^']*|[^\s>"']*){re.escape(part)}""")
+    return Value(part, rf"""(?:"[^"]*|'[^']*|[^\s>"']*){re.escape(part)}""")
 
 
 def starting_with(prefix: str) -> Value:
     """An attribute value that begins with this text."""
-    return Value(f"""["']?{re.escape(prefix)}""")
+    return Value(prefix, f"""["']?{re.escape(prefix)}""")
 
 
 def _equal_to(value: str) -> Value:
-    return Value(r"""(?:"{0}"|'{0}'|{0}[\s>])""".format(re.escape(value)))
+    return Value(value, r"""(?:"{0}"|'{0}'|{0}[\s>])""".format(re.escape(value)))
 
 
 def _with_word(word: str) -> Value:
-    return Value(rf"""(?:"(?:[^"]*\s)?|'(?:[^']*\s)?)?{re.escape(word)}[\s"'>]""")
+    return Value(word, rf"""(?:"(?:[^"]*\s)?|'(?:[^']*\s)?)?{re.escape(word)}[\s"'>]""")
 
 
 @dataclass(frozen=True)
 class Step:
-    """One step of a path. ``opening`` holds just after the '<' of a start tag that fits."""
+    """One step of a path.
+
+    Attributes:
+        name: The tag name, if it matters.
+        opening: A pattern that holds just after the '<' of a start tag that fits.
+        clue: A text that every such tag contains, or ''.
+        is_child: Whether only direct children count.
+    """
 
     name: str | None
     opening: str
+    clue: str
     is_child: bool = False
 
     def without(self, class_name: str) -> Step:
@@ -85,7 +95,7 @@ def tag(name: str | None = None, classes: str = "", **attributes: str | Value) -
         tests.append((key.replace("_", "-"), _equal_to(value) if isinstance(value, str) else value))
     named = f"(?={re.escape(name)}{_NAME_END})" if name else "(?=[a-z])"
     fitting = "".join(f"(?={_up_to_value(key)}(?-i:{test.pattern}))" for key, test in tests)
-    return Step(name, named + fitting)
+    return Step(name, named + fitting, max((test.text for _, test in tests), key=len, default=""))
 
 
 def child(name: str | None = None, classes: str = "", **attributes: str | Value) -> Step:
@@ -133,6 +143,18 @@ def _element(step: Step) -> str:
     return f"{step.opening}(?>{'|'.join(forms)})"
 
 
+def _at_each(step: Step, pattern: str) -> str:
+    """A search that applies ``pattern`` after the '<' of each start tag that may fit the step.
+
+    Java finds a plain text some ten times faster than it tries a pattern at every tag. So this
+    looks for the step's clue, and from there back to the bracket before it.
+    """
+    if not step.clue:
+        return f"(?i)<(?={pattern})"
+    from_bracket = f"(?:<(?=(?:{pattern}(?<fits>))?)|>)[^<>]{{0,{2**30}}}"
+    return rf"{re.escape(step.clue)}(?i)(?<={from_bracket})\k<fits>[^>]*"
+
+
 _ANY = tag()
 
 
@@ -166,16 +188,20 @@ def scripts(page: str) -> str:
 
 def select(markup: str, *path: Step) -> str:
     """The array of all elements that a path finds in a tidied page or an element."""
+    return _select(markup, path, distinct=True)
+
+
+def _select(markup: str, path: Sequence[Step], distinct: bool) -> str:
     step, *rest = path
     if step.is_child:
         children = extract_all(markup, f"(?i)<({_element(_ANY)})")
         found = f"filter({children}, node -> {matches('node', '(?i)^' + step.opening)})"
-    elif rest and not rest[0].is_child:
+    elif distinct and rest and not rest[0].is_child:
         # Outermost matches only, or the next step would find the same element twice.
         found = extract_all(markup, f"(?i)<({_element(step)})")
     else:
-        found = extract_all(markup, f"(?i)<(?=({_element(step)}))")
-    return flat_map(found, "node", select("node", *rest)) if rest else found
+        found = extract_all(markup, _at_each(step, f"({_element(step)})"))
+    return flat_map(found, "node", _select("node", rest, distinct)) if rest else found
 
 
 def first(markup: str, *path: Step) -> str:
@@ -183,8 +209,8 @@ def first(markup: str, *path: Step) -> str:
     if not path:
         return markup
     if _is_single_search(path):
-        return extract(markup, f"(?i)<({_element(path[0])})")
-    return f"coalesce(get({select(markup, *path)}, 0), '')"
+        return extract(markup, _at_each(path[0], f"({_element(path[0])})"))
+    return f"coalesce(get({_select(markup, path, distinct=False)}, 0), '')"
 
 
 def last(markup: str, *path: Step) -> str:
@@ -194,7 +220,7 @@ def last(markup: str, *path: Step) -> str:
 
 def has(markup: str, step: Step) -> str:
     """Whether there is an element that fits the step, at any depth."""
-    return matches(markup, f"(?i)<{step.opening}")
+    return matches(markup, _at_each(step, step.opening))
 
 
 def text(markup: str, *path: Step) -> str:
@@ -206,11 +232,11 @@ def attribute(name: str, markup: str, *path: Step) -> str:
     """An attribute of the first element that a path finds; '' if either is missing."""
     value = _up_to_value(name) + r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
     if _is_single_search(path):
-        return extract(markup, f"(?i)<{path[0].opening}(?:{value})?")
+        return extract(markup, _at_each(path[0], f"{path[0].opening}(?:{value})?"))
     return extract(first(markup, *path), rf"(?i)\A{value}")
 
 
-def _is_single_search(path: tuple[Step, ...]) -> bool:
+def _is_single_search(path: Sequence[Step]) -> bool:
     return len(path) == 1 and not path[0].is_child
 
 

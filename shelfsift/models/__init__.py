@@ -1,6 +1,6 @@
-"""Models that are learned from the catalog with Spark ML.
+"""Models that are learned from the catalog.
 
-Each module has ``train``, which returns None without training rows, and ``predict``, which takes a
-model that was just trained or saved earlier. Words are hashed into a bounded number of features, so
-no model grows with the catalog.
+Each module has ``train`` and ``predict``. The category and price models are tables with a row per
+word, made by aggregation and applied by a join: their vocabulary may be as large as the catalog's,
+and the same rows always give the same model. The match model is a small Spark ML regression.
 """

@@ -2,26 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-
 from shelfsift.functions import text
 
-_MAX_FEATURES = 2**20
-_MAX_WEIGHTS = 2**24
-
 
 def name_words(name: str) -> str:
-    """A product name's words, without the hyphens and apostrophes that shops spell differently."""
+    """A name's words, without the hyphens and apostrophes that shops spell differently."""
     return text.words(f"translate({name}, '-`\\'', '')")
 
 
-def tagged(tag: str, value: str) -> str:
-    """A column's value as a token that no word of a name can equal."""
-    return f"'{tag} ' || lower(translate({value}, '`', '\\''))"
-
-
-def token_hasher(n_rows: int, n_outputs: int = 1) -> HashingTF:
-    """Turns ``tokens`` into ``features``: a few per training row, within a fixed model size."""
-    wanted = min(max(4 * n_rows, 1024), _MAX_FEATURES, max(_MAX_WEIGHTS // n_outputs, 1))
-    n_features = 1 << (wanted.bit_length() - 1)
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features, binary=True)
+def folded(label: str) -> str:
+    """A brand or category in lower case, with the earlier loader's backticks as apostrophes."""
+    return f"lower(translate({label}, '`', '\\''))"

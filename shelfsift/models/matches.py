@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsift.functions import text
-from shelfsift.models.features import name_words
+from shelfsift.models.features import folded, name_words
 from shelfsift.operators.rows import aggregate, with_sql
 
 # Brands and series are written in Latin letters in every locale; kinds and colours are translated.
@@ -21,7 +20,7 @@ _DESCRIPTION = f"""named_struct(
     'latin', filter({name_words("name")}, word -> {_IS_LATIN_WORD}),
     'is_arabic', {_IS_ARABIC},
     'code', {text.model_code("name")},
-    'brand', nullif(lower(translate(brand_name, '`', '\\'')), ''),
+    'brand', nullif({folded("brand_name")}, ''),
     'category', nullif(category, ''),
     'log_price', if(price > 0, ln(price), NULL))
 """
@@ -62,25 +61,24 @@ def described_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return pairs
 
 
-def train(pairs: DataFrame) -> PipelineModel | None:
+def train(pairs: DataFrame) -> LogisticRegressionModel | None:
     """A logistic regression learned from described pairs and their ``is_same``."""
     if pairs.isEmpty():
         return None
     features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
     examples = pairs.select(features, F.expr("CAST(is_same AS double) AS label"))
     regression = LogisticRegression(family="binomial", regParam=0.002, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[regression]).fit(examples)
+    return regression.fit(examples)
 
 
-def predict(model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
+def predict(model: LogisticRegressionModel | None, pairs: DataFrame) -> DataFrame:
     """Described pairs with ``score`` and ``predicted_same``. Without a model, words decide."""
     if model is None:
         score = f"coalesce({_WORD_SIMILARITY}, 0)"
     else:
         # So few weights are best written into the plan, where scoring is plain arithmetic.
-        regression = model.stages[-1]
-        weighted = zip(regression.coefficients.toArray().tolist(), _FEATURES, strict=True)
-        terms = [f"{regression.intercept}D", *(f"{weight}D * {value}" for weight, value in weighted)]
+        weighted = zip(model.coefficients.toArray().tolist(), _FEATURES, strict=True)
+        terms = [f"{model.intercept}D", *(f"{weight}D * {value}" for weight, value in weighted)]
         score = f"round(1 / (1 + exp(-({' + '.join(terms)}))), 6)"
     return with_sql(with_sql(pairs, score=score), predicted_same="score >= 0.5")
 

@@ -1,52 +1,76 @@
-"""What a product should cost, to find stored prices whose separators were misread."""
+"""What a product should cost, to find stored prices whose separators were misread.
+
+Every word of a name, and every brand, category and kind, has a typical price and a spread. A
+product is expected to cost what its tokens do, and the tokens with the least spread count most.
+Some training prices are themselves wrong by a factor of 100 or 1,000; as medians and quartiles,
+the model is not pulled toward them, so they cannot hide.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from shelfsift.models.features import name_words, tagged, token_hasher
-from shelfsift.operators.rows import with_sql
+from shelfsift.models.features import folded, name_words
+from shelfsift.operators.rows import aggregate, look_up, with_sql
+from shelfsift.schemas import PRODUCT_KEY
 
 # A price is suspect if it is more than this many times off.
 SUSPECT_FACTOR = 10
 
-# The ridge penalty, in training rows: a word needs a few examples before it moves a price much.
-_PRIOR_ROWS = 3.0
+# With fewer examples, one wrong price could be a token's median.
+_LEAST_EXAMPLES = 3
+
+# The quartile range of the logarithm of the price in a mixed catalog. Every token starts with one
+# example's worth of it, so a few equal prices do not pass for certainty.
+_PRIOR_SPREAD = 2.0
+_PRECISION_POWER = 4
 
+# The empty token, which all products have, speaks for those without a known one.
 _TOKENS = f"""
-    concat({name_words("name")},
-           array({tagged("brand", "brand_name")},
-                 {tagged("category", "category")},
-                 {tagged("kind", "substring_index(sub_category, '/', -1)")}))
+    {name_words("name")} || array(
+        '',
+        'brand ' || {folded("brand_name")},
+        'category ' || {folded("category")},
+        'kind ' || {folded("substring_index(sub_category, '/', -1)")})
 """
 
 
-def train(products: DataFrame) -> PipelineModel | None:
-    """A linear model of the logarithm of the price, learned from the products priced above zero.
-
-    Some of those prices are themselves wrong by a factor of 100 or 1,000. The Huber loss keeps
-    them from pulling the model toward them, and so from hiding.
-    """
-    examples = products.where("price > 0").selectExpr("ln(price) AS label", f"{_TOKENS} AS tokens")
-    n_examples = examples.count()
-    if n_examples == 0:
-        return None
-    regression = LinearRegression(
-        loss="huber", regParam=_PRIOR_ROWS / n_examples, standardization=False, maxIter=40
+def train(products: DataFrame) -> DataFrame:
+    """From the products priced above zero: per ``token``, its ``log_price`` and its ``weight``."""
+    mentions = products.where("price > 0").selectExpr(
+        "ln(price) AS log_price", "floor(100 * ln(price)) AS band", f"explode({_TOKENS}) AS token"
+    )
+    # In bands of one percent, even the commonest token has only a few thousand rows to order.
+    bands = with_sql(
+        aggregate(mentions, ["token", "band"], n="count(*)", log_price="min(log_price)"),
+        reached="sum(n) OVER (PARTITION BY token ORDER BY band) / sum(n) OVER (PARTITION BY token)",
     )
-    return Pipeline(stages=[token_hasher(n_examples), regression]).fit(examples)
+    tokens = aggregate(
+        bands,
+        ["token"],
+        n="sum(n)",
+        log_price=_quantile(0.5),
+        spread=f"{_quantile(0.75)} - {_quantile(0.25)}",
+    )
+    variance = f"((n - 1) * spread * spread + {_PRIOR_SPREAD**2}) / n"
+    return tokens.where(f"n >= {_LEAST_EXAMPLES} OR token = ''").selectExpr(
+        "token", "log_price", f"pow({variance}, -{_PRECISION_POWER}) AS weight"
+    )
+
 
+def _quantile(share: float) -> str:
+    return f"min(log_price) FILTER (WHERE reached >= {share})"
 
-def predict(model: PipelineModel | None, products: DataFrame) -> DataFrame:
-    """The products with ``expected_price`` and ``is_suspect``; both null without a model."""
-    if model is None:
-        expecting = with_sql(products, expected_price="CAST(NULL AS double)")
-    else:
-        expecting = model.transform(with_sql(products, tokens=_TOKENS)).selectExpr(
-            *products.columns, "greatest(round(exp(prediction), 2), 0.01D) AS expected_price"
-        )
+
+def predict(model: DataFrame, products: DataFrame) -> DataFrame:
+    """The products with ``expected_price`` and ``is_suspect``; null if the model is empty."""
+    tokens = products.selectExpr(*PRODUCT_KEY, f"explode({_TOKENS}) AS token")
+    expected = aggregate(
+        look_up(tokens, model, ["token"], "inner"),
+        PRODUCT_KEY,
+        expected_price="round(exp(sum(weight * log_price) / sum(weight)), 2)",
+    )
     too_low = f"price < expected_price / {SUSPECT_FACTOR}"
     too_high = f"price > expected_price * {SUSPECT_FACTOR}"
-    return with_sql(expecting, is_suspect=f"{too_low} OR {too_high}")
+    joined = products.join(expected, list(PRODUCT_KEY), "left")
+    return with_sql(joined, is_suspect=f"{too_low} OR {too_high}")

@@ -48,11 +48,6 @@ def accepted(offers: DataFrame) -> DataFrame:
     return computed_once(offers, "url", "reject_reason").where("reject_reason IS NULL")
 
 
-def rejected(offers: DataFrame) -> DataFrame:
-    """The offers with a reject reason."""
-    return computed_once(offers, "reject_reason").where("reject_reason IS NOT NULL")
-
-
 def with_image_paths(offers: DataFrame, directory: str | None = IMAGE_DIRECTORY) -> DataFrame:
     """Offers with the ``image_path`` of their image. A ``directory`` of None turns images off."""
     return with_sql(offers, image_path=urls.image_path(directory, "retailer", "ean", "image_url"))
@@ -92,25 +87,33 @@ def clean_offers(
     Missing values are still null. Spark computes only the columns that the caller goes on to use.
     """
     texts = with_sql(
-        with_absolute_urls(raw_offers.dropDuplicates(["offer_id"])),
+        _judged(raw_offers.dropDuplicates(["offer_id"]), shops),
         **{name: text.cleaned(name) for name in ("name", "brand_name", "category", "sub_category")},
         **{name: text.trimmed(name) for name in ("ean", "discount", "currency", "found_on")},
-        price_text="price",
-        old_price_text="old_price",
     )
-    branded = with_sql(texts, brand_name=text.brand("brand_name"))
-    return with_image_paths(with_prices(branded, shops), image_directory)
+    return with_image_paths(with_sql(texts, brand_name=text.brand("brand_name")), image_directory)
+
+
+def _judged(raw_offers: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+    linked = with_absolute_urls(raw_offers)
+    return with_prices(with_sql(linked, price_text="price", old_price_text="old_price"), shops)
 
 
-def storable_offers(cleaned: DataFrame) -> DataFrame:
-    """The accepted rows of :func:`clean_offers`, as tables hold them."""
-    return as_stored(accepted(cleaned), FEED_COLUMNS)
+def storable_offers(
+    raw_offers: DataFrame,
+    image_directory: str | None = IMAGE_DIRECTORY,
+    shops: Sequence[Shop] = SHOPS,
+) -> DataFrame:
+    """The raw offers that have no reject reason, cleaned and as tables hold them."""
+    return as_stored(accepted(clean_offers(raw_offers, image_directory, shops)), FEED_COLUMNS)
 
 
-def quarantined_offers(cleaned: DataFrame) -> DataFrame:
-    """The rejected rows of :func:`clean_offers`, with the reason and the texts behind it."""
+def rejected_offers(raw_offers: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
+    """The other raw offers, with the reason and the texts behind it. Only these are shuffled."""
+    judged = computed_once(_judged(raw_offers, shops), "reject_reason")
     context = ("ean", "name", "found_on", "scraped_at")
-    return rejected(cleaned).select("offer_id", *RUN, "reject_reason", "url", *RAW_VALUES, *context)
+    rejects = judged.select("offer_id", *RUN, "reject_reason", "url", *RAW_VALUES, *context)
+    return rejects.where("reject_reason IS NOT NULL").distinct()
 
 
 def with_legacy_values(cleaned: DataFrame) -> DataFrame:

@@ -86,6 +86,44 @@ def price_drops(steps: DataFrame, percent: int = 10) -> DataFrame:
     return drops.select("update_id", *PRODUCT_KEY, "fetched_at", "previous_price", "price")
 
 
+def old_price_audit(updates: DataFrame) -> DataFrame:
+    """Each crossed-out ``old_price`` of a product, with the ``verdict`` of the product's own past.
+
+    That is 'charged' if the product was seen at that price or a higher one before the claim was
+    first made, 'inflated' if it was seen before but only for less, and 'unknown' without an earlier
+    sighting. ``highest_before`` is the most that it had been seen to cost.
+    """
+    priced = updates.where("url IS NOT NULL AND price > 0")
+    claim = "if(old_price > price, old_price, NULL)"
+    amounts = priced.selectExpr(
+        *PRODUCT_KEY, "fetched_at", f"stack(2, price, NULL, NULL, {claim}) AS (price, old_price)"
+    )
+    # Only the first time of each amount matters, which leaves little of even a watched product.
+    firsts = with_sql(
+        aggregate(amounts, [*PRODUCT_KEY, "price", "old_price"], fetched_at="min(fetched_at)"),
+        slice=_SLICE,
+    )
+    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    slices = aggregate(firsts, [*PRODUCT_KEY, "slice"], price="max(price)").selectExpr(
+        *PRODUCT_KEY,
+        "slice",
+        f"max(price) OVER (PARTITION BY retailer, url ORDER BY slice {earlier}) AS before_slice",
+    )
+    in_slice = f"PARTITION BY retailer, url, slice ORDER BY unix_micros(fetched_at) {earlier}"
+    claims = with_sql(firsts, in_slice=f"max(price) OVER ({in_slice})").where("old_price > 0")
+    verdict = case(
+        [("highest_before IS NULL", "'unknown'"), ("highest_before < old_price", "'inflated'")],
+        "'charged'",
+    )
+    compared = look_up(claims, slices, [*PRODUCT_KEY, "slice"]).selectExpr(
+        *PRODUCT_KEY,
+        "old_price",
+        "fetched_at AS first_claimed_at",
+        "greatest(in_slice, before_slice) AS highest_before",
+    )
+    return with_sql(compared, verdict=verdict)
+
+
 def changes_between_runs(offers: DataFrame, runs: DataFrame) -> DataFrame:
     """The products that each run 'added', 'removed' or 'repriced' against the run before it.
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from shelfsift.functions.sql import case
 from shelfsift.operators.rows import aggregate, computed_once, first_per_key, look_up
 
+_FINGERPRINT = ("CAST(length(image_bytes) AS bigint) n_bytes", "sha2(image_bytes, 256) sha256")
+
 
 def wanted_images(offers: DataFrame, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Each ``image_path`` once, or once ``per`` group, with the first offer that claims it."""
@@ -28,12 +30,19 @@ def with_downloads(wanted: DataFrame, images: DataFrame) -> DataFrame:
     downloads = aggregate(good, ["image_url"], image_bytes="min_by(image_bytes, image_id)")
     # Dropping the unwanted downloads where they were grouped spares their bytes a second shuffle.
     needed = downloads.join(wanted.select("image_url").distinct(), "image_url", "left_semi")
-    return look_up(wanted, needed, ["image_url"], "inner").selectExpr(
-        *wanted.columns,
-        "image_bytes",
-        "CAST(length(image_bytes) AS bigint) AS n_bytes",
-        "sha2(image_bytes, 256) AS sha256",
+    return look_up(wanted, needed, ["image_url"], "inner").selectExpr("*", *_FINGERPRINT)
+
+
+def shared_images(images: DataFrame, least_urls: int = 2) -> DataFrame:
+    """The contents that several URLs answer with, as shops' "no picture" placeholders do.
+
+    Bytes are hashed where they are read, and only the hashes are shuffled.
+    """
+    hashed = images.where("length(image_bytes) > 0").selectExpr("image_url", *_FINGERPRINT)
+    contents = aggregate(
+        hashed.distinct(), ["sha256", "n_bytes"], n_urls="count(*)", example_url="min(image_url)"
     )
+    return contents.where(f"n_urls >= {least_urls}")
 
 
 def image_problems(products: DataFrame, files: DataFrame) -> DataFrame:

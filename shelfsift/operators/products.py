@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import case, struct_of, timestamp
-from shelfsift.operators.rows import aggregate, first_per_key, last_per_key, with_sql
-from shelfsift.schemas import OFFER_COLUMNS, PRICE_COLUMNS, PRODUCT_KEY, SCHEMAS
+from shelfsift.operators.rows import aggregate, first_per_key, last_per_key, look_up, with_sql
+from shelfsift.schemas import OFFER_COLUMNS, PRICE_COLUMNS, PRODUCT_KEY, RUN, SCHEMAS
 from shelfsift.sources.tables import empty_table
 
 # The most characters that the product table allows per column, in the order they are checked.
@@ -140,6 +140,25 @@ def unmatched_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
     return seen.join(products.select(*_KEY), _KEY, "left_anti")
 
 
+def stale_products(products: DataFrame, updates: DataFrame, missed_runs: int = 2) -> DataFrame:
+    """The products that the last price runs of their shop and locale have all failed to find.
+
+    A refresh never deletes, so these keep their last price forever. ``last_seen_at`` is when the
+    table or any update last saw one, and ``n_missed_runs`` counts the runs that began after that.
+    """
+    began = aggregate(updates, RUN, began_at="min(fetched_at)")
+    runs = aggregate(began, ["retailer", "locale"], starts="collect_list(began_at)")
+    seen = aggregate(updates, _KEY, updated_at="max(fetched_at)")
+    dated = products.join(seen, _KEY, "left").selectExpr(
+        *_KEY, "locale", "name", "greatest(observed_at, updated_at) AS last_seen_at"
+    )
+    counted = with_sql(
+        look_up(dated, runs, ["retailer", "locale"], "inner"),
+        n_missed_runs="size(filter(starts, began_at -> began_at > last_seen_at))",
+    )
+    return counted.where(f"n_missed_runs >= {missed_runs}").drop("starts")
+
+
 def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
     """A product table with each row's ``outcome`` since an earlier state of it.
 

@@ -13,14 +13,11 @@ from shelfsift.functions.sql import identifier, struct_of
 
 def with_sql(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """The rows with columns added or replaced by SQL expressions over the present columns."""
-    present = rows.columns
-    names = present + [name for name in expressions if name not in present]
-    return rows.selectExpr(
-        *(
-            f"{expressions[name]} AS {identifier(name)}" if name in expressions else identifier(name)
-            for name in names
-        )
-    )
+    computed = {name: f"{sql} AS {identifier(name)}" for name, sql in expressions.items()}
+    if computed.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *computed.values())
+    present = {name: identifier(name) for name in rows.columns}
+    return rows.selectExpr(*(present | computed).values())
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:

@@ -27,29 +27,31 @@ def save_offers(
     A run that is there already is replaced. Returns the accepted and the quarantined offers as
     written; every offer is in exactly one of the two.
     """
-    cleaned = materialize(cleaning.clean_offers(raw_offers, image_directory), "cleaned")
     tables = {
-        "feed_offers": cleaning.storable_offers(cleaned),
-        "feed_rejects": cleaning.quarantined_offers(cleaned),
+        "feed_offers": cleaning.storable_offers(raw_offers, image_directory),
+        "feed_rejects": cleaning.rejected_offers(raw_offers),
     }
-    written = warehouse.replace_partitions(tables, partitions_of(cleaned, RUN))
+    written = warehouse.replace_partitions(tables, partitions_of(raw_offers, RUN))
     return written["feed_offers"], written["feed_rejects"]
 
 
 def usable_offers(raw_offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The accepted offers of whole runs, cleaned and ready for a load. The rest are quarantined."""
-    cleaned = materialize(cleaning.clean_offers(raw_offers), "cleaned")
-    rejects = cleaning.quarantined_offers(cleaned)
-    warehouse["feed_rejects"].replace_partitions(rejects, partitions_of(cleaned, RUN))
-    return cleaning.storable_offers(cleaned)
+    rejects, quarantine = cleaning.rejected_offers(raw_offers), warehouse["feed_rejects"]
+    offers, _ = run_together(
+        warehouse.spark,
+        lambda: materialize(cleaning.storable_offers(raw_offers), "offers"),
+        lambda: quarantine.replace_partitions(rejects, partitions_of(raw_offers, RUN)),
+    )
+    return offers
 
 
 def conform_offers(raw_offers: DataFrame, warehouse: Warehouse, load_time: datetime) -> DataFrame:
-    """Judge clean offers by the product table's limits and unique key, and return the verdicts.
+    """Check clean offers against the product table's limits and unique key, and return the verdicts.
 
     Those that pass are written as products, and the others to the quarantine.
     """
-    offers = materialize(cleaning.storable_offers(cleaning.clean_offers(raw_offers)), "offers")
+    offers = materialize(cleaning.storable_offers(raw_offers), "offers")
     judged = materialize(products.with_verdict(offers, FEED_ORDER), "verdicts")
     passed = products.as_products(judged.where("verdict = 'ok'"), "scraped_at", load_time)
     run_together(

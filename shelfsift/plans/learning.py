@@ -1,12 +1,15 @@
-"""Jobs that train a model on what was known before a cut-off, save it, and try it on the rest."""
+"""Jobs that train a model on what was known before a cut-off, save it, and try it on the rest.
+
+Later jobs predict without training from ``warehouse["category_model"]``,
+``warehouse["price_model"]`` and :func:`load_match_model`.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import literal, timestamp
@@ -18,25 +21,14 @@ from shelfsift.sinks.warehouse import Warehouse
 _DESCRIBED = (*PRODUCT_KEY, "locale", "name", "brand_name", "category")
 
 
-def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The model last saved as 'categories', 'prices' or 'matches', to predict without training."""
-    saved = warehouse["models"].read([(name,)]).first()
-    if saved is None:
-        raise FileNotFoundError(f"No model {name!r} has been saved in {warehouse.folder}")
-    return PipelineModel.load(warehouse.path(saved.folder))
-
-
 def learn_categories(products: DataFrame, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Predict a category for the products that have none or were inserted from ``cutoff`` on."""
     is_example = f"category != '' AND insert_date < {timestamp(cutoff)}"
-    model = categories.train(products.where(is_example))
-    return _save_and_apply(
-        warehouse,
-        "categories",
-        model,
-        categories.predict(model, products.where(f"NOT ({is_example})").select(*_DESCRIBED)),
-        lambda rows: warehouse["category_accuracy"].replace(categories.accuracy(rows)),
-    )
+    model = warehouse["category_model"].replace(categories.train(products.where(is_example)))
+    others = products.where(f"NOT ({is_example})").select(*_DESCRIBED)
+    predictions = materialize(categories.predict(model, others), "categories")
+    warehouse["category_accuracy"].replace(categories.accuracy(predictions))
+    return predictions
 
 
 def learn_prices(
@@ -44,14 +36,12 @@ def learn_prices(
 ) -> DataFrame:
     """Give every product of a currency its expected price, and list the suspects for checking."""
     priced = products.where(f"currency = {literal(currency)}")
-    model = prices.train(priced.where(f"insert_date < {timestamp(cutoff)}"))
-    return _save_and_apply(
-        warehouse,
-        "prices",
-        model,
-        prices.predict(model, priced.select(*_DESCRIBED, "sub_category", "price")),
-        lambda rows: warehouse["suspect_prices"].replace(rows.where("is_suspect")),
-    )
+    examples = priced.where(f"insert_date < {timestamp(cutoff)}")
+    model = warehouse["price_model"].replace(prices.train(examples))
+    described = priced.select(*_DESCRIBED, "sub_category", "price")
+    predictions = materialize(prices.predict(model, described), "prices")
+    warehouse["suspect_prices"].replace(predictions.where("is_suspect"))
+    return predictions
 
 
 def learn_matches(
@@ -61,32 +51,23 @@ def learn_matches(
     pairs = materialize(matches.described_pairs(labels, products), "pairs")
     is_example = f"labelled_at < {timestamp(cutoff)}"
     model = matches.train(pairs.where(is_example))
-    return _save_and_apply(
-        warehouse,
-        "matches",
-        model,
-        matches.predict(model, pairs.where(f"NOT {is_example}")).drop("a", "b"),
-        lambda rows: warehouse["match_accuracy"].replace(matches.quality(rows)),
+    predictions = matches.predict(model, pairs.where(f"NOT {is_example}"))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse["match_accuracy"].replace(matches.quality(predictions)),
+        lambda: model and _save_match_model(model, warehouse),
     )
+    return predictions
 
 
-def _save_and_apply(
-    warehouse: Warehouse,
-    name: str,
-    model: PipelineModel | None,
-    predictions: DataFrame,
-    publish: Callable[[DataFrame], object],
-) -> DataFrame:
-    def apply() -> DataFrame:
-        saved = materialize(predictions, f"predicted-{name}")
-        publish(saved)
-        return saved
-
-    def save() -> None:
-        if model is not None:
-            folder = f"model_files/{name}-{uuid.uuid4().hex}"
-            model.save(warehouse.path(folder))
-            entry = f"SELECT {literal(name)} AS name, {literal(folder)} AS folder"
-            warehouse["models"].replace_partitions(warehouse.spark.sql(entry), [(name,)])
-
-    return run_together(warehouse.spark, apply, save)[0]
+def _save_match_model(model: LogisticRegressionModel, warehouse: Warehouse) -> None:
+    """Save to a new folder and then point to it, so that readers never meet half a model."""
+    folder = f"match_model_files/{uuid.uuid4().hex}"
+    model.save(warehouse.path(folder))
+    warehouse["match_model"].replace(warehouse.spark.sql(f"SELECT {literal(folder)} AS folder"))
+
+
+def load_match_model(warehouse: Warehouse) -> LogisticRegressionModel:
+    """The match model that was saved last."""
+    folder = warehouse["match_model"].read().first().folder
+    return LogisticRegressionModel.load(warehouse.path(folder))

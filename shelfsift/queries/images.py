@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsift.operators.images import image_problems
+from shelfsift.operators.images import image_problems, shared_images
 from shelfsift.plans.images import list_downloads, store_images
+from shelfsift.sinks.image_folder import export_images
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_raw_offers, read_table
 
@@ -26,6 +27,18 @@ def store_product_images(
     return outcomes.select("image_path", "image_url", "outcome", "n_bytes", "sha256")
 
 
+def export_image_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each stored image written out as a file, at its path under ``files`` in the warehouse."""
+    warehouse = Warehouse.at(spark, output)
+    store_product_images(spark, data_dir, warehouse.folder)
+    return export_images(warehouse["image_store"].read(), warehouse.path("files"))
+
+
+def find_placeholder_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloaded contents that several image URLs share, and so show no one product."""
+    return shared_images(read_table(spark, data_dir, "images"))
+
+
 def audit_image_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing, empty and orphaned files of the image folder."""
     files = read_table(spark, data_dir, "image_files")

@@ -32,6 +32,11 @@ def audit_discount_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.label_audit(read_table(spark, data_dir, "price_updates"))
 
 
+def audit_old_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each crossed-out price had ever been charged before it was first shown."""
+    return history.old_price_audit(read_table(spark, data_dir, "price_updates"))
+
+
 def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's size and prices at every level of each shop's category tree."""
     return reports.category_summary(read_table(spark, data_dir, "products"))

@@ -6,8 +6,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -16,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# The folders that materialize() has made within the innermost temporary_scratch() block.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def session_builder(app_name: str = "shelfsift") -> SparkSession.Builder:
     """A builder with the settings that suit the jobs. Master and resources are the caller's."""
@@ -58,11 +63,29 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
+    _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that :func:`materialize` makes within the block when it ends.
+
+    Wrap a job in it once its results are safe in a warehouse and its DataFrames are not needed again.
+    """
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of independent Spark actions, submitted at once so that they share the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_job_group = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [action.result() for action in running]

@@ -1,7 +1,7 @@
 """mixshop: a JSON menu, three listing layouts, and offers that are read from product pages."""
 
 from shelfsift.functions import documents, urls
-from shelfsift.functions.markup import attribute, child, has, last, select, tag, text, tidy
+from shelfsift.functions.markup import attribute, child, last, select, tag, text, tidy
 from shelfsift.functions.sql import case, flat_map, let, literal, text_map
 from shelfsift.functions.text import (
     after_label,

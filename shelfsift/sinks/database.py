@@ -108,7 +108,7 @@ class Database:
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An empty Derby database in the memory of a local session, gone when the block ends."""
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("Executors cannot reach an embedded database; pass a JDBC URL instead")
     java = spark._jvm.java
     # Without this, Derby writes a log file into the working directory.

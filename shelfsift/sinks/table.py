@@ -94,7 +94,8 @@ class Table:
         """Add the rows in place of those with the same keys. Rewrites all, so suits small tables."""
         if not self.exists():
             return self.replace(rows)
-        return self.replace(self.read().join(rows, list(keys), "left_anti").unionByName(rows))
+        kept = self.read().join(rows.select(*keys).distinct(), list(keys), "left_anti")
+        return self.replace(kept.unionByName(rows))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, safe to expire once no job is using them."""
@@ -105,7 +106,7 @@ class Table:
     def _write(self, rows: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
         version = self._version()
         before = self._manifest(version)
-        write = f"write={uuid.uuid4().hex}x"
+        write = f"write={uuid.uuid4()}"
         # Rebalancing splits a huge partition over many tasks and gives a small one a single file.
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         balanced.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{write}")

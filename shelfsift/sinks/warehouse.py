@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.schemas import RUN
 from shelfsift.session import run_together, scratch_folder
@@ -66,7 +66,9 @@ PARTITIONING = {
     "counted_fetches": ("hour",),
     "fetch_health": ("hour",),
     # Models
-    "models": ("name",),
+    "category_model": (),
+    "price_model": (),
+    "match_model": (),
     "suspect_prices": _RETAILER,
     "category_accuracy": (),
     "match_accuracy": (),

@@ -28,16 +28,16 @@ def read_responses(
     """The captured responses, optionally of some retailers, one locale or one night only."""
     responses = read_table(spark, folder, "responses")
     chosen = narrowed(responses, retailers=retailers, locale=locale, run_id=run_id)
-    return _spread(chosen, "response_id")
+    return spread(chosen, "response_id")
 
 
 def read_raw_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of product cards as they were scraped, before any clean-up."""
-    return _spread(read_table(spark, folder, "raw_offers"), "offer_id")
+    return spread(read_table(spark, folder, "raw_offers"), "offer_id")
 
 
-def _spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """The rows dealt out over all cores if they come in far fewer splits, as only small files do.
+def spread(scan: DataFrame, id_column: str) -> DataFrame:
+    """A scan dealt out over all cores if it has far fewer splits, as only small inputs do.
 
     Extracting and cleaning cost much more per row than reading. A large input is left where it is.
     """

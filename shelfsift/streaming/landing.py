@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.schemas import SCHEMAS
-from shelfsift.session import materialize, scratch_folder
+from shelfsift.session import materialize, scratch_folder, temporary_scratch
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_table
 
@@ -22,16 +23,17 @@ def landed_files(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, folder: str, table: str, *by: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
     """A stored log as a stream, to fill a stream's tables from history in several batches.
 
-    The rows land unchanged in the scratch folder, each file with a range of the columns ``by``.
+    The rows land in the scratch folder as they stand in the log, late and repeated ones included.
     """
     rows = read_table(spark, folder, table)
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
+    n_files = batches * max(rows.rdd.getNumPartitions(), 1)
     landing = scratch_folder(spark, f"landed-{table}")
-    rows.repartitionByRange(batches * files_per_batch, *by).write.parquet(landing)
-    return landed_files(spark, landing, table, files_per_batch)
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(landing)
+    landed = spark.read.schema(rows.schema).parquet(landing).inputFiles()
+    return landed_files(spark, landing, table, math.ceil(len(landed) / batches))
 
 
 def catch_up(
@@ -49,7 +51,8 @@ def catch_up(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge(materialize(condense(batch), f"{name}-{batch_id}", warehouse.spark))
+        with temporary_scratch(warehouse.spark):
+            merge(materialize(condense(batch), f"{name}-{batch_id}", warehouse.spark))
 
     (
         stream.writeStream.foreachBatch(handle)

@@ -20,6 +20,7 @@ from shelfsift.session import materialize, run_together
 from shelfsift.shops import SHOPS, Shop
 from shelfsift.sinks.table import Partition, Table, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
+from shelfsift.sources.tables import spread
 from shelfsift.streaming.landing import catch_up
 
 
@@ -44,15 +45,12 @@ class NightlyRefresh:
 
     def run(self, responses: DataFrame) -> DataFrame:
         """Take in what has landed since the last start, and return the product table."""
-        catch_up(
-            responses,
-            self.warehouse,
-            "nightly",
-            condense=lambda batch: parse_pages(batch, self.shops, PARTS[FULL]),
-            merge=self._merge,
-        )
+        catch_up(responses, self.warehouse, "nightly", condense=self._parse, merge=self._merge)
         return self.warehouse["products"].read_or(self.initial_products)
 
+    def _parse(self, batch: DataFrame) -> DataFrame:
+        return parse_pages(spread(batch, "response_id"), self.shops, PARTS[FULL])
+
     def _merge(self, landed: DataFrame) -> None:
         runs = partitions_of(landed, RUN)
         if not runs:

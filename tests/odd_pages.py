@@ -333,7 +333,8 @@ def tagshop():
         page("https://t.example/fans?cursor=a%7Cb", listing(*second, more="https://ads.example/2")),
         page("https://t.example/p/1", document(terms, "<dl><dt>Hours<dd>9</dl>"), "detail"),
         page("https://t.example/p/1", listing(card("/p/5", 1), more="")),
-        *(page(url, WAITING_PAGE, "detail") for url in [partner, *(f"https://t.example/p/{n}" for n in "245")]),
+        page(partner, WAITING_PAGE, "detail"),
+        *(page(f"https://t.example/p/{number}", WAITING_PAGE, "detail") for number in "245"),
     ]
 
 

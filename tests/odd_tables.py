@@ -114,6 +114,7 @@ def price_updates():
         {"url": P1.upper(), "price": 12, "old_price": None, "discount": None},
         {"url": P1 + " ", "price": 5, "old_price": 5, "discount": "12.5%"},
         {"url": P1, "retailer": "gridshop", "discount": "٢٠%", "run_id": "2024-03-02"},
+        {"url": P1, "retailer": "gridshop", "run_id": "2024-03-12", "fetched_at": at(12)},
     ]
     return with_copies(rows, "update_id")
 
@@ -178,7 +179,7 @@ def tables():
     downloads = [("1.jpg?v=2", None), ("1.jpg?v=2", b"\x00first"), ("1.jpg?v=2", b"second")]
     images = [
         {"image_url": f"https://t.example/i/{name}", "image_bytes": content}
-        for name, content in [*downloads, ("empty.gif", b"")]
+        for name, content in [*downloads, ("empty.gif", b""), ("no.gif", b""), ("2", b"second")]
     ]
     files = {"t/1.jpg": 5, "t/empty.jpg": 0, "t/1.JPG": 0, "tagshop/stored.png": 0}
     lines = [" https://t.example//a b\t", "", "\xa0", "https://t.example//a b", "HTTPS://t.example"]

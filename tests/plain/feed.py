@@ -157,3 +157,6 @@ class Feed:
                 row |= {"outcome": "stored", "n_bytes": len(content), "sha256": digest}
             rows.append(row)
         return rows
+
+    def export_image_files(self):
+        return [row | {"outcome": "written"} for row in self.store_product_images() if row["sha256"]]

@@ -8,7 +8,7 @@ import pytest
 
 from shelfsift import read_table
 from shelfsift.models import categories, matches, prices
-from shelfsift.plans.learning import load_model
+from shelfsift.plans.learning import load_match_model
 from shelfsift.queries import matching
 from shelfsift.queries.matching import LABEL_CUTOFF, PRODUCT_CUTOFF
 from tests.rows import at, write_tables
@@ -30,11 +30,11 @@ def test_categories_are_predicted_far_better_than_guessed(spark, generated, ware
     ]
     held_out = [row for row in rows if row.category]
     accuracy = mean(row.predicted_category == row.category for row in held_out)
-    assert accuracy > mean(row.category in guesses for row in held_out) + 0.35
+    assert accuracy > mean(row.category in guesses for row in held_out) + 0.5
 
     report = warehouse["category_accuracy"].read().collect()
     assert sum(r.accuracy * r.n_products for r in report) == pytest.approx(accuracy * len(held_out))
-    model, stored = load_model(warehouse, "categories"), read_table(spark, generated.folder, "products")
+    model, stored = warehouse["category_model"].read(), read_table(spark, generated.folder, "products")
     assert set(rows) <= set(categories.predict(model, stored).select(*rows[0].asDict()).collect())
 
 
@@ -45,7 +45,7 @@ def test_categories_for_blank_and_unknown_names_and_without_examples(spark, tmp_
     ]
     example = {"url": "example", "name": "Fan", "category": "Air"}
     rows = matching.predict_category(spark, write_tables(tmp_path / "one", products=[example, *others]))
-    assert [row[3:] for row in rows.collect()] == [("Air", 1.0)] * 2
+    assert [row[3:] for row in rows.collect()] == [("Air", 0.5)] * 2
     rows = matching.predict_category(spark, write_tables(tmp_path / "none", products=others))
     assert [row[3:] for row in rows.collect()] == [(None, None)] * 2
 
@@ -57,11 +57,11 @@ def test_expected_prices_are_far_closer_than_the_median(spark, generated, wareho
     rows = matching.flag_misread_prices(spark, generated.folder, warehouse.folder).collect()
     held_out = [row for row in rows if row.url in later]
     error = median(abs(math.log(float(row.price) / row.expected_price)) for row in held_out)
-    assert error < 0.5 * median(abs(math.log(row.price / typical)) for row in held_out)
+    assert error < 0.35 * median(abs(math.log(row.price / typical)) for row in held_out)
 
     suspects = {row.url for row in warehouse["suspect_prices"].read().collect()}
     assert suspects == {row.url for row in rows if row.is_suspect}
-    model, stored = load_model(warehouse, "prices"), read_table(spark, generated.folder, "products")
+    model, stored = warehouse["price_model"].read(), read_table(spark, generated.folder, "products")
     assert set(rows) <= set(prices.predict(model, stored).select(*rows[0].asDict()).collect())
 
 
@@ -98,7 +98,7 @@ def test_matches_are_learned_and_do_not_depend_on_the_order_in_a_pair(spark, gen
     swapped = labels.where(labels.labelled_at >= LABEL_CUTOFF).toDF(
         "label_id", "retailer_b", "url_b", "retailer_a", "url_a", "is_same", "labelled_at"
     )
-    again = matches.predict(load_model(warehouse, "matches"), matches.described_pairs(swapped, products))
+    again = matches.predict(load_match_model(warehouse), matches.described_pairs(swapped, products))
     assert set(again.select(*rows[0].asDict()).collect()) == set(rows)
 
 

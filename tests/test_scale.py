@@ -76,7 +76,9 @@ def test_a_hot_key_is_split_when_looking_up_an_aggregate(spark):
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize("name", ["price_history", "stream_price_drops", "category_price_summary"])
+@pytest.mark.parametrize(
+    "name", ["audit_old_prices", "category_price_summary", "price_history", "stream_price_drops"]
+)
 def test_results_are_whole_when_one_key_holds_most_rows(spark, tmp_path, name):
     chance = random.Random(4)
     updates = [

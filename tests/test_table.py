@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from shelfsift.session import scratch_folder
+from shelfsift.session import materialize, run_together, scratch_folder, temporary_scratch
 from shelfsift.sinks.table import Table
 
 
@@ -85,6 +85,17 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_temporary_scratch_removes_only_what_was_made_within_it(spark):
+    def exists(frame):
+        return Path(frame.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1), "before")
+    with temporary_scratch(spark):
+        (within,) = run_together(spark, lambda: materialize(spark.range(1), "within"))
+        assert exists(within)
+    assert exists(before) and not exists(within)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
