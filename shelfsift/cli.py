@@ -65,8 +65,13 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         warehouse=Warehouse(spark, args.output),
         load_time=datetime.now(UTC),
     )
-    products = job.run(landed_files(spark, args.landing, "responses", args.files_per_batch))
-    return products.groupBy("retailer").count()
+    if args.captures:
+        store = CaptureStore(spark, args.captures)
+        store.ingest(args.landing)
+        responses = store.new_responses()
+    else:
+        responses = landed_files(spark, args.landing, "responses")
+    return job.run(responses).groupBy("retailer").count()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         "data": "folder of the input tables",
         "output": "warehouse folder to write to",
         "landing": "folder in which new capture files land",
-        "captures": "folder of a capture store",
+        "captures": "capture store, if the responses land as JSON lines and not as Parquet",
         "save": "new folder for the whole result, as Parquet",
     }
 
@@ -122,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("retailer", choices=retailers)
     listing.add_argument("url")
 
-    command(_nightly, ["data", "output", "landing"]).add_argument("--files-per-batch", type=int)
+    command(_nightly, ["data", "output", "landing"], ["captures"])
     command(_ingest, ["landing", "captures"])
     query = command(_query, ["data"], ["output", "save"])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

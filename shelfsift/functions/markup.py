@@ -29,6 +29,7 @@ _VOID = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
 _ITEMS = "li|dt|dd|td|th"
 _LISTS = "ul|ol|dl|table"
 _BLOCKS = f"p|div|h[1-6]|form|nav|header|footer|main|section|article|aside|body|{_ITEMS}|{_LISTS}"
+_RAW_TEXT = "script|style|textarea"
 _REGION_ENDS = "/main|/section|/article|/body|footer"
 
 _NAME_END = r"[\s/>]"
@@ -159,15 +160,15 @@ _ANY = tag()
 
 
 def tidy(page: str) -> str:
-    """The page without comments, scripts and styles, and with '<' and '>' in values escaped.
+    """The page without comments, scripts and the like, and with '<' and '>' in values escaped.
 
     Afterwards every '<' starts a tag and every tag ends at its first '>'.
     """
-    raw_text = f"(script|style)(?={_NAME_END})"
+    raw_text = f"({_RAW_TEXT})(?={_NAME_END})"
     hidden = (
         rf"{_COMMENT}|<{raw_text}{_TAG_REST}>.*?(?:</\1\s*>|\z)|<[!?][^>]*>|</?[a-z]{_TAG_REST}\z"
     )
-    stretch = f"(?:[^<]+|(?!<(?:script|style){_NAME_END}){_PLAIN_TAG})++"
+    stretch = f"(?:[^<]+|(?!<(?:{_RAW_TEXT}){_NAME_END}){_PLAIN_TAG})++"
     pieces = extract_all(page, f"(?is){hidden}|({stretch}|</?[a-z]{_TAG_REST}>|<)", 2)
     inside = "replace(replace(substr(piece, 2, length(piece) - 2), '<', '&lt;'), '>', '&gt;')"
     escaped = case(

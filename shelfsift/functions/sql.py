@@ -43,6 +43,12 @@ def is_in(value: str, choices: Iterable[str]) -> str:
     return f"{value} IN ({listed})" if listed else "false"
 
 
+def is_one_of(columns: Iterable[str], choices: Iterable[Iterable[str]]) -> str:
+    """Like :func:`is_in`, for several string columns that together must equal one of the choices."""
+    listed = ", ".join(f"array({', '.join(map(literal, choice))})" for choice in choices)
+    return f"array({', '.join(columns)}) IN ({listed})" if listed else "false"
+
+
 def case(branches: Iterable[tuple[str, str]], default: str) -> str:
     """The value of the first ``(condition, value)`` branch that holds, else ``default``."""
     whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)

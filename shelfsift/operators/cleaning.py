@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfsift.functions import money, text, urls
 from shelfsift.functions.sql import case
 from shelfsift.operators.pages import is_of
-from shelfsift.operators.rows import computed_once, first_per_key, with_sql
+from shelfsift.operators.rows import computed_once, first_per_key, with_sql, without_copies
 from shelfsift.schemas import OFFER_COLUMNS, RUN
 from shelfsift.shops import SHOPS, Shop
 
@@ -87,7 +87,7 @@ def clean_offers(
     Missing values are still null. Spark computes only the columns that the caller goes on to use.
     """
     texts = with_sql(
-        _judged(raw_offers.dropDuplicates(["offer_id"]), shops),
+        _judged(without_copies(raw_offers, "offer_id"), shops),
         **{name: text.cleaned(name) for name in ("name", "brand_name", "category", "sub_category")},
         **{name: text.trimmed(name) for name in ("ean", "discount", "currency", "found_on")},
     )

@@ -10,16 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import case
-from shelfsift.operators.rows import aggregate, last_per_key, look_up, with_sql
+from shelfsift.operators.rows import aggregate, last_per_key, look_up, with_key_hash, with_sql
 from shelfsift.schemas import PRODUCT_KEY, RUN
 
 SLICE_SECONDS = 600
 
-_SLICE = f"unix_seconds(fetched_at) div {SLICE_SECONDS}"
-_IN_SLICE = "OVER (PARTITION BY retailer, url, slice ORDER BY fetched_at)"
+_PRODUCT = ("key_hash", *PRODUCT_KEY)
+_PER_PRODUCT = f"PARTITION BY {', '.join(_PRODUCT)}"
+_IN_SLICE = f"OVER ({_PER_PRODUCT}, slice ORDER BY fetched_at)"
 
 # Rows at the edge of a slice have a null inner_slice, which brings a product's edges together.
-_ALONG_EDGES = "OVER (PARTITION BY retailer, url, inner_slice ORDER BY fetched_at)"
+_ALONG_EDGES = f"OVER ({_PER_PRODUCT}, inner_slice ORDER BY fetched_at)"
+
+
+def _sliced(updates: DataFrame) -> DataFrame:
+    hashed = with_key_hash(updates, PRODUCT_KEY)
+    return with_sql(hashed, slice=f"unix_seconds(fetched_at) div {SLICE_SECONDS}")
 
 
 def one_per_instant(updates: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def price_periods(updates: DataFrame) -> DataFrame:
     priced = updates.where("url IS NOT NULL AND price IS NOT NULL").selectExpr(
         *PRODUCT_KEY, "fetched_at", "update_id", "struct(price, old_price) AS prices"
     )
-    pieces = _periods_within_slices(with_sql(one_per_instant(priced), slice=_SLICE))
+    pieces = _periods_within_slices(_sliced(one_per_instant(priced)))
     stitched = with_sql(
         with_sql(pieces, inner_slice="if(piece = 1 OR valid_to IS NULL, NULL, slice)"),
         valid_to=f"coalesce(valid_to, lead(fetched_at) {_ALONG_EDGES})",
@@ -43,7 +49,7 @@ def price_periods(updates: DataFrame) -> DataFrame:
     )
     periods = aggregate(
         with_sql(stitched, period=f"count_if(is_new) {_ALONG_EDGES}"),
-        [*PRODUCT_KEY, "inner_slice", "period", "prices"],
+        [*_PRODUCT, "inner_slice", "period", "prices"],
         valid_from="min(fetched_at)",
         valid_to="max_by(valid_to, fetched_at)",
         n_updates="sum(n_updates)",
@@ -55,7 +61,7 @@ def _periods_within_slices(updates: DataFrame) -> DataFrame:
     marked = with_sql(updates, is_new=f"NOT prices <=> lag(prices) {_IN_SLICE}")
     pieces = aggregate(
         with_sql(marked, piece=f"count_if(is_new) {_IN_SLICE}"),
-        [*PRODUCT_KEY, "slice", "piece", "prices"],
+        [*_PRODUCT, "slice", "piece", "prices"],
         fetched_at="min(fetched_at)",
         n_updates="count(*)",
     )
@@ -71,13 +77,13 @@ def price_sightings(updates: DataFrame) -> DataFrame:
 def with_previous_price(sightings: DataFrame) -> DataFrame:
     """Sightings, one per product and instant, with the ``previous_price``; null for the first."""
     sliced = with_sql(
-        with_sql(sightings, slice=_SLICE),
+        _sliced(sightings),
         previous_price=f"lag(price) {_IN_SLICE}",
         is_last=f"lead(price) {_IN_SLICE} IS NULL",
     )
     edges = with_sql(sliced, inner_slice="if(previous_price IS NULL OR is_last, NULL, slice)")
     stitched = with_sql(edges, previous_price=f"coalesce(previous_price, lag(price) {_ALONG_EDGES})")
-    return stitched.drop("slice", "inner_slice", "is_last")
+    return stitched.drop("key_hash", "slice", "inner_slice", "is_last")
 
 
 def price_drops(steps: DataFrame, percent: int = 10) -> DataFrame:
@@ -99,23 +105,18 @@ def old_price_audit(updates: DataFrame) -> DataFrame:
         *PRODUCT_KEY, "fetched_at", f"stack(2, price, NULL, NULL, {claim}) AS (price, old_price)"
     )
     # Only the first time of each amount matters, which leaves little of even a watched product.
-    firsts = with_sql(
-        aggregate(amounts, [*PRODUCT_KEY, "price", "old_price"], fetched_at="min(fetched_at)"),
-        slice=_SLICE,
-    )
+    firsts = _sliced(aggregate(amounts, [*PRODUCT_KEY, "price", "old_price"], fetched_at="min(fetched_at)"))
     earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    slices = aggregate(firsts, [*PRODUCT_KEY, "slice"], price="max(price)").selectExpr(
-        *PRODUCT_KEY,
-        "slice",
-        f"max(price) OVER (PARTITION BY retailer, url ORDER BY slice {earlier}) AS before_slice",
+    slices = aggregate(firsts, [*_PRODUCT, "slice"], price="max(price)").selectExpr(
+        *_PRODUCT, "slice", f"max(price) OVER ({_PER_PRODUCT} ORDER BY slice {earlier}) AS before_slice"
     )
-    in_slice = f"PARTITION BY retailer, url, slice ORDER BY unix_micros(fetched_at) {earlier}"
+    in_slice = f"{_PER_PRODUCT}, slice ORDER BY unix_micros(fetched_at) {earlier}"
     claims = with_sql(firsts, in_slice=f"max(price) OVER ({in_slice})").where("old_price > 0")
     verdict = case(
         [("highest_before IS NULL", "'unknown'"), ("highest_before < old_price", "'inflated'")],
         "'charged'",
     )
-    compared = look_up(claims, slices, [*PRODUCT_KEY, "slice"]).selectExpr(
+    compared = look_up(claims, slices, [*_PRODUCT, "slice"]).selectExpr(
         *PRODUCT_KEY,
         "old_price",
         "fetched_at AS first_claimed_at",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from shelfsift.functions import urls
 from shelfsift.functions.sql import case, is_in, let, literal
 from shelfsift.functions.text import decoded, trimmed
-from shelfsift.operators.rows import first_per_key, with_sql
+from shelfsift.operators.rows import broadcast_if_small, first_per_key, with_sql
 from shelfsift.schemas import ADDRESS, RUN
 from shelfsift.shops.profile import Layout, Shop
 
@@ -169,7 +169,8 @@ def with_settings(rows: DataFrame, settings: DataFrame | None) -> DataFrame:
     """The rows with the settings of their retailer and locale, which are null if there are none."""
     if settings is None:
         return with_sql(rows, **dict.fromkeys(SETTINGS, "CAST(NULL AS string)"))
-    return rows.join(settings.select("retailer", "locale", *SETTINGS), ["retailer", "locale"], "left")
+    shop = ["retailer", "locale"]
+    return rows.join(broadcast_if_small(settings.select(*shop, *SETTINGS)), shop, "left")
 
 
 def by_layout(

@@ -8,7 +8,7 @@ from shelfsift.functions import urls
 from shelfsift.functions.sql import case, literal, struct_of
 from shelfsift.operators.graph import chain_ends, shortest_depths
 from shelfsift.operators.pages import with_settings
-from shelfsift.operators.rows import aggregate, first_per_key, look_up, union_all, with_sql
+from shelfsift.operators.rows import aggregate, first_per_key, look_up, union_all, with_sql, without_copies
 from shelfsift.schemas import ADDRESS, RUN
 from shelfsift.session import materialize
 
@@ -55,7 +55,7 @@ def start_requests(settings: DataFrame, locale: str = "ar", fallback: str = "en"
 def flag_offsite(requests: DataFrame, settings: DataFrame) -> DataFrame:
     """Each request with its ``host`` and whether its shop's allowed domain lets it through."""
     return with_sql(
-        with_settings(requests.dropDuplicates(["request_id"]), settings),
+        with_settings(without_copies(requests, "request_id"), settings),
         host=urls.host("url"),
         allowed=urls.is_on_site("url", "allowed_domain"),
     )

@@ -30,27 +30,46 @@ def first_per_key(
 ) -> DataFrame:
     """Each key's first row in the given order, plus any named aggregates over all its rows.
 
-    As an aggregate, and unlike a window, it shuffles one row per key and task however hot the key.
+    As an aggregate it shuffles one row per key and task, however hot the key.
     """
-    return _one_per_key(rows, keys, f"min_by({{row}}, {struct_of(order)})", aggregates)
+    return _one_per_key(rows, keys, "min_by", order, aggregates)
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
     """Like :func:`first_per_key`, for the last row."""
-    return _one_per_key(rows, keys, f"max_by({{row}}, {struct_of(order)})", aggregates)
+    return _one_per_key(rows, keys, "max_by", order, aggregates)
 
 
 def _one_per_key(
-    rows: DataFrame, keys: Sequence[str], choice: str, aggregates: dict[str, str]
+    rows: DataFrame, keys: Sequence[str], choose: str, order: Sequence[str], aggregates: dict[str, str]
 ) -> DataFrame:
     row = struct_of(name for name in rows.columns if name not in keys)
-    chosen = aggregate(rows, keys, chosen=choice.replace("{row}", row), **aggregates)
+    choice = f"{choose}({row}, {struct_of(order)})"
+    chosen = aggregate(with_key_hash(rows, keys), ["key_hash", *keys], chosen=choice, **aggregates)
     columns = [name if name in keys else f"chosen.{identifier(name)}" for name in rows.columns]
     return chosen.selectExpr(*columns, *aggregates)
 
 
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with ``key_hash``, to put before the keys wherever Spark groups them by sorting.
+
+    A sort is fastest when the first eight bytes decide, and those of all URLs are 'https://'.
+    """
+    return with_sql(rows, key_hash=f"xxhash64({', '.join(keys)})")
+
+
+def without_copies(log: DataFrame, id_column: str) -> DataFrame:
+    """One of each set of a log's rows that share an id, and so are equal.
+
+    Spark applies the limit in each task before the shuffle. On wide rows of text this takes half
+    the time of ``dropDuplicates``, and unlike ``distinct`` it leaves unused columns unread.
+    """
+    copy = f"row_number() OVER (PARTITION BY {id_column} ORDER BY {id_column})"
+    return with_sql(log, copy=copy).where("copy = 1").drop("copy")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """The rows joined to a table that has at most one row per key. Null keys equal each other.
 
@@ -63,6 +82,11 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(keyed, F.expr(f"{struct_of(keys)} = lookup_key"), how).drop("lookup_key")
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
+    """A table of short rows marked for broadcast if it has no more than that many, else unchanged."""
+    return F.broadcast(table) if table.offset(most_rows).isEmpty() else table
+
+
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:
     """The same rows, with the named columns shielded from filter pushdown.
 

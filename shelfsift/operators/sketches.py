@@ -34,6 +34,11 @@ def product_sketches(updates: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per retailer and night. Merging in the same updates again changes nothing."""
+    return aggregate(sketches, ["retailer", "run_id"], sketch="hll_union_agg(sketch)")
+
+
 def estimate_products(sketches: DataFrame) -> DataFrame:
     """From sketches alone, the distinct products per 'night', per 'shop' and over 'all'."""
     merged = sketches.rollup("retailer", "run_id").agg(

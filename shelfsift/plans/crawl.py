@@ -8,20 +8,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import literal
+from shelfsift.functions.sql import is_one_of, literal
 from shelfsift.operators import catalog
-from shelfsift.operators.catalog import FULL, PARTS, PRICES
+from shelfsift.operators.catalog import FULL, PARTS
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
 from shelfsift.operators.images import wanted_images
 from shelfsift.operators.pages import Part, parse_pages, with_settings
 from shelfsift.operators.paging import missing_pages, pages_from_listing
-from shelfsift.operators.rows import with_sql
+from shelfsift.operators.rows import union_all, with_sql
 from shelfsift.operators.specs import with_columns_from_specs
 from shelfsift.plans.products import insert_offers, refresh_prices
 from shelfsift.schemas import RUN
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS, Shop, choose_shops
-from shelfsift.sinks.table import Partition, partitions_of
+from shelfsift.sinks.table import partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import narrowed
 
@@ -86,10 +86,12 @@ def run_crawl(
     runs = partitions_of(pages.where(f"run_mode = '{mode}'"), RUN)
 
     if mode == FULL:
-        directory = image_directory if images else None
-        accepted, report = publish_offers(pages, chosen, warehouse, runs, directory)
+        tables = offer_tables(pages, chosen, warehouse, image_directory if images else None)
     else:
-        accepted, report = publish_prices(pages, chosen, warehouse, runs)
+        tables = price_tables(pages, chosen, warehouse)
+    written = warehouse.replace(tables, runs)
+    accepted = written["offers" if mode == FULL else "price_updates"].read()
+    report = written[f"{mode}_runs"].read().where(is_one_of(RUN, runs))
 
     if initial_products is None:
         return CrawlResult(accepted, report, None)
@@ -101,46 +103,29 @@ def run_crawl(
     return CrawlResult(accepted, report, products)
 
 
-def publish_offers(
-    pages: DataFrame,
-    shops: Sequence[Shop],
-    warehouse: Warehouse,
-    runs: Sequence[Partition],
-    image_directory: str | None,
-) -> tuple[DataFrame, DataFrame]:
-    """Write the full runs' offers, rejects, waiting offers and wanted images.
-
-    Returns the offers as written, and the counts per run.
-    """
+def offer_tables(
+    pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse, image_directory: str | None
+) -> dict[str, DataFrame]:
+    """What the full runs among the pages put into each table. The counts come last."""
     findings = materialize(catalog.full_findings(pages, shops, image_directory), "findings")
     offers = catalog.offers_in(findings, shops)
-    tables = {
+    return {
         "offers": with_columns_from_specs(offers, shops),
         "rejects": catalog.rejects_in(findings),
         "waiting_offers": catalog.waiting_in(findings),
         "wanted_images": wanted_images(offers, ["response_id", "pos"], per=RUN),
+        "full_runs": warehouse["full_runs"].merged_with(catalog.count_findings(findings), RUN),
     }
-    return warehouse.replace_partitions(tables, runs)["offers"], _report(findings, FULL, warehouse)
 
 
-def publish_prices(
-    pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse, runs: Sequence[Partition]
-) -> tuple[DataFrame, DataFrame]:
-    """Write the price-only runs' updates and rejects. Returns the updates and the run counts."""
+def price_tables(pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse) -> dict[str, DataFrame]:
+    """What the price-only runs among the pages put into each table. The counts come last."""
     findings = materialize(catalog.price_findings(pages, shops), "findings")
-    tables = {
+    return {
         "price_updates": catalog.updates_in(findings),
         "price_rejects": catalog.rejects_in(findings),
+        "prices_runs": warehouse["prices_runs"].merged_with(catalog.count_findings(findings), RUN),
     }
-    written = warehouse.replace_partitions(tables, runs)
-    return written["price_updates"], _report(findings, PRICES, warehouse)
-
-
-def _report(findings: DataFrame, mode: str, warehouse: Warehouse) -> DataFrame:
-    """Record the runs' counts. They are written last, so a run that has them is complete."""
-    report = catalog.count_findings(findings)
-    warehouse[f"{mode}_runs"].merge(report, RUN)
-    return report
 
 
 def run_one_listing(
@@ -165,16 +150,16 @@ def run_one_listing(
         parsed = with_sql(parsed, listing_page=literal(listing_url))
     pages = materialize(parsed, "pages")
 
-    reached = pages_from_listing(pages, chosen)
-    visited = reached.drop("hops").unionByName(pages.where("stage = 'detail'"))
-    found = catalog.full_findings(materialize(visited, "visited"), chosen, image_directory)
-    hops = reached.select("response_id", "hops")
-    findings = materialize(found.join(hops, "response_id"), "findings")
+    product_pages = pages.where("stage = 'detail'")
+    visited = materialize(union_all([pages_from_listing(pages, chosen), product_pages]), "visited")
+    reached = visited.where("hops IS NOT NULL")
+    found = catalog.full_findings(visited, chosen, image_directory)
+    findings = materialize(found.join(reached.select("response_id", "hops"), "response_id"), "findings")
     tables = {
         "listing_offers": catalog.offers_in(findings, chosen, "hops"),
         "listing_rejects": catalog.rejects_in(findings),
     }
-    return warehouse.replace_partitions(tables, partitions_of(reached, RUN))["listing_offers"]
+    return warehouse.replace(tables, partitions_of(reached, RUN))["listing_offers"].read()
 
 
 def run_frontier(

@@ -22,28 +22,29 @@ def save_offers(
     warehouse: Warehouse,
     image_directory: str | None = cleaning.IMAGE_DIRECTORY,
 ) -> tuple[DataFrame, DataFrame]:
-    """Clean whole runs of raw offers and add them to their retailers' tables.
+    """Clean raw offers and append them to their retailers' tables, unless they are there already.
 
-    A run that is there already is replaced. Returns the accepted and the quarantined offers as
-    written; every offer is in exactly one of the two.
+    Returns the accepted and the quarantined offers of their runs as the tables now hold them; every
+    offer is in exactly one of the two.
     """
+    runs = partitions_of(raw_offers, RUN)
     tables = {
         "feed_offers": cleaning.storable_offers(raw_offers, image_directory),
         "feed_rejects": cleaning.rejected_offers(raw_offers),
     }
-    written = warehouse.replace_partitions(tables, partitions_of(raw_offers, RUN))
-    return written["feed_offers"], written["feed_rejects"]
+    warehouse.append({name: warehouse[name].lacking(tables[name], ["offer_id"], runs) for name in tables})
+    return warehouse["feed_offers"].read(runs), warehouse["feed_rejects"].read(runs)
 
 
 def usable_offers(raw_offers: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The accepted offers of whole runs, cleaned and ready for a load. The rest are quarantined."""
-    rejects, quarantine = cleaning.rejected_offers(raw_offers), warehouse["feed_rejects"]
-    offers, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(cleaning.storable_offers(raw_offers), "offers"),
-        lambda: quarantine.replace_partitions(rejects, partitions_of(raw_offers, RUN)),
-    )
-    return offers
+    """The accepted offers, cleaned and ready for a load. The rest are quarantined."""
+
+    def quarantine() -> None:
+        table, rejects = warehouse["feed_rejects"], cleaning.rejected_offers(raw_offers)
+        table.append(table.lacking(rejects, ["offer_id"], partitions_of(raw_offers, RUN)))
+
+    offers = cleaning.storable_offers(raw_offers)
+    return run_together(warehouse.spark, lambda: materialize(offers, "offers"), quarantine)[0]
 
 
 def conform_offers(raw_offers: DataFrame, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -54,11 +55,7 @@ def conform_offers(raw_offers: DataFrame, warehouse: Warehouse, load_time: datet
     offers = materialize(cleaning.storable_offers(raw_offers), "offers")
     judged = materialize(products.with_verdict(offers, FEED_ORDER), "verdicts")
     passed = products.as_products(judged.where("verdict = 'ok'"), "scraped_at", load_time)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse["conformed_products"].replace(passed),
-        lambda: warehouse["nonconforming_offers"].replace(judged.where("verdict != 'ok'")),
-    )
+    warehouse.replace({"conformed_products": passed, "nonconforming_offers": judged.where("verdict != 'ok'")})
     return judged
 
 
@@ -80,4 +77,4 @@ def enrich_offers(
         "offers_with_specs": joined.where("specs IS NOT NULL"),
         "offers_without_specs": joined.where(f"specs IS NULL AND {expects_specs}").drop("specs"),
     }
-    return warehouse.replace_partitions(tables, partitions_of(joined, RUN))["offers_with_specs"]
+    return warehouse.replace(tables, partitions_of(joined, RUN))["offers_with_specs"].read()

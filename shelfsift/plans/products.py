@@ -6,7 +6,7 @@ retailers that it has news for, and returns the whole table as it then stands.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from shelfsift.functions.sql import identifier, literal, struct_of
 from shelfsift.operators import products, specs
 from shelfsift.schemas import OFFER_COLUMNS, PRICE_COLUMNS, PRODUCT_KEY, RUN
-from shelfsift.session import materialize, run_together
+from shelfsift.session import materialize
 from shelfsift.sinks.database import Database, insert_products, read_products, update_products
-from shelfsift.sinks.table import partitions_of
+from shelfsift.sinks.table import WHOLE_TABLE, Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 
 # The order in time of the feed's offers, and of the log of price updates.
@@ -24,6 +24,17 @@ FEED_ORDER = ("scraped_at", "offer_id")
 LOG_ORDER = ("fetched_at", "update_id")
 
 
+def stored_products(
+    news: DataFrame, initial_products: DataFrame, warehouse: Warehouse
+) -> tuple[DataFrame, Collection[Partition]]:
+    """The products to rewrite for some new rows, and the partitions of the table that they fill."""
+    table = warehouse["products"]
+    if not table.exists():
+        return initial_products, WHOLE_TABLE
+    retailers = partitions_of(news, table.partition_by)
+    return table.read(retailers), retailers
+
+
 def insert_offers(
     offers: DataFrame,
     initial_products: DataFrame,
@@ -62,16 +73,15 @@ def _load(
     change: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply a load, quarantine its overlong offers, and report per retailer what became of all."""
-    table = warehouse["products"]
-    before = table.read_or(initial_products)
-    refused = products.overlong(offers).select(*RUN, "reject_reason", "bad_column", *OFFER_COLUMNS)
-    run_together(
-        warehouse.spark,
-        lambda: table.update(change, touched_by=offers, initial=initial_products),
-        lambda: warehouse["overlong_offers"].merge(refused, RUN),
-        lambda: warehouse["load_report"].replace(products.load_counts(offers, before)),
-    )
-    return table.read()
+    stored, retailers = stored_products(offers, initial_products, warehouse)
+    overlong = products.overlong(offers).select(*RUN, "reject_reason", "bad_column", *OFFER_COLUMNS)
+    tables = {
+        "overlong_offers": warehouse["overlong_offers"].merged_with(overlong, RUN),
+        "load_report": products.load_counts(offers, stored),
+        "products": change(stored),
+    }
+    warehouse.replace(tables, retailers)
+    return warehouse["products"].read()
 
 
 def refresh_prices(
@@ -83,19 +93,14 @@ def refresh_prices(
     order: Sequence[str] = LOG_ORDER,
 ) -> DataFrame:
     """Overwrite each product's prices with its last update, and list the updates for no product."""
-    table = warehouse["products"]
+    stored, retailers = stored_products(updates, initial_products, warehouse)
     latest = products.last_updates(updates, order)
-    unmatched = products.unmatched_updates(updates, table.read_or(initial_products))
-
-    def refresh(stored: DataFrame) -> DataFrame:
-        return products.apply_updates(stored, latest, "fetched_at", load_time)
-
-    run_together(
-        warehouse.spark,
-        lambda: table.update(refresh, touched_by=updates, initial=initial_products),
-        lambda: warehouse["unmatched_updates"].replace(unmatched),
-    )
-    return table.read()
+    tables = {
+        "unmatched_updates": products.unmatched_updates(updates, stored),
+        "products": products.apply_updates(stored, latest, "fetched_at", load_time),
+    }
+    warehouse.replace(tables, retailers)
+    return warehouse["products"].read()
 
 
 def add_spec_columns(
@@ -112,12 +117,7 @@ def add_spec_columns(
     added = ", ".join(literal(name) for name in widened.columns if name not in stored.columns)
     names = f"explode(CAST(array({added}) AS array<string>))"
     report = warehouse.spark.sql(f"SELECT {names} AS column_name")
-    written, _ = run_together(
-        warehouse.spark,
-        lambda: warehouse["products"].replace(widened),
-        lambda: warehouse["added_columns"].replace(report),
-    )
-    return written
+    return warehouse.replace({"added_columns": report, "products": widened})["products"].read()
 
 
 def save_to_database(

@@ -2,6 +2,9 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write tables also
 take ``output``, the warehouse folder; without it they write to a new one in the scratch folder.
+
+A ``.sql`` file named after a query states its result once more, as DuckDB SQL over the input
+tables. The tests hold the two against each other.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from datetime import UTC, datetime
-from importlib import import_module
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
@@ -27,3 +30,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
     }
+
+
+def sql_statements() -> dict[str, str]:
+    """The DuckDB SQL of the queries that have some, by query name."""
+    files = (file for file in resources.files(__name__).iterdir() if file.name.endswith(".sql"))
+    return dict(sorted((file.name.removesuffix(".sql"), file.read_text("utf-8")) for file in files))

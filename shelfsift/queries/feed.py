@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.functions.sql import timestamp
 from shelfsift.operators import cleaning, history, reports
-from shelfsift.operators.rows import union_all
+from shelfsift.operators.rows import union_all, without_copies
 from shelfsift.plans import feed
 from shelfsift.queries import LOAD_TIME
 from shelfsift.schemas import PRODUCT_KEY, RUN
@@ -75,7 +75,7 @@ def conform_products(
 
 def first_seen_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's first sighting in a run, with the listing and categories it was seen under."""
-    distinct = read_raw_offers(spark, data_dir).dropDuplicates(["offer_id"])
+    distinct = without_copies(read_raw_offers(spark, data_dir), "offer_id")
     columns = (*RUN, "url", "offer_id", "found_on", "category", "sub_category")
     return cleaning.first_sightings(cleaning.with_absolute_urls(distinct).select(*columns))
 

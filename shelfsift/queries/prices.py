@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.operators import history, products, reports, sketches
 from shelfsift.plans.products import LOG_ORDER
+from shelfsift.plans.summaries import record_products
 from shelfsift.queries import LOAD_TIME
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_table
@@ -55,9 +56,8 @@ def approx_distinct_products(
     The nights in ``data_dir`` are sketched and saved beside those that ``output`` has already, so
     the totals take in earlier nights without reading their updates.
     """
-    nights = sketches.product_sketches(read_table(spark, data_dir, "price_updates"))
-    saved = Warehouse.at(spark, output)["product_sketches"].merge(nights, ["retailer", "run_id"])
-    return sketches.estimate_products(saved)
+    updates = read_table(spark, data_dir, "price_updates")
+    return sketches.estimate_products(record_products(updates, Warehouse.at(spark, output)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

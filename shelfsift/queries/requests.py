@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.operators import requests, sketches
-from shelfsift.plans.requests import record_captures
+from shelfsift.plans.summaries import record_captures
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_table
 from shelfsift.sources.url_list import distinct_urls, read_numbered_lines

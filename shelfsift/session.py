@@ -62,7 +62,8 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    # Building dictionaries doubles the time of a write, which short-lived files do not earn back.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -16,6 +16,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from contextlib import closing
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,10 +30,20 @@ from shelfsift.sources.tables import empty_table
 # The values of all partition columns, or of the leading ones.
 Partition = tuple[str, ...]
 
+WHOLE_TABLE: tuple[Partition, ...] = ((),)
+
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """Some Parquet folders below a table's own, and the columns of their rows."""
+
+    folders: list[str]
+    fields: list[dict[str, Any]]
+
+
 class Table:
     """A table in a folder of any Hadoop file system, split by non-null string columns."""
 
@@ -43,101 +55,87 @@ class Table:
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
-        """Whether a write has ever been completed."""
+        """Whether a write has ever been published."""
         return self._version() > 0
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Partition] = WHOLE_TABLE) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes don't affect the rows."""
-        manifest = self._manifest(self._version())
-        if manifest is None:
+        if not (version := self._version()):
             raise FileNotFoundError(f"No table has been written to {self.folder}")
-        return self._scan(manifest, partitions)
+        return self._scan(self._manifest(version), partitions)
 
-    def read_or(
-        self, default: DataFrame, partitions: Collection[Partition] | None = None
-    ) -> DataFrame:
+    def read_or(self, default: DataFrame, partitions: Collection[Partition] = WHOLE_TABLE) -> DataFrame:
         """Like :meth:`read`, but ``default`` until the table is first written."""
-        manifest = self._manifest(self._version())
-        return default if manifest is None else self._scan(manifest, partitions)
+        return self.read(partitions) if self.exists() else default
 
     def partitions(self) -> list[Partition]:
         """The partitions that hold rows."""
-        manifest = self._manifest(self._version())
-        return sorted({_partition_of(folder) for folder in manifest["folders"]}) if manifest else []
+        return sorted(set(map(_partition_of, self._manifest(self._version()).folders)))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table. Like all writes, returns them as read back."""
-        return self._write(rows, keep=lambda folder: False)
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] = WHOLE_TABLE) -> DataFrame:
+        """Put the rows in place of the table or some of its partitions, and read them back."""
+        write = self.prepare(rows, partitions)
+        write.publish()
+        return write.read()
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame) -> None:
         """Add the rows."""
-        return self._write(rows, keep=lambda folder: True)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        """Put the rows in place of the given partitions, emptying those for which there are none."""
-        replaced = set(partitions)
-        return self._write(rows, keep=lambda folder: not _lies_in(folder, replaced))
+        self.prepare(rows, replacing=()).publish()
 
     def update(
         self, change: Callable[[DataFrame], DataFrame], touched_by: DataFrame, initial: DataFrame
-    ) -> DataFrame:
+    ) -> None:
         """Rewrite the partitions that the rows ``touched_by`` fall into, as ``change`` says.
 
         A table that has not been written yet starts out as ``initial``.
         """
-        if not self.exists():
-            return self.replace(change(initial))
-        touched = partitions_of(touched_by, self.partition_by)
-        return self.replace_partitions(change(self.read(touched)), touched)
+        touched = partitions_of(touched_by, self.partition_by) if self.exists() else WHOLE_TABLE
+        self.prepare(change(self.read_or(initial, touched)), touched).publish()
 
-    def merge(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows in place of those with the same keys. Rewrites all, so suits small tables."""
+    def merged_with(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The whole table with the rows in place of those that have the same keys; for small tables."""
         if not self.exists():
-            return self.replace(rows)
-        kept = self.read().join(rows.select(*keys).distinct(), list(keys), "left_anti")
-        return self.replace(kept.unionByName(rows))
+            return rows
+        return self.read().join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
+
+    def lacking(self, rows: DataFrame, keys: Sequence[str], partitions: Collection[Partition]) -> DataFrame:
+        """Those of some rows, all within ``partitions``, whose keys the table does not have yet."""
+        return rows.join(self.read(partitions), list(keys), "left_anti") if self.exists() else rows
+
+    def prepare(self, rows: DataFrame, replacing: Collection[Partition]) -> PreparedWrite:
+        """Write the rows where no reader sees them yet."""
+        version, name = self._version(), f"write={uuid.uuid4()}"
+        # Rebalancing splits a huge partition over many tasks and gives a small one a single file.
+        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        balanced.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{name}")
+
+        old, new = self._manifest(version), _Manifest(self._leaves(name), rows.schema.jsonValue()["fields"])
+        kept = sorted(set(old.folders) - set(_within(replacing, old.folders)))
+        fields = {field["name"]: field for field in (old.fields if kept else []) + new.fields}
+        whole = _Manifest(kept + new.folders, list(fields.values()))
+        return PreparedWrite(lambda: self._publish(version + 1, whole), lambda: self._scan(new, WHOLE_TABLE))
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, safe to expire once no job is using them."""
-        manifest = self._manifest(self._version())
-        used = set(manifest["folders"]) if manifest else set()
+        used = set(self._manifest(self._version()).folders)
         return [f"{self.folder}/{leaf}" for leaf in self._leaves("write=*") if leaf not in used]
 
-    def _write(self, rows: DataFrame, keep: Callable[[str], bool]) -> DataFrame:
-        version = self._version()
-        before = self._manifest(version)
-        write = f"write={uuid.uuid4()}"
-        # Rebalancing splits a huge partition over many tasks and gives a small one a single file.
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        balanced.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{write}")
-
-        written = {"schema": rows.schema.jsonValue(), "folders": self._leaves(write)}
-        kept = [folder for folder in before["folders"] if keep(folder)] if before else []
-        fields = (before["schema"]["fields"] if kept else []) + written["schema"]["fields"]
-        schema = {"type": "struct", "fields": list({f["name"]: f for f in fields}.values())}
-        self._publish(version + 1, {"schema": schema, "folders": kept + written["folders"]})
-        return self._scan(written, None)
-
-    def _scan(self, manifest: dict[str, Any], only: Collection[Partition] | None) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        wanted = None if only is None else set(only)
-        folders = [f for f in manifest["folders"] if wanted is None or _lies_in(f, wanted)]
-        if not folders:
+    def _scan(self, manifest: _Manifest, partitions: Collection[Partition]) -> DataFrame:
+        schema = StructType.fromJson({"fields": manifest.fields})
+        paths = [f"{self.folder}/{folder}" for folder in _within(partitions, manifest.folders)]
+        if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
         columns = [
             f"coalesce({name}, '') AS {name}" if name in self.partition_by else identifier(name)
             for name in schema.names
         ]
-        return reader.parquet(*(f"{self.folder}/{f}" for f in folders)).selectExpr(*columns)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*paths).selectExpr(*columns)
 
     def _leaves(self, write: str) -> list[str]:
         levels = [write, *(f"{column}=*" for column in self.partition_by)]
-        return ["/".join(path.split("/")[-len(levels) :]) for path in self._glob("/".join(levels))]
-
-    def _glob(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._path(f"{self.folder}/{pattern}")) or []
-        return [status.getPath().toString() for status in found]
+        found = self._files.globStatus(self._path("/".join([self.folder, *levels]))) or []
+        return ["/".join(status.getPath().toString().split("/")[-len(levels) :]) for status in found]
 
     def _version(self) -> int:
         found = self._files.globStatus(self._path(f"{self.folder}/_manifests/*.json"))
@@ -146,35 +144,38 @@ class Table:
     def _manifest_path(self, version: int) -> Any:
         return self._path(f"{self.folder}/_manifests/{version:08d}.json")
 
-    def _manifest(self, version: int) -> dict[str, Any] | None:
+    def _manifest(self, version: int) -> _Manifest:
         if version == 0:
-            return None
-        stream = self._files.open(self._manifest_path(version))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def _publish(self, version: int, manifest: dict[str, Any]) -> None:
-        draft = self._path(f"{self.folder}/_manifests/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
+            return _Manifest([], [])
+        with closing(self._files.open(self._manifest_path(version))) as stream:
+            return _Manifest(**json.loads(bytes(stream.readAllBytes())))
+
+    def _publish(self, version: int, manifest: _Manifest) -> None:
+        draft = self._path(f"{self.folder}/_manifests/{uuid.uuid4()}.draft")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(json.dumps(asdict(manifest)).encode())
         target = self._manifest_path(version)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"Another job wrote to {self.folder} meanwhile; nothing was changed")
 
 
+@dataclass(frozen=True)
+class PreparedWrite:
+    """Rows that are written: ``publish()`` makes them part of their table, ``read()`` reads them back."""
+
+    publish: Callable[[], None]
+    read: Callable[[], DataFrame]
+
+
 def _partition_of(folder: str) -> Partition:
     values = (level.partition("=")[2] for level in folder.split("/")[1:])
     return tuple("" if value == _EMPTY_VALUE else unquote(value) for value in values)
 
 
-def _lies_in(folder: str, partitions: set[Partition]) -> bool:
-    values = _partition_of(folder)
-    return any(values[:length] in partitions for length in range(1, len(values) + 1))
+def _within(partitions: Collection[Partition], folders: Sequence[str]) -> list[str]:
+    wanted = set(partitions)
+    lengths = set(map(len, wanted))
+    return [folder for folder in folders if any(_partition_of(folder)[:n] in wanted for n in lengths)]
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.schemas import RUN
 from shelfsift.session import run_together, scratch_folder
-from shelfsift.sinks.table import Partition, Table
+from shelfsift.sinks.table import WHOLE_TABLE, Partition, PreparedWrite, Table
 
 _RETAILER = ("retailer",)
 
@@ -38,7 +38,7 @@ PARTITIONING = {
     "nonconforming_offers": _RETAILER,
     # The product table
     "products": _RETAILER,
-    "overlong_offers": _RETAILER,
+    "overlong_offers": (),
     "unmatched_updates": _RETAILER,
     "load_report": (),
     "added_columns": (),
@@ -90,14 +90,26 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, self.path(name), PARTITIONING[name])
 
-    def replace_partitions(
-        self, tables: Mapping[str, DataFrame], partitions: Collection[Partition]
-    ) -> dict[str, DataFrame]:
-        """Replace the same partitions of several tables, side by side. Returns the rows read back."""
-        writes = [
-            partial(self[name].replace_partitions, rows, partitions) for name, rows in tables.items()
-        ]
-        return dict(zip(tables, run_together(self.spark, *writes), strict=True))
+    def replace(
+        self, tables: Mapping[str, DataFrame], partitions: Collection[Partition] = WHOLE_TABLE
+    ) -> dict[str, PreparedWrite]:
+        """Replace the same partitions of several tables, and the whole of those that have none.
+
+        The rows are written side by side. Only when all are there are the tables published, in the
+        order given, so a failed write changes none of them.
+        """
+
+        def prepare(name: str) -> PreparedWrite:
+            return self[name].prepare(tables[name], partitions if PARTITIONING[name] else WHOLE_TABLE)
+
+        writes = run_together(self.spark, *(partial(prepare, name) for name in tables))
+        for write in writes:
+            write.publish()
+        return dict(zip(tables, writes, strict=True))
+
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to several partitioned tables, side by side like :meth:`replace`."""
+        self.replace(tables, partitions=())
 
     def path(self, *names: str) -> str:
         """A place in the warehouse for what is not a table, such as a model or a checkpoint."""

@@ -55,6 +55,11 @@ class CaptureStore:
         """The responses table."""
         return self._of_kind("response").select(*_response_columns())
 
+    def new_responses(self) -> DataFrame:
+        """The responses table as a stream, for the nightly job."""
+        lines = self.spark.readStream.schema(_STORED_SCHEMA).parquet(self._lines)
+        return lines.where("kind = 'response'").select(*_response_columns())
+
     def damaged_lines(self) -> DataFrame:
         """The quarantine: each ``damaged_line`` with its run and ``file_name``."""
         return self._of_kind("damaged").select("retailer", "run_id", "file_name", "damaged_line")

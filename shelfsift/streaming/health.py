@@ -30,7 +30,7 @@ def watch_fetch_health(fetches: DataFrame, warehouse: Warehouse) -> DataFrame:
         hours = partitions_of(landed, ["hour"])
         of_hours = counted.read_or(landed.limit(0), hours).unionByName(landed).distinct()
         recounted = with_sql(fetch_health(of_hours), hour=utc_text("window_start", _HOUR))
-        warehouse.replace_partitions({"counted_fetches": of_hours, "fetch_health": recounted}, hours)
+        warehouse.replace({"counted_fetches": of_hours, "fetch_health": recounted}, hours)
 
     catch_up(fetches, warehouse, "fetch-health", condense=condense, merge=merge)
     no_windows = fetch_health(empty_table(warehouse.spark, SCHEMAS["fetches"]))

@@ -8,22 +8,63 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import is_in, literal
+from shelfsift.functions.sql import is_in, is_one_of
 from shelfsift.operators import products
 from shelfsift.operators.catalog import CATALOG_COLUMNS, FULL, PARTS, PRICES
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
 from shelfsift.operators.pages import first_capture, parse_pages, with_settings
 from shelfsift.operators.rows import first_per_key, last_per_key, union_all
-from shelfsift.plans.crawl import OFFER_ORDER, UPDATE_ORDER, publish_offers, publish_prices
+from shelfsift.plans.crawl import OFFER_ORDER, UPDATE_ORDER, offer_tables, price_tables
 from shelfsift.schemas import PRODUCT_KEY, RUN
 from shelfsift.session import materialize, run_together
 from shelfsift.shops import SHOPS, Shop
-from shelfsift.sinks.table import Partition, Table, partitions_of
+from shelfsift.sinks.table import Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import spread
 from shelfsift.streaming.landing import catch_up
 
 
+@dataclass(frozen=True)
+class _Winners:
+    """A ``table`` with each product's chosen row among the eligible ones of all runs in ``history``."""
+
+    table: str
+    history: str
+    eligible: Callable[[DataFrame], DataFrame]
+    choose: Callable[[DataFrame], DataFrame]
+
+    def update(self, warehouse: Warehouse, runs: list[Partition], rows: DataFrame) -> None:
+        """Take in that some runs now consist of these rows.
+
+        The other runs are represented by the stored winners. They are only read again for products
+        whose winner has been withdrawn, so a night's work does not grow with the nights before it.
+        """
+        retailers, has_changed = {run[:1] for run in runs}, is_one_of(RUN, runs)
+        fresh = self.eligible(rows)
+        stored = warehouse[self.table].read_or(fresh.limit(0), retailers)
+        contenders = [fresh, stored.where(f"NOT {has_changed}")]
+        withdrawn = stored.where(has_changed).join(fresh, [*PRODUCT_KEY, "response_id", "pos"], "left_anti")
+        if warehouse[self.history].exists() and not withdrawn.isEmpty():
+            others = self.eligible(warehouse[self.history].read(retailers).where(f"NOT {has_changed}"))
+            contenders.append(others.join(withdrawn, list(PRODUCT_KEY), "left_semi"))
+        warehouse[self.table].replace(self.choose(union_all(contenders)), retailers)
+
+
+_FIRST_OFFERS = _Winners(
+    "first_offers",
+    history="offers",
+    eligible=lambda offers: products.fitting(offers.select(*CATALOG_COLUMNS, "fetched_at")),
+    choose=lambda offers: first_per_key(offers, PRODUCT_KEY, OFFER_ORDER),
+)
+
+_LAST_PRICES = _Winners(
+    "last_page_prices",
+    history="price_updates",
+    eligible=lambda updates: updates,
+    choose=lambda updates: last_per_key(updates, PRODUCT_KEY, UPDATE_ORDER),
+)
+
+
 @dataclass(frozen=True)
 class NightlyRefresh:
     """Keeps the warehouse's product table current from a stream of captured responses.
@@ -72,30 +113,23 @@ class NightlyRefresh:
 
     def _load_offers(self, pages: DataFrame, runs: list[Partition]) -> None:
         if runs:
-            publish_offers(pages, self.shops, self.warehouse, runs, self.image_directory)
-            _keep_winners(
-                self.warehouse["first_offers"],
-                self.warehouse["offers"],
-                runs,
-                eligible=lambda rows: products.fitting(rows.select(*CATALOG_COLUMNS, "fetched_at")),
-                choose=lambda rows: first_per_key(rows, PRODUCT_KEY, OFFER_ORDER),
-            )
+            tables = offer_tables(pages, self.shops, self.warehouse, self.image_directory)
+            self._publish(tables, runs, _FIRST_OFFERS)
 
     def _load_prices(self, pages: DataFrame, runs: list[Partition]) -> None:
         if runs:
-            publish_prices(pages, self.shops, self.warehouse, runs)
-            _keep_winners(
-                self.warehouse["last_page_prices"],
-                self.warehouse["price_updates"],
-                runs,
-                eligible=lambda rows: rows,
-                choose=lambda rows: last_per_key(rows, PRODUCT_KEY, UPDATE_ORDER),
-            )
+            self._publish(price_tables(pages, self.shops, self.warehouse), runs, _LAST_PRICES)
 
-    def _rebuild_products(self, retailers: list[str]) -> None:
-        target, offers, prices = (
-            self.warehouse[name] for name in ("products", "first_offers", "last_page_prices")
+    def _publish(self, tables: dict[str, DataFrame], runs: list[Partition], winners: _Winners) -> None:
+        run_together(
+            self.warehouse.spark,
+            lambda: self.warehouse.replace(tables, runs),
+            lambda: winners.update(self.warehouse, runs, tables[winners.history]),
         )
+
+    def _rebuild_products(self, retailers: list[str]) -> None:
+        target = self.warehouse["products"]
+        offers, prices = self.warehouse[_FIRST_OFFERS.table], self.warehouse[_LAST_PRICES.table]
         touched = [(retailer,) for retailer in retailers]
         rows = self.initial_products
         if target.exists():
@@ -105,32 +139,4 @@ class NightlyRefresh:
             rows = products.insert_new(rows, new)
         if prices.exists():
             rows = products.apply_updates(rows, prices.read(touched), "fetched_at", self.load_time)
-        target.replace_partitions(rows, touched)
-
-
-def _keep_winners(
-    winners: Table,
-    history: Table,
-    runs: list[Partition],
-    eligible: Callable[[DataFrame], DataFrame],
-    choose: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Keep each product's chosen row over all runs, now that ``runs`` have changed in ``history``.
-
-    The other runs are represented by the stored winners. They are only read again for products
-    whose winner has been withdrawn, so a night's work does not grow with the nights before it.
-    """
-    retailers = {run[:1] for run in runs}
-    fresh = eligible(history.read(runs))
-    contenders = [fresh]
-    if winners.exists():
-        stored = winners.read(retailers)
-        listed = ", ".join(f"array({', '.join(map(literal, run))})" for run in runs)
-        has_changed = f"array({', '.join(RUN)}) IN ({listed})"
-        contenders.append(stored.where(f"NOT {has_changed}"))
-        sighting = [*PRODUCT_KEY, "response_id", "pos"]
-        withdrawn = stored.where(has_changed).join(fresh, sighting, "left_anti")
-        if not withdrawn.isEmpty():
-            everything = eligible(history.read(retailers))
-            contenders.append(everything.join(withdrawn, list(PRODUCT_KEY), "left_semi"))
-    winners.replace_partitions(choose(union_all(contenders)), retailers)
+        target.replace(rows, touched)

@@ -11,7 +11,7 @@ from shelfsift.operators.pages import is_of
 from shelfsift.operators.rows import first_per_key, union_all, with_sql
 from shelfsift.operators.specs import PRODUCT_IN_RUN
 from shelfsift.schemas import PRODUCT_KEY, RUN, SCHEMAS
-from shelfsift.session import materialize, run_together
+from shelfsift.session import materialize
 from shelfsift.shops import SHOPS, Shop
 from shelfsift.sinks.table import partitions_of
 from shelfsift.sinks.warehouse import Warehouse
@@ -79,14 +79,14 @@ def match_specs(
         firsts = first_per_key(
             union_all(part.select(*sighting) for part in offers), PRODUCT_IN_RUN, ["offer_id"]
         )
-        matched, _ = run_together(
-            warehouse.spark,
-            lambda: materialize(specs.with_specs(firsts, specs.fold_specs(pairs)), "matched"),
-            lambda: lines.replace_partitions(specs.latest_pairs(pairs), runs),
-        )
+        matched = materialize(specs.with_specs(firsts, specs.fold_specs(pairs)), "matched")
         # In this order, a stop in between leaves an offer in both tables rather than in neither.
-        completed.replace_partitions(matched.where("specs IS NOT NULL"), runs)
-        pending.replace_partitions(matched.where("specs IS NULL"), runs)
+        tables = {
+            "spec_lines": specs.latest_pairs(pairs),
+            "completed_offers": matched.where("specs IS NOT NULL"),
+            "pending_offers": matched.where("specs IS NULL"),
+        }
+        warehouse.replace(tables, runs)
 
     # One query reads both streams, so that a single writer sees every batch of either.
     both = union_all([cleaning.with_absolute_urls(raw_offers).select(*sighting), spec_pairs])

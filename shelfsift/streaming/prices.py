@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfsift.functions.sql import utc_text
 from shelfsift.operators import history, products
 from shelfsift.operators.rows import first_per_key, last_per_key, look_up, with_sql
-from shelfsift.plans.products import LOG_ORDER
+from shelfsift.plans.products import LOG_ORDER, stored_products
 from shelfsift.schemas import PRODUCT_KEY, SCHEMAS
 from shelfsift.session import run_together
 from shelfsift.sinks.table import partitions_of
@@ -28,19 +28,13 @@ def refresh_from_stream(
     Each product's last update is kept beside the table, whose time of observation alone could not
     decide between two updates of the same instant.
     """
-    kept = warehouse["last_updates"]
 
     def merge(landed: DataFrame) -> None:
-        retailers = partitions_of(landed, ["retailer"])
-        earlier = kept.read_or(landed.limit(0), retailers)
-        latest = kept.replace_partitions(
-            products.last_updates(earlier.unionByName(landed), LOG_ORDER), retailers
-        )
-        warehouse["products"].update(
-            lambda stored: products.apply_updates(stored, latest, "fetched_at", load_time),
-            touched_by=landed,
-            initial=initial_products,
-        )
+        stored, retailers = stored_products(landed, initial_products, warehouse)
+        earlier = warehouse["last_updates"].read_or(landed.limit(0), retailers)
+        latest = products.last_updates(earlier.unionByName(landed), LOG_ORDER)
+        refreshed = products.apply_updates(stored, latest, "fetched_at", load_time)
+        warehouse.replace({"last_updates": latest, "products": refreshed}, retailers)
 
     catch_up(
         updates,
@@ -77,11 +71,11 @@ def watch_price_drops(updates: DataFrame, warehouse: Warehouse, percent: int = 1
             PRODUCT_KEY,
         )
         linked = with_sql(continued, previous_price="coalesce(previous_price, opening_price)")
-        written = steps.replace_partitions(linked.drop("opening_price"), days)
+        written = steps.replace(linked.drop("opening_price"), days)
         drops = with_sql(history.price_drops(written, percent), day=_UTC_DAY)
         run_together(
             warehouse.spark,
-            lambda: alerts.replace_partitions(drops, days),
+            lambda: alerts.replace(drops, days),
             lambda: last_prices.update(
                 lambda known: last_per_key(known.unionByName(landed), PRODUCT_KEY, LOG_ORDER),
                 touched_by=landed,

@@ -7,12 +7,12 @@ from functools import cached_property
 import duckdb
 import pyarrow.parquet as pq
 
-from shelfsift.queries.sql import statements
+from shelfsift.queries import sql_statements
 from shelfsift.schemas import SCHEMAS
 from tests.plain.crawls import Crawls
 from tests.plain.feed import Feed
 
-SQL = statements()
+SQL = sql_statements()
 
 
 def is_known(name):

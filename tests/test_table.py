@@ -33,7 +33,7 @@ def test_partition_values_and_column_order_survive(spark, table):
 
 def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, table):
     table.replace(rows(spark, ("a", 1, "x"), ("a", 2, "y"), ("b", 3, "x"), ("c", 4, "x")))
-    written = table.replace_partitions(rows(spark, ("a", 5, "x")), [("a", "x"), ("b",)])
+    written = table.replace(rows(spark, ("a", 5, "x")), [("a", "x"), ("b",)])
     assert content(written) == [("a", 5, "x")]
     assert content(table.read()) == [("a", 2, "y"), ("a", 5, "x"), ("c", 4, "x")]
     assert content(table.read([("c",), ("a", "y")])) == [("a", 2, "y"), ("c", 4, "x")]
@@ -55,6 +55,13 @@ def test_a_failed_write_changes_nothing(spark, table):
     assert content(table.read()) == [("a", 1, "x")]
 
 
+def test_a_failed_write_of_several_tables_changes_none(spark, warehouse):
+    failing = spark.range(9).selectExpr("raise_error('on purpose') IS NULL AS n")
+    with pytest.raises(PySparkException):
+        warehouse.replace({"load_report": spark.range(1), "added_columns": failing})
+    assert not warehouse["load_report"].exists()
+
+
 def test_a_second_writer_is_refused(spark, table, monkeypatch):
     publish = table._publish
 
