@@ -62,8 +62,8 @@ def described_pairs(pairs: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def train(pairs: DataFrame) -> LogisticRegressionModel | None:
-    """A logistic regression learned from described pairs and their ``is_same``."""
-    if pairs.isEmpty():
+    """A logistic regression learned from described pairs; None unless ``is_same`` has both values."""
+    if pairs.select("is_same").distinct().count() < 2:
         return None
     features = array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features")
     examples = pairs.select(features, F.expr("CAST(is_same AS double) AS label"))

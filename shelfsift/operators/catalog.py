@@ -6,16 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions import urls
-from shelfsift.functions.sql import case, struct_of
-from shelfsift.operators.cards import extra_columns, listing_cards, product_details
+from shelfsift.operators.cards import extra_columns, listing_cards
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY, RAW_VALUES, as_stored, with_image_paths
+from shelfsift.operators.details import completed_offers
 from shelfsift.operators.menus import menu_links, with_menu_context
-from shelfsift.operators.pages import SETTINGS, Part, by_shop, is_of, unreadable_pages
-from shelfsift.operators.paging import with_detail_url, without_repeated_pages
-from shelfsift.operators.rows import aggregate, first_per_key, look_up, union_all, with_sql
-from shelfsift.operators.specs import with_page_specs
-from shelfsift.schemas import OFFER_COLUMNS, PRICE_COLUMNS, RUN
+from shelfsift.operators.pages import SETTINGS, Part, is_of, unreadable_pages
+from shelfsift.operators.paging import without_repeated_pages
+from shelfsift.operators.rows import aggregate, union_all, with_sql
+from shelfsift.schemas import OFFER_COLUMNS, PRICE_COLUMNS, RUN, SIGHTING
 from shelfsift.shops.profile import Shop
 
 FULL = "full"
@@ -24,27 +22,9 @@ PRICES = "prices"
 # What must have been parsed of the pages for each mode.
 PARTS = {FULL: (Part.MENU, Part.CARDS, Part.PRODUCT, Part.SPECS), PRICES: (Part.CARDS,)}
 
-# Where a product was sighted: the page, and the place on it.
-SIGHTING = ("response_id", "pos", *RUN)
-
 CATALOG_COLUMNS = (*SIGHTING, *OFFER_COLUMNS, "specs")
 UPDATE_COLUMNS = (*SIGHTING, "url", *PRICE_COLUMNS, "fetched_at")
 
-# What a product page can say in place of the card that led to it.
-_FROM_PRODUCT_PAGE = (
-    "ean",
-    "name",
-    "brand_name",
-    "category",
-    "sub_category",
-    "image_url",
-    *PRICE_COLUMNS,
-    "currency",
-    "price_text",
-    "old_price_text",
-    "reject_reason",
-)
-
 _ACCEPTED_OR_REJECTED = "if(reject_reason IS NULL, 'accepted', 'rejected')"
 
 
@@ -60,10 +40,13 @@ def full_findings(
     linked = [shop for shop in shops if shop.details]
     parts = []
     if direct:
-        cards = _categorised_cards(pages, direct)
+        cards = _categorised_cards(pages, direct).drop(*SETTINGS)
         parts.append(with_sql(cards, detail_url="CAST(NULL AS string)", outcome=_ACCEPTED_OR_REJECTED))
     if linked:
-        parts.append(_completed(_product_links(pages, linked), _product_pages(pages, linked), linked))
+        links = menu_links(pages.where(f"run_mode = '{FULL}'"), linked)
+        completed = completed_offers(_categorised_cards(pages, linked), links, pages, linked)
+        is_waiting = "reject_reason IS NULL AND specs IS NULL"
+        parts.append(with_sql(completed, outcome=f"if({is_waiting}, 'waiting', {_ACCEPTED_OR_REJECTED})"))
     offers = with_image_paths(union_all(parts), image_directory)
     return union_all([offers, _unreadable(pages, shops, FULL)])
 
@@ -71,7 +54,7 @@ def full_findings(
 def price_findings(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     """Like :func:`full_findings` for the price-only runs, which read nothing but listing cards."""
     cards = listing_cards(_card_pages(pages, shops, PRICES), shops)
-    judged = cards.selectExpr(
+    prices = cards.selectExpr(
         *UPDATE_COLUMNS,
         "name",
         "found_on",
@@ -79,7 +62,7 @@ def price_findings(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
         "reject_reason",
         f"{_ACCEPTED_OR_REJECTED} AS outcome",
     )
-    return union_all([judged, _unreadable(pages, shops, PRICES)])
+    return union_all([prices, _unreadable(pages, shops, PRICES)])
 
 
 def offers_in(findings: DataFrame, shops: Sequence[Shop], *keep: str) -> DataFrame:
@@ -126,7 +109,7 @@ def _card_pages(pages: DataFrame, shops: Sequence[Shop], run_mode: str) -> DataF
     return union_all(parts).where(f"run_mode = '{run_mode}'")
 
 
-def _categorised_cards(pages: DataFrame, shops: Sequence[Shop], *keep: str) -> DataFrame:
+def _categorised_cards(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     """The cards of full runs, with categories from the menu for the shops that have them there."""
     by_menu = [shop for shop in shops if shop.listings]
     by_card = [shop for shop in shops if not shop.listings]
@@ -142,81 +125,7 @@ def _categorised_cards(pages: DataFrame, shops: Sequence[Shop], *keep: str) -> D
             sub_category="coalesce(menu_sub_category, sub_category)",
         )
     offer = [name for name in CATALOG_COLUMNS if name != "image_path"]
-    return cards.select(
-        *offer, "fetched_at", *extra_columns(shops), *RAW_VALUES, "reject_reason", *keep
-    )
-
-
-def _product_links(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """Each product's first sighting in a full run: a menu link if there is one, else a card."""
-    cards = with_sql(
-        with_detail_url(_categorised_cards(pages, shops, *SETTINGS), shops),
-        product=by_shop(shops, lambda shop: shop.details.key, "NULL"),
-        is_card="true",
-    )
-    from_menus = (
-        menu_links(pages.where(f"run_mode = '{FULL}'"), shops)
-        .where("stage = 'detail'")
-        .selectExpr(
-            *SIGHTING,
-            "fetched_at",
-            "allowed_domain",
-            "link",
-            "link AS found_on",
-            "url",
-            "url AS detail_url",
-            "url AS product",
-            "false AS is_card",
-        )
-    )
-    links = with_sql(
-        union_all([cards, from_menus]),
-        # A card that names no product is nobody's repeat: each goes to the rejects by itself.
-        product="coalesce('known ' || product, concat_ws(' ', response_id, pos, is_card))",
-        is_on_site=urls.is_on_site("detail_url", "allowed_domain"),
-    ).drop(*SETTINGS)
-    firsts = first_per_key(links, [*RUN, "product"], ["is_card", "response_id", "pos"])
-    return firsts.drop("product", "is_card")
-
-
-def _product_pages(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """Per run and ``detail_url``, the first product page's specifications and what it offers."""
-    details = with_page_specs(pages.where("stage = 'detail'"), shops)
-    offering = [shop for shop in shops if shop.details.product]
-    describing = [shop for shop in shops if not shop.details.product]
-    shared = (*RUN, "url AS detail_url", "response_id", "page_specs")
-    parts = [details.where(is_of(describing)).selectExpr(*shared)] if describing else []
-    if offering:
-        offer = f"{struct_of(_FROM_PRODUCT_PAGE)} AS on_page"
-        parts.append(product_details(details, offering).selectExpr(*shared, offer))
-    return first_per_key(union_all(parts), [*RUN, "detail_url"], ["response_id"]).drop("response_id")
-
-
-def _completed(links: DataFrame, details: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    def source(name: str) -> str:
-        def rule(shop: Shop) -> str | None:
-            if not shop.details.product:
-                return None
-            if name in shop.details.card_wins:
-                return f"coalesce({name}, on_page.{name})"
-            # Without a page the card's texts are all there is to show in the quarantine.
-            return f"if(on_page IS NULL, {name if name in RAW_VALUES else 'NULL'}, on_page.{name})"
-
-        return by_shop(shops, rule, name)
-
-    joined = look_up(links, details, [*RUN, "detail_url"])
-    sources = {name: source(name) for name in _FROM_PRODUCT_PAGE}
-    merged = with_sql(joined, specs="page_specs", **sources)
-    reason = case(
-        [
-            ("url IS NULL", "'no_url'"),
-            ("reject_reason IS NULL AND NOT is_on_site", "'offsite'"),
-        ],
-        "reject_reason",
-    )
-    outcome = f"if(reject_reason IS NULL AND specs IS NULL, 'waiting', {_ACCEPTED_OR_REJECTED})"
-    judged = with_sql(with_sql(merged, reject_reason=reason), outcome=outcome)
-    return judged.drop("on_page", "page_specs", "is_on_site")
+    return cards.select(*offer, "fetched_at", *extra_columns(shops), *RAW_VALUES, "reject_reason", *SETTINGS)
 
 
 def _unreadable(pages: DataFrame, shops: Sequence[Shop], run_mode: str) -> DataFrame:

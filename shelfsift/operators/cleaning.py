@@ -87,14 +87,14 @@ def clean_offers(
     Missing values are still null. Spark computes only the columns that the caller goes on to use.
     """
     texts = with_sql(
-        _judged(without_copies(raw_offers, "offer_id"), shops),
+        _checked(without_copies(raw_offers, "offer_id"), shops),
         **{name: text.cleaned(name) for name in ("name", "brand_name", "category", "sub_category")},
         **{name: text.trimmed(name) for name in ("ean", "discount", "currency", "found_on")},
     )
     return with_image_paths(with_sql(texts, brand_name=text.brand("brand_name")), image_directory)
 
 
-def _judged(raw_offers: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+def _checked(raw_offers: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     linked = with_absolute_urls(raw_offers)
     return with_prices(with_sql(linked, price_text="price", old_price_text="old_price"), shops)
 
@@ -110,9 +110,9 @@ def storable_offers(
 
 def rejected_offers(raw_offers: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
     """The other raw offers, with the reason and the texts behind it. Only these are shuffled."""
-    judged = computed_once(_judged(raw_offers, shops), "reject_reason")
+    checked = computed_once(_checked(raw_offers, shops), "reject_reason")
     context = ("ean", "name", "found_on", "scraped_at")
-    rejects = judged.select("offer_id", *RUN, "reject_reason", "url", *RAW_VALUES, *context)
+    rejects = checked.select("offer_id", *RUN, "reject_reason", "url", *RAW_VALUES, *context)
     return rejects.where("reject_reason IS NOT NULL").distinct()
 
 

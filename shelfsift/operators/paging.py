@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfsift.functions import urls
 from shelfsift.operators.cards import listing_cards
+from shelfsift.operators.details import with_detail_url
 from shelfsift.operators.graph import shortest_depths
 from shelfsift.operators.menus import LISTING, listing_pages, menu_links
 from shelfsift.operators.pages import Part, by_shop, explode_records
@@ -101,11 +102,6 @@ def pages_from_listing(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     return listings.join(hops, "response_id")
 
 
-def with_detail_url(cards: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """Cards of shops that need product pages, with the ``detail_url`` of theirs."""
-    return with_sql(cards, detail_url=by_shop(shops, lambda shop: shop.details.url, "NULL"))
-
-
 def missing_pages(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     """Every address that a run's captured pages lead to but that the run has not captured.
 

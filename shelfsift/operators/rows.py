@@ -45,9 +45,11 @@ def last_per_key(
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], choose: str, order: Sequence[str], aggregates: dict[str, str]
 ) -> DataFrame:
+    if "key_hash" not in keys:
+        hashed = with_key_hash(rows, keys)
+        return _one_per_key(hashed, ["key_hash", *keys], choose, order, aggregates).drop("key_hash")
     row = struct_of(name for name in rows.columns if name not in keys)
-    choice = f"{choose}({row}, {struct_of(order)})"
-    chosen = aggregate(with_key_hash(rows, keys), ["key_hash", *keys], chosen=choice, **aggregates)
+    chosen = aggregate(rows, keys, chosen=f"{choose}({row}, {struct_of(order)})", **aggregates)
     columns = [name if name in keys else f"chosen.{identifier(name)}" for name in rows.columns]
     return chosen.selectExpr(*columns, *aggregates)
 

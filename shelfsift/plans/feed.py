@@ -53,10 +53,11 @@ def conform_offers(raw_offers: DataFrame, warehouse: Warehouse, load_time: datet
     Those that pass are written as products, and the others to the quarantine.
     """
     offers = materialize(cleaning.storable_offers(raw_offers), "offers")
-    judged = materialize(products.with_verdict(offers, FEED_ORDER), "verdicts")
-    passed = products.as_products(judged.where("verdict = 'ok'"), "scraped_at", load_time)
-    warehouse.replace({"conformed_products": passed, "nonconforming_offers": judged.where("verdict != 'ok'")})
-    return judged
+    checked = materialize(products.with_verdict(offers, FEED_ORDER), "verdicts")
+    passed = products.as_products(checked.where("verdict = 'ok'"), "scraped_at", load_time)
+    others = checked.where("verdict != 'ok'")
+    warehouse.replace({"conformed_products": passed, "nonconforming_offers": others})
+    return checked
 
 
 def enrich_offers(

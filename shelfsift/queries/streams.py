@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.queries import LOAD_TIME
@@ -15,22 +17,22 @@ from shelfsift.streaming.nightly import NightlyRefresh
 
 
 def nightly_refresh_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The product table after the nightly job has inserted new products and refreshed prices."""
     settings, stored = read_table(spark, data_dir, "shops"), read_table(spark, data_dir, "products")
-    job = NightlyRefresh(settings, stored, Warehouse.at(spark, output), LOAD_TIME)
+    job = NightlyRefresh(settings, stored, Warehouse.at(spark, output), load_time)
     products = job.run(replay(spark, data_dir, "responses"))
     return products.select(*DESCRIPTION, "specs", "observed_at")
 
 
 def stream_price_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The product table's prices after a stream of updates that may arrive late and twice."""
     updates = replay(spark, data_dir, "price_updates")
     stored = read_table(spark, data_dir, "products")
-    products = prices.refresh_from_stream(updates, stored, Warehouse.at(spark, output), LOAD_TIME)
+    products = prices.refresh_from_stream(updates, stored, Warehouse.at(spark, output), load_time)
     return products.select(*PRODUCT_KEY, *PRICE_COLUMNS, "observed_at")
 
 

@@ -66,14 +66,13 @@ class Details:
         specs: Reads ``spec_key`` and ``spec_value`` records from the page.
         product: Reads the offer itself from the page. Without it the card's fields count.
         card_wins: The columns for which the card's value, if any, beats that of ``product``.
-        key: The card column that tells products apart.
-        url: The URL of a card's product page, from its columns and the shop's settings.
+        url: The URL of a card's product page, from its columns and the shop's settings. Cards
+            with the same one are the same product.
     """
 
     specs: Layout
     product: Layout | None = None
     card_wins: Sequence[str] = ()
-    key: str = "url"
     url: str = "url"
 
 

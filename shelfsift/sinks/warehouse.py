@@ -17,60 +17,61 @@ _RETAILER = ("retailer",)
 # Every table that a job writes, with the columns it is split by.
 PARTITIONING = {
     # Crawls of captured pages
-    "pages": RUN,
-    "offers": RUN,
-    "rejects": RUN,
-    "waiting_offers": RUN,
-    "wanted_images": RUN,
-    "price_updates": RUN,
+    "offers": RUN,  # what full runs found
+    "rejects": RUN,  # their rejected offers and unreadable pages
+    "waiting_offers": RUN,  # their offers that still lack a product page
+    "wanted_images": RUN,  # the images of their offers, each path once
+    "full_runs": (),  # their counts
+    "price_updates": RUN,  # what price-only runs found
     "price_rejects": RUN,
-    "full_runs": (),
     "prices_runs": (),
-    "listing_offers": RUN,
+    "listing_offers": RUN,  # what the last one-listing crawl of a run found
     "listing_rejects": RUN,
-    "frontier": _RETAILER,
+    "frontier": _RETAILER,  # pages that captured pages lead to, for the fetcher
     # The feed of raw offers
     "feed_offers": RUN,
     "feed_rejects": RUN,
     "offers_with_specs": RUN,
     "offers_without_specs": RUN,
-    "conformed_products": _RETAILER,
+    "conformed_products": _RETAILER,  # offers that keep the product table's rules, in its schema
     "nonconforming_offers": _RETAILER,
     # The product table
     "products": _RETAILER,
-    "overlong_offers": (),
-    "unmatched_updates": _RETAILER,
-    "load_report": (),
-    "added_columns": (),
+    "overlong_offers": (),  # offers that a load left out for their length
+    "load_report": (),  # the counts of the last load
+    "unmatched_updates": _RETAILER,  # URLs that the last refresh had prices but no product for
+    "added_columns": (),  # the specification columns that were added last
     "price_history": _RETAILER,
-    "database_refusals": _RETAILER,
+    "database_refusals": _RETAILER,  # rows that the SQL database turned down
     # Images
-    "image_downloads": _RETAILER,
-    "image_store": _RETAILER,
-    "failed_images": _RETAILER,
+    "image_downloads": _RETAILER,  # missing images, for the fetcher
+    "image_store": _RETAILER,  # image bytes by path
+    "failed_images": _RETAILER,  # wanted images without a good download
     # Crawl logs
-    "unseen_requests": _RETAILER,
-    "captured_addresses": RUN,
-    "product_sketches": (),
-    # What streams keep between batches
-    "first_offers": _RETAILER,
-    "last_page_prices": _RETAILER,
-    "last_updates": _RETAILER,
+    "unseen_requests": _RETAILER,  # queued but not captured, for the fetcher
+    "captured_addresses": RUN,  # fingerprints of what was captured
+    "product_sketches": (),  # a sketch of the priced products per shop and night
+    # The nightly stream
+    "pages": RUN,  # parsed pages, without their bodies
+    "first_offers": _RETAILER,  # each product's first offer over all runs
+    "last_page_prices": _RETAILER,  # and its last price
+    # The other streams
+    "last_updates": _RETAILER,  # each product's last price update
     "new_products": _RETAILER,
-    "spec_lines": RUN,
+    "spec_lines": RUN,  # the specification pairs that have landed
     "completed_offers": RUN,
     "pending_offers": RUN,
-    "price_steps": ("day",),
-    "last_prices": _RETAILER,
+    "price_steps": ("day",),  # each sighting of a price, with the one before it
+    "last_prices": _RETAILER,  # each product's last such sighting
     "price_drops": ("day",),
-    "counted_fetches": ("hour",),
+    "counted_fetches": ("hour",),  # the distinct fetches behind the windows
     "fetch_health": ("hour",),
     # Models
     "category_model": (),
+    "category_accuracy": (),
     "price_model": (),
-    "match_model": (),
     "suspect_prices": _RETAILER,
-    "category_accuracy": (),
+    "match_model": (),  # the folder of the current model
     "match_accuracy": (),
 }
 

@@ -1,4 +1,4 @@
-"""Searching HTML with regular expressions, against a real element tree."""
+"""Searching HTML with regular expressions, against a real element tree. All pages are made up."""
 
 import random
 

@@ -105,3 +105,12 @@ def test_matches_are_learned_and_do_not_depend_on_the_order_in_a_pair(spark, gen
 def test_pairs_with_blank_names_are_scored_and_unknown_products_are_not(spark, odd):
     (row,) = matching.learn_product_matches(spark, odd.folder).collect()
     assert 0 <= row.score <= 1
+
+
+def test_without_both_kinds_of_label_the_names_decide(spark, tmp_path):
+    products = [{"url": url, "name": name} for url, name in zip("abc", ["Acme Fan", "acme fan", "Pen"])]
+    pair = {"retailer_a": "tagshop", "url_a": "a", "retailer_b": "tagshop", "is_same": True}
+    labels = [pair | {"url_b": url, "labelled_at": at(day)} for url, day in [("b", 1), ("b", 12), ("c", 12)]]
+    folder = write_tables(tmp_path, products=products, match_labels=labels)
+    scores = matching.learn_product_matches(spark, folder).select("label_id", "score")
+    assert dict(scores.collect()) == {2: 1, 3: 0}
