@@ -134,6 +134,18 @@ def apply_updates(
     return refreshed.drop("new", "new_at")
 
 
+def with_earlier_dates(rebuilt: DataFrame, earlier: DataFrame, load_time: datetime) -> DataFrame:
+    """A product table that was built anew, with its dates carried on from an earlier state of it."""
+    prices = struct_of(PRICE_COLUMNS)
+    known = earlier.selectExpr(*_KEY, f"struct({prices} AS prices, insert_date, update_date) AS was")
+    is_unchanged = f"was.prices = {prices}"
+    return with_sql(
+        rebuilt.join(known, _KEY, "left"),
+        insert_date="coalesce(was.insert_date, insert_date)",
+        update_date=f"if({is_unchanged}, was.update_date, {timestamp(load_time)})",
+    ).drop("was")
+
+
 def unmatched_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
     """Per retailer and URL that the product table lacks, when it was first and last priced."""
     seen = aggregate(updates, _KEY, first_seen_at="min(fetched_at)", last_seen_at="max(fetched_at)")

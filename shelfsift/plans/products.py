@@ -35,6 +35,12 @@ def stored_products(
     return table.read(retailers), retailers
 
 
+def overlong_offers(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The quarantine of offers that are too long for the product table, with those of some runs added."""
+    overlong = products.overlong(offers).select(*RUN, "reject_reason", "bad_column", *OFFER_COLUMNS)
+    return warehouse["overlong_offers"].merged_with(overlong, RUN)
+
+
 def insert_offers(
     offers: DataFrame,
     initial_products: DataFrame,
@@ -74,9 +80,8 @@ def _load(
 ) -> DataFrame:
     """Apply a load, quarantine its overlong offers, and report per retailer what became of all."""
     stored, retailers = stored_products(offers, initial_products, warehouse)
-    overlong = products.overlong(offers).select(*RUN, "reject_reason", "bad_column", *OFFER_COLUMNS)
     tables = {
-        "overlong_offers": warehouse["overlong_offers"].merged_with(overlong, RUN),
+        "overlong_offers": overlong_offers(offers, warehouse),
         "load_report": products.load_counts(offers, stored),
         "products": change(stored),
     }

@@ -8,17 +8,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import is_in, is_one_of
+from shelfsift.functions.sql import is_one_of
 from shelfsift.operators import products
 from shelfsift.operators.catalog import CATALOG_COLUMNS, FULL, PARTS, PRICES
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
 from shelfsift.operators.pages import first_capture, parse_pages, with_settings
 from shelfsift.operators.rows import first_per_key, last_per_key, union_all
 from shelfsift.plans.crawl import OFFER_ORDER, UPDATE_ORDER, offer_tables, price_tables
+from shelfsift.plans.products import overlong_offers
 from shelfsift.schemas import PRODUCT_KEY, RUN
 from shelfsift.session import materialize, run_together
 from shelfsift.shops import SHOPS, Shop
-from shelfsift.sinks.table import Partition, partitions_of
+from shelfsift.sinks.table import WHOLE_TABLE, Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import spread
 from shelfsift.streaming.landing import catch_up
@@ -69,8 +70,9 @@ _LAST_PRICES = _Winners(
 class NightlyRefresh:
     """Keeps the warehouse's product table current from a stream of captured responses.
 
-    The table is always ``initial_products`` plus each unknown product's first offer from a full
-    run, with each product's last price from a price-only run. No other job should write to it.
+    The first start takes the table over as it finds it, or as ``initial_products`` if there is none;
+    from then on no other job should write to it. It is always that base, plus each unknown product's
+    first offer from a full run, with each product's last price from a price-only run.
 
     A body is parsed once, when it lands. The parsed pages are kept per run, and the runs that a
     batch adds to are evaluated again from them. So an offer waits until its product page arrives,
@@ -86,6 +88,9 @@ class NightlyRefresh:
 
     def run(self, responses: DataFrame) -> DataFrame:
         """Take in what has landed since the last start, and return the product table."""
+        base = self.warehouse["base_products"]
+        if not base.exists():
+            base.append(self.warehouse["products"].read_or(self.initial_products))
         catch_up(responses, self.warehouse, "nightly", condense=self._parse, merge=self._merge)
         return self.warehouse["products"].read_or(self.initial_products)
 
@@ -109,12 +114,13 @@ class NightlyRefresh:
             lambda: self._load_offers(pages, [run[1:] for run in modes if run[0] == FULL]),
             lambda: self._load_prices(pages, [run[1:] for run in modes if run[0] == PRICES]),
         )
-        self._rebuild_products(sorted({run[0] for run in runs}))
+        self._rebuild_products({run[:1] for run in runs})
 
     def _load_offers(self, pages: DataFrame, runs: list[Partition]) -> None:
         if runs:
             tables = offer_tables(pages, self.shops, self.warehouse, self.image_directory)
-            self._publish(tables, runs, _FIRST_OFFERS)
+            overlong = overlong_offers(tables["offers"], self.warehouse)
+            self._publish({"overlong_offers": overlong, **tables}, runs, _FIRST_OFFERS)
 
     def _load_prices(self, pages: DataFrame, runs: list[Partition]) -> None:
         if runs:
@@ -127,16 +133,16 @@ class NightlyRefresh:
             lambda: winners.update(self.warehouse, runs, tables[winners.history]),
         )
 
-    def _rebuild_products(self, retailers: list[str]) -> None:
+    def _rebuild_products(self, retailers: set[Partition]) -> None:
         target = self.warehouse["products"]
         offers, prices = self.warehouse[_FIRST_OFFERS.table], self.warehouse[_LAST_PRICES.table]
-        touched = [(retailer,) for retailer in retailers]
-        rows = self.initial_products
-        if target.exists():
-            rows = rows.where(is_in("retailer", retailers))
+        touched = retailers if target.exists() else WHOLE_TABLE
+        rows = self.warehouse["base_products"].read(touched)
         if offers.exists():
             new = products.as_products(offers.read(touched), "fetched_at", self.load_time)
             rows = products.insert_new(rows, new)
         if prices.exists():
             rows = products.apply_updates(rows, prices.read(touched), "fetched_at", self.load_time)
+        if target.exists():
+            rows = products.with_earlier_dates(rows, target.read(touched), self.load_time)
         target.replace(rows, touched)

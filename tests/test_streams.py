@@ -12,7 +12,7 @@ from shelfsift.shops import TAGSHOP
 from shelfsift.streaming import health, offers, prices
 from shelfsift.streaming.landing import landed_files
 from shelfsift.streaming.nightly import NightlyRefresh
-from tests.expected import assert_same_rows
+from tests.expected import assert_same_rows, bag
 from tests.rows import arrow_table, at, frame
 from tests.stops import stopping_before
 
@@ -60,17 +60,30 @@ def test_nightly_refresh(spark, odd, warehouse, shuffled):
     assert_same_rows(table.drop("specs_colour", "specs_material"), odd.rows("nightly_refresh_stream"))
 
 
-def test_nightly_refresh_holds_offers_and_withdraws_them(spark, warehouse, land):
-    def run(day, response_id, price):
-        card = f"<li><a class=itemLink href=/p></a><b class=itemPrice>{price}</b>"
-        body = f"<div class=category-products><ul>{card}</ul></div>"
-        listing = {"url": "https://t.example/", "body": body}
-        detail = {"url": "https://t.example/p", "body": "", "stage": "detail"}
-        return [
-            page | {"run_id": f"2024-03-{day}", "response_id": response_id + place}
-            for place, page in enumerate([listing, detail])
-        ]
+def run(day, response_id, price, mode="full"):
+    """The listing and the page of a shop's only product."""
+    card = f"<li><a class=itemLink href=/p></a><b class=itemPrice>{price}</b>"
+    listing = {"url": "https://t.example/", "body": f"<div class=category-products><ul>{card}</ul></div>"}
+    detail = {"url": "https://t.example/p", "body": "", "stage": "detail"}
+    night = {"run_id": f"2024-03-{day}", "run_mode": mode, "fetched_at": at(day)}
+    return [page | night | {"response_id": response_id + n} for n, page in enumerate([listing, detail])]
+
+
+def test_nightly_refresh_takes_a_table_over_and_dates_only_what_changes(spark, warehouse, land):
+    warehouse["products"].replace(frame(spark, "products", [{"url": "loaded earlier"}]))
+
+    def dates_after(day, price, mode):
+        job = NightlyRefresh(None, frame(spark, "products", []), warehouse, at(day), shops=[TAGSHOP])
+        table = job.run(land("responses", run(day, 10 * day, price, mode)))
+        return sorted(bag(table.collect(), ["insert_date", "update_date"]))
 
+    untouched = (at(-25), at(-25))
+    assert dates_after(10, 5, "full") == [untouched, (at(10), at(10))]
+    assert dates_after(11, 4, "prices") == [untouched, (at(10), at(11))]
+    assert dates_after(12, 4, "prices") == [untouched, (at(10), at(11))]
+
+
+def test_nightly_refresh_holds_offers_and_withdraws_them(spark, warehouse, land):
     job = NightlyRefresh(None, frame(spark, "products", []), warehouse, LOAD_TIME, shops=[TAGSHOP])
 
     def prices_after(*batches):
