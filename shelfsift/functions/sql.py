@@ -29,6 +29,7 @@ def utc_text(moment: str, pattern: str) -> str:
 def identifier(name: str) -> str:
     """A column name, which may hold dots, spaces or backticks."""
     quoted = "`" + name.replace("`", "``") + "`"
+    # Backticks offer no escape from variable expansion, but a string constant does.
     return f"IDENTIFIER({literal(quoted)})" if "${" in name else quoted
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsift.functions.money import MONEY
 from shelfsift.functions.sql import case
 from shelfsift.operators.requests import ADDRESS_TEXT, IS_CAPTURED, RUN_ADDRESS
 from shelfsift.operators.rows import aggregate, with_sql
@@ -15,8 +16,8 @@ from shelfsift.schemas import RUN
 # 2^14 HyperLogLog buckets: at most 16 kB per sketch, with a standard error of 0.8%.
 _SKETCH_BUCKET_BITS = 14
 
-# Quantiles are off by at most one part in this many of the run's rows.
-_QUANTILE_ACCURACY = 1000
+# The size of a KLL sketch: exact up to this many prices, and within 0.1% of the ranks beyond.
+_QUANTILE_SKETCH_SIZE = 8192
 
 # A new address is taken for a captured one with a chance of (captured in its run) / 2^40, which
 # stays under 1% up to ten billion addresses in a single run of a single shop.
@@ -51,13 +52,15 @@ def estimate_products(sketches: DataFrame) -> DataFrame:
 def price_quantiles(updates: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Per run, ``n_prices`` and an estimate ``pN`` of each percentile that is one of its prices."""
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    # Sketching cents keeps every price exact; percentile_approx would pass it through a double.
+    sketch = f"kll_sketch_agg_bigint(CAST(100 * price AS bigint), {_QUANTILE_SKETCH_SIZE})"
     runs = aggregate(
         updates.where("price IS NOT NULL"),
         RUN,
         n_prices="count(*)",
-        quantiles=f"percentile_approx(price, array({shares}), {_QUANTILE_ACCURACY})",
+        cents=f"kll_sketch_get_quantile_bigint({sketch}, array({shares}))",
     )
-    columns = [f"quantiles[{place}] AS p{percent}" for place, percent in enumerate(percents)]
+    columns = [f"CAST(0.01 * cents[{n}] AS {MONEY}) AS p{percent}" for n, percent in enumerate(percents)]
     return runs.selectExpr(*RUN, "n_prices", *columns)
 
 

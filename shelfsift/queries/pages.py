@@ -25,7 +25,7 @@ from shelfsift.shops import (
     pagers,
 )
 from shelfsift.shops.profile import Layout
-from shelfsift.sources.tables import read_responses, read_table
+from shelfsift.sources.tables import narrowed, read_responses, read_table
 
 _PLACE = ("response_id", "pos")
 _CATEGORIES = ("category", "sub_category")
@@ -36,7 +36,10 @@ _CARD = (*_PLACE, *_PRODUCT, *PRICE_COLUMNS, "image_url")
 def _parsed(
     spark: SparkSession, data_dir: str, shops: Sequence[Shop], part: Part, settings: bool = False
 ) -> DataFrame:
-    parsed = pages.parse_pages(read_responses(spark, data_dir), shops, [part])
+    # Menus and pagers are too little work to be worth spreading a small input over more cores.
+    is_light = part in (Part.MENU, Part.PAGER)
+    responses = read_table(spark, data_dir, "responses") if is_light else read_responses(spark, data_dir)
+    parsed = pages.parse_pages(responses, shops, [part])
     return pages.with_settings(parsed, read_table(spark, data_dir, "shops") if settings else None)
 
 
@@ -57,14 +60,15 @@ def select_pages(
 ) -> DataFrame:
     """The one usable response per run and address, with the length of its body."""
     retailers = None if retailer is None else [retailer]
-    responses = read_responses(spark, data_dir, retailers=retailers, locale=locale, run_id=run_id)
-    selected = pages.select_pages(responses, body_chars="length(body)")
+    responses = read_table(spark, data_dir, "responses")
+    chosen = narrowed(responses, retailers=retailers, locale=locale, run_id=run_id)
+    selected = pages.select_pages(chosen, body_chars="length(body)")
     return selected.select("response_id", *RUN, "run_mode", "stage", *ADDRESS, "body_chars")
 
 
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of each page of the shops that have several; 'unknown' if nothing can read it."""
-    classified = pages.classify_pages(read_responses(spark, data_dir), [HITSHOP, MIXSHOP])
+    classified = pages.classify_pages(read_table(spark, data_dir, "responses"), [HITSHOP, MIXSHOP])
     return classified.select("response_id", "retailer", "layout")
 
 
@@ -77,7 +81,7 @@ def unwrap_embedded_html(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         "NULL",
     )
-    responses = read_responses(spark, data_dir).where(is_of([GRIDSHOP, MIXSHOP]))
+    responses = read_table(spark, data_dir, "responses").where(is_of([GRIDSHOP, MIXSHOP]))
     unwrapped = pages.select_pages(responses, markup=markup).where("markup IS NOT NULL")
     return unwrapped.select("response_id", "retailer", "markup")
 

@@ -17,18 +17,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def read_responses(
-    spark: SparkSession,
-    folder: str,
-    *,
-    retailers: Iterable[str] | None = None,
-    locale: str | None = None,
-    run_id: str | None = None,
-) -> DataFrame:
-    """The captured responses, optionally of some retailers, one locale or one night only."""
-    responses = read_table(spark, folder, "responses")
-    chosen = narrowed(responses, retailers=retailers, locale=locale, run_id=run_id)
-    return spread(chosen, "response_id")
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The captured responses, ready for parsing."""
+    return spread(read_table(spark, folder, "responses"), "response_id")
 
 
 def read_raw_offers(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,9 +60,10 @@ def test_price_quantiles(spark, tables):
     assert_quantiles_are_close(spark, tables)
 
 
-def test_price_quantiles_of_a_run_larger_than_its_summary(spark, tmp_path):
+def test_price_quantiles_of_a_large_run_with_absurd_prices(spark, tmp_path):
     chance = random.Random(2)
     updates = [{"price": f"{chance.lognormvariate(5, 2):.2f}"} for _ in range(30_000)]
+    updates += [{"price": price} for price in ("9" * 16 + ".99", "-1234567890123456.78") * 5000]
     assert_quantiles_are_close(spark, Expected(write_tables(tmp_path, price_updates=updates)))
 
 
