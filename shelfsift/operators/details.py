@@ -37,7 +37,8 @@ _PAGE_KEY = ["key_hash", *RUN, "page_key"]
 
 def with_detail_url(cards: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     """Cards of shops that need product pages, with the ``detail_url`` of theirs."""
-    return with_sql(cards, detail_url=by_shop(shops, lambda shop: shop.details.url, "NULL"))
+    detail_url = by_shop(shops, lambda shop: shop.details.url, "CAST(NULL AS string)")
+    return with_sql(cards, detail_url=detail_url)
 
 
 def completed_offers(

@@ -93,18 +93,17 @@ def first_capture(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(
-    responses: DataFrame, shops: Sequence[Shop], parts: Sequence[Part], run_mode: str | None = None
+    responses: DataFrame, shops: Sequence[Shop], parts: Sequence[Part], cards_where: str = "true"
 ) -> DataFrame:
     """The shops' pages, with a column for each of the parts and the page's place in its listing.
 
-    With a ``run_mode``, no time is spent on cards that cannot matter to runs of that mode.
+    Cards are the costliest part, so they are only read from responses that meet ``cards_where``.
+    Those of an endless scroll always are, since they decide where it ends.
     """
     readings = {part: _reading(part, shops) for part in parts}
-    if run_mode and Part.CARDS in readings:
-        # In an endless scroll any page can be the one that another repeats.
+    if Part.CARDS in readings:
         scrolling = is_of([shop for shop in shops if shop.scrolls])
-        matters = f"run_mode = {literal(run_mode)} OR {scrolling}"
-        readings[Part.CARDS] = f"if({matters}, {readings[Part.CARDS]}, NULL)"
+        readings[Part.CARDS] = f"if({cards_where} OR {scrolling}, {readings[Part.CARDS]}, NULL)"
     return select_pages(
         responses.where(is_of(shops)),
         listing_key=by_shop(shops, _listing_key, "CAST(NULL AS string)"),

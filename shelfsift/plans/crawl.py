@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import is_one_of, literal
 from shelfsift.operators import catalog
+from shelfsift.operators.cards import listing_cards
 from shelfsift.operators.catalog import FULL, PARTS
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
+from shelfsift.operators.details import with_detail_url
 from shelfsift.operators.images import wanted_images
-from shelfsift.operators.pages import Part, parse_pages, with_settings
+from shelfsift.operators.pages import Part, is_of, parse_pages, with_settings
 from shelfsift.operators.paging import missing_pages, pages_from_listing
 from shelfsift.operators.rows import union_all, with_sql
 from shelfsift.operators.specs import with_columns_from_specs
@@ -29,6 +31,9 @@ from shelfsift.sources.tables import narrowed
 OFFER_ORDER = ("run_id", "response_id", "pos")
 UPDATE_ORDER = ("fetched_at", "response_id", "pos")
 
+# The parts of a page that can lead to other pages.
+_NAVIGATION = (Part.MENU, Part.CARDS, Part.PAGER)
+
 
 @dataclass(frozen=True)
 class CrawlResult:
@@ -80,10 +85,11 @@ def run_crawl(
     if mode not in PARTS:
         raise ValueError(f"Unknown mode {mode!r}; choose one of {sorted(PARTS)}")
     chosen = choose_shops(retailers, shops)
+    is_of_mode = f"run_mode = '{mode}'"
     captured = narrowed(responses, locale=locale, run_id=run_id)
-    parsed = parse_pages(captured, chosen, PARTS[mode], run_mode=mode)
+    parsed = parse_pages(captured, chosen, PARTS[mode], cards_where=is_of_mode)
     pages = materialize(with_settings(parsed, settings), "pages")
-    runs = partitions_of(pages.where(f"run_mode = '{mode}'"), RUN)
+    runs = partitions_of(pages.where(is_of_mode), RUN)
 
     if mode == FULL:
         tables = offer_tables(pages, chosen, warehouse, image_directory if images else None)
@@ -145,27 +151,46 @@ def run_one_listing(
     own, where they cannot displace a whole-site crawl of the same night.
     """
     chosen = choose_shops(None if retailer is None else [retailer], shops)
-    parsed = with_settings(parse_pages(responses, chosen, list(Part), run_mode=FULL), settings)
+    outline = with_settings(parse_pages(responses, chosen, _NAVIGATION, cards_where="false"), settings)
     if listing_url is not None:
-        parsed = with_sql(parsed, listing_page=literal(listing_url))
-    pages = materialize(parsed, "pages")
+        outline = with_sql(outline, listing_page=literal(listing_url))
+    walked = pages_from_listing(materialize(outline, "outline"), chosen)
+    reached = materialize(walked.select("response_id", "hops"), "reached")
 
-    product_pages = pages.where("stage = 'detail'")
-    visited = materialize(union_all([pages_from_listing(pages, chosen), product_pages]), "visited")
-    reached = visited.where("hops IS NOT NULL")
+    visited = _with_product_pages(responses, reached, settings, chosen)
     found = catalog.full_findings(visited, chosen, image_directory)
-    findings = materialize(found.join(reached.select("response_id", "hops"), "response_id"), "findings")
+    findings = materialize(found.join(reached, "response_id"), "findings")
     tables = {
         "listing_offers": catalog.offers_in(findings, chosen, "hops"),
         "listing_rejects": catalog.rejects_in(findings),
     }
-    return warehouse.replace(tables, partitions_of(reached, RUN))["listing_offers"].read()
+    return warehouse.replace(tables, partitions_of(visited, RUN))["listing_offers"].read()
+
+
+def _with_product_pages(
+    responses: DataFrame, reached: DataFrame, settings: DataFrame, shops: Sequence[Shop]
+) -> DataFrame:
+    """The reached listing pages and the product pages of their cards, parsed.
+
+    They are a sliver of a shop's captures, so finding them by further scans beats parsing all.
+    """
+
+    def parsed(wanted: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        picked = responses.join(wanted, wanted.columns, "left_semi")
+        return with_settings(parse_pages(picked, shops, parts), settings)
+
+    listings = materialize(parsed(reached.select("response_id"), [Part.MENU, Part.CARDS]), "listings")
+    linked = [shop for shop in shops if shop.details]
+    links = with_detail_url(listing_cards(listings, linked), linked).selectExpr(*RUN, "detail_url AS url")
+    products = parsed(materialize(links.distinct(), "links"), [Part.PRODUCT, Part.SPECS])
+    return materialize(union_all([listings, products.where("stage = 'detail'")]), "visited")
 
 
 def run_frontier(
     responses: DataFrame, settings: DataFrame, warehouse: Warehouse, shops: Sequence[Shop] = SHOPS
 ) -> DataFrame:
     """Write the to-do list for a fetcher: all that captured pages lead to but runs still lack."""
-    parsed = parse_pages(responses, shops, [Part.MENU, Part.CARDS, Part.PAGER], run_mode=FULL)
+    leads_to_products = f"run_mode = '{FULL}' AND {is_of([shop for shop in shops if shop.details])}"
+    parsed = parse_pages(responses, shops, _NAVIGATION, cards_where=leads_to_products)
     pages = materialize(with_settings(parsed, settings), "pages")
     return warehouse["frontier"].replace(missing_pages(pages, shops))
