@@ -111,7 +111,11 @@ def _up_to_value(name: str) -> str:
 
 
 def _balanced(names: str, depth: int, stops: str | None = None) -> str:
-    """Content up to the first unpaired end tag of ``names``, or any tag of ``stops`` outside them."""
+    """Content up to the first unpaired end tag of ``names``, or any tag of ``stops`` outside them.
+
+    Each level repeats three things: anything but a '<', the '<' of a tag that does not matter, and
+    a start tag of ``names`` with the next level's content and the '<' of its end tag.
+    """
     if depth == 0:
         return f"(?:[^<]+|<(?!/(?:{names}){_NAME_END}))*+"
     watched = f"{names}|{stops}" if stops else names
@@ -122,8 +126,8 @@ def _balanced(names: str, depth: int, stops: str | None = None) -> str:
 def _element(step: Step) -> str:
     """One element that fits the step, from its tag name up to where HTML ends it.
 
-    List items and paragraphs need no end tag. Any other element that lacks one runs up to the
-    next of its kind or to the end of its page region, so it never takes in the footer.
+    List items and paragraphs need no end tag. Any other element for which none follows runs up
+    to the next of its kind or to the end of its page region, and so stops short of the footer.
     """
     next_of_kind = "" if step == _ANY else f"(?!{step.opening})"
     closed = _balanced(r"\k<n>", SAME_TAG_DEPTH) + "(?=<)"
@@ -148,7 +152,8 @@ def _at_each(step: Step, pattern: str) -> str:
     """A search that applies ``pattern`` after the '<' of each start tag that may fit the step.
 
     Java finds a plain text some ten times faster than it tries a pattern at every tag. So this
-    looks for the step's clue, and from there back to the bracket before it.
+    looks for the step's clue, and from there back to the bracket before it. That look back always
+    succeeds at the nearest bracket; the empty group ``fits`` records whether the pattern held there.
     """
     if not step.clue:
         return f"(?i)<(?={pattern})"
