@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Each operator reads only the columns it is told about, so other columns may have any name. Ids are
-integers. A row without an id is left out, since no result could refer to it.
+Operators that work row by row add their columns to the input, replacing any of the same name.
+The others read only the columns they are told about, so further columns may have any name.
 
 The code that runs in tasks travels with them, so executors need no copy of this library.
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +12,22 @@ import pyarrow.compute as pc
 Batches = Iterator[pa.RecordBatch]
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int, row_cost: int = 64) -> Batches:
-    """The batches cut into chunks of about ``limit`` bytes of their column ``text``. No text is cut."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64) + row_cost
-        for start, end in pairwise(run_bounds(offsets_of(sizes)[:-1] // limit)):
-            yield batch.slice(start, end - start)
+def chunks(column: pa.Array, limit: int, row_cost: int = 64) -> Iterator[slice]:
+    """Runs of rows that hold about ``limit`` bytes of a text column, or elements of an array column.
+
+    No value is cut. Each row counts for ``row_cost`` more, which bounds the number of short rows.
+    """
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    sizes = length(column).fill_null(0).to_numpy().astype(np.int64) + row_cost
+    return starmap(slice, pairwise(run_bounds(offsets_of(sizes)[:-1] // limit).tolist()))
+
+
+def text_chunks(batches: Iterable[pa.RecordBatch], limit: int) -> Batches:
+    """The batches cut into chunks of about ``limit`` bytes of their column ``text``."""
+    return (batch[rows] for batch in batches for rows in chunks(batch["text"], limit))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches that are sorted by integer keys, cut anew so that no group spans two of them.
 
     Each comes with the bounds of its groups. Many small groups thus share the cost of one batch.
