@@ -1,32 +1,56 @@
-"""Reading and writing the JSON documents that shops answer with."""
+"""Reading and writing the JSON documents that shops answer with.
+
+Spark reads a JSON number through a double, even into a string. Here numbers are put in quotes
+before it sees them, so that they keep their digits as written.
+"""
 
 from __future__ import annotations
 
-from shelfsift.functions.sql import let, literal
-from shelfsift.functions.text import matches
+from collections.abc import Mapping
+
+from shelfsift.functions.sql import case, let, literal
+from shelfsift.functions.text import extract, extract_all, matches
+
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# A noncharacter, which tells a number that was put in quotes from a string of digits.
+_NUMBER_MARK = "﷐"
 
 
 def parsed(text: str, data_type: str) -> str:
     """A JSON object read as the given struct or map type; null unless the whole text is valid.
 
-    ``from_json`` alone overlooks trailing junk and may return the part before a flaw. Here the
-    text is put in front of an end marker, which is only reached if all of it is sound.
+    Numbers must be read as strings.
     """
-    wrapped = f"""'{{"document":' || {text} || ',"complete":true}}'"""
+    return _parsed(text, _with_quoted_numbers(text), data_type)
+
+
+def _parsed(text: str, to_read: str, data_type: str) -> str:
+    # from_json overlooks trailing junk and may return the part before a flaw. Only a text that is
+    # one sound value can stand both before a further key and as the only element of an array.
+    wrapped = f"""'{{"document":' || {to_read} || ',"complete":true}}'"""
     schema = literal(f"document {data_type}, complete boolean")
     document = let(
         "wrapper",
-        f"from_json({wrapped}, {schema}, {_STRICT})",
+        f"from_json({wrapped}, {schema}, map({_STRICT}))",
         "if(wrapper.complete, wrapper.document, NULL)",
     )
-    return f"if({opens_object(text)}, {document}, NULL)"
+    return f"if({opens_object(text)} AND json_array_length('[' || {text} || ']') = 1, {document}, NULL)"
+
+
+def _with_quoted_numbers(text: str, mark: str = "") -> str:
+    up_to_number = rf'\G((?:[^"\d-]++|{_STRING})*+)({_NUMBER})(?=\s*+[,\]}}])'
+    return f"""regexp_replace({text}, {literal(up_to_number)}, '$1"{mark}$2"')"""
 
 
 def parsed_start(text: str, data_type: str) -> str:
-    """The JSON object at the start of a text, whatever follows it; null if it is not valid."""
-    return f"from_json(to_json(try_parse_json({text})), {literal(data_type)})"
+    """Like :func:`parsed` for the JSON object at the start of a text, whatever follows it."""
+    flaw = f"from_json({text}, 'flaw string', map({_STRICT}, 'columnNameOfCorruptRecord', 'flaw')).flaw"
+    document = f"from_json({_with_quoted_numbers(text)}, {literal(data_type)})"
+    return f"if({opens_object(text)} AND {flaw} IS NULL, {document}, NULL)"
 
 
 def opens_object(text: str) -> str:
@@ -39,19 +63,55 @@ def string_entries(text: str) -> str:
 
     Null unless the text is a valid JSON object.
     """
-    entries = f"map_entries({parsed(text, 'map<string,variant>')})"
+    entries = f"map_entries({_parsed(text, text, 'map<string,variant>')})"
     strings = f"filter({entries}, entry -> schema_of_variant(entry.value) = 'STRING')"
     as_text = "named_struct('key', entry.key, 'value', CAST(entry.value AS string))"
     return f"transform({strings}, entry -> {as_text})"
 
 
-def plain_number(text: str) -> str:
-    """A JSON number that was read as text, with 1.25E7 spelt out in digits again."""
-    has_exponent = matches(text, r"\A-?\d\.\d+E-?\d+\z")
-    digits = f"CAST(try_cast({text} AS decimal(38,6)) AS string)"
-    return f"coalesce(if({has_exponent}, {digits}, NULL), {text})"
+def member(text: str, key: str) -> str:
+    """The JSON text of the object or array under a top-level key, with its numbers as written."""
+    marked = f"from_json({_with_quoted_numbers(text, _NUMBER_MARK)}, {literal(f'`{key}` string')}).`{key}`"
+    return f"regexp_replace({marked}, {literal(f'"{_NUMBER_MARK}({_NUMBER})"')}, '$1')"
+
+
+def canonical(text: str, replaced: Mapping[str, str]) -> str:
+    """A valid JSON object without white space, with keys in code point order at every depth.
+
+    Numbers stay as written, and of a repeated key the last counts. ``replaced`` has SQL for the new
+    JSON text of some top-level keys, which may use the old one as ``value``.
+    """
+    tokens = extract_all(text, rf"(?:{_STRING}\s*+:\s*+)?(?:{_STRING}|[\[\]{{}}]|[^\s,\]}}]++)", 0)
+    key_and_value = rf"(?s)\A(?:({_STRING})\s*+:\s*+)?(.*)"
+    key_text, value_text = (_unescaped(extract("token", key_and_value, group)) for group in (1, 2))
+    parts = f"named_struct('key', {key_text}, 'value', {value_text})"
+
+    def frame(key: str, members: str = "CAST(array() AS array<struct<name: string, written: string>>)") -> str:
+        return f"array(named_struct('key', {key}, 'members', {members}))"
+
+    def with_member(depth: int, key: str, value: str) -> str:
+        """The stack of open containers less its first ``depth``, with a value added to the next."""
+        is_top = f"size(open) = {depth + 2}"
+        new_value = case([(f"{is_top} AND name = {literal(name)}", sql) for name, sql in replaced.items()], "value")
+        added = f"named_struct('name', name, 'written', if(name IS NULL, '', {key} || ':') || {new_value})"
+        members = f"array_append(filter(open[{depth}].members, old -> name IS NULL OR old.name != name), {added})"
+        stack = f"{frame(f'open[{depth}].key', members)} || slice(open, {depth + 2}, size(open))"
+        return let("name", f"get(from_json('[' || {key} || ']', 'array<string>'), 0)", let("value", value, stack))
+
+    finished = """if(part.value = ']', '[' || array_join(open[0].members.written, ',') || ']',
+                     '{' || array_join(sort_array(open[0].members).written, ',') || '}')"""
+    step = case(
+        [
+            ("part.value IN ('{', '[')", f"{frame('part.key')} || open"),
+            ("part.value IN ('}', ']')", with_member(1, "open[0].key", finished)),
+        ],
+        with_member(0, "part.key", "part.value"),
+    )
+    folded = f"aggregate(transform({tokens}, token -> {parts}), {frame(literal(''))}, (open, part) -> {step})"
+    return f"{folded}[0].members[0].written"
 
 
-def canonical(value: str) -> str:
-    """A map or struct as compact JSON with sorted keys at every depth: equal values, equal text."""
-    return f"to_json(try_parse_json(to_json({value})))"
+def _unescaped(token: str) -> str:
+    """A JSON token with no more escapes than it needs."""
+    rewritten = extract("to_json(from_json('[' || written || ']', 'array<string>'))", r"(?s)\[(.*)\]")
+    return let("written", token, f"if(contains(written, {literal('\\')}), {rewritten}, written)")

@@ -1,11 +1,11 @@
 """Finding elements, attributes and text in untidy HTML with Spark's regular expressions.
 
-A page first goes through :func:`tidy`. A *path* of :func:`tag` and :func:`child` steps then says
-where to look, as a CSS selector would::
+A page first goes through :func:`~shelfsift.functions.tidying.tidy`. A *path* of :func:`tag` and
+:func:`child` steps then says where to look, as a CSS selector would::
 
     ul.products-grid > li   is   tag("ul", "products-grid"), child("li")
 
-What a path finds are *elements*: markup from the tag name up to the end tag. Elements can be
+What a path finds are *elements*: markup from the start tag to the numbered end. Elements can be
 searched again, which keeps every field of a product card inside that card. Values come back as
 written, with entities still encoded.
 """
@@ -13,30 +13,14 @@ written, with entities still encoded.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from shelfsift.functions.sql import case, flat_map
+from shelfsift.functions.sql import flat_map
 from shelfsift.functions.text import extract, extract_all, matches, remove
+from shelfsift.functions.tidying import NAME_END, VOID
 
-# How deep one tag name, and lists or tables, may nest inside a selected element. Java's regular
-# expressions cannot recurse, so the levels are spelt out.
-SAME_TAG_DEPTH = 32
-LIST_DEPTH = 8
-
-# Tag names by how HTML ends their elements.
-_VOID = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
-_ITEMS = "li|dt|dd|td|th"
-_LISTS = "ul|ol|dl|table"
-_BLOCKS = f"p|div|h[1-6]|form|nav|header|footer|main|section|article|aside|body|{_ITEMS}|{_LISTS}"
-_RAW_TEXT = "script|style|textarea"
-_REGION_ENDS = "/main|/section|/article|/body|footer"
-
-_NAME_END = r"[\s/>]"
 _ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
-_TAG_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
-_PLAIN_TAG = r"""</?[a-z](?:[^<>=]+|=\s*+(?:"[^"<>]*"|'[^'<>]*'|(?!["'])))*+>"""
-_COMMENT = r"<!--.*?(?:-->|\z)"
 
 
 @dataclass(frozen=True)
@@ -70,13 +54,11 @@ class Step:
     """One step of a path.
 
     Attributes:
-        name: The tag name, if it matters.
         opening: A pattern that holds just after the '<' of a start tag that fits.
         clue: A text that every such tag contains, or ''.
         is_child: Whether only direct children count.
     """
 
-    name: str | None
     opening: str
     clue: str
     is_child: bool = False
@@ -94,9 +76,9 @@ def tag(name: str | None = None, classes: str = "", **attributes: str | Value) -
     tests = [("class", _with_word(word)) for word in classes.split()]
     for key, value in attributes.items():
         tests.append((key.replace("_", "-"), _equal_to(value) if isinstance(value, str) else value))
-    named = f"(?={re.escape(name)}{_NAME_END})" if name else "(?=[a-z])"
+    named = rf"(?=\d++:{re.escape(name)}{NAME_END})" if name else r"(?=\d)"
     fitting = "".join(f"(?={_up_to_value(key)}(?-i:{test.pattern}))" for key, test in tests)
-    return Step(name, named + fitting, max((test.text for _, test in tests), key=len, default=""))
+    return Step(named + fitting, max((test.text for _, test in tests), key=len, default=""))
 
 
 def child(name: str | None = None, classes: str = "", **attributes: str | Value) -> Step:
@@ -110,42 +92,22 @@ def _up_to_value(name: str) -> str:
     return rf"[^\s/>]++(?:[\s/]*+(?!{wanted}[\s/>=]){_ATTRIBUTE})*+[\s/]*{wanted}\s*=\s*+"
 
 
-def _balanced(names: str, depth: int, stops: str | None = None) -> str:
-    """Content up to the first unpaired end tag of ``names``, or any tag of ``stops`` outside them.
+def _content(number: str, stops: str = "(?!)") -> str:
+    """Markup up to the end of the element whose number is in that group, or up to a tag in ``stops``."""
+    return rf"(?:[^<]++|<(?!/\k<{number}> |{stops}))*+"
 
-    Each level repeats three things: anything but a '<', the '<' of a tag that does not matter, and
-    a start tag of ``names`` with the next level's content and the '<' of its end tag.
-    """
-    if depth == 0:
-        return f"(?:[^<]+|<(?!/(?:{names}){_NAME_END}))*+"
-    watched = f"{names}|{stops}" if stops else names
-    opens = f"(?=(?:{names}){_NAME_END})" if stops else "(?!/)"
-    return f"(?:[^<]+|<(?!/?(?:{watched}){_NAME_END})|<{opens}{_balanced(names, depth - 1)}<?)*+"
 
+def _element(step: Step, number: str = "n") -> str:
+    """One element that fits the step, from just after its '<' up to and including its end."""
+    void = rf"\d++:(?:{VOID})(?={NAME_END})[^>]*>"
+    return rf"{step.opening}(?>{void}|(?<{number}>\d++){_content(number)}(?:<[^>]*>)?)"
 
-def _element(step: Step) -> str:
-    """One element that fits the step, from its tag name up to where HTML ends it.
 
-    List items and paragraphs need no end tag. Any other element for which none follows runs up
-    to the next of its kind or to the end of its page region, and so stops short of the footer.
-    """
-    next_of_kind = "" if step == _ANY else f"(?!{step.opening})"
-    closed = _balanced(r"\k<n>", SAME_TAG_DEPTH) + "(?=<)"
-    unclosed = f"(?:[^<]+|<(?!(?:{_REGION_ENDS}){_NAME_END}){next_of_kind})*+"
-    ordinary = rf"(?<n>[^\s/>]++)[^>]*>(?>{closed}|{unclosed})"
-    special = {
-        _VOID: "",
-        _ITEMS: _balanced(_LISTS, LIST_DEPTH, stops=f"{_ITEMS}|tr|main|body"),
-        "p": f"(?:[^<]+|<(?!/?(?:{_BLOCKS}){_NAME_END}))*+",
-    }
-    forms = [
-        f"(?=(?:{names}){_NAME_END})[^>]*>{content}"
-        for names, content in special.items()
-        if step.name is None or step.name in names.split("|")
-    ]
-    if step.name is None or not forms:
-        forms.append(ordinary)
-    return f"{step.opening}(?>{'|'.join(forms)})"
+def _card(step: Step) -> str:
+    """Like :func:`_element`, but only up to the next of its kind, or the footer if it was left open."""
+    has_end_tag = f"(?={_content('n')}<[^>]*></[a-z])"
+    up_to_footer = _content("n", rf"{step.opening}|\d++:footer{NAME_END}")
+    return rf"{step.opening}(?<n>\d++)(?>{has_end_tag}{_content('n', step.opening)}|{up_to_footer})"
 
 
 def _at_each(step: Step, pattern: str) -> str:
@@ -164,40 +126,19 @@ def _at_each(step: Step, pattern: str) -> str:
 _ANY = tag()
 
 
-def tidy(page: str) -> str:
-    """The page without comments, scripts and the like, and with '<' and '>' in values escaped.
-
-    Afterwards every '<' starts a tag and every tag ends at its first '>'.
-    """
-    raw_text = f"({_RAW_TEXT})(?={_NAME_END})"
-    hidden = (
-        rf"{_COMMENT}|<{raw_text}{_TAG_REST}>.*?(?:</\1\s*>|\z)|<[!?][^>]*>|</?[a-z]{_TAG_REST}\z"
-    )
-    stretch = f"(?:[^<]+|(?!<(?:{_RAW_TEXT}){_NAME_END}){_PLAIN_TAG})++"
-    pieces = extract_all(page, f"(?is){hidden}|({stretch}|</?[a-z]{_TAG_REST}>|<)", 2)
-    inside = "replace(replace(substr(piece, 2, length(piece) - 2), '<', '&lt;'), '>', '&gt;')"
-    escaped = case(
-        [
-            (matches("piece", rf"(?i)\A(?:(?!<)|{_PLAIN_TAG})"), "piece"),
-            ("piece = '<'", "'&lt;'"),
-        ],
-        f"'<' || {inside} || '>'",
-    )
-    return f"array_join(transform({pieces}, piece -> {escaped}), '')"
-
-
-def scripts(page: str) -> str:
-    """The source of all scripts of a page that has not been tidied, one after the other."""
-    script = rf"<script(?={_NAME_END}){_TAG_REST}>(.*?)(?:</script\s*>|\z)"
-    return f"array_join({extract_all(page, f'(?is)(?=<)(?:{_COMMENT}|{script})')}, ' ')"
-
-
 def select(markup: str, *path: Step) -> str:
     """The array of all elements that a path finds in a tidied page or an element."""
     return _select(markup, path, distinct=True)
 
 
-def _select(markup: str, path: Sequence[Step], distinct: bool) -> str:
+def cards(markup: str, *path: Step) -> str:
+    """Like :func:`select`, but no element takes in the next one, even if its end tag is missing."""
+    return _select(markup, path, distinct=True, found_as=_card)
+
+
+def _select(
+    markup: str, path: Sequence[Step], distinct: bool, found_as: Callable[[Step], str] = _element
+) -> str:
     step, *rest = path
     if step.is_child:
         children = extract_all(markup, f"(?i)<({_element(_ANY)})")
@@ -206,8 +147,8 @@ def _select(markup: str, path: Sequence[Step], distinct: bool) -> str:
         # Outermost matches only, or the next step would find the same element twice.
         found = extract_all(markup, f"(?i)<({_element(step)})")
     else:
-        found = extract_all(markup, _at_each(step, f"({_element(step)})"))
-    return flat_map(found, "node", _select("node", rest, distinct)) if rest else found
+        found = extract_all(markup, _at_each(step, f"({_element(step) if rest else found_as(step)})"))
+    return flat_map(found, "node", _select("node", rest, distinct, found_as)) if rest else found
 
 
 def first(markup: str, *path: Step) -> str:
@@ -252,10 +193,10 @@ def definitions(markup: str) -> str:
     Terms in a row share a definition. A term without one has ''.
     """
     term = _element(tag("dt"))
-    sibling = rf"<(?!dd{_NAME_END})(?=(?<s>[^\s/>]+)){_element(_ANY)}(?:</\k<s>\s*>)?"
-    up_to_definition = rf"(?:</dt\s*>)?(?:[^<]+|{sibling})*+"
+    sibling = f"<(?!{tag('dd').opening}){_element(_ANY, 'sibling')}"
+    up_to_definition = f"(?:[^<]+|</[a-z]|{sibling})*+"
     terms = extract_all(markup, f"(?i)<(?=({term}))")
-    definition = _element(tag("dd"))
+    definition = _element(tag("dd"), "definition")
     values = extract_all(markup, f"(?i)<(?={term}{up_to_definition}(?:<({definition}))?)", 3)
     pair = "named_struct('term', term, 'definition', definition)"
     return f"zip_with({terms}, {values}, (term, definition) -> {pair})"

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from shelfsift.functions import urls
 from shelfsift.functions.sql import case, is_in, let, literal
 from shelfsift.functions.text import decoded, trimmed
+from shelfsift.functions.tidying import tidy
 from shelfsift.operators.rows import broadcast_if_small, first_per_key, with_sql
 from shelfsift.schemas import ADDRESS, RUN
-from shelfsift.shops.profile import Layout, Shop
+from shelfsift.shops.profile import HTML_PAGE, Layout, Shop
 
 PAGE_COLUMNS = ("response_id", *RUN, "run_mode", "stage", *ADDRESS, "fetched_at")
 
@@ -105,7 +106,7 @@ def parse_pages(
         scrolling = is_of([shop for shop in shops if shop.scrolls])
         readings[Part.CARDS] = f"if({cards_where} OR {scrolling}, {readings[Part.CARDS]}, NULL)"
     return select_pages(
-        responses.where(is_of(shops)),
+        with_html_page(responses.where(is_of(shops)), shops, parts),
         listing_key=by_shop(shops, _listing_key, "CAST(NULL AS string)"),
         page_no=by_shop(shops, _page_number, "CAST(NULL AS int)"),
         **readings,
@@ -121,7 +122,20 @@ def classify_pages(responses: DataFrame, shops: Sequence[Shop]) -> DataFrame:
         return f"coalesce({', '.join(names)}, 'unknown')"
 
     layout = case([(Part.CARDS.is_expected(shop), layout_name(shop)) for shop in shops], "NULL")
-    return select_pages(responses.where(is_of(shops)), layout=layout).where("layout IS NOT NULL")
+    tidied = with_html_page(responses.where(is_of(shops)), shops, [Part.MENU, Part.CARDS])
+    return select_pages(tidied, layout=layout).where("layout IS NOT NULL")
+
+
+def with_html_page(responses: DataFrame, shops: Sequence[Shop], parts: Sequence[Part]) -> DataFrame:
+    """The responses with their body tidied, once, if a layout of one of the parts reads it as HTML."""
+    is_html = [
+        part.is_expected(shop)
+        for shop in shops
+        for part in parts
+        if any(layout.document == HTML_PAGE for layout in part.layouts(shop))
+    ]
+    page = f"if({' OR '.join(is_html)}, {tidy('body')}, NULL)" if is_html else "CAST(NULL AS string)"
+    return with_sql(responses, **{HTML_PAGE: page})
 
 
 def _reading(part: Part, shops: Sequence[Shop]) -> str:

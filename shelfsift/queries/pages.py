@@ -82,6 +82,7 @@ def unwrap_embedded_html(spark: SparkSession, data_dir: str) -> DataFrame:
         "NULL",
     )
     responses = read_table(spark, data_dir, "responses").where(is_of([GRIDSHOP, MIXSHOP]))
+    responses = pages.with_html_page(responses, [MIXSHOP], [Part.CARDS])
     unwrapped = pages.select_pages(responses, markup=markup).where("markup IS NOT NULL")
     return unwrapped.select("response_id", "retailer", "markup")
 

@@ -38,8 +38,8 @@ DATA_ARRAY = json_cards(
         "ean": "card.sku",
         "name": "card.name",
         "brand_name": "card.brand.name",
-        "price": documents.plain_number("card.price"),
-        "old_price": documents.plain_number("card.offerPrice"),
+        "price": "card.price",
+        "old_price": "card.offerPrice",
         "discount": "card.discount",
         "link": "card.link",
         "image_key": "card.imageKey",

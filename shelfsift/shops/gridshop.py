@@ -3,20 +3,10 @@
 from dataclasses import replace
 
 from shelfsift.functions import documents
-from shelfsift.functions.markup import (
-    attribute,
-    child,
-    containing,
-    has,
-    scripts,
-    select,
-    starting_with,
-    tag,
-    text,
-    tidy,
-)
+from shelfsift.functions.markup import attribute, child, containing, has, select, starting_with, tag, text
 from shelfsift.functions.sql import flat_map, let, text_map
 from shelfsift.functions.text import after_label, brand, extract, trimmed
+from shelfsift.functions.tidying import scripts, tidy
 from shelfsift.shops.profile import (
     HTML_PAGE,
     Details,

@@ -37,8 +37,8 @@ SEARCH_HITS = json_cards(
         "ean": "card.sku",
         "name": "card.name",
         "brand_name": "card.brand",
-        "list_price": documents.plain_number("card.price"),
-        "sale_price": documents.plain_number("card.sale_price"),
+        "list_price": "card.price",
+        "sale_price": "card.sale_price",
         "slug": "card.url",
         "image_key": "card.image_key",
         "category": "get(page.breadcrumbs, 0).name",
@@ -73,8 +73,8 @@ HITSHOP = Shop(
     cards=[SEARCH_HITS],
     pagers=[
         pagers.by_body(
-            "type string, hits array<string>, search string, nbPages string",
-            search="page.search",
+            "type string, hits array<string>, nbPages string",
+            search="search",
             last="page.nbPages",
             fits=SEARCH_HITS.fits,
         )

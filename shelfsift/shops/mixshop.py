@@ -1,7 +1,7 @@
 """mixshop: a JSON menu, three listing layouts, and offers that are read from product pages."""
 
 from shelfsift.functions import documents, urls
-from shelfsift.functions.markup import attribute, child, last, select, tag, text, tidy
+from shelfsift.functions.markup import attribute, cards, child, last, select, tag, text
 from shelfsift.functions.sql import case, flat_map, let, literal, text_map
 from shelfsift.functions.text import (
     after_label,
@@ -13,6 +13,7 @@ from shelfsift.functions.text import (
     remove,
     trimmed,
 )
+from shelfsift.functions.tidying import tidy
 from shelfsift.shops import pagers
 from shelfsift.shops.profile import (
     HTML_PAGE,
@@ -85,8 +86,8 @@ PRODUCTS_JSON = json_cards(
     fields={
         "link": "card.GtmProductFriendlyUrl",
         "image_link": "card.ImageUrl",
-        "price": documents.plain_number("card.activeprice"),
-        "old_price": documents.plain_number("card.ProductPrice"),
+        "price": "card.activeprice",
+        "old_price": "card.ProductPrice",
         "discount": remove("card.SavingPercent", "</?(?:span|p)>"),
     },
 )
@@ -134,7 +135,7 @@ SLIDES = Layout(
     document=HTML_PAGE,
     fits=f"exists({select('page', _VIEWER)}, viewer -> {attribute('content', 'viewer')} != '')",
     records=f"""
-        transform({select(tidy(_slide_markup()), tag(classes="slideprodbox"))},
+        transform({cards(tidy(_slide_markup()), tag(classes="slideprodbox"))},
                   card -> {text_map(_SLIDE)})
     """,
     is_html=True,

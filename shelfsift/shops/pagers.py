@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from shelfsift.functions import documents, markup, urls
 from shelfsift.functions.sql import text_map
+from shelfsift.functions.text import matches
 from shelfsift.shops.profile import Layout, html_page
 
 BY_LINK = "link"
@@ -40,28 +41,24 @@ def by_counter(
 
 
 def by_body(schema: str, search: str, last: str, *, fits: str) -> Layout:
-    """Until the last page, the search object that the JSON ``page`` echoes is posted back.
+    """Until the last page, the object that the JSON ``page`` echoes under the key ``search`` is posted back.
 
-    Its ``page`` counts up, and goes as a string like its ``limit``. All other keys stay.
-    """
-    current = f"get_json_object({search}, '$.page')"
-    entries = "try_variant_get(try_parse_json(record.search), '$', 'map<string,variant>')"
-    next_search = f"""
-        transform_values({entries}, (key, value) -> CASE key
-            WHEN 'page' THEN CAST(CAST({_NEXT_PAGE} AS string) AS variant)
-            WHEN 'limit' THEN CAST(CAST(value AS string) AS variant)
-            ELSE value
-        END)
+    Its ``page`` counts up, and goes as a string like its ``limit``. All other keys stay as written.
     """
+    fields = {"page": f"page.{search}.page", "last_page": last, "search": documents.member("body", search)}
+    as_strings = {
+        "page": f"""'"' || {_NEXT_PAGE} || '"'""",
+        "limit": f"""if({matches("value", "^[-0-9]")}, '"' || value || '"', value)""",
+    }
     return Layout(
         BY_BODY,
-        document=documents.parsed("body", f"struct<{schema}>"),
+        document=documents.parsed("body", f"struct<{schema}, {search} struct<page: string>>"),
         fits=fits,
-        records=f"array({text_map({'page': current, 'last_page': last, 'search': search})})",
+        records=f"array({text_map(fields)})",
         columns={
             "next_page": _NEXT_PAGE,
             "http_method": "'POST'",
             "next_url": "search_url",
-            "request_body": documents.canonical(next_search),
+            "request_body": f"if(record.page IS NULL, NULL, {documents.canonical('record.search', as_strings)})",
         },
     )

@@ -114,8 +114,8 @@ class Shop:
         return self.listings is not None and self.listings.scroll_page_size is not None
 
 
-# The document of a plain HTML page.
-HTML_PAGE = markup.tidy("body")
+# The document of a plain HTML page: a column with the tidied body, which all layouts share.
+HTML_PAGE = "html_page"
 
 
 def html_cards(
@@ -127,7 +127,7 @@ def html_cards(
     **rules: Mapping[str, str],
 ) -> Layout:
     """A layout with one record per element that ``path`` finds. Fields read the element ``card``."""
-    records = f"transform({markup.select('page', *path)}, card -> {text_map(fields)})"
+    records = f"transform({markup.cards('page', *path)}, card -> {text_map(fields)})"
     return Layout(name, document, markup.has("page", path[0]), records, is_html=True, **rules)
 
 

@@ -129,10 +129,29 @@ def test_random_image_paths(spark):
 def test_only_whole_json_objects_are_parsed(spark):
     valid = ['{"a": 1}', ' {"a":"0","a":"1","b":{"c":[{}]}}\n']
     invalid = ['{"a": 1', '{"a": 1}}', '{"a": 1} x', "{'a': 1}", '[{"a": 1}]', '{"a":1,"b":tru}', ""]
+    invalid += ['{"a":1},"x":1', '{"a":1},"complete":true}', '{"a":1}]', '{"a":1,2:3}', '{"a":01}']
     parsed = evaluate(spark, documents.parsed("x", "struct<a: string>") + ".a", x=valid + invalid)
     assert parsed == ["1"] * len(valid) + [None] * len(invalid)
 
 
+def test_json_numbers_keep_their_digits(spark):
+    numbers = ["12000000.5", "0.0005", "5.10", "1234567890123456.78", "-0", "1.5E3"]
+    texts = [f'{{"b": ["\\"1, ", -2], "a": {number} }}' for number in numbers]
+    for read in (documents.parsed, documents.parsed_start):
+        assert evaluate(spark, read("x", "struct<a: string>") + ".a", x=texts) == numbers
+
+
+def test_a_leading_json_object_may_repeat_keys_but_must_be_whole(spark):
+    texts = ['{"x":1,"a":1,"x":{"y":1,"y":2}};run()', '{"a":1,"b":[', """{"a":1,'b':2}""", '[{"a":1}]', ""]
+    assert evaluate(spark, documents.parsed_start("x", "a string") + ".a", x=texts) == ["1", None, None, None, None]
+
+
+def test_an_echoed_object_keeps_its_values_and_sorts_its_keys_by_code_point(spark):
+    echoed = r"""{"s": {"😀": 4.0, "Ａ": [1.10, "2", {"n": {}, "a": []}], "n": 0, "k": "}", "k": null, "é\"": "é"}}"""
+    (written,) = evaluate(spark, documents.canonical(documents.member("x", "s"), {"n": "value || '.5'"}), x=[echoed])
+    assert written == r"""{"k":null,"n":0.5,"é\"":"é","Ａ":[1.10,"2",{"a":[],"n":{}}],"😀":4.0}"""
+
+
 @pytest.mark.parametrize("odd_text", ["it's", "a\\n\\", "${spark.app.name}", "`a`.b, (c)\n", "%_😀"])
 def test_any_text_can_be_a_constant_and_a_column_name(spark, odd_text):
     name = sql.identifier(odd_text)

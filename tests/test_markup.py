@@ -4,12 +4,13 @@ import random
 
 import pytest
 
-from shelfsift.functions import markup
-from shelfsift.functions.markup import attribute, child, containing, select, tag, text, tidy
+from shelfsift.functions.markup import attribute, cards, child, containing, select, tag, text
 from shelfsift.functions.sql import let
 from shelfsift.functions.text import decoded
+from shelfsift.functions.tidying import tidy
+from shelfsift.queries.pages import offers_from_data_attributes, offers_from_item_cards
 from tests.plain.tree import parse
-from tests.rows import evaluate
+from tests.rows import evaluate, write_tables
 
 
 def random_page(chance, depth=5):
@@ -35,16 +36,17 @@ def random_page(chance, depth=5):
                 for _ in range(chance.randint(0, 3))
             )
             return f"<ul{attributes()}>{''.join(items)}</ul>"
-        return f"<{kind}{attributes()}>{random_page(chance, depth - 1)}</{kind.upper()} >"
+        end_tag = chance.choice([f"</{kind.upper()} >"] * 6 + ["", "</span>", "</li>"])
+        return f"<{kind}{attributes()}>{random_page(chance, depth - 1)}{end_tag}"
 
     return "".join(node() for _ in range(chance.randint(0, 4)))
 
 
-def found(spark, pages, *path):
+def found(spark, pages, *path, search=select):
     """The own text and the title of all that the path finds on each page."""
     values = f"array({text('element')}, {attribute('title', 'element')})"
     described = f"transform({values}, value -> {decoded('value')})"
-    elements = let("page", tidy("body"), select("page", *path))
+    elements = let("page", tidy("body"), search("page", *path))
     return evaluate(spark, f"transform({elements}, element -> {described})", body=pages)
 
 
@@ -78,7 +80,33 @@ def test_paths_find_what_css_selectors_find(spark, selector):
 
 def test_a_card_without_an_end_tag_takes_in_neither_neighbour_nor_footer(spark):
     page = "<main><div class=card>1<div class=card>2<b>x</main><footer>3</footer>"
-    assert found(spark, [page], tag("div", "card")) == [[["1", ""], ["2", ""]]]
+    assert found(spark, [page], tag("div", "card"), search=cards) == [[["1", ""], ["2", ""]]]
+
+
+def listings(folder, retailer, *bodies):
+    pages = [{"retailer": retailer, "url": f"https://a.example/{n}", "body": body} for n, body in enumerate(bodies)]
+    return write_tables(folder, responses=pages)
+
+
+def test_unclosed_tags_neither_borrow_nor_spoil_a_price(spark, tmp_path):
+    card, price = "<div class=product-item><h2 class=product-name><a href=p></a></h2>", "<meta itemprop=price content=7>"
+    folder = listings(
+        tmp_path,
+        "cardshop",
+        f"<div>{card}{card}{price}</div></div>",
+        f"<body>{card}<footer>{price}</footer></body>",
+        f"{card}<footer>{price}</footer><div><span class=beforeprice>100 SAR</div> 2 left</div>",
+    )
+    offers = offers_from_item_cards(spark, folder).orderBy("response_id", "pos").select("price", "old_price")
+    assert list(map(tuple, offers.collect())) == [(None, None), (7, None), (None, None), (7, 100)]
+
+
+def test_deeply_nested_cards_lose_nothing(spark, tmp_path):
+    fields = "<a class=itemLink href=p></a><b class=itemPrice>5</b>"
+    depths = ["<div>" * 200 + "</div>" * 200, "<ul><li>" * 50 + "</ul>" * 50, ""]
+    body = f"<div class=category-products><ul>{''.join(f'<li>{deep}{fields}' for deep in depths)}</ul></div>"
+    offers = offers_from_data_attributes(spark, listings(tmp_path, "tagshop", body)).collect()
+    assert [(row.price, row.reject_reason) for row in offers] == [(5, None)] * 3
 
 
 def test_a_page_that_is_cut_off_keeps_what_came_before(spark):
@@ -87,7 +115,7 @@ def test_a_page_that_is_cut_off_keeps_what_came_before(spark):
 
 
 def test_deep_nesting(spark):
-    inner = "<div>" * markup.SAME_TAG_DEPTH + "x" + "</div>" * markup.SAME_TAG_DEPTH
+    inner = "<div>" * 2000 + "x" + "</div>" * 2000
     page = "<div>" * 500 + f"<div class=a>1{inner}2</div>3" + "</div>" * 500
     assert found(spark, [page], tag(classes="a")) == [[["12", ""]]]
 
