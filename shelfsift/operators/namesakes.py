@@ -1,118 +1,127 @@
 """Each product's closest namesake at another shop, by the Jaccard similarity of their words.
 
-Names meet in buckets, but no pairs are listed within one. A bucket only keeps its shortest name and
-the shortest from another shop, and each member is compared with whichever of the two is foreign to
-it. So the work is linear in the names, however many of them are alike.
-
-* A short name enters a bucket for every subset of its words that a partner could share with it.
-  Among the names that contain a subset the shortest is the most similar, so between short names
-  the best partner is always found.
-* A long name has too many subsets, and enters MinHash buckets instead. These are random, so a long
-  name can miss its best partner.
+Words are ordered rarest first. Two names meet in the bucket of the first word they share, and a
+name can skip only a few words before it and still be similar enough. A crowded bucket is split by
+the next shared word, and so on, so names of all lengths are treated alike and none is left out.
+
+A name stops *asking* in a bucket once no name there could be much more similar than the best it
+has met. A bucket with few askers left is settled by comparing each member with them.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from fractions import Fraction
-from itertools import combinations, takewhile
-
 from pyspark.sql import DataFrame
 
 from shelfsift.functions import text
-from shelfsift.functions.sql import case, let, literal
-from shelfsift.operators.rows import aggregate, computed_once, look_up, with_sql
+from shelfsift.functions.sql import let
+from shelfsift.operators.rows import aggregate, computed_once, look_up, union_all, with_sql
 from shelfsift.schemas import PRODUCT_KEY
 from shelfsift.session import materialize
 
-# A name is short while it has no more words, and no more subsets to enter, than this.
-_SHORT_WORDS = 16
-_SHORT_SUBSETS = 200
-
-# MinHash bands as {hashes per band: bands}. Two names with a similarity of 0.7 share a narrow band
-# with a chance of 99.9%; the wide bands tell names apart where many are much alike.
-_BANDS = {3: 16, 6: 16, 12: 8}
-
 
-def closest_namesakes(products: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Per product, a product of another shop in its locale whose name is the most similar.
+def closest_namesakes(
+    products: DataFrame, threshold: float = 0.7, tolerance: float = 0.09, askers_per_bucket: int = 256
+) -> DataFrame:
+    """Per product, a product of another shop in its locale whose name is about the most similar.
 
-    Returns ``match_retailer``, ``match_url`` and the pair's exact ``similarity``, which is at least
-    ``threshold``. Products without such a partner have no row.
+    Returns ``match_retailer``, ``match_url`` and the pair's exact ``similarity``. Every product that has
+    a partner at ``threshold`` or above gets one, within ``tolerance`` of its best; the others have no
+    row. ``askers_per_bucket`` only decides how soon a bucket is split.
     """
-    least = Fraction(str(threshold))
-    if not 0 < least <= 1:
+    if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     worded = with_sql(
         products.selectExpr(*PRODUCT_KEY, "locale", f"sort_array({text.words('name')}) AS words"),
         name_id="unhex(md5(to_json(struct(retailer, locale, words))))",
     )
-    worded = computed_once(worded, "words", "name_id").where("size(words) > 0")
-    distinct = aggregate(worded, ["name_id", "retailer", "locale", "words"], url="min(url)")
-    names = materialize(distinct, "names")
-
-    partners = names.selectExpr(
-        "name_id AS partner_id", "words AS partner_words", "struct(retailer, url) AS partner"
+    worded = computed_once(worded, "words", "name_id")
+    members, matches = _ranked_names(worded), []
+    while True:
+        judged = materialize(_judged(_by_next_word(members, threshold), threshold, tolerance), "buckets")
+        sizes = aggregate(judged, ["bucket"], n_askers="count_if(asks)")
+        sized = look_up(judged, sizes.where("n_askers > 0"), ["bucket"], "inner")
+        matches.append(judged.selectExpr("name.name_id", "best"))
+        matches.append(_settled(sized.where(f"n_askers <= {askers_per_bucket}"), threshold))
+        members = sized.where(f"n_askers > {askers_per_bucket}")
+        if sizes.where(f"n_askers > {askers_per_bucket}").isEmpty():
+            break
+
+    best = aggregate(union_all(matches).where(f"best.similarity >= {threshold}D"), ["name_id"], best="max(best)")
+    return look_up(worded.select(*PRODUCT_KEY, "name_id"), best, ["name_id"], "inner").selectExpr(
+        *PRODUCT_KEY, "best.retailer AS match_retailer", "best.url AS match_url", "best.similarity"
     )
-    compared = with_sql(
-        _candidates(_buckets(names, least))
-        .join(names.select("name_id", "words"), "name_id")
-        .join(partners, "partner_id"),
-        shared="size(array_intersect(words, partner_words))",
-        either="size(array_union(words, partner_words))",
+
+
+def _ranked_names(worded: DataFrame) -> DataFrame:
+    """Each distinct ``name`` before its first bucket, with the words that other shops use, rarest first."""
+    names = aggregate(worded, ["name_id", "retailer", "locale", "words"], url="min(url)")
+    mentions = names.selectExpr(
+        "name_id", "retailer", "url", "size(words) AS size", "explode(transform(words, w -> xxhash64(locale, w))) AS word"
     )
-    best = aggregate(
-        compared.where(f"{least.denominator}L * shared >= {least.numerator}L * either"),
-        ["name_id"],
-        best="max(struct(shared / either AS similarity, partner))",
+    counts = aggregate(mentions, ["word"], uses="count(*)", is_shared="min(xxhash64(retailer)) < max(xxhash64(retailer))")
+    ranked = aggregate(
+        look_up(mentions, counts.where("is_shared"), ["word"], "inner"),
+        ["name_id", "retailer", "url", "size"],
+        words="sort_array(collect_list(struct(uses, word))).word",
     )
-    return look_up(worded.select(*PRODUCT_KEY, "name_id"), best, ["name_id"], "inner").selectExpr(
-        *PRODUCT_KEY,
-        "best.partner.retailer AS match_retailer",
-        "best.partner.url AS match_url",
-        "best.similarity",
+    return ranked.selectExpr(
+        "struct(name_id, retailer, url, size, words) AS name",
+        "0L AS bucket",
+        "0 AS next_place",
+        "size - size(words) AS skipped",
+        "named_struct('similarity', 0D, 'retailer', '', 'url', '') AS best",
     )
 
 
-def _subsets(n_words: int, least: Fraction) -> list[tuple[int, ...]]:
-    """The word positions that a name of that length could have in common with a partner."""
-    sizes = range(math.ceil(least * n_words), n_words + 1)
-    return [kept for size in sizes for kept in combinations(range(n_words), size)]
+def _by_next_word(members: DataFrame, threshold: float) -> DataFrame:
+    """Each member in one narrower bucket for every word that could be the next it shares."""
+    options = f"""filter(slice(name.words, next_place + 1, name.size),
+                         (word, passed) -> (name.size - skipped - passed) / name.size >= {threshold}D)"""
+    return members.selectExpr("*", f"posexplode({options}) AS (passed, word)").selectExpr(
+        "name",
+        "xxhash64(bucket, word) AS bucket",
+        "next_place + passed + 1 AS next_place",
+        "skipped + passed AS skipped",
+        "best",
+    )
 
 
-def _buckets(names: DataFrame, least: Fraction) -> DataFrame:
-    all_lengths = (_subsets(n_words, least) for n_words in range(1, _SHORT_WORDS + 1))
-    by_length = list(takewhile(lambda subsets: len(subsets) <= _SHORT_SUBSETS, all_lengths))
-    table = f"from_json({literal(json.dumps(by_length))}, 'array<array<array<int>>>')"
-    subsets = f"""transform(get({table}, size(words) - 1),
-                            kept -> xxhash64(locale, transform(kept, place -> words[place])))"""
+def _judged(members: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """The members that could have a partner in their bucket, with whether each still ``asks`` for one.
 
-    n_hashes = max(width * count for width, count in _BANDS.items())
-    minima = f"""transform(sequence(1, {n_hashes}),
-                           seed -> array_min(transform(words, word -> xxhash64(seed, word))))"""
-    bands = ", ".join(
-        f"""transform(sequence(0, {count - 1}),
-                      band -> xxhash64(locale, slice(minima, band * {width} + 1, {width})))"""
-        for width, count in _BANDS.items()
+    Each first meets every other shop's shortest name there. No name that shares only the bucket's own
+    words can be more similar than that, so splitting the bucket loses nothing.
+    """
+    per_shop = aggregate(
+        members,
+        ["bucket", "name.retailer"],
+        fewest_skipped="min(skipped)",
+        shortest="min(struct(name.size, name)).name",
     )
-    # The longer of the short names also enter MinHash buckets, to meet their long partners there.
-    may_suit_long = f"size(words) >= {math.ceil(least * (len(by_length) + 1))}"
-    banded = case([(may_suit_long, let("minima", minima, f"concat({bands})"))], "array()")
-    return names.selectExpr(
-        "name_id",
-        "retailer",
-        "size(words) AS n_words",
-        f"explode(concat(coalesce({subsets}, array()), {banded})) AS bucket",
+    shops = aggregate(per_shop, ["bucket"], shops="collect_list(struct(fewest_skipped, shortest))")
+    met = look_up(members, shops.where("size(shops) > 1"), ["bucket"], "inner")
+    met = with_sql(met, shops="filter(shops, shop -> shop.shortest.retailer != name.retailer)")
+    met = with_sql(
+        met,
+        at_most="(name.size - skipped) / (name.size + array_min(shops.fewest_skipped))",
+        best=f"greatest(best, array_max(transform(shops.shortest, other -> {_match('name', 'other')})))",
     )
+    asks = f"best.similarity < {threshold}D OR best.similarity + {tolerance}D < at_most"
+    return with_sql(met.where(f"at_most >= {threshold}D"), asks=asks).drop("shops", "at_most")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
-    """For each name, the shortest name of another shop in each of its buckets."""
-    per_shop = aggregate(members, ["bucket", "retailer"], shortest="min(struct(n_words, name_id))")
-    leaders = aggregate(
-        per_shop, ["bucket"], leaders="slice(sort_array(collect_list(struct(shortest, retailer))), 1, 2)"
-    )
-    met = look_up(members, leaders.where("size(leaders) = 2"), ["bucket"], "inner")
-    foreign = "leaders[if(leaders[0].retailer = retailer, 1, 0)]"
-    return met.selectExpr("name_id", f"{foreign}.shortest.name_id AS partner_id").distinct()
+def _settled(members: DataFrame, threshold: float) -> DataFrame:
+    """The partners that the few askers of each bucket have among all its members."""
+    askers = aggregate(members.where("asks"), ["bucket"], askers="collect_list(name)")
+    is_possible = f"""asker.retailer != name.retailer
+                      AND least(asker.size, name.size) / greatest(asker.size, name.size) >= {threshold}D"""
+    compared = f"""transform(filter(askers, asker -> {is_possible}),
+                             asker -> named_struct('name_id', asker.name_id, 'best', {_match("asker", "name")}))"""
+    partners = f"filter({compared}, one -> one.best.similarity >= {threshold}D)"
+    return look_up(members, askers, ["bucket"], "inner").selectExpr(f"inline({partners})")
+
+
+def _match(name: str, other: str) -> str:
+    shared = f"size(array_intersect({name}.words, {other}.words))"
+    similarity = let("shared", shared, f"shared / ({name}.size + {other}.size - shared)")
+    return f"named_struct('similarity', {similarity}, 'retailer', {other}.retailer, 'url', {other}.url)"

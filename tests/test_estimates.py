@@ -5,6 +5,8 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from shelfsift import read_table
+from shelfsift.operators.namesakes import closest_namesakes
 from shelfsift.queries import matching, prices, requests
 from tests.expected import Expected, assert_same_rows
 from tests.rows import write_tables
@@ -81,7 +83,7 @@ def test_later_fetches_are_added_to_the_record(spark, tmp_path, warehouse):
     assert warehouse["captured_addresses"].read().count() == 2
 
 
-def namesake_gaps(spark, tables):
+def namesake_gaps(spark, tables, **options):
     """Per product that has a partner, how far its row falls short of the best; 1 without a row."""
     products = {(row["retailer"], row["url"]): row for row in tables.table("products")}
     words = {key: set(row["name"].lower().split()) for key, row in products.items()}
@@ -91,7 +93,7 @@ def namesake_gaps(spark, tables):
             return 0
         return len(words[a] & words[b]) / len(words[a] | words[b])
 
-    rows = matching.similar_product_names(spark, tables.folder).collect()
+    rows = closest_namesakes(read_table(spark, tables.folder, "products"), **options).collect()
     found = {row[:2]: row.similarity for row in rows}
     assert len(found) == len(rows)
     assert all(0.7 <= row.similarity == similarity(row[:2], row[2:4]) for row in rows)
@@ -120,6 +122,21 @@ def test_long_names_nearly_always_find_a_good_partner(spark, tmp_path):
     assert len(gaps) > 100 and sum(gap <= 0.1 for gap in gaps) >= 0.95 * len(gaps)
 
 
+@pytest.mark.parametrize("tolerance", [0, 0.09])
+def test_splitting_crowded_buckets_loses_no_partner(spark, tmp_path, tolerance):
+    names = made_up_names(tmp_path, range(1, 7), vocabulary=12)
+    assert max(namesake_gaps(spark, names, tolerance=tolerance, askers_per_bucket=4)) <= tolerance
+
+
+def test_every_product_of_a_large_catalog_of_alike_names_finds_a_partner(spark, tmp_path):
+    chance, products = random.Random(6), []
+    for pair in range(15_000):
+        shared = " ".join(f"slot{slot}-{chance.randrange(3)}" for slot in range(10))
+        products += [{"retailer": shop, "url": str(pair), "name": f"{shared} {shop}{pair} {pair}{shop}"} for shop in "ab"]
+    found = matching.similar_product_names(spark, write_tables(tmp_path, products=products))
+    assert found.groupBy("similarity").count().collect() == [(10 / 14, 30_000)]
+
+
 def test_namesakes_in_the_catalog(spark, generated):
     gaps = namesake_gaps(spark, generated)
     assert gaps and sum(gap == 0 for gap in gaps) >= 0.99 * len(gaps)
