@@ -20,9 +20,10 @@ def nightly_refresh_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The product table after the nightly job has inserted new products and refreshed prices."""
+    warehouse = Warehouse.at(spark, output)
     settings, stored = read_table(spark, data_dir, "shops"), read_table(spark, data_dir, "products")
-    job = NightlyRefresh(settings, stored, Warehouse.at(spark, output), load_time)
-    products = job.run(replay(spark, data_dir, "responses"))
+    job = NightlyRefresh(settings, stored, warehouse, load_time)
+    products = job.run(replay(warehouse, data_dir, "responses"))
     return products.select(*DESCRIPTION, "specs", "observed_at")
 
 
@@ -30,36 +31,41 @@ def stream_price_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The product table's prices after a stream of updates that may arrive late and twice."""
-    updates = replay(spark, data_dir, "price_updates")
+    warehouse = Warehouse.at(spark, output)
+    updates = replay(warehouse, data_dir, "price_updates")
     stored = read_table(spark, data_dir, "products")
-    products = prices.refresh_from_stream(updates, stored, Warehouse.at(spark, output), load_time)
+    products = prices.refresh_from_stream(updates, stored, warehouse, load_time)
     return products.select(*PRODUCT_KEY, *PRICE_COLUMNS, "observed_at")
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert for every update that lowers a product's price by a tenth or more."""
-    updates = replay(spark, data_dir, "price_updates")
-    return prices.watch_price_drops(updates, Warehouse.at(spark, output))
+    warehouse = Warehouse.at(spark, output)
+    updates = replay(warehouse, data_dir, "price_updates")
+    return prices.watch_price_drops(updates, warehouse)
 
 
 def stream_new_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The products that the stream of offers shows and the stored catalog lacks."""
-    raw_offers = replay(spark, data_dir, "raw_offers")
+    warehouse = Warehouse.at(spark, output)
+    raw_offers = replay(warehouse, data_dir, "raw_offers")
     stored = read_table(spark, data_dir, "products")
-    return offers.track_new_products(raw_offers, stored, Warehouse.at(spark, output))
+    return offers.track_new_products(raw_offers, stored, warehouse)
 
 
 def stream_offers_with_specs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Offers matched with their specifications while both are landing, and those still pending."""
-    raw_offers = replay(spark, data_dir, "raw_offers")
-    pairs = replay(spark, data_dir, "spec_pairs")
-    matched = offers.match_specs(raw_offers, pairs, Warehouse.at(spark, output))
+    warehouse = Warehouse.at(spark, output)
+    raw_offers = replay(warehouse, data_dir, "raw_offers")
+    pairs = replay(warehouse, data_dir, "spec_pairs")
+    matched = offers.match_specs(raw_offers, pairs, warehouse)
     return matched.select(*RUN, "url", "offer_id", "is_complete", "specs")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each shop's pages, throttling and failures in ten-minute windows."""
-    fetches = replay(spark, data_dir, "fetches")
-    return health.watch_fetch_health(fetches, Warehouse.at(spark, output))
+    warehouse = Warehouse.at(spark, output)
+    fetches = replay(warehouse, data_dir, "fetches")
+    return health.watch_fetch_health(fetches, warehouse)

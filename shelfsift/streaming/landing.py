@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.schemas import SCHEMAS
-from shelfsift.session import materialize, scratch_folder, temporary_scratch
+from shelfsift.session import materialize, temporary_scratch
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_table
 
@@ -23,16 +24,23 @@ def landed_files(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
+def replay(warehouse: Warehouse, folder: str, table: str, batches: int = 3) -> DataFrame:
     """A stored log as a stream, to fill a stream's tables from history in several batches.
 
-    The rows land in the scratch folder as they stand in the log, late and repeated ones included.
+    The rows land in the warehouse as they stand in the log, late and repeated ones included. They
+    land only once, so a stream that is started again finds the files that its checkpoint knows.
     """
-    rows = read_table(spark, folder, table)
-    n_files = batches * max(rows.rdd.getNumPartitions(), 1)
-    landing = scratch_folder(spark, f"landed-{table}")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_files)).parquet(landing)
-    landed = spark.read.schema(rows.schema).parquet(landing).inputFiles()
+    spark, landing = warehouse.spark, warehouse.path("replayed", table)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(landing).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path(landing)):
+        rows, draft = read_table(spark, folder, table), f"{landing}-{uuid.uuid4().hex}"
+        n_stored = max(len(rows.inputFiles()), 1)
+        rows_per_file = math.ceil(rows.count() / (batches * n_stored))
+        rows.coalesce(n_stored).write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+        if not files.rename(path(draft), path(landing)):
+            raise OSError(f"Could not move the replayed log to {landing}")
+    landed = spark.read.schema(SCHEMAS[table]).parquet(landing).inputFiles()
     return landed_files(spark, landing, table, math.ceil(len(landed) / batches))
 
 

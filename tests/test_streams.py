@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfsift import read_table
-from shelfsift.queries import LOAD_TIME
+from shelfsift.queries import LOAD_TIME, streams
 from shelfsift.shops import TAGSHOP
 from shelfsift.streaming import health, offers, prices
 from shelfsift.streaming.landing import landed_files
@@ -147,9 +147,9 @@ def test_new_products(spark, odd, warehouse, shuffled):
 
 
 def test_offers_with_specs(odd, warehouse, shuffled):
-    streams = shuffled("raw_offers"), shuffled("spec_pairs")
+    both = shuffled("raw_offers"), shuffled("spec_pairs")
     matched = run_with_stops(
-        lambda: offers.match_specs(*streams, warehouse), "spec_lines", "completed_offers", "pending_offers"
+        lambda: offers.match_specs(*both, warehouse), "spec_lines", "completed_offers", "pending_offers"
     )
     assert_same_rows(matched, odd.rows("stream_offers_with_specs"))
 
@@ -160,3 +160,22 @@ def test_fetch_health(odd, warehouse, shuffled):
         lambda: health.watch_fetch_health(fetches, warehouse), "counted_fetches", "fetch_health"
     )
     assert_same_rows(windows, odd.rows("stream_fetch_health"))
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [
+        (streams.nightly_refresh_stream, "products"),
+        (streams.stream_price_refresh, "products"),
+        (streams.stream_price_drops, "price_drops"),
+        (streams.stream_new_products, "new_products"),
+        (streams.stream_offers_with_specs, "pending_offers"),
+        (streams.stream_fetch_health, "fetch_health"),
+    ],
+)
+def test_a_replayed_log_resumes_after_a_stop_and_is_read_only_once(spark, odd, warehouse, query, table):
+    result = run_with_stops(lambda: query(spark, odd.folder, warehouse.folder), table)
+    assert_same_rows(result, odd.rows(query.__name__))
+    writes = os.listdir(warehouse.path(table))
+    assert_same_rows(query(spark, odd.folder, warehouse.folder), odd.rows(query.__name__))
+    assert os.listdir(warehouse.path(table)) == writes
