@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsift.functions.sql import literal
+from shelfsift.schemas import SCHEMAS
+
+_FILES_PER_BATCH = 100_000
 
 
 def list_image_files(spark: SparkSession, root: str, directory: str = "images") -> DataFrame:
-    """The files in ``root/directory/RETAILER/`` as an ``image_files`` table. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return files.load(f"{root}/{directory}").selectExpr(
-        f"{literal(directory + '/')} || substring_index(path, '/', -2) AS image_path",
-        "length AS n_bytes",
-        "modificationTime AS modified_at",
-    )
+    """The files in ``root/directory/RETAILER/`` as an ``image_files`` table. No content is read.
+
+    Each retailer's folder is listed by a task. Spark's own listing gathers every file in one place, and
+    hides empty files and names that start with an underscore or a dot.
+    """
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = fs.FileSystem.from_uri(root)
+        for retailer in (name for batch in batches for name in batch["retailer"].to_pylist()):
+            found = files.get_file_info(fs.FileSelector(f"{top}/{directory}/{retailer}"))
+            for some in batched((file for file in found if file.is_file), _FILES_PER_BATCH):
+                yield pa.record_batch(
+                    {
+                        "image_path": [f"{directory}/{retailer}/{file.base_name}" for file in some],
+                        "n_bytes": [file.size for file in some],
+                        "modified_at": pa.array([file.mtime for file in some], pa.timestamp("us", "UTC")),
+                    }
+                )
+
+    files, top = fs.FileSystem.from_uri(root)
+    entries = files.get_file_info(fs.FileSelector(f"{top}/{directory}", allow_not_found=True))
+    retailers = pa.array([entry.base_name for entry in entries if not entry.is_file], pa.string())
+    folders = spark.createDataFrame(pa.table({"retailer": retailers})).repartition(max(len(retailers), 1))
+    return folders.mapInArrow(list_folders, SCHEMAS["image_files"])

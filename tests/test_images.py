@@ -28,6 +28,8 @@ def test_loose_files_are_written_whole_and_only_inside_the_folder(spark, tmp_pat
     root = tmp_path / "root"
     (root / "images/s").mkdir(parents=True)
     (root / "images/s/kept.jpg").write_bytes(b"old")
+    (root / "images/s/empty.jpg").write_bytes(b"")
+    (root / "images/s/_B.jpg").write_bytes(b"b")
     outcomes = {
         "images/s/kept.jpg": "present",
         "images/t/a b+%20.gz": "written",
@@ -41,4 +43,5 @@ def test_loose_files_are_written_whole_and_only_inside_the_folder(spark, tmp_pat
     assert (root / "images/t/a b+%20.gz").read_bytes() == b"\xffnew"
     assert not (tmp_path / "escaped.jpg").exists()
     listed = list_image_files(spark, str(root)).select("image_path", "n_bytes")
-    assert dict(listed.collect()) == {"images/s/kept.jpg": 3, "images/t/a b+%20.gz": 4}
+    sizes = {"s/kept.jpg": 3, "s/empty.jpg": 0, "s/_B.jpg": 1, "t/a b+%20.gz": 4}
+    assert dict(listed.collect()) == {f"images/{path}": size for path, size in sizes.items()}
