@@ -15,9 +15,6 @@ from shelfsift.schemas import PRODUCT_KEY
 
 _VOTE_POWER = 4
 
-# A smaller share than this is too weak to sway a vote. Leaving it out keeps the model sparse.
-_LEAST_SHARE = 0.1
-
 # Each locale has category names of its own, so a word only counts within its locale. The empty word
 # speaks for a name without known words, and this token for a locale without training products.
 _ANY_LOCALE = "'*'"
@@ -34,7 +31,8 @@ def train(products: DataFrame) -> DataFrame:
         place="row_number() OVER (PARTITION BY token ORDER BY n DESC, category)",
     )
     return aggregate(
-        shares.where(f"place = 1 OR share >= {_LEAST_SHARE}"),
+        # The tokens that all products share only have to name the commonest category.
+        shares.where(f"place = 1 OR NOT (token = {_ANY_LOCALE} OR endswith(token, ' '))"),
         ["token"],
         shares="collect_list(struct(category, share))",
     )

@@ -17,14 +17,14 @@ from shelfsift.schemas import PRODUCT_KEY
 # A price is suspect if it is more than this many times off.
 SUSPECT_FACTOR = 10
 
-# With fewer examples, one wrong price could be a token's median.
-_LEAST_EXAMPLES = 3
-
 # The quartile range of the logarithm of the price in a mixed catalog. Every token starts with one
 # example's worth of it, so a few equal prices do not pass for certainty.
 _PRIOR_SPREAD = 2.0
 _PRECISION_POWER = 4
 
+# With one or two examples a single wrong price can be the median, so such a token counts for little.
+_TRUST = "pow(0.01, greatest(3 - n, 0))"
+
 # The empty token, which all products have, speaks for those without a known one.
 _TOKENS = f"""
     {name_words("name")} || array(
@@ -53,9 +53,7 @@ def train(products: DataFrame) -> DataFrame:
         spread=f"{_quantile(0.75)} - {_quantile(0.25)}",
     )
     variance = f"((n - 1) * spread * spread + {_PRIOR_SPREAD**2}) / n"
-    return tokens.where(f"n >= {_LEAST_EXAMPLES} OR token = ''").selectExpr(
-        "token", "log_price", f"pow({variance}, -{_PRECISION_POWER}) AS weight"
-    )
+    return tokens.selectExpr("token", "log_price", f"{_TRUST} * pow({variance}, -{_PRECISION_POWER}) AS weight")
 
 
 def _quantile(share: float) -> str:
