@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsift.operators import history, products, reports, sketches
+from shelfsift.operators import history, price_levels, products, reports, sketches
 from shelfsift.plans.products import LOG_ORDER
 from shelfsift.plans.summaries import record_products
 from shelfsift.queries import LOAD_TIME
@@ -18,6 +18,12 @@ def price_history(spark: SparkSession, data_dir: str, output: str | None = None)
     return Warehouse.at(spark, output)["price_history"].replace(periods)
 
 
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shop's and category's price level from night to night, over the products priced on both."""
+    updates = read_table(spark, data_dir, "price_updates")
+    return price_levels.price_index(updates, read_table(spark, data_dir, "products"))
+
+
 def top_discounts(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The deepest discounts of each shop and category, at the latest prices."""
     latest = products.last_updates(read_table(spark, data_dir, "price_updates"), LOG_ORDER)
