@@ -1,6 +1,7 @@
 """Shelfsift turns captured pages of online shops into a clean, current product catalog."""
 
-from shelfsift.plans.crawl import CrawlResult, run_crawl, run_frontier, run_one_listing
+from shelfsift.plans.crawl import CrawlResult, run_crawl, run_frontier
+from shelfsift.plans.listings import run_one_listing, run_url_list
 from shelfsift.session import session_builder
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_responses, read_table
@@ -13,5 +14,6 @@ __all__ = [
     "run_crawl",
     "run_frontier",
     "run_one_listing",
+    "run_url_list",
     "session_builder",
 ]

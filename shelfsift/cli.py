@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.operators.catalog import FULL, PARTS
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
-from shelfsift.plans.crawl import run_crawl, run_one_listing
+from shelfsift.plans.crawl import run_crawl
+from shelfsift.plans.database import SqlCatalog
+from shelfsift.plans.listings import run_one_listing, run_url_list
 from shelfsift.queries import all_queries
 from shelfsift.session import session_builder, temporary_scratch
 from shelfsift.shops import SHOPS
+from shelfsift.sinks.database import Database
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.captures import CaptureStore
 from shelfsift.sources.tables import read_responses, read_table
@@ -32,17 +35,23 @@ def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn captured pages into offers or price updates."""
+    warehouse = Warehouse(spark, args.output)
     return run_crawl(
         _responses(spark, args),
         read_table(spark, args.data, "shops"),
-        Warehouse(spark, args.output),
+        warehouse,
         retailers=args.retailer,
         locale=args.locale,
         run_id=args.run,
         mode=args.mode,
         images=args.images,
         image_directory=args.image_directory,
+        cache=args.cache,
+        spec_columns=args.spec_columns,
+        downloads=read_table(spark, args.data, "images") if args.store_images else None,
+        image_files=read_table(spark, args.data, "image_files") if args.store_images else None,
         initial_products=read_table(spark, args.data, "products") if args.load else None,
+        database=SqlCatalog(Database(spark, args.database), warehouse) if args.database else None,
     ).report
 
 
@@ -57,6 +66,12 @@ def _listing(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Follow all listings that a text file names, one URL per line."""
+    settings = read_table(spark, args.data, "shops")
+    return run_url_list(args.file, _responses(spark, args), settings, Warehouse(spark, args.output))
+
+
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring the product table up to date with the captures that have landed since the last start."""
     job = NightlyRefresh(
@@ -122,10 +137,15 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--images", action=argparse.BooleanOptionalAction, default=True)
     crawl.add_argument("--image-directory", default=IMAGE_DIRECTORY)
     crawl.add_argument("--load", action="store_true", help="also keep the product table")
+    crawl.add_argument("--database", metavar="JDBC_URL", help="also keep the product tables of this database")
+    crawl.add_argument("--store-images", action="store_true", help="also store the downloaded images")
+    crawl.add_argument("--spec-columns", action="store_true", help="give offers a column per specification key")
+    crawl.add_argument("--cache", action="store_true", help="borrow missing pages from earlier nights")
 
     listing = command(_listing, ["data", "output"], ["captures"])
     listing.add_argument("retailer", choices=retailers)
     listing.add_argument("url")
+    command(_listings, ["data", "output"], ["captures"]).add_argument("file")
 
     command(_nightly, ["data", "output", "landing"], ["captures"])
     command(_ingest, ["landing", "captures"])

@@ -76,15 +76,16 @@ def updates_in(findings: DataFrame) -> DataFrame:
     return findings.where("outcome = 'accepted'").select(*UPDATE_COLUMNS)
 
 
-def rejects_in(findings: DataFrame) -> DataFrame:
+def rejects_in(findings: DataFrame, *keep: str) -> DataFrame:
     """The rejected offers and unreadable pages, with the reason and the texts behind it."""
-    columns = [*SIGHTING, "reject_reason", "found_on", "url", "name", *RAW_VALUES]
+    columns = [*SIGHTING, "reject_reason", "found_on", "url", "name", *RAW_VALUES, *keep]
     return findings.where("outcome = 'rejected'").select(*columns)
 
 
 def waiting_in(findings: DataFrame) -> DataFrame:
     """The offers that still lack their product page."""
-    return findings.where("outcome = 'waiting'").select(*SIGHTING, "url", "detail_url", "found_on")
+    waiting = findings.where("outcome = 'waiting'")
+    return waiting.selectExpr(*SIGHTING, "url", "detail_url", "fetched_at AS waiting_since", "found_on")
 
 
 def count_findings(findings: DataFrame) -> DataFrame:

@@ -86,34 +86,25 @@ def clean_offers(
 
     Missing values are still null. Spark computes only the columns that the caller goes on to use.
     """
+    linked = with_absolute_urls(without_copies(raw_offers, "offer_id"))
     texts = with_sql(
-        _checked(without_copies(raw_offers, "offer_id"), shops),
+        with_prices(with_sql(linked, price_text="price", old_price_text="old_price"), shops),
         **{name: text.cleaned(name) for name in ("name", "brand_name", "category", "sub_category")},
         **{name: text.trimmed(name) for name in ("ean", "discount", "currency", "found_on")},
     )
     return with_image_paths(with_sql(texts, brand_name=text.brand("brand_name")), image_directory)
 
 
-def _checked(raw_offers: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    linked = with_absolute_urls(raw_offers)
-    return with_prices(with_sql(linked, price_text="price", old_price_text="old_price"), shops)
+def storable_offers(cleaned: DataFrame) -> DataFrame:
+    """The cleaned offers that have no reject reason, as tables hold them."""
+    return as_stored(accepted(cleaned), FEED_COLUMNS)
 
 
-def storable_offers(
-    raw_offers: DataFrame,
-    image_directory: str | None = IMAGE_DIRECTORY,
-    shops: Sequence[Shop] = SHOPS,
-) -> DataFrame:
-    """The raw offers that have no reject reason, cleaned and as tables hold them."""
-    return as_stored(accepted(clean_offers(raw_offers, image_directory, shops)), FEED_COLUMNS)
-
-
-def rejected_offers(raw_offers: DataFrame, shops: Sequence[Shop] = SHOPS) -> DataFrame:
-    """The other raw offers, with the reason and the texts behind it. Only these are shuffled."""
-    checked = computed_once(_checked(raw_offers, shops), "reject_reason")
+def rejected_offers(cleaned: DataFrame) -> DataFrame:
+    """The other cleaned offers, with the reason and the texts behind it."""
     context = ("ean", "name", "found_on", "scraped_at")
-    rejects = checked.select("offer_id", *RUN, "reject_reason", "url", *RAW_VALUES, *context)
-    return rejects.where("reject_reason IS NOT NULL").distinct()
+    rejects = cleaned.where("reject_reason IS NOT NULL")
+    return rejects.select("offer_id", *RUN, "reject_reason", "url", *RAW_VALUES, *context)
 
 
 def with_legacy_values(cleaned: DataFrame) -> DataFrame:

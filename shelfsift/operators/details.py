@@ -67,10 +67,11 @@ def _first_links(cards: DataFrame, menu_links: DataFrame, shops: Sequence[Shop])
         detail_url="url",
         is_card="false",
     )
+    code = by_shop(shops, lambda shop: shop.details.code, "NULL")
     links = with_sql(
         union_all([from_cards, from_menus]),
-        # A card that leads to no page is nobody's repeat: each goes to the rejects by itself.
-        page_key="coalesce('at ' || detail_url, concat_ws(' ', response_id, pos, is_card))",
+        # A card that names no product is nobody's repeat: each goes to the rejects by itself.
+        page_key=f"coalesce('at ' || detail_url, 'code ' || {code}, concat_ws(' ', response_id, pos, is_card))",
         is_on_site=urls.is_on_site("detail_url", "allowed_domain"),
     )
     return _first_per_page(links.drop(*SETTINGS), ["is_card", "response_id", "pos"])

@@ -82,6 +82,28 @@ def shortest_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
         parents = state.where("parent IS NOT NULL").select("node", "parent")
 
 
+def nearest_starts(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Like :func:`shortest_depths`, with the lowest ``label`` among each node's nearest starts.
+
+    ``starts`` has one row per ``node``. Each node follows one link of a shortest way back to its start,
+    and changes to another for as long as that leads to a lower label.
+    """
+    links = materialize(links, "links")
+    depths = shortest_depths(starts, links)
+    stepped = links.join(depths.selectExpr("node AS source", "depth + 1 AS depth"), "source")
+    on_shortest_way = stepped.selectExpr("source", "target AS node", "depth").join(depths, ["node", "depth"])
+    choices = materialize(on_shortest_way.select("node", "source"), "choices")
+    pointers = aggregate(choices, ["node"], target="min(source)")
+    while True:
+        ends = chain_ends(pointers).join(starts.selectExpr("node AS chain_end", "label"), "chain_end")
+        labels = materialize(ends.select("node", "label").unionByName(starts.select("node", "label")), "labels")
+        offered = choices.join(labels.withColumnRenamed("node", "source"), "source")
+        best = aggregate(offered, ["node"], best="min(struct(label, source))")
+        if best.join(labels, "node").where("best.label < label").isEmpty():
+            return depths.join(labels, "node")
+        pointers = best.selectExpr("node", "best.source AS target")
+
+
 def _depths_along(parents: DataFrame, starts: DataFrame) -> DataFrame:
     """Each node with its parent and its depth by way of it, null unless that leads to a start."""
     ends = chain_ends(parents.withColumnRenamed("parent", "target"))

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import case
-from shelfsift.operators.rows import aggregate, computed_once, first_per_key, look_up
+from shelfsift.operators.rows import aggregate, computed_once, first_per_key, look_up, with_sql
 
+_IS_GOOD = "length(image_bytes) > 0"
 _FINGERPRINT = ("CAST(length(image_bytes) AS bigint) n_bytes", "sha2(image_bytes, 256) sha256")
 
 
@@ -24,9 +25,15 @@ def not_stored(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     return wanted.join(stored.select("image_path"), "image_path", "left_anti")
 
 
+def with_download_state(wanted: DataFrame, images: DataFrame) -> DataFrame:
+    """The wanted images with ``lacks_download``, true unless their URL has a good download."""
+    good = aggregate(images.where(_IS_GOOD), ["image_url"], n_downloads="count(*)")
+    return with_sql(look_up(wanted, good, ["image_url"]), lacks_download="n_downloads IS NULL").drop("n_downloads")
+
+
 def with_downloads(wanted: DataFrame, images: DataFrame) -> DataFrame:
     """The wanted images that have a good download, with the first one's bytes, length and hash."""
-    good = images.where("length(image_bytes) > 0")
+    good = images.where(_IS_GOOD)
     downloads = aggregate(good, ["image_url"], image_bytes="min_by(image_bytes, image_id)")
     # Dropping the unwanted downloads where they were grouped spares their bytes a second shuffle.
     needed = downloads.join(wanted.select("image_url").distinct(), "image_url", "left_semi")
@@ -38,7 +45,7 @@ def shared_images(images: DataFrame, least_urls: int = 2) -> DataFrame:
 
     Bytes are hashed where they are read, and only the hashes are shuffled.
     """
-    hashed = images.where("length(image_bytes) > 0").selectExpr("image_url", *_FINGERPRINT)
+    hashed = images.where(_IS_GOOD).selectExpr("image_url", *_FINGERPRINT)
     contents = aggregate(
         hashed.distinct(), ["sha256", "n_bytes"], n_urls="count(*)", example_url="min(image_url)"
     )

@@ -6,7 +6,9 @@ extracted texts are shuffled, and no later step needs a body again.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -15,7 +17,7 @@ from shelfsift.functions import urls
 from shelfsift.functions.sql import case, is_in, let, literal
 from shelfsift.functions.text import decoded, trimmed
 from shelfsift.functions.tidying import tidy
-from shelfsift.operators.rows import broadcast_if_small, first_per_key, with_sql
+from shelfsift.operators.rows import aggregate, broadcast_if_small, first_per_key, with_sql
 from shelfsift.schemas import ADDRESS, RUN
 from shelfsift.shops.profile import HTML_PAGE, Layout, Shop
 
@@ -36,7 +38,7 @@ SETTINGS = (
 class Part(StrEnum):
     """What can be read from a page.
 
-    A parsed page has a column ``struct<layout, records>`` of this name, null if no layout fits.
+    A parsed page has a column ``struct<layout, records>`` of this name, null if it cannot be read so.
     """
 
     MENU = "menu"
@@ -93,6 +95,27 @@ def first_capture(pages: DataFrame) -> DataFrame:
     return first_per_key(pages, [*RUN, *ADDRESS], ["response_id"])
 
 
+def may_hold(shops: Sequence[Shop], parts: Sequence[Part]) -> str:
+    """Whether a response is of a shop and stage that has one of the parts."""
+    expected = [part.is_expected(shop) for shop in shops for part in parts if part.layouts(shop)]
+    return f"({' OR '.join(expected) or 'false'})"
+
+
+def pruned(responses: DataFrame, wanted: str) -> DataFrame:
+    """The runs and stages of the responses that decide the pages which meet the condition ``wanted``.
+
+    A pass over the narrow columns finds them, and a filter that reaches the scan leaves all other
+    bodies unread. Another stage is kept only where it competes with a wanted capture for an address.
+    """
+    answered = with_sql(responses.where("status = 200"), address=f"xxhash64({', '.join(ADDRESS)})")
+    addresses = aggregate(answered, [*RUN, "address"], stages="collect_set(stage)", is_wanted=f"any({wanted})")
+    needed = addresses.where("is_wanted").selectExpr("retailer", "explode(stages)", "run_id").distinct()
+    nights = defaultdict(list)
+    for retailer, stage, run_id in sorted(needed.collect()):
+        nights[f"retailer = {literal(retailer)} AND stage = {literal(stage)}"].append(run_id)
+    return responses.where(" OR ".join(f"{kind} AND {is_in('run_id', nights[kind])}" for kind in nights) or "false")
+
+
 def parse_pages(
     responses: DataFrame, shops: Sequence[Shop], parts: Sequence[Part], cards_where: str = "true"
 ) -> DataFrame:
@@ -139,18 +162,21 @@ def with_html_page(responses: DataFrame, shops: Sequence[Shop], parts: Sequence[
 
 
 def _reading(part: Part, shops: Sequence[Shop]) -> str:
-    def attempt(layout: Layout) -> str:
+    def attempts(shop: Shop) -> str:
+        layouts = part.layouts(shop)
+        # Where there is no choice of layout, a sound document that does not fit is merely empty.
+        has_choice = len(layouts) > 1 or (shop.menus_among_listings and part in (Part.MENU, Part.CARDS))
+        return f"coalesce({', '.join(attempt(layout, has_choice) for layout in layouts)})"
+
+    def attempt(layout: Layout, has_choice: bool) -> str:
+        records = layout.records if has_choice else f"if({layout.fits}, {layout.records}, NULL)"
         found = f"""named_struct('layout', {literal(layout.name)},
                                  'is_html', {layout.is_html},
-                                 'records', coalesce({layout.records}, array()))"""
-        return layout.if_fitting(found)
+                                 'records', coalesce({records}, array()))"""
+        return (layout if has_choice else replace(layout, fits="page IS NOT NULL")).if_fitting(found)
 
     raw = case(
-        [
-            (part.is_expected(shop), f"coalesce({', '.join(map(attempt, part.layouts(shop)))})")
-            for shop in shops
-            if part.layouts(shop)
-        ],
+        [(part.is_expected(shop), attempts(shop)) for shop in shops if part.layouts(shop)],
         "CAST(NULL AS struct<layout: string, is_html: boolean, records: array<map<string,string>>>)",
     )
     clean = trimmed(f"if(raw.is_html, {decoded('written')}, written)")
@@ -234,7 +260,6 @@ def explode_records(
 
 
 def unreadable_pages(pages: DataFrame, shops: Sequence[Shop], parts: Sequence[Part]) -> DataFrame:
-    """The pages that should hold one of the parts but fit no layout: cut-off JSON, waiting pages."""
-    expected = [part.is_expected(shop) for shop in shops for part in parts if part.layouts(shop)]
+    """The pages that should hold one of the parts but are broken JSON, or fit none of several layouts."""
     nothing_fits = " AND ".join(f"{part}.layout IS NULL" for part in parts)
-    return pages.where(f"({' OR '.join(expected) or 'false'}) AND {nothing_fits}")
+    return pages.where(f"{may_hold(shops, parts)} AND {nothing_fits}")

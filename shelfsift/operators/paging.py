@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfsift.functions import urls
 from shelfsift.operators.cards import listing_cards
 from shelfsift.operators.details import with_detail_url
-from shelfsift.operators.graph import shortest_depths
+from shelfsift.operators.graph import nearest_starts
 from shelfsift.operators.menus import LISTING, listing_pages, menu_links
 from shelfsift.operators.pages import Part, by_shop, explode_records
 from shelfsift.operators.rows import aggregate, computed_once, look_up, union_all, with_sql
@@ -18,6 +18,9 @@ from shelfsift.shops.profile import Shop
 
 REQUEST_COLUMNS = ("response_id", *RUN, "run_mode", "allowed_domain", "stage", *ADDRESS)
 
+# The parts of a page that can lead to other pages.
+NAVIGATION = (Part.MENU, Part.CARDS, Part.PAGER)
+
 _PAGE_ORDER = "struct(page_no, response_id)"
 
 
@@ -57,11 +60,11 @@ def pager_successors(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     return pagers.where("link IS NOT NULL OR next_page IS NOT NULL")
 
 
-def scroll_successors(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """Like :func:`pager_successors` for endless-scroll shops: every full page before the repeat."""
+def scroll_successors(pages: DataFrame, shops: Sequence[Shop], past_repeats: bool = False) -> DataFrame:
+    """Like :func:`pager_successors` for endless-scroll shops: every full page, by default up to the repeat."""
     full_page = by_shop(shops, lambda shop: str(shop.listings.scroll_page_size), "NULL")
     counted = with_sql(
-        without_repeated_pages(pages, shops),
+        (listing_pages if past_repeats else without_repeated_pages)(pages, shops),
         n_cards=f"CAST(array_size({Part.CARDS}.records) AS bigint)",
         next_page="try_add(page_no, 1)",
     )
@@ -73,41 +76,36 @@ def scroll_successors(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     )
 
 
-def navigation_requests(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+def navigation_requests(pages: DataFrame, shops: Sequence[Shop], past_repeats: bool = False) -> DataFrame:
     """What each page (``response_id``) leads to by menu links and paging, as run and address."""
     scrolling = [shop for shop in shops if shop.scrolls]
     successors = [pager_successors(pages, shops)]
     if scrolling:
-        successors.append(scroll_successors(pages, scrolling))
+        successors.append(scroll_successors(pages, scrolling, past_repeats))
     requests = [with_sql(found, url="next_url", stage="'listing'") for found in successors]
     requests.append(menu_links(pages, shops).where("stage IS NOT NULL"))
     return union_all(found.select(*REQUEST_COLUMNS) for found in requests)
 
 
-def pages_from_listing(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """The listing pages that each run reaches from its shop's ``listing_page``, with their ``hops``.
+def pages_from_listings(listings: DataFrame, starts: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+    """The ``response_id`` of each listing page that some start pages lead to, with ``start_url`` and ``hops``.
 
-    A chain ends at a page that was not captured.
+    Of equally near starts, that with the lowest ``first_line`` counts. A chain ends at a page that was
+    not captured.
     """
     address = [*RUN, *ADDRESS]
-    listings = listing_pages(pages, shops)
     targets = listings.selectExpr(*address, "response_id AS target")
     links = look_up(navigation_requests(listings, shops), targets, address, "inner")
-    starts = listings.where("http_method = 'GET' AND url = listing_page")
-    depths = shortest_depths(
-        starts.selectExpr("response_id AS node"),
+    reached = nearest_starts(
+        starts.selectExpr("response_id AS node", "struct(first_line, url) AS label"),
         links.selectExpr("response_id AS source", "target", "response_id AS link_id"),
     )
-    hops = depths.selectExpr("node AS response_id", "CAST(depth AS int) AS hops")
-    return listings.join(hops, "response_id")
+    return reached.selectExpr("node AS response_id", "label.url AS start_url", "CAST(depth AS int) AS hops")
 
 
-def missing_pages(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """Every address that a run's captured pages lead to but that the run has not captured.
-
-    ``parent_response_id`` is the first page that wants it. Only full runs want product pages.
-    """
-    wanted = navigation_requests(pages, shops)
+def wanted_requests(pages: DataFrame, shops: Sequence[Shop], past_repeats: bool = False) -> DataFrame:
+    """All on-site requests that each page leads to. Only full runs want product pages."""
+    wanted = navigation_requests(pages, shops, past_repeats)
     with_details = [shop for shop in shops if shop.details]
     if with_details:
         cards = with_detail_url(listing_cards(pages, with_details), with_details)
@@ -116,13 +114,18 @@ def missing_pages(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
         )
         wanted = wanted.unionByName(details.select(*REQUEST_COLUMNS))
     wanted = wanted.where("stage = 'listing' OR run_mode = 'full'")
-    allowed = computed_once(wanted, "url").where(
-        f"url IS NOT NULL AND {urls.is_on_site('url', 'allowed_domain')}"
-    )
+    return computed_once(wanted, "url").where(f"url IS NOT NULL AND {urls.is_on_site('url', 'allowed_domain')}")
+
+
+def missing_pages(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+    """Every address that a run's captured pages lead to but that the run has not captured.
+
+    ``parent_response_id`` is the first page that wants it.
+    """
     address = [*RUN, *ADDRESS]
     mentions = union_all(
         [
-            allowed.selectExpr(*address, "stage", "response_id", "false AS is_captured"),
+            wanted_requests(pages, shops).selectExpr(*address, "stage", "response_id", "false AS is_captured"),
             pages.selectExpr(*address, "true AS is_captured"),
         ]
     )

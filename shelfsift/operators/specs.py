@@ -7,20 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfsift.functions import documents
-from shelfsift.functions.sql import identifier, let, literal
+from shelfsift.functions.sql import identifier, let, literal, text_map
 from shelfsift.functions.text import spec_name, trimmed
 from shelfsift.operators.pages import Part, by_layout, explode_records, is_of
 from shelfsift.operators.rows import aggregate, last_per_key, look_up, with_sql
-from shelfsift.schemas import RUN
+from shelfsift.schemas import PRODUCT_KEY, RUN
 from shelfsift.shops.profile import Shop
 
 COLUMN_PREFIX = "specs_"
 
-# More keys than this are free text rather than attributes, and no table could be that wide.
-MAX_SPEC_COLUMNS = 10_000
-
 PRODUCT_IN_RUN = (*RUN, "url")
 
+_CELLS_OF_SPECS = "from_json(specs, 'map<string,string>')"
+
 _PAIR = {"spec_key": "record.spec_key", "spec_value": "record.spec_value"}
 
 
@@ -97,13 +96,17 @@ def newest_cells(spec_pairs: DataFrame) -> DataFrame:
     return gathered.selectExpr(*product, f"map_from_entries({current}.cell) AS cells")
 
 
-def keys_in(rows: DataFrame, cells: str) -> list[str]:
-    """The sorted keys of a map expression over all rows. Raises if they are too many for columns."""
-    keys = rows.selectExpr(f"explode(map_keys({cells}))").distinct()
-    found = [row[0] for row in keys.limit(MAX_SPEC_COLUMNS + 1).collect()]
-    if len(found) > MAX_SPEC_COLUMNS:
-        raise ValueError(f"Over {MAX_SPEC_COLUMNS} specification keys cannot all become columns")
-    return sorted(found)
+def crawled_cells(offers: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+    """Per product of the shops that want columns, the map ``cells`` with each key's last crawled value."""
+    wanting = offers.where(is_of([shop for shop in shops if shop.spec_columns]))
+    pairs = wanting.selectExpr(*PRODUCT_KEY, "run_id", "response_id", f"explode({_CELLS_OF_SPECS})")
+    newest = last_per_key(pairs, [*PRODUCT_KEY, "key"], ["run_id", "response_id"])
+    return aggregate(newest, PRODUCT_KEY, cells="map_from_entries(collect_list(struct(key, value)))")
+
+
+def keys_in(rows: DataFrame) -> list[str]:
+    """The sorted keys of the map ``cells`` over all rows, which are to become a table's columns."""
+    return sorted(key for (key,) in rows.selectExpr("explode(map_keys(cells))").distinct().collect())
 
 
 def with_spec_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,14 +123,17 @@ def with_spec_columns(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_sql(rows, **columns).drop("cells")
 
 
-def with_columns_from_specs(offers: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """Offers with a ``specs_`` column per key in the ``specs`` of the shops that ask for those."""
-    wanting = [shop for shop in shops if shop.spec_columns]
-    if not wanting:
-        return offers
-    cells = "from_json(specs, 'map<string,string>')"
-    keys = keys_in(offers.where(is_of(wanting)), cells)
-    return with_spec_columns(with_sql(offers, cells=f"if({is_of(wanting)}, {cells}, NULL)"), keys)
+def with_columns_from_specs(offers: DataFrame) -> DataFrame:
+    """Offers with a ``specs_`` column per key in their ``specs``."""
+    with_cells = with_sql(offers, cells=_CELLS_OF_SPECS)
+    return with_spec_columns(with_cells, keys_in(with_cells))
+
+
+def filled_cells(products: DataFrame) -> DataFrame:
+    """One row per non-null cell of a ``specs_`` column, with ``column_name`` and ``cell_value``."""
+    cells = text_map({name: identifier(name) for name in products.columns if name.startswith(COLUMN_PREFIX)})
+    long_form = products.selectExpr(*PRODUCT_KEY, f"explode({cells}) AS (column_name, cell_value)")
+    return long_form.where("cell_value IS NOT NULL")
 
 
 def key_coverage(products: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs over captured pages: the whole crawl in either mode, one listing, and the to-do list."""
+"""Jobs over captured pages: the whole crawl in either mode, and the to-do list."""
 
 from __future__ import annotations
 
@@ -8,22 +8,23 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import is_one_of, literal
+from shelfsift.functions.sql import is_one_of
 from shelfsift.operators import catalog
-from shelfsift.operators.cards import listing_cards
+from shelfsift.operators.cache import completed_findings, with_borrowed_pages
 from shelfsift.operators.catalog import FULL, PARTS
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
-from shelfsift.operators.details import with_detail_url
 from shelfsift.operators.images import wanted_images
-from shelfsift.operators.pages import Part, is_of, parse_pages, with_settings
-from shelfsift.operators.paging import missing_pages, pages_from_listing
-from shelfsift.operators.rows import union_all, with_sql
+from shelfsift.operators.pages import Part, is_of, may_hold, parse_pages, pruned, with_settings
+from shelfsift.operators.paging import NAVIGATION, missing_pages
+from shelfsift.operators.products import as_products, first_offers
 from shelfsift.operators.specs import with_columns_from_specs
-from shelfsift.plans.products import insert_offers, refresh_prices
+from shelfsift.plans.database import SqlCatalog
+from shelfsift.plans.images import store_offer_images
+from shelfsift.plans.products import insert_offers, quarantine_overlong, refresh_prices
 from shelfsift.schemas import RUN
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS, Shop, choose_shops
-from shelfsift.sinks.table import partitions_of
+from shelfsift.sinks.table import Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import narrowed
 
@@ -31,9 +32,6 @@ from shelfsift.sources.tables import narrowed
 OFFER_ORDER = ("run_id", "response_id", "pos")
 UPDATE_ORDER = ("fetched_at", "response_id", "pos")
 
-# The parts of a page that can lead to other pages.
-_NAVIGATION = (Part.MENU, Part.CARDS, Part.PAGER)
-
 
 @dataclass(frozen=True)
 class CrawlResult:
@@ -43,11 +41,13 @@ class CrawlResult:
         accepted: Its offers in full mode, its price updates in price-only mode.
         report: The counts of each of its runs.
         products: The product table afterwards, if the crawl was asked to keep it.
+        images: What became of each wanted image, if a full crawl was given downloads.
     """
 
     accepted: DataFrame
     report: DataFrame
     products: DataFrame | None
+    images: DataFrame | None
 
 
 def run_crawl(
@@ -62,7 +62,12 @@ def run_crawl(
     images: bool = True,
     image_directory: str = IMAGE_DIRECTORY,
     shops: Sequence[Shop] = SHOPS,
+    cache: bool = False,
+    spec_columns: bool = False,
+    downloads: DataFrame | None = None,
+    image_files: DataFrame | None = None,
     initial_products: DataFrame | None = None,
+    database: SqlCatalog | None = None,
     load_time: datetime | None = None,
 ) -> CrawlResult:
     """Turn captured pages into offers (mode 'full') or price updates (mode 'prices').
@@ -75,8 +80,14 @@ def run_crawl(
         retailers, locale, run_id: Narrow the job; by default it takes everything.
         images, image_directory: Whether offers get an image path, and under which folder.
         shops: The descriptions to choose ``retailers`` from.
+        cache: Whether full runs borrow the pages they lack from earlier nights.
+        spec_columns: Whether, once all offers are published, those of the shops that ask for it get
+            a ``specs_`` column per specification key.
+        downloads, image_files: Make a full crawl store its offers' images from these downloads,
+            except those among the loose files.
         initial_products: Makes the job keep the warehouse's product table as well, which starts as
             these rows if it is new. Full mode only inserts; price-only mode only updates.
+        database: Makes the job keep the product tables of a SQL database in the same way.
         load_time: What the product table records as the time of the change; by default, now.
 
     Raises:
@@ -85,41 +96,67 @@ def run_crawl(
     if mode not in PARTS:
         raise ValueError(f"Unknown mode {mode!r}; choose one of {sorted(PARTS)}")
     chosen = choose_shops(retailers, shops)
+    cache, directory = cache and mode == FULL, image_directory if images else None
     is_of_mode = f"run_mode = '{mode}'"
-    captured = narrowed(responses, locale=locale, run_id=run_id)
-    parsed = parse_pages(captured, chosen, PARTS[mode], cards_where=is_of_mode)
-    pages = materialize(with_settings(parsed, settings), "pages")
+    captured = narrowed(responses.where(is_of(chosen)), locale=locale)
+    if cache:
+        known = materialize(with_settings(parse_pages(captured, chosen, list(Part)), settings), "pages")
+        pages = materialize(narrowed(with_borrowed_pages(known, chosen), run_id=run_id), "pages")
+    else:
+        captured = pruned(narrowed(captured, run_id=run_id), f"{is_of_mode} AND {may_hold(chosen, PARTS[mode])}")
+        parsed = parse_pages(captured, chosen, PARTS[mode], cards_where=is_of_mode)
+        pages = materialize(with_settings(parsed, settings), "pages")
     runs = partitions_of(pages.where(is_of_mode), RUN)
 
     if mode == FULL:
-        tables = offer_tables(pages, chosen, warehouse, image_directory if images else None)
+        tables = offer_tables(pages, chosen, warehouse, directory, cache)
     else:
         tables = price_tables(pages, chosen, warehouse)
     written = warehouse.replace(tables, runs)
     accepted = written["offers" if mode == FULL else "price_updates"].read()
     report = written[f"{mode}_runs"].read().where(is_one_of(RUN, runs))
 
-    if initial_products is None:
-        return CrawlResult(accepted, report, None)
-    load = (accepted, initial_products, warehouse, load_time or datetime.now(UTC))
+    products = stored_images = None
+    load_time = load_time or datetime.now(UTC)
     if mode == FULL:
-        products = insert_offers(*load, order=OFFER_ORDER, seen_at="fetched_at")
+        if initial_products is not None:
+            load = (accepted, initial_products, warehouse, load_time)
+            products = insert_offers(*load, order=OFFER_ORDER, seen_at="fetched_at")
+        if database is not None:
+            quarantine_overlong(accepted, warehouse)
+            candidates = as_products(first_offers(accepted, OFFER_ORDER), "fetched_at", load_time)
+            database.insert(materialize(candidates, "candidates"))
+        if downloads is not None:
+            stored_images = store_offer_images(accepted, OFFER_ORDER, downloads, image_files, warehouse)
+        if spec_columns:
+            _widen_offers(warehouse, chosen, runs)
     else:
-        products = refresh_prices(*load, order=UPDATE_ORDER)
-    return CrawlResult(accepted, report, products)
+        if initial_products is not None:
+            products = refresh_prices(accepted, initial_products, warehouse, load_time, order=UPDATE_ORDER)
+        if database is not None:
+            database.refresh_prices(accepted, UPDATE_ORDER, load_time)
+    return CrawlResult(accepted, report, products, stored_images)
+
+
+def _widen_offers(warehouse: Warehouse, shops: Sequence[Shop], runs: Sequence[Partition]) -> None:
+    asking = {shop.retailer for shop in shops if shop.spec_columns}
+    if own_runs := [run for run in runs if run[0] in asking]:
+        warehouse["offers"].replace(with_columns_from_specs(warehouse["offers"].read(own_runs)), own_runs)
 
 
 def offer_tables(
-    pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse, image_directory: str | None
+    pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse, image_directory: str | None, cache: bool = False
 ) -> dict[str, DataFrame]:
-    """What the full runs among the pages put into each table. The counts come last."""
-    findings = materialize(catalog.full_findings(pages, shops, image_directory), "findings")
-    offers = catalog.offers_in(findings, shops)
+    """What the full runs among the pages, some borrowed if ``cache``, put into each table. Counts come last."""
+    findings = (completed_findings if cache else catalog.full_findings)(pages, shops, image_directory)
+    findings = materialize(findings, "findings")
+    offers = catalog.offers_in(findings, shops, *(["page_run_id", "detail_run_id"] if cache else []))
     return {
-        "offers": with_columns_from_specs(offers, shops),
+        "offers": offers,
         "rejects": catalog.rejects_in(findings),
         "waiting_offers": catalog.waiting_in(findings),
         "wanted_images": wanted_images(offers, ["response_id", "pos"], per=RUN),
+        **({"uncached_pages": missing_pages(pages, shops)} if cache else {}),
         "full_runs": warehouse["full_runs"].merged_with(catalog.count_findings(findings), RUN),
     }
 
@@ -134,63 +171,11 @@ def price_tables(pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse)
     }
 
 
-def run_one_listing(
-    responses: DataFrame,
-    settings: DataFrame,
-    warehouse: Warehouse,
-    *,
-    retailer: str | None = None,
-    listing_url: str | None = None,
-    image_directory: str | None = IMAGE_DIRECTORY,
-    shops: Sequence[Shop] = SHOPS,
-) -> DataFrame:
-    """The offers of the pages that one listing URL leads to, with the ``hops`` it takes to each.
-
-    Without a ``listing_url``, each shop starts from the ``listing_page`` of its settings. Menus are
-    not visited, so categories that come from them stay blank. The results go to tables of their
-    own, where they cannot displace a whole-site crawl of the same night.
-    """
-    chosen = choose_shops(None if retailer is None else [retailer], shops)
-    outline = with_settings(parse_pages(responses, chosen, _NAVIGATION, cards_where="false"), settings)
-    if listing_url is not None:
-        outline = with_sql(outline, listing_page=literal(listing_url))
-    walked = pages_from_listing(materialize(outline, "outline"), chosen)
-    reached = materialize(walked.select("response_id", "hops"), "reached")
-
-    visited = _with_product_pages(responses, reached, settings, chosen)
-    found = catalog.full_findings(visited, chosen, image_directory)
-    findings = materialize(found.join(reached, "response_id"), "findings")
-    tables = {
-        "listing_offers": catalog.offers_in(findings, chosen, "hops"),
-        "listing_rejects": catalog.rejects_in(findings),
-    }
-    return warehouse.replace(tables, partitions_of(visited, RUN))["listing_offers"].read()
-
-
-def _with_product_pages(
-    responses: DataFrame, reached: DataFrame, settings: DataFrame, shops: Sequence[Shop]
-) -> DataFrame:
-    """The reached listing pages and the product pages of their cards, parsed.
-
-    They are a sliver of a shop's captures, so finding them by further scans beats parsing all.
-    """
-
-    def parsed(wanted: DataFrame, parts: Sequence[Part]) -> DataFrame:
-        picked = responses.join(wanted, wanted.columns, "left_semi")
-        return with_settings(parse_pages(picked, shops, parts), settings)
-
-    listings = materialize(parsed(reached.select("response_id"), [Part.MENU, Part.CARDS]), "listings")
-    linked = [shop for shop in shops if shop.details]
-    links = with_detail_url(listing_cards(listings, linked), linked).selectExpr(*RUN, "detail_url AS url")
-    products = parsed(materialize(links.distinct(), "links"), [Part.PRODUCT, Part.SPECS])
-    return materialize(union_all([listings, products.where("stage = 'detail'")]), "visited")
-
-
 def run_frontier(
     responses: DataFrame, settings: DataFrame, warehouse: Warehouse, shops: Sequence[Shop] = SHOPS
 ) -> DataFrame:
     """Write the to-do list for a fetcher: all that captured pages lead to but runs still lack."""
     leads_to_products = f"run_mode = '{FULL}' AND {is_of([shop for shop in shops if shop.details])}"
-    parsed = parse_pages(responses, shops, _NAVIGATION, cards_where=leads_to_products)
+    parsed = parse_pages(responses, shops, NAVIGATION, cards_where=leads_to_products)
     pages = materialize(with_settings(parsed, settings), "pages")
     return warehouse["frontier"].replace(missing_pages(pages, shops))

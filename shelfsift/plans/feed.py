@@ -13,7 +13,7 @@ from shelfsift.plans.products import FEED_ORDER
 from shelfsift.schemas import RUN
 from shelfsift.session import materialize, run_together
 from shelfsift.shops import SHOPS, Shop
-from shelfsift.sinks.table import partitions_of
+from shelfsift.sinks.table import Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 
 
@@ -27,24 +27,28 @@ def save_offers(
     Returns the accepted and the quarantined offers of their runs as the tables now hold them; every
     offer is in exactly one of the two.
     """
-    runs = partitions_of(raw_offers, RUN)
-    tables = {
-        "feed_offers": cleaning.storable_offers(raw_offers, image_directory),
-        "feed_rejects": cleaning.rejected_offers(raw_offers),
-    }
+    cleaned, runs = _cleaned_once(raw_offers, image_directory)
+    tables = {"feed_offers": cleaning.storable_offers(cleaned), "feed_rejects": cleaning.rejected_offers(cleaned)}
     warehouse.append({name: warehouse[name].lacking(tables[name], ["offer_id"], runs) for name in tables})
     return warehouse["feed_offers"].read(runs), warehouse["feed_rejects"].read(runs)
 
 
 def usable_offers(raw_offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The accepted offers, cleaned and ready for a load. The rest are quarantined."""
+    cleaned, runs = _cleaned_once(raw_offers, cleaning.IMAGE_DIRECTORY)
+    quarantine = warehouse["feed_rejects"]
+    quarantine.append(quarantine.lacking(cleaning.rejected_offers(cleaned), ["offer_id"], runs))
+    return cleaning.storable_offers(cleaned)
 
-    def quarantine() -> None:
-        table, rejects = warehouse["feed_rejects"], cleaning.rejected_offers(raw_offers)
-        table.append(table.lacking(rejects, ["offer_id"], partitions_of(raw_offers, RUN)))
 
-    offers = cleaning.storable_offers(raw_offers)
-    return run_together(warehouse.spark, lambda: materialize(offers, "offers"), quarantine)[0]
+def _cleaned_once(raw_offers: DataFrame, image_directory: str | None) -> tuple[DataFrame, list[Partition]]:
+    """The cleaned offers, saved so that they can be split without cleaning them again, and their runs."""
+    cleaned, runs = run_together(
+        raw_offers.sparkSession,
+        lambda: materialize(cleaning.clean_offers(raw_offers, image_directory), "offers"),
+        lambda: partitions_of(raw_offers, RUN),
+    )
+    return cleaned, runs
 
 
 def conform_offers(raw_offers: DataFrame, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -52,7 +56,7 @@ def conform_offers(raw_offers: DataFrame, warehouse: Warehouse, load_time: datet
 
     Those that pass are written as products, and the others to the quarantine.
     """
-    offers = materialize(cleaning.storable_offers(raw_offers), "offers")
+    offers = materialize(cleaning.storable_offers(cleaning.clean_offers(raw_offers)), "offers")
     checked = materialize(products.with_verdict(offers, FEED_ORDER), "verdicts")
     passed = products.as_products(checked.where("verdict = 'ok'"), "scraped_at", load_time)
     others = checked.where("verdict != 'ok'")

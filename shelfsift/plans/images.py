@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfsift.operators.cleaning import accepted, clean_offers
-from shelfsift.operators.images import not_stored, wanted_images, with_downloads
+from shelfsift.operators.images import not_stored, wanted_images, with_download_state, with_downloads
 from shelfsift.operators.rows import union_all, with_sql
+from shelfsift.session import materialize
 from shelfsift.sinks.warehouse import Warehouse
 
 
@@ -16,6 +19,18 @@ def list_downloads(raw_offers: DataFrame, files: DataFrame, warehouse: Warehouse
     return warehouse["image_downloads"].replace(not_stored(wanted, files))
 
 
+def store_offer_images(
+    offers: DataFrame, order: Sequence[str], images: DataFrame, files: DataFrame | None, warehouse: Warehouse
+) -> DataFrame:
+    """Like :func:`store_images` for the paths that offers claim and the loose ``files`` lack.
+
+    A path goes to the first claim that has a good download, so one failure does not leave it empty.
+    """
+    claims = offers.select("image_path", "image_url", "retailer", *order).where("image_path != ''")
+    claims = with_download_state(claims if files is None else not_stored(claims, files), images)
+    return store_images(materialize(wanted_images(claims, ["lacks_download", *order]), "wanted"), images, warehouse)
+
+
 def store_images(wanted: DataFrame, images: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the downloaded bytes of each wanted path once, and return every path's ``outcome``.
 

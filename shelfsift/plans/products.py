@@ -11,11 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import identifier, literal, struct_of
+from shelfsift.functions.sql import identifier, literal
 from shelfsift.operators import products, specs
-from shelfsift.schemas import OFFER_COLUMNS, PRICE_COLUMNS, PRODUCT_KEY, RUN
-from shelfsift.session import materialize
-from shelfsift.sinks.database import Database, insert_products, read_products, update_products
+from shelfsift.schemas import OFFER_COLUMNS, RUN
+from shelfsift.session import materialize, run_together
 from shelfsift.sinks.table import WHOLE_TABLE, Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 
@@ -35,10 +34,19 @@ def stored_products(
     return table.read(retailers), retailers
 
 
-def overlong_offers(offers: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The quarantine of offers that are too long for the product table, with those of some runs added."""
-    overlong = products.overlong(offers).select(*RUN, "reject_reason", "bad_column", *OFFER_COLUMNS)
-    return warehouse["overlong_offers"].merged_with(overlong, RUN)
+def overlong_offers(offers: DataFrame) -> DataFrame:
+    """The offers that are too long for the product table. ``sighting`` is a feed's id or a page and place."""
+    ids = [name for name in ("offer_id", "response_id", "pos") if name in offers.columns]
+    return products.overlong(offers).selectExpr(
+        *RUN, f"concat_ws('/', {', '.join(ids)}) AS sighting", "reject_reason", "bad_column", *OFFER_COLUMNS
+    )
+
+
+def quarantine_overlong(offers: DataFrame, warehouse: Warehouse) -> None:
+    """Add the offers that are too long to their quarantine, unless they are there already."""
+    table, overlong = warehouse["overlong_offers"], overlong_offers(offers)
+    runs = partitions_of(overlong, RUN) if table.exists() else []
+    table.append(table.lacking(overlong, [*RUN, "sighting"], runs))
 
 
 def insert_offers(
@@ -80,12 +88,12 @@ def _load(
 ) -> DataFrame:
     """Apply a load, quarantine its overlong offers, and report per retailer what became of all."""
     stored, retailers = stored_products(offers, initial_products, warehouse)
-    tables = {
-        "overlong_offers": overlong_offers(offers, warehouse),
-        "load_report": products.load_counts(offers, stored),
-        "products": change(stored),
-    }
-    warehouse.replace(tables, retailers)
+    tables = {"load_report": products.load_counts(offers, stored), "products": change(stored)}
+    run_together(
+        warehouse.spark,
+        lambda: quarantine_overlong(offers, warehouse),
+        lambda: warehouse.replace(tables, retailers),
+    )
     return warehouse["products"].read()
 
 
@@ -108,46 +116,16 @@ def refresh_prices(
     return warehouse["products"].read()
 
 
-def add_spec_columns(
-    spec_pairs: DataFrame, initial_products: DataFrame, warehouse: Warehouse
-) -> DataFrame:
-    """Fill each product's ``specs_`` columns from its latest pairs, adding those that are new."""
+def add_spec_columns(cells: DataFrame, initial_products: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Fill the products' ``specs_`` columns from a map ``cells`` per product, adding those that are new."""
     stored = warehouse["products"].read_or(initial_products)
-    product = ["retailer", "locale", "url"]
-    cells = materialize(specs.newest_cells(spec_pairs).join(stored, product, "left_semi"), "cells")
+    product = cells.drop("cells").columns
+    cells = materialize(cells.join(stored, product, "left_semi"), "cells")
     in_order = [*map(identifier, stored.columns), "cells"]
     joined = stored.join(cells, product, "left").selectExpr(*in_order)
-    widened = specs.with_spec_columns(joined, specs.keys_in(cells, "cells"))
+    widened = specs.with_spec_columns(joined, specs.keys_in(cells))
 
     added = ", ".join(literal(name) for name in widened.columns if name not in stored.columns)
     names = f"explode(CAST(array({added}) AS array<string>))"
     report = warehouse.spark.sql(f"SELECT {names} AS column_name")
     return warehouse.replace({"added_columns": report, "products": widened})["products"].read()
-
-
-def save_to_database(
-    stored: DataFrame,
-    updates: DataFrame,
-    database: Database,
-    warehouse: Warehouse,
-    load_time: datetime,
-) -> DataFrame:
-    """Insert products into a SQL table per retailer, refresh their prices there, read them back.
-
-    Rows that the database refuses are skipped, and listed in the warehouse.
-    """
-    retailers = [retailer for (retailer,) in partitions_of(stored, ["retailer"])]
-    if not retailers:
-        return stored
-    refused_inserts = insert_products(database, stored)
-
-    state = [*PRICE_COLUMNS, "update_date", "observed_at"]
-    held = read_products(database, retailers)
-    before = held.selectExpr(*PRODUCT_KEY, *state, f"{struct_of(state)} AS before")
-    latest = products.last_updates(updates, LOG_ORDER)
-    after = products.apply_updates(before, latest, "fetched_at", load_time)
-    changes = materialize(after.where(f"{struct_of(state)} != before").drop("before"), "changes")
-    refused_updates = update_products(database, changes)
-
-    warehouse["database_refusals"].replace(refused_inserts.unionByName(refused_updates))
-    return materialize(held, "database")

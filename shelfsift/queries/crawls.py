@@ -7,11 +7,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsift.operators.catalog import CATALOG_COLUMNS, PRICES
-from shelfsift.plans.crawl import CrawlResult, run_crawl, run_frontier, run_one_listing
+from shelfsift.operators.catalog import CATALOG_COLUMNS, FULL, PRICES
+from shelfsift.operators.products import fitting
+from shelfsift.operators.specs import crawled_cells, filled_cells
+from shelfsift.plans.crawl import CrawlResult, run_crawl, run_frontier
+from shelfsift.plans.database import SqlCatalog
+from shelfsift.plans.listings import run_one_listing, run_url_list
+from shelfsift.plans.products import add_spec_columns
 from shelfsift.queries import LOAD_TIME
-from shelfsift.queries.products import DESCRIPTION, loaded_view, refreshed_view
-from shelfsift.schemas import SCHEMAS
+from shelfsift.queries.products import DATES, DESCRIPTION, loaded_view, refreshed_view
+from shelfsift.schemas import PRODUCT_KEY, SCHEMAS, SIGHTING
+from shelfsift.session import materialize
 from shelfsift.shops import (
     CARDSHOP,
     FEEDSHOP,
@@ -23,6 +29,7 @@ from shelfsift.shops import (
     Shop,
 )
 from shelfsift.shops.examples import HTML_EXAMPLE, JSON_EXAMPLE
+from shelfsift.sinks.database import Database, database_or_embedded
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import empty_table, read_responses, read_table
 
@@ -33,7 +40,7 @@ def _crawl(spark: SparkSession, data_dir: str, output: str | None, **options: An
 
 
 def _offers_of(shop: Shop, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    offers = _crawl(spark, data_dir, output, shops=[shop]).accepted
+    offers = _crawl(spark, data_dir, output, shops=[shop], spec_columns=True).accepted
     return offers.select(*CATALOG_COLUMNS, *shop.extra_columns)
 
 
@@ -79,6 +86,40 @@ def build_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
     return _crawl(spark, data_dir, output).accepted.select(*CATALOG_COLUMNS)
 
 
+def crawl_with_cache(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The offers of all full runs, completed with pages from earlier nights, and the nights they came from."""
+    offers = _crawl(spark, data_dir, output, cache=True).accepted
+    return offers.select(*CATALOG_COLUMNS, "page_run_id", "detail_run_id")
+
+
+def crawl_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The full crawl's quarantine: rejected first sightings, off-site cards, and unreadable pages by their URL."""
+    warehouse = Warehouse.at(spark, output)
+    _crawl(spark, data_dir, warehouse.folder)
+    url = "if(pos IS NULL, found_on, url) AS url"
+    return warehouse["rejects"].read().selectExpr(*SIGHTING, url, "reject_reason AS reason")
+
+
+def offers_waiting_for_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The offers that are held back until their product page is captured, and the page that each needs."""
+    warehouse = Warehouse.at(spark, output)
+    _crawl(spark, data_dir, warehouse.folder, shops=[HITSHOP, MIXSHOP, TAGSHOP, GRIDSHOP_WITH_DETAILS])
+    return warehouse["waiting_offers"].read().select(*SIGHTING, "url", "detail_url", "waiting_since")
+
+
+def store_crawled_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each image that the full crawl wants and the folder lacks could be stored, and what was."""
+    downloads, files = read_table(spark, data_dir, "images"), read_table(spark, data_dir, "image_files")
+    outcomes = _crawl(spark, data_dir, output, downloads=downloads, image_files=files).images
+    return outcomes.select("image_path", "retailer", "image_url", "outcome", "n_bytes", "sha256")
+
+
+def crawl_url_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The offers that the hand-kept list of listings leads to, each with its nearest listed URL."""
+    tables = (read_table(spark, data_dir, name) for name in ("url_lines", "responses", "shops"))
+    return run_url_list(*tables, Warehouse.at(spark, output)).select(*CATALOG_COLUMNS, "start_url", "hops")
+
+
 def crawl_one_listing(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +168,36 @@ def load_catalog(
     return loaded_view(result.products, stored, "specs")
 
 
+def load_crawled_spec_columns(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """The filled ``specs_`` cells of the product table after a load that adds a column per crawled key."""
+    stored, warehouse = read_table(spark, data_dir, "products"), Warehouse.at(spark, output)
+    offers = _crawl(spark, data_dir, warehouse.folder, initial_products=stored, load_time=load_time).accepted
+    widened = add_spec_columns(crawled_cells(fitting(offers), [TAGSHOP]), stored, warehouse)
+    return filled_cells(widened).join(loaded_view(widened, stored).select(*PRODUCT_KEY, "is_new"), list(PRODUCT_KEY))
+
+
+def crawl_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    load_time: datetime = LOAD_TIME,
+    database: Database | None = None,
+) -> DataFrame:
+    """What a SQL database of the stored products holds after the full runs and then the price-only runs.
+
+    Without a ``database``, a local session uses an embedded one that lasts for this call.
+    """
+    warehouse = Warehouse.at(spark, output)
+    with database_or_embedded(spark, database) as target:
+        catalog = SqlCatalog(target, warehouse)
+        catalog.insert(read_table(spark, data_dir, "products"))
+        for mode in (FULL, PRICES):
+            _crawl(spark, data_dir, warehouse.folder, mode=mode, database=catalog, load_time=load_time)
+        return materialize(catalog.read().select(*DESCRIPTION, "specs", *DATES), "database")
+
+
 def extract_price_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -33,13 +33,14 @@ _PRODUCT = ("url", "ean", "name", "brand_name")
 _CARD = (*_PLACE, *_PRODUCT, *PRICE_COLUMNS, "image_url")
 
 
+def _responses(spark: SparkSession, data_dir: str, shops: Sequence[Shop], *parts: Part) -> DataFrame:
+    return pages.pruned(read_responses(spark, data_dir).where(is_of(shops)), pages.may_hold(shops, parts))
+
+
 def _parsed(
     spark: SparkSession, data_dir: str, shops: Sequence[Shop], part: Part, settings: bool = False
 ) -> DataFrame:
-    # Menus and pagers are too little work to be worth spreading a small input over more cores.
-    is_light = part in (Part.MENU, Part.PAGER)
-    responses = read_table(spark, data_dir, "responses") if is_light else read_responses(spark, data_dir)
-    parsed = pages.parse_pages(responses, shops, [part])
+    parsed = pages.parse_pages(_responses(spark, data_dir, shops, part), shops, [part])
     return pages.with_settings(parsed, read_table(spark, data_dir, "shops") if settings else None)
 
 
@@ -68,7 +69,8 @@ def select_pages(
 
 def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of each page of the shops that have several; 'unknown' if nothing can read it."""
-    classified = pages.classify_pages(read_table(spark, data_dir, "responses"), [HITSHOP, MIXSHOP])
+    shops = [HITSHOP, MIXSHOP]
+    classified = pages.classify_pages(_responses(spark, data_dir, shops, Part.CARDS), shops)
     return classified.select("response_id", "retailer", "layout")
 
 
@@ -81,7 +83,7 @@ def unwrap_embedded_html(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
         "NULL",
     )
-    responses = read_table(spark, data_dir, "responses").where(is_of([GRIDSHOP, MIXSHOP]))
+    responses = _responses(spark, data_dir, [GRIDSHOP, MIXSHOP], Part.CARDS)
     responses = pages.with_html_page(responses, [MIXSHOP], [Part.CARDS])
     unwrapped = pages.select_pages(responses, markup=markup).where("markup IS NOT NULL")
     return unwrapped.select("response_id", "retailer", "markup")
@@ -126,7 +128,8 @@ def expand_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_menu_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing page's listing, page number and menu categories, for shops that have those."""
     shops = [FEEDSHOP, CARDSHOP, GRIDSHOP]
-    parsed = materialize(_parsed(spark, data_dir, shops, Part.MENU, settings=True), "pages")
+    parsed = pages.parse_pages(_responses(spark, data_dir, shops, Part.MENU, Part.CARDS), shops, [Part.MENU])
+    parsed = materialize(pages.with_settings(parsed, read_table(spark, data_dir, "shops")), "pages")
     listings, links = menus.listing_pages(parsed, shops), menus.menu_links(parsed, shops)
     return menus.with_menu_context(listings, links, shops).selectExpr(
         "response_id",

@@ -30,6 +30,9 @@ def session_builder(app_name: str = "shelfsift") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Parsing costs far more than opening a file or starting a task, so small shares are worth a task.
+        .config("spark.sql.files.openCostInBytes", "256k")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 

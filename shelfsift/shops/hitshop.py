@@ -79,6 +79,6 @@ HITSHOP = Shop(
             fits=SEARCH_HITS.fits,
         )
     ],
-    details=Details(SPECIFICATIONS, url=urls.filled("detail_template", "ean")),
+    details=Details(SPECIFICATIONS, url=urls.filled("detail_template", "ean"), code="ean"),
     menus_among_listings=True,
 )

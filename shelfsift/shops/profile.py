@@ -68,12 +68,14 @@ class Details:
         card_wins: The columns for which the card's value, if any, beats that of ``product``.
         url: The URL of a card's product page, from its columns and the shop's settings. Cards
             with the same one are the same product.
+        code: What tells products apart where that URL cannot be built.
     """
 
     specs: Layout
     product: Layout | None = None
     card_wins: Sequence[str] = ()
     url: str = "url"
+    code: str = "url"
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class Shop:
         currency: The currency of all prices, or None if the cards name it.
         forgives_old_price: Whether an unreadable old price is dropped rather than the offer.
         extra_columns: Further fields of the cards to keep, with their SQL types.
-        spec_columns: Whether the stored offers get a ``specs_`` column per specification key.
+        spec_columns: Whether its offers and products can be given a ``specs_`` column per specification key.
     """
 
     retailer: str

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
@@ -21,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsift.functions.sql import literal
 from shelfsift.operators.rows import union_all, with_sql
 from shelfsift.schemas import PRODUCT_KEY
-from shelfsift.session import materialize
-from shelfsift.sinks.table import partitions_of
+from shelfsift.session import materialize, run_together
 
 _HEX_DIGITS = "0123456789abcdef"
 
@@ -30,11 +30,17 @@ _HEX_DIGITS = "0123456789abcdef"
 # the database's collation ignores case or trailing spaces.
 _ROW_KEY = "sha2(to_json(array(retailer, url)), 256)"
 _KEY_TYPE = "row_key VARCHAR(64)"
+_KEYS = 2**256
 
 _ROWS_PER_TRANSACTION = 100_000
+_RETRIES = 5
 
-# The SQLSTATE classes with which a database blames the data: bad values and broken constraints.
-_REFUSAL_STATES = ("22", "23")
+# SQLSTATE classes: bad values and broken constraints; bad names and limits reached; lost deadlocks.
+_BAD_ROW_STATES = ("22", "23")
+_BAD_COLUMN_STATES = ("42", "54")
+_CONFLICT_STATES = ("40",)
+
+Execute = Callable[..., Any]
 
 
 class Database:
@@ -55,21 +61,41 @@ class Database:
 
     def quoted(self, name: str) -> str:
         """A table or column name as this database wants it written."""
-        return self._dialect.quoteIdentifier(name)
+        quote = self._dialect.quoteIdentifier("x")[0]
+        return quote + name.replace(quote, quote * 2) + quote
 
-    def execute(self, sql: str, *parameters: str) -> Any:
-        """Run one statement in a transaction of its own. A query returns its first value."""
+    @contextmanager
+    def connected(self) -> Iterator[Execute]:
+        """Like :meth:`execute` for any number of statements on one connection."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
+
+        def attempt(sql: str, parameters: Sequence[str]) -> Any:
+            with closing(connection.prepareStatement(sql)) as statement:
+                for place, value in enumerate(parameters, start=1):
+                    statement.setString(place, value)
+                if not statement.execute():
+                    return None
+                result = statement.getResultSet()
+                return result.getObject(1) if result.next() else None
+
+        def execute(sql: str, *parameters: str) -> Any:
+            for _ in range(_RETRIES):
+                try:
+                    return attempt(sql, parameters)
+                except Py4JJavaError as error:
+                    if self.complaint(error, _CONFLICT_STATES) is None:
+                        raise
+            return attempt(sql, parameters)
+
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            statement = connection.prepareStatement(sql)
-            for place, value in enumerate(parameters, start=1):
-                statement.setString(place, value)
-            if not statement.execute():
-                return None
-            result = statement.getResultSet()
-            return result.getObject(1) if result.next() else None
+            yield execute
+
+    def execute(self, sql: str, *parameters: str) -> Any:
+        """Run one statement in a transaction of its own. A query returns its first value."""
+        with self.connected() as execute:
+            return execute(sql, *parameters)
 
     def read(self, table: str, predicates: Sequence[str] = ("1 = 1",)) -> DataFrame:
         """A table, with one task per predicate."""
@@ -97,12 +123,29 @@ class Database:
         kind = "UNIQUE INDEX" if unique else "INDEX"
         self.execute(f"CREATE {kind} {index} ON {self.quoted(table)} ({keys})")
 
-    def refusal(self, error: Py4JJavaError) -> str | None:
-        """The database's complaint if the error blames the data rather than the connection."""
+    def add_text_column(self, table: str, name: str) -> str | None:
+        """Widen a table. Returns the database's complaint if it refuses the name or one more column."""
+        types = self.spark._jvm.org.apache.spark.sql.types.DataTypes
+        own_type = self._dialect.getJDBCType(types.StringType)
+        text = own_type.get().databaseTypeDefinition() if own_type.isDefined() else "TEXT"
+        try:
+            self.execute(f"ALTER TABLE {self.quoted(table)} ADD {self.quoted(name)} {text}")
+        except Py4JJavaError as error:
+            if (complaint := self.complaint(error, _BAD_COLUMN_STATES)) is None:
+                raise
+            return complaint
+        return None
+
+    def complaint(self, error: Py4JJavaError, states: tuple[str, ...]) -> str | None:
+        """The database's message, if the error is of one of these SQLSTATE classes."""
         cause = error.java_exception
         is_sql = is_instance_of(self.spark.sparkContext._gateway, cause, "java.sql.SQLException")
-        is_refusal = is_sql and (cause.getSQLState() or "").startswith(_REFUSAL_STATES)
-        return cause.getMessage() if is_refusal else None
+        return cause.getMessage() if is_sql and (cause.getSQLState() or "").startswith(states) else None
+
+
+def database_or_embedded(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    """The given database for a ``with`` block, or else an embedded one that lasts as long."""
+    return nullcontext(database) if database else embedded_database(spark)
 
 
 @contextmanager
@@ -113,6 +156,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     java = spark._jvm.java
     # Without this, Derby writes a log file into the working directory.
     java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    java.lang.System.setProperty("derby.locks.deadlockTimeout", "1")
     url = f"jdbc:derby:memory:products_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
@@ -124,7 +168,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 
 def insert_products(database: Database, products: DataFrame) -> DataFrame:
-    """Insert the products that their retailer's table lacks, creating tables as needed.
+    """Insert the products that their retailer's table lacks, adding tables and text columns as needed.
 
     Returns the ``retailer``, ``url`` and ``refusal`` of the rows that the database turned down.
     """
@@ -133,18 +177,20 @@ def insert_products(database: Database, products: DataFrame) -> DataFrame:
     columns, key = ", ".join(map(database.quoted, stored.columns)), database.quoted("row_key")
 
     with _Staging(database, products) as staging:
+        values = ", ".join(map(staging.column, stored.columns))
 
         def statement(table: str, chosen: str) -> str:
             is_new = f"NOT EXISTS (SELECT 1 FROM {table} WHERE {key} = staged.{key})"
-            new_rows = staging.select(columns, f"{chosen} AND {is_new}")
-            return f"INSERT INTO {table} ({columns}) {new_rows}"
+            return f"INSERT INTO {table} ({columns}) {staging.select(values, f'{chosen} AND {is_new}')}"
 
-        for retailer in staging.retailers:
+        for retailer in staging.sizes:
             if not database.has_table(retailer):
                 database.write(stored.limit(0), retailer, _KEY_TYPE)
                 database.create_index(retailer, "row_key", unique=True)
-            staging.move(retailer, statement)
-        return staging.refused()
+            for name in sorted(set(stored.columns) - set(database.read(retailer).columns)):
+                if complaint := database.add_text_column(retailer, name):
+                    raise ValueError(f"The table {retailer} cannot take the column {name}: {complaint}")
+        return staging.move(statement)
 
 
 def update_products(database: Database, changes: DataFrame) -> DataFrame:
@@ -153,19 +199,17 @@ def update_products(database: Database, changes: DataFrame) -> DataFrame:
     Returns the refused rows, like :func:`insert_products`.
     """
     changes = changes.toDF(*(name.lower() for name in changes.columns))
-    columns = [database.quoted(name) for name in changes.columns if name not in PRODUCT_KEY]
     key = database.quoted("row_key")
 
     with _Staging(database, changes) as staging:
+        columns = {database.quoted(name): staging.column(name) for name in changes.columns if name not in PRODUCT_KEY}
 
         def statement(table: str, chosen: str) -> str:
             own_row = f"{key} = {table}.{key}"
-            values = ", ".join(f"{name} = ({staging.select(name, own_row)})" for name in columns)
+            values = ", ".join(f"{name} = ({staging.select(staged, own_row)})" for name, staged in columns.items())
             return f"UPDATE {table} SET {values} WHERE {key} IN ({staging.select(key, chosen)})"
 
-        for retailer in staging.retailers:
-            staging.move(retailer, statement)
-        return staging.refused()
+        return staging.move(statement)
 
 
 def read_products(database: Database, retailers: Sequence[str]) -> DataFrame:
@@ -183,14 +227,16 @@ class _Staging:
 
     def __init__(self, database: Database, rows: DataFrame):
         self.database = database
-        self.retailers = sorted(retailer for (retailer,) in partitions_of(rows, ["retailer"]))
-        self._rows = rows
+        self.sizes: dict[str, int] = dict(sorted(rows.groupBy("retailer").count().collect()))
+        # Plain names, since those of specification columns can hold any character.
+        self._names = {name: name if name in PRODUCT_KEY else f"value_{n}" for n, name in enumerate(rows.columns)}
+        self._rows = rows.toDF(*self._names.values())
         self._name = f"staging_{uuid.uuid4().hex}"
         self._table, self._key = database.quoted(self._name), database.quoted("row_key")
         self._has_copies = False
 
     def __enter__(self) -> _Staging:
-        names = f"CAST(array({', '.join(map(literal, self.retailers))}) AS array<string>)"
+        names = f"CAST(array({', '.join(map(literal, self.sizes))}) AS array<string>)"
         staged = with_sql(
             self._rows,
             table_no=f"array_position({names}, retailer) - 1",
@@ -213,6 +259,10 @@ class _Staging:
         if self.database.has_table(self._name):
             self.database.execute(f"DROP TABLE {self._table}")
 
+    def column(self, name: str) -> str:
+        """What a column of the rows is called here, quoted."""
+        return self.database.quoted(self._names.get(name, name))
+
     def select(self, columns: str, condition: str) -> str:
         """A query for staged rows that leaves out the copies which retried tasks have added."""
         if self._has_copies:
@@ -221,34 +271,43 @@ class _Staging:
             condition += f" AND NOT EXISTS (SELECT 1 FROM {self._table} WHERE {earlier_copy})"
         return f"SELECT {columns} FROM {self._table} staged WHERE {condition}"
 
-    def move(self, retailer: str, statement: Callable[[str, str], str], prefix: str = "") -> None:
-        """Run ``statement(table, condition)`` for a retailer's rows whose key has that prefix.
+    def move(self, statement: Callable[[str, str], str]) -> DataFrame:
+        """Run ``statement(table, condition)`` over all rows, and return those that the database refuses.
 
-        A range that is too large for one transaction, or that the database refuses, is split by the
-        next digit of the key. A single row that is refused is marked and skipped.
+        Keys are hashes, so equal ranges of them make transactions of about equal size. The ranges are
+        shared out among the connections, which work side by side.
         """
-        database, table, key = self.database, self._table, self._key
-        own = f"{database.quoted('table_no')} = {self.retailers.index(retailer)}"
-        chosen = f"{own} AND {key} >= '{prefix}0' AND {key} < '{prefix}g'" if prefix else own
-        n_rows = database.execute(f"SELECT count(DISTINCT {key}) FROM {table} WHERE {chosen}")
-        if n_rows == 0:
-            return
-        if n_rows <= _ROWS_PER_TRANSACTION:
-            try:
-                database.execute(statement(database.quoted(retailer), chosen))
-                return
-            except Py4JJavaError as error:
-                complaint = database.refusal(error)
-                if complaint is None:
-                    raise
-            if n_rows == 1:
-                refusal = database.quoted("refusal")
-                database.execute(f"UPDATE {table} SET {refusal} = ? WHERE {chosen}", complaint)
-                return
-        for digit in _HEX_DIGITS:
-            self.move(retailer, statement, prefix + digit)
-
-    def refused(self) -> DataFrame:
-        """The marked rows, saved before the table goes."""
+        ranges = []
+        for number, (retailer, n_rows) in enumerate(self.sizes.items()):
+            parts = math.ceil(n_rows / _ROWS_PER_TRANSACTION)
+            bounds = pairwise(_KEYS * part // parts for part in range(parts + 1))
+            own = f"{self.database.quoted('table_no')} = {number}"
+            ranges += [(partial(statement, self.database.quoted(retailer)), own, low, end - 1) for low, end in bounds]
+
+        def work(first: int) -> None:
+            with self.database.connected() as execute:
+                for one in ranges[first :: self.database.connections]:
+                    self._move_range(execute, *one)
+
+        workers = range(min(self.database.connections, len(ranges)))
+        run_together(self.database.spark, *(partial(work, first) for first in workers))
         marked = self.database.read(self._name).where("refusal IS NOT NULL")
         return materialize(marked.select(*PRODUCT_KEY, "refusal").distinct(), "refusals")
+
+    def _move_range(self, execute: Execute, statement: Callable[[str], str], own: str, low: int, high: int) -> None:
+        """A range that is refused is halved, until the rows to blame stand alone and can be marked."""
+        chosen = f"{own} AND {self._key} BETWEEN '{low:064x}' AND '{high:064x}'"
+        try:
+            execute(statement(chosen))
+            return
+        except Py4JJavaError as error:
+            if (complaint := self.database.complaint(error, _BAD_ROW_STATES)) is None:
+                raise
+        low, high = (
+            int(execute(f"SELECT {end}({self._key}) FROM {self._table} WHERE {chosen}"), 16) for end in ("min", "max")
+        )
+        if low == high:
+            execute(f"UPDATE {self._table} SET {self.database.quoted('refusal')} = ? WHERE {chosen}", complaint)
+        else:
+            self._move_range(execute, statement, own, low, (low + high) // 2)
+            self._move_range(execute, statement, own, (low + high) // 2 + 1, high)

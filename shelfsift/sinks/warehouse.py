@@ -25,8 +25,10 @@ PARTITIONING = {
     "price_updates": RUN,  # what price-only runs found
     "price_rejects": RUN,
     "prices_runs": (),
-    "listing_offers": RUN,  # what the last one-listing crawl of a run found
+    "listing_offers": RUN,  # what crawls of single listings found, by their start URL
     "listing_rejects": RUN,
+    "uncaptured_listings": (),  # the URLs of the last list that no run has captured
+    "uncached_pages": RUN,  # pages that a run wants and no earlier one has either
     "frontier": _RETAILER,  # pages that captured pages lead to, for the fetcher
     # The feed of raw offers
     "feed_offers": RUN,
@@ -37,12 +39,13 @@ PARTITIONING = {
     "nonconforming_offers": _RETAILER,
     # The product table
     "products": _RETAILER,
-    "overlong_offers": (),  # offers that a load left out for their length
+    "overlong_offers": RUN,  # offers that a load left out for their length
     "load_report": (),  # the counts of the last load
     "unmatched_updates": _RETAILER,  # URLs that the last refresh had prices but no product for
     "added_columns": (),  # the specification columns that were added last
     "price_history": _RETAILER,
     "database_refusals": _RETAILER,  # rows that the SQL database turned down
+    "database_columns": (),  # the columns that it last gained or turned down
     # Images
     "image_downloads": _RETAILER,  # missing images, for the fetcher
     "image_store": _RETAILER,  # image bytes by path

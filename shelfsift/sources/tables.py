@@ -18,22 +18,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The captured responses, ready for parsing."""
-    return spread(read_table(spark, folder, "responses"), "response_id")
+    """The captured responses."""
+    return read_table(spark, folder, "responses")
 
 
 def read_raw_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The feed of product cards as they were scraped, before any clean-up."""
-    return spread(read_table(spark, folder, "raw_offers"), "offer_id")
-
-
-def spread(scan: DataFrame, id_column: str) -> DataFrame:
-    """A scan dealt out over all cores if it has far fewer splits, as only small inputs do.
-
-    Extracting and cleaning cost much more per row than reading. A large input is left where it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, id_column) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return read_table(spark, folder, "raw_offers")
 
 
 def narrowed(

@@ -21,7 +21,6 @@ from shelfsift.session import materialize, run_together
 from shelfsift.shops import SHOPS, Shop
 from shelfsift.sinks.table import WHOLE_TABLE, Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
-from shelfsift.sources.tables import spread
 from shelfsift.streaming.landing import catch_up
 
 
@@ -95,7 +94,7 @@ class NightlyRefresh:
         return self.warehouse["products"].read_or(self.initial_products)
 
     def _parse(self, batch: DataFrame) -> DataFrame:
-        return parse_pages(spread(batch, "response_id"), self.shops, PARTS[FULL])
+        return parse_pages(batch, self.shops, PARTS[FULL])
 
     def _merge(self, landed: DataFrame) -> None:
         runs = partitions_of(landed, RUN)
@@ -119,8 +118,7 @@ class NightlyRefresh:
     def _load_offers(self, pages: DataFrame, runs: list[Partition]) -> None:
         if runs:
             tables = offer_tables(pages, self.shops, self.warehouse, self.image_directory)
-            overlong = overlong_offers(tables["offers"], self.warehouse)
-            self._publish({"overlong_offers": overlong, **tables}, runs, _FIRST_OFFERS)
+            self._publish({"overlong_offers": overlong_offers(tables["offers"]), **tables}, runs, _FIRST_OFFERS)
 
     def _load_prices(self, pages: DataFrame, runs: list[Partition]) -> None:
         if runs:

@@ -26,9 +26,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def generated():
+def data_folder():
+    """The folder of generated tables at the scale that the tests use."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def generated(data_folder):
     """The generated tables of six shops over two weeks."""
-    return Expected(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Expected(data_folder)
 
 
 @pytest.fixture(scope="session")

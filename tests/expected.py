@@ -13,6 +13,7 @@ from tests.plain.crawls import Crawls
 from tests.plain.feed import Feed
 
 SQL = sql_statements()
+SQL["widen_database_tables"] = SQL["evolve_spec_columns"]
 
 
 def is_known(name):
@@ -37,7 +38,7 @@ class Expected:
 
     @cached_property
     def crawls(self):
-        return Crawls(*map(self.table, ["responses", "shops", "products"]))
+        return Crawls(*map(self.table, ["responses", "shops", "products", "url_lines", "images", "image_files"]))
 
     @cached_property
     def feed(self):

@@ -183,6 +183,8 @@ def tables():
     ]
     files = {"t/1.jpg": 5, "t/empty.jpg": 0, "t/1.JPG": 0, "tagshop/stored.png": 0}
     lines = [" https://t.example//a b\t", "", "\xa0", "https://t.example//a b", "HTTPS://t.example"]
+    lines += [f"https://{shop}.example/fans{query}" for query in ("?p=2", "") for shop in "cgmt"]
+    lines += ["https://h.example/u/air", "https://m.example/box"]
     return {
         "shops": odd_pages.SHOPS,
         "responses": odd_pages.responses(),

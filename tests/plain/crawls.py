@@ -1,11 +1,17 @@
 """Whole crawls, one shop and one page at a time."""
 
-from tests.plain.pages import ADDRESS, Pages
-from tests.plain.products import TEXTS, inserted, refreshed
-from tests.plain.values import RUN, fill, first_by, fold, image_path, is_on_site, pick
+import hashlib
+import json
+
+from tests.plain.pages import ADDRESS, Pages, embedded_menu, load
+from tests.plain.products import KEY, TEXTS, bad_column, inserted, refreshed
+from tests.plain.values import RUN, fill, first_by, fold, image_path, is_on_site, last_by, pick, trim
 
 PLACE = ("response_id", "pos")
 
+# Added to the id of a borrowed page, so that it comes after a run's own.
+LATE = 10**12
+
 
 def in_mode(mode, rows):
     return [row for row in rows if row["run_mode"] == mode]
@@ -23,9 +29,9 @@ def finished(rows):
 
 
 class Crawls(Pages):
-    def __init__(self, responses, shops, products):
+    def __init__(self, responses, shops, products=(), url_lines=(), images=(), image_files=()):
         super().__init__(responses, shops)
-        self.products = products
+        self.products, self.url_lines, self.images, self.image_files = products, url_lines, images, image_files
 
     def with_menu(self, rows):
         names = ("category", "sub_category")
@@ -42,7 +48,7 @@ class Crawls(Pages):
 
     def from_details(self, links, details, keep):
         by_id = {row["response_id"]: row for row in details}
-        own = (*PLACE, "run_mode", "fetched_at", "found_on", "specs")
+        own = (*PLACE, "run_mode", "fetched_at", "found_on", "specs", "detail")
         return finished(
             by_id[link["detail"]]
             | {name: link[name] for name in own}
@@ -74,11 +80,13 @@ class Crawls(Pages):
         details = self.details_from_microdata_pages()
         return self.from_details(links, details, keep=["category", "sub_category"])
 
-    def crawl_mixshop(self):
+    def mixshop_links(self):
         routed = [link for link in self.route_category_links() if link["stage"] == "detail"]
         links = [link | {"rank": 0, "found_on": link["link"]} for link in routed]
-        links += [card | {"rank": 1} for card in self.mixshop_cards()]
-        firsts = self.with_pages(links, "url", order=("rank", *PLACE))
+        return links + [card | {"rank": 1} for card in self.mixshop_cards()]
+
+    def crawl_mixshop(self):
+        firsts = self.with_pages(self.mixshop_links(), "url", order=("rank", *PLACE))
         return self.from_details(firsts, self.details_from_model_pages(), keep=["image_url"])
 
     def crawl_tagshop(self):
@@ -99,26 +107,112 @@ class Crawls(Pages):
         for row in self.next_pages_by_body():
             yield row, (*pick(row, *RUN), "POST", row["next_url"], row["request_body"])
 
-    def crawl_one_listing(self):
+    def crawl_from(self, line_of):
+        """The offers that the listing pages for which ``line_of`` gives a number lead to."""
         listings = {a: page for a, page in self.by_address.items() if page["stage"] == "listing"}
         onward = {}
         for row, address in self.onward_requests():
             if address in listings:
                 onward.setdefault(row["response_id"], []).append(listings[address])
-        queue = [
-            (page, 0)
-            for page in listings.values()
-            if (page["http_method"], page["url"]) == ("GET", self.setting(page, "listing_page"))
-        ]
-        hops = {}
-        for page, distance in queue:
-            if page["response_id"] not in hops:
-                hops[page["response_id"]] = distance
-                queue += [(target, distance + 1) for target in onward.get(page["response_id"], [])]
+        starts = [page for page in listings.values() if page["http_method"] == "GET" and line_of(page) is not None]
+        queue, ways = [(page, page["url"], 0) for page in sorted(starts, key=line_of)], {}
+        for page, start, hops in queue:
+            if page["response_id"] not in ways:
+                ways[page["response_id"]] = {"start_url": start, "hops": hops}
+                queue += [(target, start, hops + 1) for target in onward.get(page["response_id"], [])]
         pages = self.by_address.values()
-        visited = [p for p in pages if p["response_id"] in hops or p["stage"] == "detail"]
-        offers = Crawls(visited, self.shops, []).build_catalog()
-        return [offer | {"hops": hops[offer["response_id"]]} for offer in offers]
+        visited = [p for p in pages if p["response_id"] in ways or p["stage"] == "detail"]
+        return [offer | ways[offer["response_id"]] for offer in Crawls(visited, self.shops).build_catalog()]
+
+    def crawl_one_listing(self):
+        return self.crawl_from(lambda page: 0 if page["url"] == self.setting(page, "listing_page") else None)
+
+    def crawl_url_list(self):
+        lines = first_by([line | {"url": trim(line["line_text"])} for line in self.url_lines], ["url"], ["line_no"])
+        return self.crawl_from(lambda page: lines.get((page["url"],), {}).get("line_no"))
+
+    def crawl_with_cache(self):
+        pages = [page | {"page_run_id": page["run_id"]} for page in self.by_address.values()]
+        return [offer for run in {pick(page, *RUN) for page in in_mode("full", pages)} for offer in self.completed(run, pages)]
+
+    def completed(self, run, pages):
+        earlier = [page for page in pages if pick(page, *RUN[:2]) == run[:2] and page["run_id"] < run[2]]
+        cached = last_by(earlier, ADDRESS[3:], ["run_id"])
+        known, borrowed = [], [page for page in pages if pick(page, *RUN) == run]
+        while borrowed:
+            known += borrowed
+            wanted = {pick(row, *ADDRESS[3:]) for row in Crawls(known, self.shops).crawl_frontier()}
+            borrowed = [
+                cached[address] | {"run_id": run[2], "run_mode": "full", "response_id": cached[address]["response_id"] + LATE}
+                for address in wanted & set(cached)
+            ]
+        nights = {page["response_id"]: page["page_run_id"] for page in known}
+        for offer in Crawls(known, self.shops).build_catalog():
+            origins = {"page_run_id": nights[offer["response_id"]], "detail_run_id": nights.get(offer.get("detail"))}
+            yield offer | origins | {"response_id": offer["response_id"] % LATE}
+
+    def first_sightings(self):
+        """The first links of the shops with product pages, with their ``detail`` page and reject ``reason``."""
+        pages = first_by([p for p in self.by_address.values() if p["stage"] == "detail"], (*RUN, "url"), ["response_id"])
+        on_page = {row["response_id"]: row["reject_reason"] for row in self.details_from_model_pages()}
+        for links, key in [
+            (self.offers_from_search_hits(), "ean"),
+            (self.mixshop_links(), "url"),
+            (self.offers_from_data_attributes(), "url"),
+            (self.drop_repeated_pages(), "url"),
+        ]:
+            links = [{"rank": 1} | link for link in in_mode("full", links)]
+            firsts = first_by([link for link in links if link[key]], (*RUN, key), ("rank", *PLACE))
+            for link in [*firsts.values(), *(link for link in links if not link[key])]:
+                detail_url = self.hit_page(link) if key == "ean" else link["url"]
+                detail = pages.get((*pick(link, *RUN), detail_url), {}).get("response_id")
+                reason = link.get("reject_reason")
+                if link["retailer"] in ("mixshop", "gridshop") and link["url"]:
+                    reason = on_page.get(detail)
+                elif not reason and not is_on_site(link["url"], self.setting(link, "allowed_domain")):
+                    reason = "offsite"
+                yield link | {"detail_url": detail_url, "detail": detail, "reason": reason}
+
+    def offers_waiting_for_details(self):
+        waiting = [link for link in self.first_sightings() if link["detail"] is None and not link["reason"]]
+        return [link | {"waiting_since": link["fetched_at"]} for link in waiting]
+
+    def crawl_rejects(self):
+        cards = self.offers_from_data_array() + self.offers_from_item_cards() + self.drop_repeated_pages()
+        rows = [card | {"reason": card["reject_reason"]} for card in cards]
+        rows += [link for link in self.first_sightings() if link["retailer"] != "gridshop"]
+        json_pages = [page for page in self.of("gridshop", "listing") if page["body"].startswith("{")]
+        json_pages += self.of("feedshop", "listing") + self.of("mixshop", "menu") + self.of("hitshop", "detail")
+        unreadable = self.laid_out("unknown") + [page for page in json_pages if load(page["body"]) is None]
+        unreadable += [page for page in self.of("feedshop", "menu") if embedded_menu(page) is None]
+        rows += [page | {"pos": None, "reason": "unreadable_page"} for page in unreadable]
+        return [row for row in in_mode("full", rows) if row["reason"]]
+
+    def store_crawled_images(self):
+        good = first_by([image for image in self.images if image["image_bytes"]], ["image_url"], ["image_id"])
+        stored, claims = {file["image_path"] for file in self.image_files} | {""}, []
+        for offer in self.build_catalog():
+            content = good.get((offer["image_url"],), {}).get("image_bytes")
+            if offer["image_path"] not in stored:
+                outcome = {"outcome": "stored" if content else "failed", "has_failed": not content}
+                digest = content and hashlib.sha256(content).hexdigest()
+                claims.append(offer | outcome | {"n_bytes": content and len(content), "sha256": digest})
+        return list(first_by(claims, ["image_path"], ("has_failed", "run_id", *PLACE)).values())
+
+    def load_crawled_spec_columns(self):
+        table = {pick(product, *KEY): product for product in self.load_catalog()}
+        for offer in sorted(self.crawl_tagshop(), key=lambda offer: pick(offer, "run_id", "response_id")):
+            if not bad_column(offer):
+                table[pick(offer, *KEY)] |= {f"specs_{key}": value for key, value in json.loads(offer["specs"]).items()}
+        return [
+            product | {"column_name": name, "cell_value": value}
+            for product in table.values()
+            for name, value in product.items()
+            if name.startswith("specs_") and value is not None
+        ]
+
+    def crawl_to_database(self):
+        return self.nightly_refresh_stream()
 
     def crawl_frontier(self):
         def getting(rows, stage, url=lambda row: row["url"]):

@@ -32,6 +32,14 @@ def load(text, numbers=str):
     return document if isinstance(document, dict) else None
 
 
+def embedded_menu(page):
+    script = page["body"].partition("window.nav=")[2]
+    try:
+        return json.JSONDecoder(parse_int=str).raw_decode(script.lstrip())[0]
+    except ValueError:
+        return None
+
+
 def dig(value, *steps):
     for step in steps:
         if isinstance(step, int):
@@ -183,11 +191,7 @@ class Pages:
 
     def flatten_embedded_menu(self):
         def links(page):
-            script = page["body"].partition("window.nav=")[2]
-            try:
-                document, _ = json.JSONDecoder(parse_int=str).raw_decode(script.lstrip())
-            except ValueError:
-                return
+            document = embedded_menu(page)
             prefix = [self.setting(page, "base_url"), self.setting(page, "api_prefix")]
             for top in entries(document, "menu"):
                 for branch in entries(top, "children"):

@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
-from shelfsift import Warehouse, read_responses, read_table, run_crawl
+from shelfsift import Warehouse, read_responses, read_table, run_crawl, run_url_list
 from shelfsift.queries import crawls
 from shelfsift.shops import CARDSHOP
 from tests.expected import assert_same_rows, bag
+from tests.rows import frame
 from tests.stops import stopping_before
 
 NIGHT = "2024-03-10"
@@ -23,7 +24,7 @@ def crawl(spark, tables, warehouse, **options):
 def night(spark, odd, tmp_path_factory):
     """A warehouse after the full crawl of one night."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("night")))
-    crawl(spark, odd, warehouse, run_id=NIGHT)
+    crawl(spark, odd, warehouse, run_id=NIGHT, spec_columns=True)
     return warehouse
 
 
@@ -52,18 +53,15 @@ def test_rejects_keep_their_reason_and_raw_values(night):
     )
 
 
-def test_unreadable_pages_are_quarantined(night):
+def test_unreadable_pages_are_quarantined_but_merely_empty_ones_are_not(night):
     unreadable = night["rejects"].read().where("reject_reason = 'unreadable_page'").collect()
     assert {row.found_on.removeprefix("https://") for row in unreadable} == {
         "h.example/u/cut",
         "h.example/u/tail",
         "h.example/product/C",
         "f.example/broken",
-        "c.example/wait",
         "g.example/cut?p=2",
         "m.example/wait",
-        "not-t.example/p/3",
-        *(f"t.example/p/{number}" for number in "245"),
     }
 
 
@@ -159,6 +157,26 @@ def test_one_listing_from_a_given_url(spark, odd, warehouse):
     assert {row.price_text for row in warehouse["listing_rejects"].read().collect()} == {"10 - 20"}
 
 
+def test_listings_of_one_run_do_not_displace_each_other(spark, odd, warehouse, tmp_path):
+    toys, fans, lost = (f"https://c.example/{path}" for path in ("toys?s=2&p=3", "fans", "lost"))
+    (tmp_path / "list.txt").write_text(f"{lost}\n{fans}\n")
+    tables = [read_table(spark, odd.folder, name) for name in ("responses", "shops")]
+    sizes = {toys: crawls.crawl_one_listing(spark, odd.folder, warehouse.folder, "cardshop", toys).count()}
+    for _ in range(2):
+        sizes[fans] = run_url_list(str(tmp_path / "list.txt"), *tables, warehouse, shops=[CARDSHOP]).count()
+    assert dict(warehouse["listing_offers"].read().groupBy("start_url").count().collect()) == sizes
+    assert [row.url for row in warehouse["uncaptured_listings"].read().collect()] == [lost]
+
+
+def test_a_page_with_ten_thousand_keys_stops_nothing_and_loses_none(spark, warehouse):
+    card = "<div class=category-products><ul><li><a class=itemLink href=/p></a><b class=itemPrice>5</b>"
+    terms = "".join(f"<dt>key {n}<dd>{n}" for n in range(10_001))
+    detail = {"url": "https://t.example/p", "body": f"<dl id=specs-full>{terms}", "stage": "detail"}
+    responses = frame(spark, "responses", [{"url": "https://t.example/", "body": card}, detail])
+    offers = run_crawl(responses, None, warehouse).accepted
+    assert offers.selectExpr("size(json_object_keys(specs))").collect() == [(10_001,)]
+
+
 @pytest.mark.parametrize("tables", ["odd", "generated"])
 def test_described_shops_get_the_shared_clean_up_and_load(spark, request, tables):
     tables = request.getfixturevalue(tables)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfsift.plans.database import SqlCatalog
 from shelfsift.sinks import database as sink
 from tests.rows import frame
 
@@ -57,3 +58,21 @@ def test_a_large_load_is_split_into_several_transactions(spark, database, monkey
     prices = {n: n for n in range(120)}
     sink.insert_products(database, products(spark, prices))
     assert (held(database), n_rows(database)) == (prices, 120)
+
+
+def test_saving_wider_products_widens_the_table(spark, database):
+    sink.insert_products(database, products(spark, {1: 10}))
+    sink.insert_products(database, products(spark, {2: 20}).selectExpr("*", """'12' AS `specs_size ("in".)`"""))
+    rows = sink.read_products(database, ["tagshop"]).collect()
+    assert {row.url: row['specs_size ("in".)'] for row in rows} == {"u1": None, "u2": "12"}
+
+
+def test_a_refused_column_is_reported_and_costs_no_other(spark, database, warehouse):
+    catalog, overlong = SqlCatalog(database, warehouse), "k" * 200
+    catalog.insert(products(spark, {1: 10}))
+    cells = spark.sql(f"SELECT 'tagshop' AS retailer, 'u1' AS url, map('size', 'L', '{overlong}', 'x') AS cells")
+    for expected in ({"specs_size": False, f"specs_{overlong}": True}, {f"specs_{overlong}": True}):
+        catalog.add_spec_columns(cells)
+        report = warehouse["database_columns"].read().collect()
+        assert {row.column_name: bool(row.refusal) for row in report} == expected
+    assert [row.specs_size for row in catalog.read().collect()] == ["L"]

@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from shelfsift import read_table
-from shelfsift.operators.catalog import FULL, PARTS, full_findings
-from shelfsift.operators.pages import parse_pages, with_settings
+from shelfsift import read_responses
+from shelfsift.operators.catalog import FULL, PARTS, PRICES, full_findings
+from shelfsift.operators.pages import may_hold, parse_pages, pruned, with_settings
 from shelfsift.operators.rows import aggregate, look_up
 from shelfsift.queries import all_queries
 from shelfsift.session import materialize
@@ -25,7 +25,7 @@ def plan_of(frame):
 
 
 def test_bodies_are_scanned_once_and_never_shuffled(spark, generated):
-    parsed = parse_pages(read_table(spark, generated.folder, "responses"), SHOPS, PARTS[FULL])
+    parsed = parse_pages(read_responses(spark, generated.folder), SHOPS, PARTS[FULL])
     plan = plan_of(parsed)
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
     after_the_parsing = plan.rpartition("Project")[0]
@@ -58,6 +58,29 @@ def test_a_step_of_the_clean_up_reads_only_its_own_columns(spark, generated):
     assert plan.count("Exchange") == 1
 
 
+def test_a_menu_query_pushes_its_stage_and_runs_into_the_scan(spark, generated):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
+        pushed = plan_of(QUERIES["flatten_html_menu"](spark, generated.folder)).partition("PushedFilters")[2]
+    assert "EqualTo(stage,menu)" in pushed and "In(run_id" in pushed and "listing" not in pushed
+
+
+def test_price_mode_reads_no_full_run(spark, generated):
+    wanted = f"run_mode = '{PRICES}' AND {may_hold(SHOPS, PARTS[PRICES])}"
+    read = pruned(read_responses(spark, generated.folder), wanted)
+    assert read.select("run_mode").distinct().collect() == [(PRICES,)] and "Join" not in plan_of(read)
+
+
+def test_a_pruned_scan_still_sees_an_earlier_capture_under_another_stage(spark, tmp_path):
+    card = "<div class=category-products><ul><li><a class=itemLink href=/p></a><b class=itemPrice>5</b>"
+    captures = [("a", "menu", ""), ("a", "listing", card), ("b", "menu", None), ("b", "listing", card)]
+    responses = [
+        {"url": f"https://t.example/{path}", "stage": stage, "body": body, "run_mode": PRICES}
+        for path, stage, body in captures
+    ]
+    updates = QUERIES["extract_price_updates"](spark, write_tables(tmp_path, responses=responses))
+    assert [row.response_id for row in updates.collect()] == [4]
+
+
 def test_the_deepest_discounts_are_limited_before_the_shuffle(spark, generated):
     plan = plan_of(QUERIES["top_discounts"](spark, generated.folder))
     assert re.search("WindowGroupLimit .*Partial", plan)
