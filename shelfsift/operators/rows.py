@@ -84,6 +84,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(keyed, F.expr(f"{struct_of(keys)} = lookup_key"), how).drop("lookup_key")
 
 
+def split_by_keys(rows: DataFrame, news: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys occur in ``news``, and all others."""
+    touched = news.select(*keys).distinct()
+    return look_up(rows, touched, keys, "left_semi"), look_up(rows, touched, keys, "left_anti")
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int = 10_000) -> DataFrame:
     """A table of short rows marked for broadcast if it has no more than that many, else unchanged."""
     return F.broadcast(table) if table.offset(most_rows).isEmpty() else table

@@ -1,7 +1,7 @@
 """Jobs that change the product table.
 
 Each takes the rows that the table starts as if the warehouse has none yet, rewrites only the
-retailers that it has news for, and returns the whole table as it then stands.
+partitions that it has news for, and returns the whole table as it then stands.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def stored_products(
     table = warehouse["products"]
     if not table.exists():
         return initial_products, WHOLE_TABLE
-    retailers = partitions_of(news, table.partition_by)
-    return table.read(retailers), retailers
+    touched = table.touched_by(news)
+    return table.read(touched), touched
 
 
 def overlong_offers(offers: DataFrame) -> DataFrame:
@@ -87,12 +87,12 @@ def _load(
     change: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply a load, quarantine its overlong offers, and report per retailer what became of all."""
-    stored, retailers = stored_products(offers, initial_products, warehouse)
+    stored, touched = stored_products(offers, initial_products, warehouse)
     tables = {"load_report": products.load_counts(offers, stored), "products": change(stored)}
     run_together(
         warehouse.spark,
         lambda: quarantine_overlong(offers, warehouse),
-        lambda: warehouse.replace(tables, retailers),
+        lambda: warehouse.replace(tables, touched),
     )
     return warehouse["products"].read()
 
@@ -106,13 +106,13 @@ def refresh_prices(
     order: Sequence[str] = LOG_ORDER,
 ) -> DataFrame:
     """Overwrite each product's prices with its last update, and list the updates for no product."""
-    stored, retailers = stored_products(updates, initial_products, warehouse)
+    stored, touched = stored_products(updates, initial_products, warehouse)
     latest = products.last_updates(updates, order)
     tables = {
         "unmatched_updates": products.unmatched_updates(updates, stored),
         "products": products.apply_updates(stored, latest, "fetched_at", load_time),
     }
-    warehouse.replace(tables, retailers)
+    warehouse.replace(tables, touched)
     return warehouse["products"].read()
 
 

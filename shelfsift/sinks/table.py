@@ -32,6 +32,8 @@ Partition = tuple[str, ...]
 
 WHOLE_TABLE: tuple[Partition, ...] = ((),)
 
+BUCKET = "bucket"
+
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -45,12 +47,16 @@ class _Manifest:
 
 
 class Table:
-    """A table in a folder of any Hadoop file system, split by non-null string columns."""
+    """A table in a folder of any Hadoop file system, split by non-null string columns.
+
+    The column :data:`BUCKET` is not one of the rows' own: it is a hash of their URL, one of ``buckets``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = (), buckets: int = 1):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.partition_by = tuple(partition_by)
+        self.buckets = buckets
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -72,6 +78,14 @@ class Table:
         """The partitions that hold rows."""
         return sorted(set(map(_partition_of, self._manifest(self._version()).folders)))
 
+    def touched_by(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows fall into."""
+        if BUCKET in self.partition_by:
+            stored = {partition[self.partition_by.index(BUCKET)] for partition in self.partitions()}
+            if not all(bucket.endswith(f"-of-{self.buckets}") for bucket in stored):
+                raise ValueError(f"{self.folder} was not written with {self.buckets} buckets")
+        return partitions_of(self._with_bucket(rows), self.partition_by)
+
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = WHOLE_TABLE) -> DataFrame:
         """Put the rows in place of the table or some of its partitions, and read them back."""
         write = self.prepare(rows, partitions)
@@ -89,7 +103,7 @@ class Table:
 
         A table that has not been written yet starts out as ``initial``.
         """
-        touched = partitions_of(touched_by, self.partition_by) if self.exists() else WHOLE_TABLE
+        touched = self.touched_by(touched_by) if self.exists() else WHOLE_TABLE
         self.prepare(change(self.read_or(initial, touched)), touched).publish()
 
     def merged_with(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +120,7 @@ class Table:
         """Write the rows where no reader sees them yet."""
         version, name = self._version(), f"write={uuid.uuid4()}"
         # Rebalancing splits a huge partition over many tasks and gives a small one a single file.
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        balanced = self._with_bucket(rows).hint("rebalance", *self.partition_by) if self.partition_by else rows
         balanced.write.partitionBy(*self.partition_by).parquet(f"{self.folder}/{name}")
 
         old, new = self._manifest(version), _Manifest(self._leaves(name), rows.schema.jsonValue()["fields"])
@@ -120,6 +134,10 @@ class Table:
         used = set(self._manifest(self._version()).folders)
         return [f"{self.folder}/{leaf}" for leaf in self._leaves("write=*") if leaf not in used]
 
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        bucket = f"pmod(xxhash64(url), {self.buckets}) || '-of-{self.buckets}' AS {BUCKET}"
+        return rows.selectExpr("*", bucket) if BUCKET in self.partition_by else rows
+
     def _scan(self, manifest: _Manifest, partitions: Collection[Partition]) -> DataFrame:
         schema = StructType.fromJson({"fields": manifest.fields})
         paths = [f"{self.folder}/{folder}" for folder in _within(partitions, manifest.folders)]

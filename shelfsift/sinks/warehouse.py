@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.schemas import RUN
 from shelfsift.session import run_together, scratch_folder
-from shelfsift.sinks.table import WHOLE_TABLE, Partition, PreparedWrite, Table
+from shelfsift.sinks.table import BUCKET, WHOLE_TABLE, Partition, PreparedWrite, Table
 
 _RETAILER = ("retailer",)
 
+# Tables that small batches update are split further, so that a batch rewrites only its own buckets.
+_PRODUCTS = ("retailer", BUCKET)
+_PRODUCTS_IN_RUN = (*RUN, BUCKET)
+
 # Every table that a job writes, with the columns it is split by.
 PARTITIONING = {
     # Crawls of captured pages
@@ -38,7 +42,7 @@ PARTITIONING = {
     "conformed_products": _RETAILER,  # offers that keep the product table's rules, in its schema
     "nonconforming_offers": _RETAILER,
     # The product table
-    "products": _RETAILER,
+    "products": _PRODUCTS,
     "overlong_offers": RUN,  # offers that a load left out for their length
     "load_report": (),  # the counts of the last load
     "unmatched_updates": _RETAILER,  # URLs that the last refresh had prices but no product for
@@ -60,14 +64,14 @@ PARTITIONING = {
     "first_offers": _RETAILER,  # each product's first offer over all runs
     "last_page_prices": _RETAILER,  # and its last price
     # The other streams
-    "last_updates": _RETAILER,  # each product's last price update
-    "new_products": _RETAILER,
-    "spec_lines": RUN,  # the specification pairs that have landed
-    "completed_offers": RUN,
-    "pending_offers": RUN,
-    "price_steps": ("day",),  # each sighting of a price, with the one before it
-    "last_prices": _RETAILER,  # each product's last such sighting
-    "price_drops": ("day",),
+    "last_updates": _PRODUCTS,  # each product's last price update
+    "new_products": _PRODUCTS,
+    "spec_lines": _PRODUCTS_IN_RUN,  # the specification pairs that have landed
+    "completed_offers": _PRODUCTS_IN_RUN,
+    "pending_offers": _PRODUCTS_IN_RUN,
+    "price_steps": (BUCKET, "day"),  # each sighting of a price, with the one before it
+    "last_prices": _PRODUCTS,  # each product's last such sighting
+    "price_drops": (BUCKET, "day"),
     "counted_fetches": ("hour",),  # the distinct fetches behind the windows
     "fetch_health": ("hour",),
     # Models
@@ -82,10 +86,15 @@ PARTITIONING = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder on shared storage with one sub-folder per table: ``warehouse["offers"].read()``."""
+    """A folder on shared storage with one sub-folder per table: ``warehouse["offers"].read()``.
+
+    ``buckets`` is into how many parts each retailer's products are split. It must stay as it was at the
+    first write; choose it so that a part is about one file.
+    """
 
     spark: SparkSession
     folder: str
+    buckets: int = 4
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
@@ -93,7 +102,7 @@ class Warehouse:
         return cls(spark, folder or scratch_folder(spark, "warehouse"))
 
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, self.path(name), PARTITIONING[name])
+        return Table(self.spark, self.path(name), PARTITIONING[name], self.buckets)
 
     def replace(
         self, tables: Mapping[str, DataFrame], partitions: Collection[Partition] = WHOLE_TABLE

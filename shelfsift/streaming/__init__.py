@@ -2,6 +2,8 @@
 
 No row may be lost for being late, so there are no watermarks, and state that would grow forever in
 Spark's state store is kept in warehouse tables instead. A batch reads and rewrites only the
-partitions that it touches. Every merge keeps a first, a last or a distinct row, so neither the
+partitions and hash buckets that it touches.
+
+Every merge keeps a first, a last or a distinct row, so neither the
 order of arrival nor a batch that is repeated after a stop changes the outcome.
 """

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 
 from shelfsift.operators import cleaning, specs
 from shelfsift.operators.pages import is_of
-from shelfsift.operators.rows import first_per_key, union_all, with_sql
+from shelfsift.operators.rows import first_per_key, split_by_keys, union_all, with_sql
 from shelfsift.operators.specs import PRODUCT_IN_RUN
-from shelfsift.schemas import PRODUCT_KEY, RUN, SCHEMAS
+from shelfsift.schemas import PRODUCT_KEY, SCHEMAS
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS, Shop
-from shelfsift.sinks.table import partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import empty_table
 from shelfsift.streaming.landing import catch_up
@@ -68,25 +67,24 @@ def match_specs(
         return batch.where(f"{is_of([shop for shop in shops if shop.details])} AND url IS NOT NULL")
 
     def merge(landed: DataFrame) -> None:
-        runs = partitions_of(landed, RUN)
+        touched = lines.touched_by(landed)
         landed_pairs = landed.where("offer_id IS NULL").drop("offer_id")
-        pairs = lines.read_or(landed_pairs.limit(0), runs).unionByName(landed_pairs)
-        offers = [
-            landed.where("offer_id IS NOT NULL"),
-            completed.read_or(nothing, runs),
-            pending.read_or(nothing, runs),
-        ]
-        firsts = first_per_key(
-            union_all(part.select(*sighting) for part in offers), PRODUCT_IN_RUN, ["offer_id"]
+        # Only the batch's own products are matched again; the rest of their buckets is carried over.
+        (own_lines, other_lines), (own_completed, other_completed), (own_pending, other_pending) = (
+            split_by_keys(table.read_or(empty, touched), landed, PRODUCT_IN_RUN)
+            for table, empty in ((lines, landed_pairs.limit(0)), (completed, nothing), (pending, nothing))
         )
+        pairs = own_lines.unionByName(landed_pairs)
+        offers = [landed.where("offer_id IS NOT NULL"), own_completed, own_pending]
+        firsts = first_per_key(union_all(part.select(*sighting) for part in offers), PRODUCT_IN_RUN, ["offer_id"])
         matched = materialize(specs.with_specs(firsts, specs.fold_specs(pairs)), "matched")
         # In this order, a stop in between leaves an offer in both tables rather than in neither.
         tables = {
-            "spec_lines": specs.latest_pairs(pairs),
-            "completed_offers": matched.where("specs IS NOT NULL"),
-            "pending_offers": matched.where("specs IS NULL"),
+            "spec_lines": specs.latest_pairs(pairs).unionByName(other_lines),
+            "completed_offers": matched.where("specs IS NOT NULL").unionByName(other_completed),
+            "pending_offers": matched.where("specs IS NULL").unionByName(other_pending),
         }
-        warehouse.replace(tables, runs)
+        warehouse.replace(tables, touched)
 
     # One query reads both streams, so that a single writer sees every batch of either.
     both = union_all([cleaning.with_absolute_urls(raw_offers).select(*sighting), spec_pairs])

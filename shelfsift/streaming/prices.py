@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import utc_text
 from shelfsift.operators import history, products
-from shelfsift.operators.rows import first_per_key, last_per_key, look_up, with_sql
+from shelfsift.operators.rows import first_per_key, last_per_key, look_up, split_by_keys, with_sql
 from shelfsift.plans.products import LOG_ORDER, stored_products
 from shelfsift.schemas import PRODUCT_KEY, SCHEMAS
 from shelfsift.session import run_together
-from shelfsift.sinks.table import partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import empty_table
 from shelfsift.streaming.landing import catch_up
@@ -30,11 +29,11 @@ def refresh_from_stream(
     """
 
     def merge(landed: DataFrame) -> None:
-        stored, retailers = stored_products(landed, initial_products, warehouse)
-        earlier = warehouse["last_updates"].read_or(landed.limit(0), retailers)
+        stored, touched = stored_products(landed, initial_products, warehouse)
+        earlier = warehouse["last_updates"].read_or(landed.limit(0), touched)
         latest = products.last_updates(earlier.unionByName(landed), LOG_ORDER)
         refreshed = products.apply_updates(stored, latest, "fetched_at", load_time)
-        warehouse.replace({"last_updates": latest, "products": refreshed}, retailers)
+        warehouse.replace({"last_updates": latest, "products": refreshed}, touched)
 
     catch_up(
         updates,
@@ -50,7 +49,7 @@ def watch_price_drops(updates: DataFrame, warehouse: Warehouse, percent: int = 1
     """Bring the alerts for drops of at least ``percent`` up to date, and return them all.
 
     A late update can add, alter or withdraw an alert. Every stored sighting knows the price before
-    it, so a batch only revisits the days from its earliest update onward.
+    it, so a batch only revisits its own products, from the day of its earliest update onward.
     """
     steps, alerts, last_prices = (
         warehouse[name] for name in ("price_steps", "price_drops", "last_prices")
@@ -59,19 +58,20 @@ def watch_price_drops(updates: DataFrame, warehouse: Warehouse, percent: int = 1
     no_steps = with_sql(no_sightings, previous_price="price")
 
     def merge(landed: DataFrame) -> None:
-        landed_days = partitions_of(landed, ["day"])
-        if not landed_days:
+        touched = steps.touched_by(landed)
+        if not touched:
             return
-        days = {*landed_days, *(day for day in steps.partitions() if day >= min(landed_days))}
-        stored = steps.read_or(no_steps, days)
-        sightings = history.one_per_instant(stored.drop("previous_price").unionByName(landed))
+        first_days = dict(sorted(touched, reverse=True))
+        days = {*touched, *((b, day) for b, day in steps.partitions() if b in first_days and day >= first_days[b])}
+        revisited, others = split_by_keys(steps.read_or(no_steps, days), landed, PRODUCT_KEY)
+        sightings = history.one_per_instant(revisited.drop("previous_price").unionByName(landed))
         continued = look_up(
             history.with_previous_price(sightings),
-            _opening_prices(stored, last_prices.read_or(no_sightings)),
+            _opening_prices(revisited, last_prices.read_or(no_sightings, last_prices.touched_by(landed))),
             PRODUCT_KEY,
         )
         linked = with_sql(continued, previous_price="coalesce(previous_price, opening_price)")
-        written = steps.replace(linked.drop("opening_price"), days)
+        written = steps.replace(linked.drop("opening_price").unionByName(others), days)
         drops = with_sql(history.price_drops(written, percent), day=_UTC_DAY)
         run_together(
             warehouse.spark,

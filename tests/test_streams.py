@@ -2,6 +2,7 @@
 
 import os
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -154,6 +155,28 @@ def test_offers_with_specs(odd, warehouse, shuffled):
     assert_same_rows(matched, odd.rows("stream_offers_with_specs"))
 
 
+@pytest.mark.parametrize("table", ["products", "price_steps", "spec_lines"])
+def test_one_landed_row_rewrites_only_its_own_bucket(spark, warehouse, land, table):
+    def files_after(*urls):
+        if table == "spec_lines":
+            pairs = [{"url": url, "pos": 0, "spec_key": str(len(urls))} for url in urls]
+            offers.match_specs(land("raw_offers"), land("spec_pairs", pairs), warehouse)
+        else:
+            updates = land("price_updates", [{"url": url, "price": len(urls)} for url in urls])
+            if table == "products":
+                products = frame(spark, "products", [{"url": url} for url in urls])
+                prices.refresh_from_stream(updates, products, warehouse, LOAD_TIME)
+            else:
+                prices.watch_price_drops(updates, warehouse)
+        return set(warehouse[table].read().inputFiles())
+
+    before, after = files_after(*map(str, range(2000))), files_after("7")
+    assert (len(before), len(after), len(after - before)) == (warehouse.buckets, warehouse.buckets, 1)
+    assert warehouse[table].read().select("url").distinct().count() == 2000
+    with pytest.raises(ValueError, match="buckets"):
+        replace(warehouse, buckets=5)[table].touched_by(warehouse[table].read())
+
+
 def test_fetch_health(odd, warehouse, shuffled):
     fetches = shuffled("fetches")
     windows = run_with_stops(
