@@ -56,9 +56,14 @@ def _ranked_names(worded: DataFrame) -> DataFrame:
     """Each distinct ``name`` before its first bucket, with the words that other shops use, rarest first."""
     names = aggregate(worded, ["name_id", "retailer", "locale", "words"], url="min(url)")
     mentions = names.selectExpr(
-        "name_id", "retailer", "url", "size(words) AS size", "explode(transform(words, w -> xxhash64(locale, w))) AS word"
+        "name_id",
+        "retailer",
+        "url",
+        "size(words) AS size",
+        "explode(transform(words, word -> xxhash64(locale, word))) AS word",
     )
-    counts = aggregate(mentions, ["word"], uses="count(*)", is_shared="min(xxhash64(retailer)) < max(xxhash64(retailer))")
+    is_shared = "min(xxhash64(retailer)) < max(xxhash64(retailer))"
+    counts = aggregate(mentions, ["word"], uses="count(*)", is_shared=is_shared)
     ranked = aggregate(
         look_up(mentions, counts.where("is_shared"), ["word"], "inner"),
         ["name_id", "retailer", "url", "size"],

@@ -111,8 +111,10 @@ def _crawl_from(
     }
     runs, listing = partitions_of(starts, RUN), [*RUN, "start_url"]
     crawled = starts.selectExpr(*RUN, "url AS start_url")
-    others = {name: warehouse[name].read_or(rows.limit(0), runs).join(crawled, listing, "left_anti") for name, rows in tables.items()}
-    warehouse.replace({name: union_all([tables[name], others[name]]) for name in tables}, runs)
+    for name, rows in tables.items():
+        others = warehouse[name].read_or(rows.limit(0), runs).join(crawled, listing, "left_anti")
+        tables[name] = union_all([rows, others])
+    warehouse.replace(tables, runs)
     return warehouse["listing_offers"].read(runs).join(crawled, listing, "left_semi")
 
 

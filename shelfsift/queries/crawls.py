@@ -89,7 +89,7 @@ def build_catalog(spark: SparkSession, data_dir: str, output: str | None = None)
 def crawl_with_cache(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The offers of all full runs, completed with pages from earlier nights, and the nights they came from."""
     offers = _crawl(spark, data_dir, output, cache=True).accepted
-    return offers.select(*CATALOG_COLUMNS, "page_run_id", "detail_run_id")
+    return offers.selectExpr(*CATALOG_COLUMNS, "page_run_id", "nullif(detail_run_id, '') AS detail_run_id")
 
 
 def crawl_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.plain.values import RUN, fill, first_by, fold, image_path, is_on_site
 PLACE = ("response_id", "pos")
 
 # Added to the id of a borrowed page, so that it comes after a run's own.
-LATE = 10**12
+LATE = 2**64
 
 
 def in_mode(mode, rows):
@@ -133,7 +133,8 @@ class Crawls(Pages):
 
     def crawl_with_cache(self):
         pages = [page | {"page_run_id": page["run_id"]} for page in self.by_address.values()]
-        return [offer for run in {pick(page, *RUN) for page in in_mode("full", pages)} for offer in self.completed(run, pages)]
+        full_runs = {pick(page, *RUN) for page in in_mode("full", pages)}
+        return [offer for run in full_runs for offer in self.completed(run, pages)]
 
     def completed(self, run, pages):
         earlier = [page for page in pages if pick(page, *RUN[:2]) == run[:2] and page["run_id"] < run[2]]
@@ -143,8 +144,9 @@ class Crawls(Pages):
             known += borrowed
             wanted = {pick(row, *ADDRESS[3:]) for row in Crawls(known, self.shops).crawl_frontier()}
             borrowed = [
-                cached[address] | {"run_id": run[2], "run_mode": "full", "response_id": cached[address]["response_id"] + LATE}
-                for address in wanted & set(cached)
+                page | {"run_id": run[2], "run_mode": "full", "response_id": page["response_id"] + LATE}
+                for address, page in cached.items()
+                if address in wanted
             ]
         nights = {page["response_id"]: page["page_run_id"] for page in known}
         for offer in Crawls(known, self.shops).build_catalog():
@@ -153,7 +155,8 @@ class Crawls(Pages):
 
     def first_sightings(self):
         """The first links of the shops with product pages, with their ``detail`` page and reject ``reason``."""
-        pages = first_by([p for p in self.by_address.values() if p["stage"] == "detail"], (*RUN, "url"), ["response_id"])
+        details = [page for page in self.by_address.values() if page["stage"] == "detail"]
+        pages = first_by(details, (*RUN, "url"), ["response_id"])
         on_page = {row["response_id"]: row["reject_reason"] for row in self.details_from_model_pages()}
         for links, key in [
             (self.offers_from_search_hits(), "ean"),

@@ -132,7 +132,8 @@ def test_every_product_of_a_large_catalog_of_alike_names_finds_a_partner(spark,
     chance, products = random.Random(6), []
     for pair in range(15_000):
         shared = " ".join(f"slot{slot}-{chance.randrange(3)}" for slot in range(10))
-        products += [{"retailer": shop, "url": str(pair), "name": f"{shared} {shop}{pair} {pair}{shop}"} for shop in "ab"]
+        for shop in "ab":
+            products.append({"retailer": shop, "url": str(pair), "name": f"{shared} {shop}{pair} {pair}{shop}"})
     found = matching.similar_product_names(spark, write_tables(tmp_path, products=products))
     assert found.groupBy("similarity").count().collect() == [(10 / 14, 30_000)]
 

@@ -65,4 +65,4 @@ def test_of_equally_near_starts_the_lowest_label_wins(spark):
     pairs = [(1, 4), (2, 4), (4, 6), (1, 5), (5, 6), (3, 7), (7, 8), (8, 6), (6, 1), (9, 6)]
     links = spark.createDataFrame([(*pair, 0) for pair in pairs], "source long, target long, link_id long")
     found = {row.node: (row.depth, row.label) for row in graph.nearest_starts(starts, links).collect()}
-    assert found == {1: (0, "c"), 2: (0, "b"), 3: (0, "a"), 4: (1, "b"), 5: (1, "c"), 6: (2, "b"), 7: (1, "a"), 8: (2, "a")}
+    assert found == dict(enumerate(zip([0, 0, 0, 1, 1, 2, 1, 2], "cbabcbaa"), start=1))

@@ -89,7 +89,8 @@ def listings(folder, retailer, *bodies):
 
 
 def test_unclosed_tags_neither_borrow_nor_spoil_a_price(spark, tmp_path):
-    card, price = "<div class=product-item><h2 class=product-name><a href=p></a></h2>", "<meta itemprop=price content=7>"
+    card = "<div class=product-item><h2 class=product-name><a href=p></a></h2>"
+    price = "<meta itemprop=price content=7>"
     folder = listings(
         tmp_path,
         "cardshop",
