@@ -18,8 +18,7 @@ def linked_groups(links: DataFrame, links_per_task: int = 1_000_000) -> DataFram
     end there; only stars that share a node go on to the joins of ``connected_components``.
     """
     tasks = links.count() // links_per_task + 1
-    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    shares = ordered.selectExpr("*", f"pmod(xxhash64(a), {tasks}) AS share").groupBy("share")
+    shares = links.selectExpr("a", "b", f"pmod(xxhash64(a, b), {tasks}) AS share").groupBy("share")
     stars = shares.applyInArrow(_stars, "node long, centre long")
     centres = materialize(aggregate(stars, ["node"], centres="collect_set(centre)"), "stars")
     groups = centres.selectExpr("node", "array_min(centres) AS component")
