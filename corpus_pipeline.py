@@ -24,9 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or are in no language that can be told.
 
     The model learns from the rows that have a ``lang``; the others are judged like them. Without any
-    such row no language can be told, and nothing is kept.
+    such row there is nothing to judge by, and every text that has a letter stays.
     """
-    judged = identify_languages(_with_whole_row(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(_with_whole_row(docs), model)
     is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return _restored(judged.where(is_known), docs)
 
