@@ -68,7 +68,8 @@ def near_duplicate_vectors(
         raise ValueError("The threshold and the chance must lie between 0 and 1, and cells must hold a row")
     label = named(label_column) if label_column else F.lit(0)
     rows = ids_and_vectors(embeddings, id_column, vector_column, label.alias("label"))
-    rows = materialize(with_sql(rows, fingerprint=f"if(label IS NOT NULL AND {IS_USABLE}, {FINGERPRINT}, NULL)"), "rows")
+    rows = with_sql(rows, fingerprint=f"if(label IS NOT NULL AND {IS_USABLE}, {FINGERPRINT}, NULL)")
+    rows = materialize(rows, "rows")
 
     # Equal vectors take part as one node, under their lowest id.
     usable = rows.where("fingerprint IS NOT NULL")
@@ -152,7 +153,7 @@ def _cells(nodes: DataFrame, threshold: float, miss_chance: float, cell_rows: in
     spaces = aggregate(
         nodes, ["label", "dimension"], space="min(node)", bits=f"greatest(0, ceil(log2(count(*) / {cell_rows})))"
     )
-    sized = look_up(nodes, spaces, ["label", "dimension"], "inner").select("node", "space", "dimension", "bits", "vector")
+    sized = look_up(nodes, spaces, ["label", "dimension"], "inner").drop("fingerprint", "label", "copies")
     schema = "node long, space long, cells array<long>, signs binary, factor float, levels binary, step float"
     codes = materialize(sized.mapInArrow(encode, schema), "codes")
     members = with_sql(
@@ -162,7 +163,8 @@ def _cells(nodes: DataFrame, threshold: float, miss_chance: float, cell_rows: in
     ).drop("space", "cells", "number", "cell")
     crowded = aggregate(members, ["bucket"], blocks=f"ceil(count(*) / {2 * cell_rows})").where("blocks > 1")
     blocks = "coalesce(blocks, 1)"
-    return tiled(look_up(members, crowded, ["bucket"]), f"pmod(xxhash64(node), {blocks})", blocks).drop("bucket", "blocks")
+    tiles = tiled(look_up(members, crowded, ["bucket"]), f"pmod(xxhash64(node), {blocks})", blocks)
+    return tiles.drop("bucket", "blocks")
 
 
 def _pairs_within_bounds(threshold: float, miss_chance: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Pairs:

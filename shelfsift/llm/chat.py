@@ -44,7 +44,10 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     a conversation of their own.
     """
     turns = turns.selectExpr(
-        "conv_id", "CAST(turn AS long) AS turn", "CAST(role AS string) AS role", "coalesce(CAST(text AS string), '') AS text"
+        "conv_id",
+        "CAST(turn AS long) AS turn",
+        "CAST(role AS string) AS role",
+        "coalesce(CAST(text AS string), '') AS text",
     )
     calls, results = materialize(_calls(turns, tools), "calls"), _results(turns)
     linked = _with_unknown_dependencies(calls).join(results.hint("shuffle_hash"), "link", "full")
@@ -166,7 +169,9 @@ def _levels(graph: str) -> str:
     Each step takes the calls that wait for nothing more, and strikes them from the others' needs.
     """
     start = f"""transform({graph}, one -> named_struct(
-        'id', one.id, 'needs', filter(one.needs, need -> array_contains({graph}.id, need)), 'level', CAST(NULL AS int)))"""
+        'id', one.id,
+        'needs', filter(one.needs, need -> array_contains({graph}.id, need)),
+        'level', CAST(NULL AS int)))"""
     is_ready = "one.level IS NULL AND size(one.needs) = 0"
     advanced = f"""transform(state, one -> named_struct(
         'id', one.id,

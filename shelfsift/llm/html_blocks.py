@@ -9,7 +9,9 @@ from html.parser import HTMLParser
 
 # HTML tag names by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _BLOCKS = _HEADINGS | _FURNITURE | set(
@@ -18,7 +20,15 @@ _BLOCKS = _HEADINGS | _FURNITURE | set(
 )
 
 # Elements that need no end tag, by the start tags that end them.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "p": _BLOCKS}
+_ENDED_BY = {
+    "p": _BLOCKS,
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr"},
+    "td": {"td", "th", "tr"},
+    "th": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark the parts around an article.
 _FURNITURE_NAMES = set(

@@ -65,13 +65,15 @@ def _condition(value: str, keyword: str, schema: Mapping[str, Any], depth: int)
             each = f"forall(try_cast({value} AS array<variant>), {item} -> {conforms(item, rule, depth + 1)})"
             return _if_of_type(value, "array", each)
         case "required":
-            return _if_of_type(value, "object", _all_of([f"map_contains_key({fields}, {literal(key)})" for key in rule]))
+            each = [f"map_contains_key({fields}, {literal(key)})" for key in rule]
+            return _if_of_type(value, "object", _all_of(each))
         case "properties":
             parts = ((f"{fields}[{literal(key)}]", part) for key, part in rule.items())
             each = [f"{field} IS NULL OR {conforms(field, part, depth)}" for field, part in parts]
             return _if_of_type(value, "object", _all_of(each))
         case "additionalProperties":
-            fits = f"{is_in(f'{item}.key', schema.get('properties', ()))} OR {conforms(f'{item}.value', rule, depth + 1)}"
+            is_listed = is_in(f"{item}.key", schema.get("properties", ()))
+            fits = f"{is_listed} OR {conforms(f'{item}.value', rule, depth + 1)}"
             return _if_of_type(value, "object", f"forall(map_entries({fields}), {item} -> {fits})")
     raise ValueError(f"Unsupported JSON Schema keyword: {keyword}")
 

@@ -138,8 +138,9 @@ def fit_language_model(
     if len(sizes) > most_contests + 1:
         raise too_many
     # Lots thin each language out to twice its sample in the scan, so that no more is shuffled.
-    chances = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, 2 * examples_per_language / size)))
-    drawn = texts.where((F.col("lot") <= chances.cast("map<string,double>")[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+    shares = (F.lit(value) for lang, size in sizes for value in (lang, 2 * examples_per_language / size))
+    chance = F.create_map(*shares).cast("map<string,double>")[F.col("lang")]
+    drawn = texts.where((F.col("lot") <= chance) & F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     sample = drawn.withColumn("place", place).where(F.col("place") <= examples_per_language)
     with temporary_scratch(labelled.sparkSession):

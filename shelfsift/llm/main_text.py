@@ -20,7 +20,8 @@ from shelfsift.llm.html_blocks import Block, content_blocks
 STOP_WORDS = {
     "ar": "أن أو إلى التي الذي على عن في كان لا ما مع من هذا هذه هو",
     "de": "als auch auf das dem den der des die ein eine einer für im in ist mit nicht sich sie und von zu",
-    "en": "a an and are as at be but by for from has have he in is it not of on or that the they this to was we were which with you",
+    "en": "a an and are as at be but by for from has have he in is it not of on or that the they this to was we"
+    " were which with you",
     "es": "al como con de del el en es la las lo los no para por que se su un una y",
     "fr": "à au avec ce dans de des du elle en est et il la le les ne par pas pour que qui sur un une",
     "it": "che con del della di è gli il in la non per si un una",

@@ -5,9 +5,9 @@ from tokenizers import Tokenizer
 
 
 @pytest.fixture(scope="session")
-def corpus():
+def corpus(data_folder):
     """The folder of the generated documents, embeddings and pages."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder
 
 
 @pytest.fixture(scope="session")

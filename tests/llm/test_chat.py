@@ -37,7 +37,9 @@ def test_calls_are_linked_and_ordered_by_their_dependencies(spark):
     records = conversation_records(linked(spark, rows * 2))
     (record,) = records.collect()
     messages = json.loads(record.record)["messages"]
-    steps = [one.get("tool_call", {}).get("id") or one.get("tool_call_id", "").upper() or one["content"] for one in messages]
+    steps = [
+        one.get("tool_call", {}).get("id") or one.get("tool_call_id", "").upper() or one["content"] for one in messages
+    ]
     assert steps == ["Hi", "a", "A", "c", "b", "C", "B", "d", "D", "Done.", "e", "a", "E", "A"]
     assert [one["content"] for one in messages if one.get("tool_call_id") == "a"] == ["first", "second"]
     assert (record.n_messages, record.n_calls, record.problems) == (14, 6, [])
@@ -45,12 +47,15 @@ def test_calls_are_linked_and_ordered_by_their_dependencies(spark):
 
 
 def test_equal_conversations_give_equal_json(spark):
-    written = ['{"b": [1.50, {"y": null, "x": "\\u00e9"}], "a": 2}', json.dumps('{"a":2.0,"b":[1.5,{"x":"é","y":null}]}')]
+    written = [
+        '{"b": [1.50, {"y": null, "x": "\\u00e9"}], "a": 2}',
+        json.dumps('{"a":2.0,"b":[1.5,{"x":"é","y":null}]}'),
+    ]
     rows = [
         row
         for number, arguments in enumerate(written)
         for row in [
-            (number, 0, "assistant", f'<tool_call> {{"name": "any", "arguments": {arguments}, "id": "k"}} </tool_call>'),
+            (number, 0, "assistant", f'<tool_call> {{"name":"any", "arguments":{arguments}, "id":"k"}} </tool_call>'),
             (number, 1, "tool", result("k", {"z": 1, "q": '"\n'})),
         ]
     ]
@@ -66,9 +71,14 @@ def test_every_problem_is_named_and_nothing_is_dropped(spark):
         (call("a"), result("b"), [["no_result"], ["no_call"]]),
         (call("a", "b") + call("b", "a"), result("a") + result("b"), [["circular_dependency"]] * 2 + [[], []]),
         (call("a", "gone"), result("a"), [["unknown_dependency"], []]),
-        ('<tool_call>{"id": "a", "na', "<tool_result>[]</tool_result>", [["malformed", "no_result"], ["malformed", "no_call"]]),
+        (
+            '<tool_call>{"id": "a", "na',
+            "<tool_result>[]</tool_result>",
+            [["malformed", "no_result"], ["malformed", "no_call"]],
+        ),
     ]
-    rows = [(n, turn, *said) for n, case in enumerate(cases) for turn, said in enumerate(zip(("assistant", "tool"), case))]
+    roles = ("assistant", "tool")
+    rows = [(n, turn, role, case[turn]) for n, case in enumerate(cases) for turn, role in enumerate(roles)]
     messages = linked(spark, rows).orderBy("conv_id", *MESSAGE_ORDER).collect()
     assert [row.problems for row in messages] == [problems for case in cases for problems in case[2]]
     assert [json.loads(row.message)["content"] for row in messages[-2:]] == ['{"id": "a", "na', "[]"]
@@ -77,7 +87,7 @@ def test_every_problem_is_named_and_nothing_is_dropped(spark):
 def test_odd_rows_and_long_conversations(spark):
     long = "word " * 500_000
     rows = [(None, None, None, None), (None, 1, "assistant", call("a")), (None, 2, "tool", result("a"))]
-    rows += [(1, 0, "user", call("quoted")), (1, 0, "user", long), (1, 1, "user", ""), (1, 2, "user", "x"), (1, 9, "user", "y")]
+    rows += [(1, turn, "user", text) for turn, text in [(0, call("quoted")), (0, long), (1, ""), (2, "x"), (9, "y")]]
     records = conversation_records(linked(spark, rows), most_turns=5, most_messages=3)
     found = records.orderBy("conv_id", "section", "part").collect()
     assert [tuple(row)[:6] for row in found] == [

@@ -1,6 +1,6 @@
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
 from shelfsift.session import materialize
 from tests.llm.corpora import edited, table, with_clashing_columns
 
@@ -36,10 +36,16 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus)
     assert dropped == [{100, 106}, {101, 102}, {105}]
 
     expected = {n: " ".join(words) for n, (words, _) in clean.items()} | {n: " ".join(prose(n)) for n in (103, 104)}
-    assert sorted((row.doc_id, row.text, row.n_chars) for row in docs.collect()) == [(n, text, len(text)) for n, text in expected.items()]
+    kept = sorted((row.doc_id, row.text, row.n_chars) for row in docs.collect())
+    assert kept == [(n, text, len(text)) for n, text in expected.items()]
     assert {row.doc_id for row in STAGES[-1][1](spark, docs, corpus).collect()} == set(expected)
 
 
+def test_a_corpus_without_labels_keeps_all_texts_that_have_a_letter(spark, corpus):
+    docs = spark.createDataFrame([(n, text, None, None, None) for n, text in enumerate(["word", "12", None])], SCHEMA)
+    assert [row.text for row in keep_known_languages(spark, docs, corpus).collect()] == ["word"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []

@@ -43,7 +43,8 @@ def test_held_out_accuracy(spark, corpus):
 
 def test_close_relatives_are_told_apart_within_their_family(model):
     assert model.families.classes == ["Germanic", "Slavic", "xx"]
-    assert [(one.classes, one.weights.shape[1]) for one in model.languages] == [(["da", "nb", "sv"], 3), (["ru"], 0), (["xx"], 0)]
+    contests = [(one.classes, one.weights.shape[1]) for one in model.languages]
+    assert contests == [(["da", "nb", "sv"], 3), (["ru"], 0), (["xx"], 0)]
     languages = list(SYLLABLES) * 20
     texts = pa.array([made_up_text(lang, 1000 + seed) for seed, lang in enumerate(languages)])
     assert model.predict(texts).field("lang_pred").to_pylist() == languages
@@ -51,7 +52,8 @@ def test_close_relatives_are_told_apart_within_their_family(model):
 
 def test_the_whole_text_counts_and_its_neighbours_do_not(model):
     text = made_up_text("ru", 1, 500) + " " + made_up_text("xx", 1, 100_000)
-    alone, among_others = model.predict(pa.array([text]))[0].as_py(), model.predict(pa.array(["a", text, "b"]))[1].as_py()
+    alone = model.predict(pa.array([text]))[0].as_py()
+    among_others = model.predict(pa.array(["a", text, "b"]))[1].as_py()
     assert alone["lang_pred"] == "xx" and among_others == pytest.approx(alone)
 
 

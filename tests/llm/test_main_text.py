@@ -19,6 +19,8 @@ FURNITURE = (
     f"<p hidden>{TWO}<div style='display: none'>{TWO}</div><footer>{TWO}</footer>"
 )
 
+SOUP = [" ", *"< > </ <! <![ <!-- <? & &# ; ' = p li a br svg script article nav hidden x".split()]
+
 CASES = {
     "furniture": (f"{FURNITURE}<h1>Flood</h1><p>{ONE}</p>{FURNITURE}", ["Flood", ONE]),
     "no names at all": (
@@ -31,7 +33,10 @@ CASES = {
         f"<p>{TWO}<article><header><h1>Note</h1></header><p>Yes.<div class=ad>Buy</div><p>No.{LINKS}</article>",
         ["Note", "Yes.", "No."],
     ),
-    "a wrapper with a misleading name": (f"<form><div class=has-sidebar><h1>Flood</h1><p>{ONE}</div></form>", ["Flood", ONE]),
+    "a wrapper with a misleading name": (
+        f"<form><div class=has-sidebar><h1>Flood</h1><p>{ONE}</div></form>",
+        ["Flood", ONE],
+    ),
     "markup and references": (
         "<title>T</title><script>x = '</p><p>no'</script><main><P>a&amp;b &lt;c&gt;&nbsp;&#233;\n <b>bo<i>ld</b>"
         "<!-- no --> x<br>y<br> <br>z<style>p{}</style></main>",
@@ -47,7 +52,7 @@ def test_hand_made_pages(page, blocks):
     assert main_text(page, BlockRules()) == "\n".join(blocks)
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- <? & &# ; ' = p li a br svg script article nav hidden x".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_raises(parts):
     assert "  " not in main_text("".join(parts), BlockRules())
 

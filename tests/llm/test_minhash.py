@@ -57,7 +57,8 @@ def test_hard_cases_equal_brute_force(spark, monkeypatch, has_leaders):
 def test_dropping_keeps_whole_rows_and_reads_whole_texts(spark):
     start, long = random_words(5, 30_000), random_words(6, 100_000)
     texts = [" ".join(words) for words in (start + long, start + edited(long, 1, 50), start + long[::-1])]
-    rows = documents(spark, [*texts, "twice", "twice", "this", "that", None, "no id"], [-5, 2**62, 3, 4, 4, 5, 5, 6, None])
+    texts += ["twice", "twice", "this", "that", None, "no id"]
+    rows = documents(spark, texts, [-5, 2**62, 3, 4, 4, 5, 5, 6, None])
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     assert sorted(row.doc_id for row in kept.collect()) == [-5, 3, 4, 5, 6]

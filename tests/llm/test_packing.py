@@ -68,5 +68,6 @@ def test_odd_rows_and_whole_sequences(spark, library_tokenizer):
 
 def test_a_task_packs_alike_whatever_the_order_of_its_rows(spark, corpus):
     rows = spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 100")
-    once, again = (pack_documents(some, word_tokenizer(), end_id=1) for some in (rows, rows.sortWithinPartitions("text")))
+    orders = rows, rows.sortWithinPartitions("text")
+    once, again = (pack_documents(ordered, word_tokenizer(), end_id=1) for ordered in orders)
     assert tuples(once) == tuples(again)

@@ -40,7 +40,8 @@ def test_hard_cases_equal_brute_force(spark, monkeypatch, window):
         ["tick", "tock"] * window,
     ]
     texts = [" ".join(words) for words in lists] + ODD_TEXTS + ["\n".join(hot), " ".join(hot).upper()]
-    found = remove_repeated_passages(documents(spark, texts), window=window, shard_words=3000).orderBy("doc_id").collect()
+    cleaned = remove_repeated_passages(documents(spark, texts), window=window, shard_words=3000)
+    found = cleaned.orderBy("doc_id").collect()
     assert [re.findall(WORD, row.text or "") for row in found] == kept_words(texts, window)
     for row, text in zip(found, texts):
         assert row.n_removed == len(re.findall(WORD, text or "")) - len(re.findall(WORD, row.text or ""))

@@ -20,7 +20,8 @@ def moves(spark, before, after):
 
 def assert_gapless(rows):
     sizes = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in sorted(sizes) for slot in range(sizes[n])]
+    places = sorted((row.shard, row.slot) for row in rows)
+    assert places == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
 def test_shares_follow_the_weights(spark):
@@ -49,7 +50,8 @@ def test_the_corpus(spark, corpus):
     found = document_shards(spark, corpus)
     assert "Python" not in plan_of(found) and "SinglePartition" not in plan_of(found)
     rows, texts = found.collect(), {row["doc_id"]: row["text"].encode() for row in table(corpus, "documents")}
-    assert sorted(row[:4] for row in rows) == [(n, len(texts[n]) + 8, zlib.crc32(texts[n]), "key") for n in sorted(texts)]
+    expected = [(n, len(texts[n]) + 8, zlib.crc32(texts[n]), "key") for n in sorted(texts)]
+    assert sorted(row[:4] for row in rows) == expected
     assert {row.shard for row in rows} == set(range(24))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
     assert_gapless(rows)
@@ -59,7 +61,8 @@ def test_odd_rows_are_written_whole(spark, tmp_path):
     rows = documents(spark, ODD_TEXTS, ids=[None, None, 1, 1, -(2**63), 2**63 - 1, 5, 6])
     write_shards(assign_shards(rows, TREE), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards")).collect()
-    assert Counter((row.doc_id, row.text, row["a.b"]) for row in stored) == Counter((*row[:2], "x") for row in rows.collect())
+    written = Counter((row.doc_id, row.text, row["a.b"]) for row in stored)
+    assert written == Counter((*row[:2], "x") for row in rows.collect())
     assert len({(row.doc_id, row.shard) for row in stored}) == 6
     assert_gapless(stored)
     assert assign_shards(rows.limit(0), TREE).collect() == []
