@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate, count
 
 # HTML tag names by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,7 +52,7 @@ class Furniture:
     holds_headline: bool = False
 
 
-@dataclass(frozen=True)
+@dataclass
 class Block:
     """The text between two block-level tags.
 
@@ -62,6 +63,7 @@ class Block:
         container: A number for the element around the block's own.
         prominence: 2 within an article, else 1 within the page's main part, else 0.
         furniture: The innermost element around it that is marked as no part of the content.
+        kinship: How many of the elements around the page's headline, down to its article, hold it too.
     """
 
     text: str
@@ -70,6 +72,7 @@ class Block:
     container: int
     prominence: int
     furniture: Furniture | None
+    kinship: int = 0
 
 
 @dataclass
@@ -79,6 +82,8 @@ class _Element:
     container: int
     prominence: int
     furniture: Furniture | None
+    first_block: int = 0
+    end_block: int | None = None
 
 
 def content_blocks(html: str) -> list[Block]:
@@ -95,6 +100,10 @@ def content_blocks(html: str) -> list[Block]:
         if part.outer:
             part.outer.characters += part.characters
             part.outer.holds_headline |= part.holds_headline
+    opened = Counter(element.first_block for element in parser.around_headline)
+    opened.subtract(element.end_block for element in parser.around_headline)
+    for block, kinship in zip(parser.blocks, accumulate(opened[number] for number in count())):
+        block.kinship = kinship
     half = sum(len(block.text) for block in parser.blocks) / 2
     return [
         block
@@ -108,6 +117,7 @@ class _BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.furniture: list[Furniture] = []
+        self.around_headline: list[_Element] = []
         # All open tags with whether each hides its content, and the block-level ones once more.
         self._open: list[tuple[str, bool]] = []
         self._open_counts: Counter[str] = Counter()
@@ -156,7 +166,7 @@ class _BlockParser(HTMLParser):
                 furniture = Furniture(furniture)
                 self.furniture.append(furniture)
         self._elements_seen += 1
-        self._elements.append(_Element(tag, self._elements_seen, outer.number, prominence, furniture))
+        self._elements.append(_Element(tag, self._elements_seen, outer.number, prominence, furniture, len(self.blocks)))
 
     def handle_endtag(self, tag: str) -> None:
         """Ends the nearest open element of this name, and all that were left open inside it."""
@@ -165,7 +175,7 @@ class _BlockParser(HTMLParser):
             if ended in _BLOCKS:
                 if not self._hiding:
                     self.end_block()
-                self._elements.pop()
+                self._elements.pop().end_block = len(self.blocks)
             self._open_counts[ended] -= 1
             self._hiding -= hides
             if ended == tag:
@@ -187,4 +197,7 @@ class _BlockParser(HTMLParser):
             )
             if element.furniture:
                 element.furniture.characters += len(text)
+            if element.tag == "h1" and not (self.around_headline or element.furniture or density):
+                outside_article = sum(outer.prominence < 2 for outer in self._elements)
+                self.around_headline = self._elements[:-1][: outside_article + 1]
         self._pieces, self._linked, self._after_break = [], 0, False

@@ -2,7 +2,7 @@
 
 The first pass judges each block alone: prose is long, rich in stop words and poor in links. Blocks
 that are too short or too odd to tell then take the label of their nearest decided neighbours.
-Where the markup names an article, only its blocks are judged, and its edges count as prose.
+Where the markup sets an article apart, only its blocks are judged, and its edges count as prose.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ STOP_WORDS = {
 
 _CHUNK_BYTES = 4 << 20
 
+# The element around the headline is taken for the article once it holds this share of the prose.
+_ARTICLE_SHARE = 0.25
+
 _GOOD, _BAD, _NEARLY_GOOD, _UNCLEAR = "good", "bad", "nearly good", "unclear"
 
 
@@ -81,12 +84,16 @@ def main_text(html: str, rules: BlockRules) -> str:
     prominence = max((block.prominence for block in blocks if block.link_density <= rules.most_link_density), default=0)
     blocks = [block for block in blocks if block.prominence == prominence]
     labels = [rules.label(block) for block in blocks]
+    kinship = _article_kinship(blocks, labels)
+    edge = _GOOD if prominence or (blocks and blocks[-1].kinship < kinship) else _BAD
+    labels = [label for block, label in zip(blocks, labels) if block.kinship >= kinship]
+    blocks = [block for block in blocks if block.kinship >= kinship]
     if _GOOD not in labels and _NEARLY_GOOD in labels:
         # An article of short paragraphs starts from the longest.
         nearly_good = (number for number, label in enumerate(labels) if label == _NEARLY_GOOD)
         labels[max(nearly_good, key=lambda number: len(blocks[number].text))] = _GOOD
 
-    labelled, edge = list(zip(blocks, labels)), _GOOD if prominence else _BAD
+    labelled = list(zip(blocks, labels))
     neighbours = zip(_last_decided(labelled, edge), reversed(_last_decided(reversed(labelled), edge)))
     return "\n".join(
         block.text
@@ -95,6 +102,18 @@ def main_text(html: str, rules: BlockRules) -> str:
     )
 
 
+def _article_kinship(blocks: list[Block], labels: list[str]) -> int:
+    """The kinship of the smallest element around the headline that has its share of the page's prose."""
+    body = [(block, label) for block, label in zip(blocks, labels) if label != _BAD and not block.is_heading]
+    prose = [block for block, label in body if label != _UNCLEAR] or [block for block, _ in body]
+    lacking = _ARTICLE_SHARE * sum(len(block.text) for block in prose)
+    for block in sorted(prose, key=lambda block: -block.kinship):
+        lacking -= len(block.text)
+        if lacking <= 0:
+            return block.kinship
+    return 0
+
+
 def _last_decided(labelled: Iterable[tuple[Block, str]], edge: str) -> list[tuple[str, int | None]]:
     """For each block, the label and the container of the last block before it that is good or bad."""
     found, last = [], (edge, None)

@@ -28,6 +28,14 @@ CASES = {
         f"<div>Last word.</div></div>{LINKS}<div>Short too.</div><div>© Made Up</div>",
         [ONE, "Short.", TWO, "Last word."],
     ),
+    "unnamed notices and comments": (
+        f"<div>{TWO}</div><div><div><h1>Flood</h1></div><div><p>Hello.<p>{ONE}<p>{ONE}</div></div><div><p>{TWO}</div>",
+        ["Flood", "Hello.", ONE, ONE],
+    ),
+    "teasers that are articles too": (
+        f"<article><p>Weather</p><div><h1>Flood</h1><p>{ONE}</div><p>{ONE}</article><article><p>{TWO}</article>",
+        ["Weather", "Flood", ONE, ONE],
+    ),
     "keywords are no prose": (f"<div><p>{'cheap fans lamps desks ' * 20}</div>{LINKS}<p>{ONE}", [ONE]),
     "a short article": (
         f"<p>{TWO}<article><header><h1>Note</h1></header><p>Yes.<div class=ad>Buy</div><p>No.{LINKS}</article>",
