@@ -81,16 +81,9 @@ def near_duplicate_groups(
         raise ValueError("Expected at least one word, 1 to 100 percent and 1 to 1024 coordinates")
     matches = match_threshold(coordinates, percent / 100, miss_chance)
     texts = with_sql(ids_and_texts(documents, id_column, text_column), text_hash="xxhash64(text)")
-    schema = "doc_id long, text_hash long, n_shingles long, digest binary, signature array<long>"
-    sketches = texts.mapInArrow(partial(_sketches, shingle_words, coordinates), schema)
-    sketches = materialize(one_per_id(sketches, "doc_id", F.col("text_hash")), "sketches")
-
-    # Documents with equal sets take part as one node, under their lowest id.
-    nodes = one_per_id(sketches.where("n_shingles > 0"), "digest", F.col("doc_id"))
-    nodes = materialize(nodes.withColumnRenamed("doc_id", "node"), "sets")
-    suspects = _prefixes(nodes, matches).join(nodes.drop("digest", "text_hash"), "node")
-    whole_texts = one_per_id(texts, "doc_id", F.col("text_hash")).selectExpr("doc_id AS node", "text")
-    suspects = materialize(suspects.join(whole_texts, "node"), "suspects")
+    members = _screened(texts, shingle_words, coordinates, matches)
+    whole_texts = one_per_id(texts, "doc_id", F.col("text_hash")).drop("text_hash")
+    suspects = materialize(members.where("prefix IS NOT NULL").join(whole_texts, "doc_id"), "suspects")
 
     links = materialize(_links_to_leaders(suspects, matches, shingle_words, percent), "links")
     further = compare_in_tiles(
@@ -102,10 +95,8 @@ def near_duplicate_groups(
     )
     groups = linked_groups(links.unionByName(materialize(further, "links")))
 
-    components = relabelled(nodes.selectExpr("digest", "node AS component_id"), "component_id", groups)
-    members = look_up(sketches.select("doc_id", "n_shingles", "digest"), components, ["digest"])
-    members = with_sql(members.drop("digest"), component_id="coalesce(component_id, doc_id)")
-    return with_sql(members, kept="doc_id = component_id")
+    members = members.selectExpr("doc_id", "n_shingles", "coalesce(node, doc_id) AS component_id")
+    return with_sql(relabelled(members, "component_id", groups), kept="doc_id = component_id")
 
 
 def drop_near_duplicates(
@@ -143,6 +134,22 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
+@stepwise
+def _screened(texts: DataFrame, shingle_words: int, coordinates: int, matches: int) -> DataFrame:
+    """Each ``doc_id`` with ``n_shingles`` and its ``node``, the lowest id that has the same non-empty set.
+
+    Only the nodes that may have a partner keep their ``signature``, and get a ``prefix``.
+    """
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, signature array<long>"
+    sketches = texts.mapInArrow(partial(_sketches, shingle_words, coordinates), schema)
+    sketches = materialize(one_per_id(sketches, "doc_id", F.col("text_hash")), "sketches")
+    nodes = one_per_id(sketches.where("n_shingles > 0"), "digest", F.col("doc_id"))
+    nodes = materialize(nodes.selectExpr("digest", "doc_id AS node", "signature"), "sets")
+    suspects = materialize(_prefixes(nodes, matches), "prefixes").join(nodes.drop("digest"), "node")
+    members = look_up(sketches.select("doc_id", "n_shingles", "digest"), nodes.drop("signature"), ["digest"])
+    return members.drop("digest").join(suspects.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+
+
 def _sketches(shingle_words: int, coordinates: int, batches: Batches) -> Batches:
     multipliers = np.random.default_rng(0).integers(2**64, size=coordinates, dtype=np.uint64) | np.uint64(1)
     for chunk in text_chunks(batches, _CHUNK_BYTES):
