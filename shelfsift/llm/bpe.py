@@ -44,9 +44,9 @@ _SPELLING_OF_BYTE = {byte: spelling for spelling, byte in _BYTE_OF_SPELLING.item
 # Sets a special token apart from ordinary words, since UTF-8 never has this byte.
 _SPECIAL_MARK = b"\xff"
 
-# A word that normalising and splitting leave as it is, and a text on which that is put to the test.
-_PLAIN_WORD = "^ ?[a-zß-öø-ÿ]+$"
-_PROBE = "so It's  größer,\n\n no... 12.5 é   x　 à: 語 Σ? 'll "
+# A word that stays whole and at most loses its capital, and a text on which that is put to the test.
+_PLAIN_WORD = "[A-Za-zÀ-ÖØ-öø-ÿ][a-zß-öø-ÿ]*"
+_PROBE = "So Été\nyes It's  größer,\n\n no... 12.5 é   x　 à: 語 Σ? 'll "
 
 
 def encode(documents: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text") -> DataFrame:
@@ -99,6 +99,7 @@ class BpeTokenizer:
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
         self._drops_blanks = self._split([" a"]) == [[b"a"]]
+        self._lowers = self._split(["A"]) == [[b"a"]]
         probe = _PROBE.join(["", *self._special_ids, ""])
         if self._words(_segments(pa.array([probe])).values).values.to_pylist() != self._split([probe])[0]:
             raise ValueError("The tokenizer must end words at white space and at punctuation after a letter")
@@ -125,8 +126,9 @@ class BpeTokenizer:
 
     def _words(self, segments: pa.StringArray) -> pa.ListArray:
         """The bytes of the normalised words of each segment."""
-        is_plain = pc.match_substring_regex(segments, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain = pc.ascii_ltrim(segments.filter(is_plain), " " if self._drops_blanks else "")
+        trimmed = pc.ascii_ltrim_whitespace(segments) if self._drops_blanks else segments
+        is_plain = pc.match_substring_regex(trimmed, f"^ ?{_PLAIN_WORD}$").to_numpy(zero_copy_only=False)
+        plain = pc.utf8_lower(trimmed.filter(is_plain)) if self._lowers else trimmed.filter(is_plain)
         plain = list_column(np.arange(len(plain) + 1), plain.cast(pa.binary()))
         others = pa.array(self._split(segments.filter(~is_plain).to_pylist()), plain.type)
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
@@ -164,7 +166,7 @@ class MergeTable:
             raise ValueError("Each merge must rank after the merges that make its two parts")
         self._merges = np.array(merges, np.int32).reshape(-1, 3)
         keys = _pair_keys(self._merges[:, 0], self._merges[:, 1])
-        self._ranks = np.argsort(keys).astype(np.int32)
+        self._ranks = np.argsort(keys).astype(np.min_scalar_type(len(keys)))
         self._keys = np.append(keys[self._ranks], np.iinfo(np.int64).max)
 
     def applied(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -182,7 +184,7 @@ class MergeTable:
             places = np.searchsorted(self._keys, keys)
             is_merge = self._keys[places] == keys
             ranks = self._ranks[places[is_merge]]
-            order = np.argsort(ranks)
+            order = np.argsort(ranks, kind="stable")
             starts, ranks = starts[is_merge][order], ranks[order]
             bounds = run_bounds(ranks)
             for rank, (first, end) in zip(ranks[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
