@@ -45,7 +45,7 @@ PARTITIONING = {
     "products": _PRODUCTS,
     "overlong_offers": RUN,  # offers that a load left out for their length
     "load_report": (),  # the counts of the last load
-    "unmatched_updates": _RETAILER,  # URLs that the last refresh had prices but no product for
+    "unmatched_updates": _PRODUCTS,  # URLs that the last refresh had prices but no product for
     "added_columns": (),  # the specification columns that were added last
     "price_history": _RETAILER,
     "database_refusals": _RETAILER,  # rows that the SQL database turned down

@@ -144,7 +144,7 @@ def test_a_load_then_a_price_refresh_each_done_twice(spark, odd, warehouse):
     expected = [blank | row for row in odd.rows("nightly_refresh_stream")]
     assert_same_rows(warehouse["products"].read(), expected)
     unknown = {row["url"] for row in odd.rows("extract_price_updates")} - {r["url"] for r in expected}
-    assert {row.url for row in warehouse["unmatched_updates"].read().collect()} == unknown
+    assert sorted(row.url for row in warehouse["unmatched_updates"].read().collect()) == sorted(unknown)
     reasons = {row.reject_reason for row in warehouse["price_rejects"].read().collect()}
     assert reasons == {"no_url", "bad_price", "bad_old_price", "unreadable_page"}
 

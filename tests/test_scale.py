@@ -28,7 +28,7 @@ def test_bodies_are_scanned_once_and_never_shuffled(spark, generated):
     parsed = parse_pages(read_responses(spark, generated.folder), SHOPS, PARTS[FULL])
     plan = plan_of(parsed)
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
-    after_the_parsing = plan.rpartition(" AS key_hash")[0]
+    after_the_parsing = plan.rpartition(" AS key_hash")[0].rpartition("Project")[0]
     assert "partial_min_by" in after_the_parsing and not re.search(r"\bbody#", after_the_parsing)
     findings = full_findings(materialize(with_settings(parsed, None), "pages"), SHOPS)
     assert not re.search(UNSCALABLE, plan + plan_of(findings))
