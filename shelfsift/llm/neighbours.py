@@ -106,14 +106,14 @@ def build_graph(vectors: DataFrame, *, degree: int = 32, settled_share: float =
     """
     keyed = with_sql(vectors, fingerprint=FINGERPRINT)
     distinct = aggregate(keyed, ["fingerprint"], owner="min(vec_id)", vector="first(vector)")
-    nodes = materialize(distinct.select("owner", "fingerprint", _code_column()), "nodes")
+    code = computed_in_chunks(F.col("vector"), _encoded, "binary", _NUMBERS_AT_ONCE)
+    nodes = materialize(distinct.select("owner", "fingerprint", code.alias("code")), "nodes")
     empty_lists = nodes.selectExpr("owner", "code")
     lists = _merged(empty_lists, _offers_in_groups(_seed_groups(empty_lists, degree)), degree)
     while True:
         members = lists.selectExpr("owner", "code", f"{_score_to_beat(degree)} AS to_beat", f"{degree} AS most")
         lists = _merged(lists, _offers_in_groups(_neighbourhoods(lists, degree).join(members, "owner")), degree)
-        replaced = lists.selectExpr("try_divide(sum(size(array_remove(fresh, false))), sum(size(fresh)))").first()[0]
-        if (replaced or 0) <= settled_share:
+        if _fresh_share(lists) <= settled_share:
             break
     members = _neighbourhoods(lists, degree).join(empty_lists, "owner").select("hub", "owner", "code")
     links = sorted_groups(members, "hub", "owner").mapInArrow(_links, "node long, neighbours array<long>, codes binary")
@@ -121,20 +121,24 @@ def build_graph(vectors: DataFrame, *, degree: int = 32, settled_share: float =
 
 
 @stepwise
-def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, *, k: int, beam: int) -> DataFrame:
+def search_graph(
+    graph: DataFrame, vectors: DataFrame, queries: DataFrame, *, k: int, beam: int, settled_share: float = 0.05
+) -> DataFrame:
     """What :func:`nearest_neighbours` returns, from the graph that :func:`build_graph` made of ``vectors``.
 
     Each query keeps the ``beam`` best nodes it has seen, and at each hop looks at the neighbours of
-    those that are new. It stops when a hop leaves the better half of its beam as it was.
+    those that are new. Hops go on until one replaces at most ``settled_share`` of all beams.
     """
     entries = graph.select("node", "code").orderBy(F.xxhash64("node")).limit(_ENTRY_SAMPLE).toArrow()
     placed = look_up(with_sql(queries, fingerprint=FINGERPRINT), graph.select("fingerprint", "node"), ["fingerprint"])
-    placed = placed.select(F.col("vec_id").alias("owner"), "node", _code_column())
+    placed = placed.selectExpr("vec_id AS owner", "node", "vector")
     lists = materialize(placed.mapInArrow(partial(_first_lists, entries), _LISTS), "lists")
-    is_moving = f"array_contains(slice(fresh, 1, {beam // 2}), true)"
-    while not lists.where(is_moving).isEmpty():
-        visits = lists.where(is_moving).selectExpr(
-            "owner", "code", f"{_score_to_beat(beam)} AS to_beat", "inline(arrays_zip(nodes, fresh)) AS (node, is_fresh)"
+    while _fresh_share(lists) > settled_share:
+        visits = lists.selectExpr(
+            "owner",
+            "code",
+            f"{_score_to_beat(beam)} AS to_beat",
+            "inline(arrays_zip(nodes, fresh)) AS (node, is_fresh)",
         )
         visits = visits.where("is_fresh").join(graph.select("node", "neighbours", "codes"), "node")
         lists = _merged(lists, visits.mapInArrow(_offers_from_visits, _OFFERS), beam)
@@ -180,12 +184,9 @@ def measured_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, *,
     return len(truth.intersection(answers)) / len(truth) if truth else 1.0
 
 
-def _code_column():
-    def encode(vectors: pa.Array) -> pa.Array:
-        units, lengths = directions(matrix_of(vectors))
-        return packed_rows(np.hstack([lengths[:, None].view(np.uint16), units.astype(np.float16).view(np.uint16)]))
-
-    return computed_in_chunks(F.col("vector"), encode, "binary", _NUMBERS_AT_ONCE).alias("code")
+def _encoded(vectors: pa.Array) -> pa.Array:
+    units, lengths = directions(matrix_of(vectors))
+    return packed_rows(np.hstack([lengths[:, None].view(np.uint16), units.astype(np.float16).view(np.uint16)]))
 
 
 def _decoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,6 +194,10 @@ def _decoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[:, 4:].view(np.float16).astype(np.float32), codes[:, :4].copy().view(np.float64).ravel()
 
 
+def _fresh_share(lists: DataFrame) -> float:
+    return lists.selectExpr("try_divide(sum(size(array_remove(fresh, false))), sum(size(fresh)))").first()[0] or 0.0
+
+
 def _score_to_beat(size: int) -> str:
     return f"coalesce(get(scores, {size - 1}), double('-inf'))"
 
@@ -300,8 +305,13 @@ def _merged(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
 def _links(batches: Batches) -> Batches:
     for rows, bounds in map(_distinct_members, whole_groups(batches, "hub")):
         codes, offsets = binary_parts(rows["code"])
-        columns = [rows["hub"].take(bounds[:-1]), list_column(bounds, rows["owner"]), binary_column(offsets[bounds], codes)]
-        yield pa.record_batch(columns, ["node", "neighbours", "codes"])
+        yield pa.record_batch(
+            {
+                "node": rows["hub"].take(bounds[:-1]),
+                "neighbours": list_column(bounds, rows["owner"]),
+                "codes": binary_column(offsets[bounds], codes),
+            }
+        )
 
 
 def _first_lists(entries: pa.Table, batches: Batches) -> Batches:
@@ -309,8 +319,9 @@ def _first_lists(entries: pa.Table, batches: Batches) -> Batches:
         return
     entry_nodes = entries["node"].to_numpy()
     entry_units, entry_lengths = _decoded(unpacked_rows(entries["code"].combine_chunks(), np.uint16))
-    for rows in (batch[some] for batch in batches for some in chunks(batch["code"], _NUMBERS_AT_ONCE)):
-        units, lengths = _decoded(unpacked_rows(rows["code"], np.uint16))
+    for rows in (batch[some] for batch in batches for some in chunks(batch["vector"], _NUMBERS_AT_ONCE)):
+        codes = _encoded(rows["vector"])
+        units, lengths = _decoded(unpacked_rows(codes, np.uint16))
         scores = units @ entry_units.T * entry_lengths
         best = np.argsort(-scores, axis=1)[:, :_ENTRIES]
         nodes, scores = entry_nodes[best], np.take_along_axis(scores, best, axis=1)
@@ -319,7 +330,7 @@ def _first_lists(entries: pa.Table, batches: Batches) -> Batches:
         nodes[lacks_own, -1], scores[lacks_own, -1] = own[lacks_own], lengths[lacks_own]
         offsets = np.arange(rows.num_rows + 1) * nodes.shape[1]
         lists = [list_column(offsets, values.ravel()) for values in (nodes, scores, np.ones(nodes.size, bool))]
-        yield pa.record_batch([rows["owner"], *lists, rows["code"]], ["owner", "nodes", "scores", "fresh", "code"])
+        yield pa.record_batch([rows["owner"], *lists, codes], ["owner", "nodes", "scores", "fresh", "code"])
 
 
 def _offers_from_visits(batches: Batches) -> Batches:
