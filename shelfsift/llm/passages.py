@@ -33,7 +33,7 @@ from shelfsift.llm.frames import (
     text_of,
 )
 from shelfsift.llm.words import Words, sliding
-from shelfsift.operators.rows import aggregate, look_up, with_sql
+from shelfsift.operators.rows import aggregate, look_up
 from shelfsift.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -100,7 +100,8 @@ def repeated_passages(
         " last_start int, lowest_next int, highest_next int"
     )
     windows = materialize(suspects.mapInArrow(partial(_window_counts, window), schema), "windows")
-    passages = materialize(_confirmed(_chained(windows, window), suspects), "passages")
+    runs = materialize(_chained(windows, window), "runs")
+    passages = materialize(_confirmed(runs, suspects), "passages")
     routed = windows.select("fingerprint", "shard").join(passages, "fingerprint").select("shard", "passage")
     shards = suspects.select("shard", "doc_id", "text").groupBy("shard").cogroup(routed.groupBy("shard"))
     return shards.applyInArrow(
@@ -239,7 +240,8 @@ def _confirmed(runs: DataFrame, suspects: DataFrame) -> DataFrame:
         "fingerprint", "length", "stack(2, doc_id, run_start, other_doc, other_start) AS (doc_id, start)"
     )
     wanted = aggregate(places, ["doc_id"], places="collect_list(struct(fingerprint, start, length))")
-    texts = suspects.join(wanted, "doc_id").select("places", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+    words = F.regexp_extract_all("text", F.lit(WORD), 0)
+    texts = suspects.join(wanted, "doc_id").select("places", words.alias("words"))
     cut = texts.selectExpr("words", "inline(places)").selectExpr(
         "fingerprint", "array_join(slice(words, start + 1, length), ' ') AS passage"
     )
