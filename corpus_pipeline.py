@@ -17,7 +17,8 @@ from shelfsift.llm.passages import remove_repeated_passages
 from shelfsift.llm.queries import END_OF_DOCUMENT, read_corpus_table, word_tokenizer
 from shelfsift.session import materialize
 
-LEAST_LANGUAGE_SCORE = 0.4
+# Below this, both the family and the language within it were close calls.
+LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
