@@ -69,10 +69,14 @@ def ids_and_texts(documents: DataFrame, id_column: str, text_column: str) -> Dat
 
 
 def one_per_id(rows: DataFrame, id_column: str, order: Column) -> DataFrame:
-    """Each id's first row in the given order. Rows without an id are left out."""
+    """Each id's first row in the given order. Rows without an id are left out.
+
+    The rows stay partitioned by id, so a join on it that follows does not shuffle them again.
+    """
     place = F.row_number().over(Window.partitionBy(named(id_column)).orderBy(order))
-    numbered = rows.where(named(id_column).isNotNull()).select(F.struct("*").alias("row"), place.alias("place"))
-    return numbered.where("place = 1").select("row.*")
+    unused_name = "place" + "_" * max(map(len, rows.columns))
+    numbered = rows.where(named(id_column).isNotNull()).withColumn(unused_name, place)
+    return numbered.where(F.col(unused_name) == 1).drop(unused_name)
 
 
 def sorted_groups(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
