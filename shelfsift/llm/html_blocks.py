@@ -7,6 +7,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, count
+from string import digits
 
 # HTML tag names by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -31,12 +32,13 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark the parts around an article.
-_FURNITURE_NAMES = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies reply search share sidebar social sponsor"
-    " sponsored subscribe toolbar widget".split()
+# Words in a class, id or role that mark adverts, and those that mark any part around an article.
+_ADVERT_NAMES = set("ad ads advert advertisement advertising adverts sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | set(
+    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
+    " cookiebar cookies dialog footer header mainmenu masthead menu menubar modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply search share sidebar sidenav social sponsor"
+    " submenu subscribe toolbar topbar topnav widget".split()
 )
 
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -48,8 +50,10 @@ class Furniture:
     """An element marked as a menu, footer, advert or the like."""
 
     outer: Furniture | None
+    is_article: bool
     characters: int = 0
     holds_headline: bool = False
+    is_wrapper: bool = False
 
 
 @dataclass
@@ -59,7 +63,7 @@ class Block:
     Attributes:
         text: With character references decoded and white space reduced to single blanks.
         link_density: The share of its characters that lie in links.
-        is_heading: Whether it is a heading.
+        tag: The name of the block's own element.
         container: A number for the element around the block's own.
         prominence: 2 within an article, else 1 within the page's main part, else 0.
         furniture: The innermost element around it that is marked as no part of the content.
@@ -68,12 +72,17 @@ class Block:
 
     text: str
     link_density: float
-    is_heading: bool
+    tag: str
     container: int
     prominence: int
     furniture: Furniture | None
     kinship: int = 0
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether it is a heading of any level."""
+        return self.tag in _HEADINGS
+
 
 @dataclass
 class _Element:
@@ -89,7 +98,8 @@ class _Element:
 def content_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, less those that the markup calls furniture.
 
-    An element that holds the headline and most of the text is a wrapper, whatever it is called.
+    An element that holds the headline, and is an article or has most of the text, is a wrapper,
+    whatever it is called.
     """
     parser = _BlockParser()
     # The parser rejects marked sections that browsers read as comments.
@@ -105,11 +115,16 @@ def content_blocks(html: str) -> list[Block]:
     for block, kinship in zip(parser.blocks, accumulate(opened[number] for number in count())):
         block.kinship = kinship
     half = sum(len(block.text) for block in parser.blocks) / 2
-    return [
-        block
-        for block in parser.blocks
-        if not (part := block.furniture) or (part.holds_headline and part.characters > half)
-    ]
+    for part in parser.furniture:
+        is_misnamed = part.holds_headline and (part.is_article or part.characters > half)
+        part.is_wrapper = is_misnamed and (not part.outer or part.outer.is_wrapper)
+    return [block for block in parser.blocks if not block.furniture or block.furniture.is_wrapper]
+
+
+def _names(attributes: dict[str, str]) -> set[str]:
+    """The words of an element's role, class and id, without the numbers that tell 'ad1' from 'ad2'."""
+    named = " ".join(attributes.get(key, "") for key in ("role", "class", "id"))
+    return {part.lower().rstrip(digits) for part in _NAME_PARTS.findall(named)}
 
 
 class _BlockParser(HTMLParser):
@@ -124,7 +139,7 @@ class _BlockParser(HTMLParser):
         self._elements = [_Element("", 0, 0, 0, None)]
         self._elements_seen = self._hiding = self._linked = 0
         self._pieces: list[str] = []
-        self._after_break = False
+        self._after_break = self._has_article = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a" and self._open_counts["a"] and self._open[-1][0] == "a":
@@ -143,6 +158,9 @@ class _BlockParser(HTMLParser):
             return
         attributes = {name: value or "" for name, value in attrs}
         hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        if attributes and tag not in _BLOCKS and not hides:
+            # Within a line only adverts go: a 'comment' or 'notice' there is a part of the sentence.
+            hides = not _ADVERT_NAMES.isdisjoint(_names(attributes))
         self._open.append((tag, hides))
         self._open_counts[tag] += 1
         self._hiding += hides
@@ -156,14 +174,15 @@ class _BlockParser(HTMLParser):
             prominence = 2
         elif "main" in (tag, role):
             prominence, furniture = max(prominence, 1), None
-        if tag == "h1" and furniture and not self._open_counts["header"]:
-            furniture.holds_headline = True
+        if tag == "h1" and not self._has_article:
+            self._has_article = prominence == 2 and (not furniture or furniture.is_article)
+            if furniture and (prominence == 2 or not self._open_counts["header"]):
+                furniture.holds_headline = True
         if tag not in ("html", "body", "main"):
-            named = " ".join([role, attributes.get("class", ""), attributes.get("id", "")])
-            marks = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PARTS.findall(named))) | _FURNITURE & {tag}
+            marks = _FURNITURE_NAMES & _names(attributes) | _FURNITURE & {tag}
             # An article's own header holds its headline.
             if marks - ({"header"} if prominence == 2 else set()):
-                furniture = Furniture(furniture)
+                furniture = Furniture(furniture, is_article=tag == "article" and not marks & _ADVERT_NAMES)
                 self.furniture.append(furniture)
         self._elements_seen += 1
         self._elements.append(_Element(tag, self._elements_seen, outer.number, prominence, furniture, len(self.blocks)))
@@ -191,9 +210,9 @@ class _BlockParser(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element = self._elements[-1]
-            density, is_heading = min(self._linked / len(text), 1), element.tag in _HEADINGS
+            density = min(self._linked / len(text), 1)
             self.blocks.append(
-                Block(text, density, is_heading, element.container, element.prominence, element.furniture)
+                Block(text, density, element.tag, element.container, element.prominence, element.furniture)
             )
             if element.furniture:
                 element.furniture.characters += len(text)

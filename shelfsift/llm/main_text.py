@@ -51,7 +51,8 @@ class BlockRules:
     def label(self, block: Block) -> str:
         """What the block is, judged without its neighbours."""
         if block.link_density > self.most_link_density:
-            return _BAD
+            # An article may link its own headline.
+            return _UNCLEAR if block.tag == "h1" and block.prominence == 2 else _BAD
         is_long = len(block.text) >= self.long_length
         if "©" in block.text and not is_long and not block.prominence:
             return _BAD

@@ -45,6 +45,18 @@ CASES = {
         f"<form><div class=has-sidebar><h1>Flood</h1><p>{ONE}</div></form>",
         ["Flood", ONE],
     ),
+    "an article with a misleading name and longer comments": (
+        f"<article class='post comments-open'><header><h1>Flood</h1></header><p>{ONE}</article>"
+        f"<div id=comments><p>{TWO}<p>{TWO}<article class=comment><h1>Re</h1></article></div>"
+        f"<article class=related><h1>Drought</h1></article>",
+        ["Flood", ONE],
+    ),
+    "a linked headline": (f"<article><h1><a href=/flood>Flood</a></h1><p>{ONE}{LINKS}</article>", ["Flood", ONE]),
+    "numbered and inline adverts": (
+        f"<article><p>{ONE} <span class=inlineAd>Buy</span><div id=ad2>{TWO}</div><ins class=ads>Buy</ins>"
+        "<p>Say <span class=comment>why</span>.</article>",
+        [ONE, "Say why."],
+    ),
     "markup and references": (
         "<title>T</title><script>x = '</p><p>no'</script><main><P>a&amp;b &lt;c&gt;&nbsp;&#233;\n <b>bo<i>ld</b>"
         "<!-- no --> x<br>y<br> <br>z<style>p{}</style></main>",
