@@ -7,6 +7,9 @@ a known error bound. Only pairs whose bound reaches the threshold are recomputed
 
 Codes meet in cells cut out by random hyperplanes, so the work grows about linearly with a label.
 Full vectors travel only to the cells where their code found a partner.
+
+No hyperplane thins out a crowd of near copies. But vectors within half the threshold's angle of one
+leader are all linked with each other, so the links inside such a *ball* are counted, not searched for.
 """
 
 from __future__ import annotations
@@ -42,6 +45,9 @@ _NUMBERS_AT_ONCE = 1 << 20
 # The side of a pair that is multiplied with the other's signs has four bits per component.
 _TOP_LEVEL = 15
 
+# Keeps a ball so much narrower than it may be that rounding cannot link a pair below the threshold.
+_ROUNDING_MARGIN = 1e-9
+
 
 @stepwise
 def near_duplicate_vectors(
@@ -75,14 +81,16 @@ def near_duplicate_vectors(
     usable = rows.where("fingerprint IS NOT NULL")
     nodes = aggregate(usable, ["fingerprint", "label"], node="min(vec_id)", copies="count(*)", vector="first(vector)")
     nodes = materialize(with_sql(nodes, dimension="size(vector)"), "nodes")
+    codes = materialize(_codes(nodes, threshold, miss_chance, cell_rows), "codes")
+    balls = materialize(_balls(codes, nodes, threshold, 2 * cell_rows), "balls")
     found = compare_in_tiles(
-        _cells(nodes, threshold, miss_chance, cell_rows),
+        _tiles(codes, balls, 2 * cell_rows),
         nodes.select("node", "copies", "vector"),
         partial(_pairs_within_bounds, threshold, miss_chance),
         partial(_exact_links, threshold),
         "node long, n_links long, root long",
     )
-    found = materialize(found, "links")
+    found = materialize(found, "links").unionByName(balls)
 
     groups = linked_groups(found.where("node != root").selectExpr("node AS a", "root AS b"))
     counted = nodes.join(aggregate(found, ["node"], n_links="sum(n_links)"), "node", "left").selectExpr(
@@ -132,8 +140,8 @@ def estimates(left: pa.RecordBatch, right: pa.RecordBatch, cosine: float) -> tup
     return signs @ levels.T * steps / (factors * math.sqrt(width)), np.sqrt(variances) / factors
 
 
-def _cells(nodes: DataFrame, threshold: float, miss_chance: float, cell_rows: int) -> DataFrame:
-    """The codes in tiles. A larger label gets more hyperplanes, and more tables to make up for them."""
+def _codes(nodes: DataFrame, threshold: float, miss_chance: float, cell_rows: int) -> DataFrame:
+    """Each node's code and cells. A larger label gets more hyperplanes, and more tables to make up for them."""
     same_side = 1 - math.acos(threshold) / math.pi
 
     def encode(batches: Batches) -> Batches:
@@ -155,26 +163,67 @@ def _cells(nodes: DataFrame, threshold: float, miss_chance: float, cell_rows: in
     )
     sized = look_up(nodes, spaces, ["label", "dimension"], "inner").drop("fingerprint", "label", "copies")
     schema = "node long, space long, cells array<long>, signs binary, factor float, levels binary, step float"
-    codes = materialize(sized.mapInArrow(encode, schema), "codes")
-    members = with_sql(
+    return sized.mapInArrow(encode, schema)
+
+
+def _in_buckets(codes: DataFrame) -> DataFrame:
+    """Each code once for every table, with the ``bucket`` that its cell there stands for."""
+    return with_sql(
         codes.selectExpr("*", "posexplode(cells) AS (number, cell)"),
         bucket="xxhash64(space, number, cell)",
         earlier_cells="slice(cells, 1, number)",
     ).drop("space", "cells", "number", "cell")
-    crowded = aggregate(members, ["bucket"], blocks=f"ceil(count(*) / {2 * cell_rows})").where("blocks > 1")
-    blocks = "coalesce(blocks, 1)"
-    tiles = tiled(look_up(members, crowded, ["bucket"]), f"pmod(xxhash64(node), {blocks})", blocks)
-    return tiles.drop("bucket", "blocks")
+
+
+def _balls(codes: DataFrame, nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Each ``node`` that lies in a ball, with its ``n_links`` there and the ball's lowest node as ``root``.
+
+    A node of buckets that overflow a block tries one leader: a random member of the fullest of them.
+    """
+    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+
+    def near_their_leader(batches: Batches) -> Batches:
+        for rows in (batch[some] for batch in batches for some in chunks(batch["vector"], _NUMBERS_AT_ONCE)):
+            (own, offsets), (leading, _) = _units(rows["vector"]), _units(rows["leader_vector"])
+            cosines = np.add.reduceat(own * leading, offsets[:-1])
+            yield rows.select(["node", "copies", "leader"]).filter(cosines >= least_cosine)
+
+    members = _in_buckets(codes).select("node", "bucket")
+    buckets = aggregate(members, ["bucket"], size="count(*)", leader="min_by(node, xxhash64(node))")
+    crowded = look_up(members, buckets.where(f"size > {block_rows}"), ["bucket"], "inner")
+    followers = aggregate(crowded, ["node"], leader="max(struct(size, leader)).leader")
+    followers = followers.join(nodes.select("node", "copies", "vector"), "node")
+    pairs = look_up(followers, nodes.selectExpr("node AS leader", "vector AS leader_vector"), ["leader"], "inner")
+    near = materialize(pairs.mapInArrow(near_their_leader, "node long, copies long, leader long"), "near")
+    balls = aggregate(near, ["leader"], root="min(node)", size="sum(copies)")
+    return look_up(near, balls, ["leader"], "inner").selectExpr("node", "size - copies AS n_links", "root")
+
+
+def _tiles(codes: DataFrame, balls: DataFrame, block_rows: int) -> DataFrame:
+    """The codes in tiles, with one ``label`` for all members of a ball. A bucket of just one ball has none."""
+    members = _in_buckets(codes.join(balls.select("node", "root"), "node", "left"))
+    shares = aggregate(members, ["bucket", "root"], size="count(*)", in_ball="count(root)")
+    crowded = aggregate(
+        shares,
+        ["bucket"],
+        size="sum(size)",
+        largest="max(struct(in_ball, root)).root",
+        largest_blocks=f"greatest(1, ceil(max(in_ball) / {block_rows}))",
+        other_blocks=f"ceil((sum(size) - max(in_ball)) / {block_rows})",
+    ).where(f"size > {block_rows} OR other_blocks = 0")
+    placed = look_up(members, crowded, ["bucket"]).fillna(1, ["largest_blocks", "other_blocks"])
+    return tiled(with_sql(placed.where("other_blocks > 0"), label="coalesce(root, node)").drop("root", "size"))
 
 
 def _pairs_within_bounds(threshold: float, miss_chance: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Pairs:
-    """The pairs whose cosine may reach the threshold, each in the first cell that it shares."""
-    spreads = math.sqrt(-2 * math.log(miss_chance))
+    """The pairs, not of one ball, whose cosine may reach the threshold, each in the first cell that it shares."""
+    spreads, labels = math.sqrt(-2 * math.log(miss_chance)), rows["label"].to_numpy()
     for (start, end), left_end, right_start in zip(pairwise(bounds), *sides(rows, bounds)):
         estimate, spread = estimates(rows[start:left_end], rows[right_start:end], threshold)
         left, right = np.nonzero(estimate + spreads * spread >= threshold)
         right += right_start - start
-        left, right = left[left < right], right[left < right]
+        is_open = (left < right) & (labels[start + left] != labels[start + right])
+        left, right = left[is_open], right[is_open]
         for cells in rows["earlier_cells"][start:end].flatten().to_numpy().reshape(end - start, -1).T:
             apart = cells[left] != cells[right]
             left, right = left[apart], right[apart]
@@ -182,12 +231,17 @@ def _pairs_within_bounds(threshold: float, miss_chance: float, rows: pa.RecordBa
             yield start + left, start + right
 
 
-def _exact_links(threshold: float, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-    """For each linked row, how many vectors it is linked with here, and one ``root`` per group."""
-    values, offsets = list_parts(rows["vector"])
+def _units(vectors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The components of vectors of any lengths, each scaled to a unit vector, and their offsets."""
+    values, offsets = list_parts(vectors)
     units, row_of_value = values.to_numpy().astype(np.float64), owners(offsets)
     units /= np.maximum.reduceat(np.abs(units), offsets[:-1])[row_of_value]
-    units /= np.sqrt(np.add.reduceat(units**2, offsets[:-1]))[row_of_value]
+    return units / np.sqrt(np.add.reduceat(units**2, offsets[:-1]))[row_of_value], offsets
+
+
+def _exact_links(threshold: float, rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+    """For each linked row, how many vectors it is linked with here, and one ``root`` per group."""
+    units, offsets = _units(rows["vector"])
     copies, n_links, roots = rows["copies"].to_numpy(), np.zeros(rows.num_rows, np.int64), np.arange(rows.num_rows)
     for lefts, rights in pairs:
         # The rows of one tile lie side by side and have one length.

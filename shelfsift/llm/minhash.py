@@ -205,10 +205,7 @@ def _links_to_leaders(suspects: DataFrame, matches: int, shingle_words: int, per
 
 
 def _unsettled_lists(suspects: DataFrame, groups: DataFrame) -> DataFrame:
-    """The tiles of the lists whose members are not all in one group yet.
-
-    A list's largest group lies in its last blocks, which are not paired with each other.
-    """
+    """The tiles of the lists whose members are not all in one group yet."""
     labelled = suspects.selectExpr(
         "node", "node AS label", "n_shingles", "prefix", "transform(signature, key -> hash(key)) AS values"
     )
@@ -224,12 +221,8 @@ def _unsettled_lists(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     )
     rarer = f"transform(slice(prefix, 1, place), key -> CAST(key & {_COORDINATE_MASK} AS short))"
     members = with_sql(postings, rarer=rarer).drop("prefix", "place")
-    return tiled(
-        look_up(members, lists.where("other_blocks > 0"), ["bucket"], "inner"),
-        block="if(label = largest, other_blocks - 1 + pmod(xxhash64(node), largest_blocks),"
-        " pmod(xxhash64(node), other_blocks))",
-        partner_blocks="if(block < other_blocks, other_blocks - 1 + largest_blocks, other_blocks)",
-    ).select("tile", "is_left", "is_right", "node", "label", "n_shingles", "values", "rarer")
+    tiles = tiled(look_up(members, lists.where("other_blocks > 0"), ["bucket"], "inner"))
+    return tiles.select("tile", "is_left", "is_right", "node", "label", "n_shingles", "values", "rarer")
 
 
 def _colliding_pairs(matches: int, percent: int, rows: pa.RecordBatch, bounds: np.ndarray) -> Pairs:

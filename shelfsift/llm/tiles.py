@@ -21,12 +21,17 @@ from shelfsift.operators.rows import with_sql
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def tiled(members: DataFrame, block: str, partner_blocks: str) -> DataFrame:
-    """Each member of a ``bucket`` once for every ``tile`` that it takes part in.
+def tiled(members: DataFrame) -> DataFrame:
+    """Each ``node`` of a ``bucket`` once for every ``tile`` that it takes part in.
 
-    ``block`` is SQL for the member's block, which meets the blocks below ``partner_blocks``.
-    ``is_left`` and ``is_right`` tell its side of the tile; both hold where a block meets itself.
+    Nodes with the same ``label`` need not meet. Those of the bucket's ``largest`` label are dealt into
+    ``largest_blocks`` that are not paired with each other, and the rest into ``other_blocks``.
+    ``is_left`` and ``is_right`` tell a node's side of the tile; both hold where a block meets itself.
     """
+    block = """if(label = largest,
+        other_blocks - 1 + pmod(xxhash64(node), largest_blocks),
+        pmod(xxhash64(node), other_blocks))"""
+    partner_blocks = "if(block < other_blocks, other_blocks - 1 + largest_blocks, other_blocks)"
     paired = with_sql(members, block=block)
     paired = with_sql(paired, partner=f"explode(sequence(0L, CAST({partner_blocks} AS long) - 1))")
     return with_sql(
@@ -34,7 +39,7 @@ def tiled(members: DataFrame, block: str, partner_blocks: str) -> DataFrame:
         tile="xxhash64(bucket, least(block, partner), greatest(block, partner))",
         is_left="block <= partner",
         is_right="block >= partner",
-    ).drop("block", "partner")
+    ).drop("bucket", "block", "partner", "largest", "largest_blocks", "other_blocks")
 
 
 def sides(rows: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,12 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shelfsift.llm.binary_codes import encoded, estimates, near_duplicate_vectors, random_rotation
 from shelfsift.llm.queries import embedding_duplicates, sql_statement
+from shelfsift.llm.tiles import compare_in_tiles
 from tests.llm.corpora import by_sql, lowest_reachable, tuples, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -46,6 +49,8 @@ def test_crowds_chains_and_close_calls_equal_brute_force(spark):
     for _ in range(30):
         vectors.append(at_cosine(generator, vectors[-1], 0.985))
     vectors += [vectors[310]] * 60
+    vectors += [at_cosine(generator, vectors[200], generator.uniform(0.996, 1)) for _ in range(200)]
+    vectors += [at_cosine(generator, vectors[200], generator.uniform(0.97, 0.99)) for _ in range(60)]
     labels = np.array([int(number % 25 == 7) for number in range(len(vectors))])
 
     units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -55,6 +60,19 @@ def test_crowds_chains_and_close_calls_equal_brute_force(spark):
     assert found_in(spark, rows, cell_rows=24) == [(n, linked[n].sum(), lowest[n], lowest[n] == n) for n in lowest]
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark):
+    size = 30_000
+    vector = "transform(sequence(1, 16), n -> sin(n) + hash(id, n) / 1e11) AS embedding"
+    crowd = spark.range(size).selectExpr("id AS vec_id", vector)
+    with patch("shelfsift.llm.binary_codes.compare_in_tiles", side_effect=expect_no_tiles):
+        assert tuples(near_duplicate_vectors(crowd)) == [(n, size - 1, 0, n == 0) for n in range(size)]
+
+
+def expect_no_tiles(members, *others):
+    assert members.isEmpty()
+    return compare_in_tiles(members, *others)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
