@@ -34,6 +34,12 @@ def session_builder(app_name: str = "shelfsift") -> SparkSession.Builder:
         .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A job generates hundreds of classes. With room for all, and one class loader for the sessions
+        # that streams clone, each is compiled once and not in every batch or pass.
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        # Spark describes a plan to its listeners again after every stage, and the parsing plans are long.
+        .config("spark.sql.ui.explainMode", "simple")
     )
 
 
