@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.sql import case, let, literal
 from shelfsift.llm.json_schema import Schema, conforms
-from shelfsift.operators.rows import aggregate, union_all, with_sql
+from shelfsift.operators.rows import aggregate, look_up, union_all, with_sql
 from shelfsift.session import materialize
 
 # A tag without its end runs to the end of the turn.
@@ -28,6 +28,8 @@ _CALL, _RESULT = (literal(rf"(?s)<{tag}>(.*?)(?:</{tag}>|\z)") for tag in ("tool
 # The order of a conversation's messages. Text has level -1, and a call comes before any result of its level.
 MESSAGE_ORDER = ("turn", "level", "is_result", "position", "message")
 
+_TURNS_PER_STRETCH = 4096
+
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per text, call and result: ``conv_id``, the :data:`MESSAGE_ORDER` and its ``problems``.
@@ -128,10 +130,22 @@ def _field(value: str, name: str, data_type: str = "string") -> str:
 
 
 def _with_link(rows: DataFrame) -> DataFrame:
-    """The rows with the ``link`` they are joined on. One without an id gets a link that fits no other."""
-    keyed = with_sql(rows, stand_in="if(id IS NULL, xxhash64(turn, position, body, is_call), 0)")
-    nth = "row_number() OVER (PARTITION BY conv_id, id, stand_in ORDER BY turn, position, body)"
-    return with_sql(keyed, link=f"struct(conv_id, id, stand_in, {nth} AS nth)")
+    """The rows with the ``link`` they are joined on. One without an id gets a link that fits no other.
+
+    An endless conversation may use one id throughout, so its uses are numbered stretch by stretch.
+    """
+    keyed = with_sql(
+        rows,
+        stand_in="if(id IS NULL, xxhash64(turn, position, body, is_call), 0)",
+        stretch=f"turn div {_TURNS_PER_STRETCH}",
+    )
+    keys = ["conv_id", "id", "stand_in", "stretch"]
+    earlier = aggregate(keyed, keys, uses="count(*)").selectExpr(
+        *keys, "sum(uses) OVER (PARTITION BY conv_id, id, stand_in ORDER BY stretch) - uses AS earlier_uses"
+    )
+    placed = look_up(keyed, earlier.where("earlier_uses > 0"), keys)
+    within = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY turn, position, body)"
+    return with_sql(placed, link=f"struct(conv_id, id, stand_in, coalesce(earlier_uses, 0) + {within} AS nth)")
 
 
 def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:

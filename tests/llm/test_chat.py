@@ -46,6 +46,14 @@ def test_calls_are_linked_and_ordered_by_their_dependencies(spark):
     assert "ShuffledHashJoin" in plan_of(records) and "Python" not in plan_of(records)
 
 
+def test_an_id_used_throughout_a_long_conversation_is_answered_in_order(spark):
+    turns = range(0, 30_000, 30)
+    rows = [(1, turn, "assistant", call("a")) for turn in turns]
+    rows += [(1, turn + 5000, "tool", result("a", turn)) for turn in turns]
+    results = linked(spark, rows).where("is_result").collect()
+    assert sorted((row.turn, json.loads(row.message)["content"]) for row in results) == [(n, n) for n in turns]
+
+
 def test_equal_conversations_give_equal_json(spark):
     written = [
         '{"b": [1.50, {"y": null, "x": "\\u00e9"}], "a": 2}',
