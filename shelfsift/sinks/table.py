@@ -24,7 +24,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfsift.functions.sql import identifier
+from shelfsift.functions.sql import identifier, is_one_of
 from shelfsift.sources.tables import empty_table
 
 # The values of all partition columns, or of the leading ones.
@@ -86,6 +86,10 @@ class Table:
                 raise ValueError(f"{self.folder} was not written with {self.buckets} buckets")
         return partitions_of(self._with_bucket(rows), self.partition_by)
 
+    def falling_into(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """Those of the rows that belong in the given partitions, named by all their columns."""
+        return self._with_bucket(rows).where(is_one_of(self.partition_by, partitions)).drop(BUCKET)
+
     def replace(self, rows: DataFrame, partitions: Collection[Partition] = WHOLE_TABLE) -> DataFrame:
         """Put the rows in place of the table or some of its partitions, and read them back."""
         write = self.prepare(rows, partitions)

@@ -59,10 +59,10 @@ PARTITIONING = {
     "captured_addresses": RUN,  # fingerprints of what was captured
     "product_sketches": (),  # a sketch of the priced products per shop and night
     # The nightly stream
-    "base_products": _RETAILER,  # the product table as the stream found it
+    "base_products": _PRODUCTS,  # the product table as the stream found it
     "pages": RUN,  # parsed pages, without their bodies
-    "first_offers": _RETAILER,  # each product's first offer over all runs
-    "last_page_prices": _RETAILER,  # and its last price
+    "first_offers": _PRODUCTS,  # each product's first offer over all runs
+    "last_page_prices": _PRODUCTS,  # and its last price
     # The other streams
     "last_updates": _PRODUCTS,  # each product's last price update
     "new_products": _PRODUCTS,

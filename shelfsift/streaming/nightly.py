@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,11 +19,27 @@ from shelfsift.plans.products import overlong_offers
 from shelfsift.schemas import PRODUCT_KEY, RUN
 from shelfsift.session import materialize, run_together
 from shelfsift.shops import SHOPS, Shop
-from shelfsift.sinks.table import WHOLE_TABLE, Partition, partitions_of
+from shelfsift.sinks.table import Partition, PreparedWrite, Table, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.streaming.landing import catch_up
 
 
+@dataclass(frozen=True)
+class _Revision:
+    """A table of winners, and the unpublished ``write`` of the ``buckets`` in which one has changed."""
+
+    table: Table
+    buckets: frozenset[Partition] = frozenset()
+    write: PreparedWrite | None = None
+
+    def read(self, buckets: Set[Partition]) -> DataFrame | None:
+        """The revised rows of some buckets, the changed ones among them. None if there are no winners yet."""
+        parts = [self.write.read()] if self.write else []
+        if self.table.exists():
+            parts.append(self.table.read(buckets - self.buckets))
+        return union_all(parts) if parts else None
+
+
 @dataclass(frozen=True)
 class _Winners:
     """A ``table`` with each product's chosen row among the eligible ones of all runs in ``history``."""
@@ -33,21 +49,25 @@ class _Winners:
     eligible: Callable[[DataFrame], DataFrame]
     choose: Callable[[DataFrame], DataFrame]
 
-    def update(self, warehouse: Warehouse, runs: list[Partition], rows: DataFrame) -> None:
-        """Take in that some runs now consist of these rows.
+    def revised(self, warehouse: Warehouse, runs: list[Partition], rows: DataFrame) -> _Revision:
+        """The winners now that some runs consist of these rows.
 
         The other runs are represented by the stored winners. They are only read again for products
         whose winner has been withdrawn, so a night's work does not grow with the nights before it.
         """
         retailers, has_changed = {run[:1] for run in runs}, is_one_of(RUN, runs)
-        fresh = self.eligible(rows)
-        stored = warehouse[self.table].read_or(fresh.limit(0), retailers)
+        table, fresh = warehouse[self.table], self.eligible(rows)
+        stored = table.read_or(fresh.limit(0), retailers)
         contenders = [fresh, stored.where(f"NOT {has_changed}")]
         withdrawn = stored.where(has_changed).join(fresh, [*PRODUCT_KEY, "response_id", "pos"], "left_anti")
         if warehouse[self.history].exists() and not withdrawn.isEmpty():
             others = self.eligible(warehouse[self.history].read(retailers).where(f"NOT {has_changed}"))
             contenders.append(others.join(withdrawn, list(PRODUCT_KEY), "left_semi"))
-        warehouse[self.table].replace(self.choose(union_all(contenders)), retailers)
+        winners = materialize(self.choose(union_all(contenders)), self.table)
+        differences = winners.unionByName(stored).groupBy(*winners.columns).count().where("count = 1")
+        changed = warehouse["products"].touched_by(differences)
+        write = table.prepare(table.falling_into(winners, changed), changed) if changed else None
+        return _Revision(table, frozenset(changed), write)
 
 
 _FIRST_OFFERS = _Winners(
@@ -75,7 +95,8 @@ class NightlyRefresh:
 
     A body is parsed once, when it lands. The parsed pages are kept per run, and the runs that a
     batch adds to are evaluated again from them. So an offer waits until its product page arrives,
-    gains its categories from a late menu, and gives way to an earlier capture that lands late.
+    gains its categories from a late menu, and gives way to an earlier capture that lands late. Of the
+    product table, only the buckets in which a first offer or last price has changed are read and rewritten.
     """
 
     settings: DataFrame
@@ -87,11 +108,11 @@ class NightlyRefresh:
 
     def run(self, responses: DataFrame) -> DataFrame:
         """Take in what has landed since the last start, and return the product table."""
-        base = self.warehouse["base_products"]
-        if not base.exists():
-            base.append(self.warehouse["products"].read_or(self.initial_products))
+        base = self.warehouse["products"].read_or(self.initial_products)
+        lacking = [name for name in ("base_products", "products") if not self.warehouse[name].exists()]
+        self.warehouse.append(dict.fromkeys(lacking, base))
         catch_up(responses, self.warehouse, "nightly", condense=self._parse, merge=self._merge)
-        return self.warehouse["products"].read_or(self.initial_products)
+        return self.warehouse["products"].read()
 
     def _parse(self, batch: DataFrame) -> DataFrame:
         return parse_pages(batch, self.shops, PARTS[FULL])
@@ -106,41 +127,44 @@ class NightlyRefresh:
             lambda: materialize(with_settings(first_capture(captures), self.settings), "pages"),
             lambda: partitions_of(captures, ["run_mode", *RUN]),
         )
-        run_together(
+        _, offers, prices = run_together(
             self.warehouse.spark,
             # A repeated batch appends its pages again; choosing the first capture undoes that.
             lambda: self.warehouse["pages"].append(landed),
             lambda: self._load_offers(pages, [run[1:] for run in modes if run[0] == FULL]),
             lambda: self._load_prices(pages, [run[1:] for run in modes if run[0] == PRICES]),
         )
-        self._rebuild_products({run[:1] for run in runs})
+        self._rebuild_products(offers, prices)
+        # The winners come last, so that a repeated batch finds every bucket that it has still to rebuild.
+        for write in filter(None, [offers.write, prices.write]):
+            write.publish()
 
-    def _load_offers(self, pages: DataFrame, runs: list[Partition]) -> None:
-        if runs:
-            tables = offer_tables(pages, self.shops, self.warehouse, self.image_directory)
-            self._publish({"overlong_offers": overlong_offers(tables["offers"]), **tables}, runs, _FIRST_OFFERS)
+    def _load_offers(self, pages: DataFrame, runs: list[Partition]) -> _Revision:
+        if not runs:
+            return _Revision(self.warehouse[_FIRST_OFFERS.table])
+        tables = offer_tables(pages, self.shops, self.warehouse, self.image_directory)
+        return self._publish({"overlong_offers": overlong_offers(tables["offers"]), **tables}, runs, _FIRST_OFFERS)
 
-    def _load_prices(self, pages: DataFrame, runs: list[Partition]) -> None:
-        if runs:
-            self._publish(price_tables(pages, self.shops, self.warehouse), runs, _LAST_PRICES)
+    def _load_prices(self, pages: DataFrame, runs: list[Partition]) -> _Revision:
+        if not runs:
+            return _Revision(self.warehouse[_LAST_PRICES.table])
+        return self._publish(price_tables(pages, self.shops, self.warehouse), runs, _LAST_PRICES)
 
-    def _publish(self, tables: dict[str, DataFrame], runs: list[Partition], winners: _Winners) -> None:
-        run_together(
+    def _publish(self, tables: dict[str, DataFrame], runs: list[Partition], winners: _Winners) -> _Revision:
+        _, revision = run_together(
             self.warehouse.spark,
             lambda: self.warehouse.replace(tables, runs),
-            lambda: winners.update(self.warehouse, runs, tables[winners.history]),
+            lambda: winners.revised(self.warehouse, runs, tables[winners.history]),
         )
+        return revision
 
-    def _rebuild_products(self, retailers: set[Partition]) -> None:
-        target = self.warehouse["products"]
-        offers, prices = self.warehouse[_FIRST_OFFERS.table], self.warehouse[_LAST_PRICES.table]
-        touched = retailers if target.exists() else WHOLE_TABLE
+    def _rebuild_products(self, offers: _Revision, prices: _Revision) -> None:
+        target, touched = self.warehouse["products"], offers.buckets | prices.buckets
+        if not touched:
+            return
         rows = self.warehouse["base_products"].read(touched)
-        if offers.exists():
-            new = products.as_products(offers.read(touched), "fetched_at", self.load_time)
-            rows = products.insert_new(rows, new)
-        if prices.exists():
-            rows = products.apply_updates(rows, prices.read(touched), "fetched_at", self.load_time)
-        if target.exists():
-            rows = products.with_earlier_dates(rows, target.read(touched), self.load_time)
-        target.replace(rows, touched)
+        if (first_offers := offers.read(touched)) is not None:
+            rows = products.insert_new(rows, products.as_products(first_offers, "fetched_at", self.load_time))
+        if (last_prices := prices.read(touched)) is not None:
+            rows = products.apply_updates(rows, last_prices, "fetched_at", self.load_time)
+        target.replace(products.with_earlier_dates(rows, target.read(touched), self.load_time), touched)

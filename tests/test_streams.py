@@ -100,6 +100,17 @@ def test_nightly_refresh_holds_offers_and_withdraws_them(spark, warehouse, land)
     assert warehouse["rejects"].read().where("reject_reason = 'bad_price'").count() == 1
 
 
+def test_one_landed_page_rewrites_only_the_bucket_of_its_product(spark, warehouse, land):
+    stored = [{"retailer": "tagshop", "url": f"https://t.example/{number}"} for number in range(2000)]
+    before = set(warehouse["products"].replace(frame(spark, "products", stored)).inputFiles())
+    job = NightlyRefresh(None, frame(spark, "products", []), warehouse, LOAD_TIME, shops=[TAGSHOP])
+    table = job.run(land("responses", run(10, 100, 5)))
+    after = set(table.inputFiles())
+    assert (table.count(), len(after), len(after - before)) == (2001, warehouse.buckets, 1)
+    # A later offer of the same product changes nothing.
+    assert set(job.run(land("responses", run(11, 200, 6))).inputFiles()) == after
+
+
 def test_price_refresh(spark, odd, warehouse, shuffled):
     updates, products = shuffled("price_updates"), read_table(spark, odd.folder, "products")
     table = run_with_stops(
