@@ -33,14 +33,21 @@ _ENDED_BY = {
 }
 
 # Words in a class, id or role that mark adverts, and those that mark any part around an article.
-_ADVERT_NAMES = set("ad ads advert advertisement advertising adverts sponsored".split())
+_ADVERT_NAMES = set("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
 _FURNITURE_NAMES = _ADVERT_NAMES | set(
-    "alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie"
-    " cookiebar cookies dialog footer header mainmenu masthead menu menubar modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies reply search share sidebar sidenav social sponsor"
-    " submenu subscribe toolbar topbar topnav widget".split()
+    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo"
+    " cookie cookiebar cookies dialog footer gdpr header login mainmenu masthead menu menubar modal nav navbar"
+    " navigation newsletter notice pagination paywall popup promo recommended related replies reply respond search"
+    " share sharing sidebar sidenav signup social sponsor submenu subscribe toolbar topbar topnav trending"
+    " widget".split()
 )
 
+# Words that tell an article's header from the site's, as in 'entry-header'.
+_ARTICLE_NAMES = set("article entry post story".split())
+
+# Classes such as 'has-sidebar' or 'tag-social' say what an element has or is about, not what it is.
+_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -121,12 +128,28 @@ def content_blocks(html: str) -> list[Block]:
     return [block for block in parser.blocks if not block.furniture or block.furniture.is_wrapper]
 
 
-def _names(attributes: dict[str, str]) -> set[str]:
-    """The words of an element's role, class and id, without the numbers that tell 'ad1' from 'ad2'."""
-    named = " ".join(attributes.get(key, "") for key in ("role", "class", "id"))
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words of an element's role, class and id, without the numbers that tell 'ad1' from 'ad2'.
+
+    A heading's id of three words or more is an anchor made of its text, and names nothing.
+    """
+    if not attributes:
+        return set()
+    role, classes, anchor = (attributes.get(key, "") for key in ("role", "class", "id"))
+    if tag in _HEADINGS and len(_NAME_PARTS.findall(anchor)) > 2:
+        anchor = ""
+    named = f"{role} {_DESCRIBING_CLASS.sub('', classes)} {anchor}"
     return {part.lower().rstrip(digits) for part in _NAME_PARTS.findall(named)}
 
 
+def _is_furniture(tag: str, names: set[str], prominence: int) -> bool:
+    """Whether tag or names set a block element apart. The header of an article or main part belongs to it."""
+    marks = _FURNITURE_NAMES & names | _FURNITURE & {tag}
+    if prominence == 2 or (prominence == 1 and "site" not in names) or names & _ARTICLE_NAMES:
+        marks.discard("header")
+    return bool(marks) and tag not in ("html", "body", "main")
+
+
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -160,7 +183,7 @@ class _BlockParser(HTMLParser):
         hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         if attributes and tag not in _BLOCKS and not hides:
             # Within a line only adverts go: a 'comment' or 'notice' there is a part of the sentence.
-            hides = not _ADVERT_NAMES.isdisjoint(_names(attributes))
+            hides = not _ADVERT_NAMES.isdisjoint(_names(tag, attributes))
         self._open.append((tag, hides))
         self._open_counts[tag] += 1
         self._hiding += hides
@@ -178,12 +201,10 @@ class _BlockParser(HTMLParser):
             self._has_article = prominence == 2 and (not furniture or furniture.is_article)
             if furniture and (prominence == 2 or not self._open_counts["header"]):
                 furniture.holds_headline = True
-        if tag not in ("html", "body", "main"):
-            marks = _FURNITURE_NAMES & _names(attributes) | _FURNITURE & {tag}
-            # An article's own header holds its headline.
-            if marks - ({"header"} if prominence == 2 else set()):
-                furniture = Furniture(furniture, is_article=tag == "article" and not marks & _ADVERT_NAMES)
-                self.furniture.append(furniture)
+        names = _names(tag, attributes)
+        if _is_furniture(tag, names, prominence):
+            furniture = Furniture(furniture, is_article=tag == "article" and not names & _ADVERT_NAMES)
+            self.furniture.append(furniture)
         self._elements_seen += 1
         self._elements.append(_Element(tag, self._elements_seen, outer.number, prominence, furniture, len(self.blocks)))
 

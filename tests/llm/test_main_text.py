@@ -51,6 +51,32 @@ CASES = {
         f"<article class=related><h1>Drought</h1></article>",
         ["Flood", ONE],
     ),
+    "the header of the main part": (
+        f"{FURNITURE}<main><header><h1>Flood</h1></header><p>{ONE}</main>",
+        ["Flood", ONE],
+    ),
+    "a site's header within the main part": (
+        f"<main><header class=site-header><p>Made Up News</header><h1>Flood</h1><p>{ONE}</main>",
+        ["Flood", ONE],
+    ),
+    "the header of a post": (
+        f"{FURNITURE}<div><header class=entry-header><h1>Flood</h1></header><div><p>{ONE}</div></div>",
+        ["Flood", ONE],
+    ),
+    "classes that tell a topic or a state": (
+        f"<div class='page no-sidebar'><article class='tag-social category-search has-comments'><h2>Flood</h2>"
+        f"<p>{ONE}</article><div class='comments has-replies'><p>{TWO}<p>{TWO}</div></div>",
+        ["Flood", ONE],
+    ),
+    "prompts and embedded threads": (
+        f"<article><p>{ONE}<div class=paywall><p>{TWO}</div><div class=gdpr><p>{TWO}</div>"
+        f"<div id=respond><p>{TWO}</div><div role=alertdialog><p>{TWO}</div></article>",
+        [ONE],
+    ),
+    "a section named after its heading": (
+        f"<article><p>{ONE}<h2 id=the-search-goes-on>The search goes on</h2><p>{TWO}</article>",
+        [ONE, "The search goes on", TWO],
+    ),
     "a linked headline": (f"<article><h1><a href=/flood>Flood</a></h1><p>{ONE}{LINKS}</article>", ["Flood", ONE]),
     "numbered and inline adverts": (
         f"<article><p>{ONE} <span class=inlineAd>Buy</span><div id=ad2>{TWO}</div><ins class=ads>Buy</ins>"
