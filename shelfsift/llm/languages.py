@@ -125,13 +125,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """A model learnt from at most ``examples_per_language`` texts of each language, drawn by id.
 
-    Rows without a language or a letter teach nothing. Each contest is trained in a task of its own.
-    Its weights take 32 KB, and labels that would need more than ``most_contests`` raise ``ValueError``.
+    Rows without a language or a letter teach nothing, and those without an id are drawn by their text.
+    Each contest is trained in a task of its own. Its weights take 32 KB, and labels that would need more
+    than ``most_contests`` raise ``ValueError``.
     """
+    draw = F.when(named(id_column).isNotNull(), F.xxhash64(named(id_column))).otherwise(F.xxhash64(named(text_column)))
     texts = labelled.select(
         named(language_column).cast("string").alias("lang"),
         text_of(text_column).alias("text"),
-        (F.xxhash64(named(id_column)) / float(2**64) + 0.5).alias("lot"),
+        (draw / float(2**64) + 0.5).alias("lot"),
     ).where("lang IS NOT NULL")
     sizes = texts.groupBy("lang").count().take(most_contests + 2)
     too_many = ValueError(f"The labels need over {most_contests} contests; group them into families")

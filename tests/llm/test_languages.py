@@ -65,6 +65,13 @@ def test_odd_rows(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def test_rows_without_ids_teach_too(spark):
+    nameless = labelled(spark, ["ru", "xx"]).selectExpr("CAST(NULL AS long) AS doc_id", "text", "lang")
+    model = fit_language_model(nameless, examples_per_language=5)
+    texts = pa.array([made_up_text("ru", 1000), made_up_text("xx", 1000)])
+    assert model.predict(texts).field("lang_pred").to_pylist() == ["ru", "xx"]
+
+
 def test_one_language_or_none(spark):
     text = pa.array(["any text"])
     assert fit_language_model(labelled(spark, ["da"])).predict(text).to_pylist() == [{"lang_pred": "da", "score": 1}]
