@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import warnings
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -50,6 +51,10 @@ _SEED_TABLES, _SEED_GROUP = 16, 512
 _ENTRY_SAMPLE, _ENTRIES = 256, 4
 
 _NUMBERS_AT_ONCE = 1 << 20
+_OFFERS_AT_ONCE = 1 << 18
+
+# The owner, the node and the score of each of some offers.
+_Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @stepwise
@@ -109,10 +114,11 @@ def build_graph(vectors: DataFrame, *, degree: int = 32, settled_share: float =
     code = computed_in_chunks(F.col("vector"), _encoded, "binary", _NUMBERS_AT_ONCE)
     nodes = materialize(distinct.select("owner", "fingerprint", code.alias("code")), "nodes")
     empty_lists = nodes.selectExpr("owner", "code")
-    lists = _merged(empty_lists, _offers_in_groups(_seed_groups(empty_lists, degree)), degree)
+    lists = _merged(empty_lists, _offers_in_groups(_seed_groups(empty_lists, degree), degree), degree)
     while True:
         members = lists.selectExpr("owner", "code", f"{_score_to_beat(degree)} AS to_beat", f"{degree} AS most")
-        lists = _merged(lists, _offers_in_groups(_neighbourhoods(lists, degree).join(members, "owner")), degree)
+        offers = _offers_in_groups(_neighbourhoods(lists, degree).join(members, "owner"), degree)
+        lists = _merged(lists, offers, degree)
         if _fresh_share(lists) <= settled_share:
             break
     members = _neighbourhoods(lists, degree).join(empty_lists, "owner").select("hub", "owner", "code")
@@ -234,15 +240,14 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
     return links.selectExpr("hub AS owner", "owner AS hub", "is_fresh").unionByName(inward)
 
 
-def _offers_in_groups(members: DataFrame) -> DataFrame:
+def _offers_in_groups(members: DataFrame, degree: int) -> DataFrame:
     """For each member of each group, the best others of the group that beat its list."""
 
-    def compare(batches: Batches) -> Batches:
+    def compare(batches: Batches) -> Iterator[_Offers]:
         for rows, bounds in map(_distinct_members, whole_groups(batches, "hub")):
             units, lengths = _decoded(unpacked_rows(rows["code"], np.uint16))
-            to_beat, most = rows["to_beat"].to_numpy(), rows["most"].to_numpy()
+            ids, to_beat, most = (rows[name].to_numpy() for name in ("owner", "to_beat", "most"))
             is_fresh = rows["is_fresh"].to_numpy(zero_copy_only=False)
-            offers = []
             for start, end in pairwise(bounds.tolist()):
                 group = slice(start, end)
                 scores = units[group] @ units[group].T * lengths[group]
@@ -253,11 +258,42 @@ def _offers_in_groups(members: DataFrame) -> DataFrame:
                     worse = np.argpartition(scores, -most[start], axis=1)[:, : -most[start]]
                     np.put_along_axis(is_offer, worse, False, axis=1)
                 takers, others = np.nonzero(is_offer)
-                offers.append((start + takers, start + others, scores[takers, others]))
-            takers, others, scores = map(np.concatenate, zip(*offers))
-            yield _offer_rows(rows["owner"], takers, rows["owner"].take(others), scores)
+                yield ids[group][takers], ids[group][others], scores[takers, others]
+
+    groups = sorted_groups(members, "hub", "owner", "is_fresh")
+    return groups.mapInArrow(lambda batches: pooled_offers(compare(batches), degree), _OFFERS)
+
+
+def pooled_offers(offers: Iterable[_Offers], size: int) -> Batches:
+    """A task's offers as one row per owner and pool, with only the ``size`` best distinct nodes.
+
+    A long vector is in most lists, and so gets offers from most groups. Pooling them before the
+    shuffle keeps it from being a hot key, and loses nothing that could enter its list.
+    """
+
+    def rows_of(pool: list[_Offers]) -> pa.RecordBatch:
+        takers, nodes, scores = map(np.concatenate, zip(*pool))
+        best = _best_distinct(takers, nodes, scores, size)
+        return _offer_rows(takers[best], nodes[best], scores[best])
+
+    pool, held = [], 0
+    for some in (some for some in offers if len(some[0])):
+        pool.append(some)
+        held += len(some[0])
+        if held >= _OFFERS_AT_ONCE:
+            yield rows_of(pool)
+            pool, held = [], 0
+    if pool:
+        yield rows_of(pool)
+
 
-    return sorted_groups(members, "hub", "owner", "is_fresh").mapInArrow(compare, _OFFERS)
+def _best_distinct(takers: np.ndarray, nodes: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
+    """The places of each taker's ``size`` best nodes, by taker and best first. A node counts where it first stands."""
+    order = np.lexsort((nodes, takers))
+    distinct = order[run_bounds(takers[order], nodes[order])[:-1]]
+    ranked = distinct[np.lexsort((-scores[distinct], takers[distinct]))]
+    bounds = run_bounds(takers[ranked])
+    return ranked[np.arange(len(ranked)) - bounds[owners(bounds)] < size]
 
 
 def _distinct_members(groups: tuple[pa.RecordBatch, np.ndarray]) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -267,9 +303,9 @@ def _distinct_members(groups: tuple[pa.RecordBatch, np.ndarray]) -> tuple[pa.Rec
     return rows.take(firsts[:-1]), np.searchsorted(firsts, bounds)
 
 
-def _offer_rows(ids: pa.Array, takers: np.ndarray, nodes: pa.Array, scores: np.ndarray) -> pa.RecordBatch:
+def _offer_rows(takers: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     bounds = run_bounds(takers)
-    columns = [ids.take(takers[bounds[:-1]]), list_column(bounds, nodes), list_column(bounds, scores)]
+    columns = [pa.array(takers[bounds[:-1]]), list_column(bounds, nodes), list_column(bounds, scores)]
     return pa.record_batch(columns, ["owner", "nodes", "scores"])
 
 
@@ -282,12 +318,8 @@ def _merged(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
             nodes, scores, row_numbers = nodes.to_numpy(), rows["scores"].flatten().to_numpy(), owners(offsets)
             groups = owners(bounds)[row_numbers]
             # An owner's own list is its first row, so a node that it has already stays as it is.
-            order = np.lexsort((nodes, groups))
-            distinct = order[run_bounds(groups[order], nodes[order])[:-1]]
-            ranked = distinct[np.lexsort((-scores[distinct], groups[distinct]))]
-            counts = np.bincount(groups[ranked], minlength=len(bounds) - 1)
-            best = ranked[np.arange(len(ranked)) - offsets_of(counts)[groups[ranked]] < size]
-            kept = offsets_of(np.minimum(counts, size))
+            best = _best_distinct(groups, nodes, scores, size)
+            kept = offsets_of(np.bincount(groups[best], minlength=len(bounds) - 1))
             yield pa.record_batch(
                 {
                     "owner": rows["owner"].take(bounds[:-1]),
@@ -341,4 +373,4 @@ def _offers_from_visits(batches: Batches) -> Batches:
         visits = owners(offsets)
         scores = np.einsum("ij,ij->i", units, _decoded(own_codes)[0][visits]) * lengths
         better = np.flatnonzero(scores > rows["to_beat"].to_numpy()[visits])
-        yield _offer_rows(rows["owner"], visits[better], neighbours.take(better), scores[better])
+        yield _offer_rows(rows["owner"].to_numpy()[visits[better]], neighbours.to_numpy()[better], scores[better])

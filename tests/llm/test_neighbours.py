@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shelfsift.llm.neighbours import measured_recall, nearest_neighbours
+from shelfsift.llm.neighbours import measured_recall, nearest_neighbours, pooled_offers
 from shelfsift.llm.queries import embedding_neighbours
 from tests.llm.corpora import table, tuples, with_clashing_columns
 
@@ -38,6 +38,13 @@ def test_recall_with_unequal_lengths_a_crowd_and_copies(spark):
     assert recall_of(tuples(found), matrix, range(0, len(matrix), 30), 10) >= 0.93
 
 
+def test_a_node_in_every_group_gets_one_row_of_its_best_offers():
+    groups = ((np.array([7, 7, n]), np.array([n, 3, 7]), np.array([n, 1e6, 1.0])) for n in range(100, 5000))
+    rows = [row for batch in pooled_offers(groups, 3) for row in batch.to_pylist()]
+    assert rows[0] == {"owner": 7, "nodes": [3, 4999, 4998], "scores": [1e6, 4999, 4998]}
+    assert rows[1:] == [{"owner": n, "nodes": [7], "scores": [1]} for n in range(100, 5000)]
+
+
 def test_odd_rows_ties_and_outside_queries(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0, 0.0]), (None, [9.0, 9.0])]
