@@ -2,13 +2,14 @@
 
 from shelfsift.plans.crawl import CrawlResult, run_crawl, run_frontier
 from shelfsift.plans.listings import run_one_listing, run_url_list
-from shelfsift.session import session_builder
+from shelfsift.session import local_session_builder, session_builder
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_responses, read_table
 
 __all__ = [
     "CrawlResult",
     "Warehouse",
+    "local_session_builder",
     "read_responses",
     "read_table",
     "run_crawl",

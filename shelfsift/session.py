@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Parsing makes many short-lived strings. A young generation of fixed size reuses the same memory for them,
+# and huge pages, where the system has them, save most page faults, which are dear in a virtual machine.
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 # The folders that materialize() has made within the innermost temporary_scratch() block.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
@@ -33,6 +37,8 @@ def session_builder(app_name: str = "shelfsift") -> SparkSession.Builder:
         # Parsing costs far more than opening a file or starting a task, so small shares are worth a task.
         .config("spark.sql.files.openCostInBytes", "256k")
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
+        # Every sort and hash table starts by clearing one page, which would be up to 64 MB however few its rows.
+        .config("spark.buffer.pageSize", "4m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A job generates hundreds of classes. With room for all, and one class loader for the sessions
         # that streams clone, each is compiled once and not in every batch or pass.
@@ -43,6 +49,18 @@ def session_builder(app_name: str = "shelfsift") -> SparkSession.Builder:
     )
 
 
+def local_session_builder(
+    app_name: str = "shelfsift", cores: int | str = "*", memory: str = "4g"
+) -> SparkSession.Builder:
+    """:func:`session_builder` for one machine, in a process that has not started Spark yet."""
+    return (
+        session_builder(app_name)
+        .master(f"local[{cores}]")
+        .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
+    )
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the shared folder that ``spark.checkpoint.dir`` names.
 

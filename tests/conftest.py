@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from shelfsift import Warehouse, session_builder
+from shelfsift import Warehouse, local_session_builder
 from tests import odd_tables
 from tests.expected import Expected
 from tests.rows import write_tables
@@ -11,9 +11,7 @@ from tests.rows import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        session_builder("shelfsift-tests")
-        .master("local[*]")
-        .config("spark.driver.memory", "4g")
+        local_session_builder("shelfsift-tests", memory="6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
