@@ -30,14 +30,15 @@ def stepwise[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     @wraps(operator)
     def run(rows: DataFrame, /, *args, **options) -> DataFrame:
         spark, outside = rows.sparkSession, copy_context()
-        with _settings(spark, _STEPWISE_SETTINGS), temporary_scratch(spark):
+        with session_settings(spark, _STEPWISE_SETTINGS), temporary_scratch(spark):
             return outside.run(materialize, operator(rows, *args, **options), operator.__name__.strip("_"))
 
     return run
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Give the session these settings until the block ends."""
     before = {key: spark.conf.get(key) for key in settings}
     try:
         for key, value in settings.items():

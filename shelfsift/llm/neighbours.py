@@ -36,7 +36,7 @@ from shelfsift.llm.batches import (
     unpacked_rows,
     whole_groups,
 )
-from shelfsift.llm.frames import computed_in_chunks, sorted_groups, stepwise
+from shelfsift.llm.frames import computed_in_chunks, session_settings, sorted_groups, stepwise
 from shelfsift.llm.vectors import FINGERPRINT, IS_USABLE, directions, hyperplane_cells, ids_and_vectors, matrix_of
 from shelfsift.operators.rows import aggregate, look_up, union_all, with_sql
 from shelfsift.session import materialize
@@ -53,6 +53,9 @@ _ENTRY_SAMPLE, _ENTRIES = 256, 4
 _NUMBERS_AT_ONCE = 1 << 20
 _OFFERS_AT_ONCE = 1 << 18
 
+# A visit carries the codes of all a node's neighbours, and a batch is held several times over on its way.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # The owner, the node and the score of each of some offers.
 _Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -147,7 +150,8 @@ def search_graph(
             "inline(arrays_zip(nodes, fresh)) AS (node, is_fresh)",
         )
         visits = visits.where("is_fresh").join(graph.select("node", "neighbours", "codes"), "node")
-        lists = _merged(lists, visits.mapInArrow(_offers_from_visits, _OFFERS), beam)
+        with session_settings(graph.sparkSession, _SMALL_BATCHES):
+            lists = _merged(lists, visits.mapInArrow(_offers_from_visits, _OFFERS), beam)
 
     # Of equal vectors only the lowest ids can be among the nearest; one of them may be the query.
     place = F.row_number().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
