@@ -7,12 +7,13 @@ offer each other their places. The search joins all queries with the graph at on
 Both keep one bounded *list* per owner: its ``code``, the best ``nodes`` so far with their ``scores``,
 and which of them are ``fresh`` from the last step. A code is a vector's length, followed by its
 direction in half precision. Neither the graph nor the queries are ever held in one place.
+
+Queries that the graph or the codes cannot answer well are compared with all rows, tile by tile.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -53,6 +54,12 @@ _ENTRY_SAMPLE, _ENTRIES = 256, 4
 _NUMBERS_AT_ONCE = 1 << 20
 _OFFERS_AT_ONCE = 1 << 18
 
+# Half precision can shift the gap between two scores by this share of the nodes' length.
+_ROUNDING = 2.0**-9
+
+# A tile of the exact search holds about so many queries, and as many rows.
+_TILE_SIDE = 2048
+
 # A visit carries the codes of all a node's neighbours, and a batch is held several times over on its way.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
@@ -78,7 +85,8 @@ def nearest_neighbours(
     The score is the inner product of the original vectors in double precision; ties go to the lower
     id. The row with the query's own id is no candidate. Recall is measured against brute force on up
     to ``probes`` queries, and the beam is doubled until it reaches ``least_recall``. If that stops
-    helping, a warning says so.
+    helping, all queries are answered exactly, at a cost of queries times rows. So is, in any case, a
+    query whose best candidates are too alike for half precision to rank.
 
     Vectors that are null, zero or have a null or non-finite component take no part, nor do those
     whose length is not the most common one, nor rows without an id. Of rows that share an id, that
@@ -98,8 +106,7 @@ def nearest_neighbours(
         if recall >= least_recall:
             return found
         if recall <= recall_before:
-            warnings.warn(f"Recall stays at {recall:.3f}; the graph needs a higher degree", stacklevel=3)
-            return found
+            return exact_neighbours(vectors, queries, k=k)
         beam, recall_before = 2 * beam, recall
 
 
@@ -153,6 +160,74 @@ def search_graph(
         with session_settings(graph.sparkSession, _SMALL_BATCHES):
             lists = _merged(lists, visits.mapInArrow(_offers_from_visits, _OFFERS), beam)
 
+    tied = materialize(queries.join(_tied_queries(lists, vectors, k, beam), "vec_id", "left_semi"), "tied")
+    if tied.isEmpty():
+        return _best_in_lists(lists, vectors, queries, k)
+    clear = queries.join(tied, "vec_id", "left_anti")
+    return _best_in_lists(lists, vectors, clear, k).unionByName(exact_neighbours(vectors, tied, k=k))
+
+
+def exact_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int) -> DataFrame:
+    """What :func:`search_graph` returns, but from comparing every query with every vector.
+
+    Both are split into blocks of bounded size, and each pair of blocks meets in a tile of its own.
+    """
+    across, down = (max(math.ceil(rows.count() / _TILE_SIDE), 1) for rows in (vectors, queries))
+
+    def in_tiles(rows: DataFrame, blocks: int, other_blocks: int, is_query: bool) -> DataFrame:
+        own, other = f"pmod(xxhash64(vec_id), {blocks})", f"explode(sequence(0L, {other_blocks - 1}))"
+        x, y = (other, own) if is_query else (own, other)
+        placed = rows.selectExpr("vec_id", "vector", f"{x} AS x", f"{y} AS y")
+        return placed.selectExpr(f"y * {across} + x AS tile", f"{is_query} AS is_query", "vec_id", "vector")
+
+    members = in_tiles(vectors, across, down, False).unionByName(in_tiles(queries, down, across, True))
+    tiles = sorted_groups(members, "tile", "is_query")
+    offers = tiles.mapInArrow(lambda batches: pooled_offers(_offers_in_tiles(batches, k + 1), k + 1), _OFFERS)
+    return _ranked(offers.selectExpr("owner AS query_id", "inline(arrays_zip(nodes, scores)) AS (vec_id, score)"), k)
+
+
+def _offers_in_tiles(batches: Batches, size: int) -> Iterator[_Offers]:
+    """For each query of each tile, all rows that may be among its ``size`` best, with their exact scores."""
+    for rows, bounds in whole_groups(batches, "tile"):
+        ids, matrix = rows["vec_id"].to_numpy(), matrix_of(rows["vector"])
+        is_query = rows["is_query"].to_numpy(zero_copy_only=False)
+        for start, end in pairwise(bounds.tolist()):
+            middle = end - is_query[start:end].sum()
+            if middle == start:
+                continue
+            step = math.ceil(_NUMBERS_AT_ONCE / (middle - start))
+            for first in range(middle, end, step):
+                takers, others, scores = _best_pairs(matrix[first:end][:step], matrix[start:middle], size)
+                yield ids[first + takers], ids[start + others], scores
+
+
+def _best_pairs(queries: np.ndarray, rows: np.ndarray, size: int) -> _Offers:
+    """The places and scores of the pairs that may be among a query's ``size`` best.
+
+    A matrix product adds in any order, so it only rules pairs out. The others are added up from left
+    to right, as Spark does, so that equal vectors tie wherever they lie.
+    """
+    rough = queries @ rows.T
+    error = np.outer(np.abs(queries).sum(axis=1), np.abs(rows).max(axis=1) * 2 * rows.shape[1] * np.finfo(float).eps)
+    place = max(len(rows) - size, 0)
+    to_beat = np.partition(rough - error, place, axis=1)[:, place, None]
+    takers, others = np.nonzero(~(rough + error < to_beat))
+    return takers, others, sum(a[takers] * b[others] for a, b in zip(queries.T, rows.T))
+
+
+def _tied_queries(lists: DataFrame, vectors: DataFrame, k: int, beam: int) -> DataFrame:
+    """The ``vec_id`` of each query whose last neighbour is within rounding of as many nodes again.
+
+    In such a crowd rounding has chosen the links and the beam, so the nearest may be in neither.
+    """
+    gap = f"get(scores, {k}) - get(scores, {min(beam, 2 * (k + 1)) - 1})"
+    gaps = lists.selectExpr("owner", f"get(nodes, {k}) AS vec_id", f"{gap} AS gap").join(vectors, "vec_id")
+    length = "aggregate(vector, 0D, (total, x) -> hypot(total, x))"
+    return gaps.where(f"gap <= {_ROUNDING} * {length}").selectExpr("owner AS vec_id")
+
+
+def _best_in_lists(lists: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of the nodes in each query's list, scored on the original vectors."""
     # Of equal vectors only the lowest ids can be among the nearest; one of them may be the query.
     place = F.row_number().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
     lowest = with_sql(vectors, fingerprint=FINGERPRINT).withColumn("place", place).where(F.col("place") <= k + 1)
@@ -161,6 +236,10 @@ def search_graph(
     seen = asked.selectExpr("owner AS query_id", "query", "explode(nodes) AS node").join(copies, "node")
     score = "aggregate(zip_with(query, vector, (a, b) -> double(a) * double(b)), 0D, (total, x) -> total + x)"
     scored = seen.selectExpr("query_id", "ids", f"{score} AS score").selectExpr("*", "explode(ids) AS vec_id")
+    return _ranked(scored, k)
+
+
+def _ranked(scored: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = scored.where("vec_id != query_id").select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)

@@ -38,6 +38,37 @@ def test_recall_with_unequal_lengths_a_crowd_and_copies(spark):
     assert recall_of(tuples(found), matrix, range(0, len(matrix), 30), 10) >= 0.93
 
 
+def true_neighbours(matrix, query_ids, k):
+    """The exact result, with each score added up from left to right."""
+    rows = []
+    for query in query_ids:
+        scores = (matrix * matrix[query]).cumsum(axis=1)[:, -1]
+        nearest = [other for other in np.argsort(-scores, kind="stable")[: k + 1] if other != query][:k]
+        rows += [(query, rank, other, scores[other]) for rank, other in enumerate(nearest, 1)]
+    return rows
+
+
+def test_a_third_of_the_rows_are_tight_near_copies(spark):
+    matrix = np.random.default_rng(0).standard_normal((2400, 32))
+    matrix[:800] = matrix[0] + 1e-3 * matrix[:800]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    embeddings = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    # So few queries lie in the group that the mean recall would hide their misses.
+    found = tuples(nearest_neighbours(embeddings, embeddings.where("vec_id < 4 OR vec_id >= 2300")))
+    assert [row for row in found if row[0] < 4] == true_neighbours(matrix, range(4), 20)
+    assert recall_of(found, matrix, range(2300, 2400), 20) >= 0.99
+
+
+def test_stalled_recall_gives_the_exact_result(spark, monkeypatch):
+    matrix = np.random.default_rng(0).standard_normal((2200, 8))
+    matrix[::7] = matrix[0]
+    embeddings = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    poor = spark.createDataFrame([(0, 1, 1, 0.0)], "query_id long, rank int, vec_id long, score double")
+    monkeypatch.setattr("shelfsift.llm.neighbours.build_graph", lambda *_, **__: None)
+    monkeypatch.setattr("shelfsift.llm.neighbours.search_graph", lambda *_, **__: poor)
+    assert tuples(nearest_neighbours(embeddings, embeddings, k=3)) == true_neighbours(matrix, range(2200), 3)
+
+
 def test_a_node_in_every_group_gets_one_row_of_its_best_offers():
     groups = ((np.array([7, 7, n]), np.array([n, 3, 7]), np.array([n, 1e6, 1.0])) for n in range(100, 5000))
     rows = [row for batch in pooled_offers(groups, 3) for row in batch.to_pylist()]
