@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate, count
 from string import digits
+from sys import maxsize
 
 # HTML tag names by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -75,6 +76,8 @@ class Block:
         prominence: 2 within an article, else 1 within the page's main part, else 0.
         furniture: The innermost element around it that is marked as no part of the content.
         kinship: How many of the elements around the page's headline, down to its article, hold it too.
+        is_apart: Whether its container is none of those elements.
+        containers_within: The numbers of its container and of all elements in that.
     """
 
     text: str
@@ -84,6 +87,8 @@ class Block:
     prominence: int
     furniture: Furniture | None
     kinship: int = 0
+    is_apart: bool = False
+    containers_within: range = range(0)
 
     @property
     def is_heading(self) -> bool:
@@ -119,8 +124,10 @@ def content_blocks(html: str) -> list[Block]:
             part.outer.holds_headline |= part.holds_headline
     opened = Counter(element.first_block for element in parser.around_headline)
     opened.subtract(element.end_block for element in parser.around_headline)
+    around_headline = {element.number for element in parser.around_headline}
     for block, kinship in zip(parser.blocks, accumulate(opened[number] for number in count())):
-        block.kinship = kinship
+        block.kinship, block.is_apart = kinship, block.container not in around_headline
+        block.containers_within = range(block.container, parser.next_numbers.get(block.container, maxsize))
     half = sum(len(block.text) for block in parser.blocks) / 2
     for part in parser.furniture:
         is_misnamed = part.holds_headline and (part.is_article or part.characters > half)
@@ -156,6 +163,8 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self.furniture: list[Furniture] = []
         self.around_headline: list[_Element] = []
+        # For each ended element's number, the number of the next element to start.
+        self.next_numbers: dict[int, int] = {}
         # All open tags with whether each hides its content, and the block-level ones once more.
         self._open: list[tuple[str, bool]] = []
         self._open_counts: Counter[str] = Counter()
@@ -215,6 +224,7 @@ class _BlockParser(HTMLParser):
             if ended in _BLOCKS:
                 if not self._hiding:
                     self.end_block()
+                self.next_numbers[self._elements[-1].number] = self._elements_seen + 1
                 self._elements.pop().end_block = len(self.blocks)
             self._open_counts[ended] -= 1
             self._hiding -= hides

@@ -7,6 +7,7 @@ Where the markup sets an article apart, only its blocks are judged, and its edge
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ STOP_WORDS = {
 
 _CHUNK_BYTES = 4 << 20
 
-# The element around the headline is taken for the article once it holds this share of the prose.
+# The article opens with the smallest element around the headline that holds this share of the prose.
 _ARTICLE_SHARE = 0.25
 
 _GOOD, _BAD, _NEARLY_GOOD, _UNCLEAR = "good", "bad", "nearly good", "unclear"
@@ -81,14 +82,15 @@ def extract_main_text(pages: DataFrame, rules: BlockRules | None = None, html_co
 
 def main_text(html: str, rules: BlockRules) -> str:
     """The main text of one page."""
-    blocks = content_blocks(html)
+    if not (blocks := content_blocks(html)):
+        return ""
     prominence = max((block.prominence for block in blocks if block.link_density <= rules.most_link_density), default=0)
-    blocks = [block for block in blocks if block.prominence == prominence]
+    blocks = [block for block in blocks if block.prominence >= prominence]
     labels = [rules.label(block) for block in blocks]
     kinship = _article_kinship(blocks, labels)
-    edge = _GOOD if prominence or (blocks and blocks[-1].kinship < kinship) else _BAD
-    labels = [label for block, label in zip(blocks, labels) if block.kinship >= kinship]
-    blocks = [block for block in blocks if block.kinship >= kinship]
+    edge = _GOOD if prominence or blocks[-1].kinship < kinship else _BAD
+    span = _article_span(blocks, labels, kinship, rules)
+    blocks, labels = blocks[span], labels[span]
     if _GOOD not in labels and _NEARLY_GOOD in labels:
         # An article of short paragraphs starts from the longest.
         nearly_good = (number for number, label in enumerate(labels) if label == _NEARLY_GOOD)
@@ -103,10 +105,15 @@ def main_text(html: str, rules: BlockRules) -> str:
     )
 
 
+def _prose(blocks: list[Block], labels: list[str]) -> list[int]:
+    """The places of the blocks that look like prose or, if none does, of those that may be."""
+    body = [number for number, label in enumerate(labels) if label != _BAD and not blocks[number].is_heading]
+    return [number for number in body if labels[number] != _UNCLEAR] or body
+
+
 def _article_kinship(blocks: list[Block], labels: list[str]) -> int:
     """The kinship of the smallest element around the headline that has its share of the page's prose."""
-    body = [(block, label) for block, label in zip(blocks, labels) if label != _BAD and not block.is_heading]
-    prose = [block for block, label in body if label != _UNCLEAR] or [block for block, _ in body]
+    prose = [blocks[number] for number in _prose(blocks, labels)]
     lacking = _ARTICLE_SHARE * sum(len(block.text) for block in prose)
     for block in sorted(prose, key=lambda block: -block.kinship):
         lacking -= len(block.text)
@@ -115,6 +122,35 @@ def _article_kinship(blocks: list[Block], labels: list[str]) -> int:
     return 0
 
 
+def _article_span(blocks: list[Block], labels: list[str], kinship: int, rules: BlockRules) -> slice:
+    """The element of this kinship around the headline, and the prose that continues it.
+
+    The article ends at a break in the markup, and only if most of its prose lies before the break.
+    Links between two containers are one. So is the end of an opening that has a body of its own:
+    several paragraphs in a container apart from the headline.
+    """
+    opening = [number for number, block in enumerate(blocks) if block.kinship >= kinship]
+    start, end = opening[0], opening[-1] + 1
+    is_article = all(block.prominence == 2 for block in blocks[start:end])
+    prose = [number for number in _prose(blocks, labels) if len(blocks[number].text) >= rules.short_length]
+    own = [blocks[number] for number in prose if start <= number < end]
+    # One article element does not continue another.
+    later = [number for number in prose if number >= end and not (is_article and blocks[number].prominence == 2)]
+    surplus = sum(len(block.text) for block in own) - sum(len(blocks[number].text) for number in later)
+    has_body = any(count > 1 for count in Counter(block.container for block in own if block.is_apart).values())
+    if not later or (has_body and surplus > 0):
+        return slice(start, end)
+    for number in later:
+        is_elsewhere = blocks[number].container not in blocks[end - 1].containers_within
+        if surplus > 0 and is_elsewhere and _BAD in labels[end:number]:
+            break
+        end, surplus = number + 1, surplus + 2 * len(blocks[number].text)
+    last = blocks[end - 1]
+    while last.is_apart and end < len(blocks) and blocks[end].container in last.containers_within:
+        end += 1
+    return slice(start, end)
+
+
 def _last_decided(labelled: Iterable[tuple[Block, str]], edge: str) -> list[tuple[str, int | None]]:
     """For each block, the label and the container of the last block before it that is good or bad."""
     found, last = [], (edge, None)

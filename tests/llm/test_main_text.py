@@ -32,6 +32,23 @@ CASES = {
         f"<div>{TWO}</div><div><div><h1>Flood</h1></div><div><p>Hello.<p>{ONE}<p>{ONE}</div></div><div><p>{TWO}</div>",
         ["Flood", "Hello.", ONE, ONE],
     ),
+    "a headline and lead in a wrapper of their own": (
+        f"<div><h1>Flood</h1><p>{ONE}</p></div><div><p>{TWO}</p><p>{ONE}</p><p>Last word.</div><div>Buy now</div>",
+        ["Flood", ONE, TWO, ONE, "Last word."],
+    ),
+    "an opening that is longer than the sections after it": (
+        f"<div><h1>Flood</h1><p>{ONE}<p>{ONE}<p>{ONE}</div><section><h2>Later</h2><p>{TWO}{LINKS}<p>{TWO}</section>"
+        f"{LINKS}<div><p>{ONE}</div>",
+        ["Flood", ONE, ONE, ONE, "Later", TWO, TWO],
+    ),
+    "links between the lead and the body": (
+        f"<div><h1>Flood</h1><p>{ONE}</div>{LINKS}<div><p>{TWO}<p>{TWO}</div>",
+        ["Flood", ONE, TWO, TWO],
+    ),
+    "a body that ends in a list": (
+        f"<div><h1>Flood</h1><p>{ONE}</div><div><p>{TWO}<ul><li>Boots<li>Boats</ul><p>Last word.</div><p>Buy now",
+        ["Flood", ONE, TWO, "Boots", "Boats", "Last word."],
+    ),
     "teasers that are articles too": (
         f"<article><p>Weather</p><div><h1>Flood</h1><p>{ONE}</div><p>{ONE}</article><article><p>{TWO}</article>",
         ["Weather", "Flood", ONE, ONE],
