@@ -2,7 +2,8 @@
 
 The first pass judges each block alone: prose is long, rich in stop words and poor in links. Blocks
 that are too short or too odd to tell then take the label of their nearest decided neighbours.
-Where the markup sets an article apart, only its blocks are judged, and its edges count as prose.
+An article or main element is a hint: its edges count as prose, but it stands for the whole story only
+where the labels of all visible blocks bear that out.
 """
 
 from __future__ import annotations
@@ -84,9 +85,11 @@ def main_text(html: str, rules: BlockRules) -> str:
     """The main text of one page."""
     if not (blocks := content_blocks(html)):
         return ""
-    prominence = max((block.prominence for block in blocks if block.link_density <= rules.most_link_density), default=0)
-    blocks = [block for block in blocks if block.prominence >= prominence]
     labels = [rules.label(block) for block in blocks]
+    marked = {block.prominence for block in blocks if block.link_density <= rules.most_link_density}
+    prominence = max((level for level in marked if _holds_story(blocks, labels, level, rules)), default=0)
+    labels = [label for block, label in zip(blocks, labels) if block.prominence >= prominence]
+    blocks = [block for block in blocks if block.prominence >= prominence]
     kinship = _article_kinship(blocks, labels)
     edge = _GOOD if prominence or blocks[-1].kinship < kinship else _BAD
     span = _article_span(blocks, labels, kinship, rules)
@@ -111,6 +114,34 @@ def _prose(blocks: list[Block], labels: list[str]) -> list[int]:
     return [number for number in body if labels[number] != _UNCLEAR] or body
 
 
+def _paragraphs(blocks: list[Block], labels: list[str], rules: BlockRules) -> list[int]:
+    """The places of all prose of some length, and of all body text in an article or main element."""
+    long = {number for number in _prose(blocks, labels) if len(blocks[number].text) >= rules.short_length}
+    marked = (number for number, block in enumerate(blocks) if block.prominence and not block.is_heading)
+    return sorted(long.union(number for number in marked if labels[number] != _BAD))
+
+
+def _holds_story(blocks: list[Block], labels: list[str], prominence: int, rules: BlockRules) -> bool:
+    """Whether the blocks of at least this prominence are the page's story.
+
+    From the first headline on they must hold all prose, or else a headline, the first prose and most text.
+    """
+    headlines = [number for number, block in enumerate(blocks) if block.tag == "h1" and labels[number] != _BAD]
+    prose = _paragraphs(blocks, labels, rules)
+    start = min(headlines, default=0)
+    # One paragraph ahead of the headline is a notice. Several may be a story ahead of a teaser.
+    if sum(number < start for number in prose) < 2:
+        prose = [number for number in prose if number >= start]
+    outside = sum(len(blocks[number].text) for number in prose if blocks[number].prominence < prominence)
+    if not outside:
+        return True
+    usable = (number for number, label in enumerate(labels) if label != _BAD)
+    inside = {number for number in usable if blocks[number].prominence >= prominence}
+    opens_inside = next((number in inside for number in prose if number >= start), True)
+    has_most = sum(len(blocks[number].text) for number in inside) > outside
+    return opens_inside and has_most and not inside.isdisjoint(headlines)
+
+
 def _article_kinship(blocks: list[Block], labels: list[str]) -> int:
     """The kinship of the smallest element around the headline that has its share of the page's prose."""
     prose = [blocks[number] for number in _prose(blocks, labels)]
@@ -127,17 +158,25 @@ def _article_span(blocks: list[Block], labels: list[str], kinship: int, rules: B
 
     The article ends at a break in the markup, and only if most of its prose lies before the break.
     Links between two containers are one. So is the end of an opening that has a body of its own:
-    several paragraphs in a container apart from the headline.
+    several paragraphs apart from the headline, or ahead of another article. Prose ahead of the
+    opening is left out unless it is the larger part, and the markup sets one of the two apart.
     """
     opening = [number for number, block in enumerate(blocks) if block.kinship >= kinship]
     start, end = opening[0], opening[-1] + 1
     is_article = all(block.prominence == 2 for block in blocks[start:end])
-    prose = [number for number in _prose(blocks, labels) if len(blocks[number].text) >= rules.short_length]
+    prose = _paragraphs(blocks, labels, rules)
     own = [blocks[number] for number in prose if start <= number < end]
     # One article element does not continue another.
     later = [number for number in prose if number >= end and not (is_article and blocks[number].prominence == 2)]
-    surplus = sum(len(block.text) for block in own) - sum(len(blocks[number].text) for number in later)
+    size = sum(len(block.text) for block in own)
+    earlier = [blocks[number] for number in prose if number < start]
+    earlier = [block for block in earlier if block.prominence != blocks[start].prominence]
+    if sum(len(block.text) for block in earlier) >= size > 0:
+        start = 0
+    surplus = size - sum(len(blocks[number].text) for number in later)
     has_body = any(count > 1 for count in Counter(block.container for block in own if block.is_apart).values())
+    if later and blocks[later[0]].prominence != blocks[end - 1].prominence:
+        has_body |= len(own) > 1 or blocks[end - 1].prominence > 0
     if not later or (has_body and surplus > 0):
         return slice(start, end)
     for number in later:
@@ -152,12 +191,18 @@ def _article_span(blocks: list[Block], labels: list[str], kinship: int, rules: B
 
 
 def _last_decided(labelled: Iterable[tuple[Block, str]], edge: str) -> list[tuple[str, int | None]]:
-    """For each block, the label and the container of the last block before it that is good or bad."""
-    found, last = [], (edge, None)
+    """For each block, the label and the container of the last block before it that is good or bad.
+
+    Seen from within, the edge of an article or main element counts as a good block.
+    """
+    found, last, prominence = [], dict.fromkeys(range(3), (edge, None)), 0
     for block, label in labelled:
-        found.append(last)
+        if block.prominence > prominence:
+            last.update(dict.fromkeys(range(prominence + 1, 3), (_GOOD, None)))
+        prominence = block.prominence
+        found.append(last[prominence])
         if label in (_GOOD, _BAD):
-            last = label, block.container
+            last = dict.fromkeys(last, (label, block.container))
     return found
 
 

@@ -53,6 +53,26 @@ CASES = {
         f"<article><p>Weather</p><div><h1>Flood</h1><p>{ONE}</div><p>{ONE}</article><article><p>{TWO}</article>",
         ["Weather", "Flood", ONE, ONE],
     ),
+    "a story ahead of a teaser that is the only article": (
+        f"<div><h1>Flood</h1><p>{ONE}<p>{ONE}</div><article><h2>Drought</h2><p>{TWO}</article>",
+        ["Flood", ONE, ONE],
+    ),
+    "a main part between comments that are articles": (
+        f"<article><p>{TWO}</article><main><h1>Flood</h1><p>{ONE}<p>Last word.</main><article><p>{TWO}</article>",
+        ["Flood", ONE, "Last word."],
+    ),
+    "a lead ahead of the article element": (
+        f"<div><h1>Flood</h1><p>{ONE}</div><article><p>{TWO}<p>{TWO}<p>Last word.</article>{LINKS}",
+        ["Flood", ONE, TWO, TWO, "Last word."],
+    ),
+    "an article of short lines after its lead": (
+        f"<div><h1>Flood</h1><p>{ONE}</div><article><p>Rain falls.<p>Rivers rise.</article>",
+        ["Flood", ONE, "Rain falls.", "Rivers rise."],
+    ),
+    "a body after the article element": (
+        f"<article><h1>Flood</h1><p>{ONE}</article><div><p>{TWO}<p>{TWO}</div>",
+        ["Flood", ONE, TWO, TWO],
+    ),
     "keywords are no prose": (f"<div><p>{'cheap fans lamps desks ' * 20}</div>{LINKS}<p>{ONE}", [ONE]),
     "a short article": (
         f"<p>{TWO}<article><header><h1>Note</h1></header><p>Yes.<div class=ad>Buy</div><p>No.{LINKS}</article>",
@@ -115,6 +135,20 @@ def test_hand_made_pages(page, blocks):
     assert main_text(page, BlockRules()) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><p>{ONE}<p>{ONE}</div><article><p>{TWO}<p>{TWO}<p>{TWO}</article>",
+        f"<div><p>{ONE}<p>{ONE}</div><article><h1>Drought</h1><p>{TWO}</article>",
+        f"<article><h1>Drought</h1><p>{TWO}</article><div><h1>Flood</h1><p>{ONE}<p>{ONE}</div>",
+        f"<article><p>{ONE}<p>{ONE}</article><div><h1>About us</h1><p>{TWO}</div>",
+    ],
+    ids=["no headline", "only the teaser has one", "both have one", "only a box has one"],
+)
+def test_hand_made_pages_in_doubt_keep_their_story(page):
+    assert f"{ONE}\n{ONE}" in main_text(page, BlockRules())
+
+
 @given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_raises(parts):
     assert "  " not in main_text("".join(parts), BlockRules())
