@@ -137,20 +137,20 @@ def build_graph(vectors: DataFrame, *, degree: int = 32, settled_share: float =
 
 
 @stepwise
-def search_graph(
-    graph: DataFrame, vectors: DataFrame, queries: DataFrame, *, k: int, beam: int, settled_share: float = 0.05
-) -> DataFrame:
+def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, *, k: int, beam: int) -> DataFrame:
     """What :func:`nearest_neighbours` returns, from the graph that :func:`build_graph` made of ``vectors``.
 
     Each query keeps the ``beam`` best nodes it has seen, and at each hop looks at the neighbours of
-    those that are new. Hops go on until one replaces at most ``settled_share`` of all beams.
+    those that are new. It stops when a hop brings it no new node, and takes no part in later hops.
     """
     entries = graph.select("node", "code").orderBy(F.xxhash64("node")).limit(_ENTRY_SAMPLE).toArrow()
     placed = look_up(with_sql(queries, fingerprint=FINGERPRINT), graph.select("fingerprint", "node"), ["fingerprint"])
     placed = placed.selectExpr("vec_id AS owner", "node", "vector")
     lists = materialize(placed.mapInArrow(partial(_first_lists, entries), _LISTS), "lists")
-    while _fresh_share(lists) > settled_share:
-        visits = lists.selectExpr(
+    is_moving, settled = F.array_contains("fresh", True), []
+    while not (moving := lists.where(is_moving)).isEmpty():
+        settled.append(lists.where(~is_moving))
+        visits = moving.selectExpr(
             "owner",
             "code",
             f"{_score_to_beat(beam)} AS to_beat",
@@ -158,7 +158,8 @@ def search_graph(
         )
         visits = visits.where("is_fresh").join(graph.select("node", "neighbours", "codes"), "node")
         with session_settings(graph.sparkSession, _SMALL_BATCHES):
-            lists = _merged(lists, visits.mapInArrow(_offers_from_visits, _OFFERS), beam)
+            lists = _merged(moving, visits.mapInArrow(_offers_from_visits, _OFFERS), beam)
+    lists = union_all([*settled, lists])
 
     tied = materialize(queries.join(_tied_queries(lists, vectors, k, beam), "vec_id", "left_semi"), "tied")
     if tied.isEmpty():

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from shelfsift.llm.neighbours import measured_recall, nearest_neighbours, pooled_offers
+from shelfsift.llm.neighbours import build_graph, measured_recall, nearest_neighbours, pooled_offers, search_graph
 from shelfsift.llm.queries import embedding_neighbours
 from tests.llm.corpora import table, tuples, with_clashing_columns
 
@@ -69,6 +69,18 @@ def test_stalled_recall_gives_the_exact_result(spark, monkeypatch):
     assert tuples(nearest_neighbours(embeddings, embeddings, k=3)) == true_neighbours(matrix, range(2200), 3)
 
 
+def test_a_query_goes_on_after_all_others_have_settled(spark):
+    schema = "vec_id long, vector array<double>"
+    vectors = spark.createDataFrame([(n, [float(n)]) for n in range(-4, 8) if n], schema)
+    nodes = build_graph(vectors).select("node", "fingerprint", "code")
+    # The positive nodes form a chain that takes a hop per node. The negative ones lead nowhere.
+    chain = nodes.where("node > 0").selectExpr("node + 1 AS node", "array(node) AS neighbours", "code AS codes")
+    queries = spark.createDataFrame([(100, [0.5]), *((n, [-0.5]) for n in range(101, 200))], schema)
+    found = search_graph(nodes.join(chain, "node", "left"), vectors, queries, k=7, beam=16)
+    assert [row[2] for row in tuples(found.where("query_id = 100"))] == [7, 6, 5, 4, 3, 2, 1]
+    assert found.where("query_id > 100").count() == 99 * 4
+
+
 def test_a_node_in_every_group_gets_one_row_of_its_best_offers():
     groups = ((np.array([7, 7, n]), np.array([n, 3, 7]), np.array([n, 1e6, 1.0])) for n in range(100, 5000))
     rows = [row for batch in pooled_offers(groups, 3) for row in batch.to_pylist()]
