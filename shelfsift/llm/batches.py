@@ -65,6 +65,19 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def bounded_ranges(starts: np.ndarray, lengths: np.ndarray, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`ranges` in parts of about ``limit`` values. Each value comes after the number of its range."""
+    for first, end in pairwise(run_bounds(offsets_of(lengths)[:-1] // limit).tolist()):
+        yield np.repeat(np.arange(first, end), lengths[first:end]), ranges(starts[first:end], lengths[first:end])
+
+
+def places_in(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the wanted values that are among the sorted ``known`` ones, and their places there."""
+    places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    found = np.flatnonzero(known[places] == wanted)
+    return found, places[found]
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element of lists laid end to end, the number of its list."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
