@@ -80,6 +80,16 @@ def one_per_id(rows: DataFrame, id_column: str, order: Column) -> DataFrame:
     return numbered.where(F.col(unused_name) == 1).drop(unused_name)
 
 
+def numbered(rows: DataFrame, *order: Column) -> DataFrame:
+    """The rows with their ``place`` from 0 in the given order, which no single task has to sort."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = in_order.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    marked = materialize(marked, "numbered")
+    parts = marked.groupBy("part").agg(F.min("place").alias("first"), F.count("*").alias("n_rows"))
+    shifts = parts.selectExpr("part", "sum(n_rows) OVER (ORDER BY part) - n_rows - first AS shift")
+    return marked.join(shifts, "part").withColumn("place", F.expr("place + shift")).drop("part", "shift")
+
+
 def sorted_groups(rows: DataFrame, key: str, *order: str | Column) -> DataFrame:
     """The rows of each key together and in order, as :func:`~shelfsift.llm.batches.whole_groups` needs."""
     return rows.repartition(key).sortWithinPartitions(key, *order)

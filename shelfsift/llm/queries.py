@@ -1,6 +1,6 @@
 """The corpus operators applied to a folder of tables, each as a function of ``(spark, data_dir)``.
 
-The tables are ``documents`` (doc_id, text, lang), ``embeddings`` (vec_id, embedding, label) and
+The tables are ``documents`` (doc_id, text, lang, source), ``embeddings`` (vec_id, embedding, label) and
 ``pages`` (page_id, url, html). Where an operator's output is bulky, the query returns a digest of it.
 A ``.sql`` file named after a query states its result once more, as DuckDB SQL.
 """
@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from shelfsift.llm.binary_codes import near_duplicate_vectors
 from shelfsift.llm.bpe import BpeTokenizer, decode, encode
+from shelfsift.llm.collocations import top_collocations
 from shelfsift.llm.languages import fit_language_model, identify_languages
 from shelfsift.llm.main_text import extract_main_text
 from shelfsift.llm.minhash import near_duplicate_groups
+from shelfsift.llm.mixing import mix_sources, repetition_rates, word_count
 from shelfsift.llm.neighbours import nearest_neighbours
 from shelfsift.llm.packing import pack_documents
 from shelfsift.llm.passages import remove_repeated_passages
+from shelfsift.llm.phrases import frequent_phrases
 from shelfsift.llm.sharding import ShardTree, assign_shards
-from shelfsift.operators.rows import with_sql
+from shelfsift.operators.rows import aggregate, look_up, with_sql
+from shelfsift.session import materialize
 
 END_OF_DOCUMENT = 1
 
@@ -120,3 +124,22 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         grown.place(F.col("doc_id"))["shard"].alias("grown_shard"),
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are ``taken`` into a mix of one and a half times the corpus.
+
+    The sources weigh 5, 2 and 1 in turn, and none comes more than twice.
+    """
+    documents = read_corpus_table(spark, data_dir)
+    sized = materialize(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
+    rates = repetition_rates(sized, [5, 2, 1], total_share=1.5, most_repeats=2)
+    mixed = mix_sources(sized, rates, keep_unused=True)
+    taken = aggregate(mixed, ["doc_id", "source", "size"], taken="size * count(copy)")
+    return look_up(taken, rates, ["source"]).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words that occur 30 times or more."""
+    phrases = frequent_phrases(read_corpus_table(spark, data_dir), least_count=30, most_words=4)
+    return top_collocations(phrases, places=2000, nested_percent=80)
