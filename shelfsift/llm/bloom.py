@@ -20,7 +20,7 @@ _MASK_BITS = 18
 _PARTS = 64
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class BloomFilter:
     """A set that may claim to hold more than it was given, the more so the fuller it is, but never less."""
 
@@ -31,6 +31,9 @@ class BloomFilter:
         """A filter whose size is the largest power of two up to ``n_bytes``, and one slot per part at least."""
         return cls(np.zeros(1 << max(n_bytes // 8, _PARTS).bit_length() - 1, np.uint64))
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, BloomFilter) and np.array_equal(self.slots, other.slots)
+
     def holds(self, fingerprints: np.ndarray) -> np.ndarray:
         """Whether each fingerprint may have been added."""
         slots, masks = _places(fingerprints, len(self.slots))

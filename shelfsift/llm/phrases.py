@@ -14,21 +14,20 @@ own text and always exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 from itertools import repeat
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfsift.llm.batches import Batches, binary_column, binary_parts, owners, text_chunks
 from shelfsift.llm.bloom import BloomFilter
-from shelfsift.llm.frames import named, stepwise, text_of
+from shelfsift.llm.frames import named, shuffle_partitions, stepwise, text_of
 from shelfsift.llm.languages import UNDETERMINED
+from shelfsift.llm.tallies import BLOCK_SCHEMA, frequent_items, item_counts, packed_counts
 from shelfsift.llm.words import Words, combined
 from shelfsift.operators.rows import aggregate, union_all
 from shelfsift.session import materialize
@@ -41,6 +40,9 @@ _FOLDING = bytes.maketrans((ascii_uppercase + _BREAKS).encode(), (ascii_lowercas
 
 _CHUNK_BYTES = 2 << 20
 
+# So much text has about as many candidates as one task can add up at once.
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+
 
 @stepwise
 def frequent_phrases(
@@ -67,31 +69,43 @@ def frequent_phrases(
     """
     language = F.make_valid_utf8(F.coalesce(named(language_column).cast("string"), F.lit(UNDETERMINED)))
     texts = documents.select(language.alias("lang"), text_of(text_column).alias("text"))
+    sample, sample_size = texts.sample(float(sample_share), seed=0), Observation()
+    sample = sample.observe(sample_size, F.sum(F.octet_length("text")).alias("bytes"))
     # The longest phrases are part of no other, so it makes no difference whether they are proposed.
-    sampled = _fingerprint_counts(texts.sample(float(sample_share), seed=0), most_words - 1)
+    sampled = aggregate(_fingerprint_counts(sample, most_words - 1), ["fingerprint"], count="sum(count)")
     lowered_count = max(2, int(0.8 * sample_share * least_count))
-    proposals = aggregate(sampled, ["fingerprint"], count="sum(count)").where(F.col("count") >= lowered_count)
-    earlier, proposed, found = None, BloomFilter.empty(filter_bytes).extended(proposals), []
-    while True:
-        found.append(_full_pass(texts, proposed, earlier, least_count, most_words))
-        failures = found[-1].where(f"is_border AND n_words < {most_words}").selectExpr("lang", "phrase AS text")
-        if failures.isEmpty():
-            return union_all(found).drop("is_border")
-        earlier, proposed = proposed, proposed.extended(_fingerprint_counts(failures, most_words - 1))
+    proposed = BloomFilter.empty(filter_bytes).extended(sampled.where(F.col("count") >= lowered_count))
+    corpus_bytes = sample_size.get["bytes"] / sample_share if proposed.slots.any() else 0
+    n_buckets = max(int(corpus_bytes / _TEXT_BYTES_PER_BUCKET), 4 * shuffle_partitions(texts))
+
+    earlier, found = None, []
+    while proposed != earlier:
+        found.append(_full_pass(texts, proposed, earlier, n_buckets, least_count, most_words))
+        # Those that were proposed already leave the filter as it is; only failures of the border change it.
+        extendable = found[-1].where(f"n_words < {most_words}").selectExpr("lang", "phrase AS text")
+        earlier, proposed = proposed, proposed.extended(_fingerprint_counts(extendable, most_words - 1))
+    return union_all(found)
 
 
 def _full_pass(
-    texts: DataFrame, proposed: BloomFilter, earlier: BloomFilter | None, least_count: int, most_words: int
+    texts: DataFrame,
+    proposed: BloomFilter,
+    earlier: BloomFilter | None,
+    n_buckets: int,
+    least_count: int,
+    most_words: int,
 ) -> DataFrame:
     """The frequent ones among the proposals and their border, less those of the ``earlier`` proposals."""
     filters = texts.sparkSession.sparkContext.broadcast((proposed, earlier))
-    counts = _for_tasks(texts).mapInArrow(
-        partial(_count_candidates, filters=filters, most_words=most_words),
-        "lang string, phrase string, n_words int, is_border boolean, count long",
-    )
-    totals = aggregate(counts, ["phrase", "lang", "n_words", "is_border"], count="sum(count)")
+
+    def count(batches: Batches) -> Batches:
+        for rows in text_chunks(batches, _CHUNK_BYTES):
+            yield from packed_counts(_Chunk(rows, most_words).new_candidates(*filters.value, n_buckets))
+
+    totals = frequent_items(_for_tasks(texts).mapInArrow(count, BLOCK_SCHEMA), least_count)
+    n_words = "regexp_count(item, '[^ ]+') AS n_words"
     try:
-        return materialize(totals.where(F.col("count") >= least_count).select(counts.columns), "phrases")
+        return materialize(totals.selectExpr("group AS lang", "item AS phrase", n_words, "count"), "phrases")
     finally:
         filters.destroy()
 
@@ -112,17 +126,6 @@ def _for_tasks(texts: DataFrame) -> DataFrame:
     return texts.withColumn("lang_hash", F.xxhash64("lang"))
 
 
-def _count_candidates(batches: Batches, filters: Broadcast, most_words: int) -> Batches:
-    proposed, earlier = filters.value
-    for chunk in map(partial(_Chunk, most_words=most_words), text_chunks(batches, _CHUNK_BYTES)):
-        if earlier is None:
-            yield chunk.word_totals()
-        counted = repeat(np.False_) if earlier is None else (before for before, _ in chunk.candidates(earlier))
-        for n_words, (is_candidate, is_proposed) in enumerate(chunk.candidates(proposed), 1):
-            starts = np.flatnonzero(is_candidate & ~next(counted))
-            yield from chunk.counts(starts, n_words, is_border=~is_proposed[starts])
-
-
 class _Chunk:
     """Some texts as words.
 
@@ -147,29 +150,27 @@ class _Chunk:
             fingerprints, is_whole = combined(fingerprints[:-1], hashes[length:]), is_whole[:-1] & goes_on[length:-1]
 
     def candidates(self, proposed: BloomFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, where a proposed or border phrase starts, and where a proposed one does."""
+        """For each length, where a proposed or border phrase starts, and the fingerprints of all."""
         has_proposed_parts = np.True_
         for fingerprints, is_whole in self.phrases:
             is_candidate = is_whole & has_proposed_parts
             is_proposed = is_candidate.copy()
             is_proposed[is_candidate] = proposed.holds(fingerprints[is_candidate])
-            yield is_candidate, is_proposed
+            yield is_candidate, fingerprints
             has_proposed_parts = is_proposed[:-1] & is_proposed[1:]
 
-    def counts(self, starts: np.ndarray, n_words: int, is_border: np.ndarray) -> Batches:
-        """How often each phrase occurs among those of this length that start at the given words."""
-        phrases = pc.binary_join_element_wise(*(self._spellings.take(starts + step) for step in range(n_words)), b" ")
-        found = pa.table({"lang": self._languages.take(self._text[starts]), "phrase": phrases, "is_border": is_border})
-        for rows in found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")]).to_batches():
-            texts = rows["phrase"].cast(pa.string())
-            yield _counted(rows["lang"], texts, n_words, rows["is_border"], rows["count_all"])
+    def new_candidates(self, proposed: BloomFilter, earlier: BloomFilter | None, n_buckets: int) -> pa.Table:
+        """The counts of the proposed and border phrases that the ``earlier`` proposals did not have counted."""
+        counted = repeat(np.False_) if earlier is None else (before for before, _ in self.candidates(earlier))
+        found = [self._word_totals()] if earlier is None else []
+        for length, (is_candidate, fingerprints) in enumerate(self.candidates(proposed), 1):
+            starts = np.flatnonzero(is_candidate & ~next(counted))
+            texts = pc.binary_join_element_wise(*(self._spellings.take(starts + step) for step in range(length)), b" ")
+            buckets, languages = fingerprints[starts] % n_buckets, self._languages.take(self._text[starts])
+            found.append(item_counts(buckets, languages, texts, np.ones(len(starts), np.int64)))
+        return pa.concat_tables(found)
 
-    def word_totals(self) -> pa.RecordBatch:
+    def _word_totals(self) -> pa.Table:
         """The number of words of each text, as a count of the empty phrase."""
-        n_texts = len(self._languages)
-        return _counted(self._languages, pa.repeat("", n_texts), 0, pa.repeat(False, n_texts), self._words.counts)
-
-
-def _counted(lang: pa.Array, phrase: pa.Array, n_words: int, is_border: pa.Array, count: pa.Array) -> pa.RecordBatch:
-    lengths = np.full(len(lang), n_words, np.int32)
-    return pa.record_batch({"lang": lang, "phrase": phrase, "n_words": lengths, "is_border": is_border, "count": count})
+        counts = self._words.counts
+        return item_counts(np.zeros_like(counts), self._languages, pa.repeat(b"", len(counts)), counts)

@@ -4,6 +4,7 @@ from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfsift.llm import phrases
@@ -11,7 +12,9 @@ from shelfsift.llm.bloom import BloomFilter
 from shelfsift.llm.collocations import top_collocations
 from shelfsift.llm.phrases import frequent_phrases
 from shelfsift.llm.queries import phrase_collocations, sql_statement
+from shelfsift.llm.tallies import frequent_items, item_counts, packed_counts
 from tests.llm.corpora import ODD_TEXTS, by_sql, tuples, with_clashing_columns
+from tests.rows import setting
 
 
 def corpus_of(spark, rows):
@@ -54,11 +57,22 @@ def test_a_pass_counts_only_the_proposals_and_their_border(spark):
         return spark.createDataFrame([("en", text) for text in values], "lang string, text string")
 
     proposed = BloomFilter.empty(1 << 16).extended(phrases._fingerprint_counts(texts("a b", "c"), 3))
-    found = phrases._full_pass(texts("a b c d"), proposed, None, least_count=1, most_words=4).where("n_words > 0")
-    assert {row.phrase: row.is_border for row in found.collect()} == {
-        **dict.fromkeys(["a", "b", "c", "a b"], False),
-        **dict.fromkeys(["d", "b c"], True),
-    }
+    grown = proposed.extended(phrases._fingerprint_counts(texts("d", "b c"), 3))
+
+    def counted_in_pass(*filters):
+        found = phrases._full_pass(texts("a b c d"), *filters, n_buckets=3, least_count=1, most_words=4)
+        return {row.phrase for row in found.collect()}
+
+    assert counted_in_pass(proposed, None) == {"", "a", "b", "c", "a b"} | {"d", "b c"}
+    assert counted_in_pass(grown, proposed) == {"c d", "a b c"}
+
+
+def test_a_bucket_too_large_for_memory_is_still_added_up_exactly(spark):
+    items = pa.array([b"", b"rare", *[b"common"] * 2])
+    (block,) = packed_counts(item_counts(np.zeros(4, np.int64), pa.repeat("en", 4), items, np.ones(4, np.int64)))
+    blocks = spark.createDataFrame(pa.Table.from_batches([block] * 30))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "4"):
+        assert tuples(frequent_items(blocks, least_count=60, most_held=20)) == [("en", "common", 60)]
 
 
 def test_the_filter_forgets_nothing_and_seldom_errs(spark):
