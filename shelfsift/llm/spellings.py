@@ -116,7 +116,7 @@ def _moved(rows: DataFrame, move: Callable[[pa.RecordBatch], pa.RecordBatch]) ->
 
 def _placed(rows: pa.RecordBatch, words: np.ndarray, shards: np.ndarray, spent_at: np.ndarray) -> pa.RecordBatch:
     taken = {name: rows[name].take(words) for name in ("word", "n")}
-    return pa.record_batch({**taken, "shard": shards.view(np.int64), "spent_at": spent_at})
+    return pa.record_batch({**taken, "shard": shards.view(np.int64), "spent_at": spent_at}).select(rows.column_names)
 
 
 def _descend(rows: pa.RecordBatch, levels: range) -> pa.RecordBatch:

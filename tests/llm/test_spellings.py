@@ -103,7 +103,8 @@ def test_odd_rows(spark):
         "éclairer×": (None, "éclairer×", 2, 0, None),
     }
     assert spelling_variants(letter_runs(rows.limit(0))).collect() == []
-    assert spelling_variants(rows.where("text IS NULL OR text = ''"), word_column="text", least_length=0).collect() == []
+    blank = rows.where("text IS NULL OR text = ''")
+    assert spelling_variants(blank, word_column="text", least_length=0).collect() == []
 
 
 def test_forms_must_be_commoner_than_their_variants(spark):
