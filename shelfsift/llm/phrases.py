@@ -4,6 +4,7 @@ A sample, held to a lowered threshold, proposes phrases. Their negative border i
 not proposed although all their parts are. A pass over all texts counts both kinds. Any other phrase
 contains one of the border, so if none of the border proves frequent, nothing has been missed. Those
 that do are added to the proposals, and a further pass counts just the new border, until none is left.
+These passes read only the clauses around the first failures, so the corpus is scanned whole just twice.
 
 The proposals reach the tasks as a Bloom filter of fixed size, and the border is never listed: a task
 recognises its phrases as it meets them. What the filter holds by mistake is one more proposal. So a
@@ -14,16 +15,18 @@ own text and always exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import repeat
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfsift.llm.batches import Batches, binary_column, binary_parts, owners, text_chunks
+from shelfsift.llm.batches import Batches, binary_column, binary_parts, list_column, owners, text_chunks
 from shelfsift.llm.bloom import BloomFilter
 from shelfsift.llm.frames import named, shuffle_partitions, stepwise, text_of
 from shelfsift.llm.languages import UNDETERMINED
@@ -80,6 +83,8 @@ def frequent_phrases(
 
     earlier, found = None, []
     while proposed != earlier:
+        if len(found) == 1:
+            texts = _around_failures(texts, proposed, earlier, most_words)
         found.append(_full_pass(texts, proposed, earlier, n_buckets, least_count, most_words))
         # Those that were proposed already leave the filter as it is; only failures of the border change it.
         extendable = found[-1].where(f"n_words < {most_words}").selectExpr("lang", "phrase AS text")
@@ -96,18 +101,37 @@ def _full_pass(
     most_words: int,
 ) -> DataFrame:
     """The frequent ones among the proposals and their border, less those of the ``earlier`` proposals."""
-    filters = texts.sparkSession.sparkContext.broadcast((proposed, earlier))
 
     def count(batches: Batches) -> Batches:
         for rows in text_chunks(batches, _CHUNK_BYTES):
-            yield from packed_counts(_Chunk(rows, most_words).new_candidates(*filters.value, n_buckets))
+            yield from packed_counts(_Chunk(rows, most_words).new_counts(*filters.value, n_buckets))
 
-    totals = frequent_items(_for_tasks(texts).mapInArrow(count, BLOCK_SCHEMA), least_count)
-    n_words = "regexp_count(item, '[^ ]+') AS n_words"
-    try:
+    with _in_all_tasks(texts, proposed, earlier) as filters:
+        totals = frequent_items(_for_tasks(texts).mapInArrow(count, BLOCK_SCHEMA), least_count)
+        n_words = "regexp_count(item, '[^ ]+') AS n_words"
         return materialize(totals.selectExpr("group AS lang", "item AS phrase", n_words, "count"), "phrases")
+
+
+def _around_failures(texts: DataFrame, proposed: BloomFilter, earlier: BloomFilter, most_words: int) -> DataFrame:
+    """The clauses that hold a phrase of the new border, as texts.
+
+    Any frequent phrase that is still uncounted contains such a phrase, and so occurs nowhere else.
+    """
+
+    def cut(batches: Batches) -> Batches:
+        return (_Chunk(rows, most_words).new_clauses(*filters.value) for rows in text_chunks(batches, _CHUNK_BYTES))
+
+    with _in_all_tasks(texts, proposed, earlier) as filters:
+        return materialize(_for_tasks(texts).mapInArrow(cut, "lang string, text string"), "clauses")
+
+
+@contextmanager
+def _in_all_tasks(texts: DataFrame, *filters: BloomFilter | None) -> Iterator[Broadcast]:
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
+    try:
+        yield shared
     finally:
-        filters.destroy()
+        shared.destroy()
 
 
 def _fingerprint_counts(texts: DataFrame, most_words: int) -> DataFrame:
@@ -127,11 +151,11 @@ def _for_tasks(texts: DataFrame) -> DataFrame:
 
 
 class _Chunk:
-    """Some texts as words.
+    """Some texts as words, in clauses: the stretches from one break to the next.
 
     Attributes:
         phrases: For each length from 1 and each word, the fingerprint of the phrase that starts there,
-            and whether it is whole, which is to say that it runs across no break.
+            and whether it lies wholly in one clause.
     """
 
     def __init__(self, rows: pa.RecordBatch, most_words: int):
@@ -139,7 +163,7 @@ class _Chunk:
         folded = np.frombuffer(data.tobytes().translate(_FOLDING), np.uint8)
         self._words = words = Words(binary_column(offsets, folded))
         self._languages, self._text, self._spellings = rows["lang"], owners(words.offsets), words.spellings()
-        goes_on = np.ones(len(words.starts) + 1, bool)
+        self._goes_on = goes_on = np.ones(len(words.starts) + 1, bool)
         goes_on[words.offsets] = goes_on[np.searchsorted(words.starts, np.flatnonzero(folded == ord("\n")))] = False
 
         hashes, self.phrases = words.fingerprints(), []
@@ -149,27 +173,38 @@ class _Chunk:
             self.phrases.append((fingerprints, is_whole))
             fingerprints, is_whole = combined(fingerprints[:-1], hashes[length:]), is_whole[:-1] & goes_on[length:-1]
 
-    def candidates(self, proposed: BloomFilter) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, where a proposed or border phrase starts, and the fingerprints of all."""
+    def new_counts(self, proposed: BloomFilter, earlier: BloomFilter | None, n_buckets: int) -> pa.Table:
+        """The counts of the proposed and border phrases that the ``earlier`` proposals did not have counted."""
+        found = [self._word_totals()] if earlier is None else []
+        for length, (starts, fingerprints) in enumerate(self._new_candidates(proposed, earlier), 1):
+            texts = pc.binary_join_element_wise(*(self._spellings.take(starts + step) for step in range(length)), b" ")
+            languages = self._languages.take(self._text[starts])
+            found.append(item_counts(fingerprints % n_buckets, languages, texts, np.ones_like(starts)))
+        return pa.concat_tables(found)
+
+    def new_clauses(self, proposed: BloomFilter, earlier: BloomFilter) -> pa.RecordBatch:
+        """The language and text of each clause in which :meth:`new_counts` would find something."""
+        bounds = np.flatnonzero(~self._goes_on)
+        starts = np.concatenate([starts for starts, _ in self._new_candidates(proposed, earlier)])
+        chosen = np.unique(np.searchsorted(bounds, starts, side="right") - 1)
+        texts = pc.binary_join(list_column(bounds, self._spellings).take(chosen), b" ").cast(pa.string())
+        return pa.record_batch({"lang": self._languages.take(self._text[bounds[chosen]]), "text": texts})
+
+    def _new_candidates(self, proposed: BloomFilter, earlier: BloomFilter | None) -> Iterator[tuple[np.ndarray, ...]]:
+        counted = repeat(np.False_) if earlier is None else self._candidates(earlier)
+        for (fingerprints, _), is_candidate, was_counted in zip(self.phrases, self._candidates(proposed), counted):
+            starts = np.flatnonzero(is_candidate & ~was_counted)
+            yield starts, fingerprints[starts]
+
+    def _candidates(self, proposed: BloomFilter) -> Iterator[np.ndarray]:
+        """For each length, where a phrase starts that is proposed or on the border."""
         has_proposed_parts = np.True_
         for fingerprints, is_whole in self.phrases:
-            is_candidate = is_whole & has_proposed_parts
+            yield (is_candidate := is_whole & has_proposed_parts)
             is_proposed = is_candidate.copy()
             is_proposed[is_candidate] = proposed.holds(fingerprints[is_candidate])
-            yield is_candidate, fingerprints
             has_proposed_parts = is_proposed[:-1] & is_proposed[1:]
 
-    def new_candidates(self, proposed: BloomFilter, earlier: BloomFilter | None, n_buckets: int) -> pa.Table:
-        """The counts of the proposed and border phrases that the ``earlier`` proposals did not have counted."""
-        counted = repeat(np.False_) if earlier is None else (before for before, _ in self.candidates(earlier))
-        found = [self._word_totals()] if earlier is None else []
-        for length, (is_candidate, fingerprints) in enumerate(self.candidates(proposed), 1):
-            starts = np.flatnonzero(is_candidate & ~next(counted))
-            texts = pc.binary_join_element_wise(*(self._spellings.take(starts + step) for step in range(length)), b" ")
-            buckets, languages = fingerprints[starts] % n_buckets, self._languages.take(self._text[starts])
-            found.append(item_counts(buckets, languages, texts, np.ones(len(starts), np.int64)))
-        return pa.concat_tables(found)
-
     def _word_totals(self) -> pa.Table:
         """The number of words of each text, as a count of the empty phrase."""
         counts = self._words.counts
