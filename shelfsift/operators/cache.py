@@ -6,32 +6,63 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfsift.functions.sql import is_in, literal
 from shelfsift.operators.catalog import FULL, full_findings
 from shelfsift.operators.graph import shortest_depths
+from shelfsift.operators.pages import select_pages
 from shelfsift.operators.paging import wanted_requests
-from shelfsift.operators.rows import aggregate, look_up, with_sql
+from shelfsift.operators.rows import aggregate, look_up, partitions_of, with_sql
 from shelfsift.schemas import ADDRESS, RUN
 from shelfsift.session import materialize
 from shelfsift.shops.profile import Shop
 
 
-def with_borrowed_pages(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
-    """The pages of the full runs, and all that they lead to and an earlier run of the shop has.
+def page_loans(responses: DataFrame, run_id: str | None = None) -> DataFrame:
+    """For each full run, or those of one night, the ``response_id`` of every page that it has or may borrow.
 
-    A borrowed page is the latest earlier capture of its address, from the run ``page_run_id``. It
-    counts as a full page of the borrowing run and may lead to further ones, which are found as one
-    walk over the links. Own pages are never replaced.
+    A run may borrow the latest earlier capture of an address that it lacks; ``page_run_id`` is the run
+    that made the capture. Only addresses are shuffled, and no later night is read.
     """
-    shop, address = ["retailer", "locale"], [*RUN, *ADDRESS]
-    nights = aggregate(pages.where(f"run_mode = '{FULL}'"), shop, full_runs="collect_set(run_id)")
+    shop, is_borrower = ["retailer", "locale"], f"run_mode = '{FULL}'"
+    if run_id is not None:
+        responses = responses.where(f"run_id <= {literal(run_id)}")
+        is_borrower += f" AND run_id = {literal(run_id)}"
+    pages = materialize(select_pages(responses), "addresses")
+    nights = aggregate(pages.where(is_borrower), shop, full_runs="collect_set(run_id)")
     dated = with_sql(
         look_up(pages, nights, shop, "inner"),
         page_run_id="run_id",
         next_run_id=f"lead(run_id) OVER (PARTITION BY {', '.join([*shop, *ADDRESS])} ORDER BY run_id)",
     )
     served = "filter(full_runs, night -> night >= page_run_id AND (next_run_id IS NULL OR night < next_run_id))"
+    return materialize(dated.selectExpr("response_id", "page_run_id", f"explode({served}) AS run_id"), "loans")
+
+
+def lent_captures(responses: DataFrame, loans: DataFrame, most_ids: int = 5_000_000) -> DataFrame:
+    """The responses that have to be parsed for the loans.
+
+    Nights that lend nothing stay unread. Of those that only lend, the lent pages are picked by their ids
+    if these are few enough to broadcast; else parsing such a night whole is cheaper than shuffling it.
+    """
+    nights = partitions_of(loans, ["run_id", "page_run_id"])
+    borrowers = sorted({night for night, _ in nights})
+    lenders = sorted({night for _, night in nights} - set(borrowers))
+    lent = responses.where(is_in("run_id", lenders))
+    ids = loans.where(is_in("page_run_id", lenders)).select("response_id")
+    if ids.count() <= most_ids:
+        lent = lent.join(ids.hint("broadcast"), "response_id", "left_semi")
+    return responses.where(is_in("run_id", borrowers)).unionByName(lent)
+
+
+def with_borrowed_pages(pages: DataFrame, loans: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+    """The own pages of the runs that have loans, and all that they lead to among those on loan.
+
+    A borrowed page counts as a full page of the borrowing run and may lead to further ones, which are
+    found as one walk over the links. Own pages are never replaced.
+    """
+    address = [*RUN, *ADDRESS]
     offered = with_sql(
-        with_sql(dated, run_id=f"explode({served})").drop("full_runs", "next_run_id"),
+        pages.drop("run_id").join(loans, "response_id"),
         run_mode=f"if(run_id = page_run_id, run_mode, '{FULL}')",
         node="run_id || ' ' || response_id",
     )

@@ -14,7 +14,7 @@ from shelfsift.operators.rows import with_sql
 from shelfsift.shops.profile import Shop
 
 # Record fields that become the offer column of the same name unless a layout says otherwise.
-_PLAIN_FIELDS = ("link", "ean", "name", "brand_name", "category", "sub_category", "discount", "specs")
+PLAIN_FIELDS = ("link", "ean", "name", "brand_name", "category", "sub_category", "discount", "specs")
 
 
 def listing_cards(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
@@ -37,7 +37,7 @@ def extra_columns(shops: Sequence[Shop]) -> dict[str, str]:
 
 def _offers(pages: DataFrame, part: Part, shops: Sequence[Shop], **defaults: str) -> DataFrame:
     columns = {
-        **{name: f"record.{name}" for name in _PLAIN_FIELDS},
+        **{name: f"record.{name}" for name in PLAIN_FIELDS},
         **{name: f"try_cast(record.{name} AS {kind})" for name, kind in extra_columns(shops).items()},
         "url": urls.resolved("record.link", "link_base"),
         "image_url": urls.resolved("record.image_link", "link_base"),

@@ -86,7 +86,14 @@ def clean_offers(
 
     Missing values are still null. Spark computes only the columns that the caller goes on to use.
     """
-    linked = with_absolute_urls(without_copies(raw_offers, "offer_id"))
+    return clean_each(without_copies(raw_offers, "offer_id"), image_directory, shops)
+
+
+def clean_each(
+    raw_offers: DataFrame, image_directory: str | None = IMAGE_DIRECTORY, shops: Sequence[Shop] = SHOPS
+) -> DataFrame:
+    """Like :func:`clean_offers`, but repeated rows stay. That needs no shuffle, and so suits a stream."""
+    linked = with_absolute_urls(raw_offers)
     texts = with_sql(
         with_prices(with_sql(linked, price_text="price", old_price_text="old_price"), shops),
         **{name: text.cleaned(name) for name in ("name", "brand_name", "category", "sub_category")},

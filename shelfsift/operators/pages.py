@@ -23,6 +23,8 @@ from shelfsift.shops.profile import HTML_PAGE, Layout, Shop
 
 PAGE_COLUMNS = ("response_id", *RUN, "run_mode", "stage", *ADDRESS, "fetched_at")
 
+IS_USABLE = "status = 200 AND body IS NOT NULL"
+
 # The shop settings that layouts and crawl rules may refer to.
 SETTINGS = (
     "base_url",
@@ -85,7 +87,7 @@ def select_pages(responses: DataFrame, **from_body: str) -> DataFrame:
     The body is replaced by the columns ``from_body`` before the copies are brought together.
     Working on the few surplus captures as well is far cheaper than shuffling all bodies.
     """
-    good = responses.where("status = 200 AND body IS NOT NULL")
+    good = responses.where(IS_USABLE)
     derived = good.selectExpr(*PAGE_COLUMNS, *(f"{sql} AS {name}" for name, sql in from_body.items()))
     return first_capture(derived)
 

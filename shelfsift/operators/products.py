@@ -1,7 +1,8 @@
 """Keeping the product table: its limits, inserts and price refreshes.
 
 Offers and updates are reduced to one row per product before they meet the table, so a product that
-is seen millions of times costs the joins a single row.
+is seen millions of times costs the joins a single row. All joins with the table are on its URL, by which
+it is stored in buckets, so only the other side is shuffled.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfsift.functions.sql import case, struct_of, timestamp
+from shelfsift.functions.sql import case, identifier, struct_of, timestamp
 from shelfsift.operators.rows import aggregate, first_per_key, last_per_key, look_up, with_sql
 from shelfsift.schemas import OFFER_COLUMNS, PRICE_COLUMNS, PRODUCT_KEY, RUN, SCHEMAS
 from shelfsift.sources.tables import empty_table
@@ -82,10 +84,43 @@ def first_offers(offers: DataFrame, order: Sequence[str]) -> DataFrame:
     return first_per_key(fitting(offers), _KEY, order)
 
 
+def _meeting(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """A join by product. The key of ``others`` is left as ``other_retailer`` and ``other_url``.
+
+    Spark uses buckets only if they cover all equalities of a join, so the retailer is compared as a range.
+    """
+    renamed = others.withColumnsRenamed({name: f"other_{name}" for name in _KEY})
+    return rows.join(renamed, F.expr("url = other_url AND retailer BETWEEN other_retailer AND other_retailer"), how)
+
+
+def movable(rows: DataFrame) -> DataFrame:
+    """The same rows, marked as the side to shuffle when they meet the product table.
+
+    Rows that come out of another join by URL have partitions of their own, which Spark might prefer to keep.
+    """
+    return rows.repartition("url")
+
+
+def extended(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows with the further columns of their product's row in ``others``; null if it has none."""
+    return _meeting(rows, others, "left").drop("other_retailer", "other_url")
+
+
+def unknown(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows whose retailer and URL the product table lacks."""
+    return _meeting(rows, products.select(*_KEY), "left_anti")
+
+
 def insert_new(products: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The product table plus those candidates, one per product, whose key it lacks."""
-    new = candidates.join(products.select(*_KEY), _KEY, "left_anti")
-    return products.unionByName(new, allowMissingColumns=True)
+    """The product table plus those candidates, one per product, whose key it lacks.
+
+    One outer join reads the table once, and leaves each new row in the task that writes its bucket.
+    Spark forgets the buckets behind such a join, so make any other change to both sides first.
+    """
+    widened = movable(products.limit(0).unionByName(candidates, allowMissingColumns=True))
+    joined = _meeting(products, widened.selectExpr(*_KEY, "struct(*) AS candidate"), "full")
+    names = map(identifier, products.columns)
+    return joined.selectExpr(*(f"if(url IS NULL, candidate.{name}, {name}) AS {name}" for name in names))
 
 
 def load_counts(offers: DataFrame, products: DataFrame) -> DataFrame:
@@ -98,7 +133,7 @@ def load_counts(offers: DataFrame, products: DataFrame) -> DataFrame:
     )
     n_inserted = "count_if(n_fitting > 0 AND is_known IS NULL)"
     return aggregate(
-        per_product.join(products.selectExpr(*_KEY, "true AS is_known"), _KEY, "left"),
+        extended(per_product, products.selectExpr(*_KEY, "true AS is_known")),
         ["retailer"],
         n_inserted=n_inserted,
         n_ignored=f"sum(n_fitting) - {n_inserted}",
@@ -106,10 +141,14 @@ def load_counts(offers: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def priced(updates: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The key, prices and ``order`` of the updates that have a URL and a price."""
+    return updates.where("url IS NOT NULL AND price IS NOT NULL").select(*_KEY, *PRICE_COLUMNS, *order)
+
+
 def last_updates(updates: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each product's last update that has a price. The first column of ``order`` is its time."""
-    priced = updates.where("url IS NOT NULL AND price IS NOT NULL")
-    return last_per_key(priced.select(*_KEY, *PRICE_COLUMNS, *order), _KEY, order)
+    return last_per_key(priced(updates, order), _KEY, order)
 
 
 def apply_updates(
@@ -126,7 +165,7 @@ def apply_updates(
     applies = "new_at >= observed_at"
     is_changed = f"{applies} AND new != {struct_of(PRICE_COLUMNS)}"
     refreshed = with_sql(
-        products.join(updates, _KEY, "left"),
+        extended(products, updates),
         **{name: f"if({applies}, new.{name}, {name})" for name in PRICE_COLUMNS},
         observed_at=f"if({applies}, new_at, observed_at)",
         update_date=f"if({is_changed}, {timestamp(load_time)}, update_date)",
@@ -140,7 +179,7 @@ def with_earlier_dates(rebuilt: DataFrame, earlier: DataFrame, load_time: dateti
     known = earlier.selectExpr(*_KEY, f"struct({prices} AS prices, insert_date, update_date) AS was")
     is_unchanged = f"was.prices = {prices}"
     return with_sql(
-        rebuilt.join(known, _KEY, "left"),
+        extended(rebuilt, known),
         insert_date="coalesce(was.insert_date, insert_date)",
         update_date=f"if({is_unchanged}, was.update_date, {timestamp(load_time)})",
     ).drop("was")
@@ -149,7 +188,7 @@ def with_earlier_dates(rebuilt: DataFrame, earlier: DataFrame, load_time: dateti
 def unmatched_updates(updates: DataFrame, products: DataFrame) -> DataFrame:
     """Per retailer and URL that the product table lacks, when it was first and last priced."""
     seen = aggregate(updates, _KEY, first_seen_at="min(fetched_at)", last_seen_at="max(fetched_at)")
-    return seen.join(products.select(*_KEY), _KEY, "left_anti")
+    return unknown(seen, products)
 
 
 def stale_products(products: DataFrame, updates: DataFrame, missed_runs: int = 2) -> DataFrame:

@@ -35,6 +35,11 @@ def run_counts(cleaned: DataFrame) -> DataFrame:
         n_no_image=f"count_if({kept} AND image_url IS NULL)",
         n_on_sale=f"count_if({kept} AND old_price > price)",
     )
+    return with_item_change(counts)
+
+
+def with_item_change(counts: DataFrame) -> DataFrame:
+    """The counts of runs with how ``n_items`` compares to the shop's run before; null for its first."""
     previous = "lag(n_items) OVER (PARTITION BY retailer, locale ORDER BY run_id)"
     return with_sql(counts, item_change=f"n_items - {previous}")
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfsift.functions.sql import identifier, struct_of
 
+# The values of the columns that a table is split by.
+Partition = tuple[str, ...]
+
 
 def with_sql(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """The rows with columns added or replaced by SQL expressions over the present columns."""
@@ -84,10 +87,23 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(keyed, F.expr(f"{struct_of(keys)} = lookup_key"), how).drop("lookup_key")
 
 
-def split_by_keys(rows: DataFrame, news: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose keys occur in ``news``, and all others."""
-    touched = news.select(*keys).distinct()
-    return look_up(rows, touched, keys, "left_semi"), look_up(rows, touched, keys, "left_anti")
+def differences(rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are new or altered, and with ``is_withdrawn`` the earlier ones whose key is gone.
+
+    Both sides have one row per key at most. Null keys equal each other.
+    """
+    now, before = (
+        side.selectExpr(f"{struct_of(keys)} AS key", f"{struct_of(rows.columns)} AS {name}")
+        for name, side in (("now", rows), ("before", earlier))
+    )
+    paired = with_key_hash(now, ["key"]).join(with_key_hash(before, ["key"]), ["key_hash", "key"], "full")
+    changed = with_sql(paired.where("NOT now <=> before"), row="coalesce(now, before)", is_withdrawn="now IS NULL")
+    return changed.select("row.*", "is_withdrawn")
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
+    """The runs, retailers or the like that the rows fall into: one value per folder, never one per row."""
+    return [tuple(row) for row in rows.select(*columns).distinct().collect()]
 
 
 def broadcast_if_small(table: DataFrame, most_rows: int = 10_000) -> DataFrame:

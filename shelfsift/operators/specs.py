@@ -35,13 +35,18 @@ def with_page_specs(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
     pairs = let(
         "layout", f"{Part.SPECS}.layout", f"transform({Part.SPECS}.records, (record, pos) -> {pair})"
     )
+    return with_sql(pages, page_specs=f"coalesce({folded(pairs)}, '{{}}')")
+
+
+def folded(pairs: str) -> str:
+    """An array of structs ``(key, pos, value)`` as a JSON object with the last value of each key but null."""
     last_of_each_key = let(
         "sorted",
         f"sort_array(filter({pairs}, pair -> pair.key IS NOT NULL))",
         "filter(sorted, (pair, place) -> NOT pair.key <=> get(sorted, place + 1).key)",
     )
     entries = f"transform({last_of_each_key}, pair -> struct(pair.key, pair.value))"
-    return with_sql(pages, page_specs=f"coalesce(to_json(map_from_entries({entries})), '{{}}')")
+    return f"to_json(map_from_entries({entries}))"
 
 
 def latest_pairs(spec_pairs: DataFrame) -> DataFrame:
@@ -129,11 +134,16 @@ def with_columns_from_specs(offers: DataFrame) -> DataFrame:
     return with_spec_columns(with_cells, keys_in(with_cells))
 
 
+def stored_cells(products: DataFrame) -> str:
+    """A product's ``specs_`` columns as a map by key."""
+    names = (name for name in products.columns if name.startswith(COLUMN_PREFIX))
+    return text_map({name.removeprefix(COLUMN_PREFIX): identifier(name) for name in names})
+
+
 def filled_cells(products: DataFrame) -> DataFrame:
     """One row per non-null cell of a ``specs_`` column, with ``column_name`` and ``cell_value``."""
-    cells = text_map({name: identifier(name) for name in products.columns if name.startswith(COLUMN_PREFIX)})
-    long_form = products.selectExpr(*PRODUCT_KEY, f"explode({cells}) AS (column_name, cell_value)")
-    return long_form.where("cell_value IS NOT NULL")
+    cells = products.selectExpr(*PRODUCT_KEY, f"explode({stored_cells(products)})").where("value IS NOT NULL")
+    return cells.selectExpr(*PRODUCT_KEY, f"'{COLUMN_PREFIX}' || key AS column_name", "value AS cell_value")
 
 
 def key_coverage(products: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import is_one_of
 from shelfsift.operators import catalog
-from shelfsift.operators.cache import completed_findings, with_borrowed_pages
+from shelfsift.operators.cache import completed_findings, lent_captures, page_loans, with_borrowed_pages
 from shelfsift.operators.catalog import FULL, PARTS
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
 from shelfsift.operators.images import wanted_images
 from shelfsift.operators.pages import Part, is_of, may_hold, parse_pages, pruned, with_settings
 from shelfsift.operators.paging import NAVIGATION, missing_pages
 from shelfsift.operators.products import as_products, first_offers
+from shelfsift.operators.rows import Partition, partitions_of
 from shelfsift.operators.specs import with_columns_from_specs
 from shelfsift.plans.database import SqlCatalog
 from shelfsift.plans.images import store_offer_images
@@ -24,7 +25,7 @@ from shelfsift.plans.products import insert_offers, quarantine_overlong, refresh
 from shelfsift.schemas import RUN
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS, Shop, choose_shops
-from shelfsift.sinks.table import Partition, partitions_of
+from shelfsift.sinks.versions import PreparedWrite
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import narrowed
 
@@ -42,12 +43,14 @@ class CrawlResult:
         report: The counts of each of its runs.
         products: The product table afterwards, if the crawl was asked to keep it.
         images: What became of each wanted image, if a full crawl was given downloads.
+        written: Its rows in each of the crawl's own tables, by the table's name.
     """
 
     accepted: DataFrame
     report: DataFrame
     products: DataFrame | None
     images: DataFrame | None
+    written: Mapping[str, PreparedWrite]
 
 
 def run_crawl(
@@ -100,8 +103,9 @@ def run_crawl(
     is_of_mode = f"run_mode = '{mode}'"
     captured = narrowed(responses.where(is_of(chosen)), locale=locale)
     if cache:
-        known = materialize(with_settings(parse_pages(captured, chosen, list(Part)), settings), "pages")
-        pages = materialize(narrowed(with_borrowed_pages(known, chosen), run_id=run_id), "pages")
+        loans = page_loans(captured, run_id)
+        known = with_settings(parse_pages(lent_captures(captured, loans), chosen, list(Part)), settings)
+        pages = materialize(with_borrowed_pages(known, loans, chosen), "pages")
     else:
         captured = pruned(narrowed(captured, run_id=run_id), f"{is_of_mode} AND {may_hold(chosen, PARTS[mode])}")
         parsed = parse_pages(captured, chosen, PARTS[mode], cards_where=is_of_mode)
@@ -109,10 +113,13 @@ def run_crawl(
     runs = partitions_of(pages.where(is_of_mode), RUN)
 
     if mode == FULL:
-        tables = offer_tables(pages, chosen, warehouse, directory, cache)
+        findings = (completed_findings if cache else catalog.full_findings)(pages, chosen, directory)
+        origins = ["page_run_id", "detail_run_id"] if cache else []
+        tables = {"uncached_pages": missing_pages(pages, chosen)} if cache else {}
+        tables |= offer_tables(materialize(findings, "findings"), chosen, warehouse, *origins)
     else:
-        tables = price_tables(pages, chosen, warehouse)
-    written = warehouse.replace(tables, runs)
+        tables = price_tables(materialize(catalog.price_findings(pages, chosen), "findings"), warehouse)
+    written = warehouse.write(tables, runs)
     accepted = written["offers" if mode == FULL else "price_updates"].read()
     report = written[f"{mode}_runs"].read().where(is_one_of(RUN, runs))
 
@@ -129,41 +136,36 @@ def run_crawl(
         if downloads is not None:
             stored_images = store_offer_images(accepted, OFFER_ORDER, downloads, image_files, warehouse)
         if spec_columns:
-            _widen_offers(warehouse, chosen, runs)
+            _widen_offers(accepted, warehouse, chosen, runs)
     else:
         if initial_products is not None:
             products = refresh_prices(accepted, initial_products, warehouse, load_time, order=UPDATE_ORDER)
         if database is not None:
             database.refresh_prices(accepted, UPDATE_ORDER, load_time)
-    return CrawlResult(accepted, report, products, stored_images)
+    return CrawlResult(accepted, report, products, stored_images, written)
 
 
-def _widen_offers(warehouse: Warehouse, shops: Sequence[Shop], runs: Sequence[Partition]) -> None:
-    asking = {shop.retailer for shop in shops if shop.spec_columns}
-    if own_runs := [run for run in runs if run[0] in asking]:
-        warehouse["offers"].replace(with_columns_from_specs(warehouse["offers"].read(own_runs)), own_runs)
+def _widen_offers(offers: DataFrame, warehouse: Warehouse, shops: Sequence[Shop], runs: Sequence[Partition]) -> None:
+    asking = [shop for shop in shops if shop.spec_columns]
+    own_runs = [run for run in runs if run[0] in {shop.retailer for shop in asking}]
+    if own_runs:
+        warehouse.write({"offers": with_columns_from_specs(offers.where(is_of(asking)))}, own_runs)
 
 
-def offer_tables(
-    pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse, image_directory: str | None, cache: bool = False
-) -> dict[str, DataFrame]:
-    """What the full runs among the pages, some borrowed if ``cache``, put into each table. Counts come last."""
-    findings = (completed_findings if cache else catalog.full_findings)(pages, shops, image_directory)
-    findings = materialize(findings, "findings")
-    offers = catalog.offers_in(findings, shops, *(["page_run_id", "detail_run_id"] if cache else []))
+def offer_tables(findings: DataFrame, shops: Sequence[Shop], warehouse: Warehouse, *keep: str) -> dict[str, DataFrame]:
+    """What the findings of full runs put into each table, offers with further columns to ``keep``. Counts come last."""
+    offers = catalog.offers_in(findings, shops, *keep)
     return {
         "offers": offers,
         "rejects": catalog.rejects_in(findings),
         "waiting_offers": catalog.waiting_in(findings),
         "wanted_images": wanted_images(offers, ["response_id", "pos"], per=RUN),
-        **({"uncached_pages": missing_pages(pages, shops)} if cache else {}),
         "full_runs": warehouse["full_runs"].merged_with(catalog.count_findings(findings), RUN),
     }
 
 
-def price_tables(pages: DataFrame, shops: Sequence[Shop], warehouse: Warehouse) -> dict[str, DataFrame]:
-    """What the price-only runs among the pages put into each table. The counts come last."""
-    findings = materialize(catalog.price_findings(pages, shops), "findings")
+def price_tables(findings: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """What the findings of price-only runs put into each table. The counts come last."""
     return {
         "price_updates": catalog.updates_in(findings),
         "price_rejects": catalog.rejects_in(findings),

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import identifier, is_in, struct_of
 from shelfsift.operators import products, specs
-from shelfsift.operators.rows import union_all
+from shelfsift.operators.rows import partitions_of, union_all
 from shelfsift.schemas import PRICE_COLUMNS, PRODUCT_KEY, SCHEMAS
 from shelfsift.session import materialize, run_together
 from shelfsift.sinks.database import Database, insert_products, read_products, update_products
-from shelfsift.sinks.table import partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import empty_table
 
@@ -87,4 +86,4 @@ class SqlCatalog:
     def _report(self, refusals: Sequence[DataFrame]) -> None:
         if refusals:
             table, refused = self.warehouse["database_refusals"], union_all(refusals)
-            table.append(table.lacking(refused, refused.columns, [(name,) for name in self.retailers]))
+            table.append(table.lacking(refused, refused.columns, is_in("retailer", self.retailers)))

@@ -4,41 +4,93 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfsift.functions.sql import is_one_of
 from shelfsift.operators import cleaning, products, specs
 from shelfsift.operators.pages import is_of
+from shelfsift.operators.reports import with_item_change
+from shelfsift.operators.rows import Partition, aggregate, partitions_of, union_all
 from shelfsift.plans.products import FEED_ORDER
 from shelfsift.schemas import RUN
 from shelfsift.session import materialize, run_together
 from shelfsift.shops import SHOPS, Shop
-from shelfsift.sinks.table import Partition, partitions_of
+from shelfsift.sinks.counts import RunningCounts
 from shelfsift.sinks.warehouse import Warehouse
 
+# What each row of the two tables adds to the counts of its run.
+_COUNTED = {
+    "feed_offers": {
+        "n_items": "1",
+        "n_products": "int(is_first)",
+        "n_no_name": "int(name = '')",
+        "n_no_code": "int(ean = '')",
+        "n_no_category": "int(category = '')",
+        "n_no_image": "int(image_url = '')",
+        "n_on_sale": "int(old_price > price)",
+    },
+    "feed_rejects": {"n_rejected": "1"},
+}
+
 
 def save_offers(
     raw_offers: DataFrame,
     warehouse: Warehouse,
     image_directory: str | None = cleaning.IMAGE_DIRECTORY,
+    count: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Clean raw offers and append them to their retailers' tables, unless they are there already.
 
     Returns the accepted and the quarantined offers of their runs as the tables now hold them; every
-    offer is in exactly one of the two.
+    offer is in exactly one of the two. With ``count``, the rows are counted on their way into the files,
+    for :func:`saved_counts`.
     """
     cleaned, runs = _cleaned_once(raw_offers, image_directory)
+    of_runs = is_one_of(RUN, runs)
     tables = {"feed_offers": cleaning.storable_offers(cleaned), "feed_rejects": cleaning.rejected_offers(cleaned)}
-    warehouse.append({name: warehouse[name].lacking(tables[name], ["offer_id"], runs) for name in tables})
-    return warehouse["feed_offers"].read(runs), warehouse["feed_rejects"].read(runs)
+    new = {name: warehouse[name].lacking(rows, ["offer_id"], of_runs) for name, rows in tables.items()}
+    if count:
+        firsts = aggregate(new["feed_offers"], [*RUN, "url"], offer_id="min(offer_id)", is_first="true")
+        firsts = warehouse["feed_offers"].lacking(firsts, [*RUN, "url"], of_runs).select("offer_id", "is_first")
+        new["feed_offers"] = new["feed_offers"].join(firsts, "offer_id", "left")
+        run_together(warehouse.spark, *(partial(_append_counting, warehouse, name, new[name], runs) for name in new))
+    else:
+        warehouse.write(new)
+    offers, rejects = (warehouse[name].read(like=rows).where(of_runs) for name, rows in tables.items())
+    return offers, rejects
+
+
+def _append_counting(warehouse: Warehouse, name: str, rows: DataFrame, runs: Sequence[Partition]) -> None:
+    counts = RunningCounts(RUN, runs, **_COUNTED[name])
+    write = warehouse[name].prepare(rows, finish=lambda arranged: counts.watch(arranged).drop("is_first"))
+    write.attach("counts", counts.result())
+    write.publish()
+
+
+def saved_counts(warehouse: Warehouse) -> DataFrame:
+    """What :func:`~shelfsift.operators.reports.run_counts` gives for all offers that were saved with ``count``.
+
+    No offer is read. Each load's counts were published with its rows, so a load that was stopped,
+    repeated or split in overlapping parts counts every offer once.
+    """
+    reports = [warehouse.spark.read.parquet(*warehouse[name].reports("counts")) for name in _COUNTED]
+    sums = {name: f"coalesce(sum({name}), 0)" for terms in _COUNTED.values() for name in terms}
+    return with_item_change(aggregate(union_all(reports), RUN, **sums))
 
 
 def usable_offers(raw_offers: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The accepted offers, cleaned and ready for a load. The rest are quarantined."""
+    return cleaning.storable_offers(screened_offers(raw_offers, warehouse))
+
+
+def screened_offers(raw_offers: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """All offers cleaned, once those with a ``reject_reason`` have been quarantined."""
     cleaned, runs = _cleaned_once(raw_offers, cleaning.IMAGE_DIRECTORY)
     quarantine = warehouse["feed_rejects"]
-    quarantine.append(quarantine.lacking(cleaning.rejected_offers(cleaned), ["offer_id"], runs))
-    return cleaning.storable_offers(cleaned)
+    quarantine.append(quarantine.lacking(cleaning.rejected_offers(cleaned), ["offer_id"], is_one_of(RUN, runs)))
+    return cleaned
 
 
 def _cleaned_once(raw_offers: DataFrame, image_directory: str | None) -> tuple[DataFrame, list[Partition]]:
@@ -60,7 +112,7 @@ def conform_offers(raw_offers: DataFrame, warehouse: Warehouse, load_time: datet
     checked = materialize(products.with_verdict(offers, FEED_ORDER), "verdicts")
     passed = products.as_products(checked.where("verdict = 'ok'"), "scraped_at", load_time)
     others = checked.where("verdict != 'ok'")
-    warehouse.replace({"conformed_products": passed, "nonconforming_offers": others})
+    warehouse.write({"conformed_products": passed, "nonconforming_offers": others})
     return checked
 
 
@@ -82,4 +134,4 @@ def enrich_offers(
         "offers_with_specs": joined.where("specs IS NOT NULL"),
         "offers_without_specs": joined.where(f"specs IS NULL AND {expects_specs}").drop("specs"),
     }
-    return warehouse.replace(tables, partitions_of(joined, RUN))["offers_with_specs"].read()
+    return warehouse.write(tables, partitions_of(joined, RUN))["offers_with_specs"].read()

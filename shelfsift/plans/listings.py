@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import literal
+from shelfsift.functions.sql import is_one_of, literal
 from shelfsift.operators import catalog
 from shelfsift.operators.cards import listing_cards
 from shelfsift.operators.catalog import FULL
@@ -19,11 +19,10 @@ from shelfsift.operators.details import with_detail_url
 from shelfsift.operators.menus import listing_pages
 from shelfsift.operators.pages import Part, is_of, parse_pages, pruned, with_listing_key, with_settings
 from shelfsift.operators.paging import NAVIGATION, pages_from_listings
-from shelfsift.operators.rows import look_up, union_all, with_sql
+from shelfsift.operators.rows import look_up, partitions_of, union_all, with_sql
 from shelfsift.schemas import RUN
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS, Shop, choose_shops
-from shelfsift.sinks.table import partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.url_list import distinct_urls, read_numbered_lines
 
@@ -112,10 +111,9 @@ def _crawl_from(
     runs, listing = partitions_of(starts, RUN), [*RUN, "start_url"]
     crawled = starts.selectExpr(*RUN, "url AS start_url")
     for name, rows in tables.items():
-        others = warehouse[name].read_or(rows.limit(0), runs).join(crawled, listing, "left_anti")
-        tables[name] = union_all([rows, others])
-    warehouse.replace(tables, runs)
-    return warehouse["listing_offers"].read(runs).join(crawled, listing, "left_semi")
+        earlier = warehouse[name].read_or(rows.limit(0)).where(is_one_of(RUN, runs))
+        tables[name] = union_all([rows, earlier.join(crawled, listing, "left_anti")])
+    return warehouse.write(tables, runs)["listing_offers"].read().join(crawled, listing, "left_semi")
 
 
 def _with_product_pages(

@@ -1,21 +1,21 @@
 """Jobs that change the product table.
 
-Each takes the rows that the table starts as if the warehouse has none yet, rewrites only the
-partitions that it has news for, and returns the whole table as it then stands.
+Each takes the rows that the table starts as if the warehouse has none yet, and returns the new snapshot
+that it has written. The stored rows go from their buckets straight into those of the snapshot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import identifier, literal
+from shelfsift.functions.sql import is_one_of, literal
 from shelfsift.operators import products, specs
-from shelfsift.schemas import OFFER_COLUMNS, RUN
+from shelfsift.operators.rows import partitions_of
+from shelfsift.schemas import OFFER_COLUMNS, PRODUCT_KEY, RUN
 from shelfsift.session import materialize, run_together
-from shelfsift.sinks.table import WHOLE_TABLE, Partition, partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 
 # The order in time of the feed's offers, and of the log of price updates.
@@ -23,17 +23,6 @@ FEED_ORDER = ("scraped_at", "offer_id")
 LOG_ORDER = ("fetched_at", "update_id")
 
 
-def stored_products(
-    news: DataFrame, initial_products: DataFrame, warehouse: Warehouse
-) -> tuple[DataFrame, Collection[Partition]]:
-    """The products to rewrite for some new rows, and the partitions of the table that they fill."""
-    table = warehouse["products"]
-    if not table.exists():
-        return initial_products, WHOLE_TABLE
-    touched = table.touched_by(news)
-    return table.read(touched), touched
-
-
 def overlong_offers(offers: DataFrame) -> DataFrame:
     """The offers that are too long for the product table. ``sighting`` is a feed's id or a page and place."""
     ids = [name for name in ("offer_id", "response_id", "pos") if name in offers.columns]
@@ -46,7 +35,7 @@ def quarantine_overlong(offers: DataFrame, warehouse: Warehouse) -> None:
     """Add the offers that are too long to their quarantine, unless they are there already."""
     table, overlong = warehouse["overlong_offers"], overlong_offers(offers)
     runs = partitions_of(overlong, RUN) if table.exists() else []
-    table.append(table.lacking(overlong, [*RUN, "sighting"], runs))
+    table.append(table.lacking(overlong, [*RUN, "sighting"], is_one_of(RUN, runs)))
 
 
 def insert_offers(
@@ -74,8 +63,8 @@ def upsert_offers(
     latest = products.last_updates(products.fitting(offers), FEED_ORDER)
 
     def merge(stored: DataFrame) -> DataFrame:
-        grown = products.insert_new(stored, candidates)
-        return products.apply_updates(grown, latest, "scraped_at", load_time)
+        known, new = (products.apply_updates(rows, latest, "scraped_at", load_time) for rows in (stored, candidates))
+        return products.insert_new(known, new)
 
     return _load(offers, initial_products, warehouse, merge)
 
@@ -87,12 +76,12 @@ def _load(
     change: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply a load, quarantine its overlong offers, and report per retailer what became of all."""
-    stored, touched = stored_products(offers, initial_products, warehouse)
+    stored = warehouse["products"].read_or(initial_products)
     tables = {"load_report": products.load_counts(offers, stored), "products": change(stored)}
     run_together(
         warehouse.spark,
         lambda: quarantine_overlong(offers, warehouse),
-        lambda: warehouse.replace(tables, touched),
+        lambda: warehouse.write(tables),
     )
     return warehouse["products"].read()
 
@@ -106,26 +95,24 @@ def refresh_prices(
     order: Sequence[str] = LOG_ORDER,
 ) -> DataFrame:
     """Overwrite each product's prices with its last update, and list the updates for no product."""
-    stored, touched = stored_products(updates, initial_products, warehouse)
+    stored = warehouse["products"].read_or(initial_products)
     latest = products.last_updates(updates, order)
     tables = {
         "unmatched_updates": products.unmatched_updates(updates, stored),
         "products": products.apply_updates(stored, latest, "fetched_at", load_time),
     }
-    warehouse.replace(tables, touched)
+    warehouse.write(tables)
     return warehouse["products"].read()
 
 
 def add_spec_columns(cells: DataFrame, initial_products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fill the products' ``specs_`` columns from a map ``cells`` per product, adding those that are new."""
     stored = warehouse["products"].read_or(initial_products)
-    product = cells.drop("cells").columns
-    cells = materialize(cells.join(stored, product, "left_semi"), "cells")
-    in_order = [*map(identifier, stored.columns), "cells"]
-    joined = stored.join(cells, product, "left").selectExpr(*in_order)
-    widened = specs.with_spec_columns(joined, specs.keys_in(cells))
+    of_products = cells.join(stored, cells.drop("cells").columns, "left_semi")
+    cells = materialize(of_products.select(*PRODUCT_KEY, "cells"), "cells")
+    widened = specs.with_spec_columns(products.extended(stored, cells), specs.keys_in(cells))
 
     added = ", ".join(literal(name) for name in widened.columns if name not in stored.columns)
     names = f"explode(CAST(array({added}) AS array<string>))"
     report = warehouse.spark.sql(f"SELECT {names} AS column_name")
-    return warehouse.replace({"added_columns": report, "products": widened})["products"].read()
+    return warehouse.write({"added_columns": report, "products": widened})["products"].read()

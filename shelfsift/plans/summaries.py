@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfsift.functions.sql import is_one_of
+from shelfsift.operators.rows import partitions_of
 from shelfsift.operators.sketches import captured_fingerprints, merge_sketches, product_sketches
 from shelfsift.schemas import RUN
-from shelfsift.sinks.table import partitions_of
 from shelfsift.sinks.warehouse import Warehouse
 
 
@@ -14,7 +15,7 @@ def record_captures(fetches: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the addresses that the fetches captured to the record, and return the whole record."""
     record = warehouse["captured_addresses"]
     fingerprints = captured_fingerprints(fetches)
-    record.append(record.lacking(fingerprints, fingerprints.columns, partitions_of(fetches, RUN)))
+    record.append(record.lacking(fingerprints, fingerprints.columns, is_one_of(RUN, partitions_of(fetches, RUN))))
     return record.read()
 
 

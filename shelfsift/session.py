@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Parsing makes many short-lived strings. A young generation of fixed size reuses the same memory for them,
 # and huge pages, where the system has them, save most page faults, which are dear in a virtual machine.
 _LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
-# The folders that materialize() has made within the innermost temporary_scratch() block.
+# The folders that temporary_folder() has named within the innermost temporary_scratch() block.
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
 
 
@@ -44,6 +46,9 @@ def session_builder(app_name: str = "shelfsift") -> SparkSession.Builder:
         # that streams clone, each is compiled once and not in every batch or pass.
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.artifact.isolation.enabled", "false")
+        # Streams remember every product, which no heap would hold. Each batch uploads only what it has changed.
+        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         # Spark describes a plan to its listeners again after every stage, and the parsing plans are long.
         .config("spark.sql.ui.explainMode", "simple")
     )
@@ -74,6 +79,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`scratch_folder` that lasts only as long as the :func:`temporary_scratch` block around it, if any."""
+    folder = scratch_folder(spark, label)
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
 @cache
 def _local_scratch() -> str:
     folder = tempfile.mkdtemp(prefix="shelfsift-")
@@ -88,16 +100,15 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     true size of the rows.
     """
     spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, label)
+    folder = temporary_folder(spark, label)
     # Building dictionaries doubles the time of a write, which short-lived files do not earn back.
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
-    _temporary_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that :func:`materialize` makes within the block when it ends.
+    """Remove the folders that :func:`materialize` and :func:`temporary_folder` make within the block when it ends.
 
     Wrap a job in it once its results are safe in a warehouse and its DataFrames are not needed again.
     """

@@ -8,79 +8,92 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsift.schemas import RUN
+from shelfsift.operators.rows import Partition
+from shelfsift.schemas import PRODUCT_KEY, RUN, SIGHTING
 from shelfsift.session import run_together, scratch_folder
-from shelfsift.sinks.table import BUCKET, WHOLE_TABLE, Partition, PreparedWrite, Table
-
-_RETAILER = ("retailer",)
-
-# Tables that small batches update are split further, so that a batch rewrites only its own buckets.
-_PRODUCTS = ("retailer", BUCKET)
-_PRODUCTS_IN_RUN = (*RUN, BUCKET)
-
-# Every table that a job writes, with the columns it is split by.
-PARTITIONING = {
+from shelfsift.sinks.buckets import BucketedSnapshots
+from shelfsift.sinks.changes import ChangeFeed
+from shelfsift.sinks.versions import Appends, PreparedWrite, RunSnapshots, Snapshots
+
+_BY_RETAILER = partial(Snapshots, partition_by=["retailer"])
+_BUCKETED = partial(BucketedSnapshots, key="url", partition_by=["retailer"])
+_PER_RUN = partial(RunSnapshots, partition_by=RUN)
+_APPENDED_BY_RUN = partial(Appends, partition_by=RUN)
+_APPENDED_BY_RETAILER = partial(Appends, partition_by=["retailer"])
+_PRODUCT_FEED = partial(ChangeFeed, keys=PRODUCT_KEY)
+_OFFER_FEED = partial(ChangeFeed, keys=[*RUN, "url"])
+_FINDING_FEED = partial(ChangeFeed, keys=[*SIGHTING, "url"], partition_by=RUN)
+
+# Every table that a job writes, and how it is kept.
+TABLES = {
+    # Captures
+    "cached_files": partial(Appends, partition_by=["outcome", "retailer", "run_id", "stage"]),
     # Crawls of captured pages
-    "offers": RUN,  # what full runs found
-    "rejects": RUN,  # their rejected offers and unreadable pages
-    "waiting_offers": RUN,  # their offers that still lack a product page
-    "wanted_images": RUN,  # the images of their offers, each path once
-    "full_runs": (),  # their counts
-    "price_updates": RUN,  # what price-only runs found
-    "price_rejects": RUN,
-    "prices_runs": (),
-    "listing_offers": RUN,  # what crawls of single listings found, by their start URL
-    "listing_rejects": RUN,
-    "uncaptured_listings": (),  # the URLs of the last list that no run has captured
-    "uncached_pages": RUN,  # pages that a run wants and no earlier one has either
-    "frontier": _RETAILER,  # pages that captured pages lead to, for the fetcher
+    "offers": _PER_RUN,  # what full runs found
+    "rejects": _PER_RUN,  # their rejected offers and unreadable pages
+    "waiting_offers": _PER_RUN,  # their offers that still lack a product page
+    "wanted_images": _PER_RUN,  # the images of their offers, each path once
+    "full_runs": Snapshots,  # their counts
+    "price_updates": _PER_RUN,  # what price-only runs found
+    "price_rejects": _PER_RUN,
+    "prices_runs": Snapshots,
+    "listing_offers": _PER_RUN,  # what crawls of single listings found, by their start URL
+    "listing_rejects": _PER_RUN,
+    "callback_offers": _PER_RUN,  # what crawls with callbacks found
+    "callback_rejects": _PER_RUN,  # their rejected items, and the pages on which a callback raised
+    "uncaptured_listings": Snapshots,  # the URLs of the last list that no run has captured
+    "uncached_pages": _PER_RUN,  # pages that a run wants and no earlier one has either
+    "frontier": _BY_RETAILER,  # pages that captured pages lead to, for the fetcher
     # The feed of raw offers
-    "feed_offers": RUN,
-    "feed_rejects": RUN,
-    "offers_with_specs": RUN,
-    "offers_without_specs": RUN,
-    "conformed_products": _RETAILER,  # offers that keep the product table's rules, in its schema
-    "nonconforming_offers": _RETAILER,
+    "feed_offers": _APPENDED_BY_RUN,
+    "feed_rejects": _APPENDED_BY_RUN,
+    "offers_with_specs": _PER_RUN,
+    "offers_without_specs": _PER_RUN,
+    "conformed_products": _BY_RETAILER,  # offers that keep the product table's rules, in its schema
+    "nonconforming_offers": _BY_RETAILER,
     # The product table
-    "products": _PRODUCTS,
-    "overlong_offers": RUN,  # offers that a load left out for their length
-    "load_report": (),  # the counts of the last load
-    "unmatched_updates": _PRODUCTS,  # URLs that the last refresh had prices but no product for
-    "added_columns": (),  # the specification columns that were added last
-    "price_history": _RETAILER,
-    "database_refusals": _RETAILER,  # rows that the SQL database turned down
-    "database_columns": (),  # the columns that it last gained or turned down
+    "products": _BUCKETED,
+    "overlong_offers": _APPENDED_BY_RUN,  # offers that a load left out for their length
+    "load_report": Snapshots,  # the counts of the last load
+    "unmatched_updates": _BY_RETAILER,  # URLs that the last refresh had prices but no product for
+    "added_columns": Snapshots,  # the specification columns that were added last
+    "article_sheets": Snapshots,  # the specifications of each article, over all shops
+    "price_history": _BY_RETAILER,
+    "database_refusals": _APPENDED_BY_RETAILER,  # rows that the SQL database turned down
+    "database_columns": Snapshots,  # the columns that it last gained or turned down
     # Images
-    "image_downloads": _RETAILER,  # missing images, for the fetcher
-    "image_store": _RETAILER,  # image bytes by path
-    "failed_images": _RETAILER,  # wanted images without a good download
+    "image_files": _BY_RETAILER,  # the loose files that the image folder held when it was last listed
+    "image_downloads": _BY_RETAILER,  # missing images, for the fetcher
+    "image_store": _APPENDED_BY_RETAILER,  # image bytes by path
+    "failed_images": _BY_RETAILER,  # wanted images without a good download
     # Crawl logs
-    "unseen_requests": _RETAILER,  # queued but not captured, for the fetcher
-    "captured_addresses": RUN,  # fingerprints of what was captured
-    "product_sketches": (),  # a sketch of the priced products per shop and night
+    "unseen_requests": _BY_RETAILER,  # queued but not captured, for the fetcher
+    "captured_addresses": _APPENDED_BY_RUN,  # fingerprints of what was captured
+    "product_sketches": Snapshots,  # a sketch of the priced products per shop and night
     # The nightly stream
-    "base_products": _PRODUCTS,  # the product table as the stream found it
-    "pages": RUN,  # parsed pages, without their bodies
-    "first_offers": _PRODUCTS,  # each product's first offer over all runs
-    "last_page_prices": _PRODUCTS,  # and its last price
+    "base_products": _BUCKETED,  # the product table as the stream found it
+    "pages": partial(ChangeFeed, keys=[*RUN, "response_id"], partition_by=RUN),  # parsed, without their bodies
+    "full_findings": _FINDING_FEED,  # what became of each card of a full run
+    "prices_findings": _FINDING_FEED,
+    "first_offers": _PRODUCT_FEED,  # each product's first offer over all runs
+    "last_page_prices": _PRODUCT_FEED,  # and its last price
     # The other streams
-    "last_updates": _PRODUCTS,  # each product's last price update
-    "new_products": _PRODUCTS,
-    "spec_lines": _PRODUCTS_IN_RUN,  # the specification pairs that have landed
-    "completed_offers": _PRODUCTS_IN_RUN,
-    "pending_offers": _PRODUCTS_IN_RUN,
-    "price_steps": (BUCKET, "day"),  # each sighting of a price, with the one before it
-    "last_prices": _PRODUCTS,  # each product's last such sighting
-    "price_drops": (BUCKET, "day"),
-    "counted_fetches": ("hour",),  # the distinct fetches behind the windows
-    "fetch_health": ("hour",),
+    "product_changes": _PRODUCT_FEED,  # when and at what price each product was first and last seen
+    "last_updates": _PRODUCT_FEED,  # each product's last price update
+    "new_products": _PRODUCT_FEED,
+    "completed_offers": _OFFER_FEED,
+    "pending_offers": _OFFER_FEED,
+    "price_steps": partial(ChangeFeed, keys=[*PRODUCT_KEY, "day", "fetched_at"], partition_by=["day"]),
+    "last_prices": _PRODUCT_FEED,  # each product's last such step
+    "price_drops": partial(ChangeFeed, keys=[*PRODUCT_KEY, "fetched_at"]),
+    "fetch_health": partial(ChangeFeed, keys=["retailer", "window_start"]),
     # Models
-    "category_model": (),
-    "category_accuracy": (),
-    "price_model": (),
-    "suspect_prices": _RETAILER,
-    "match_model": (),  # the folder of the current model
-    "match_accuracy": (),
+    "category_model": Snapshots,
+    "category_accuracy": Snapshots,
+    "price_model": Snapshots,
+    "suspect_prices": _BY_RETAILER,
+    "match_model": Snapshots,  # the folder of the current model
+    "match_accuracy": Snapshots,
 }
 
 
@@ -88,42 +101,35 @@ PARTITIONING = {
 class Warehouse:
     """A folder on shared storage with one sub-folder per table: ``warehouse["offers"].read()``.
 
-    ``buckets`` is into how many parts each retailer's products are split. It must stay as it was at the
-    first write; choose it so that a part is about one file.
+    ``buckets`` is how many the product table gets when it is next written; by default it keeps its own.
     """
 
     spark: SparkSession
     folder: str
-    buckets: int = 4
+    buckets: int | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Warehouse:
         """The warehouse in ``folder``, or for None a new, empty one in the shared scratch folder."""
         return cls(spark, folder or scratch_folder(spark, "warehouse"))
 
-    def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, self.path(name), PARTITIONING[name], self.buckets)
+    def __getitem__(self, name: str) -> Snapshots | RunSnapshots | Appends | ChangeFeed:
+        options = {"buckets": self.buckets} if TABLES[name] is _BUCKETED else {}
+        return TABLES[name](self.spark, self.path(name), **options)
 
-    def replace(
-        self, tables: Mapping[str, DataFrame], partitions: Collection[Partition] = WHOLE_TABLE
-    ) -> dict[str, PreparedWrite]:
-        """Replace the same partitions of several tables, and the whole of those that have none.
+    def write(self, tables: Mapping[str, DataFrame], runs: Collection[Partition] = ()) -> dict[str, PreparedWrite]:
+        """Write a new version of several tables; of those that are kept per run, for the given ``runs``.
 
         The rows are written side by side. Only when all are there are the tables published, in the
         order given, so a failed write changes none of them.
         """
 
         def prepare(name: str) -> PreparedWrite:
-            return self[name].prepare(tables[name], partitions if PARTITIONING[name] else WHOLE_TABLE)
+            table, rows = self[name], tables[name]
+            return table.prepare_runs(rows, runs) if isinstance(table, RunSnapshots) else table.prepare(rows)
 
         writes = run_together(self.spark, *(partial(prepare, name) for name in tables))
-        for write in writes:
-            write.publish()
-        return dict(zip(tables, writes, strict=True))
-
-    def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add rows to several partitioned tables, side by side like :meth:`replace`."""
-        self.replace(tables, partitions=())
+        return {name: write.publish() for name, write in zip(tables, writes, strict=True)}
 
     def path(self, *names: str) -> str:
         """A place in the warehouse for what is not a table, such as a model or a checkpoint."""

@@ -1,9 +1,9 @@
 """Incremental jobs over files that keep landing.
 
-No row may be lost for being late, so there are no watermarks, and state that would grow forever in
-Spark's state store is kept in warehouse tables instead. A batch reads and rewrites only the
-partitions and hash buckets that it touches.
+No row may be lost for being late, so there are no watermarks. What a stream must remember of each key
+lies in Spark's state store, and a batch writes only the rows that it changes, to a
+:class:`~shelfsift.sinks.changes.ChangeFeed`. The two streams in which a late row can undo an earlier
+result, which no running aggregate allows, look their history up in such feeds instead.
 
-Every merge keeps a first, a last or a distinct row, so neither the
-order of arrival nor a batch that is repeated after a stop changes the outcome.
+Neither the order of arrival nor a batch that is repeated after a stop changes the outcome.
 """

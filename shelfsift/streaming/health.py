@@ -4,34 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import utc_text
-from shelfsift.operators.reports import HEALTH_COLUMNS, fetch_health
-from shelfsift.operators.rows import with_sql
-from shelfsift.schemas import SCHEMAS
-from shelfsift.sinks.table import partitions_of
+from shelfsift.operators.reports import fetch_health
 from shelfsift.sinks.warehouse import Warehouse
-from shelfsift.sources.tables import empty_table
-from shelfsift.streaming.landing import catch_up
-
-_HOUR = "yyyy-MM-dd-HH"
+from shelfsift.streaming.landing import keep_feed
 
 
 def watch_fetch_health(fetches: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring the ten-minute windows of each shop's fetches up to date, and return them all.
 
-    Copies of a fetch share its time, so a batch only recounts the hours that it has fetches for.
+    The state holds the fetches that have been counted, since a copy may come at any time, and the sums
+    of each window. A batch writes the windows that it has a new fetch for.
     """
-    counted, windows = warehouse["counted_fetches"], warehouse["fetch_health"]
-
-    def condense(batch: DataFrame) -> DataFrame:
-        return with_sql(batch.select(*HEALTH_COLUMNS), hour=utc_text("fetched_at", _HOUR))
-
-    def merge(landed: DataFrame) -> None:
-        hours = partitions_of(landed, ["hour"])
-        of_hours = counted.read_or(landed.limit(0), hours).unionByName(landed).distinct()
-        recounted = with_sql(fetch_health(of_hours), hour=utc_text("window_start", _HOUR))
-        warehouse.replace({"counted_fetches": of_hours, "fetch_health": recounted}, hours)
-
-    catch_up(fetches, warehouse, "fetch-health", condense=condense, merge=merge)
-    no_windows = fetch_health(empty_table(warehouse.spark, SCHEMAS["fetches"]))
-    return windows.read_or(no_windows).drop("hour")
+    return keep_feed(fetch_health(fetches), warehouse, "fetch_health")

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.schemas import SCHEMAS
-from shelfsift.session import materialize, temporary_scratch
+from shelfsift.session import temporary_scratch
+from shelfsift.sinks.folders import Folder
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_table
 
@@ -30,42 +31,45 @@ def replay(warehouse: Warehouse, folder: str, table: str, batches: int = 3) -> D
     The rows land in the warehouse as they stand in the log, late and repeated ones included. They
     land only once, so a stream that is started again finds the files that its checkpoint knows.
     """
-    spark, landing = warehouse.spark, warehouse.path("replayed", table)
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(landing).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(path(landing)):
-        rows, draft = read_table(spark, folder, table), f"{landing}-{uuid.uuid4().hex}"
+    spark, replayed = warehouse.spark, Folder(warehouse.spark, warehouse.path("replayed"))
+    if not replayed.has(table):
+        rows, draft = read_table(spark, folder, table), f"{table}-{uuid.uuid4().hex}"
         n_stored = max(len(rows.inputFiles()), 1)
-        rows_per_file = math.ceil(rows.count() / (batches * n_stored))
-        rows.coalesce(n_stored).write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
-        if not files.rename(path(draft), path(landing)):
-            raise OSError(f"Could not move the replayed log to {landing}")
+        # A file is read by one task, so each batch needs one for every core.
+        rows_per_file = math.ceil(rows.count() / (batches * max(n_stored, spark.sparkContext.defaultParallelism)))
+        rows.coalesce(n_stored).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{replayed.path}/{draft}")
+        replayed.rename(draft, table)
+    landing = f"{replayed.path}/{table}"
     landed = spark.read.schema(SCHEMAS[table]).parquet(landing).inputFiles()
     return landed_files(spark, landing, table, math.ceil(len(landed) / batches))
 
 
-def catch_up(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    *,
-    condense: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], object],
-) -> None:
+def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Work off the files that have landed since the stream ``name`` last ran, then end.
 
-    Each batch is read once, by ``condense``. What that leaves of it is saved and handed to
-    ``merge``, which may use it as often as it needs.
+    ``handle`` gets the rows and the number of each batch, and should read the rows once. Of an aggregate
+    they are the keys that the batch has touched.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle_and_tidy(rows: DataFrame, batch: int) -> None:
         with temporary_scratch(warehouse.spark):
-            merge(materialize(condense(batch), f"{name}-{batch_id}", warehouse.spark))
+            handle(rows, batch)
 
     (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle_and_tidy)
         .option("checkpointLocation", warehouse.path("checkpoints", name))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
+
+
+def keep_feed(
+    changes: DataFrame, warehouse: Warehouse, name: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Catch the change feed ``name`` up with those of a stream's changes that ``keep`` leaves, and read it."""
+    feed = warehouse[name]
+    catch_up(changes, warehouse, name, lambda rows, batch: feed.add(keep(rows), batch))
+    feed.compact()
+    return feed.read(changes)

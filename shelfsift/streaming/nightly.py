@@ -2,87 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence, Set
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import is_one_of
-from shelfsift.operators import products
-from shelfsift.operators.catalog import CATALOG_COLUMNS, FULL, PARTS, PRICES
+from shelfsift.operators import catalog, products
+from shelfsift.operators.catalog import FULL, PARTS, PRICES
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
-from shelfsift.operators.pages import first_capture, parse_pages, with_settings
-from shelfsift.operators.rows import first_per_key, last_per_key, union_all
+from shelfsift.operators.pages import parse_pages, with_settings
+from shelfsift.operators.rows import Partition, differences, first_per_key, last_per_key, partitions_of, union_all
 from shelfsift.plans.crawl import OFFER_ORDER, UPDATE_ORDER, offer_tables, price_tables
-from shelfsift.plans.products import overlong_offers
-from shelfsift.schemas import PRODUCT_KEY, RUN
-from shelfsift.session import materialize, run_together
+from shelfsift.plans.products import quarantine_overlong
+from shelfsift.schemas import ADDRESS, PRODUCT_KEY, RUN
+from shelfsift.session import materialize, run_together, temporary_scratch
 from shelfsift.shops import SHOPS, Shop
-from shelfsift.sinks.table import Partition, PreparedWrite, Table, partitions_of
+from shelfsift.sinks.changes import ChangeFeed
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.streaming.landing import catch_up
 
-
-@dataclass(frozen=True)
-class _Revision:
-    """A table of winners, and the unpublished ``write`` of the ``buckets`` in which one has changed."""
-
-    table: Table
-    buckets: frozenset[Partition] = frozenset()
-    write: PreparedWrite | None = None
-
-    def read(self, buckets: Set[Partition]) -> DataFrame | None:
-        """The revised rows of some buckets, the changed ones among them. None if there are no winners yet."""
-        parts = [self.write.read()] if self.write else []
-        if self.table.exists():
-            parts.append(self.table.read(buckets - self.buckets))
-        return union_all(parts) if parts else None
+_CAPTURE = ["response_id", "batch"]
+_CARD = [*PRODUCT_KEY, "response_id", "pos"]
 
 
 @dataclass(frozen=True)
 class _Winners:
-    """A ``table`` with each product's chosen row among the eligible ones of all runs in ``history``."""
+    """A ``table`` with each product's chosen row among the eligible findings of all runs of one mode."""
 
     table: str
-    history: str
     eligible: Callable[[DataFrame], DataFrame]
     choose: Callable[[DataFrame], DataFrame]
 
-    def revised(self, warehouse: Warehouse, runs: list[Partition], rows: DataFrame) -> _Revision:
-        """The winners now that some runs consist of these rows.
+    def revise(self, warehouse: Warehouse, findings: ChangeFeed, changed: DataFrame, batch: int) -> None:
+        """Publish the winners that a batch's ``changed`` findings replace.
 
-        The other runs are represented by the stored winners. They are only read again for products
+        All other findings are represented by the stored winners. They are only read again for products
         whose winner has been withdrawn, so a night's work does not grow with the nights before it.
         """
-        retailers, has_changed = {run[:1] for run in runs}, is_one_of(RUN, runs)
-        table, fresh = warehouse[self.table], self.eligible(rows)
-        stored = table.read_or(fresh.limit(0), retailers)
-        contenders = [fresh, stored.where(f"NOT {has_changed}")]
-        withdrawn = stored.where(has_changed).join(fresh, [*PRODUCT_KEY, "response_id", "pos"], "left_anti")
-        if warehouse[self.history].exists() and not withdrawn.isEmpty():
-            others = self.eligible(warehouse[self.history].read(retailers).where(f"NOT {has_changed}"))
-            contenders.append(others.join(withdrawn, list(PRODUCT_KEY), "left_semi"))
-        winners = materialize(self.choose(union_all(contenders)), self.table)
-        differences = winners.unionByName(stored).groupBy(*winners.columns).count().where("count = 1")
-        changed = warehouse["products"].touched_by(differences)
-        write = table.prepare(table.falling_into(winners, changed), changed) if changed else None
-        return _Revision(table, frozenset(changed), write)
-
-
-_FIRST_OFFERS = _Winners(
-    "first_offers",
-    history="offers",
-    eligible=lambda offers: products.fitting(offers.select(*CATALOG_COLUMNS, "fetched_at")),
-    choose=lambda offers: first_per_key(offers, PRODUCT_KEY, OFFER_ORDER),
-)
-
-_LAST_PRICES = _Winners(
-    "last_page_prices",
-    history="price_updates",
-    eligible=lambda updates: updates,
-    choose=lambda updates: last_per_key(updates, PRODUCT_KEY, UPDATE_ORDER),
-)
+        winners, fresh = warehouse[self.table], self.eligible(changed.where("NOT is_withdrawn"))
+        stored = winners.read(fresh, batch, among=changed.select(*PRODUCT_KEY))
+        contenders = [fresh, stored.join(changed, _CARD, "left_anti")]
+        withdrawn = stored.join(changed, _CARD, "left_semi").join(fresh, _CARD, "left_anti").select(*PRODUCT_KEY)
+        if not withdrawn.isEmpty():
+            contenders.append(self.eligible(findings.read(changed.drop("is_withdrawn"), among=withdrawn)))
+        winners.add(differences(self.choose(union_all(contenders)), stored, PRODUCT_KEY), batch)
+
+
+_WINNERS = {
+    FULL: _Winners(
+        "first_offers",
+        eligible=lambda findings: products.fitting(catalog.offers_in(findings, shops=[])),
+        choose=lambda offers: first_per_key(offers, PRODUCT_KEY, OFFER_ORDER),
+    ),
+    PRICES: _Winners(
+        "last_page_prices",
+        eligible=catalog.updates_in,
+        choose=lambda updates: last_per_key(updates, PRODUCT_KEY, UPDATE_ORDER),
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -93,10 +73,10 @@ class NightlyRefresh:
     from then on no other job should write to it. It is always that base, plus each unknown product's
     first offer from a full run, with each product's last price from a price-only run.
 
-    A body is parsed once, when it lands. The parsed pages are kept per run, and the runs that a
-    batch adds to are evaluated again from them. So an offer waits until its product page arrives,
-    gains its categories from a late menu, and gives way to an earlier capture that lands late. Of the
-    product table, only the buckets in which a first offer or last price has changed are read and rewritten.
+    A body is parsed once, when it lands, and the runs that a batch adds to are evaluated again from
+    their parsed pages. So an offer waits until its product page arrives, gains its categories from a
+    late menu, and gives way to an earlier capture that lands late. A batch writes only what differs from
+    before: the cards whose outcome has changed, and the products to insert or reprice.
     """
 
     settings: DataFrame
@@ -106,65 +86,84 @@ class NightlyRefresh:
     image_directory: str | None = IMAGE_DIRECTORY
     shops: Sequence[Shop] = SHOPS
 
-    def run(self, responses: DataFrame) -> DataFrame:
-        """Take in what has landed since the last start, and return the product table."""
-        base = self.warehouse["products"].read_or(self.initial_products)
-        lacking = [name for name in ("base_products", "products") if not self.warehouse[name].exists()]
-        self.warehouse.append(dict.fromkeys(lacking, base))
-        catch_up(responses, self.warehouse, "nightly", condense=self._parse, merge=self._merge)
-        return self.warehouse["products"].read()
-
-    def _parse(self, batch: DataFrame) -> DataFrame:
-        return parse_pages(batch, self.shops, PARTS[FULL])
+    def run(self, responses: DataFrame, compact: bool = True) -> DataFrame:
+        """Take in what has landed since the last start, and return the product table.
 
-    def _merge(self, landed: DataFrame) -> None:
-        runs = partitions_of(landed, RUN)
-        if not runs:
-            return
-        captures = self.warehouse["pages"].read_or(landed.limit(0), runs).unionByName(landed)
-        pages, modes = run_together(
+        With ``compact`` the start ends by writing a new snapshot of that table, and of the offers, prices
+        and quarantine of each run that has changed. Until then only :meth:`current` shows the changes.
+        """
+        if not (base := self.warehouse["base_products"]).exists():
+            base.prepare(base.bucketed(self.warehouse["products"].read_or(self.initial_products))).publish()
+        catch_up(responses, self.warehouse, "nightly", self._take_in)
+        if compact:
+            with temporary_scratch(self.warehouse.spark):
+                saves = (partial(self._save_runs, mode) for mode in _WINNERS)
+                run_together(self.warehouse.spark, self._save_products, *saves)
+        return self.current()
+
+    def current(self) -> DataFrame:
+        """The product table after the last batch."""
+        first_offers, last_prices = feeds = [self.warehouse[winners.table] for winners in _WINNERS.values()]
+        has_news = any(feed.has_unapplied() for feed in feeds)
+        base, saved = self.warehouse["base_products"], self.warehouse["products"]
+        earlier = (saved if saved.exists() else base).read_or(self.initial_products)
+        if not has_news:
+            return earlier
+        latest = last_prices.read() if last_prices.exists() else None
+
+        def repriced(rows: DataFrame) -> DataFrame:
+            return rows if latest is None else products.apply_updates(rows, latest, "fetched_at", self.load_time)
+
+        known = products.with_earlier_dates(repriced(base.read_or(self.initial_products)), earlier, self.load_time)
+        if not first_offers.exists():
+            return known
+        new = products.movable(repriced(products.as_products(first_offers.read(), "fetched_at", self.load_time)))
+        return products.insert_new(known, products.with_earlier_dates(new, earlier, self.load_time))
+
+    def _take_in(self, responses: DataFrame, batch: int) -> None:
+        parsed = parse_pages(responses, self.shops, PARTS[FULL])
+        landed = self.warehouse["pages"].add(parsed, batch)
+        captures = self.warehouse["pages"].changes(parsed).where(is_one_of(RUN, partitions_of(landed, RUN)))
+        firsts = first_per_key(captures.select(*RUN, *ADDRESS, *_CAPTURE), [*RUN, *ADDRESS], _CAPTURE)
+        surplus, runs = run_together(
             self.warehouse.spark,
-            lambda: materialize(with_settings(first_capture(captures), self.settings), "pages"),
+            lambda: materialize(captures.select(_CAPTURE).join(firsts, _CAPTURE, "left_anti"), "surplus"),
             lambda: partitions_of(captures, ["run_mode", *RUN]),
         )
-        _, offers, prices = run_together(
-            self.warehouse.spark,
-            # A repeated batch appends its pages again; choosing the first capture undoes that.
-            lambda: self.warehouse["pages"].append(landed),
-            lambda: self._load_offers(pages, [run[1:] for run in modes if run[0] == FULL]),
-            lambda: self._load_prices(pages, [run[1:] for run in modes if run[0] == PRICES]),
-        )
-        self._rebuild_products(offers, prices)
-        # The winners come last, so that a repeated batch finds every bucket that it has still to rebuild.
-        for write in filter(None, [offers.write, prices.write]):
-            write.publish()
-
-    def _load_offers(self, pages: DataFrame, runs: list[Partition]) -> _Revision:
-        if not runs:
-            return _Revision(self.warehouse[_FIRST_OFFERS.table])
-        tables = offer_tables(pages, self.shops, self.warehouse, self.image_directory)
-        return self._publish({"overlong_offers": overlong_offers(tables["offers"]), **tables}, runs, _FIRST_OFFERS)
-
-    def _load_prices(self, pages: DataFrame, runs: list[Partition]) -> _Revision:
-        if not runs:
-            return _Revision(self.warehouse[_LAST_PRICES.table])
-        return self._publish(price_tables(pages, self.shops, self.warehouse), runs, _LAST_PRICES)
-
-    def _publish(self, tables: dict[str, DataFrame], runs: list[Partition], winners: _Winners) -> _Revision:
-        _, revision = run_together(
-            self.warehouse.spark,
-            lambda: self.warehouse.replace(tables, runs),
-            lambda: winners.revised(self.warehouse, runs, tables[winners.history]),
-        )
-        return revision
-
-    def _rebuild_products(self, offers: _Revision, prices: _Revision) -> None:
-        target, touched = self.warehouse["products"], offers.buckets | prices.buckets
-        if not touched:
+        pages = with_settings(captures.join(surplus, _CAPTURE, "left_anti").select(parsed.columns), self.settings)
+        by_mode = {mode: [run[1:] for run in runs if run[0] == mode] for mode in _WINNERS}
+        evaluations = (partial(self._evaluate, pages, mode, own, batch) for mode, own in by_mode.items() if own)
+        run_together(self.warehouse.spark, *evaluations)
+
+    def _evaluate(self, pages: DataFrame, mode: str, runs: list[Partition], batch: int) -> None:
+        if mode == FULL:
+            found = catalog.full_findings(pages, self.shops, self.image_directory)
+        else:
+            found = catalog.price_findings(pages, self.shops)
+        findings = self.warehouse[f"{mode}_findings"]
+        earlier = findings.read(found, batch).where(is_one_of(RUN, runs))
+        changed = findings.add(differences(found, earlier, findings.keys), batch)
+        _WINNERS[mode].revise(self.warehouse, findings, changed, batch)
+
+    def _save_runs(self, mode: str) -> None:
+        feed = self.warehouse[f"{mode}_findings"]
+        if not feed.has_unapplied():
             return
-        rows = self.warehouse["base_products"].read(touched)
-        if (first_offers := offers.read(touched)) is not None:
-            rows = products.insert_new(rows, products.as_products(first_offers, "fetched_at", self.load_time))
-        if (last_prices := prices.read(touched)) is not None:
-            rows = products.apply_updates(rows, last_prices, "fetched_at", self.load_time)
-        target.replace(products.with_earlier_dates(rows, target.read(touched), self.load_time), touched)
+        changed = feed.unapplied().drop("is_withdrawn")
+        runs = partitions_of(changed, RUN)
+        findings = materialize(feed.read(changed).where(is_one_of(RUN, runs)), "findings")
+        if mode == FULL:
+            tables = offer_tables(findings, self.shops, self.warehouse)
+            quarantine_overlong(tables["offers"], self.warehouse)
+        else:
+            tables = price_tables(findings, self.warehouse)
+        self.warehouse.write(tables, runs)
+        feed.mark_applied()
+
+    def _save_products(self) -> None:
+        table = self.warehouse["products"]
+        feeds = [feed for winners in _WINNERS.values() if (feed := self.warehouse[winners.table]).has_unapplied()]
+        if feeds or not table.exists():
+            table.prepare(self.current()).publish()
+        for feed in feeds:
+            feed.mark_applied()

@@ -6,88 +6,56 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfsift.operators import cleaning, specs
+from shelfsift.functions.text import trimmed
+from shelfsift.operators import cleaning
 from shelfsift.operators.pages import is_of
-from shelfsift.operators.rows import first_per_key, split_by_keys, union_all, with_sql
-from shelfsift.operators.specs import PRODUCT_IN_RUN
-from shelfsift.schemas import PRODUCT_KEY, SCHEMAS
+from shelfsift.operators.products import unknown
+from shelfsift.operators.rows import aggregate, union_all, with_sql
+from shelfsift.operators.specs import PRODUCT_IN_RUN, folded
+from shelfsift.schemas import PRODUCT_KEY
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS, Shop
 from shelfsift.sinks.warehouse import Warehouse
-from shelfsift.sources.tables import empty_table
-from shelfsift.streaming.landing import catch_up
+from shelfsift.streaming.landing import catch_up, keep_feed
+from shelfsift.streaming.state import moved_ends
 
 
-def track_new_products(
-    raw_offers: DataFrame, products: DataFrame, warehouse: Warehouse
-) -> DataFrame:
+def track_new_products(raw_offers: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update and return the list of what ``products`` lacks, each with its earliest sighting."""
-    table = warehouse["new_products"]
-
-    def earliest(sightings: DataFrame) -> DataFrame:
-        return first_per_key(sightings, PRODUCT_KEY, ["first_seen_at", "offer_id"])
-
-    def unknown(batch: DataFrame) -> DataFrame:
-        sightings = cleaning.accepted(cleaning.clean_offers(batch)).selectExpr(
-            *PRODUCT_KEY, "offer_id", "run_id", "scraped_at AS first_seen_at", "name", "price"
-        )
-        return earliest(sightings).join(products, list(PRODUCT_KEY), "left_anti")
-
-    nothing = unknown(empty_table(warehouse.spark, SCHEMAS["raw_offers"]))
-
-    def merge(landed: DataFrame) -> None:
-        table.update(
-            lambda stored: earliest(stored.unionByName(landed)), touched_by=landed, initial=nothing
-        )
-
-    catch_up(raw_offers, warehouse, "new-products", condense=unknown, merge=merge)
-    return table.read_or(nothing)
+    sightings = cleaning.accepted(cleaning.clean_each(raw_offers)).selectExpr(
+        *PRODUCT_KEY, "offer_id", "run_id", "scraped_at AS first_seen_at", "name", "price"
+    )
+    earliest = moved_ends(sightings, PRODUCT_KEY, ["first_seen_at", "offer_id"], "first")
+    changes = earliest.select(*PRODUCT_KEY, "first.*")
+    return keep_feed(changes, warehouse, "new_products", keep=lambda changed: unknown(changed, products))
 
 
 def match_specs(
-    raw_offers: DataFrame,
-    spec_pairs: DataFrame,
-    warehouse: Warehouse,
-    shops: Sequence[Shop] = SHOPS,
+    raw_offers: DataFrame, spec_pairs: DataFrame, warehouse: Warehouse, shops: Sequence[Shop] = SHOPS
 ) -> DataFrame:
     """Match two streams, offers and specification pairs, of the shops that have product pages.
 
-    Each product's first offer of a run is pending until a pair for it has landed, and completed
-    from then on. Returns both kinds, told apart by ``is_complete``.
+    Each product's first offer of a run is pending until a pair for it has landed, and completed from
+    then on. Its state is that offer's id and the distinct lines of its one page. Returns both kinds of
+    offer, told apart by ``is_complete``.
     """
-    lines, completed, pending = (
-        warehouse[name] for name in ("spec_lines", "completed_offers", "pending_offers")
+    completed, pending = warehouse["completed_offers"], warehouse["pending_offers"]
+    pair = f"struct({trimmed('spec_key')} AS key, pos, {trimmed('spec_value')} AS value) AS pair"
+    offers = cleaning.with_absolute_urls(raw_offers).select(*PRODUCT_IN_RUN, "offer_id")
+    both = union_all([offers, spec_pairs.selectExpr(*PRODUCT_IN_RUN, pair)])
+    usable = both.where(f"{is_of([shop for shop in shops if shop.details])} AND url IS NOT NULL")
+    state = aggregate(usable, PRODUCT_IN_RUN, offer_id="min(offer_id)", pairs="collect_set(pair)")
+    matched = state.where("offer_id IS NOT NULL").selectExpr(
+        *PRODUCT_IN_RUN, "offer_id", f"if(size(pairs) = 0, NULL, {folded('pairs')}) AS specs"
     )
-    sighting = [*PRODUCT_IN_RUN, "offer_id"]
-    nothing = empty_table(warehouse.spark, SCHEMAS["raw_offers"]).selectExpr(
-        *sighting, "CAST(NULL AS string) AS specs"
-    )
-
-    def usable(batch: DataFrame) -> DataFrame:
-        return batch.where(f"{is_of([shop for shop in shops if shop.details])} AND url IS NOT NULL")
 
-    def merge(landed: DataFrame) -> None:
-        touched = lines.touched_by(landed)
-        landed_pairs = landed.where("offer_id IS NULL").drop("offer_id")
-        # Only the batch's own products are matched again; the rest of their buckets is carried over.
-        (own_lines, other_lines), (own_completed, other_completed), (own_pending, other_pending) = (
-            split_by_keys(table.read_or(empty, touched), landed, PRODUCT_IN_RUN)
-            for table, empty in ((lines, landed_pairs.limit(0)), (completed, nothing), (pending, nothing))
-        )
-        pairs = own_lines.unionByName(landed_pairs)
-        offers = [landed.where("offer_id IS NOT NULL"), own_completed, own_pending]
-        firsts = first_per_key(union_all(part.select(*sighting) for part in offers), PRODUCT_IN_RUN, ["offer_id"])
-        matched = materialize(specs.with_specs(firsts, specs.fold_specs(pairs)), "matched")
+    def publish(changed: DataFrame, batch: int) -> None:
+        changed = materialize(changed, "matched", warehouse.spark)
         # In this order, a stop in between leaves an offer in both tables rather than in neither.
-        tables = {
-            "spec_lines": specs.latest_pairs(pairs).unionByName(other_lines),
-            "completed_offers": matched.where("specs IS NOT NULL").unionByName(other_completed),
-            "pending_offers": matched.where("specs IS NULL").unionByName(other_pending),
-        }
-        warehouse.replace(tables, touched)
+        completed.add(changed.where("specs IS NOT NULL"), batch)
+        pending.add(with_sql(changed, is_withdrawn="specs IS NOT NULL").drop("specs"), batch)
 
-    # One query reads both streams, so that a single writer sees every batch of either.
-    both = union_all([cleaning.with_absolute_urls(raw_offers).select(*sighting), spec_pairs])
-    catch_up(both, warehouse, "offers-with-specs", condense=usable, merge=merge)
-    matched = completed.read_or(nothing).unionByName(pending.read_or(nothing))
-    return with_sql(matched, is_complete="specs IS NOT NULL")
+    catch_up(matched, warehouse, "offers_with_specs", publish)
+    completed.compact()
+    pending.compact()
+    return with_sql(union_all([completed.read(matched), pending.read(offers)]), is_complete="specs IS NOT NULL")

@@ -6,89 +6,80 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import utc_text
+from shelfsift.functions.sql import literal, utc_text
 from shelfsift.operators import history, products
-from shelfsift.operators.rows import first_per_key, last_per_key, look_up, split_by_keys, with_sql
-from shelfsift.plans.products import LOG_ORDER, stored_products
-from shelfsift.schemas import PRODUCT_KEY, SCHEMAS
-from shelfsift.session import run_together
+from shelfsift.operators.rows import differences, first_per_key, last_per_key, look_up, with_sql
+from shelfsift.plans.products import LOG_ORDER
+from shelfsift.schemas import PRODUCT_KEY
+from shelfsift.session import materialize, run_together
 from shelfsift.sinks.warehouse import Warehouse
-from shelfsift.sources.tables import empty_table
 from shelfsift.streaming.landing import catch_up
-
-_UTC_DAY = utc_text("fetched_at", "yyyy-MM-dd")
+from shelfsift.streaming.state import moved_ends
 
 
 def refresh_from_stream(
-    updates: DataFrame, initial_products: DataFrame, warehouse: Warehouse, load_time: datetime
+    updates: DataFrame, initial_products: DataFrame, warehouse: Warehouse, load_time: datetime, compact: bool = True
 ) -> DataFrame:
     """Apply the updates that have landed since the last start, and return the product table.
 
-    Each product's last update is kept beside the table, whose time of observation alone could not
-    decide between two updates of the same instant.
+    The state holds each product's last update, and a batch writes those that it replaces. They count from
+    then on for :func:`current_prices`. With ``compact`` the start ends by writing them into a new
+    snapshot of the table, for all other readers; a stream that starts often may do so only now and then.
     """
+    feed, table = warehouse["last_updates"], warehouse["products"]
+    latest = moved_ends(products.priced(updates, LOG_ORDER), PRODUCT_KEY, LOG_ORDER, "last")
+    catch_up(latest.select(*PRODUCT_KEY, "last.*"), warehouse, "last_updates", feed.add)
+    current = current_prices(initial_products, warehouse, load_time)
+    if compact and feed.has_unapplied():
+        current = table.replace(current)
+        feed.mark_applied()
+    return current
 
-    def merge(landed: DataFrame) -> None:
-        stored, touched = stored_products(landed, initial_products, warehouse)
-        earlier = warehouse["last_updates"].read_or(landed.limit(0), touched)
-        latest = products.last_updates(earlier.unionByName(landed), LOG_ORDER)
-        refreshed = products.apply_updates(stored, latest, "fetched_at", load_time)
-        warehouse.replace({"last_updates": latest, "products": refreshed}, touched)
 
-    catch_up(
-        updates,
-        warehouse,
-        "price-refresh",
-        condense=lambda batch: products.last_updates(batch, LOG_ORDER),
-        merge=merge,
-    )
-    return warehouse["products"].read_or(initial_products)
+def current_prices(initial_products: DataFrame, warehouse: Warehouse, load_time: datetime) -> DataFrame:
+    """The product table after the stream's last batch. Applying an update a second time changes nothing."""
+    feed = warehouse["last_updates"]
+    # Taken before the table, the changes are never newer than it by a compaction.
+    changes = feed.unapplied() if feed.has_unapplied() else None
+    stored = warehouse["products"].read_or(initial_products)
+    return stored if changes is None else products.apply_updates(stored, changes, "fetched_at", load_time)
 
 
 def watch_price_drops(updates: DataFrame, warehouse: Warehouse, percent: int = 10) -> DataFrame:
     """Bring the alerts for drops of at least ``percent`` up to date, and return them all.
 
-    A late update can add, alter or withdraw an alert. Every stored sighting knows the price before
-    it, so a batch only revisits its own products, from the day of its earliest update onward.
+    A late update can add, alter or withdraw an alert, so every sighting is kept, with the price before it.
+    A batch revisits its own products from the day of its earliest update on, and writes what has changed.
     """
-    steps, alerts, last_prices = (
-        warehouse[name] for name in ("price_steps", "price_drops", "last_prices")
-    )
-    no_sightings = _sightings(empty_table(warehouse.spark, SCHEMAS["price_updates"]))
-    no_steps = with_sql(no_sightings, previous_price="price")
-
-    def merge(landed: DataFrame) -> None:
-        touched = steps.touched_by(landed)
-        if not touched:
-            return
-        first_days = dict(sorted(touched, reverse=True))
-        days = {*touched, *((b, day) for b, day in steps.partitions() if b in first_days and day >= first_days[b])}
-        revisited, others = split_by_keys(steps.read_or(no_steps, days), landed, PRODUCT_KEY)
-        sightings = history.one_per_instant(revisited.drop("previous_price").unionByName(landed))
-        continued = look_up(
-            history.with_previous_price(sightings),
-            _opening_prices(revisited, last_prices.read_or(no_sightings, last_prices.touched_by(landed))),
-            PRODUCT_KEY,
-        )
-        linked = with_sql(continued, previous_price="coalesce(previous_price, opening_price)")
-        written = steps.replace(linked.drop("opening_price").unionByName(others), days)
-        drops = with_sql(history.price_drops(written, percent), day=_UTC_DAY)
+    steps, alerts, last_prices = (warehouse[name] for name in ("price_steps", "price_drops", "last_prices"))
+    sightings = with_sql(history.price_sightings(updates), day=utc_text("fetched_at", "yyyy-MM-dd"))
+    like_steps = with_sql(sightings, previous_price="price")
+
+    def revise_steps(landed: DataFrame, known: DataFrame, batch: int) -> None:
+        (first_day,) = landed.selectExpr("coalesce(min(day), '')").first()
+        revisited = steps.read(like_steps, batch, landed.select(*PRODUCT_KEY)).where(f"day >= {literal(first_day)}")
+        merged = history.one_per_instant(revisited.drop("previous_price").unionByName(landed))
+        continued = look_up(history.with_previous_price(merged), _opening_prices(revisited, known), PRODUCT_KEY)
+        linked = with_sql(continued, previous_price="coalesce(previous_price, opening_price)").drop("opening_price")
+        changed = steps.add(differences(linked, revisited, steps.keys), batch)
+        replaced = revisited.join(changed, list(steps.keys), "left_semi")
+        drops, earlier_drops = (history.price_drops(rows, percent) for rows in (changed, replaced))
+        alerts.add(differences(drops, earlier_drops, alerts.keys), batch)
+
+    def revise(landed: DataFrame, batch: int) -> None:
+        landed = materialize(landed, "sightings", warehouse.spark)
+        known = last_prices.read(sightings, batch, landed.select(*PRODUCT_KEY))
+        latest = last_per_key(known.unionByName(landed), PRODUCT_KEY, LOG_ORDER)
         run_together(
             warehouse.spark,
-            lambda: alerts.replace(drops, days),
-            lambda: last_prices.update(
-                lambda known: last_per_key(known.unionByName(landed), PRODUCT_KEY, LOG_ORDER),
-                touched_by=landed,
-                initial=no_sightings,
-            ),
+            lambda: revise_steps(landed, known, batch),
+            lambda: last_prices.add(differences(latest, known, PRODUCT_KEY), batch),
         )
 
-    catch_up(updates, warehouse, "price-drops", condense=_sightings, merge=merge)
-    return alerts.read_or(history.price_drops(no_steps)).drop("day")
-
-
-def _sightings(updates: DataFrame) -> DataFrame:
-    return with_sql(history.price_sightings(updates), day=_UTC_DAY)
+    catch_up(sightings, warehouse, "price_drops", revise)
+    last_prices.compact()
+    alerts.compact()
+    return alerts.read(history.price_drops(like_steps))
 
 
 def _opening_prices(revisited: DataFrame, last_prices: DataFrame) -> DataFrame:

@@ -5,21 +5,21 @@ from unittest.mock import patch
 
 import pytest
 
-from shelfsift.sinks.table import Table
+from shelfsift.sinks.versions import PreparedWrite
 
 
 @contextmanager
 def stopping_before(table_name, nth_write=1):
     """Expect the job to die when a table's files are written but not yet published."""
-    publish, writes = Table._publish, []
+    publish, writes = PreparedWrite.publish, []
 
-    def publish_or_die(table, *arguments):
-        if table.folder.endswith("/" + table_name):
-            writes.append(arguments)
+    def publish_or_die(write):
+        if table_name in write.table.folder.path.split("/"):
+            writes.append(write)
             if len(writes) == nth_write:
                 raise RuntimeError("stopped on purpose")
-        publish(table, *arguments)
+        return publish(write)
 
-    with patch.object(Table, "_publish", publish_or_die):
+    with patch.object(PreparedWrite, "publish", publish_or_die):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield

@@ -7,12 +7,24 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfsift.session import materialize, run_together, scratch_folder, temporary_scratch
-from shelfsift.sinks.table import Table
+from shelfsift.sinks.buckets import BucketedSnapshots
+from shelfsift.sinks.changes import ChangeFeed
+from shelfsift.sinks.counts import RunningCounts
+from shelfsift.sinks.versions import Appends, RunSnapshots, Snapshots
 
+SPLIT = ["shop", "run"]
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), ["shop", "run"])
+KINDS = {
+    "whole": Snapshots,
+    "per run": RunSnapshots,
+    "appended": Appends,
+    "bucketed": lambda spark, folder, split: BucketedSnapshots(spark, folder, "n", split, buckets=2),
+}
+
+
+@pytest.fixture(params=KINDS)
+def table(spark, tmp_path, request):
+    return KINDS[request.param](spark, str(tmp_path / "a table"), SPLIT)
 
 
 def rows(spark, *values):
@@ -21,71 +33,97 @@ def rows(spark, *values):
 
 
 def content(frame):
-    return sorted(map(tuple, frame.collect()))
+    return sorted(map(tuple, frame.select("shop", "n", "run").collect()))
 
 
 def test_partition_values_and_column_order_survive(spark, table):
     values = [("", 1, "007"), ("a/b=c %20*[x]{y}:+", 2, "2024-03-01"), ("متجر", 3, "1e3")]
-    table.replace(rows(spark, *values))
-    assert content(table.read()) == values
-    assert table.partitions() == [(shop, run) for shop, _, run in values]
-
-
-def test_replacing_partitions_leaves_the_others_and_can_empty_one(spark, table):
-    table.replace(rows(spark, ("a", 1, "x"), ("a", 2, "y"), ("b", 3, "x"), ("c", 4, "x")))
-    written = table.replace(rows(spark, ("a", 5, "x")), [("a", "x"), ("b",)])
-    assert content(written) == [("a", 5, "x")]
-    assert content(table.read()) == [("a", 2, "y"), ("a", 5, "x"), ("c", 4, "x")]
-    assert content(table.read([("c",), ("a", "y")])) == [("a", 2, "y"), ("c", 4, "x")]
-    assert sorted(Path(folder).parent.name for folder in table.unused_folders()) == ["shop=a", "shop=b"]
+    written = table.prepare(rows(spark, *values)).publish().read()
+    assert written.columns == ["shop", "n", "run"]
+    assert content(written) == content(table.read()) == values
 
 
 def test_a_reader_keeps_the_table_that_it_opened(spark, table):
-    table.replace(rows(spark, ("a", 1, "x")))
+    table.prepare(rows(spark, ("a", 1, "x"))).publish()
     opened = table.read()
-    table.replace(opened.selectExpr("shop", "n + 1 AS n", "run"))
-    assert (content(opened), content(table.read())) == ([("a", 1, "x")], [("a", 2, "x")])
+    write = table.prepare(opened.selectExpr("shop", "n + 1 AS n", "run"))
+    assert content(table.read()) == [("a", 1, "x")]
+    write.publish()
+    assert (content(opened), content(table.read())[-1]) == ([("a", 1, "x")], ("a", 2, "x"))
 
 
 def test_a_failed_write_changes_nothing(spark, table):
-    table.replace(rows(spark, ("a", 1, "x")))
+    table.prepare(rows(spark, ("a", 1, "x"))).publish()
     failing = spark.range(9).selectExpr("'a' AS shop", "CAST(1 / (id - 8) AS int) AS n", "'x' AS run")
     with pytest.raises(PySparkException):
-        table.replace(failing)
+        table.prepare(failing)
     assert content(table.read()) == [("a", 1, "x")]
 
 
-def test_a_failed_write_of_several_tables_changes_none(spark, warehouse):
-    failing = spark.range(9).selectExpr("raise_error('on purpose') IS NULL AS n")
-    with pytest.raises(PySparkException):
-        warehouse.replace({"load_report": spark.range(1), "added_columns": failing})
-    assert not warehouse["load_report"].exists()
+def test_a_table_that_was_never_written_and_one_without_rows(spark, table):
+    assert not table.exists()
+    assert content(table.read_or(rows(spark, ("a", 1, "x")))) == [("a", 1, "x")]
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.prepare(rows(spark, ("a", 1, "x")).limit(0)).publish()
+    assert isinstance(table, RunSnapshots) or content(table.read()) == []
 
 
-def test_a_second_writer_is_refused(spark, table, monkeypatch):
-    publish = table._publish
+def test_any_parquet_reader_can_open_a_version(spark, tmp_path):
+    table = Snapshots(spark, str(tmp_path), SPLIT)
+    for n in (1, 2):
+        table.replace(rows(spark, ("a", n, "x"), ("b", n, "x")))
+    assert (table.current_folders(), table.unused_folders()) == (["version=2"], ["version=1"])
+    assert content(spark.read.parquet(str(tmp_path / "version=2"))) == [("a", 2, "x"), ("b", 2, "x")]
 
-    def publish_after_a_rival(*arguments):
-        Table(spark, table.folder, table.partition_by).replace(rows(spark, ("rival", 1, "x")))
-        publish(*arguments)
 
-    monkeypatch.setattr(table, "_publish", publish_after_a_rival)
-    with pytest.raises(RuntimeError, match="Another job"):
-        table.replace(rows(spark, ("a", 1, "x")))
-    assert content(table.read()) == [("rival", 1, "x")]
+def test_replacing_runs_leaves_the_others_and_can_empty_them(spark, tmp_path):
+    table = RunSnapshots(spark, str(tmp_path), SPLIT)
+    table.prepare(rows(spark, ("a", 1, "x"), ("a", 2, "y"), ("b", 3, "x"))).publish()
+    table.prepare(rows(spark, ("a", 4, "x")))
+    written = table.prepare_runs(rows(spark, ("a", 5, "x")), [("a", "x"), ("b", "x")]).publish()
+    assert content(written.read()) == [("a", 5, "x")]
+    assert content(table.read()) == [("a", 2, "y"), ("a", 5, "x")]
+    assert table.unused_folders() == ["shop=a/run=x/version=1", "shop=a/run=x/version=2", "shop=b/run=x/version=1"]
+    table.prepare_runs(written.read().limit(0), [("a", "x"), ("a", "y")]).publish()
+    assert content(table.read()) == []
 
 
-def test_appended_rows_may_bring_new_columns(spark, table):
-    table.append(rows(spark, ("a", 1, "x")))
-    table.append(rows(spark, ("a", 2, "x")).selectExpr("*", "'red' AS `specs_a.b`"))
-    assert content(table.read()) == [("a", 1, "x", None), ("a", 2, "x", "red")]
+def test_a_failed_write_of_several_tables_changes_none(spark, warehouse):
+    failing = spark.range(9).selectExpr("raise_error('on purpose') IS NULL AS n")
+    with pytest.raises(PySparkException):
+        warehouse.write({"load_report": spark.range(1), "added_columns": failing})
+    assert not warehouse["load_report"].exists()
 
 
-def test_a_table_that_was_never_written(spark, table):
-    assert not table.exists()
-    assert content(table.read_or(rows(spark, ("a", 1, "x")))) == [("a", 1, "x")]
-    with pytest.raises(FileNotFoundError):
-        table.read()
+def test_appended_rows_may_bring_new_columns(spark, tmp_path):
+    table = Appends(spark, str(tmp_path), SPLIT)
+    table.append(rows(spark, ("a", 1, "x")))
+    table.append(rows(spark, ("a", 0, "x")).limit(0))
+    table.append(rows(spark, ("a", 2, "x")).selectExpr("*", "'red' AS `specs_a.b`"))
+    assert sorted(table.read().collect()) == [("a", "x", 1, None), ("a", "x", 2, "red")]
+
+
+def test_the_newest_change_wins_before_and_after_a_compaction(spark, tmp_path):
+    feed = ChangeFeed(spark, str(tmp_path), SPLIT)
+    feed.add(rows(spark, ("a", 1, "x"), ("b", 1, "x"), ("c", 1, "x")), batch=0)
+    for repeated in (9, 2):
+        feed.add(rows(spark, ("a", repeated, "x"), ("b", 1, "x")).selectExpr("*", "n = 1 AS is_withdrawn"), batch=1)
+    for _ in range(2):
+        assert content(feed.read()) == [("a", 2, "x"), ("c", 1, "x")]
+        feed.compact(least_batches=2)
+    feed.add(rows(spark, ("c", 3, "x")), batch=10)
+    assert content(feed.read()) == [("a", 2, "x"), ("c", 3, "x")]
+    assert {path.split("/")[-3] for path in feed.read().inputFiles()} == {"batch=1", "batch=10"}
+    assert len(content(feed.read(before=1))) == 3
+    assert sorted(row.batch for row in feed.changes(after=0).collect()) == [1, 1, 10]
+
+
+def test_running_counts_cover_groups_without_rows_and_writes_without_any(spark):
+    for wanted, expected in (("true", [("a", 2, 3), ("it's", 0, 0)]), ("false", [("a", 0, 0), ("it's", 0, 0)])):
+        counts = RunningCounts(["shop"], [("a",), ("it's",)], n_rows="1", total="n")
+        counts.watch(rows(spark, ("a", 1, "x"), ("a", 2, "x"), ("b", 4, "x")).where(wanted)).collect()
+        assert counts.result().collect() == expected
 
 
 def test_scratch_lies_in_the_folder_that_the_session_names(spark):
