@@ -1,4 +1,4 @@
-"""The image jobs: listing what to download, and storing what has been downloaded."""
+"""The image jobs: listing what is there and what to download, and storing what has been downloaded."""
 
 from __future__ import annotations
 
@@ -6,11 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfsift.operators.cleaning import accepted, clean_offers
+from shelfsift.operators.cleaning import IMAGE_DIRECTORY, accepted, clean_offers
 from shelfsift.operators.images import not_stored, wanted_images, with_download_state, with_downloads
 from shelfsift.operators.rows import union_all, with_sql
 from shelfsift.session import materialize
 from shelfsift.sinks.warehouse import Warehouse
+from shelfsift.sources.image_folder import list_image_files
+
+
+def take_stock(root: str, warehouse: Warehouse, directory: str = IMAGE_DIRECTORY) -> DataFrame:
+    """Write the table of the loose files under ``root/directory``, which the other jobs take as their ``files``."""
+    return warehouse["image_files"].replace(list_image_files(warehouse.spark, root, directory))
 
 
 def list_downloads(raw_offers: DataFrame, files: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -1,41 +1,104 @@
-"""What a folder of loose image files holds."""
+"""What a folder of loose image files holds, as a Spark data source.
+
+Spark's own file sources gather every name in one place before they start, and hide empty files and
+names that begin with an underscore or a dot. This one plans by the retailers' folders alone. Its tasks
+pass entries on in batches as the file system yields them, so a folder may hold any number.
+"""
 
 from __future__ import annotations
 
+import os
+import sys
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.types import StructType
+
+# The source travels with its tasks, so executors need no copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-from shelfsift.schemas import SCHEMAS
+# A file's name, its length, and its time of modification in microseconds.
+Entry = tuple[str, int, int]
 
-_FILES_PER_BATCH = 100_000
 
+def list_image_files(
+    spark: SparkSession, root: str, directory: str = "images", tasks_per_folder: int = 4, files_per_batch: int = 10_000
+) -> DataFrame:
+    """The files in ``root/directory/RETAILER/`` as an ``image_files`` table with the ``retailer``.
 
-def list_image_files(spark: SparkSession, root: str, directory: str = "images") -> DataFrame:
-    """The files in ``root/directory/RETAILER/`` as an ``image_files`` table. No content is read.
+    Nothing is opened or changed. Folders give no row, and neither does a ``directory`` that does not exist.
 
-    Each retailer's folder is listed by a task. Spark's own listing gathers every file in one place, and
-    hides empty files and names that start with an underscore or a dot.
+    ``root`` should be a path that all machines have mounted. Asking for a file's length costs far more there
+    than reading its name, so ``tasks_per_folder`` tasks read all names and each asks about its own share.
+    The URI of another Arrow file system will do, but those hand one task a folder's entries all at once.
     """
+    spark.dataSource.register(ImageFolderSource)
+    options = {"directory": directory, "tasks_per_folder": tasks_per_folder, "files_per_batch": files_per_batch}
+    return spark.read.format(ImageFolderSource.name()).options(**options).load(root)
+
+
+class ImageFolderSource(DataSource):
+    """The format behind :func:`list_image_files`, which explains its options."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "shelfsift_image_folder"
+
+    def schema(self) -> str:
+        return "image_path string, retailer string, n_bytes bigint, modified_at timestamp"
+
+    def reader(self, schema: StructType) -> ImageFolderReader:
+        sizes = (int(self.options[name]) for name in ("tasks_per_folder", "files_per_batch"))
+        return ImageFolderReader(self.options["path"], self.options["directory"].strip("/"), *sizes)
+
+
+class ImageFolderReader(DataSourceReader):
+    """Plans a partition for each share of a retailer's folder, and reads one."""
+
+    def __init__(self, root: str, directory: str, tasks_per_folder: int, files_per_batch: int):
+        self._files, top = fs.FileSystem.from_uri(root if ":/" in root else os.path.abspath(root))
+        self._is_mounted = isinstance(self._files, fs.LocalFileSystem)
+        self._top, self._directory = f"{top}/{directory}", directory
+        self._shares, self._files_per_batch = tasks_per_folder if self._is_mounted else 1, files_per_batch
+
+    def partitions(self) -> list[InputPartition]:
+        entries = self._files.get_file_info(fs.FileSelector(self._top, allow_not_found=True))
+        retailers = sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
+        return [InputPartition((retailer, share)) for retailer in retailers for share in range(self._shares)]
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
+        retailer, share = partition.value
+        folder = f"{self._top}/{retailer}"
+        entries = self._streamed(folder, share) if self._is_mounted else self._fetched(folder)
+        for some in batched(entries, self._files_per_batch):
+            names, sizes, times = zip(*some, strict=True)
+            yield pa.record_batch(
+                {
+                    "image_path": [f"{self._directory}/{retailer}/{name}" for name in names],
+                    "retailer": pa.repeat(retailer, len(names)),
+                    "n_bytes": pa.array(sizes, pa.int64()),
+                    "modified_at": pa.array(times, pa.timestamp("us", "UTC")),
+                }
+            )
+
+    def _streamed(self, folder: str, share: int) -> Iterator[Entry]:
+        with os.scandir(os.fsencode(folder)) as entries:
+            for entry in entries:
+                # The folder is in use, and a file may be gone by the time it is asked about.
+                with suppress(FileNotFoundError):
+                    if zlib.crc32(entry.name) % self._shares == share and entry.is_file():
+                        status = entry.stat()
+                        yield entry.name.decode(errors="backslashreplace"), status.st_size, status.st_mtime_ns // 1000
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, top = fs.FileSystem.from_uri(root)
-        for retailer in (name for batch in batches for name in batch["retailer"].to_pylist()):
-            found = files.get_file_info(fs.FileSelector(f"{top}/{directory}/{retailer}"))
-            for some in batched((file for file in found if file.is_file), _FILES_PER_BATCH):
-                yield pa.record_batch(
-                    {
-                        "image_path": [f"{directory}/{retailer}/{file.base_name}" for file in some],
-                        "n_bytes": [file.size for file in some],
-                        "modified_at": pa.array([file.mtime for file in some], pa.timestamp("us", "UTC")),
-                    }
-                )
-
-    files, top = fs.FileSystem.from_uri(root)
-    entries = files.get_file_info(fs.FileSelector(f"{top}/{directory}", allow_not_found=True))
-    retailers = pa.array([entry.base_name for entry in entries if not entry.is_file], pa.string())
-    folders = spark.createDataFrame(pa.table({"retailer": retailers})).repartition(max(len(retailers), 1))
-    return folders.mapInArrow(list_folders, SCHEMAS["image_files"])
+    def _fetched(self, folder: str) -> Iterator[Entry]:
+        entries = self._files.get_file_info(fs.FileSelector(folder))
+        return ((entry.base_name, entry.size, entry.mtime_ns // 1000) for entry in entries if entry.is_file)

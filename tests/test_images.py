@@ -1,9 +1,16 @@
 """Storing images once, and writing them out as loose files."""
 
-from shelfsift.plans.images import store_images
+import os
+from contextlib import nullcontext
+from itertools import repeat
+from unittest.mock import patch
+
+from shelfsift.operators.images import not_stored
+from shelfsift.plans.images import store_images, take_stock
 from shelfsift.sinks.image_folder import export_images
-from shelfsift.sources.image_folder import list_image_files
-from tests.rows import frame
+from shelfsift.sources.image_folder import ImageFolderReader, list_image_files
+from tests.expected import assert_same_rows
+from tests.rows import at, frame
 
 
 def test_a_second_try_stores_only_what_is_missing_and_overwrites_nothing(spark, warehouse):
@@ -21,7 +28,8 @@ def test_a_second_try_stores_only_what_is_missing_and_overwrites_nothing(spark,
     first = [("images/s/1", b"\x00old"), ("images/t/2", b"\x00old")]
     assert store(a=b"\x00old", b=b"") == (first, ["images/t/3"])
     assert store(a=b"new", b=b"late") == ([*first, ("images/t/3", b"late")], [])
-    assert warehouse["image_store"].partitions() == [("s",), ("t",)]
+    folders = {path.split("/")[-2] for path in warehouse["image_store"].read().inputFiles()}
+    assert folders == {"retailer=s", "retailer=t"}
 
 
 def test_loose_files_are_written_whole_and_only_inside_the_folder(spark, tmp_path):
@@ -45,3 +53,33 @@ def test_loose_files_are_written_whole_and_only_inside_the_folder(spark, tmp_pat
     listed = list_image_files(spark, str(root)).select("image_path", "n_bytes")
     sizes = {"s/kept.jpg": 3, "s/empty.jpg": 0, "s/_B.jpg": 1, "t/a b+%20.gz": 4}
     assert dict(listed.collect()) == {f"images/{path}": size for path, size in sizes.items()}
+
+
+def test_stock_taking_lists_every_file_once_and_changes_none(spark, warehouse, tmp_path):
+    names = [*(f"{number}.jpg" for number in range(500)), ".hidden", "_SUCCESS", "no extension", "صورة.PNG"]
+    (tmp_path / "images/Big/inner").mkdir(parents=True)
+    (tmp_path / "images/empty").mkdir()
+    (tmp_path / "images/stray.jpg").touch()
+    for size, name in enumerate(names):
+        (tmp_path / "images/Big" / name).write_bytes(bytes(size))
+        os.utime(tmp_path / "images/Big" / name, (0, at(1, size).timestamp()))
+    expected = [
+        {"image_path": f"images/Big/{name}", "retailer": "Big", "n_bytes": size, "modified_at": at(1, size)}
+        for size, name in enumerate(names)
+    ]
+    assert_same_rows(take_stock(tmp_path.as_uri(), warehouse), expected)
+    assert_same_rows(list_image_files(spark, str(tmp_path), tasks_per_folder=3, files_per_batch=7), expected)
+    wanted = frame(spark, "image_files", [{"image_path": f"images/Big/{number}.jpg"} for number in (0, 500)])
+    assert [row.image_path for row in not_stored(wanted, warehouse["image_files"].read()).collect()] == [
+        "images/Big/500.jpg"
+    ]
+    assert take_stock(str(tmp_path), warehouse, "nowhere").collect() == []
+
+
+def test_a_task_hands_on_a_batch_before_it_has_seen_the_rest_of_a_folder(tmp_path):
+    (tmp_path / "images/s").mkdir(parents=True)
+    (tmp_path / "images/s/1.jpg").touch()
+    (entry,) = os.scandir(bytes(tmp_path / "images/s"))
+    reader = ImageFolderReader(str(tmp_path), "images", tasks_per_folder=1, files_per_batch=50)
+    with patch("os.scandir", lambda folder: nullcontext(repeat(entry))):
+        assert len(next(reader.read(*reader.partitions()))) == 50
