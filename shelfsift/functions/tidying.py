@@ -16,7 +16,7 @@ from shelfsift.functions.text import extract, extract_all, matches
 
 # Tag names by how HTML ends their elements.
 VOID = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
-_ITEMS = "li|dt|dd|td|th"
+_SIBLINGS = ("li", "dt|dd", "td|th", "tr")
 _LISTS = "ul|ol|dl|table"
 _BLOCKS = f"p|div|h1|h2|h3|h4|h5|h6|form|nav|header|footer|main|section|article|aside|{_LISTS}"
 _RAW_TEXT = "script|style|textarea"
@@ -95,8 +95,7 @@ def _ended_by(name: str, stack: str) -> str:
         [
             (f"startswith({name}, '/')", up_to(f"replace({name}, '/', ' ') || '>'")),
             (is_in(name, _BLOCKS.split("|")), up_to("' p>'")),
-            (is_in(name, _ITEMS.split("|")), up_to_sibling(_ITEMS)),
-            (f"{name} = 'tr'", up_to_sibling("tr")),
+            *((is_in(name, kinds.split("|")), up_to_sibling(kinds)) for kinds in _SIBLINGS),
         ],
         "''",
     )

@@ -4,9 +4,9 @@ import re
 from html.parser import HTMLParser
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
-ITEMS = {"li", "dt", "dd"}
-LISTS = {"ul", "ol", "dl"}
-BLOCKS = {"p", "div", "h3", "h6", "section", "footer"} | ITEMS | LISTS
+ITEMS = {name: kind for kind in [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}] for name in kind}
+LISTS = {"ul", "ol", "dl", "table"}
+BLOCKS = {"p", "div", "h3", "h6", "section", "footer"} | set(ITEMS) | LISTS
 
 
 class Element:
@@ -74,7 +74,7 @@ class _Builder(HTMLParser):
         if tag in BLOCKS:
             self._close({"p"})
         if tag in ITEMS:
-            self._close(ITEMS, unless_inside=LISTS)
+            self._close(ITEMS[tag], unless_inside=LISTS)
         element = Element(tag, attrs, self.open[-1])
         self.open[-1].children.append(element)
         if tag not in VOID:
