@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -11,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.operators.catalog import FULL, PARTS
 from shelfsift.operators.cleaning import IMAGE_DIRECTORY
+from shelfsift.plans.callbacks import run_callbacks
+from shelfsift.plans.captures import load_cache
 from shelfsift.plans.crawl import run_crawl
 from shelfsift.plans.database import SqlCatalog
+from shelfsift.plans.images import take_stock
 from shelfsift.plans.listings import run_one_listing, run_url_list
+from shelfsift.plans.nights import apply_nights
 from shelfsift.queries import all_queries
 from shelfsift.session import session_builder, temporary_scratch
 from shelfsift.shops import SHOPS
 from shelfsift.sinks.database import Database
 from shelfsift.sinks.warehouse import Warehouse
+from shelfsift.sources.cached_files import responses_in
 from shelfsift.sources.captures import CaptureStore
 from shelfsift.sources.tables import read_responses, read_table
 from shelfsift.streaming.landing import landed_files
@@ -30,9 +36,16 @@ _ROWS_SHOWN = 50
 def _responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.captures:
         return CaptureStore(spark, args.captures).responses()
+    if args.from_cached_files:
+        return responses_in(Warehouse(spark, args.output)["cached_files"].read())
     return read_responses(spark, args.data)
 
 
+def _image_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    stock = warehouse["image_files"]
+    return stock.read() if stock.exists() else read_table(warehouse.spark, data_dir, "image_files")
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Turn captured pages into offers or price updates."""
     warehouse = Warehouse(spark, args.output)
@@ -49,7 +62,7 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         cache=args.cache,
         spec_columns=args.spec_columns,
         downloads=read_table(spark, args.data, "images") if args.store_images else None,
-        image_files=read_table(spark, args.data, "image_files") if args.store_images else None,
+        image_files=_image_files(warehouse, args.data) if args.store_images else None,
         initial_products=read_table(spark, args.data, "products") if args.load else None,
         database=SqlCatalog(Database(spark, args.database), warehouse) if args.database else None,
     ).report
@@ -72,6 +85,35 @@ def _listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_url_list(args.file, _responses(spark, args), settings, Warehouse(spark, args.output))
 
 
+def _callbacks(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Crawl a shop with your own parse callbacks."""
+    offers, rejects = run_callbacks(
+        _responses(spark, args),
+        read_table(spark, args.data, "shops"),
+        Warehouse(spark, args.output),
+        args.retailer,
+        pkgutil.resolve_name(args.callbacks),
+    )
+    reasons = offers.selectExpr("'accepted' AS outcome").union(rejects.select("reject_reason"))
+    return reasons.groupBy("outcome").count()
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply the nights of raw offers and price updates that the product table has missed."""
+    tables = (read_table(spark, args.data, name) for name in ("raw_offers", "price_updates", "products"))
+    return apply_nights(*tables, Warehouse(spark, args.output), datetime.now(UTC)).orderBy("run_id", ascending=False)
+
+
+def _decode(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the new raw files of a response cache into the warehouse."""
+    return load_cache(args.folder, Warehouse(spark, args.output)).groupBy("outcome", "charset").count()
+
+
+def _stock(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the image folder, for later crawls to tell which images are missing."""
+    return take_stock(args.root, Warehouse(spark, args.output), args.image_directory).groupBy("retailer").count()
+
+
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring the product table up to date with the captures that have landed since the last start."""
     job = NightlyRefresh(
@@ -145,8 +187,19 @@ def _parser() -> argparse.ArgumentParser:
     listing = command(_listing, ["data", "output"], ["captures"])
     listing.add_argument("retailer", choices=retailers)
     listing.add_argument("url")
-    command(_listings, ["data", "output"], ["captures"]).add_argument("file")
-
+    listings = command(_listings, ["data", "output"], ["captures"])
+    listings.add_argument("file")
+    callbacks = command(_callbacks, ["data", "output"], ["captures"])
+    callbacks.add_argument("retailer")
+    callbacks.add_argument("callbacks", metavar="MODULE:NAME", help="a mapping from names to callbacks")
+    for options in (crawl, listing, listings, callbacks):
+        options.add_argument("--from-cached-files", action="store_true", help="read the responses that decode loaded")
+
+    command(_replay, ["data", "output"])
+    command(_decode, ["output"]).add_argument("folder")
+    stock = command(_stock, ["output"])
+    stock.add_argument("root", help="the folder that holds the image directory")
+    stock.add_argument("--image-directory", default=IMAGE_DIRECTORY)
     command(_nightly, ["data", "output", "landing"], ["captures"])
     command(_ingest, ["landing", "captures"])
     query = command(_query, ["data"], ["output", "save"])

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.operators.catalog import CATALOG_COLUMNS, FULL, PRICES
 from shelfsift.operators.products import fitting
+from shelfsift.operators.rows import union_all
 from shelfsift.operators.specs import crawled_cells, filled_cells
+from shelfsift.plans.callbacks import run_callbacks
 from shelfsift.plans.crawl import CrawlResult, run_crawl, run_frontier
 from shelfsift.plans.database import SqlCatalog
 from shelfsift.plans.listings import run_one_listing, run_url_list
@@ -28,6 +30,7 @@ from shelfsift.shops import (
     TAGSHOP,
     Shop,
 )
+from shelfsift.shops.example_callbacks import FEED_CALLBACKS
 from shelfsift.shops.examples import HTML_EXAMPLE, JSON_EXAMPLE
 from shelfsift.sinks.database import Database, database_or_embedded
 from shelfsift.sinks.warehouse import Warehouse
@@ -94,17 +97,14 @@ def crawl_with_cache(spark: SparkSession, data_dir: str, output: str | None = No
 
 def crawl_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The full crawl's quarantine: rejected first sightings, off-site cards, and unreadable pages by their URL."""
-    warehouse = Warehouse.at(spark, output)
-    _crawl(spark, data_dir, warehouse.folder)
-    url = "if(pos IS NULL, found_on, url) AS url"
-    return warehouse["rejects"].read().selectExpr(*SIGHTING, url, "reject_reason AS reason")
+    rejects = _crawl(spark, data_dir, output).written["rejects"].read()
+    return rejects.selectExpr(*SIGHTING, "if(pos IS NULL, found_on, url) AS url", "reject_reason AS reason")
 
 
 def offers_waiting_for_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The offers that are held back until their product page is captured, and the page that each needs."""
-    warehouse = Warehouse.at(spark, output)
-    _crawl(spark, data_dir, warehouse.folder, shops=[HITSHOP, MIXSHOP, TAGSHOP, GRIDSHOP_WITH_DETAILS])
-    return warehouse["waiting_offers"].read().select(*SIGHTING, "url", "detail_url", "waiting_since")
+    result = _crawl(spark, data_dir, output, shops=[HITSHOP, MIXSHOP, TAGSHOP, GRIDSHOP_WITH_DETAILS])
+    return result.written["waiting_offers"].read().select(*SIGHTING, "url", "detail_url", "waiting_since")
 
 
 def store_crawled_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -153,6 +153,15 @@ def crawl_custom_shop(
     return result.products.select(*DESCRIPTION, "observed_at")
 
 
+def crawl_with_callbacks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """feedshop's offers by :mod:`shelfsift.shops.example_callbacks`, and the pages on which those raised."""
+    responses, settings = read_responses(spark, data_dir), read_table(spark, data_dir, "shops")
+    offers, rejects = run_callbacks(responses, settings, Warehouse.at(spark, output), FEEDSHOP.retailer, FEED_CALLBACKS)
+    raised = rejects.where("error IS NOT NULL")
+    errors = raised.selectExpr(*SIGHTING, "found_on AS url", "hops", "reject_reason AS outcome")
+    return union_all([offers.selectExpr(*CATALOG_COLUMNS, "hops", "'offer' AS outcome"), errors])
+
+
 def crawl_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every listing, next page and product page that a run's captures lead to but it lacks."""
     responses, settings = read_responses(spark, data_dir), read_table(spark, data_dir, "shops")

@@ -85,6 +85,13 @@ def count_run_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_counts(_cleaned(spark, data_dir))
 
 
+def count_saved_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The counts of :func:`count_run_items`, taken while the offers are saved to their retailers' tables."""
+    raw_offers, warehouse = read_raw_offers(spark, data_dir), Warehouse.at(spark, output)
+    feed.save_offers(raw_offers, warehouse, count=True)
+    return feed.saved_counts(warehouse)
+
+
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that appeared, vanished or changed price from each full crawl to the next."""
     offers = cleaning.accepted(_cleaned(spark, data_dir))

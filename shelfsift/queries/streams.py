@@ -11,7 +11,7 @@ from shelfsift.queries.products import DESCRIPTION
 from shelfsift.schemas import PRICE_COLUMNS, PRODUCT_KEY, RUN
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import read_table
-from shelfsift.streaming import health, offers, prices
+from shelfsift.streaming import health, offers, prices, sightings
 from shelfsift.streaming.landing import replay
 from shelfsift.streaming.nightly import NightlyRefresh
 
@@ -38,6 +38,13 @@ def stream_price_refresh(
     return products.select(*PRODUCT_KEY, *PRICE_COLUMNS, "observed_at")
 
 
+def stream_product_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """When and at what price the streams of offers and updates first and last showed each product."""
+    warehouse = Warehouse.at(spark, output)
+    raw_offers, updates = (replay(warehouse, data_dir, table) for table in ("raw_offers", "price_updates"))
+    return sightings.track_product_changes(raw_offers, updates, warehouse)
+
+
 def stream_price_drops(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An alert for every update that lowers a product's price by a tenth or more."""
     warehouse = Warehouse.at(spark, output)

@@ -11,13 +11,14 @@ from shelfsift.queries import sql_statements
 from shelfsift.schemas import SCHEMAS
 from tests.plain.crawls import Crawls
 from tests.plain.feed import Feed
+from tests.plain.products import article_sheets
 
 SQL = sql_statements()
 SQL["widen_database_tables"] = SQL["evolve_spec_columns"]
 
 
 def is_known(name):
-    return name in SQL or hasattr(Crawls, name) or hasattr(Feed, name)
+    return name in SQL or hasattr(Crawls, name) or hasattr(Feed, name) or hasattr(Expected, name)
 
 
 class Expected:
@@ -42,12 +43,17 @@ class Expected:
 
     @cached_property
     def feed(self):
-        names = ["raw_offers", "spec_pairs", "products", "image_files", "images"]
+        names = ["raw_offers", "spec_pairs", "products", "image_files", "images", "price_updates"]
         return Feed(*map(self.table, names))
 
+    def merge_article_specs(self):
+        return article_sheets(self.rows("group_same_products"), self.rows("evolve_spec_columns"))
+
     def rows(self, name):
         if name in SQL:
             return self.sql(SQL[name])
+        if hasattr(self, name):
+            return getattr(self, name)()
         return getattr(self.crawls if hasattr(Crawls, name) else self.feed, name)()
 
 

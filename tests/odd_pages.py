@@ -128,7 +128,9 @@ def feedshop():
         node(" Air ", node("Cool", fans, node("Soon", url=" ")), node(None, node("", url="/x"))),
         node("Again", node("Twice", fans), node("Childless", url="/no")),
         None,
+        node("Light", node("Desk", node("Lamps", url="/lamps")), node("Floor", node("Lamps", url="/lamps"))),
     ]
+    lamps = [{"name": name, "link": f"lamp{n}", "price": n} for n, name in enumerate(["L &amp; 0", "L1", " ", "L3"])]
     script = f"<script>window.nav={json.dumps({'menu': menu})};window.nav={{}};</script>"
     fan = {"sku": "F1", "link": "f1.html", "price": "1.299,50", "offerPrice": 5, "discount": 20}
     fan |= {"brand": {"name": "Acme"}, "highlights": [" a ", None, "", "b"], "imageKey": "k"}
@@ -141,6 +143,9 @@ def feedshop():
         page("https://f.example/api/toys?page=4&x=1", feed(4, 9, fan | {"offerPrice": "was"})),
         page("https://f.example/api/x?page=two", feed(1, 0, fan | {"link": "f3.html"})),
         page("https://f.example/api/fans", feed(1, 2, fan), locale="fr"),
+        page("https://f.example/api/lamps", feed(1, 3, lamps[0])),
+        page("https://f.example/api/lamps?page=2", feed(2, 3, *lamps[1:])),
+        page("https://f.example/api/lamps?page=3", feed(3, 3, lamps[0])),
     ]
 
 

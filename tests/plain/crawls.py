@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from itertools import takewhile
 
 from tests.plain.pages import ADDRESS, Pages, embedded_menu, load
 from tests.plain.products import KEY, TEXTS, bad_column, inserted, refreshed
@@ -69,6 +70,27 @@ class Crawls(Pages):
     def crawl_feedshop(self):
         return finished(self.with_menu(self.offers_from_data_array()))
 
+    def crawl_with_callbacks(self):
+        pages = {pick(page, *ADDRESS): page for page in in_mode("full", self.of("feedshop", "listing"))}
+        next_urls = {row["response_id"]: row["next_url"] for row in self.next_pages_by_counter()}
+        cards, requests = self.offers_from_data_array(), in_mode("full", self.flatten_embedded_menu())
+        rows, hops = [], 0
+        while requests:
+            due, requests, hops = sorted(requests, key=lambda request: pick(request, *PLACE)), [], hops + 1
+            for request in due:
+                if not (page := pages.pop(pick(request | {"http_method": "GET", "request_body": None}, *ADDRESS), 0)):
+                    continue
+                own = [card for card in cards if card["response_id"] == page["response_id"]]
+                named = list(takewhile(lambda card: card["name"], own))
+                context = {name: request[name] for name in ("category", "sub_category")}
+                rows += finished(card | context | {"hops": hops, "outcome": "offer"} for card in named)
+                if load(page["body"]) is None or named != own:
+                    blank = dict.fromkeys([*TEXTS, "pos", "price", "old_price", "image_path", "specs"])
+                    rows.append(page | blank | {"hops": hops, "outcome": "callback_error"})
+                elif page["response_id"] in next_urls:
+                    requests.append(page | context | {"pos": 0, "url": next_urls[page["response_id"]]})
+        return rows
+
     def crawl_cardshop(self):
         return finished(self.with_menu(self.offers_from_item_cards()))
 

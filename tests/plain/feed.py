@@ -26,7 +26,8 @@ def clean(raw):
 
 
 class Feed:
-    def __init__(self, raw_offers, spec_pairs, products, image_files, images):
+    def __init__(self, raw_offers, spec_pairs, products, image_files, images, updates):
+        self.updates = list({update["update_id"]: update for update in updates}.values())
         self.cleaned = [clean(raw) for raw in {r["offer_id"]: r for r in raw_offers}.values()]
         self.accepted = [row for row in self.cleaned if row["reject_reason"] is None]
         self.runs = sorted({pick(row, *RUN) for row in raw_offers})
@@ -103,6 +104,8 @@ class Feed:
             before[run[:2]] = len(items)
         return rows
 
+    count_saved_offers = count_run_items
+
     def catalog_changes(self):
         def prices(run):
             firsts = first_by(self.of_run(self.accepted, run), ["url"], ["offer_id"])
@@ -142,6 +145,43 @@ class Feed:
             row["outcome"] = "inserted" if row["is_new"] else known
         return rows
 
+    def replay_nights(self):
+        table, rows = self.products, []
+        for night in sorted({row["run_id"] for row in self.cleaned + self.updates}):
+            cleaned, offers, updates = (
+                [row for row in log if row["run_id"] == night]
+                for log in (self.cleaned, self.clean_offer_feed(), self.updates)
+            )
+            priced = [update for update in updates if update["price"] is not None]
+            table = refreshed(inserted(table, offers, ORDER, "scraped_at"), priced, ("fetched_at", "update_id"))
+            for retailer in {row["retailer"] for row in cleaned + updates}:
+                own = {row["url"]: row for row in table if row["retailer"] == retailer}
+                verdicts = Counter(row["reject_reason"] is None for row in cleaned if row["retailer"] == retailer)
+                rows.append(
+                    {
+                        "run_id": night,
+                        "retailer": retailer,
+                        "n_items": verdicts[True],
+                        "n_rejected": verdicts[False],
+                        "n_inserted": sum(row["is_new"] for row in own.values()),
+                        "n_changed": sum(row["changed"] for row in own.values()),
+                        "n_unmatched": sum(row["retailer"] == retailer and row["url"] not in own for row in updates),
+                        "n_products": len(own),
+                        "price_sum": sum(row["price"] for row in own.values()),
+                    }
+                )
+        return rows
+
+    def stream_product_changes(self):
+        sightings = [(row["scraped_at"], 0, row["offer_id"], row) for row in self.accepted]
+        sightings += [(row["fetched_at"], 1, row["update_id"], row) for row in self.updates]
+        seen = {}
+        for time, _, _, row in sorted(sightings):
+            if row["url"] is not None and row["price"] is not None:
+                product = seen.setdefault(pick(row, *KEY), row | {"first_seen_at": time, "first_price": row["price"]})
+                product.update(last_seen_at=time, last_price=row["price"])
+        return list(seen.values())
+
     def missing_images(self):
         stored = {file["image_path"] for file in self.image_files} | {""}
         claims = [row for row in self.accepted if row["image_path"] not in stored]

@@ -1,8 +1,9 @@
 """The product table as a dict by retailer and URL."""
 
+from collections import Counter, defaultdict
 from datetime import UTC, datetime
 
-from tests.plain.values import first_by, last_by, pick
+from tests.plain.values import first_by, fold, last_by, pick, trim
 
 LOAD_TIME = datetime(2024, 3, 15, tzinfo=UTC)
 
@@ -37,3 +38,19 @@ def refreshed(products, updates, order):
                 row |= {"changed": True, "update_date": LOAD_TIME}
         rows.append(row)
     return rows
+
+
+def article_sheets(members, cells):
+    article = ("group_retailer", "group_url", "group_size")
+    article_of = {pick(member, *KEY): pick(member, *article) for member in members}
+    votes = {group: defaultdict(Counter) for group in article_of.values()}
+    for cell in cells:
+        if value := trim(cell["cell_value"]):
+            votes[article_of[pick(cell, *KEY)]][cell["column_name"].removeprefix("specs_")][value] += 1
+    rows = []
+    for group, keys in votes.items():
+        sheet = {key: max(sorted(values), key=values.get) for key, values in keys.items()}
+        counts = {"n_keys": len(keys), "n_disputed": sum(len(values) > 1 for values in keys.values())}
+        chosen = {f"specs_{key}": sheet.get(key) for key in ("colour", "material", "model")}
+        rows.append(dict(zip(article, group), specs=fold(sheet.items())) | counts | chosen)
+    return rows

@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 
 from shelfsift import Warehouse, read_responses, read_table, run_crawl, run_url_list
-from shelfsift.queries import crawls
+from shelfsift.operators.cache import lent_captures, page_loans
+from shelfsift.queries import crawls, pages
 from shelfsift.shops import CARDSHOP
 from tests.expected import assert_same_rows, bag
-from tests.rows import frame
+from tests.rows import frame, write_tables
 from tests.stops import stopping_before
 
 NIGHT = "2024-03-10"
@@ -193,3 +194,40 @@ def test_described_shops_get_the_shared_clean_up_and_load(spark, request, tables
                 expected.setdefault(card["url"], card | {"name": name})
     products = crawls.crawl_custom_shop(spark, tables.folder)
     assert_same_rows(products.select("retailer", "url", "name", "price"), expected.values())
+
+
+def test_one_night_parses_only_its_own_pages_and_the_latest_that_it_lacks(spark):
+    captures = [(8, "a"), (9, "a"), (9, "b"), (7, "c"), (10, "b"), (11, "a"), (11, "d")]
+    rows = [{"run_id": f"2024-03-{day:02}", "url": url, "body": ""} for day, url in captures]
+    responses = frame(spark, "responses", rows)
+    loans = page_loans(responses, NIGHT)
+    assert sorted(row.response_id for row in lent_captures(responses, loans).collect()) == [2, 4, 5]
+    assert sorted(row.response_id for row in lent_captures(responses, loans, most_ids=1).collect()) == [2, 3, 4, 5]
+
+
+def test_a_cached_crawl_of_one_night_lists_the_pages_that_no_night_has(spark, warehouse):
+    cards = "".join(f"<li><a class=itemLink href=/{name}></a><b class=itemPrice>5</b>" for name in "pq")
+    listing = {"url": "https://t.example/", "body": f"<div class=category-products><ul>{cards}"}
+    details = [
+        {"url": f"https://t.example/{name}", "body": "", "stage": "detail", "run_id": night}
+        for name, night in (("p", "2024-03-09"), ("q", "2024-03-11"))
+    ]
+    responses = frame(spark, "responses", [listing, *details])
+    offers = run_crawl(responses, None, warehouse, retailers=["tagshop"], run_id=NIGHT, cache=True).accepted
+    assert offers.select("url", "detail_run_id").collect() == [("https://t.example/p", "2024-03-09")]
+    assert [row.url for row in warehouse["uncached_pages"].read().collect()] == ["https://t.example/q"]
+
+
+@pytest.mark.parametrize("options", [{"images": False}, {"mode": "prices"}])
+def test_no_image_is_stored_with_images_off_or_for_prices(spark, odd, warehouse, options):
+    downloads = frame(spark, "images", [{"image_url": "https://img.f.example/k/front.jpg", "image_bytes": b"x"}])
+    crawl(spark, odd, warehouse, retailers=["feedshop"], downloads=downloads, **options)
+    assert warehouse["image_store"].read_or(downloads.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("stray", ["<td>x</td>", "<dt>a</dt><dd>b</dd>", "<th>x<td>y"])
+def test_a_stray_cell_or_term_does_not_end_a_list_card(spark, tmp_path, stray):
+    cards = "".join(f"<li>{stray}<a class=itemLink href=/p{n}></a><b class=itemPrice>{n}</b>" for n in (1, 2))
+    listing = {"url": "https://t.example/", "body": f"<div class=category-products><ul>{cards}"}
+    offers = pages.offers_from_data_attributes(spark, write_tables(tmp_path, responses=[listing]))
+    assert offers.select("url", "price").collect() == [(f"https://t.example/p{n}", n) for n in (1, 2)]

@@ -2,16 +2,21 @@
 
 import random
 import re
+from collections import Counter
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
-from shelfsift import read_responses
+from shelfsift import read_responses, read_table
 from shelfsift.operators.catalog import FULL, PARTS, PRICES, full_findings
 from shelfsift.operators.pages import may_hold, parse_pages, pruned, with_settings
+from shelfsift.operators.products import unknown
 from shelfsift.operators.rows import aggregate, look_up
 from shelfsift.queries import all_queries
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS
+from shelfsift.sinks.buckets import BucketedSnapshots
 from tests.expected import Expected, assert_same_rows
 from tests.rows import at, setting, write_tables
 
@@ -119,3 +124,37 @@ def test_results_are_whole_when_one_key_holds_most_rows(spark, tmp_path, name):
     ]
     tables = Expected(write_tables(tmp_path, price_updates=updates, products=products))
     assert_same_rows(QUERIES[name](spark, tables.folder), tables.rows(name))
+
+
+def above_the_products(plan, outer=()):
+    """For each scan of a bucketed table, the names of the operators that its rows pass through."""
+    if plan.nodeName().startswith("Scan") and "shelfsift_" in plan.nodeName():
+        yield outer
+    for number in range(plan.children().size()):
+        yield from above_the_products(plan.children().apply(number), (*outer, plan.nodeName()))
+
+
+@pytest.mark.parametrize("name", ["insert_new_products", "upsert_products", "refresh_prices", "replay_nights"])
+def test_a_later_session_merges_without_shuffling_the_stored_products(spark, odd, warehouse, name):
+    replace(warehouse, buckets=3)["products"].replace(read_table(spark, odd.folder, "products"))
+    spark.sql(f"DROP TABLE {warehouse['products'].read().schema['url'].metadata['table']}")
+    later = spark.newSession()
+    later.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with patch.object(BucketedSnapshots, "prepare", autospec=True, side_effect=BucketedSnapshots.prepare) as prepare:
+        assert_same_rows(QUERIES[name](later, odd.folder, warehouse.folder), odd.rows(name))
+    for call in prepare.call_args_list:
+        (operators,) = above_the_products(call.args[1]._jdf.queryExecution().executedPlan().initialPlan())
+        assert "SortMergeJoin" in operators and "Exchange" not in operators
+    files = warehouse["products"].read().inputFiles()
+    buckets = Counter(re.search(r"(retailer=\w+)/.*_(\d+)\.c000", path).groups() for path in files)
+    assert set(buckets.values()) == {1} and {int(bucket) for _, bucket in buckets} <= {0, 1, 2}
+
+
+def test_the_number_of_buckets_can_change_with_any_write(spark, odd, warehouse):
+    stored = read_table(spark, odd.folder, "products")
+    for buckets in (2, 5):
+        table = replace(warehouse, buckets=buckets)["products"]
+        table.replace(table.read_or(stored))
+        assert warehouse["products"].buckets == buckets
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            assert unknown(stored, warehouse["products"].read()).collect() == []

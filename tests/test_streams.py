@@ -1,16 +1,19 @@
 """Streams give the batch result whatever the order of arrival, the batch borders and the stops."""
 
+import json
 import os
 import random
 from dataclasses import replace
+from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfsift import read_table
 from shelfsift.queries import LOAD_TIME, streams
-from shelfsift.shops import TAGSHOP
-from shelfsift.streaming import health, offers, prices
+from shelfsift.shops import FEEDSHOP, TAGSHOP
+from shelfsift.streaming import health, offers, prices, sightings
 from shelfsift.streaming.landing import landed_files
 from shelfsift.streaming.nightly import NightlyRefresh
 from tests.expected import assert_same_rows, bag
@@ -100,15 +103,54 @@ def test_nightly_refresh_holds_offers_and_withdraws_them(spark, warehouse, land)
     assert warehouse["rejects"].read().where("reject_reason = 'bad_price'").count() == 1
 
 
-def test_one_landed_page_rewrites_only_the_bucket_of_its_product(spark, warehouse, land):
-    stored = [{"retailer": "tagshop", "url": f"https://t.example/{number}"} for number in range(2000)]
-    before = set(warehouse["products"].replace(frame(spark, "products", stored)).inputFiles())
-    job = NightlyRefresh(None, frame(spark, "products", []), warehouse, LOAD_TIME, shops=[TAGSHOP])
-    table = job.run(land("responses", run(10, 100, 5)))
-    after = set(table.inputFiles())
-    assert (table.count(), len(after), len(after - before)) == (2001, warehouse.buckets, 1)
-    # A later offer of the same product changes nothing.
-    assert set(job.run(land("responses", run(11, 200, 6))).inputFiles()) == after
+def rows_written(warehouse):
+    return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.folder).rglob("part-*.parquet"))
+
+
+def test_a_late_page_writes_its_own_offers_and_neither_its_run_nor_the_table(spark, warehouse, land):
+    def listing(number):
+        data = [{"link": f"{number}-{place}", "price": 5} for place in range(20)]
+        return {"response_id": number, "retailer": "feedshop", "url": str(number), "body": json.dumps({"data": data})}
+
+    settings = frame(spark, "shops", [{"retailer": "feedshop", "base_url": "https://f.example/"}])
+    job = NightlyRefresh(settings, frame(spark, "products", []), warehouse, LOAD_TIME, shops=[FEEDSHOP])
+    assert job.run(land("responses", map(listing, range(100)))).count() == 2000
+    before = rows_written(warehouse)
+    assert job.run(land("responses", [listing(7), listing(100)]), compact=False).count() == 2020
+    assert rows_written(warehouse) - before == 2 + 20 + 20
+    assert warehouse["products"].read().count() == 2000
+    job.run(land("responses"))
+    assert warehouse["products"].read().count() == warehouse["offers"].read().count() == 2020
+
+
+def test_product_changes_hold_just_what_each_batch_altered(warehouse, land):
+    def changes_after(offers=(), updates=()):
+        sightings.track_product_changes(land("raw_offers", offers), land("price_updates", updates), warehouse)
+        changes = warehouse["product_changes"].changes(after=next(batches) - 1).collect()
+        return {row.url[-1]: (row.first_price, row.last_price) for row in changes}
+
+    def update(number, name, price, day):
+        return {"update_id": number, "url": f"https://t.example/{name}", "price": price, "fetched_at": at(day)}
+
+    batches, offer = count(), {"offer_id": 9, "url": "/a", "price": "7", "scraped_at": at(5)}
+    assert changes_after(updates=[update(1, "a", 5, 5), update(2, "b", 0, 6)]) == {"a": (5, 5), "b": (0, 0)}
+    assert changes_after(offers=[offer]) == {"a": (7, 5)}
+    assert changes_after(updates=[update(3, "b", 8, -400), update(4, "c", None, 9)]) == {"b": (8, 0)}
+    assert changes_after([offer], [update(1, "a", 5, 5), update(5, "b", 3, 2)]) == {}
+
+
+def test_a_repeated_batch_gives_the_same_changes_once(odd, warehouse, shuffled, tmp_path):
+    both = shuffled("raw_offers"), shuffled("price_updates")
+    undisturbed = replace(warehouse, folder=str(tmp_path / "undisturbed"))
+    table = run_with_stops(lambda: sightings.track_product_changes(*both, warehouse), "product_changes")
+    assert_same_rows(table, odd.rows("stream_product_changes"))
+    # As if the job had been stopped after publishing its last batch, but before its checkpoint knew.
+    for commit in Path(warehouse.path("checkpoints/product_changes/commits")).glob("*2*"):
+        commit.unlink()
+    for each in (warehouse, undisturbed):
+        sightings.track_product_changes(*both, each)
+    assert Path(warehouse.path("product_changes/changes/batch=2/version=2/_SUCCESS")).exists()
+    assert_same_rows(warehouse["product_changes"].changes(), undisturbed["product_changes"].changes().collect())
 
 
 def test_price_refresh(spark, odd, warehouse, shuffled):
@@ -161,46 +203,45 @@ def test_new_products(spark, odd, warehouse, shuffled):
 def test_offers_with_specs(odd, warehouse, shuffled):
     both = shuffled("raw_offers"), shuffled("spec_pairs")
     matched = run_with_stops(
-        lambda: offers.match_specs(*both, warehouse), "spec_lines", "completed_offers", "pending_offers"
+        lambda: offers.match_specs(*both, warehouse), "completed_offers", "pending_offers"
     )
     assert_same_rows(matched, odd.rows("stream_offers_with_specs"))
 
 
-@pytest.mark.parametrize("table", ["products", "price_steps", "spec_lines"])
-def test_one_landed_row_rewrites_only_its_own_bucket(spark, warehouse, land, table):
-    def files_after(*urls):
-        if table == "spec_lines":
-            pairs = [{"url": url, "pos": 0, "spec_key": str(len(urls))} for url in urls]
-            offers.match_specs(land("raw_offers"), land("spec_pairs", pairs), warehouse)
-        else:
-            updates = land("price_updates", [{"url": url, "price": len(urls)} for url in urls])
-            if table == "products":
-                products = frame(spark, "products", [{"url": url} for url in urls])
-                prices.refresh_from_stream(updates, products, warehouse, LOAD_TIME)
-            else:
-                prices.watch_price_drops(updates, warehouse)
-        return set(warehouse[table].read().inputFiles())
-
-    before, after = files_after(*map(str, range(2000))), files_after("7")
-    assert (len(before), len(after), len(after - before)) == (warehouse.buckets, warehouse.buckets, 1)
-    assert warehouse[table].read().select("url").distinct().count() == 2000
-    with pytest.raises(ValueError, match="buckets"):
-        replace(warehouse, buckets=5)[table].touched_by(warehouse[table].read())
+@pytest.mark.parametrize("stream", ["refresh", "drops", "changes", "new products", "specifications"])
+def test_a_batch_of_one_percent_of_the_products_writes_in_proportion(spark, warehouse, land, stream):
+    urls = [f"https://t.example/{number}" for number in range(2000)]
+    stored = frame(spark, "products", [{"url": url} for url in urls])
+
+    def table_after(some_urls, day):
+        updates = land("price_updates", [{"url": url, "price": 100 / day, "fetched_at": at(day)} for url in some_urls])
+        raw_offers = land("raw_offers", [{"url": url, "scraped_at": at(-day)} for url in some_urls])
+        pairs = land("spec_pairs", [{"url": url, "pos": day, "spec_key": str(day)} for url in some_urls])
+        return {
+            "refresh": lambda: prices.refresh_from_stream(updates, stored, warehouse, LOAD_TIME, compact=day == 1),
+            "drops": lambda: prices.watch_price_drops(updates, warehouse),
+            "changes": lambda: sightings.track_product_changes(raw_offers, updates, warehouse),
+            "new products": lambda: offers.track_new_products(raw_offers, stored.limit(0), warehouse),
+            "specifications": lambda: offers.match_specs(raw_offers, pairs, warehouse),
+        }[stream]()
+
+    before, written = set(table_after(urls, day=1).collect()), rows_written(warehouse)
+    assert len(set(table_after(urls[::100], day=2).collect()) - before) == 20
+    assert 20 <= rows_written(warehouse) - written <= 3 * 20
 
 
 def test_fetch_health(odd, warehouse, shuffled):
     fetches = shuffled("fetches")
-    windows = run_with_stops(
-        lambda: health.watch_fetch_health(fetches, warehouse), "counted_fetches", "fetch_health"
-    )
+    windows = run_with_stops(lambda: health.watch_fetch_health(fetches, warehouse), "fetch_health", "fetch_health")
     assert_same_rows(windows, odd.rows("stream_fetch_health"))
 
 
 @pytest.mark.parametrize(
     "query, table",
     [
-        (streams.nightly_refresh_stream, "products"),
-        (streams.stream_price_refresh, "products"),
+        (streams.nightly_refresh_stream, "full_findings"),
+        (streams.stream_price_refresh, "last_updates"),
+        (streams.stream_product_changes, "product_changes"),
         (streams.stream_price_drops, "price_drops"),
         (streams.stream_new_products, "new_products"),
         (streams.stream_offers_with_specs, "pending_offers"),
@@ -210,6 +251,6 @@ def test_fetch_health(odd, warehouse, shuffled):
 def test_a_replayed_log_resumes_after_a_stop_and_is_read_only_once(spark, odd, warehouse, query, table):
     result = run_with_stops(lambda: query(spark, odd.folder, warehouse.folder), table)
     assert_same_rows(result, odd.rows(query.__name__))
-    writes = os.listdir(warehouse.path(table))
+    written = rows_written(warehouse)
     assert_same_rows(query(spark, odd.folder, warehouse.folder), odd.rows(query.__name__))
-    assert os.listdir(warehouse.path(table)) == writes
+    assert rows_written(warehouse) == written
