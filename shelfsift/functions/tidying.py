@@ -24,6 +24,8 @@ _RAW_TEXT = "script|style|textarea"
 NAME_END = r"[\s/>]"
 _TAG_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
 _PLAIN_TAG = r"""</?[a-z](?:[^<>=]+|=\s*+(?:"[^"<>]*"|'[^'<>]*'|(?!["'])))*+>"""
+_UP_TO_LEAF_END = rf"(?!(?:{VOID}){NAME_END})([^\s/>]++)[^<]*+</(?=\1>)"
+_STEP = rf"(?i)<(?:{_UP_TO_LEAF_END})?((?<=</)[^>]*+>|/?[^\s/>]*+)"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 
 # Spark copies a fold's result at every step, so long pages are folded in runs of so many tags.
@@ -61,13 +63,17 @@ def _visible(page: str) -> str:
 def _numbered(page: str) -> str:
     """The page with each '<' replaced by its *mark*: the ends that come before the tag, and its number.
 
-    The stack ``open`` is the text of the ends still due, innermost first.
+    The stack ``open`` is the text of the ends still due, innermost first. Most elements hold only text.
+    Such a leaf takes one step for both its tags, in which its name ends with '>', and never enters the stack.
     """
-    is_end = "startswith(name, '/')"
-    pushed = f"if({is_end} OR {is_in('name', VOID.split('|'))}, '', '</' || state.number || ' ' || name || '>')"
+    is_end, is_leaf = "startswith(name, '/')", "endswith(name, '>')"
+    opens_nothing = f"{is_leaf} OR {is_end} OR {is_in('name', VOID.split('|'))}"
+    pushed = f"if({opens_nothing}, '', '</' || state.number || ' ' || name || '>')"
+    start = "'<' || state.number || ':\\n'"
+    own = case([(is_leaf, f"{start} || '</' || state.number || ' ' || name || '<\\n'"), (is_end, "'<\\n'")], start)
     after_tag = f"""named_struct(
         'open', {pushed} || if(ended = '', state.open, replace(state.open, ended)),
-        'marks', state.marks || ended || if({is_end}, '<\\n', '<' || state.number || ':\\n'),
+        'marks', state.marks || ended || {own},
         'number', state.number + 1)"""
     after_run = f"""aggregate(
         transform(slice(names, run * {_TAGS_PER_RUN} + 1, {_TAGS_PER_RUN}), name -> lower(name)),
@@ -78,24 +84,29 @@ def _numbered(page: str) -> str:
         sequence(0, CAST(size(names) div {_TAGS_PER_RUN} AS int)),
         named_struct('open', '', 'marks', '', 'number', 1),
         (before, run) -> {after_run}).marks"""
-    marks = let("names", extract_all(page, r"<(/?[^\s/>]*+)"), marks)
+    marks = let("names", extract_all(page, _STEP, 2), marks)
     return f"array_join(zip_with(split({page}, '<'), split({marks}, '\\n'), (piece, mark) -> piece || mark), '')"
 
 
 def _ended_by(name: str, stack: str) -> str:
     """The leading part of the stack that a tag of this name, with '/' for an end tag, closes."""
 
+    def starts(kinds: str) -> str:
+        return is_in(name, [kind + leaf for kind in kinds.split("|") for leaf in ("", ">")])
+
     def up_to(element: str) -> str:
         return f"if(contains({stack}, {element}), substring_index({stack}, {element}, 1) || {element}, '')"
 
     def up_to_sibling(kinds: str) -> str:
-        return extract(stack, rf"\A(?:(?:</\d+ (?!(?:{kinds}|{_LISTS})>)[^>]*>)*+</\d+ (?:{kinds})>|.*? p>|)", 0)
+        is_any_open = " OR ".join(f"contains({stack}, ' {kind}>')" for kind in f"{kinds}|p".split("|"))
+        ended = extract(stack, rf"\A(?:(?:</\d+ (?!(?:{kinds}|{_LISTS})>)[^>]*>)*+</\d+ (?:{kinds})>|.*? p>|)", 0)
+        return f"if({is_any_open}, {ended}, '')"
 
     return case(
         [
             (f"startswith({name}, '/')", up_to(f"replace({name}, '/', ' ') || '>'")),
-            (is_in(name, _BLOCKS.split("|")), up_to("' p>'")),
-            *((is_in(name, kinds.split("|")), up_to_sibling(kinds)) for kinds in _SIBLINGS),
+            (starts(_BLOCKS), up_to("' p>'")),
+            *((starts(kinds), up_to_sibling(kinds)) for kinds in _SIBLINGS),
         ],
         "''",
     )
