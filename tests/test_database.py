@@ -76,3 +76,12 @@ def test_a_refused_column_is_reported_and_costs_no_other(spark, database, wareho
         report = warehouse["database_columns"].read().collect()
         assert {row.column_name: bool(row.refusal) for row in report} == expected
     assert [row.specs_size for row in catalog.read().collect()] == ["L"]
+
+
+def test_the_catalog_lists_each_refused_row_once(spark, database, warehouse):
+    catalog = SqlCatalog(database, warehouse)
+    catalog.insert(products(spark, {1: 10}))
+    database.execute('ALTER TABLE "tagshop" ADD CONSTRAINT not_unlucky CHECK ("price" <> 13)')
+    for _ in range(2):
+        catalog.insert(products(spark, {2: 13, 3: 30}))
+    assert [row.url for row in warehouse["database_refusals"].read().collect()] == ["u2"]
