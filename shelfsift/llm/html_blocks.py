@@ -1,14 +1,14 @@
-"""Cutting a web page into blocks of text, with what its markup says about each."""
+"""Cutting a web page into its visible blocks of text, each with its place among the page's elements."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate, count
-from string import digits
-from sys import maxsize
+
+from shelfsift.llm.html_names import Furniture, furniture_of, is_advert
 
 # HTML tag names by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -16,10 +16,10 @@ _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-_BLOCKS = _HEADINGS | _FURNITURE | set(
-    "address article blockquote body caption center dd details div dl dt fieldset figcaption figure hr html"
-    " legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+_BLOCKS = _HEADINGS | set(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure"
+    " footer form header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr"
+    " ul".split()
 )
 
 # Elements that need no end tag, by the start tags that end them.
@@ -33,35 +33,38 @@ _ENDED_BY = {
     "th": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark adverts, and those that mark any part around an article.
-_ADVERT_NAMES = set("ad ads adsbygoogle advert advertisement advertising adverts sponsored".split())
-_FURNITURE_NAMES = _ADVERT_NAMES | set(
-    "alert alertdialog banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo"
-    " cookie cookiebar cookies dialog footer gdpr header login mainmenu masthead menu menubar modal nav navbar"
-    " navigation newsletter notice pagination paywall popup promo recommended related replies reply respond search"
-    " share sharing sidebar sidenav signup social sponsor submenu subscribe toolbar topbar topnav trending"
-    " widget".split()
-)
-
-# Words that tell an article's header from the site's, as in 'entry-header'.
-_ARTICLE_NAMES = set("article entry post story".split())
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_LETTER = re.compile(r"[^\W\d_]")
 
-# Classes such as 'has-sidebar' or 'tag-social' say what an element has or is about, not what it is.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+@dataclass(eq=False, repr=False)
+class Element:
+    """A block-level element.
 
+    Attributes:
+        parent: The element around it; None for the page itself.
+        depth: How many elements lie around it.
+        kind: 'article' or 'main' if its markup says that it is one, else ''.
+        setting: The innermost such element that it is or lies in, if any.
+        furniture: How surely its markup calls it a menu, advert, comment or the like.
+        first, end: The number of its first block, and of the first block after it.
+    """
 
-@dataclass
-class Furniture:
-    """An element marked as a menu, footer, advert or the like."""
+    tag: str = ""
+    parent: Element | None = None
+    depth: int = 0
+    kind: str = ""
+    setting: Element | None = None
+    furniture: Furniture = Furniture.NO
+    first: int = 0
+    end: int = 0
 
-    outer: Furniture | None
-    is_article: bool
-    characters: int = 0
-    holds_headline: bool = False
-    is_wrapper: bool = False
+    def outwards(self) -> Iterator[Element]:
+        """The element itself, and all around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 @dataclass
@@ -70,129 +73,68 @@ class Block:
 
     Attributes:
         text: With character references decoded and white space reduced to single blanks.
-        link_density: The share of its characters that lie in links.
-        tag: The name of the block's own element.
-        container: A number for the element around the block's own.
-        prominence: 2 within an article, else 1 within the page's main part, else 0.
-        furniture: The innermost element around it that is marked as no part of the content.
-        kinship: How many of the elements around the page's headline, down to its article, hold it too.
-        is_apart: Whether its container is none of those elements.
-        containers_within: The numbers of its container and of all elements in that.
+        link_density: The share of its characters that lie in links; 1 if all its letters do.
+        element: The innermost element that holds it.
+        shared_depth: The depth of the innermost element that also holds the block before it.
     """
 
     text: str
     link_density: float
-    tag: str
-    container: int
-    prominence: int
-    furniture: Furniture | None
-    kinship: int = 0
-    is_apart: bool = False
-    containers_within: range = range(0)
+    element: Element
+    shared_depth: int
 
     @property
     def is_heading(self) -> bool:
         """Whether it is a heading of any level."""
-        return self.tag in _HEADINGS
-
-
-@dataclass
-class _Element:
-    tag: str
-    number: int
-    container: int
-    prominence: int
-    furniture: Furniture | None
-    first_block: int = 0
-    end_block: int | None = None
+        return self.element.tag in _HEADINGS
 
+    @property
+    def container(self) -> Element:
+        """The element around its own."""
+        return self.element.parent or self.element
 
-def content_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, less those that the markup calls furniture.
 
-    An element that holds the headline, and is an article or has most of the text, is a wrapper,
-    whatever it is called.
-    """
+def page_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """All visible blocks of a page, and all its block-level elements, both in the page's order."""
     parser = _BlockParser()
     # The parser rejects marked sections that browsers read as comments.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
-    parser.end_block()
-    for part in reversed(parser.furniture):
-        if part.outer:
-            part.outer.characters += part.characters
-            part.outer.holds_headline |= part.holds_headline
-    opened = Counter(element.first_block for element in parser.around_headline)
-    opened.subtract(element.end_block for element in parser.around_headline)
-    around_headline = {element.number for element in parser.around_headline}
-    for block, kinship in zip(parser.blocks, accumulate(opened[number] for number in count())):
-        block.kinship, block.is_apart = kinship, block.container not in around_headline
-        block.containers_within = range(block.container, parser.next_numbers.get(block.container, maxsize))
-    half = sum(len(block.text) for block in parser.blocks) / 2
-    for part in parser.furniture:
-        is_misnamed = part.holds_headline and (part.is_article or part.characters > half)
-        part.is_wrapper = is_misnamed and (not part.outer or part.outer.is_wrapper)
-    return [block for block in parser.blocks if not block.furniture or block.furniture.is_wrapper]
-
-
-def _names(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The words of an element's role, class and id, without the numbers that tell 'ad1' from 'ad2'.
-
-    A heading's id of three words or more is an anchor made of its text, and names nothing.
-    """
-    if not attributes:
-        return set()
-    role, classes, anchor = (attributes.get(key, "") for key in ("role", "class", "id"))
-    if tag in _HEADINGS and len(_NAME_PARTS.findall(anchor)) > 2:
-        anchor = ""
-    named = f"{role} {_DESCRIBING_CLASS.sub('', classes)} {anchor}"
-    return {part.lower().rstrip(digits) for part in _NAME_PARTS.findall(named)}
-
-
-def _is_furniture(tag: str, names: set[str], prominence: int) -> bool:
-    """Whether tag or names set a block element apart. The header of an article or main part belongs to it."""
-    marks = _FURNITURE_NAMES & names | _FURNITURE & {tag}
-    if prominence == 2 or (prominence == 1 and "site" not in names) or names & _ARTICLE_NAMES:
-        marks.discard("header")
-    return bool(marks) and tag not in ("html", "body", "main")
+    return parser.blocks, parser.elements
 
 
 class _BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self._innermost = Element()
         self.blocks: list[Block] = []
-        self.furniture: list[Furniture] = []
-        self.around_headline: list[_Element] = []
-        # For each ended element's number, the number of the next element to start.
-        self.next_numbers: dict[int, int] = {}
-        # All open tags with whether each hides its content, and the block-level ones once more.
+        self.elements = [self._innermost]
+        # All open tags, with whether each hides its content.
         self._open: list[tuple[str, bool]] = []
         self._open_counts: Counter[str] = Counter()
-        self._elements = [_Element("", 0, 0, 0, None)]
-        self._elements_seen = self._hiding = self._linked = 0
+        self._hiding = self._linked = self._shared_depth = 0
         self._pieces: list[str] = []
-        self._after_break = self._has_article = False
+        self._after_break = self._has_unlinked_letter = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a" and self._open_counts["a"] and self._open[-1][0] == "a":
             self.handle_endtag("a")
         if tag in _BLOCKS and not self._hiding:
-            self.end_block()
-        while tag in _ENDED_BY.get(self._elements[-1].tag, ()) and self._open[-1][0] not in _UNSEEN:
-            self.handle_endtag(self._elements[-1].tag)
+            self._end_block()
+        while tag in _ENDED_BY.get(self._innermost.tag, ()) and self._open[-1][0] not in _UNSEEN:
+            self.handle_endtag(self._innermost.tag)
         if tag == "br" and not self._hiding:
             # One line break is white space; two in a row separate paragraphs.
             if self._after_break:
-                self.end_block()
+                self._end_block()
             self._pieces.append(" ")
             self._after_break = True
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
         hides = tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        if attributes and tag not in _BLOCKS and not hides:
-            # Within a line only adverts go: a 'comment' or 'notice' there is a part of the sentence.
-            hides = not _ADVERT_NAMES.isdisjoint(_names(tag, attributes))
+        # Within a line only adverts go: a 'comment' or 'notice' there is a part of the sentence.
+        hides = hides or (tag not in _BLOCKS and is_advert(attributes))
         self._open.append((tag, hides))
         self._open_counts[tag] += 1
         self._hiding += hides
@@ -200,22 +142,15 @@ class _BlockParser(HTMLParser):
             self._open_element(tag, attributes)
 
     def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        outer = self._elements[-1]
-        prominence, furniture, role = outer.prominence, outer.furniture, attributes.get("role", "")
-        if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
-            prominence = 2
-        elif "main" in (tag, role):
-            prominence, furniture = max(prominence, 1), None
-        if tag == "h1" and not self._has_article:
-            self._has_article = prominence == 2 and (not furniture or furniture.is_article)
-            if furniture and (prominence == 2 or not self._open_counts["header"]):
-                furniture.holds_headline = True
-        names = _names(tag, attributes)
-        if _is_furniture(tag, names, prominence):
-            furniture = Furniture(furniture, is_article=tag == "article" and not names & _ADVERT_NAMES)
-            self.furniture.append(furniture)
-        self._elements_seen += 1
-        self._elements.append(_Element(tag, self._elements_seen, outer.number, prominence, furniture, len(self.blocks)))
+        outer, role = self._innermost, attributes.get("role")
+        is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
+        kind = "article" if is_article else "main" if "main" in (tag, role) else ""
+        setting = kind or (outer.setting.kind if outer.setting else "")
+        furniture = furniture_of(tag, attributes, setting, is_heading=tag in _HEADINGS)
+        self._innermost = Element(tag, outer, outer.depth + 1, kind, outer.setting, furniture, len(self.blocks))
+        if kind:
+            self._innermost.setting = self._innermost
+        self.elements.append(self._innermost)
 
     def handle_endtag(self, tag: str) -> None:
         """Ends the nearest open element of this name, and all that were left open inside it."""
@@ -223,9 +158,10 @@ class _BlockParser(HTMLParser):
             ended, hides = self._open.pop()
             if ended in _BLOCKS:
                 if not self._hiding:
-                    self.end_block()
-                self.next_numbers[self._elements[-1].number] = self._elements_seen + 1
-                self._elements.pop().end_block = len(self.blocks)
+                    self._end_block()
+                self._innermost.end = len(self.blocks)
+                self._innermost = self._innermost.parent
+                self._shared_depth = min(self._shared_depth, self._innermost.depth)
             self._open_counts[ended] -= 1
             self._hiding -= hides
             if ended == tag:
@@ -237,17 +173,19 @@ class _BlockParser(HTMLParser):
             self._after_break &= data.isspace()
             if self._open_counts["a"]:
                 self._linked += len(" ".join(data.split()))
+            elif not self._has_unlinked_letter:
+                self._has_unlinked_letter = bool(_LETTER.search(data))
+
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+        for element in self._innermost.outwards():
+            element.end = len(self.blocks)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            element = self._elements[-1]
-            density = min(self._linked / len(text), 1)
-            self.blocks.append(
-                Block(text, density, element.tag, element.container, element.prominence, element.furniture)
-            )
-            if element.furniture:
-                element.furniture.characters += len(text)
-            if element.tag == "h1" and not (self.around_headline or element.furniture or density):
-                outside_article = sum(outer.prominence < 2 for outer in self._elements)
-                self.around_headline = self._elements[:-1][: outside_article + 1]
-        self._pieces, self._linked, self._after_break = [], 0, False
+            density = min(self._linked / len(text), 1) if self._has_unlinked_letter else float(self._linked > 0)
+            self.blocks.append(Block(text, density, self._innermost, self._shared_depth))
+            self._shared_depth = self._innermost.depth
+        self._pieces, self._linked = [], 0
+        self._after_break = self._has_unlinked_letter = False

@@ -1,22 +1,25 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block alone: prose is long, rich in stop words and poor in links. Blocks
-that are too short or too odd to tell then take the label of their nearest decided neighbours.
-An article or main element is a hint: its edges count as prose, but it stands for the whole story only
-where the labels of all visible blocks bear that out.
+The first pass scores every visible block by its length, its stop words and its links, and the markup
+around the block shifts that score. At 2 or more a block is good, and at -2 or less bad. In the second
+pass the blocks in between take the label of their nearest decided neighbours.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, chain
+from sys import maxsize
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfsift.llm.frames import computed_in_chunks, text_of
-from shelfsift.llm.html_blocks import Block, content_blocks
+from shelfsift.llm.html_blocks import Block, Element, page_blocks
+from shelfsift.llm.html_names import Furniture, announces_comments
 
 # The most frequent function words of some languages.
 STOP_WORDS = {
@@ -33,45 +36,61 @@ STOP_WORDS = {
 
 _CHUNK_BYTES = 4 << 20
 
-# The article opens with the smallest element around the headline that holds this share of the prose.
-_ARTICLE_SHARE = 0.25
+_GOOD, _BAD = 2, -2
 
-_GOOD, _BAD, _NEARLY_GOOD, _UNCLEAR = "good", "bad", "nearly good", "unclear"
+# What markup adds to the scores of the blocks that it covers.
+_IN_ARTICLE = 1
+_IN_NESTED_ARTICLE = _UNDER_COMMENTS_HEADING = -2
+_APART_FROM_STORY = -3
+_IN_FURNITURE = {Furniture.PERHAPS: -3, Furniture.PLAINLY: -5}
+
+# The number of a first block, that of the first block after the last, and what their scores gain.
+_Shift = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
 class BlockRules:
-    """The thresholds of the first pass. Lengths are in characters, densities are shares."""
+    """The thresholds of the first pass. Lengths are in characters, densities are shares.
+
+    Besides the given ``stop_words``, each page has its own, whatever its language: the words of at most
+    ``stop_word_letters`` letters that it uses more than once.
+    """
 
     short_length: int = 70
     long_length: int = 200
-    low_stop_density: float = 0.15
-    high_stop_density: float = 0.25
+    least_stop_density: float = 0.15
     most_link_density: float = 0.4
     stop_words: Collection[str] = frozenset(" ".join(STOP_WORDS.values()).split())
-
-    def label(self, block: Block) -> str:
-        """What the block is, judged without its neighbours."""
+    stop_word_letters: int = 3
+
+    def scores(self, blocks: Sequence[Block]) -> list[int]:
+        """What the text of each block of one page speaks for: 2 for long prose, down to -4 for a bare link."""
+        words = [block.text.lower().split() for block in blocks]
+        stop_words = {
+            word
+            for word, count in Counter(chain.from_iterable(words)).items()
+            if word in self.stop_words or (count > 1 and len(word) <= self.stop_word_letters and word.isalpha())
+        }
+        return [self._score(block, own, stop_words) for block, own in zip(blocks, words)]
+
+    def _score(self, block: Block, words: Sequence[str], stop_words: set[str]) -> int:
         if block.link_density > self.most_link_density:
-            # An article may link its own headline.
-            return _UNCLEAR if block.tag == "h1" and block.prominence == 2 else _BAD
-        is_long = len(block.text) >= self.long_length
-        if "©" in block.text and not is_long and not block.prominence:
-            return _BAD
-        if len(block.text) < self.short_length:
-            return _UNCLEAR
-        words = block.text.lower().split()
-        stop_density = sum(map(self.stop_words.__contains__, words)) / len(words)
-        if is_long and stop_density >= self.high_stop_density:
-            return _GOOD
-        return _NEARLY_GOOD if stop_density >= self.low_stop_density else _UNCLEAR
+            return -1 if block.link_density < 1 or block.element.tag == "p" or block.is_heading else -4
+        # A script without spaces has no words to count, and says more with each character.
+        is_unspaced = len(block.text) > 20 * len(words) and not block.text.isascii()
+        length = len(block.text) * (3 if is_unspaced else 1)
+        if length < self.short_length:
+            return 0
+        has_stop_words = is_unspaced or sum(map(stop_words.__contains__, words)) >= self.least_stop_density * len(words)
+        return (length >= self.long_length) + has_stop_words
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules | None = None, html_column: str = "html") -> DataFrame:
-    """The rows with ``text``: the blocks of each whole page's article, one per line.
+    """The rows with ``text``, in place of any column of that name: each whole page's article, a block per line.
 
-    A page that is null, empty or has no prose gives an empty text. Missing end tags and stray
-    brackets are taken as they come. Repeated rows give repeated results. Nothing is shuffled.
+    A page that is null, empty or has no article gives an empty text. Missing end tags and stray
+    brackets are taken as they come. Long prose that no markup sets apart counts as article wherever it
+    stands. Repeated rows give repeated results, and an empty table an empty one. Nothing is shuffled.
     """
     rules = rules or BlockRules()
 
@@ -83,136 +102,123 @@ def extract_main_text(pages: DataFrame, rules: BlockRules | None = None, html_co
 
 def main_text(html: str, rules: BlockRules) -> str:
     """The main text of one page."""
-    if not (blocks := content_blocks(html)):
-        return ""
-    labels = [rules.label(block) for block in blocks]
-    marked = {block.prominence for block in blocks if block.link_density <= rules.most_link_density}
-    prominence = max((level for level in marked if _holds_story(blocks, labels, level, rules)), default=0)
-    labels = [label for block, label in zip(blocks, labels) if block.prominence >= prominence]
-    blocks = [block for block in blocks if block.prominence >= prominence]
-    kinship = _article_kinship(blocks, labels)
-    edge = _GOOD if prominence or blocks[-1].kinship < kinship else _BAD
-    span = _article_span(blocks, labels, kinship, rules)
-    blocks, labels = blocks[span], labels[span]
-    if _GOOD not in labels and _NEARLY_GOOD in labels:
-        # An article of short paragraphs starts from the longest.
-        nearly_good = (number for number, label in enumerate(labels) if label == _NEARLY_GOOD)
-        labels[max(nearly_good, key=lambda number: len(blocks[number].text))] = _GOOD
-
-    labelled = list(zip(blocks, labels))
-    neighbours = zip(_last_decided(labelled, edge), reversed(_last_decided(reversed(labelled), edge)))
-    return "\n".join(
-        block.text
-        for (block, label), (before, after) in zip(labelled, neighbours)
-        if label == _GOOD or (label != _BAD and _inherits_good(block, label, before, after))
-    )
-
-
-def _prose(blocks: list[Block], labels: list[str]) -> list[int]:
-    """The places of the blocks that look like prose or, if none does, of those that may be."""
-    body = [number for number, label in enumerate(labels) if label != _BAD and not blocks[number].is_heading]
-    return [number for number in body if labels[number] != _UNCLEAR] or body
-
-
-def _paragraphs(blocks: list[Block], labels: list[str], rules: BlockRules) -> list[int]:
-    """The places of all prose of some length, and of all body text in an article or main element."""
-    long = {number for number in _prose(blocks, labels) if len(blocks[number].text) >= rules.short_length}
-    marked = (number for number, block in enumerate(blocks) if block.prominence and not block.is_heading)
-    return sorted(long.union(number for number in marked if labels[number] != _BAD))
-
-
-def _holds_story(blocks: list[Block], labels: list[str], prominence: int, rules: BlockRules) -> bool:
-    """Whether the blocks of at least this prominence are the page's story.
-
-    From the first headline on they must hold all prose, or else a headline, the first prose and most text.
+    blocks, elements = page_blocks(html)
+    scores = _shifted_by_markup(blocks, elements, rules.scores(blocks))
+    return "\n".join(block.text for block, is_good in zip(blocks, _labels(blocks, scores)) if is_good)
+
+
+def _shifted_by_markup(blocks: Sequence[Block], elements: Sequence[Element], own_scores: list[int]) -> list[int]:
+    """The scores once articles, furniture and headings have had their say."""
+    # Whatever holds the page's main part has merely been left open.
+    wrappers = set(next((element.outwards() for element in elements if element.kind == "main"), ()))
+
+    def in_furniture(surely: Furniture) -> list[_Shift]:
+        marked = (element for element in elements if element.furniture == surely and element not in wrappers)
+        return [(element.first, element.end, _IN_FURNITURE[surely]) for element in marked]
+
+    scores = [score + _IN_ARTICLE * bool(block.element.setting) for block, score in zip(blocks, own_scores)]
+    scores = _shifted(scores, [*in_furniture(Furniture.PLAINLY), *_comment_sections(blocks)])
+    if (opening := _opening(blocks, scores)) is None:
+        return scores
+    prose_before = [0, *accumulate(score > 0 for score in scores)]
+    around = list(blocks[opening].element.outwards())
+    wrappers.update(element for element in around if prose_before[element.end] > prose_before[element.first])
+    scores = _shifted(scores, in_furniture(Furniture.PERHAPS))
+    if scores[opening] > _BAD:
+        scores[opening] = _GOOD
+        scores = _shifted(scores, _other_stories(blocks, elements, scores, blocks[opening]))
+    return scores
+
+
+def _shifted(scores: Sequence[int], shifts: Iterable[_Shift]) -> list[int]:
+    steps = [0] * (len(scores) + 1)
+    for first, end, gain in shifts:
+        steps[first] += gain
+        steps[end] -= gain
+    return [score + shift for score, shift in zip(scores, accumulate(steps))]
+
+
+def _comment_sections(blocks: Sequence[Block]) -> Iterator[_Shift]:
+    """From each heading that announces comments to the next one of its level, or to the end of its container."""
+    for first, heading in enumerate(blocks):
+        if heading.is_heading and announces_comments(heading.text):
+            later = (number for number in range(first + 1, heading.container.end) if blocks[number].is_heading)
+            peers = (number for number in later if blocks[number].element.tag <= heading.element.tag)
+            yield first, next(peers, heading.container.end), _UNDER_COMMENTS_HEADING
+
+
+def _opening(blocks: Sequence[Block], scores: Sequence[int]) -> int | None:
+    """The page's headline, or without one the first of its best blocks. None if nothing looks like an article."""
+    usable = [number for number, score in enumerate(scores) if score >= 0]
+    last_paragraph = max((number for number in usable if not blocks[number].is_heading), default=0)
+    if headlines := [n for n in usable if n < last_paragraph and blocks[n].element.tag in ("h1", "h2")]:
+        return min(headlines, key=lambda n: (blocks[n].element.tag, not blocks[n].element.setting))
+    return max((number for number in usable if scores[number] > 0), key=scores.__getitem__, default=None)
+
+
+def _other_stories(
+    blocks: Sequence[Block], elements: Sequence[Element], scores: Sequence[int], opening: Block
+) -> Iterator[_Shift]:
+    """What stands apart from a whole story: a headline with more than a lead in its article or container."""
+    story = next((element for element in opening.element.outwards() if element.kind), opening.container)
+    paragraphs = sum(scores[n] >= 0 and not blocks[n].is_heading for n in range(story.first, story.end))
+    if not opening.is_heading or paragraphs < 2:
+        return
+    if story.kind:
+        yield from [(0, story.first, _APART_FROM_STORY), (story.end, len(blocks), _APART_FROM_STORY)]
+    for article in (element for element in elements if element.tag == "article" and element.first < element.end):
+        if article.end <= story.first or article.first >= story.end:
+            if story.kind or blocks[article.first].is_heading:
+                yield article.first, article.end, _APART_FROM_STORY - _IN_ARTICLE
+        elif story.kind == "article" and article.depth > story.depth:
+            yield article.first, article.end, _IN_NESTED_ARTICLE
+
+
+class _Neighbour(NamedTuple):
+    """A decided block as an undecided one sees it. Its ``home`` is its article, or else its container."""
+
+    is_good: bool
+    shared_depth: int
+    home: Element
+
+    @property
+    def shares_home(self) -> bool:
+        return self.shared_depth >= self.home.depth
+
+
+def _labels(blocks: Sequence[Block], scores: Sequence[int]) -> list[bool]:
+    """Whether each block is good. A heading in doubt goes with what it heads."""
+    # The ends of the page count as bad blocks within the innermost element that holds all text.
+    between = [block.shared_depth for block in blocks[1:]]
+    depths = [min(between, default=0), *between, min(between, default=0)]
+    befores = _nearest_decided(zip(blocks, scores, depths))
+    afters = _nearest_decided(reversed(list(zip(blocks, scores, depths[1:]))))
+    labels = [False]
+    for block, score, before, after in zip(reversed(blocks), reversed(scores), reversed(befores), afters):
+        if _BAD < score < _GOOD:
+            labels.append(labels[-1] if block.is_heading else _inherits_good(score, before, after))
+        else:
+            labels.append(score >= _GOOD)
+    return labels[:0:-1]
+
+
+def _nearest_decided(steps: Iterable[tuple[Block, int, int]]) -> list[_Neighbour]:
+    """For blocks with their score and the depth shared with the one before, the last decided one before each.
+
+    An advert or a list of links in the home of a good block only interrupts it, and is passed over.
     """
-    headlines = [number for number, block in enumerate(blocks) if block.tag == "h1" and labels[number] != _BAD]
-    prose = _paragraphs(blocks, labels, rules)
-    start = min(headlines, default=0)
-    # One paragraph ahead of the headline is a notice. Several may be a story ahead of a teaser.
-    if sum(number < start for number in prose) < 2:
-        prose = [number for number in prose if number >= start]
-    outside = sum(len(blocks[number].text) for number in prose if blocks[number].prominence < prominence)
-    if not outside:
-        return True
-    usable = (number for number, label in enumerate(labels) if label != _BAD)
-    inside = {number for number in usable if blocks[number].prominence >= prominence}
-    opens_inside = next((number in inside for number in prose if number >= start), True)
-    has_most = sum(len(blocks[number].text) for number in inside) > outside
-    return opens_inside and has_most and not inside.isdisjoint(headlines)
-
-
-def _article_kinship(blocks: list[Block], labels: list[str]) -> int:
-    """The kinship of the smallest element around the headline that has its share of the page's prose."""
-    prose = [blocks[number] for number in _prose(blocks, labels)]
-    lacking = _ARTICLE_SHARE * sum(len(block.text) for block in prose)
-    for block in sorted(prose, key=lambda block: -block.kinship):
-        lacking -= len(block.text)
-        if lacking <= 0:
-            return block.kinship
-    return 0
-
-
-def _article_span(blocks: list[Block], labels: list[str], kinship: int, rules: BlockRules) -> slice:
-    """The element of this kinship around the headline, and the prose that continues it.
-
-    The article ends at a break in the markup, and only if most of its prose lies before the break.
-    Links between two containers are one. So is the end of an opening that has a body of its own:
-    several paragraphs apart from the headline, or ahead of another article. Prose ahead of the
-    opening is left out unless it is the larger part, and the markup sets one of the two apart.
-    """
-    opening = [number for number, block in enumerate(blocks) if block.kinship >= kinship]
-    start, end = opening[0], opening[-1] + 1
-    is_article = all(block.prominence == 2 for block in blocks[start:end])
-    prose = _paragraphs(blocks, labels, rules)
-    own = [blocks[number] for number in prose if start <= number < end]
-    # One article element does not continue another.
-    later = [number for number in prose if number >= end and not (is_article and blocks[number].prominence == 2)]
-    size = sum(len(block.text) for block in own)
-    earlier = [blocks[number] for number in prose if number < start]
-    earlier = [block for block in earlier if block.prominence != blocks[start].prominence]
-    if sum(len(block.text) for block in earlier) >= size > 0:
-        start = 0
-    surplus = size - sum(len(blocks[number].text) for number in later)
-    has_body = any(count > 1 for count in Counter(block.container for block in own if block.is_apart).values())
-    if later and blocks[later[0]].prominence != blocks[end - 1].prominence:
-        has_body |= len(own) > 1 or blocks[end - 1].prominence > 0
-    if not later or (has_body and surplus > 0):
-        return slice(start, end)
-    for number in later:
-        is_elsewhere = blocks[number].container not in blocks[end - 1].containers_within
-        if surplus > 0 and is_elsewhere and _BAD in labels[end:number]:
-            break
-        end, surplus = number + 1, surplus + 2 * len(blocks[number].text)
-    last = blocks[end - 1]
-    while last.is_apart and end < len(blocks) and blocks[end].container in last.containers_within:
-        end += 1
-    return slice(start, end)
-
-
-def _last_decided(labelled: Iterable[tuple[Block, str]], edge: str) -> list[tuple[str, int | None]]:
-    """For each block, the label and the container of the last block before it that is good or bad.
-
-    Seen from within, the edge of an article or main element counts as a good block.
-    """
-    found, last, prominence = [], dict.fromkeys(range(3), (edge, None)), 0
-    for block, label in labelled:
-        if block.prominence > prominence:
-            last.update(dict.fromkeys(range(prominence + 1, 3), (_GOOD, None)))
-        prominence = block.prominence
-        found.append(last[prominence])
-        if label in (_GOOD, _BAD):
-            last = dict.fromkeys(last, (label, block.container))
+    found, last = [], _Neighbour(False, maxsize, Element())
+    for block, score, depth in steps:
+        found.append(last := _Neighbour(last.is_good, min(last.shared_depth, depth), last.home))
+        only_interrupts = last.is_good and last.shares_home and last.home.tag not in ("", "html", "body")
+        if score >= _GOOD or (score <= _BAD and not only_interrupts):
+            last = _Neighbour(score >= _GOOD, block.element.depth, block.element.setting or block.container)
     return found
 
 
-def _inherits_good(block: Block, label: str, before: tuple[str, int | None], after: tuple[str, int | None]) -> bool:
-    """Between two good blocks a block is good, and between two bad ones bad.
-
-    At the edge of the prose it must look the part, head it, or lie in the same element.
-    """
-    good_containers = [container for neighbour, container in (before, after) if neighbour == _GOOD]
-    if len(good_containers) != 1:
-        return bool(good_containers)
-    heads_prose = block.is_heading and after[0] == _GOOD
-    return label == _NEARLY_GOOD or heads_prose or block.prominence == 2 or block.container in good_containers
+def _inherits_good(score: int, before: _Neighbour, after: _Neighbour) -> bool:
+    """Neighbours that agree decide. Otherwise a block goes the way it leans, or with the one nearer in the tree."""
+    if before.is_good == after.is_good:
+        return before.is_good
+    good, bad = (before, after) if before.is_good else (after, before)
+    return score > 0 if score else good.shares_home or good.shared_depth > bad.shared_depth

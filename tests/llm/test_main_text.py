@@ -12,6 +12,8 @@ from tests.llm.corpora import plan_of, table, tuples, with_clashing_columns
 # The pages below are made up for the test.
 ONE = "The river rose in the night and by the morning it was over the road to the mill. " * 3 + "End one."
 TWO = "It was the first time that the people of the town had to leave for the hills. " * 3 + "End two."
+RUSSIAN = "Река поднялась в ночи, и к утру вода стояла на дороге и в саду у мельницы. " * 3 + "Всё."
+CHINESE = "夜里河水上涨，到了早晨已经漫过了通往磨坊的道路，镇上的居民第一次不得不撤往山上。" * 2
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(5)) + "</ul>"
 FURNITURE = (
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><div id=cookieNotice><p>{TWO}</div><aside><p>{TWO}</aside>"
@@ -28,10 +30,6 @@ CASES = {
         f"<div>Last word.</div></div>{LINKS}<div>Short too.</div><div>© Made Up</div>",
         [ONE, "Short.", TWO, "Last word."],
     ),
-    "unnamed notices and comments": (
-        f"<div>{TWO}</div><div><div><h1>Flood</h1></div><div><p>Hello.<p>{ONE}<p>{ONE}</div></div><div><p>{TWO}</div>",
-        ["Flood", "Hello.", ONE, ONE],
-    ),
     "a headline and lead in a wrapper of their own": (
         f"<div><h1>Flood</h1><p>{ONE}</p></div><div><p>{TWO}</p><p>{ONE}</p><p>Last word.</div><div>Buy now</div>",
         ["Flood", ONE, TWO, ONE, "Last word."],
@@ -39,7 +37,7 @@ CASES = {
     "an opening that is longer than the sections after it": (
         f"<div><h1>Flood</h1><p>{ONE}<p>{ONE}<p>{ONE}</div><section><h2>Later</h2><p>{TWO}{LINKS}<p>{TWO}</section>"
         f"{LINKS}<div><p>{ONE}</div>",
-        ["Flood", ONE, ONE, ONE, "Later", TWO, TWO],
+        ["Flood", ONE, ONE, ONE, "Later", TWO, TWO, ONE],
     ),
     "links between the lead and the body": (
         f"<div><h1>Flood</h1><p>{ONE}</div>{LINKS}<div><p>{TWO}<p>{TWO}</div>",
@@ -125,6 +123,44 @@ CASES = {
         "<!-- no --> x<br>y<br> <br>z<style>p{}</style></main>",
         ["a&b <c> é bold x y", "z"],
     ),
+    "a language without listed stop words": (f"{LINKS}<div><p>{RUSSIAN}<p>Конец.</div>{LINKS}", [RUSSIAN, "Конец."]),
+    "a script without spaces": (f"{LINKS}<div>{CHINESE}</div>{LINKS}<div>{CHINESE}</div>", [CHINESE, CHINESE]),
+    "a page builder's wrapper": (
+        f"<article><h1>Flood</h1><div class=elementor-widget-container><p>{ONE}<p>Short.</div></article>",
+        ["Flood", ONE, "Short."],
+    ),
+    "sections with everyday words in their names": (
+        f"<article><h1>Flood</h1><section id=related-work><h2>Work</h2><p>{ONE}</section><section id=binary-search>"
+        f"<p>Short.</section><div class='article-body paywall'><p>{TWO}</div><div class=related-posts>{TWO}</div>",
+        ["Flood", "Work", ONE, "Short.", TWO],
+    ),
+    "a second-level headline in a misnamed wrapper": (
+        f"<div class=content-sidebar-wrap><div><h2>Flood</h2><p>{ONE}<p>Short.</div><div class=sidebar>{TWO}</div>",
+        ["Flood", ONE, "Short."],
+    ),
+    "a form around a page without a headline": (f"<form>{LINKS}<div><p>{ONE}<p>Short.</div></form>", [ONE, "Short."]),
+    "a form that is all there is": ("<form><h2>Sign in</h2><p>Your name</form>", []),
+    "a sentence that is mostly a link": (
+        f"<p>{ONE}<p>See <a href=/r>the full report of the council</a>.</p><p>{TWO}",
+        [ONE, "See the full report of the council.", TWO],
+    ),
+    "comments as articles within the article": (
+        f"<article><h1>Flood</h1><p>{ONE}<h2>2 Comments</h2>{f'<article><p>Ann<p>{TWO}</article>' * 2}</article>",
+        ["Flood", ONE],
+    ),
+    "a section about comments": (
+        f"<article><h1>Code</h1><p>{ONE}<h2>Comments</h2><p>{TWO}</article>",
+        ["Code", ONE, "Comments", TWO],
+    ),
+    "unnamed comments that are longer than the article": (
+        f"<main><article><h1>Flood</h1><p>{ONE}<p>{ONE}</article><div id=discussion>{f'<p>{TWO}' * 3}</div></main>",
+        ["Flood", ONE, ONE],
+    ),
+    "short lines around the story in a whole document": (
+        f"<html><body><div>Welcome</div><div><h1>Flood</h1><p>{ONE}</div><div>Buy now</div>",
+        ["Flood", ONE],
+    ),
+    "only furniture": (FURNITURE.replace("<form>", "<form class=login>"), []),
     "only links": (LINKS, []),
     "deep nesting": ("<div>" * 20_000 + ONE, [ONE]),
 }
@@ -142,8 +178,10 @@ def test_hand_made_pages(page, blocks):
         f"<div><p>{ONE}<p>{ONE}</div><article><h1>Drought</h1><p>{TWO}</article>",
         f"<article><h1>Drought</h1><p>{TWO}</article><div><h1>Flood</h1><p>{ONE}<p>{ONE}</div>",
         f"<article><p>{ONE}<p>{ONE}</article><div><h1>About us</h1><p>{TWO}</div>",
+        f"<div>{TWO}</div><div><div><h1>Flood</h1></div><div><p>Hello.<p>{ONE}<p>{ONE}</div></div><div><p>{TWO}</div>",
+        f"<div><h1>Made Up News</h1><p>Daily</div><article><h2>Flood</h2><p>{ONE}<p>{ONE}</article>",
     ],
-    ids=["no headline", "only the teaser has one", "both have one", "only a box has one"],
+    ids=["no headline", "only the teaser has one", "both have one", "only a box has one", "no marks", "a site name"],
 )
 def test_hand_made_pages_in_doubt_keep_their_story(page):
     assert f"{ONE}\n{ONE}" in main_text(page, BlockRules())
@@ -154,16 +192,30 @@ def test_no_tag_soup_raises(parts):
     assert "  " not in main_text("".join(parts), BlockRules())
 
 
-def test_the_corpus_gives_its_articles(spark, corpus):
-    def expected(row):
-        blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", row["html"])[1])
-        texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
-        text = "\n".join(filter(None, texts))
-        return row["page_id"], row["url"], text, len(text)
+def article_of(page):
+    blocks = re.split(r"</?(?:p|h1)>", re.search(r"(?s)<article>(.*)</article>", page)[1])
+    texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
 
+
+def test_the_corpus_gives_its_articles(spark, corpus):
+    expected = [(row["page_id"], row["url"], article_of(row["html"])) for row in table(corpus, "pages")]
     found = page_texts(spark, corpus)
     assert "Exchange" not in plan_of(found)
-    assert tuples(found) == sorted(map(expected, table(corpus, "pages")))
+    assert tuples(found) == sorted((*row, len(row[2])) for row in expected)
+
+
+@pytest.mark.parametrize(
+    "switched_off", [{}, {"short_length": 0, "long_length": 0}, {"least_stop_density": 0}, {"most_link_density": 1}]
+)
+def test_without_telling_markup_the_corpus_needs_each_of_the_three_rules(corpus, switched_off):
+    # Made-up boxes, each of which only one rule can tell from an article.
+    boxes = ["This is the end of the page", "cheap fans lamps desks " * 20, f"<a href=/>{TWO}</a>"]
+    ending = "".join(f"<footer>-</footer><div>{box}</div>" for box in boxes)
+    for row in table(corpus, "pages"):
+        bare = row["html"].replace("</article>", f"</div>{ending}").replace("<article>", "<div>")
+        bare = re.sub("(</?)nav>", r"\1div>", bare)
+        assert (main_text(bare, BlockRules(**switched_off)) == article_of(row["html"])) == (not switched_off)
 
 
 def test_odd_rows(spark):
