@@ -7,6 +7,7 @@ differences, and a text meets only the machines of its own family.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -24,7 +25,7 @@ from shelfsift.session import materialize, temporary_scratch
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by language family. A language that is not listed is a family of its own.
+# ISO 639-1 codes by language family. Other labels are put into families by what their texts look like.
 FAMILIES = {
     "Baltic": ("lt", "lv"),
     "Finnic": ("et", "fi"),
@@ -104,7 +105,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model had
     nothing to learn from. A score under 0.5 means that both steps were close calls. Equal texts get
-    equal results.
+    equal results, and a tie goes to the first class. Columns of either name are replaced, and an empty
+    table gives an empty one.
     """
     result_type = "struct<lang_pred: string, score: double>"
     found = computed_in_chunks(text_of(text_column), model.predict, result_type, _CHUNK_BYTES, _ROW_BYTES)
@@ -118,7 +120,6 @@ def fit_language_model(
     *,
     examples_per_language: int = 1000,
     families: Mapping[str, Sequence[str]] = FAMILIES,
-    most_contests: int = 2000,
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
@@ -126,8 +127,9 @@ def fit_language_model(
     """A model learnt from at most ``examples_per_language`` texts of each language, drawn by id.
 
     Rows without a language or a letter teach nothing, and those without an id are drawn by their text.
-    Each contest is trained in a task of its own. Its weights take 32 KB, and labels that would need more
-    than ``most_contests`` raise ``ValueError``.
+    Repeated rows may be drawn twice, other columns are not read, and an empty table gives a model that
+    knows no language. Labels that ``families`` lacks are clustered into families, so that there may be any
+    number: 150 take about 700 contests. Each is trained in a task of its own, and its weights take 32 KB.
     """
     draw = F.when(named(id_column).isNotNull(), F.xxhash64(named(id_column))).otherwise(F.xxhash64(named(text_column)))
     texts = labelled.select(
@@ -135,10 +137,7 @@ def fit_language_model(
         text_of(text_column).alias("text"),
         (draw / float(2**64) + 0.5).alias("lot"),
     ).where("lang IS NOT NULL")
-    sizes = texts.groupBy("lang").count().take(most_contests + 2)
-    too_many = ValueError(f"The labels need over {most_contests} contests; group them into families")
-    if len(sizes) > most_contests + 1:
-        raise too_many
+    sizes = texts.groupBy("lang").count().collect()
     # Lots thin each language out to twice its sample in the scan, so that no more is shuffled.
     shares = (F.lit(value) for lang, size in sizes for value in (lang, 2 * examples_per_language / size))
     chance = F.create_map(*shares).cast("map<string,double>")[F.col("lang")]
@@ -150,14 +149,14 @@ def fit_language_model(
         examples = materialize(sample.mapInArrow(_examples, schema), "examples")
         languages = sorted(row.lang for row in examples.select("lang").distinct().collect())
         family_of = {language: family for family, members in families.items() for language in members}
+        if unlisted := [language for language in languages if language not in family_of]:
+            family_of |= _learned_families(examples.where(F.col("lang").isin(unlisted)))
         relatives: dict[str, list[str]] = {}
         for language in languages:
-            relatives.setdefault(family_of.get(language, language), []).append(language)
+            relatives.setdefault(family_of[language], []).append(language)
 
         # The sides of each tournament: whole families, then the single languages of each.
         tournaments = [list(relatives.values()), *([[one] for one in some] for some in relatives.values())]
-        if sum(len(sides) * (len(sides) - 1) // 2 for sides in tournaments) > most_contests:
-            raise too_many
         weights = iter(_train(examples, [pair for sides in tournaments for pair in combinations(sides, 2)]))
 
     def tournament(classes: list[str]) -> Tournament:
@@ -167,6 +166,30 @@ def fit_language_model(
     return LanguageModel(tournament(list(relatives)), [tournament(some) for some in relatives.values()])
 
 
+def _learned_families(examples: DataFrame) -> dict[str, str]:
+    """Each language's family, named after its first member, from merging the groups whose n-grams are most alike.
+
+    The number of families is that which needs the fewest contests in all, and none gets over twice its share.
+    """
+    profiles = sorted(examples.groupBy("lang").applyInArrow(_profile, "lang string, profile binary").collect())
+    vectors = np.array([np.frombuffer(row.profile, np.float32) for row in profiles])
+    n_families = math.ceil((len(profiles) ** 2 / 2) ** (1 / 3))
+    likeness, sizes, family = vectors @ vectors.T, np.ones(len(profiles)), np.arange(len(profiles))
+    for _ in range(len(profiles) - n_families):
+        may_merge = np.triu(sizes[:, None] + sizes <= 2 * len(profiles) / n_families, 1)
+        pair = first, second = list(np.unravel_index(np.where(may_merge, likeness, -1).argmax(), likeness.shape))
+        likeness[first] = likeness[:, first] = np.average(likeness[pair], axis=0, weights=sizes[pair])
+        sizes[pair], family[family == second] = (sizes[pair].sum(), np.inf), first
+    return {row.lang: profiles[number].lang for row, number in zip(profiles, family)}
+
+
+def _profile(examples: pa.Table) -> pa.Table:
+    """The direction of the mean of one language's examples."""
+    slots, amounts = (examples[name].combine_chunks().flatten().to_numpy() for name in ("slots", "amounts"))
+    total = np.bincount(slots, amounts, _FEATURES).astype(np.float32)
+    return pa.table({"lang": examples["lang"][:1], "profile": [(total / np.linalg.norm(total)).tobytes()]})
+
+
 def _train(examples: DataFrame, contests: list[tuple[list[str], list[str]]]) -> list[np.ndarray]:
     """The weights of each contest between two lists of languages."""
     if not contests:

@@ -67,9 +67,9 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's predicted language. A quarter of them are ``held_out`` from learning."""
+    """Each document's predicted language. A quarter of those with an id are ``held_out`` from learning."""
     documents = read_corpus_table(spark, data_dir).selectExpr(
-        "doc_id", "text", "lang", "crc32(CAST(doc_id AS string)) % 4 = 2 AS held_out"
+        "doc_id", "text", "lang", "crc32(CAST(doc_id AS string)) % 4 <=> 2 AS held_out"
     )
     model = fit_language_model(documents.where("NOT held_out"))
     return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")

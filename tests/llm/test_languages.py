@@ -1,9 +1,13 @@
 import random
+import zlib
+from itertools import combinations
+from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfsift.llm.languages import fit_language_model, identify_languages
+from shelfsift.llm.languages import Tournament, fit_language_model, identify_languages
 from shelfsift.llm.queries import document_languages
 from tests.llm.corpora import ODD_TEXTS, documents, table, with_clashing_columns
 
@@ -38,6 +42,7 @@ def test_held_out_accuracy(spark, corpus):
     found = document_languages(spark, corpus).collect()
     held_out = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and all(0 <= row.score <= 1 for row in found)
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
     assert 0.2 < len(held_out) / len(truth) < 0.3 and sum(held_out) / len(held_out) >= 0.98
 
 
@@ -79,6 +84,27 @@ def test_one_language_or_none(spark):
         assert fit_language_model(nothing).predict(text).to_pylist() == [{"lang_pred": "und", "score": 0}]
 
 
-def test_the_size_of_a_model_is_checked(spark):
-    with pytest.raises(ValueError, match="contests"):
-        fit_language_model(labelled(spark, SYLLABLES), most_contests=5)
+def test_many_unlisted_labels_are_clustered_into_families(spark):
+    def text(label, seed):
+        """Each five made-up languages share most of their syllables."""
+        shared, own = random.Random(f"family {label // 5}"), random.Random(f"language {label}")
+        syllables = ["".join(source.choices(ascii_lowercase, k=3)) for source in [shared] * 6 + [own] * 3]
+        return " ".join(random.Random(seed).choices(syllables, k=40))
+
+    rows = [(seed, text(label, seed), f"x{label:03}") for label in range(150) for seed in range(4)]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sum(contest.weights.shape[1] for contest in [model.families, *model.languages]) < 800
+    assert all(len(family.classes) % 5 == 0 for family in model.languages)
+    found = model.predict(pa.array([text(label, 99) for label in range(150)])).field("lang_pred").to_pylist()
+    assert sum(name == f"x{label:03}" for label, name in enumerate(found)) >= 147
+
+
+def test_a_tournament_equals_a_count_of_wins_and_ties_go_to_the_first_class():
+    weights = np.random.default_rng(0).standard_normal((200, 10))
+    for margins, winner in zip(weights, Tournament(list("abcde"), weights).winners(np.eye(200))[0]):
+        results = [[] for _ in range(5)]
+        for (first, second), margin in zip(combinations(range(5), 2), margins):
+            results[first].append(margin)
+            results[second].append(-margin)
+        assert winner == max(range(5), key=lambda one: (sum(margin > 0 for margin in results[one]), min(results[one])))
+    assert Tournament(list("abcde"), weights).winners(np.zeros((1, 200)))[0] == [0]
