@@ -6,44 +6,60 @@ turns and results in tool turns, any number per turn and in any order::
     <tool_call>{"id": "b", "name": "convert", "arguments": {...}, "depends_on": ["a"]}</tool_call>
     <tool_result>{"id": "b", "content": ...}</tool_result>
 
-Canonical JSON has no white space, sorted keys at every depth and no trailing zeros in decimals, so
-that equal conversations are equal texts.
+Further keys of a call or result are kept under ``other``. Canonical JSON has no white space, sorted keys
+at every depth, and numbers of up to 38 digits without exponent or trailing zeros, so that equal
+conversations are equal texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import case, let, literal
+from shelfsift.functions.sql import case, is_in, let, literal
+from shelfsift.functions.text import extract_all, matches
 from shelfsift.llm.json_schema import Schema, conforms
 from shelfsift.operators.rows import aggregate, look_up, union_all, with_sql
 from shelfsift.session import materialize
 
-# A tag without its end runs to the end of the turn.
-_CALL, _RESULT = (literal(rf"(?s)<{tag}>(.*?)(?:</{tag}>|\z)") for tag in ("tool_call", "tool_result"))
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# An end tag within a whole JSON string is text. A tag without its end runs to the end of the turn.
+_CALL, _RESULT = (
+    literal(rf'(?s)<{tag}>((?:{_JSON_STRING}(?=\s*[,:\]}}])|[^"<\\]++|\\[^<]|(?!</{tag}>).)*+)(?:</{tag}>|\z)')
+    for tag in ("tool_call", "tool_result")
+)
 
 # The order of a conversation's messages. Text has level -1, and a call comes before any result of its level.
 MESSAGE_ORDER = ("turn", "level", "is_result", "position", "message")
 
 _TURNS_PER_STRETCH = 4096
 
+# What a call and a result are matched by. One without an id has a stand-in that fits no other.
+_EVENT = (
+    "conv_id",
+    "id",
+    "if(id IS NULL, xxhash64(turn, position, body, is_call), 0) AS stand_in",
+    "is_call",
+    f"turn div {_TURNS_PER_STRETCH} AS stretch",
+    "struct(turn, NOT is_call AS is_result, position, xxhash64(body) AS body) AS moment",
+)
+
 
 def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per text, call and result: ``conv_id``, the :data:`MESSAGE_ORDER` and its ``problems``.
 
     ``message`` is canonical JSON, and ``tools`` has the JSON Schema of each tool's arguments. A call's
     ``level`` is the length of its longest chain of dependencies within its turn. A result moves to its
-    call's turn and level, so the order is topological. If an id is used again in a conversation, its
-    n-th result answers its n-th call.
+    call's turn and level, so the order is topological. A result answers the latest call with its id
+    that is still open, in its own turn or an earlier one. So a retry gets the answer that follows it.
 
     Nothing is dropped for being wrong. The problems are 'malformed' (no JSON object with an id and, for
     a call, a name), 'unknown_tool', 'invalid_arguments', 'circular_dependency', 'unknown_dependency'
     (no such call up to this turn), 'no_result', 'no_call', 'no_role' and 'no_turn'. Turns without a
     number come first, a null text is empty, repeated rows count once, and rows without ``conv_id`` are
-    a conversation of their own.
+    a conversation of their own. Other columns are not read, and an empty table gives an empty one.
     """
     turns = turns.selectExpr(
         "conv_id",
@@ -51,7 +67,9 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         "CAST(role AS string) AS role",
         "coalesce(CAST(text AS string), '') AS text",
     )
-    calls, results = materialize(_calls(turns, tools), "calls"), _results(turns)
+    events = _with_link(union_all([_calls(turns, tools), _results(turns)]))
+    calls = events.where("is_call").select("link", "needs", "call")
+    results = events.where("NOT is_call").select("link", "result")
     linked = _with_unknown_dependencies(calls).join(results.hint("shuffle_hash"), "link", "full")
 
     call_problems = """array_compact(array(
@@ -60,7 +78,8 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
         if(lacks_dependency, 'unknown_dependency', NULL),
         if(result IS NULL, 'no_result', NULL)))"""
     result_message = """to_json(named_struct(
-        'content', parse_json(result.content), 'name', call.name, 'role', 'tool', 'tool_call_id', result.id))"""
+        'content', parse_json(result.content), 'name', call.name, 'other', parse_json(result.other),
+        'role', 'tool', 'tool_call_id', result.id))"""
     result_problems = "array_compact(array(result.problem, if(call IS NULL, 'no_call', NULL)))"
     both = f"""filter(array(
         named_struct('is_result', false, 'message', call.message, 'problems', {call_problems}),
@@ -77,20 +96,21 @@ def link_tool_calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     return with_sql(messages, problems="if(turn IS NULL, array_append(problems, 'no_turn'), problems)")
 
 
-def conversation_records(messages: DataFrame, most_turns: int = 512, most_messages: int = 2048) -> DataFrame:
+def conversation_records(messages: DataFrame, split_above: int | None = None) -> DataFrame:
     """The messages of :func:`link_tool_calls` in order, as one JSON ``record`` per conversation.
 
-    Also returns ``n_messages``, ``n_calls`` and the distinct ``problems``. So that no record grows without
-    bound, a conversation starts a new ``section`` every ``most_turns`` turn numbers, and a section a
-    new ``part`` every ``most_messages`` messages. Both count from 0. The texts are shuffled once.
+    Also returns ``n_messages``, ``n_calls`` and the distinct ``problems``. The texts are shuffled once.
+
+    A record is built in one task. Where conversations may be endless, keep the message rows, or name a
+    number of messages to ``split_above``. A longer conversation then has a record for each ``section``,
+    which begins with the first user's turn in every so many turn numbers, and so never within an
+    exchange. Otherwise ``section`` is 0.
     """
-    sections = with_sql(messages, section=f"greatest(turn, 0) div {most_turns}").repartition("conv_id", "section")
-    place = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*MESSAGE_ORDER))
-    parts = sections.distinct().withColumn("part", F.floor((place - 1) / most_messages))
+    sections = with_sql(messages, section="0L") if split_above is None else _in_sections(messages, split_above)
     in_order = f"sort_array(collect_list(struct({', '.join(MESSAGE_ORDER)}))).message"
     return aggregate(
-        parts,
-        ["conv_id", "section", "part"],
+        sections.repartition("conv_id", "section").distinct(),
+        ["conv_id", "section"],
         n_messages="count(*)",
         n_calls="count_if(level >= 0 AND NOT is_result)",
         problems="sort_array(array_distinct(flatten(collect_set(problems))))",
@@ -98,6 +118,21 @@ def conversation_records(messages: DataFrame, most_turns: int = 512, most_messag
     )
 
 
+def _in_sections(messages: DataFrame, split_above: int) -> DataFrame:
+    messages = materialize(with_sql(messages, span=f"greatest(turn, 0) div {split_above}"), "messages")
+    is_question = """level = -1 AND endswith(message, '"role":"user"}')"""
+    spans = aggregate(messages, ["conv_id", "span"], size="count(*)", opening=f"min(if({is_question}, turn, NULL))")
+    earlier = "PARTITION BY conv_id ORDER BY span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    spans = with_sql(
+        spans,
+        size="sum(size) OVER (PARTITION BY conv_id)",
+        continued=f"max(if(opening IS NULL, NULL, span)) OVER ({earlier})",
+    )
+    placed = look_up(messages, spans.where(f"size > {split_above}").drop("size"), ["conv_id", "span"])
+    section = "if(turn >= opening, span, coalesce(continued, 0))"
+    return with_sql(placed, section=section).drop("span", "opening", "continued")
+
+
 def _texts(turns: DataFrame) -> DataFrame:
     """What each turn says outside its calls and results. A turn that holds only those has no row."""
     without_tags = case(
@@ -129,23 +164,45 @@ def _field(value: str, name: str, data_type: str = "string") -> str:
     return f"try_variant_get({value}, '$.{name}', '{data_type}')"
 
 
-def _with_link(rows: DataFrame) -> DataFrame:
-    """The rows with the ``link`` they are joined on. One without an id gets a link that fits no other.
+def _other_fields(value: str, *known: str) -> str:
+    """A JSON object without the known keys; null if it has no others."""
+    rest = f"map_filter(try_cast({value} AS map<string,variant>), (key, field) -> NOT {is_in('key', known)})"
+    return let("rest", rest, "if(size(rest) > 0, to_variant_object(rest), NULL)")
 
-    An endless conversation may use one id throughout, so its uses are numbered stretch by stretch.
+
+def _parsed(json: str) -> str:
+    """JSON text as a variant, or null. Exponents are written out, or such numbers would be read as doubles."""
+    exponent = r"[eE][-+]?[0-9]"
+    decimals = [f"try_cast(token AS decimal(38, {scale}))" for scale in (0, 18, 37)]
+    written_out = [(f"double({one}) = try_cast(token AS double)", f"to_json({one}::variant)") for one in decimals]
+    plain = f"if({matches('token', f'^-?[0-9][0-9.]*{exponent}')}, {case(written_out, 'token')}, token)"
+    tokens = extract_all(json, f"(?s){_JSON_STRING}|[-+.0-9eE]++|.", 0)
+    rewritten = f"array_join(transform({tokens}, token -> {plain}), '')"
+    return f"try_parse_json(if({matches(json, '[0-9]' + exponent)}, {rewritten}, {json}))"
+
+
+def _with_link(events: DataFrame) -> DataFrame:
+    """Calls and results, saved with the ``link`` that they are joined on.
+
+    They match like brackets. Among the events of an id that see the same number of open calls, each
+    result follows directly on its call.
     """
-    keyed = with_sql(
-        rows,
-        stand_in="if(id IS NULL, xxhash64(turn, position, body, is_call), 0)",
-        stretch=f"turn div {_TURNS_PER_STRETCH}",
-    )
-    keys = ["conv_id", "id", "stand_in", "stretch"]
-    earlier = aggregate(keyed, keys, uses="count(*)").selectExpr(
-        *keys, "sum(uses) OVER (PARTITION BY conv_id, id, stand_in ORDER BY stretch) - uses AS earlier_uses"
+    same_id = ["conv_id", "id", "stand_in"]
+    nested = _with_running_sum(materialize(events, "events"), same_id, "if(is_call, 1, -1)", "depth")
+    nested = materialize(with_sql(nested, depth="depth - int(is_call)"), "events")
+    numbered = _with_running_sum(nested, [*same_id, "depth"], "int(is_call)", "nth")
+    return materialize(with_sql(numbered, link="struct(conv_id, id, stand_in, depth, nth)"), "events")
+
+
+def _with_running_sum(events: DataFrame, keys: Sequence[str], term: str, name: str) -> DataFrame:
+    """An endless conversation may use one id throughout, so its sum runs stretch by stretch."""
+    group, stretch = ", ".join(keys), [*keys, "stretch"]
+    earlier = aggregate(events, stretch, total=f"sum({term})").selectExpr(
+        *stretch, f"sum(total) OVER (PARTITION BY {group} ORDER BY stretch) - total AS earlier"
     )
-    placed = look_up(keyed, earlier.where("earlier_uses > 0"), keys)
-    within = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY turn, position, body)"
-    return with_sql(placed, link=f"struct(conv_id, id, stand_in, coalesce(earlier_uses, 0) + {within} AS nth)")
+    within = f"sum({term}) OVER (PARTITION BY {group}, stretch ORDER BY moment ROWS UNBOUNDED PRECEDING)"
+    placed = look_up(events, earlier.where("earlier != 0"), stretch)
+    return with_sql(placed, **{name: f"coalesce(earlier, 0) + {within}"}).drop("earlier")
 
 
 def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -158,11 +215,16 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     calls = calls.selectExpr(
         "conv_id", "turn", "position", "one.graph.*", "one.levels AS level", "one.bodies AS body", "true AS is_call"
     )
-    calls = with_sql(_with_link(calls), json="try_parse_json(body)")
+    calls = with_sql(calls, json=_parsed("body"))
     calls = with_sql(calls, name=_field("json", "name"), given=_field("json", "arguments", "variant"))
     # Many logs hold the arguments as JSON inside a string.
-    unwrapped = "if(schema_of_variant(given) = 'STRING', try_parse_json(CAST(given AS string)), NULL)"
-    calls = with_sql(calls, arguments=f"coalesce({unwrapped}, given, parse_json('{{}}'))")
+    unwrapped = f"if(schema_of_variant(given) = 'STRING', {_parsed('CAST(given AS string)')}, NULL)"
+    calls = with_sql(
+        calls,
+        arguments=f"coalesce({unwrapped}, given, parse_json('{{}}'))",
+        depends_on="nullif(needs, array())",
+        other=_other_fields("json", "arguments", "depends_on", "id", "name"),
+    )
 
     checks = [
         (f"name = {literal(name)}", f"if({conforms('arguments', schema)}, NULL, 'invalid_arguments')")
@@ -171,9 +233,9 @@ def _calls(turns: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     problem = case([("id IS NULL OR name IS NULL", "'malformed'"), *checks], "'unknown_tool'")
     message = """if(id IS NULL OR name IS NULL,
         to_json(named_struct('content', body, 'role', 'assistant')),
-        to_json(named_struct('role', 'assistant', 'tool_call', struct(arguments, id, name))))"""
+        to_json(named_struct('role', 'assistant', 'tool_call', struct(arguments, depends_on, id, name, other))))"""
     return calls.selectExpr(
-        "link", "needs", f"struct(turn, level, position, name, {message} AS message, {problem} AS problem) AS call"
+        *_EVENT, "needs", f"struct(turn, level, position, name, {message} AS message, {problem} AS problem) AS call"
     )
 
 
@@ -198,7 +260,8 @@ def _levels(graph: str) -> str:
 
 def _with_unknown_dependencies(calls: DataFrame) -> DataFrame:
     """The calls with ``lacks_dependency``, true if one needs an id that no call up to its turn has."""
-    made = calls.where("link.nth = 1").selectExpr("struct(link.conv_id, link.id) AS needed", "call.turn AS made_at")
+    firsts = aggregate(calls.select("link.conv_id", "link.id", "call.turn"), ["conv_id", "id"], at="min(struct(turn))")
+    made = firsts.selectExpr("struct(conv_id, id) AS needed", "at.turn AS made_at")
     needs = calls.selectExpr("link", "call.turn", "explode(needs) AS id")
     met = with_sql(needs, needed="struct(link.conv_id, id)").join(with_sql(made, is_made="true"), "needed", "left")
     lacking = met.where("is_made IS NULL OR made_at > turn").selectExpr("link", "true AS lacks_dependency")
@@ -209,9 +272,11 @@ def _results(turns: DataFrame) -> DataFrame:
     results = _tagged(turns, "tool", _RESULT).selectExpr(
         "conv_id", "turn", "posexplode(bodies) AS (position, body)", "false AS is_call"
     )
-    results = _with_link(with_sql(results, id=_field("try_parse_json(body)", "id")))
-    content = f"if(id IS NULL, CAST(body AS variant), {_field('try_parse_json(body)', 'content', 'variant')})"
-    problem = "if(id IS NULL, 'malformed', NULL)"
-    return results.selectExpr(
-        "link", f"struct(turn, position, id, to_json({content}) AS content, {problem} AS problem) AS result"
+    results = with_sql(with_sql(results, json=_parsed("body")), id=_field("json", "id"))
+    results = with_sql(
+        results,
+        content=f"to_json(if(id IS NULL, CAST(body AS variant), {_field('json', 'content', 'variant')}))",
+        other=f"if(id IS NULL, NULL, to_json({_other_fields('json', 'content', 'id')}))",
+        problem="if(id IS NULL, 'malformed', NULL)",
     )
+    return results.selectExpr(*_EVENT, "struct(turn, position, id, content, other, problem) AS result")

@@ -1,6 +1,8 @@
 """All chat turns and tools here are made up for the tests."""
 
 import json
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -46,12 +48,39 @@ def test_calls_are_linked_and_ordered_by_their_dependencies(spark):
     assert "ShuffledHashJoin" in plan_of(records) and "Python" not in plan_of(records)
 
 
-def test_an_id_used_throughout_a_long_conversation_is_answered_in_order(spark):
-    turns = range(0, 30_000, 30)
-    rows = [(1, turn, "assistant", call("a")) for turn in turns]
-    rows += [(1, turn + 5000, "tool", result("a", turn)) for turn in turns]
-    results = linked(spark, rows).where("is_result").collect()
-    assert sorted((row.turn, json.loads(row.message)["content"]) for row in results) == [(n, n) for n in turns]
+def test_random_logs_equal_a_plain_linker(spark):
+    chance, rows, expected = random.Random(2), [], set()
+    for conversation in range(6):
+        open_calls = defaultdict(list)
+        for turn in sorted(chance.sample(range(30_000), 300)):
+            ids = chance.choices("ab", k=chance.randint(1, 3))
+            events = [(call_id, f"{conversation}.{turn}.{place}") for place, call_id in enumerate(ids)]
+            if chance.random() < 0.5:
+                rows.append((conversation, turn, "assistant", "".join(call(one, name=mark) for one, mark in events)))
+                for call_id, mark in events:
+                    open_calls[call_id].append((turn, mark))
+            else:
+                rows.append((conversation, turn, "tool", "".join(result(*event) for event in events)))
+                expected |= {(*(open_calls[one] or [(turn, None)]).pop(), mark) for one, mark in events}
+    results = [(row.turn, json.loads(row.message)) for row in linked(spark, rows).where("is_result").collect()]
+    assert Counter((turn, one.get("name"), one["content"]) for turn, one in results) == Counter(expected)
+
+
+def test_valid_results_stay_whole_and_equal_numbers_are_written_alike(spark):
+    bodies = [
+        '{"id":"a","content":null,"is_error":true,"error":"timeout"}',
+        '{"id":"b","content":"a \\"tag\\": </tool_result>, <tool_result>"}',
+        '{"id":"cut off',
+        '{"id":"c","content":[100, 1e2, 1.0E+2, 0.00001, 1e-05, 1e30, -25e-31, "1e2", true]}',
+    ]
+    calls = call("a") + call("b") + '<tool_call>{"id":"c","name":"any","retries":2e0}</tool_call>'
+    rows = [(1, 0, "assistant", calls), (1, 1, "tool", "".join(f"<tool_result>{one}</tool_result>" for one in bodies))]
+    (row,) = conversation_records(linked(spark, rows)).collect()
+    *_, retried, failed, tagged, numbers, cut = json.loads(row.record, parse_int=str, parse_float=str)["messages"]
+    assert retried["tool_call"]["other"] == {"retries": "2"}
+    assert (failed["content"], failed["other"]) == (None, {"error": "timeout", "is_error": True})
+    assert (tagged["content"], cut["content"]) == ('a "tag": </tool_result>, <tool_result>', bodies[2])
+    assert numbers["content"] == ["100"] * 3 + ["0.00001"] * 2 + [f"1{'0' * 30}", f"-0.{'0' * 29}25", "1e2", True]
 
 
 def test_equal_conversations_give_equal_json(spark):
@@ -96,15 +125,15 @@ def test_odd_rows_and_long_conversations(spark):
     long = "word " * 500_000
     rows = [(None, None, None, None), (None, 1, "assistant", call("a")), (None, 2, "tool", result("a"))]
     rows += [(1, turn, "user", text) for turn, text in [(0, call("quoted")), (0, long), (1, ""), (2, "x"), (9, "y")]]
-    records = conversation_records(linked(spark, rows), most_turns=5, most_messages=3)
-    found = records.orderBy("conv_id", "section", "part").collect()
-    assert [tuple(row)[:6] for row in found] == [
-        (None, 0, 0, 3, 1, ["no_role", "no_turn"]),
-        (1, 0, 0, 3, 0, []),
-        (1, 0, 1, 1, 0, []),
-        (1, 1, 0, 1, 0, []),
-    ]
-    assert [one["content"] for one in json.loads(found[1].record)["messages"]] == [call("quoted"), long, ""]
+    rows += [(2, 511, "user", "Why?"), (2, 512, "assistant", "So."), (2, 9000, "user", "Thanks.")]
+    exchange = [("user", "Add."), ("assistant", call("a")), ("tool", result("a")), ("assistant", "Done.")]
+    rows += [(3, 3 * number, *turn) for number, turn in enumerate(exchange * 3)]
+    messages = linked(spark, rows)
+    whole, split = (conversation_records(messages, n).orderBy("conv_id", "section").collect() for n in (None, 5))
+    short = [(None, 0, 3, 1, ["no_role", "no_turn"]), (1, 0, 5, 0, []), (2, 0, 3, 0, [])]
+    assert [tuple(row)[:5] for row in whole] == [*short, (3, 0, 12, 3, [])]
+    assert [tuple(row)[:5] for row in split] == [*short, *((3, section, 4, 1, []) for section in (0, 2, 4))]
+    assert [one["content"] for one in json.loads(whole[1].record)["messages"]] == [call("quoted"), long, "", "x", "y"]
     assert conversation_records(linked(spark, [])).collect() == []
 
 
