@@ -88,26 +88,30 @@ def nearest_neighbours(
     helping, all queries are answered exactly, at a cost of queries times rows. So is, in any case, a
     query whose best candidates are too alike for half precision to rank.
 
-    Vectors that are null, zero or have a null or non-finite component take no part, nor do those
-    whose length is not the most common one, nor rows without an id. Of rows that share an id, that
-    with the lowest hash counts. A query with fewer than ``k`` candidates gets them all.
+    Vectors that are null, zero or have a null or non-finite component take no part, nor do rows
+    without an id. Of rows that share an id, that with the lowest hash counts. A query meets the vectors
+    of its own length, and gets them all if they are fewer than ``k``. Other columns are not read, and
+    either table being empty gives an empty result.
     """
     vectors, queries = (
         materialize(ids_and_vectors(rows, id_column, vector_column).where(IS_USABLE), "vectors")
         for rows in (embeddings, queries)
     )
-    dimension = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
-    vectors, queries = (rows.where(F.size("vector") == dimension) for rows in (vectors, queries))
-    graph = build_graph(vectors, degree=degree)
-    beam, recall_before = max(beam, 2 * (k + 1)), -1.0
-    while True:
-        found = search_graph(graph, vectors, queries, k=k, beam=beam)
-        recall = measured_recall(found, vectors, queries, k=k, probes=probes)
-        if recall >= least_recall:
-            return found
-        if recall <= recall_before:
-            return exact_neighbours(vectors, queries, k=k)
-        beam, recall_before = 2 * beam, recall
+
+    def answered(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+        graph = build_graph(vectors, degree=degree)
+        width, recall_before = max(beam, 2 * (k + 1)), -1.0
+        while True:
+            found = search_graph(graph, vectors, queries, k=k, beam=width)
+            recall = measured_recall(found, vectors, queries, k=k, probes=probes)
+            if recall >= least_recall:
+                return found
+            if recall <= recall_before:
+                return exact_neighbours(vectors, queries, k=k)
+            width, recall_before = 2 * width, recall
+
+    lengths = [length for (length,) in queries.select(F.size("vector")).distinct().collect()] or [0]
+    return union_all(answered(*(rows.where(F.size("vector") == n) for rows in (vectors, queries))) for n in lengths)
 
 
 @stepwise

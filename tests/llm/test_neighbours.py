@@ -105,6 +105,13 @@ def test_no_vector_or_only_one(spark, copies, expected):
     assert tuples(nearest_neighbours(embeddings, embeddings)) == expected
 
 
+def test_each_query_meets_the_vectors_of_its_own_length(spark):
+    rows = [(1, [1.0]), (2, [2.0]), (3, [3.0]), (4, [1.0, 1.0]), (5, [2.0, 3.0])]
+    embeddings = spark.createDataFrame(rows, SCHEMA)
+    found = nearest_neighbours(embeddings, embeddings.where("vec_id IN (1, 4)"))
+    assert tuples(found) == [(1, 1, 3, 3.0), (1, 2, 2, 2.0), (4, 1, 5, 5.0)]
+
+
 def test_measured_recall_notices_a_miss(spark):
     vectors = spark.createDataFrame([(n, [float(n)]) for n in range(1, 6)], "vec_id long, vector array<double>")
     found = spark.createDataFrame([(1, 5), (1, 2)], "query_id long, vec_id long")
