@@ -69,6 +69,7 @@ def near_duplicate_vectors(
 
     A null label, and a vector that is null, zero or has a null or non-finite component, link with
     nothing. Rows without an id are left out. Of rows that share an id, that with the lowest hash counts.
+    Other columns are not read, and an empty table gives an empty one.
     """
     if not 0 < threshold < 1 or not 0 < miss_chance < 1 or cell_rows < 1:
         raise ValueError("The threshold and the chance must lie between 0 and 1, and cells must hold a row")

@@ -52,7 +52,8 @@ _PROBE = "So Été\nyes It's  größer,\n\n no... 12.5 é   x　 à: 語 Σ? '
 def encode(documents: DataFrame, tokenizer: BpeTokenizer, text_column: str = "text") -> DataFrame:
     """The rows with ``ids``, the tokens of the whole text. No special token is added.
 
-    A null or empty text has no ids. Repeated rows give repeated results.
+    A null or empty text has no ids. Repeated rows give repeated results, and an empty table an empty
+    one. A column named ``ids`` is replaced.
     """
     ids = computed_in_chunks(text_of(text_column), tokenizer.encode, "array<int>", INDEX_BYTES)
     return documents.withColumn("ids", ids)
@@ -61,7 +62,8 @@ def encode(documents: DataFrame, tokenizer: BpeTokenizer, text_column: str = "te
 def decode(rows: DataFrame, tokenizer: BpeTokenizer, ids_column: str = "ids") -> DataFrame:
     """The rows with ``decoded``, the text of their ids, special tokens included.
 
-    Null and unknown ids are skipped, and a null array gives an empty text.
+    Null and unknown ids are skipped, and a null array gives an empty text. An empty table gives an empty
+    one, and a column named ``decoded`` is replaced.
     """
     ids = named(ids_column).try_cast("array<int>")
     return rows.withColumn("decoded", computed_in_chunks(ids, tokenizer.decode, "string", _DECODED_IDS))

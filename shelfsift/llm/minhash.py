@@ -76,6 +76,7 @@ def near_duplicate_groups(
 
     A text that is null or has no word has an empty set and is linked with nothing. Rows without an
     id are left out. Of rows that share an id, the one whose text has the lowest hash counts.
+    Other columns are not read, and an empty table gives an empty one.
     """
     if shingle_words < 1 or not 0 < percent <= 100 or not 0 < coordinates <= _COORDINATE_MASK + 1:
         raise ValueError("Expected at least one word, 1 to 100 percent and 1 to 1024 coordinates")

@@ -72,6 +72,7 @@ def pack_documents(
     takes its documents in id order, so it packs them alike if it has to run again.
 
     A null or empty text is just ``end_id``. Rows with a null or repeated id are packed like any other.
+    Other columns are not read, and an empty table gives an empty one.
     """
     if capacity < 1 or slack < 0:
         raise ValueError("The capacity must be positive and the slack not negative")

@@ -63,7 +63,8 @@ def remove_repeated_passages(
     """The rows with what :func:`repeated_passages` finds cut from their texts, and with ``n_removed``.
 
     A text without such a passage stays exactly as it is, null included. Rows without an id are left
-    out, and of rows that share an id only the one whose text has the lowest hash stays.
+    out, and of rows that share an id only the one whose text has the lowest hash stays. A column
+    named ``n_removed`` is replaced, and an empty table gives an empty one.
     """
     cuts = repeated_passages(documents, id_column=id_column, text_column=text_column, **options)
     rows = one_per_id(documents, id_column, F.xxhash64(text_of(text_column))).drop("n_removed")

@@ -105,7 +105,8 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key_column: str = "doc_id")
     Slots follow a hash of the key, so a shard reads in shuffled order. They are counted within slices
     of that order and then offset, so that no task sorts a whole shard.
 
-    Rows with equal keys, null included, share a shard and take consecutive slots.
+    Rows with equal keys, null included, share a shard and take consecutive slots, in the order of a
+    hash of their contents. Columns of the four names are replaced, and an empty table gives an empty one.
     """
     others = rows.drop("region", "rack", "shard", "slot").columns
     key = named(key_column)
@@ -123,7 +124,8 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key_column: str = "doc_id")
     )
     # The offsets have one row per shard and slice, however many rows there are.
     sliced = placed.join(F.broadcast(offsets), ["shard", "slice"])
-    within = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("draw", "key"))
+    contents = F.xxhash64(F.col("row").cast("string"))
+    within = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("draw", "key", contents))
     return sliced.select("row.*", "region", "rack", "shard", (F.col("first_slot") + within - 1).alias("slot"))
 
 

@@ -1,8 +1,11 @@
 import random
+from collections import Counter
+
+import pytest
 
 from corpus_pipeline import STAGES, keep_known_languages, run
 from shelfsift.session import materialize
-from tests.llm.corpora import edited, table, with_clashing_columns
+from tests.llm.corpora import edited, random_words, table, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,6 +49,26 @@ def test_a_corpus_without_labels_keeps_all_texts_that_have_a_letter(spark, corpu
     assert [row.text for row in keep_known_languages(spark, docs, corpus).collect()] == ["word"]
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("minhash_near_dedup", [1, 2, 3, 4]),
+        ("substring_dedup", [1, 2, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_as_it_says(spark, corpus, stage, kept):
+    long = " ".join(random_words(1, 100_000))
+    texts = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, long)]
+    docs = with_clashing_columns(spark.createDataFrame([(*row, "en", None, None) for row in texts], SCHEMA))
+    rows = dict(STAGES)[stage](spark, docs, corpus).collect()
+    if stage == "packing":
+        assert Counter(row.doc_id for row in rows if row.start == 0) == Counter(kept)
+    else:
+        assert Counter((row.doc_id, row.text) for row in rows) == Counter((one, dict(texts)[one]) for one in kept)
+
+
 def test_an_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert run(spark, str(tmp_path)).collect() == []

@@ -1,7 +1,10 @@
+import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfsift.llm.queries import document_shards
@@ -72,3 +75,30 @@ def test_odd_rows_are_written_whole(spark, tmp_path):
 def test_a_senseless_tree_is_refused(shards):
     with pytest.raises(ValueError):
         ShardTree(shards)
+
+
+def test_places_equal_a_plain_descent_of_the_tree(spark):
+    def hashed(*values):
+        parts = (value.encode() if isinstance(value, str) else value.to_bytes(8, "little") for value in values)
+        return reduce(lambda seed, part: xxhash.xxh64_intdigest(part, seed), parts, 42)
+
+    def descend(key, shards, depth=1):
+        subtrees = defaultdict(list)
+        for shard in shards:
+            subtrees[(f"{shard.region}@{shard.generation}", shard.rack, str(shard.number))[:depth]].append(shard)
+
+        def draw(path):
+            uniform = ((hashed(hashed(*path), hashed(str(key))) >> 11) + 1) / 2**53
+            return math.log(uniform) / sum(shard.weight for shard in subtrees[path])
+
+        chosen = subtrees[max(subtrees, key=draw)]
+        return chosen[0].number if depth == 3 else descend(key, chosen, depth + 1)
+
+    tree = TREE.reweighted({0: 3, 7: 0.5}).grown("region-0", "rack-1", count=2)
+    placed = assign_shards(spark.range(500), tree, "id").collect()
+    assert {row.id: row.shard for row in placed} == {key: descend(key, tree.shards) for key in range(500)}
+
+
+def test_rows_that_share_an_id_get_the_same_slots_in_any_order(spark):
+    one, other = (assign_shards(documents(spark, texts, [1] * 4), TREE).collect() for texts in ("abcd", "dcba"))
+    assert sorted(one) == sorted(other)
