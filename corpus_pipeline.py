@@ -25,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or are in no language that can be told.
 
     The model learns from the rows that have a ``lang``; the others are judged like them. Without any
-    such row there is nothing to judge by, and every text that has a letter stays.
+    such row there is nothing to judge by, and every text that has a letter stays. Repeated rows and
+    rows without an id are judged like any other.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -58,7 +59,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and place its pieces in sequences of 2,048 tokens. A null text is empty."""
+    """Tokenise every row and place its pieces in sequences of 2,048 tokens. A null text is empty.
+
+    Repeated rows and rows without an id are packed like any other.
+    """
     pieces = pack_documents(docs, word_tokenizer(), end_id=END_OF_DOCUMENT, capacity=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
