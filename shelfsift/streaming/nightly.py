@@ -167,3 +167,4 @@ class NightlyRefresh:
             table.prepare(self.current()).publish()
         for feed in feeds:
             feed.mark_applied()
+            feed.compact()
