@@ -96,9 +96,10 @@ def _meeting(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
 def movable(rows: DataFrame) -> DataFrame:
     """The same rows, marked as the side to shuffle when they meet the product table.
 
-    Rows that come out of another join by URL have partitions of their own, which Spark might prefer to keep.
+    Rows that come out of another join by URL have partitions of their own, which Spark keeps if they are more
+    than the table's buckets. A computed URL makes it forget them.
     """
-    return rows.repartition("url")
+    return with_sql(rows, url="url || ''")
 
 
 def extended(rows: DataFrame, others: DataFrame) -> DataFrame:
