@@ -104,9 +104,9 @@ def _full_pass(
 
     def count(batches: Batches) -> Batches:
         for rows in text_chunks(batches, _CHUNK_BYTES):
-            yield from packed_counts(_Chunk(rows, most_words).new_counts(*filters.value, n_buckets))
+            yield from packed_counts(_Chunk(rows, most_words).new_counts(*_filters(shared), n_buckets))
 
-    with _in_all_tasks(texts, proposed, earlier) as filters:
+    with _in_all_tasks(texts, proposed, earlier) as shared:
         totals = frequent_items(_for_tasks(texts).mapInArrow(count, BLOCK_SCHEMA), least_count)
         n_words = "regexp_count(item, '[^ ]+') AS n_words"
         return materialize(totals.selectExpr("group AS lang", "item AS phrase", n_words, "count"), "phrases")
@@ -119,21 +119,26 @@ def _around_failures(texts: DataFrame, proposed: BloomFilter, earlier: BloomFilt
     """
 
     def cut(batches: Batches) -> Batches:
-        return (_Chunk(rows, most_words).new_clauses(*filters.value) for rows in text_chunks(batches, _CHUNK_BYTES))
+        return (_Chunk(rows, most_words).new_clauses(*_filters(shared)) for rows in text_chunks(batches, _CHUNK_BYTES))
 
-    with _in_all_tasks(texts, proposed, earlier) as filters:
+    with _in_all_tasks(texts, proposed, earlier) as shared:
         return materialize(_for_tasks(texts).mapInArrow(cut, "lang string, text string"), "clauses")
 
 
 @contextmanager
 def _in_all_tasks(texts: DataFrame, *filters: BloomFilter | None) -> Iterator[Broadcast]:
-    shared = texts.sparkSession.sparkContext.broadcast(filters)
+    """Only the bits are broadcast, since the class could not be unpickled where this library is not installed."""
+    shared = texts.sparkSession.sparkContext.broadcast([None if one is None else one.slots for one in filters])
     try:
         yield shared
     finally:
         shared.destroy()
 
 
+def _filters(shared: Broadcast) -> list[BloomFilter | None]:
+    return [None if slots is None else BloomFilter(slots) for slots in shared.value]
+
+
 def _fingerprint_counts(texts: DataFrame, most_words: int) -> DataFrame:
     """The ``fingerprint`` of every phrase of the texts, with its ``count`` in one chunk of them."""
 

@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from collections import Counter
@@ -82,6 +83,11 @@ def test_the_filter_forgets_nothing_and_seldom_errs(spark):
     assert held.slots.nbytes == 1 << 16 and answers[:20_000].all() and answers[20_000:].mean() < 0.01
 
 
+def test_executors_need_no_library_to_receive_the_filters(spark):
+    with phrases._in_all_tasks(spark.range(1), BloomFilter.empty(1), None) as shared:
+        assert b"shelfsift" not in pickle.dumps(shared.value)
+
+
 def test_the_corpus_equals_its_sql(spark, corpus):
     expected = by_sql(corpus, sql_statement("phrase_collocations"))
     assert len(expected) > 100 and tuples(phrase_collocations(spark, corpus)) == expected
