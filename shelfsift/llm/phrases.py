@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfsift.llm.batches import Batches, binary_column, binary_parts, list_column, owners, text_chunks
 from shelfsift.llm.bloom import BloomFilter
-from shelfsift.llm.frames import named, shuffle_partitions, stepwise, text_of
+from shelfsift.llm.frames import named, session_settings, shuffle_partitions, stepwise, text_of
 from shelfsift.llm.languages import UNDETERMINED
 from shelfsift.llm.tallies import BLOCK_SCHEMA, frequent_items, item_counts, packed_counts
 from shelfsift.llm.words import Words, combined
@@ -43,6 +43,9 @@ _FOLDING = bytes.maketrans((ascii_uppercase + _BREAKS).encode(), (ascii_lowercas
 
 _CHUNK_BYTES = 2 << 20
 
+# Beside the filters, a task has no room for several copies of a large batch of texts.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # So much text has about as many candidates as one task can add up at once.
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 
@@ -130,7 +133,8 @@ def _in_all_tasks(texts: DataFrame, *filters: BloomFilter | None) -> Iterator[Br
     """Only the bits are broadcast, since the class could not be unpickled where this library is not installed."""
     shared = texts.sparkSession.sparkContext.broadcast([None if one is None else one.slots for one in filters])
     try:
-        yield shared
+        with session_settings(texts.sparkSession, _SMALL_BATCHES):
+            yield shared
     finally:
         shared.destroy()
 
