@@ -38,7 +38,7 @@ from shelfsift.llm.batches import (
 )
 from shelfsift.llm.components import linked_groups
 from shelfsift.llm.frames import ids_and_texts, named, one_per_id, stepwise, text_of
-from shelfsift.llm.tiles import Pairs, compare_in_tiles, sides, tiled
+from shelfsift.llm.tiles import Pairs, compare_in_tiles, crowds_among, sides, tiled
 from shelfsift.llm.words import Words, sliding
 from shelfsift.operators.graph import relabelled
 from shelfsift.operators.rows import aggregate, look_up, with_sql
@@ -206,13 +206,18 @@ def _links_to_leaders(suspects: DataFrame, matches: int, shingle_words: int, per
 
 
 def _unsettled_lists(suspects: DataFrame, groups: DataFrame) -> DataFrame:
-    """The tiles of the lists whose members are not all in one group yet."""
+    """The tiles of the lists whose members are not all in one group yet. A crowd's lists are merged first."""
     labelled = suspects.selectExpr(
         "node", "node AS label", "n_shingles", "prefix", "transform(signature, key -> hash(key)) AS values"
     )
     labelled = materialize(relabelled(labelled, "label", groups), "labelled")
-    postings = labelled.selectExpr("*", "posexplode(prefix) AS (place, bucket)")
-    shares = aggregate(postings, ["bucket", "label"], weight=f"sum(n_shingles + {_DOCUMENT_SHINGLES})")
+    labelled = with_sql(labelled, group="label", weight=f"n_shingles + {_DOCUMENT_SHINGLES}")
+    crowds = crowds_among(with_sql(labelled, bucket="explode(prefix)"), _BLOCK_SHINGLES)
+    marked = look_up(labelled, crowds, ["label"])
+    in_lists = with_sql(marked, label="coalesce(crowd, label)")
+    in_crowds = with_sql(marked.where("crowd IS NOT NULL"), prefix="array(crowd)")
+    postings = in_lists.unionByName(in_crowds).selectExpr("*", "posexplode(prefix) AS (place, bucket)")
+    shares = aggregate(postings, ["bucket", "label"], weight="sum(weight)")
     lists = aggregate(
         shares,
         ["bucket"],
@@ -223,7 +228,7 @@ def _unsettled_lists(suspects: DataFrame, groups: DataFrame) -> DataFrame:
     rarer = f"transform(slice(prefix, 1, place), key -> CAST(key & {_COORDINATE_MASK} AS short))"
     members = with_sql(postings, rarer=rarer).drop("prefix", "place")
     tiles = tiled(look_up(members, lists.where("other_blocks > 0"), ["bucket"], "inner"))
-    return tiles.select("tile", "is_left", "is_right", "node", "label", "n_shingles", "values", "rarer")
+    return tiles.selectExpr("tile", "is_left", "is_right", "node", "group AS label", "n_shingles", "values", "rarer")
 
 
 def _colliding_pairs(matches: int, percent: int, rows: pa.RecordBatch, bounds: np.ndarray) -> Pairs:

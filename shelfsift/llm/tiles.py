@@ -15,12 +15,26 @@ from pyspark.sql import DataFrame
 
 from shelfsift.llm.batches import Batches, whole_groups
 from shelfsift.llm.frames import sorted_groups
-from shelfsift.operators.rows import with_sql
+from shelfsift.operators.rows import aggregate, look_up, with_sql
+from shelfsift.session import materialize
 
 # Row numbers of candidate pairs, a bounded number at a time.
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
+def crowds_among(members: DataFrame, block_weight: int) -> DataFrame:
+    """The ``crowd`` of each ``label`` that is in a ``bucket`` where over a block's ``weight`` has yet to meet.
+
+    Loosely alike members fill many buckets together, and would be tiled in each. A crowd is tiled once
+    instead, as a bucket of its own, and counts as one label in all others. It is named by the lowest hash
+    of a label in those buckets, on which nearly all of its members agree.
+    """
+    shares = aggregate(members, ["bucket", "label"], weight="sum(weight)")
+    buckets = aggregate(shares, ["bucket"], loose="sum(weight) - max(weight)", crowd="min(xxhash64(label))")
+    crowded = look_up(shares, buckets.where(f"loose > {block_weight}"), ["bucket"], "inner")
+    return materialize(aggregate(crowded, ["label"], crowd="min(crowd)"), "crowds")
+
+
 def tiled(members: DataFrame) -> DataFrame:
     """Each ``node`` of a ``bucket`` once for every ``tile`` that it takes part in.
 

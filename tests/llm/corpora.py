@@ -1,6 +1,8 @@
 """Small corpora and ways to look at results. All texts here are made up for the tests."""
 
 import random
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
@@ -54,6 +56,19 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def tile_rows(operator):
+    """A list that gets the number of rows in the tiles of each comparison that the operator's module makes."""
+    compare, counts = operator.compare_in_tiles, []
+
+    def counting(members, *arguments):
+        counts.append(members.count())
+        return compare(members, *arguments)
+
+    with patch.object(operator, "compare_in_tiles", counting):
+        yield counts
+
+
 def lowest_reachable(ids, links):
     """Each id's component, by passing the lowest id along the links until nothing changes."""
     lowest = {one: one for one in ids}

@@ -8,7 +8,7 @@ from shelfsift.llm import minhash
 from shelfsift.llm.components import linked_groups
 from shelfsift.llm.minhash import drop_near_duplicates, match_threshold, near_duplicate_groups
 from shelfsift.llm.queries import document_duplicates, sql_statement
-from tests.llm.corpora import ODD_TEXTS, by_sql, documents, edited, lowest_reachable, random_words, tuples
+from tests.llm.corpora import ODD_TEXTS, by_sql, documents, edited, lowest_reachable, random_words, tile_rows, tuples
 
 
 def brute_force(texts, size, percent):
@@ -54,6 +54,14 @@ def test_hard_cases_equal_brute_force(spark, monkeypatch, has_leaders):
     assert tuples(found) == brute_force(texts, 3, 85)
 
 
+def test_a_loose_crowd_is_tiled_once_and_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_BLOCK_SHINGLES", 40_000)
+    texts = [" ".join(edited(random_words(1, 200), seed, 4)) for seed in range(400)]
+    with tile_rows(minhash) as counts:
+        found = near_duplicate_groups(documents(spark, texts), shingle_words=3, percent=85)
+    assert tuples(found) == brute_force(texts, 3, 85) and counts[0] < 15 * len(texts)
+
+
 def test_dropping_keeps_whole_rows_and_reads_whole_texts(spark):
     start, long = random_words(5, 30_000), random_words(6, 100_000)
     texts = [" ".join(words) for words in (start + long, start + edited(long, 1, 50), start + long[::-1])]
