@@ -10,6 +10,7 @@ Full vectors travel only to the cells where their code found a partner.
 
 No hyperplane thins out a crowd of near copies. But vectors within half the threshold's angle of one
 leader are all linked with each other, so the links inside such a *ball* are counted, not searched for.
+The codes of a looser crowd meet once, in a cell of its own.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from shelfsift.llm.batches import (
 )
 from shelfsift.llm.components import joined_roots, linked_groups
 from shelfsift.llm.frames import named, stepwise
-from shelfsift.llm.tiles import Pairs, compare_in_tiles, sides, tiled
+from shelfsift.llm.tiles import Pairs, compare_in_tiles, crowds_among, sides, tiled
 from shelfsift.llm.vectors import FINGERPRINT, IS_USABLE, directions, hyperplane_cells, ids_and_vectors, matrix_of
 from shelfsift.operators.graph import relabelled
 from shelfsift.operators.rows import aggregate, look_up, with_sql
@@ -201,8 +202,13 @@ def _balls(codes: DataFrame, nodes: DataFrame, threshold: float, block_rows: int
 
 
 def _tiles(codes: DataFrame, balls: DataFrame, block_rows: int) -> DataFrame:
-    """The codes in tiles, with one ``label`` for all members of a ball. A bucket of just one ball has none."""
-    members = _in_buckets(codes.join(balls.select("node", "root"), "node", "left"))
+    """The codes in tiles, with one ``label`` for those that need not meet. A bucket of just one label has none."""
+    labelled = with_sql(codes.join(balls.select("node", "root"), "node", "left"), label="coalesce(root, node)")
+    crowds = crowds_among(with_sql(_in_buckets(labelled), weight="1"), block_rows)
+    marked = look_up(labelled, crowds, ["label"])
+    in_cells = with_sql(marked, root="coalesce(crowd, root)")
+    in_crowds = with_sql(marked.where("crowd IS NOT NULL"), cells="array(crowd)")
+    members = _in_buckets(in_cells.unionByName(in_crowds).drop("label", "crowd"))
     shares = aggregate(members, ["bucket", "root"], size="count(*)", in_ball="count(root)")
     crowded = aggregate(
         shares,

@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfsift.llm import binary_codes
 from shelfsift.llm.binary_codes import encoded, estimates, near_duplicate_vectors, random_rotation
 from shelfsift.llm.queries import embedding_duplicates, sql_statement
 from shelfsift.llm.tiles import compare_in_tiles
-from tests.llm.corpora import by_sql, lowest_reachable, tuples, with_clashing_columns
+from tests.llm.corpora import by_sql, lowest_reachable, tile_rows, tuples, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -81,3 +82,12 @@ def test_odd_rows(spark):
     rows += [(30, [1e300, 2e300], 1), (31, [1e-300, 2e-300], 1), (31, [1e-300, 2e-300], 1), (None, [1.0, 2.0], 1)]
     assert found_in(spark, rows) == [*alone, (30, 1, 30, True), (31, 1, 30, False)]
     assert found_in(spark, []) == []
+
+
+def test_a_loose_crowd_is_tiled_once_and_counts_every_link_once(spark):
+    generator = np.random.default_rng(1)
+    units = np.array([at_cosine(generator, np.ones(64), generator.uniform(0.985, 0.994)) for _ in range(1000)])
+    with tile_rows(binary_codes) as counts:
+        found = found_in(spark, [(number, unit.tolist(), 0) for number, unit in enumerate(units)], cell_rows=50)
+    assert [row[1] for row in found] == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert counts[0] < 12 * len(units)
