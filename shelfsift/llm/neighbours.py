@@ -1,20 +1,15 @@
 """Approximate nearest neighbours by inner product: an NN-descent graph, searched greedily.
 
-NN-descent (Dong, Charikar and Li, WWW 2011) rests on a neighbour's neighbour often being a
-neighbour. Each pass joins the graph with itself, so that the neighbours of every node meet and
-offer each other their places. The search joins all queries with the graph at once, hop by hop.
+:mod:`shelfsift.llm.descent` builds the graph and :mod:`shelfsift.llm.graph_walk` searches it, both on
+vectors in half precision. What they find is scored here on the original vectors, and its recall is
+measured. Neither the graph nor the queries are ever held in one place.
 
-Both keep one bounded *list* per owner: its ``code``, the best ``nodes`` so far with their ``scores``,
-and which of them are ``fresh`` from the last step. A code is a vector's length, followed by its
-direction in half precision. Neither the graph nor the queries are ever held in one place.
-
-Queries that the graph or the codes cannot answer well are compared with all rows, tile by tile.
+Queries that the graph or half precision cannot answer well are compared with all rows, tile by tile.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -23,36 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfsift.llm.batches import (
-    Batches,
-    binary_column,
-    binary_parts,
-    chunks,
-    list_column,
-    list_parts,
-    offsets_of,
-    owners,
-    packed_rows,
-    run_bounds,
-    unpacked_rows,
-    whole_groups,
-)
-from shelfsift.llm.frames import computed_in_chunks, session_settings, sorted_groups, stepwise
-from shelfsift.llm.vectors import FINGERPRINT, IS_USABLE, directions, hyperplane_cells, ids_and_vectors, matrix_of
-from shelfsift.operators.rows import aggregate, look_up, union_all, with_sql
+from shelfsift.llm.batches import Batches, chunks, owners, run_bounds, whole_groups
+from shelfsift.llm.descent import Graph, build_graph
+from shelfsift.llm.frames import sorted_groups, stepwise
+from shelfsift.llm.graph_walk import walk
+from shelfsift.llm.node_blocks import NUMBERS_AT_ONCE
+from shelfsift.llm.vectors import FINGERPRINT, IS_USABLE, ids_and_vectors, matrix_of
+from shelfsift.operators.rows import aggregate, union_all, with_sql
 from shelfsift.session import materialize
 
-_OFFERS = "owner long, nodes array<long>, scores array<double>"
-_LISTS = f"{_OFFERS}, fresh array<boolean>, code binary"
-
-# The first neighbours are the best from one random group, and from so many hyperplane cells.
-_SEED_TABLES, _SEED_GROUP = 16, 512
-
-# Every query starts at the best few of a sample of the nodes, and at its own vector if that is a node.
-_ENTRY_SAMPLE, _ENTRIES = 256, 4
-
-_NUMBERS_AT_ONCE = 1 << 20
-_OFFERS_AT_ONCE = 1 << 18
+_SCORED = "query_id long, vec_id long, score double"
 
 # Half precision can shift the gap between two scores by this share of the nodes' length.
 _ROUNDING = 2.0**-9
@@ -60,12 +35,6 @@ _ROUNDING = 2.0**-9
 # A tile of the exact search holds about so many queries, and as many rows.
 _TILE_SIDE = 2048
 
-# A visit carries the codes of all a node's neighbours, and a batch is held several times over on its way.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
-
-# The owner, the node and the score of each of some offers.
-_Offers = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 @stepwise
 def nearest_neighbours(
@@ -102,7 +71,7 @@ def nearest_neighbours(
         graph = build_graph(vectors, degree=degree)
         width, recall_before = max(beam, 2 * (k + 1)), -1.0
         while True:
-            found = search_graph(graph, vectors, queries, k=k, beam=width)
+            found = search_graph(vectors, queries, graph, k=k, beam=width)
             recall = measured_recall(found, vectors, queries, k=k, probes=probes)
             if recall >= least_recall:
                 return found
@@ -115,61 +84,25 @@ def nearest_neighbours(
 
 
 @stepwise
-def build_graph(vectors: DataFrame, *, degree: int = 32, settled_share: float = 0.1) -> DataFrame:
-    """The neighbour graph of usable, equally long vectors with unique ids (``vec_id``, ``vector``).
-
-    Equal vectors are one ``node``, named by their lowest id and known by their ``fingerprint``. Its
-    ``neighbours`` are its ``degree`` nearest and up to as many that have it among theirs. Their
-    ``codes`` lie in the same row, so that a hop takes one join. Passes go on until one replaces at
-    most ``settled_share`` of all links.
-    """
-    keyed = with_sql(vectors, fingerprint=FINGERPRINT)
-    distinct = aggregate(keyed, ["fingerprint"], owner="min(vec_id)", vector="first(vector)")
-    code = computed_in_chunks(F.col("vector"), _encoded, "binary", _NUMBERS_AT_ONCE)
-    nodes = materialize(distinct.select("owner", "fingerprint", code.alias("code")), "nodes")
-    empty_lists = nodes.selectExpr("owner", "code")
-    lists = _merged(empty_lists, _offers_in_groups(_seed_groups(empty_lists, degree), degree), degree)
-    while True:
-        members = lists.selectExpr("owner", "code", f"{_score_to_beat(degree)} AS to_beat", f"{degree} AS most")
-        offers = _offers_in_groups(_neighbourhoods(lists, degree).join(members, "owner"), degree)
-        lists = _merged(lists, offers, degree)
-        if _fresh_share(lists) <= settled_share:
-            break
-    members = _neighbourhoods(lists, degree).join(empty_lists, "owner").select("hub", "owner", "code")
-    links = sorted_groups(members, "hub", "owner").mapInArrow(_links, "node long, neighbours array<long>, codes binary")
-    return nodes.withColumnRenamed("owner", "node").join(links, "node", "left")
-
-
-@stepwise
-def search_graph(graph: DataFrame, vectors: DataFrame, queries: DataFrame, *, k: int, beam: int) -> DataFrame:
+def search_graph(vectors: DataFrame, queries: DataFrame, graph: Graph, *, k: int, beam: int) -> DataFrame:
     """What :func:`nearest_neighbours` returns, from the graph that :func:`build_graph` made of ``vectors``.
 
-    Each query keeps the ``beam`` best nodes it has seen, and at each hop looks at the neighbours of
-    those that are new. It stops when a hop brings it no new node, and takes no part in later hops.
+    A query is *tied* if its last neighbour is within rounding of as many nodes again. In such a crowd
+    rounding has chosen the links and the beam, so the nearest may be in neither, and it is answered exactly.
     """
-    entries = graph.select("node", "code").orderBy(F.xxhash64("node")).limit(_ENTRY_SAMPLE).toArrow()
-    placed = look_up(with_sql(queries, fingerprint=FINGERPRINT), graph.select("fingerprint", "node"), ["fingerprint"])
-    placed = placed.selectExpr("vec_id AS owner", "node", "vector")
-    lists = materialize(placed.mapInArrow(partial(_first_lists, entries), _LISTS), "lists")
-    is_moving, settled = F.array_contains("fresh", True), []
-    while not (moving := lists.where(is_moving)).isEmpty():
-        settled.append(lists.where(~is_moving))
-        visits = moving.selectExpr(
-            "owner",
-            "code",
-            f"{_score_to_beat(beam)} AS to_beat",
-            "inline(arrays_zip(nodes, fresh)) AS (node, is_fresh)",
-        )
-        visits = visits.where("is_fresh").join(graph.select("node", "neighbours", "codes"), "node")
-        with session_settings(graph.sparkSession, _SMALL_BATCHES):
-            lists = _merged(moving, visits.mapInArrow(_offers_from_visits, _OFFERS), beam)
-    lists = union_all([*settled, lists])
-
-    tied = materialize(queries.join(_tied_queries(lists, vectors, k, beam), "vec_id", "left_semi"), "tied")
-    if tied.isEmpty():
-        return _best_in_lists(lists, vectors, queries, k)
-    clear = queries.join(tied, "vec_id", "left_anti")
-    return _best_in_lists(lists, vectors, clear, k).unionByName(exact_neighbours(vectors, tied, k=k))
+    nodes = graph.nodes.selectExpr("node", "vec_id", f"{_ROUNDING} * length AS slack")
+    seen = walk(graph, queries, beam).join(nodes, "node")
+    lists = aggregate(seen, ["query_id"], seen="sort_array(collect_list(struct(score, slack, vec_id)), false)")
+    last, later = f"get(seen, {k})", f"get(seen, {min(beam, 2 * (k + 1)) - 1})"
+    assured = f"array_min(transform(slice(seen, 1, {k + 1}), one -> one.score - one.slack))"
+    contenders = with_sql(lists, assured=assured).selectExpr(
+        "query_id AS vec_id",
+        f"coalesce({last}.score - {later}.score <= {last}.slack, false) AS is_tied",
+        f"filter(seen, (one, place) -> place <= {k} OR one.score + one.slack >= assured).vec_id AS nodes",
+    )
+    asked = materialize(queries.join(contenders, "vec_id"), "asked")
+    found, tied = _best_in_lists(asked.where("NOT is_tied"), vectors, k), asked.where("is_tied")
+    return found if tied.isEmpty() else found.unionByName(exact_neighbours(vectors, tied, k=k))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int) -> DataFrame:
@@ -187,12 +120,11 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int) -> DataF
 
     members = in_tiles(vectors, across, down, False).unionByName(in_tiles(queries, down, across, True))
     tiles = sorted_groups(members, "tile", "is_query")
-    offers = tiles.mapInArrow(lambda batches: pooled_offers(_offers_in_tiles(batches, k + 1), k + 1), _OFFERS)
-    return _ranked(offers.selectExpr("owner AS query_id", "inline(arrays_zip(nodes, scores)) AS (vec_id, score)"), k)
+    return _ranked(tiles.mapInArrow(partial(_best_in_tiles, k + 1), _SCORED), k)
 
 
-def _offers_in_tiles(batches: Batches, size: int) -> Iterator[_Offers]:
-    """For each query of each tile, all rows that may be among its ``size`` best, with their exact scores."""
+def _best_in_tiles(size: int, batches: Batches) -> Batches:
+    """For each query of each tile, the ``size`` best rows with their exact scores."""
     for rows, bounds in whole_groups(batches, "tile"):
         ids, matrix = rows["vec_id"].to_numpy(), matrix_of(rows["vector"])
         is_query = rows["is_query"].to_numpy(zero_copy_only=False)
@@ -200,13 +132,17 @@ def _offers_in_tiles(batches: Batches, size: int) -> Iterator[_Offers]:
             middle = end - is_query[start:end].sum()
             if middle == start:
                 continue
-            step = math.ceil(_NUMBERS_AT_ONCE / (middle - start))
+            step = math.ceil(NUMBERS_AT_ONCE / (middle - start))
             for first in range(middle, end, step):
                 takers, others, scores = _best_pairs(matrix[first:end][:step], matrix[start:middle], size)
-                yield ids[first + takers], ids[start + others], scores
+                order = np.lexsort((ids[start + others], -scores, takers))
+                starts = run_bounds(takers[order])
+                best = order[np.arange(len(order)) - starts[owners(starts)] < size]
+                columns = {"query_id": ids[first + takers], "vec_id": ids[start + others], "score": scores}
+                yield pa.record_batch(columns).take(best)
 
 
-def _best_pairs(queries: np.ndarray, rows: np.ndarray, size: int) -> _Offers:
+def _best_pairs(queries: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places and scores of the pairs that may be among a query's ``size`` best.
 
     A matrix product adds in any order, so it only rules pairs out. The others are added up from left
@@ -220,25 +156,13 @@ def _best_pairs(queries: np.ndarray, rows: np.ndarray, size: int) -> _Offers:
     return takers, others, sum(a[takers] * b[others] for a, b in zip(queries.T, rows.T))
 
 
-def _tied_queries(lists: DataFrame, vectors: DataFrame, k: int, beam: int) -> DataFrame:
-    """The ``vec_id`` of each query whose last neighbour is within rounding of as many nodes again.
-
-    In such a crowd rounding has chosen the links and the beam, so the nearest may be in neither.
-    """
-    gap = f"get(scores, {k}) - get(scores, {min(beam, 2 * (k + 1)) - 1})"
-    gaps = lists.selectExpr("owner", f"get(nodes, {k}) AS vec_id", f"{gap} AS gap").join(vectors, "vec_id")
-    length = "aggregate(vector, 0D, (total, x) -> hypot(total, x))"
-    return gaps.where(f"gap <= {_ROUNDING} * {length}").selectExpr("owner AS vec_id")
-
-
-def _best_in_lists(lists: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best rows of the nodes in each query's list, scored on the original vectors."""
+def _best_in_lists(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query's ``nodes``, scored on the original vectors."""
     # Of equal vectors only the lowest ids can be among the nearest; one of them may be the query.
     place = F.row_number().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
     lowest = with_sql(vectors, fingerprint=FINGERPRINT).withColumn("place", place).where(F.col("place") <= k + 1)
     copies = aggregate(lowest, ["fingerprint"], node="min(vec_id)", ids="collect_list(vec_id)", vector="first(vector)")
-    asked = lists.join(queries.selectExpr("vec_id AS owner", "vector AS query"), "owner")
-    seen = asked.selectExpr("owner AS query_id", "query", "explode(nodes) AS node").join(copies, "node")
+    seen = queries.selectExpr("vec_id AS query_id", "vector AS query", "explode(nodes) AS node").join(copies, "node")
     score = "aggregate(zip_with(query, vector, (a, b) -> double(a) * double(b)), 0D, (total, x) -> total + x)"
     scored = seen.selectExpr("query_id", "ids", f"{score} AS score").selectExpr("*", "explode(ids) AS vec_id")
     return _ranked(scored, k)
@@ -258,7 +182,7 @@ def measured_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, *,
     query_ids, matrix = sample["vec_id"].to_numpy(), matrix_of(sample["vector"].combine_chunks())
 
     def best_of_each_block(batches: Batches) -> Batches:
-        for rows in (batch[some] for batch in batches for some in chunks(batch["vector"], _NUMBERS_AT_ONCE)):
+        for rows in (batch[some] for batch in batches for some in chunks(batch["vector"], NUMBERS_AT_ONCE)):
             rows = rows.sort_by("vec_id")
             scores = np.einsum("qd,rd->qr", matrix, matrix_of(rows["vector"]))
             best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
@@ -270,195 +194,9 @@ def measured_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, *,
                 }
             )
 
-    scored = vectors.mapInArrow(best_of_each_block, "query_id long, vec_id long, score double")
+    scored = vectors.mapInArrow(best_of_each_block, _SCORED)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     nearest = scored.where("vec_id != query_id").withColumn("rank", rank).where(F.col("rank") <= k)
     truth = set(nearest.select("query_id", "vec_id").collect())
     answers = found.where(F.col("query_id").isin(query_ids.tolist())).select("query_id", "vec_id").collect()
     return len(truth.intersection(answers)) / len(truth) if truth else 1.0
-
-
-def _encoded(vectors: pa.Array) -> pa.Array:
-    units, lengths = directions(matrix_of(vectors))
-    return packed_rows(np.hstack([lengths[:, None].view(np.uint16), units.astype(np.float16).view(np.uint16)]))
-
-
-def _decoded(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The directions and lengths in a matrix of codes, read as 16-bit words."""
-    return codes[:, 4:].view(np.float16).astype(np.float32), codes[:, :4].copy().view(np.float64).ravel()
-
-
-def _fresh_share(lists: DataFrame) -> float:
-    return lists.selectExpr("try_divide(sum(size(array_remove(fresh, false))), sum(size(fresh)))").first()[0] or 0.0
-
-
-def _score_to_beat(size: int) -> str:
-    return f"coalesce(get(scores, {size - 1}), double('-inf'))"
-
-
-def _seed_groups(nodes: DataFrame, degree: int) -> DataFrame:
-    """The nodes in groups of bounded size, each named by its ``hub``."""
-    bits = math.ceil(math.log2(max(nodes.count() / _SEED_GROUP, 1)))
-
-    def cells(codes: pa.Array) -> pa.Array:
-        found = hyperplane_cells(_decoded(unpacked_rows(codes, np.uint16))[0], _SEED_TABLES, bits)
-        return list_column(np.arange(len(codes) + 1) * _SEED_TABLES, found.ravel())
-
-    placed = nodes.withColumn("cells", computed_in_chunks(F.col("code"), cells, "array<long>", _NUMBERS_AT_ONCE))
-    members = placed.selectExpr("owner", "code", "posexplode(array_prepend(cells, 0L)) AS (number, cell)")
-    sizes = aggregate(members, ["number", "cell"], parts=f"ceil(count(*) / {_SEED_GROUP})")
-    return look_up(members, sizes, ["number", "cell"], "inner").selectExpr(
-        "xxhash64(number, cell, pmod(xxhash64(owner, number), parts)) AS hub",
-        "owner",
-        "true AS is_fresh",
-        "code",
-        "double('-inf') AS to_beat",
-        f"if(number = 0, {degree}, {degree // 4 + 1}) AS most",
-    )
-
-
-def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
-    """For each ``hub``, the nodes in its list and a sample of those that list it, as ``owner``.
-
-    Spark takes the sample in every task before the shuffle, so a popular node is no hot key.
-    """
-    links = lists.selectExpr("owner", "inline(arrays_zip(nodes, fresh)) AS (hub, is_fresh)")
-    place = F.row_number().over(Window.partitionBy("hub").orderBy(F.hash("hub", "owner"), "owner"))
-    inward = links.withColumn("place", place).where(F.col("place") <= degree).drop("place")
-    return links.selectExpr("hub AS owner", "owner AS hub", "is_fresh").unionByName(inward)
-
-
-def _offers_in_groups(members: DataFrame, degree: int) -> DataFrame:
-    """For each member of each group, the best others of the group that beat its list."""
-
-    def compare(batches: Batches) -> Iterator[_Offers]:
-        for rows, bounds in map(_distinct_members, whole_groups(batches, "hub")):
-            units, lengths = _decoded(unpacked_rows(rows["code"], np.uint16))
-            ids, to_beat, most = (rows[name].to_numpy() for name in ("owner", "to_beat", "most"))
-            is_fresh = rows["is_fresh"].to_numpy(zero_copy_only=False)
-            for start, end in pairwise(bounds.tolist()):
-                group = slice(start, end)
-                scores = units[group] @ units[group].T * lengths[group]
-                np.fill_diagonal(scores, -np.inf)
-                # Two members that were both here in the last pass have met already.
-                is_offer = (scores > to_beat[group, None]) & (is_fresh[group] | is_fresh[group, None])
-                if is_offer.sum(axis=1).max() > most[start]:
-                    worse = np.argpartition(scores, -most[start], axis=1)[:, : -most[start]]
-                    np.put_along_axis(is_offer, worse, False, axis=1)
-                takers, others = np.nonzero(is_offer)
-                yield ids[group][takers], ids[group][others], scores[takers, others]
-
-    groups = sorted_groups(members, "hub", "owner", "is_fresh")
-    return groups.mapInArrow(lambda batches: pooled_offers(compare(batches), degree), _OFFERS)
-
-
-def pooled_offers(offers: Iterable[_Offers], size: int) -> Batches:
-    """A task's offers as one row per owner and pool, with only the ``size`` best distinct nodes.
-
-    A long vector is in most lists, and so gets offers from most groups. Pooling them before the
-    shuffle keeps it from being a hot key, and loses nothing that could enter its list.
-    """
-
-    def rows_of(pool: list[_Offers]) -> pa.RecordBatch:
-        takers, nodes, scores = map(np.concatenate, zip(*pool))
-        best = _best_distinct(takers, nodes, scores, size)
-        return _offer_rows(takers[best], nodes[best], scores[best])
-
-    pool, held = [], 0
-    for some in (some for some in offers if len(some[0])):
-        pool.append(some)
-        held += len(some[0])
-        if held >= _OFFERS_AT_ONCE:
-            yield rows_of(pool)
-            pool, held = [], 0
-    if pool:
-        yield rows_of(pool)
-
-
-def _best_distinct(takers: np.ndarray, nodes: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
-    """The places of each taker's ``size`` best nodes, by taker and best first. A node counts where it first stands."""
-    order = np.lexsort((nodes, takers))
-    distinct = order[run_bounds(takers[order], nodes[order])[:-1]]
-    ranked = distinct[np.lexsort((-scores[distinct], takers[distinct]))]
-    bounds = run_bounds(takers[ranked])
-    return ranked[np.arange(len(ranked)) - bounds[owners(bounds)] < size]
-
-
-def _distinct_members(groups: tuple[pa.RecordBatch, np.ndarray]) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Whole groups with each member once, though two nodes that list each other come twice."""
-    rows, bounds = groups
-    firsts = run_bounds(rows["hub"].to_numpy(), rows["owner"].to_numpy())
-    return rows.take(firsts[:-1]), np.searchsorted(firsts, bounds)
-
-
-def _offer_rows(takers: np.ndarray, nodes: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
-    bounds = run_bounds(takers)
-    columns = [pa.array(takers[bounds[:-1]]), list_column(bounds, nodes), list_column(bounds, scores)]
-    return pa.record_batch(columns, ["owner", "nodes", "scores"])
-
-
-def _merged(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
-    """The lists with the best ``size`` of their own nodes and the offered ones, saved."""
-
-    def merge(batches: Batches) -> Batches:
-        for rows, bounds in whole_groups(batches, "owner"):
-            nodes, offsets = list_parts(rows["nodes"])
-            nodes, scores, row_numbers = nodes.to_numpy(), rows["scores"].flatten().to_numpy(), owners(offsets)
-            groups = owners(bounds)[row_numbers]
-            # An owner's own list is its first row, so a node that it has already stays as it is.
-            best = _best_distinct(groups, nodes, scores, size)
-            kept = offsets_of(np.bincount(groups[best], minlength=len(bounds) - 1))
-            yield pa.record_batch(
-                {
-                    "owner": rows["owner"].take(bounds[:-1]),
-                    "nodes": list_column(kept, nodes[best]),
-                    "scores": list_column(kept, scores[best]),
-                    "fresh": list_column(kept, row_numbers[best] != bounds[groups[best]]),
-                    "code": rows["code"].take(bounds[:-1]),
-                }
-            )
-
-    both = sorted_groups(union_all([lists.drop("fresh"), offers]), "owner", F.col("code").isNull())
-    return materialize(both.mapInArrow(merge, _LISTS), "lists")
-
-
-def _links(batches: Batches) -> Batches:
-    for rows, bounds in map(_distinct_members, whole_groups(batches, "hub")):
-        codes, offsets = binary_parts(rows["code"])
-        yield pa.record_batch(
-            {
-                "node": rows["hub"].take(bounds[:-1]),
-                "neighbours": list_column(bounds, rows["owner"]),
-                "codes": binary_column(offsets[bounds], codes),
-            }
-        )
-
-
-def _first_lists(entries: pa.Table, batches: Batches) -> Batches:
-    if not entries.num_rows:
-        return
-    entry_nodes = entries["node"].to_numpy()
-    entry_units, entry_lengths = _decoded(unpacked_rows(entries["code"].combine_chunks(), np.uint16))
-    for rows in (batch[some] for batch in batches for some in chunks(batch["vector"], _NUMBERS_AT_ONCE)):
-        codes = _encoded(rows["vector"])
-        units, lengths = _decoded(unpacked_rows(codes, np.uint16))
-        scores = units @ entry_units.T * entry_lengths
-        best = np.argsort(-scores, axis=1)[:, :_ENTRIES]
-        nodes, scores = entry_nodes[best], np.take_along_axis(scores, best, axis=1)
-        own = rows["node"].fill_null(pa.array(nodes[:, 0])).to_numpy()
-        lacks_own = (nodes != own[:, None]).all(axis=1)
-        nodes[lacks_own, -1], scores[lacks_own, -1] = own[lacks_own], lengths[lacks_own]
-        offsets = np.arange(rows.num_rows + 1) * nodes.shape[1]
-        lists = [list_column(offsets, values.ravel()) for values in (nodes, scores, np.ones(nodes.size, bool))]
-        yield pa.record_batch([rows["owner"], *lists, codes], ["owner", "nodes", "scores", "fresh", "code"])
-
-
-def _offers_from_visits(batches: Batches) -> Batches:
-    for rows in (batch[some] for batch in batches for some in chunks(batch["codes"], _NUMBERS_AT_ONCE)):
-        own_codes = unpacked_rows(rows["code"], np.uint16)
-        neighbours, offsets = list_parts(rows["neighbours"])
-        units, lengths = _decoded(binary_parts(rows["codes"])[0].view(np.uint16).reshape(-1, own_codes.shape[1]))
-        visits = owners(offsets)
-        scores = np.einsum("ij,ij->i", units, _decoded(own_codes)[0][visits]) * lengths
-        better = np.flatnonzero(scores > rows["to_beat"].to_numpy()[visits])
-        yield _offer_rows(rows["owner"].to_numpy()[visits[better]], neighbours.to_numpy()[better], scores[better])

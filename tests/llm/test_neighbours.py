@@ -1,7 +1,10 @@
 import numpy as np
 import pytest
 
-from shelfsift.llm.neighbours import build_graph, measured_recall, nearest_neighbours, pooled_offers, search_graph
+from shelfsift.llm import graph_walk, node_blocks
+from shelfsift.llm.descent import build_graph, saved_graph
+from shelfsift.llm.neighbours import measured_recall, nearest_neighbours, search_graph
+from shelfsift.llm.node_blocks import LINK, PARCELS, Blocks, make_links, merged_lists, packed, pooled_offers, unpacked
 from shelfsift.llm.queries import embedding_neighbours
 from tests.llm.corpora import table, tuples, with_clashing_columns
 
@@ -69,23 +72,69 @@ def test_stalled_recall_gives_the_exact_result(spark, monkeypatch):
     assert tuples(nearest_neighbours(embeddings, embeddings, k=3)) == true_neighbours(matrix, range(2200), 3)
 
 
-def test_a_query_goes_on_after_all_others_have_settled(spark):
+@pytest.fixture(scope="module")
+def chain(spark):
+    """Vectors, queries and a graph whose positive nodes take a hop each. The negative ones lead nowhere."""
     schema = "vec_id long, vector array<double>"
     vectors = spark.createDataFrame([(n, [float(n)]) for n in range(-4, 8) if n], schema)
-    nodes = build_graph(vectors).select("node", "fingerprint", "code")
-    # The positive nodes form a chain that takes a hop per node. The negative ones lead nowhere.
-    chain = nodes.where("node > 0").selectExpr("node + 1 AS node", "array(node) AS neighbours", "code AS codes")
     queries = spark.createDataFrame([(100, [0.5]), *((n, [-0.5]) for n in range(101, 200))], schema)
-    found = search_graph(nodes.join(chain, "node", "left"), vectors, queries, k=7, beam=16)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(node_blocks, "_ROWS_WORTH_A_TASK", 3)
+        graph = build_graph(vectors)
+    codes = graph.blocks.codes_of(graph.nodes.where("vec_id > 0").toArrow().sort_by("vec_id").to_batches()[0])
+    links = make_links(codes["node"][1:], codes["node"][:-1])
+    hosts = links["owner"] // graph.blocks.size
+    parcels = [*packed("links", links, hosts).to_pylist(), *packed("codes", codes[:-1], hosts).to_pylist()]
+    return vectors, queries, saved_graph(graph.nodes, graph.blocks, spark.createDataFrame(parcels, PARCELS))
+
+
+def test_a_query_goes_on_after_all_others_have_settled(chain):
+    found = search_graph(*chain, k=7, beam=16)
     assert [row[2] for row in tuples(found.where("query_id = 100"))] == [7, 6, 5, 4, 3, 2, 1]
     assert found.where("query_id > 100").count() == 99 * 4
 
 
-def test_a_node_in_every_group_gets_one_row_of_its_best_offers():
-    groups = ((np.array([7, 7, n]), np.array([n, 3, 7]), np.array([n, 1e6, 1.0])) for n in range(100, 5000))
-    rows = [row for batch in pooled_offers(groups, 3) for row in batch.to_pylist()]
-    assert rows[0] == {"owner": 7, "nodes": [3, 4999, 4998], "scores": [1e6, 4999, 4998]}
-    assert rows[1:] == [{"owner": n, "nodes": [7], "scores": [1]} for n in range(100, 5000)]
+def test_copies_of_a_crowded_block_lose_no_visit(chain, monkeypatch):
+    _, queries, graph = chain
+    monkeypatch.setattr(graph_walk, "_VISIT_BYTES", 60)
+    monkeypatch.setattr(node_blocks, "_ROWS_WORTH_A_TASK", 25)
+    reached = graph_walk.walk(graph, queries, 16).select("query_id", "score")
+    expected = [(100, n) for n in range(1, 8)] + [(query, n) for query in range(101, 200) for n in range(1, 5)]
+    assert tuples(reached) == expected
+
+
+def test_a_hop_shuffles_the_visits_and_not_the_graph(spark, chain):
+    graph = chain[2]
+    visits = spark.createDataFrame([("visits", 0, bytes(LINK.itemsize), 0)], f"{PARCELS}, sender long")
+    (offers,) = graph_walk._offers(graph, visits, graph.blocks, 16)
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+
+
+def test_a_node_in_every_group_gets_only_its_best_offers():
+    groups = (make_links(np.array([7, 7, n]), np.array([n, 3, 7]), np.array([n, 1e6, 1.0])) for n in range(100, 5000))
+    (parcels,) = pooled_offers(groups, Blocks(n_rows=5000, dimensions=1, size=1000), 3)
+    assert parcels["block"].to_pylist() == [0, 1, 2, 3, 4]
+    assert unpacked(parcels, "links", LINK).tolist() == [
+        *[(7, 3, 1e6, True), (7, 4999, 4999, True), (7, 4998, 4998, True)],
+        *((n, 7, 1, True) for n in range(100, 5000)),
+    ]
+
+
+def test_lists_merged_pool_by_pool_equal_a_plain_sort(monkeypatch):
+    monkeypatch.setattr(node_blocks, "_LINKS_AT_ONCE", 50)
+    generator = np.random.default_rng(0)
+    scores = generator.integers(-5, 5, (20, 40)).astype(float)
+    takers, nodes = generator.integers(0, 19, 600), generator.integers(0, 40, 600)
+    links = make_links(takers, nodes, scores[takers, nodes], np.arange(600) >= 60)
+    codes = np.zeros(20, Blocks(n_rows=20, dimensions=1, size=20).code_type)
+    codes["node"], codes["to_beat"] = range(20), -np.inf
+    known, expected = set(zip(takers[:60], nodes[:60])), []
+    for taker in range(19):
+        best = sorted(set(nodes[takers == taker]), key=lambda node: (-scores[taker, node], node))[:6]
+        expected += [(taker, node, scores[taker, node], (taker, node) not in known) for node in best]
+    assert merged_lists(codes, np.array_split(links, 30), 6).tolist() == expected
+    assert codes["to_beat"].tolist() == [*(link[2] for link in expected[5::6]), -np.inf]
 
 
 def test_odd_rows_ties_and_outside_queries(spark):
