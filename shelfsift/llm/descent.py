@@ -29,6 +29,7 @@ from shelfsift.llm.node_blocks import (
     Blocks,
     best_links,
     first_links,
+    join_blocks,
     make_links,
     merged_lists,
     numbered_codes,
@@ -80,18 +81,19 @@ def build_graph(vectors: DataFrame, *, degree: int = 32, settled_share: float =
         return (blocks.addressed("codes", blocks.codes_of(rows), "node") for rows in batches if rows.num_rows)
 
     def merged(*sides: DataFrame) -> DataFrame:
-        return materialize(blocks.joined(sides, partial(_merge, blocks, degree)), "lists")
+        return materialize(join_blocks(blocks, sides, partial(_merge, blocks, degree)), "lists")
 
     def hubs_of(lists: DataFrame, only_fresh: bool) -> list[DataFrame]:
         members = with_sql(lists.where("kind = 'members'"), kind="'links'")
-        hubs = materialize(blocks.joined([members], partial(_gather, blocks, degree, only_fresh)), "hubs")
+        hubs = materialize(join_blocks(blocks, [members], partial(_gather, blocks, degree, only_fresh)), "hubs")
         wanted = with_sql(hubs.where("kind = 'wanted'"), kind="'links'")
-        return [hubs.where("kind = 'links'"), blocks.joined([lists.where("kind = 'codes'"), wanted], _send_codes)]
+        codes = join_blocks(blocks, [lists.where("kind = 'codes'"), wanted], _send_codes)
+        return [hubs.where("kind = 'links'"), codes]
 
     with session_settings(vectors.sparkSession, SMALL_BATCHES):
         lists = merged(nodes.select("node", "code").mapInArrow(own_codes, PARCELS), _seed_offers(nodes, blocks, degree))
         while True:
-            offers = blocks.joined(hubs_of(lists, only_fresh=True), partial(_meet, blocks, degree))
+            offers = join_blocks(blocks, hubs_of(lists, only_fresh=True), partial(_meet, blocks, degree))
             lists = merged(lists.where("kind != 'members'"), offers)
             if _fresh_share(lists) <= settled_share:
                 links, codes = hubs_of(lists, only_fresh=False)

@@ -24,6 +24,7 @@ from shelfsift.llm.node_blocks import (
     PARCELS,
     SMALL_BATCHES,
     Blocks,
+    join_blocks,
     make_links,
     merged_lists,
     numbered_codes,
@@ -56,7 +57,7 @@ def walk(graph: Graph, queries: DataFrame, beam: int) -> DataFrame:
     sides, hops = [askers.mapInArrow(partial(_enter, blocks, entries), PARCELS)], []
     with session_settings(queries.sparkSession, SMALL_BATCHES):
         while True:
-            hops.append(materialize(blocks.joined(sides, partial(_advance, blocks, graph.blocks, beam)), "hop"))
+            hops.append(materialize(join_blocks(blocks, sides, partial(_advance, blocks, graph.blocks, beam)), "hop"))
             offers = _offers(graph, hops[-1].where("kind IN ('visitors', 'visits')"), blocks, beam)
             if not offers:
                 break

@@ -54,7 +54,10 @@ Step = Callable[[int, np.ndarray, Iterator[np.ndarray]], Batches]
 
 @dataclass(frozen=True)
 class Blocks:
-    """``n_rows`` vectors of one length, numbered from 0 and cut into blocks of ``size``."""
+    """``n_rows`` vectors of one length, numbered from 0 and cut into blocks of ``size``.
+
+    The class travels to the tasks with all its methods, so they may use nothing from outside this subpackage.
+    """
 
     n_rows: int
     dimensions: int
@@ -82,27 +85,28 @@ class Blocks:
         """Parcels that take each record to the block of the vector that its ``field`` names."""
         return packed(kind, records, records[field] // self.size)
 
-    def joined(self, sides: Iterable[DataFrame], step: Step) -> DataFrame:
-        """Join parcels of ``codes`` and ``links`` on their block, and apply ``step`` to each block, the ``sender``.
-
-        A block's codes are held together. Its links are streamed, since a popular node draws any number.
-        """
-
-        def run(batches: Batches) -> Batches:
-            pieces = (rows[a:b] for rows in batches for a, b in pairwise(run_bounds(rows["block"].to_numpy())))
-            for block, own in groupby(pieces, key=lambda rows: rows["block"][0].as_py()):
-                codes = []
-                for last in own:
-                    codes.append(unpacked(last, "codes", self.code_type))
-                    if last["kind"][-1].as_py() != "codes":
-                        break
-                links = (unpacked(rows, "links", LINK) for rows in chain([last], own))
-                for made in step(block, sorted_by(np.concatenate(codes), "node"), links):
-                    yield made.append_column("sender", pa.repeat(block, made.num_rows))
-
-        parcels = union_all(side.select("kind", "block", "records") for side in sides)
-        dealt = parcels.repartitionById(min(self.count, shuffle_partitions(parcels)), F.col("block").cast("int"))
-        return dealt.sortWithinPartitions("block", "kind").mapInArrow(run, f"{PARCELS}, sender long")
+
+def join_blocks(blocks: Blocks, sides: Iterable[DataFrame], step: Step) -> DataFrame:
+    """Join parcels of ``codes`` and ``links`` on their block, and apply ``step`` to each block, the ``sender``.
+
+    A block's codes are held together. Its links are streamed, since a popular node draws any number.
+    """
+
+    def run(batches: Batches) -> Batches:
+        pieces = (rows[a:b] for rows in batches for a, b in pairwise(run_bounds(rows["block"].to_numpy())))
+        for block, own in groupby(pieces, key=lambda rows: rows["block"][0].as_py()):
+            codes = []
+            for last in own:
+                codes.append(unpacked(last, "codes", blocks.code_type))
+                if last["kind"][-1].as_py() != "codes":
+                    break
+            links = (unpacked(rows, "links", LINK) for rows in chain([last], own))
+            for made in step(block, sorted_by(np.concatenate(codes), "node"), links):
+                yield made.append_column("sender", pa.repeat(block, made.num_rows))
+
+    parcels = union_all(side.select("kind", "block", "records") for side in sides)
+    dealt = parcels.repartitionById(min(blocks.count, shuffle_partitions(parcels)), F.col("block").cast("int"))
+    return dealt.sortWithinPartitions("block", "kind").mapInArrow(run, f"{PARCELS}, sender long")
 
 
 def numbered_codes(rows: DataFrame, links_per_row: int) -> tuple[DataFrame, Blocks]:

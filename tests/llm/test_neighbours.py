@@ -1,5 +1,9 @@
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from shelfsift.llm import graph_walk, node_blocks
 from shelfsift.llm.descent import build_graph, saved_graph
@@ -137,6 +141,12 @@ def test_lists_merged_pool_by_pool_equal_a_plain_sort(monkeypatch):
     assert codes["to_beat"].tolist() == [*(link[2] for link in expected[5::6]), -np.inf]
 
 
+def test_blocks_load_on_an_executor_without_the_library(tmp_path):
+    load = "import pickle, sys; assert pickle.load(sys.stdin.buffer).count == 3"
+    shipped = cloudpickle.dumps(Blocks(n_rows=5, dimensions=1, size=2))
+    subprocess.run([sys.executable, "-I", "-c", load], input=shipped, cwd=tmp_path, check=True, timeout=60)
+
+
 def test_odd_rows_ties_and_outside_queries(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 5.0]), (4, [-2.0, 0.0]), (None, [9.0, 9.0])]
