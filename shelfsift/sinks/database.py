@@ -214,14 +214,18 @@ def update_products(database: Database, changes: DataFrame) -> DataFrame:
 
 def read_products(database: Database, retailers: Sequence[str]) -> DataFrame:
     """What the tables of one or more retailers hold, read in parallel by ranges of their key."""
-    key = database.quoted("row_key")
-    step = math.ceil(len(_HEX_DIGITS) * len(retailers) / database.connections)
-    bounds = pairwise([*_HEX_DIGITS[::step], "g"])
-    ranges = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in bounds]
+    ranges = _key_ranges(database, len(retailers))
     tables = (with_sql(database.read(name, ranges), retailer=literal(name)) for name in retailers)
     return union_all(tables).drop("row_key")
 
 
+def _key_ranges(database: Database, n_tables: int = 1) -> list[str]:
+    """Predicates that cut each of so many tables into its share of the connections."""
+    key = database.quoted("row_key")
+    step = math.ceil(len(_HEX_DIGITS) * n_tables / database.connections)
+    return [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise([*_HEX_DIGITS[::step], "g"])]
+
+
 class _Staging:
     """A table of this run's own that holds rows on their way to the retailers' tables."""
 
@@ -291,7 +295,7 @@ class _Staging:
 
         workers = range(min(self.database.connections, len(ranges)))
         run_together(self.database.spark, *(partial(work, first) for first in workers))
-        marked = self.database.read(self._name).where("refusal IS NOT NULL")
+        marked = self.database.read(self._name, _key_ranges(self.database)).where("refusal IS NOT NULL")
         return materialize(marked.select(*PRODUCT_KEY, "refusal").distinct(), "refusals")
 
     def _move_range(self, execute: Execute, statement: Callable[[str], str], own: str, low: int, high: int) -> None:

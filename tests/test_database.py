@@ -1,5 +1,7 @@
 """The SQL sink, on a database embedded in the test's own process."""
 
+from unittest.mock import patch
+
 import pytest
 
 from shelfsift.plans.database import SqlCatalog
@@ -53,6 +55,15 @@ def test_refused_rows_are_reported_and_cost_no_others(spark, database):
     assert held(database) == {n: n for n in range(60) if n != 13}
 
 
+def test_many_refusals_are_read_back_on_all_connections(spark, database):
+    sink.insert_products(database, products(spark, {0: 1}))
+    database.execute('ALTER TABLE "tagshop" ADD CONSTRAINT not_unlucky CHECK ("price" <> 13)')
+    with patch.object(database, "read", wraps=database.read) as read:
+        refused = sink.insert_products(database, products(spark, dict.fromkeys(range(1, 41), 13)))
+    assert sorted(int(row.url[1:]) for row in refused.collect()) == list(range(1, 41))
+    assert len(read.call_args.args[1]) == database.connections
+
+
 def test_a_large_load_is_split_into_several_transactions(spark, database, monkeypatch):
     monkeypatch.setattr(sink, "_ROWS_PER_TRANSACTION", 10)
     prices = {n: n for n in range(120)}

@@ -83,3 +83,16 @@ def test_a_task_hands_on_a_batch_before_it_has_seen_the_rest_of_a_folder(tmp_pat
     reader = ImageFolderReader(str(tmp_path), "images", tasks_per_folder=1, files_per_batch=50)
     with patch("os.scandir", lambda folder: nullcontext(repeat(entry))):
         assert len(next(reader.read(*reader.partitions()))) == 50
+
+
+def test_a_file_system_that_is_not_mounted_gets_one_task_per_folder():
+    reader = ImageFolderReader("mock:///root", "images", tasks_per_folder=4, files_per_batch=2)
+    sizes = {"images/s/1.jpg": 3, "images/s/_2": 0, "images/s/.3": 1, "images/t/4.jpg": 2}
+    for folder in ("s/inner", "t"):
+        reader._files.create_dir(f"root/images/{folder}")
+    for path, size in sizes.items():
+        with reader._files.open_output_stream(f"root/{path}") as file:
+            file.write(bytes(size))
+    batches = [batch for partition in reader.partitions() for batch in reader.read(partition)]
+    assert list(map(len, batches)) == [2, 1, 1]
+    assert {row["image_path"]: row["n_bytes"] for batch in batches for row in batch.to_pylist()} == sizes
