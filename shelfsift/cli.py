@@ -127,8 +127,8 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         store.ingest(args.landing)
         responses = store.new_responses()
     else:
-        responses = landed_files(spark, args.landing, "responses")
-    return job.run(responses).groupBy("retailer").count()
+        responses = landed_files(spark, args.landing, "responses", args.files_per_batch)
+    return job.run(responses, batch_by_batch=not args.backlog).groupBy("retailer").count()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -200,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     stock = command(_stock, ["output"])
     stock.add_argument("root", help="the folder that holds the image directory")
     stock.add_argument("--image-directory", default=IMAGE_DIRECTORY)
-    command(_nightly, ["data", "output", "landing"], ["captures"])
+    nightly = command(_nightly, ["data", "output", "landing"], ["captures"])
+    nightly.add_argument("--files-per-batch", type=int, help="Parquet files to parse between checkpoints; default: all")
+    nightly.add_argument("--backlog", action="store_true", help="evaluate each run once, when all batches are parsed")
     command(_ingest, ["landing", "captures"])
     query = command(_query, ["data"], ["output", "save"])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -20,10 +20,20 @@ def nightly_refresh_stream(
     spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The product table after the nightly job has inserted new products and refreshed prices."""
-    warehouse = Warehouse.at(spark, output)
-    settings, stored = read_table(spark, data_dir, "shops"), read_table(spark, data_dir, "products")
+    return _nightly(Warehouse.at(spark, output), data_dir, load_time, batch_by_batch=True)
+
+
+def nightly_backlog_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """The table of :func:`nightly_refresh_stream`, with each run evaluated once however many batches hold it."""
+    return _nightly(Warehouse.at(spark, output), data_dir, load_time, batch_by_batch=False)
+
+
+def _nightly(warehouse: Warehouse, folder: str, load_time: datetime, batch_by_batch: bool) -> DataFrame:
+    settings, stored = (read_table(warehouse.spark, folder, name) for name in ("shops", "products"))
     job = NightlyRefresh(settings, stored, warehouse, load_time)
-    products = job.run(replay(warehouse, data_dir, "responses"))
+    products = job.run(replay(warehouse, folder, "responses"), batch_by_batch=batch_by_batch)
     return products.select(*DESCRIPTION, "specs", "observed_at")
 
 

@@ -74,17 +74,22 @@ class ChangeFeed:
 
     def has_unapplied(self) -> bool:
         """Whether a batch has come since :meth:`mark_applied` was last called."""
-        return max(self._batches("changes"), default=-1) > self._last_applied()
+        return self.last_batch() > self.last_applied()
 
     def unapplied(self) -> DataFrame:
         """Each key's newest change in those batches, of which there must be one."""
-        return self._newest(self.changes(after=self._last_applied()))
+        return self._newest(self.changes(after=self.last_applied()))
 
     def mark_applied(self) -> None:
         """Note that the tables which are made from this feed hold all its changes so far."""
-        self.folder.touch(f"changes/batch={max(self._batches('changes'))}/{_APPLIED}")
+        self.folder.touch(f"changes/batch={self.last_batch()}/{_APPLIED}")
 
-    def _last_applied(self) -> int:
+    def last_batch(self) -> int:
+        """The number of the newest published batch; -1 if there is none."""
+        return max(self._batches("changes"), default=-1)
+
+    def last_applied(self) -> int:
+        """What :meth:`last_batch` was when :meth:`mark_applied` was last called; -1 before."""
         return max((number_of(path, "batch") for path in self.folder.find(f"changes/batch=*/{_APPLIED}")), default=-1)
 
     def _of_batch(self, kind: str, batch: int) -> Snapshots:

@@ -86,15 +86,22 @@ class NightlyRefresh:
     image_directory: str | None = IMAGE_DIRECTORY
     shops: Sequence[Shop] = SHOPS
 
-    def run(self, responses: DataFrame, compact: bool = True) -> DataFrame:
+    def run(self, responses: DataFrame, compact: bool = True, batch_by_batch: bool = True) -> DataFrame:
         """Take in what has landed since the last start, and return the product table.
 
         With ``compact`` the start ends by writing a new snapshot of that table, and of the offers, prices
         and quarantine of each run that has changed. Until then only :meth:`current` shows the changes.
+
+        A run that is spread over many batches is evaluated as many times. To work off a backlog, turn
+        ``batch_by_batch`` off: batches are then only parsed, and each run that they add to is evaluated once,
+        when all are in. The result is the same, and every start may choose anew.
         """
         if not (base := self.warehouse["base_products"]).exists():
             base.prepare(base.bucketed(self.warehouse["products"].read_or(self.initial_products))).publish()
-        catch_up(responses, self.warehouse, "nightly", self._take_in)
+        # An evaluation that was stopped must be repeated under its own batch number, so before any later batch.
+        self._evaluate_new_pages()
+        catch_up(responses, self.warehouse, "nightly", partial(self._take_in, batch_by_batch))
+        self._evaluate_new_pages()
         if compact:
             with temporary_scratch(self.warehouse.spark):
                 saves = (partial(self._save_runs, mode) for mode in _WINNERS)
@@ -120,17 +127,32 @@ class NightlyRefresh:
         new = products.movable(repriced(products.as_products(first_offers.read(), "fetched_at", self.load_time)))
         return products.insert_new(known, products.with_earlier_dates(new, earlier, self.load_time))
 
-    def _take_in(self, responses: DataFrame, batch: int) -> None:
-        parsed = parse_pages(responses, self.shops, PARTS[FULL])
-        landed = self.warehouse["pages"].add(parsed, batch)
-        captures = self.warehouse["pages"].changes(parsed).where(is_one_of(RUN, partitions_of(landed, RUN)))
+    def _take_in(self, evaluate: bool, responses: DataFrame, batch: int) -> None:
+        self.warehouse["pages"].add(parse_pages(responses, self.shops, PARTS[FULL]), batch)
+        if evaluate:
+            self._evaluate_new_pages()
+
+    def _evaluate_new_pages(self) -> None:
+        """Evaluate the runs that have gained pages since the last time, as the changes of the newest batch."""
+        feed = self.warehouse["pages"]
+        applied, batch = feed.last_applied(), feed.last_batch()
+        if batch == applied:
+            return
+        newest = feed.changes(after=batch - 1)
+        runs = partitions_of(feed.changes(newest, after=applied), RUN)
+        with temporary_scratch(self.warehouse.spark):
+            self._evaluate_runs(feed.changes(newest).where(is_one_of(RUN, runs)), batch)
+        feed.mark_applied()
+
+    def _evaluate_runs(self, captures: DataFrame, batch: int) -> None:
         firsts = first_per_key(captures.select(*RUN, *ADDRESS, *_CAPTURE), [*RUN, *ADDRESS], _CAPTURE)
         surplus, runs = run_together(
             self.warehouse.spark,
             lambda: materialize(captures.select(_CAPTURE).join(firsts, _CAPTURE, "left_anti"), "surplus"),
             lambda: partitions_of(captures, ["run_mode", *RUN]),
         )
-        pages = with_settings(captures.join(surplus, _CAPTURE, "left_anti").select(parsed.columns), self.settings)
+        chosen = captures.join(surplus, _CAPTURE, "left_anti").drop("batch", "is_withdrawn")
+        pages = with_settings(chosen, self.settings)
         by_mode = {mode: [run[1:] for run in runs if run[0] == mode] for mode in _WINNERS}
         evaluations = (partial(self._evaluate, pages, mode, own, batch) for mode, own in by_mode.items() if own)
         run_together(self.warehouse.spark, *evaluations)

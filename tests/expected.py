@@ -49,6 +49,9 @@ class Expected:
     def merge_article_specs(self):
         return article_sheets(self.rows("group_same_products"), self.rows("evolve_spec_columns"))
 
+    def nightly_backlog_stream(self):
+        return self.rows("nightly_refresh_stream")
+
     def rows(self, name):
         if name in SQL:
             return self.sql(SQL[name])

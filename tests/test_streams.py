@@ -103,6 +103,17 @@ def test_nightly_refresh_holds_offers_and_withdraws_them(spark, warehouse, land)
     assert warehouse["rejects"].read().where("reject_reason = 'bad_price'").count() == 1
 
 
+def test_a_backlog_is_evaluated_once_and_a_stopped_evaluation_is_finished_first(spark, warehouse, land):
+    job = NightlyRefresh(None, frame(spark, "products", []), warehouse, LOAD_TIME, shops=[TAGSHOP])
+    listing, detail = run(10, 100, 5)
+    with stopping_before("first_offers"):
+        job.run(land("responses", [listing], [detail], []), batch_by_batch=False)
+    # The findings are published but not their winner, and the next batch does not touch their run.
+    table = job.run(land("responses", run(11, 200, 4, "prices")), compact=False, batch_by_batch=False)
+    assert [row.price for row in table.collect()] == [4]
+    assert warehouse["full_findings"].folder.find("changes/batch=*") == ["changes/batch=2"]
+
+
 def rows_written(warehouse):
     return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.folder).rglob("part-*.parquet"))
 
