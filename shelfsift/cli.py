@@ -64,6 +64,7 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         downloads=read_table(spark, args.data, "images") if args.store_images else None,
         image_files=_image_files(warehouse, args.data) if args.store_images else None,
         initial_products=read_table(spark, args.data, "products") if args.load else None,
+        collation=args.collation,
         database=SqlCatalog(Database(spark, args.database), warehouse) if args.database else None,
     ).report
 
@@ -179,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     crawl.add_argument("--images", action=argparse.BooleanOptionalAction, default=True)
     crawl.add_argument("--image-directory", default=IMAGE_DIRECTORY)
     crawl.add_argument("--load", action="store_true", help="also keep the product table")
+    crawl.add_argument("--collation", help="how that table compares URLs, such as UNICODE_CI_AI; default: exactly")
     crawl.add_argument("--database", metavar="JDBC_URL", help="also keep the product tables of this database")
     crawl.add_argument("--store-images", action="store_true", help="also store the downloaded images")
     crawl.add_argument("--spec-columns", action="store_true", help="give offers a column per specification key")

@@ -1,20 +1,29 @@
 """Product URLs that differ here, but would be one key in a database that ignores case and accents.
 
-All tables of this library compare exactly. This check is for those who copy them into such a database,
+All tables of this library compare exactly. :func:`colliding` is for those who copy them into such a database,
 where one product would be refused as a duplicate, or be given the prices of another.
+
+Where such URLs really are one product, :func:`respellings` brings incoming rows to one spelling before they
+meet the product table. The table's keys stay exact, and so it stays in its buckets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from shelfsift.functions.sql import literal
+from shelfsift.functions.sql import literal, struct_of
+from shelfsift.operators.products import unknown
 from shelfsift.operators.rows import aggregate, look_up, union_all, with_sql
 from shelfsift.schemas import PRODUCT_KEY
+from shelfsift.session import materialize
 
 # The Unicode Collation Algorithm at primary strength: only base letters, digits and punctuation count.
 CASE_AND_ACCENT_BLIND = "UNICODE_CI_AI"
 
+_GROUP = ["retailer", "database_key"]
+
 
 def url_spellings(products: DataFrame, updates: DataFrame) -> DataFrame:
     """Each exact retailer and URL of either table, with whether it ``is_stored`` and its ``n_updates``."""
@@ -29,8 +38,32 @@ def colliding(spellings: DataFrame, collation: str = CASE_AND_ACCENT_BLIND) -> D
     Trailing blanks are ignored, as SQL databases do. A group is named by ``group_url``, its lowest URL in
     code point order, and has ``n_spellings`` of which ``n_stored`` are products.
     """
-    keyed = with_sql(spellings, database_key=f"collate(rtrim(url), {literal(collation)})")
-    group = ["retailer", "database_key"]
-    groups = aggregate(keyed, group, group_url="min(url)", n_spellings="count(*)", n_stored="count_if(is_stored)")
-    members = look_up(keyed, groups.where("n_spellings > 1"), group, "inner")
+    keyed = _with_database_key(spellings, collation)
+    groups = aggregate(keyed, _GROUP, group_url="min(url)", n_spellings="count(*)", n_stored="count_if(is_stored)")
+    members = look_up(keyed, groups.where("n_spellings > 1"), _GROUP, "inner")
     return members.select(*PRODUCT_KEY, "group_url", "n_spellings", "n_stored", "is_stored", "n_updates")
+
+
+def respellings(rows: DataFrame, products: DataFrame, order: Sequence[str], collation: str) -> DataFrame:
+    """Each ``retailer`` and ``url`` of the rows that is another spelling of a ``product_url`` under the collation.
+
+    A URL that is stored exactly is never respelled. Any other becomes the lowest stored URL that equals it,
+    or if there is none, that of the first equal row in the given order. Null URLs equal nothing.
+    """
+    spellings = aggregate(rows.where("url IS NOT NULL"), PRODUCT_KEY, first_seen=f"min({struct_of(order)})")
+    # Once saved, these have a known size. If they are few, the stored keys are filtered without a shuffle.
+    strangers = _with_database_key(materialize(unknown(spellings, products), "spellings"), collation)
+    stored = _with_database_key(products.select(*PRODUCT_KEY), collation).join(strangers, _GROUP, "left_semi")
+    # Stored URLs have no first sighting, and null sorts first.
+    chosen = aggregate(union_all([stored, strangers]), _GROUP, product_url="min(struct(first_seen, url)).url")
+    paired = look_up(strangers, chosen, _GROUP, "inner")
+    return paired.select(*PRODUCT_KEY, "product_url").where("url != product_url")
+
+
+def respelled(rows: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The rows with their URLs replaced as the result of :func:`respellings` says."""
+    return with_sql(look_up(rows, spellings, PRODUCT_KEY), url="coalesce(product_url, url)").drop("product_url")
+
+
+def _with_database_key(rows: DataFrame, collation: str) -> DataFrame:
+    return with_sql(rows, database_key=f"collate(rtrim(url), {literal(collation)})")

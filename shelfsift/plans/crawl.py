@@ -70,6 +70,7 @@ def run_crawl(
     downloads: DataFrame | None = None,
     image_files: DataFrame | None = None,
     initial_products: DataFrame | None = None,
+    collation: str | None = None,
     database: SqlCatalog | None = None,
     load_time: datetime | None = None,
 ) -> CrawlResult:
@@ -90,7 +91,8 @@ def run_crawl(
             except those among the loose files.
         initial_products: Makes the job keep the warehouse's product table as well, which starts as
             these rows if it is new. Full mode only inserts; price-only mode only updates.
-        database: Makes the job keep the product tables of a SQL database in the same way.
+        collation: Makes URLs that are equal under this collation of Spark's one product in that table.
+        database: Makes the job keep the product tables of a SQL database in the same way, by exact URLs.
         load_time: What the product table records as the time of the change; by default, now.
 
     Raises:
@@ -125,10 +127,10 @@ def run_crawl(
 
     products = stored_images = None
     load_time = load_time or datetime.now(UTC)
+    load = (accepted, initial_products, warehouse, load_time)
     if mode == FULL:
         if initial_products is not None:
-            load = (accepted, initial_products, warehouse, load_time)
-            products = insert_offers(*load, order=OFFER_ORDER, seen_at="fetched_at")
+            products = insert_offers(*load, order=OFFER_ORDER, seen_at="fetched_at", collation=collation)
         if database is not None:
             quarantine_overlong(accepted, warehouse)
             candidates = as_products(first_offers(accepted, OFFER_ORDER), "fetched_at", load_time)
@@ -139,7 +141,7 @@ def run_crawl(
             _widen_offers(accepted, warehouse, chosen, runs)
     else:
         if initial_products is not None:
-            products = refresh_prices(accepted, initial_products, warehouse, load_time, order=UPDATE_ORDER)
+            products = refresh_prices(*load, order=UPDATE_ORDER, collation=collation)
         if database is not None:
             database.refresh_prices(accepted, UPDATE_ORDER, load_time)
     return CrawlResult(accepted, report, products, stored_images, written)

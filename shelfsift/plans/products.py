@@ -2,6 +2,9 @@
 
 Each takes the rows that the table starts as if the warehouse has none yet, and returns the new snapshot
 that it has written. The stored rows go from their buckets straight into those of the snapshot.
+
+URLs compare exactly unless a job is given a ``collation``, such as ``UNICODE_CI_AI``. All spellings that are
+equal under it are then one product, and the table ``respelled_urls`` tells which were taken for which.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from shelfsift.functions.sql import is_one_of, literal
-from shelfsift.operators import products, specs
+from shelfsift.operators import collisions, products, specs
 from shelfsift.operators.rows import partitions_of
 from shelfsift.schemas import OFFER_COLUMNS, PRODUCT_KEY, RUN
 from shelfsift.session import materialize, run_together
@@ -46,8 +49,10 @@ def insert_offers(
     *,
     order: Sequence[str] = FEED_ORDER,
     seen_at: str = "scraped_at",
+    collation: str | None = None,
 ) -> DataFrame:
     """Insert the first offer of each product that the table lacks. Known ones stay as they are."""
+    offers = _in_one_spelling(offers, products.fitting, order, collation, initial_products, warehouse)
     candidates = products.as_products(products.first_offers(offers, order), seen_at, load_time)
     return _load(
         offers, initial_products, warehouse, lambda stored: products.insert_new(stored, candidates)
@@ -55,9 +60,15 @@ def insert_offers(
 
 
 def upsert_offers(
-    offers: DataFrame, initial_products: DataFrame, warehouse: Warehouse, load_time: datetime
+    offers: DataFrame,
+    initial_products: DataFrame,
+    warehouse: Warehouse,
+    load_time: datetime,
+    *,
+    collation: str | None = None,
 ) -> DataFrame:
     """Insert the feed's new products and bring all it shows to their last price, in one step."""
+    offers = _in_one_spelling(offers, products.fitting, FEED_ORDER, collation, initial_products, warehouse)
     firsts = products.first_offers(offers, FEED_ORDER)
     candidates = products.as_products(firsts, "scraped_at", load_time)
     latest = products.last_updates(products.fitting(offers), FEED_ORDER)
@@ -69,6 +80,22 @@ def upsert_offers(
     return _load(offers, initial_products, warehouse, merge)
 
 
+def _in_one_spelling(
+    rows: DataFrame,
+    eligible: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+    collation: str | None,
+    initial_products: DataFrame,
+    warehouse: Warehouse,
+) -> DataFrame:
+    """The rows under their products' URLs. Only ``eligible`` ones can give a new product its spelling."""
+    if collation is None:
+        return rows
+    stored = warehouse["products"].read_or(initial_products)
+    spellings = collisions.respellings(eligible(rows), stored, order, collation)
+    return collisions.respelled(rows, warehouse["respelled_urls"].replace(spellings))
+
+
 def _load(
     offers: DataFrame,
     initial_products: DataFrame,
@@ -93,8 +120,10 @@ def refresh_prices(
     load_time: datetime,
     *,
     order: Sequence[str] = LOG_ORDER,
+    collation: str | None = None,
 ) -> DataFrame:
     """Overwrite each product's prices with its last update, and list the updates for no product."""
+    updates = _in_one_spelling(updates, lambda rows: rows, order, collation, initial_products, warehouse)
     stored = warehouse["products"].read_or(initial_products)
     latest = products.last_updates(updates, order)
     tables = {

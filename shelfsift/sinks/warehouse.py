@@ -56,6 +56,7 @@ TABLES = {
     "overlong_offers": _APPENDED_BY_RUN,  # offers that a load left out for their length
     "load_report": Snapshots,  # the counts of the last load
     "unmatched_updates": _BY_RETAILER,  # URLs that the last refresh had prices but no product for
+    "respelled_urls": _BY_RETAILER,  # URLs that the last job with a collation took for another spelling
     "added_columns": Snapshots,  # the specification columns that were added last
     "article_sheets": Snapshots,  # the specifications of each article, over all shops
     "price_history": _BY_RETAILER,

@@ -1,7 +1,13 @@
 """URLs that a database would take for one key."""
 
-from shelfsift.queries.products import find_colliding_urls
-from tests.rows import setting, write_tables
+import pytest
+
+from shelfsift.operators.collisions import CASE_AND_ACCENT_BLIND
+from shelfsift.plans.feed import usable_offers
+from shelfsift.plans.products import insert_offers, upsert_offers
+from shelfsift.queries import LOAD_TIME
+from shelfsift.queries.products import find_colliding_urls, refresh_prices_ignoring_case
+from tests.rows import at, frame, setting, write_tables
 
 
 def test_case_accents_and_trailing_blanks_collide_but_punctuation_does_not(spark, tmp_path):
@@ -25,3 +31,30 @@ def test_case_accents_and_trailing_blanks_collide_but_punctuation_does_not(spark
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
             assert {row.url: row[2:] for row in find_colliding_urls(spark, folder).collect()} == expected
     assert "/CREME" not in {row.url for row in find_colliding_urls(spark, folder, "UNICODE_CI").collect()}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_an_update_finds_its_exact_product_or_else_the_lowest_equal_one(spark, tmp_path, warehouse, broadcast_limit):
+    stored = [{"url": url} for url in ("/Crème", "/X", "/x", "/a-b")] + [{"retailer": "gridshop", "url": "/creme"}]
+    seen = [("/Crème", 1), ("/CREME ", 2), ("/x", 3), ("/x ", 4), ("/ab", 5), ("/AB", 6), (None, 7)]
+    updates = [{"update_id": day, "url": url, "price": day, "fetched_at": at(day)} for url, day in seen]
+    folder = write_tables(tmp_path / "tables", products=stored, price_updates=updates * 2)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        prices = {row.url: row.price for row in refresh_prices_ignoring_case(spark, folder, warehouse.folder).collect()}
+    assert prices == {"/Crème": 2, "/X": 4, "/x": 3, "/a-b": 10, "/creme": 10}
+    respelled = {row.url: row.product_url for row in warehouse["respelled_urls"].read().collect()}
+    assert respelled == {"/CREME ": "/Crème", "/x ": "/X", "/AB": "/ab"}
+    assert {row.url for row in warehouse["unmatched_updates"].read().collect()} == {"/ab", None}
+
+
+@pytest.mark.parametrize(
+    "load, expected", [(insert_offers, {"Known": 10, "new": 3}), (upsert_offers, {"Known": 1, "new": 4})]
+)
+def test_a_load_keeps_one_product_for_all_its_spellings(spark, warehouse, load, expected):
+    seen = [("KNOWN", ""), ("NEW", "too long " * 40), ("new", ""), ("New", "")]
+    raw = [{"url": f"/{path}", "name": name, "price": str(price)} for price, (path, name) in enumerate(seen, 1)]
+    offers = usable_offers(frame(spark, "raw_offers", raw), warehouse)
+    stored = frame(spark, "products", [{"url": "https://t.example/Known"}])
+    for some in (offers, offers.where("offer_id = 4")):
+        table = load(some, stored, warehouse, LOAD_TIME, collation=CASE_AND_ACCENT_BLIND)
+        assert {row.url.rpartition("/")[2]: row.price for row in table.collect()} == expected

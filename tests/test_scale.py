@@ -134,7 +134,10 @@ def above_the_products(plan, outer=()):
         yield from above_the_products(plan.children().apply(number), (*outer, plan.nodeName()))
 
 
-@pytest.mark.parametrize("name", ["insert_new_products", "upsert_products", "refresh_prices", "replay_nights"])
+@pytest.mark.parametrize(
+    "name",
+    ["insert_new_products", "upsert_products", "refresh_prices", "refresh_prices_ignoring_case", "replay_nights"],
+)
 def test_a_later_session_merges_without_shuffling_the_stored_products(spark, odd, warehouse, name):
     replace(warehouse, buckets=3)["products"].replace(read_table(spark, odd.folder, "products"))
     spark.sql(f"DROP TABLE {warehouse['products'].read().schema['url'].metadata['table']}")
