@@ -8,7 +8,8 @@ from shelfsift.llm import binary_codes
 from shelfsift.llm.binary_codes import encoded, estimates, near_duplicate_vectors, random_rotation
 from shelfsift.llm.queries import embedding_duplicates, sql_statement
 from shelfsift.llm.tiles import compare_in_tiles
-from tests.llm.corpora import by_sql, lowest_reachable, tile_rows, tuples, with_clashing_columns
+from shelfsift.session import materialize
+from tests.llm.corpora import by_sql, lowest_reachable, plan_of, tile_rows, tuples, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -91,3 +92,16 @@ def test_a_loose_crowd_is_tiled_once_and_counts_every_link_once(spark):
         found = found_in(spark, [(number, unit.tolist(), 0) for number, unit in enumerate(units)], cell_rows=50)
     assert [row[1] for row in found] == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
     assert counts[0] < 12 * len(units)
+
+
+def test_only_tables_that_were_counted_are_broadcast(spark):
+    def planned(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    plans, rows = [], [(number, [1.0, number // 2.0, 0.001 * number], 0) for number in range(4)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    with patch.object(binary_codes, "materialize", planned), patch("pyspark.sql.functions.broadcast", lambda t: t):
+        assert found_in(spark, rows) == [(0, 1, 0, True), (1, 1, 0, False), (2, 1, 2, True), (3, 1, 2, False)]
+    assert plans and not [plan for plan in plans if "BroadcastExchange" in plan]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
