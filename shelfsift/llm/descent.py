@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfsift.llm.batches import Batches, chunks, list_column, owners, run_bounds, whole_groups
-from shelfsift.llm.frames import session_settings, shuffle_partitions, sorted_groups
+from shelfsift.llm.frames import shuffle_partitions, sorted_groups
 from shelfsift.llm.node_blocks import (
     LINK,
     NUMBERS_AT_ONCE,
@@ -41,7 +41,7 @@ from shelfsift.llm.node_blocks import (
 )
 from shelfsift.llm.vectors import FINGERPRINT, hyperplane_cells
 from shelfsift.operators.rows import aggregate, look_up, with_sql
-from shelfsift.session import materialize, temporary_folder
+from shelfsift.session import materialize, session_settings, temporary_folder
 
 # The first neighbours are the best from one random group, and from so many hyperplane cells.
 _SEED_TABLES, _SEED_GROUP = 16, 512

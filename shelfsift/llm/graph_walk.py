@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfsift.llm.batches import Batches, bounded_ranges, chunks, run_bounds
 from shelfsift.llm.descent import Graph
-from shelfsift.llm.frames import session_settings
 from shelfsift.llm.node_blocks import (
     LINK,
     NUMBERS_AT_ONCE,
@@ -35,7 +34,7 @@ from shelfsift.llm.node_blocks import (
 )
 from shelfsift.llm.vectors import FINGERPRINT
 from shelfsift.operators.rows import aggregate, look_up, union_all, with_sql
-from shelfsift.session import materialize
+from shelfsift.session import materialize, session_settings
 
 # Every query starts at the best few of a sample of the nodes, and at its own vector if that is a node.
 _ENTRY_SAMPLE, _ENTRIES = 256, 4

@@ -23,7 +23,7 @@ from shelfsift.plans.database import SqlCatalog
 from shelfsift.plans.images import store_offer_images
 from shelfsift.plans.products import insert_offers, quarantine_overlong, refresh_prices
 from shelfsift.schemas import RUN
-from shelfsift.session import materialize
+from shelfsift.session import balanced_scans, materialize
 from shelfsift.shops import SHOPS, Shop, choose_shops
 from shelfsift.sinks.versions import PreparedWrite
 from shelfsift.sinks.warehouse import Warehouse
@@ -104,14 +104,15 @@ def run_crawl(
     cache, directory = cache and mode == FULL, image_directory if images else None
     is_of_mode = f"run_mode = '{mode}'"
     captured = narrowed(responses.where(is_of(chosen)), locale=locale)
-    if cache:
-        loans = page_loans(captured, run_id)
-        known = with_settings(parse_pages(lent_captures(captured, loans), chosen, list(Part)), settings)
-        pages = materialize(with_borrowed_pages(known, loans, chosen), "pages")
-    else:
-        captured = pruned(narrowed(captured, run_id=run_id), f"{is_of_mode} AND {may_hold(chosen, PARTS[mode])}")
-        parsed = parse_pages(captured, chosen, PARTS[mode], cards_where=is_of_mode)
-        pages = materialize(with_settings(parsed, settings), "pages")
+    with balanced_scans(warehouse.spark):
+        if cache:
+            loans = page_loans(captured, run_id)
+            known = with_settings(parse_pages(lent_captures(captured, loans), chosen, list(Part)), settings)
+            pages = materialize(with_borrowed_pages(known, loans, chosen), "pages")
+        else:
+            captured = pruned(narrowed(captured, run_id=run_id), f"{is_of_mode} AND {may_hold(chosen, PARTS[mode])}")
+            parsed = parse_pages(captured, chosen, PARTS[mode], cards_where=is_of_mode)
+            pages = materialize(with_settings(parsed, settings), "pages")
     runs = partitions_of(pages.where(is_of_mode), RUN)
 
     if mode == FULL:
@@ -181,5 +182,6 @@ def run_frontier(
     """Write the to-do list for a fetcher: all that captured pages lead to but runs still lack."""
     leads_to_products = f"run_mode = '{FULL}' AND {is_of([shop for shop in shops if shop.details])}"
     parsed = parse_pages(responses, shops, NAVIGATION, cards_where=leads_to_products)
-    pages = materialize(with_settings(parsed, settings), "pages")
+    with balanced_scans(warehouse.spark):
+        pages = materialize(with_settings(parsed, settings), "pages")
     return warehouse["frontier"].replace(missing_pages(pages, shops))

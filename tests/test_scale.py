@@ -13,6 +13,7 @@ from shelfsift.operators.catalog import FULL, PARTS, PRICES, full_findings
 from shelfsift.operators.pages import may_hold, parse_pages, pruned, with_settings
 from shelfsift.operators.products import unknown
 from shelfsift.operators.rows import aggregate, look_up
+from shelfsift.plans import crawl
 from shelfsift.queries import all_queries
 from shelfsift.session import materialize
 from shelfsift.shops import SHOPS
@@ -161,3 +162,15 @@ def test_the_number_of_buckets_can_change_with_any_write(spark, odd, warehouse):
         assert warehouse["products"].buckets == buckets
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
             assert unknown(stored, warehouse["products"].read()).collect() == []
+
+
+def test_a_crawl_parses_its_captures_in_several_tasks_per_core(spark, tmp_path, warehouse):
+    def saved(rows, label):
+        tasks[label] = read_responses(spark, folder).rdd.getNumPartitions()
+        return materialize(rows, label)
+
+    pages = [{"url": f"https://t.example/{number}", "body": "<p>"} for number in range(9)]
+    tasks, folder = {}, write_tables(tmp_path, responses=pages)
+    with setting(spark, "spark.sql.files.openCostInBytes", "1"), patch.object(crawl, "materialize", saved):
+        crawl.run_crawl(read_responses(spark, folder), None, warehouse, retailers=["tagshop"], mode=PRICES)
+    assert tasks["pages"] > 4 * spark.sparkContext.defaultParallelism > tasks["findings"]
