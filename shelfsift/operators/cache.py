@@ -58,7 +58,7 @@ def with_borrowed_pages(pages: DataFrame, loans: DataFrame, shops: Sequence[Shop
     """The own pages of the runs that have loans, and all that they lead to among those on loan.
 
     A borrowed page counts as a full page of the borrowing run and may lead to further ones, which are
-    found as one walk over the links. Own pages are never replaced.
+    found as one walk over the links. Own pages are never replaced. The result is saved.
     """
     address = [*RUN, *ADDRESS]
     offered = with_sql(
@@ -74,8 +74,23 @@ def with_borrowed_pages(pages: DataFrame, loans: DataFrame, shops: Sequence[Shop
     links = look_up(requests, on_loan, address, "inner").selectExpr(
         "run_id || ' ' || response_id AS source", "target", "response_id AS link_id"
     )
-    reached = shortest_depths(offered.where("run_id = page_run_id").select("node"), links)
-    return offered.join(reached, "node", "left_semi").drop("node")
+    own, lent = offered.where("run_id = page_run_id"), offered.where("run_id != page_run_id")
+    reached = _reached_loans(materialize(links, "links"), lent.select("node"))
+    return own.unionByName(materialize(lent.join(reached, "node", "left_semi"), "borrowed")).drop("node")
+
+
+def _reached_loans(links: DataFrame, lent: DataFrame) -> DataFrame:
+    """Each ``node`` on loan that the links lead to from a page which is not ``lent``, once for every such link.
+
+    Most pages lead nowhere, so the walk covers only those on loan that do, and one join adds the rest.
+    """
+    lent_sources = lent.withColumnRenamed("node", "source")
+    onward = materialize(links.join(lent_sources, "source", "left_semi"), "links")
+    wanted = links.join(lent_sources, "source", "left_anti").selectExpr("target AS node")
+    starts = wanted.join(onward.selectExpr("source AS node"), "node", "left_semi")
+    walked = shortest_depths(starts, onward.join(onward.selectExpr("source AS target"), "target", "left_semi"))
+    followed = onward.join(walked.selectExpr("node AS source"), "source", "left_semi")
+    return wanted.unionByName(followed.selectExpr("target AS node"))
 
 
 def completed_findings(pages: DataFrame, shops: Sequence[Shop], image_directory: str | None) -> DataFrame:
@@ -86,11 +101,5 @@ def completed_findings(pages: DataFrame, shops: Sequence[Shop], image_directory:
     (span,) = pages.selectExpr("coalesce(max(response_id) - min(response_id) + 1, 0)").first()
     shift = f"if(run_id = page_run_id, 0, {span}L)"
     ranked = with_sql(pages, response_id=f"response_id + {shift}")
-    details = aggregate(
-        with_sql(ranked.where("stage = 'detail'"), detail_url="url"),
-        [*RUN, "detail_url"],
-        detail_run_id="min_by(page_run_id, response_id)",
-    )
-    findings = look_up(full_findings(ranked, shops, image_directory), details, [*RUN, "detail_url"])
-    traced = findings.join(ranked.select("run_id", "response_id", "page_run_id"), ["run_id", "response_id"])
-    return with_sql(traced, response_id=f"response_id - {shift}")
+    findings = full_findings(ranked, shops, image_directory, {"page_run_id": "detail_run_id"})
+    return with_sql(findings, response_id=f"response_id - {shift}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -42,14 +42,16 @@ def with_detail_url(cards: DataFrame, shops: Sequence[Shop]) -> DataFrame:
 
 
 def completed_offers(
-    cards: DataFrame, menu_links: DataFrame, pages: DataFrame, shops: Sequence[Shop]
+    cards: DataFrame, menu_links: DataFrame, pages: DataFrame, shops: Sequence[Shop], traced: Mapping[str, str]
 ) -> DataFrame:
     """Each product's first sighting in a run, with what the run's page for the product adds.
 
     A menu link to a product comes before any card, and a later sighting never replaces a rejected
-    first one. ``specs`` is null as long as the page has not been captured.
+    first one. ``specs`` is null as long as the page has not been captured. An offer keeps the ``traced``
+    columns of its sighting, and gains those of the page under the names that they map to.
     """
-    joined = _first_links(cards, menu_links, shops).join(_first_pages(pages, shops), _PAGE_KEY, "left")
+    links = _first_links(cards, menu_links, shops, *traced)
+    joined = links.join(_first_pages(pages, shops, traced), _PAGE_KEY, "left")
     merged = with_sql(joined, specs="page_specs", **{name: _source(name, shops) for name in _FROM_PAGE})
     reason = case(
         [("url IS NULL", "'no_url'"), ("reject_reason IS NULL AND NOT is_on_site", "'offsite'")],
@@ -59,10 +61,10 @@ def completed_offers(
     return with_sql(merged, reject_reason=reason).drop(*helpers)
 
 
-def _first_links(cards: DataFrame, menu_links: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+def _first_links(cards: DataFrame, menu_links: DataFrame, shops: Sequence[Shop], *keep: str) -> DataFrame:
     from_cards = with_sql(with_detail_url(cards, shops), is_card="true")
     from_menus = with_sql(
-        menu_links.where("stage = 'detail'").select(*SIGHTING, "fetched_at", "link", "url", *SETTINGS),
+        menu_links.where("stage = 'detail'").select(*SIGHTING, "fetched_at", "link", "url", *SETTINGS, *keep),
         found_on="link",
         detail_url="url",
         is_card="false",
@@ -77,16 +79,16 @@ def _first_links(cards: DataFrame, menu_links: DataFrame, shops: Sequence[Shop])
     return _first_per_page(links.drop(*SETTINGS), ["is_card", "response_id", "pos"])
 
 
-def _first_pages(pages: DataFrame, shops: Sequence[Shop]) -> DataFrame:
+def _first_pages(pages: DataFrame, shops: Sequence[Shop], traced: Mapping[str, str]) -> DataFrame:
     details = with_sql(with_page_specs(pages.where("stage = 'detail'"), shops), page_key="'at ' || url")
     offering = [shop for shop in shops if shop.details.product]
     describing = [shop for shop in shops if not shop.details.product]
-    shared = (*RUN, "page_key", "response_id", "page_specs")
+    shared = (*RUN, "page_key", "response_id", "page_specs", *traced)
     parts = [details.where(is_of(describing)).select(*shared)] if describing else []
     if offering:
         offers = product_details(details, offering)
         parts.append(offers.selectExpr(*shared, f"{struct_of(_FROM_PAGE)} AS on_page"))
-    return _first_per_page(union_all(parts), ["response_id"]).drop("response_id")
+    return _first_per_page(union_all(parts), ["response_id"]).drop("response_id").withColumnsRenamed(dict(traced))
 
 
 def _first_per_page(rows: DataFrame, order: Sequence[str]) -> DataFrame:

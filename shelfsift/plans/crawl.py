@@ -108,7 +108,7 @@ def run_crawl(
         if cache:
             loans = page_loans(captured, run_id)
             known = with_settings(parse_pages(lent_captures(captured, loans), chosen, list(Part)), settings)
-            pages = materialize(with_borrowed_pages(known, loans, chosen), "pages")
+            pages = with_borrowed_pages(known, loans, chosen)
         else:
             captured = pruned(narrowed(captured, run_id=run_id), f"{is_of_mode} AND {may_hold(chosen, PARTS[mode])}")
             parsed = parse_pages(captured, chosen, PARTS[mode], cards_where=is_of_mode)

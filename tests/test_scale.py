@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 
 from shelfsift import read_responses, read_table
+from shelfsift.operators.cache import completed_findings
 from shelfsift.operators.catalog import FULL, PARTS, PRICES, full_findings
 from shelfsift.operators.pages import may_hold, parse_pages, pruned, with_settings
 from shelfsift.operators.products import unknown
@@ -16,7 +17,7 @@ from shelfsift.operators.rows import aggregate, look_up
 from shelfsift.plans import crawl
 from shelfsift.queries import all_queries
 from shelfsift.session import materialize
-from shelfsift.shops import SHOPS
+from shelfsift.shops import SHOPS, TAGSHOP
 from shelfsift.sinks.buckets import BucketedSnapshots
 from tests.expected import Expected, assert_same_rows
 from tests.rows import at, setting, write_tables
@@ -174,3 +175,11 @@ def test_a_crawl_parses_its_captures_in_several_tasks_per_core(spark, tmp_path,
     with setting(spark, "spark.sql.files.openCostInBytes", "1"), patch.object(crawl, "materialize", saved):
         crawl.run_crawl(read_responses(spark, folder), None, warehouse, retailers=["tagshop"], mode=PRICES)
     assert tasks["pages"] > 4 * spark.sparkContext.defaultParallelism > tasks["findings"]
+
+
+def test_tracing_borrowed_pages_costs_the_findings_no_join(spark, tmp_path):
+    responses = read_responses(spark, write_tables(tmp_path, responses=[{"url": "https://t.example/", "body": "<p>"}]))
+    parsed = with_settings(parse_pages(responses, [TAGSHOP], PARTS[FULL]), None)
+    pages = materialize(parsed.selectExpr("*", "run_id AS page_run_id"), "pages")
+    traced, plain = (plan_of(find(pages, [TAGSHOP], None)) for find in (completed_findings, full_findings))
+    assert traced.count("Join") == plain.count("Join")
