@@ -33,7 +33,7 @@ def nightly_backlog_stream(
 def _nightly(warehouse: Warehouse, folder: str, load_time: datetime, batch_by_batch: bool) -> DataFrame:
     settings, stored = (read_table(warehouse.spark, folder, name) for name in ("shops", "products"))
     job = NightlyRefresh(settings, stored, warehouse, load_time)
-    products = job.run(replay(warehouse, folder, "responses"), batch_by_batch=batch_by_batch)
+    products = job.run(replay(warehouse, folder, "responses", most_rows_per_file=2000), batch_by_batch=batch_by_batch)
     return products.select(*DESCRIPTION, "specs", "observed_at")
 
 

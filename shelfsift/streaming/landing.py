@@ -25,11 +25,14 @@ def landed_files(
     return reader.parquet(folder)
 
 
-def replay(warehouse: Warehouse, folder: str, table: str, batches: int = 3) -> DataFrame:
+def replay(
+    warehouse: Warehouse, folder: str, table: str, batches: int = 3, most_rows_per_file: float = math.inf
+) -> DataFrame:
     """A stored log as a stream, to fill a stream's tables from history in several batches.
 
     The rows land in the warehouse as they stand in the log, late and repeated ones included. They
     land only once, so a stream that is started again finds the files that its checkpoint knows.
+    Rows of very unequal cost should land in small files, which can be dealt out evenly.
     """
     spark, replayed = warehouse.spark, Folder(warehouse.spark, warehouse.path("replayed"))
     if not replayed.has(table):
@@ -37,6 +40,7 @@ def replay(warehouse: Warehouse, folder: str, table: str, batches: int = 3) -> D
         n_stored = max(len(rows.inputFiles()), 1)
         # A file is read by one task, so each batch needs one for every core.
         rows_per_file = math.ceil(rows.count() / (batches * max(n_stored, spark.sparkContext.defaultParallelism)))
+        rows_per_file = min(rows_per_file, most_rows_per_file)
         rows.coalesce(n_stored).write.option("maxRecordsPerFile", rows_per_file).parquet(f"{replayed.path}/{draft}")
         replayed.rename(draft, table)
     landing = f"{replayed.path}/{table}"

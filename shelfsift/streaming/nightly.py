@@ -18,7 +18,7 @@ from shelfsift.operators.rows import Partition, differences, first_per_key, last
 from shelfsift.plans.crawl import OFFER_ORDER, UPDATE_ORDER, offer_tables, price_tables
 from shelfsift.plans.products import quarantine_overlong
 from shelfsift.schemas import ADDRESS, PRODUCT_KEY, RUN
-from shelfsift.session import materialize, run_together, temporary_scratch
+from shelfsift.session import balanced_scans, materialize, run_together, temporary_scratch
 from shelfsift.shops import SHOPS, Shop
 from shelfsift.sinks.changes import ChangeFeed
 from shelfsift.sinks.warehouse import Warehouse
@@ -100,7 +100,8 @@ class NightlyRefresh:
             base.prepare(base.bucketed(self.warehouse["products"].read_or(self.initial_products))).publish()
         # An evaluation that was stopped must be repeated under its own batch number, so before any later batch.
         self._evaluate_new_pages()
-        catch_up(responses, self.warehouse, "nightly", partial(self._take_in, batch_by_batch))
+        with balanced_scans(responses.sparkSession):
+            catch_up(responses, self.warehouse, "nightly", partial(self._take_in, batch_by_batch))
         self._evaluate_new_pages()
         if compact:
             with temporary_scratch(self.warehouse.spark):

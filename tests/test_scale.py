@@ -16,9 +16,10 @@ from shelfsift.operators.products import unknown
 from shelfsift.operators.rows import aggregate, look_up
 from shelfsift.plans import crawl
 from shelfsift.queries import all_queries
-from shelfsift.session import materialize
+from shelfsift.session import balanced_scans, materialize
 from shelfsift.shops import SHOPS, TAGSHOP
 from shelfsift.sinks.buckets import BucketedSnapshots
+from shelfsift.streaming.landing import catch_up, replay
 from tests.expected import Expected, assert_same_rows
 from tests.rows import at, setting, write_tables
 
@@ -183,3 +184,12 @@ def test_tracing_borrowed_pages_costs_the_findings_no_join(spark, tmp_path):
     pages = materialize(parsed.selectExpr("*", "run_id AS page_run_id"), "pages")
     traced, plain = (plan_of(find(pages, [TAGSHOP], None)) for find in (completed_findings, full_findings))
     assert traced.count("Join") == plain.count("Join")
+
+
+def test_small_landed_files_are_dealt_to_several_tasks_per_core(spark, tmp_path, warehouse):
+    n_files, tasks = 4 * spark.sparkContext.defaultParallelism, []
+    folder = write_tables(tmp_path, responses=[{"url": "https://t.example/"}] * n_files)
+    landed = replay(warehouse, folder, "responses", batches=1, most_rows_per_file=1)
+    with balanced_scans(spark):
+        catch_up(landed, warehouse, "dealt", lambda rows, _: tasks.append(rows.rdd.getNumPartitions()))
+    assert tasks == [n_files]
