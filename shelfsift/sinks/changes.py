@@ -63,7 +63,7 @@ class ChangeFeed:
         rows = union_all([*parts, self._scan("changes", later, like)] if later or not parts else parts)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
-        return self._newest(rows).where("NOT is_withdrawn").drop("is_withdrawn")
+        return self._newest(rows, len(later) + bool(compacted)).where("NOT is_withdrawn").drop("is_withdrawn")
 
     def compact(self, least_batches: int = 16) -> None:
         """Save the table as it stands, if so many batches have come since it was last saved."""
@@ -78,7 +78,9 @@ class ChangeFeed:
 
     def unapplied(self) -> DataFrame:
         """Each key's newest change in those batches, of which there must be one."""
-        return self._newest(self.changes(after=self.last_applied()))
+        applied = self.last_applied()
+        later = [path for batch, path in self._batches("changes").items() if batch > applied]
+        return self._newest(self._scan("changes", later, None), len(later))
 
     def mark_applied(self) -> None:
         """Note that the tables which are made from this feed hold all its changes so far."""
@@ -103,5 +105,6 @@ class ChangeFeed:
         schema = None if like is None else with_sql(like, is_withdrawn="false", batch="0").schema
         return scan(self.spark, f"{self.folder.path}/{kind}", folders, self.partition_by, schema)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self.keys, ["batch"]).drop("batch")
+    def _newest(self, changes: DataFrame, n_batches: int) -> DataFrame:
+        """A single batch has one row per key already, and so needs no shuffle."""
+        return (last_per_key(changes, self.keys, ["batch"]) if n_batches > 1 else changes).drop("batch")

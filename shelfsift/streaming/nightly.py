@@ -44,6 +44,7 @@ class _Winners:
         """
         winners, fresh = warehouse[self.table], self.eligible(changed.where("NOT is_withdrawn"))
         stored = winners.read(fresh, batch, among=changed.select(*PRODUCT_KEY))
+        stored = materialize(stored, "winners")
         contenders = [fresh, stored.join(changed, _CARD, "left_anti")]
         withdrawn = stored.join(changed, _CARD, "left_semi").join(fresh, _CARD, "left_anti").select(*PRODUCT_KEY)
         if not withdrawn.isEmpty():
@@ -159,6 +160,7 @@ class NightlyRefresh:
         run_together(self.warehouse.spark, *evaluations)
 
     def _evaluate(self, pages: DataFrame, mode: str, runs: list[Partition], batch: int) -> None:
+        pages = pages.where(is_one_of(RUN, runs))
         if mode == FULL:
             found = catalog.full_findings(pages, self.shops, self.image_directory)
         else:

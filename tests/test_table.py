@@ -145,3 +145,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_a_feed_of_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    feed = ChangeFeed(spark, str(tmp_path), SPLIT)
+    feed.add(rows(spark, ("a", 1, "x"), ("b", 2, "x")).selectExpr("*", "n = 2 AS is_withdrawn"), batch=3)
+    assert content(feed.read()) == [("a", 1, "x")] and feed.unapplied().count() == 2
+    for read in (feed.read(), feed.unapplied()):
+        assert "Exchange" not in read._jdf.queryExecution().executedPlan().toString()
