@@ -217,7 +217,7 @@ def with_outcome(after: DataFrame, before: DataFrame) -> DataFrame:
     That is 'inserted', 'updated' if price, old price or discount differ, or 'unchanged'.
     """
     prices = struct_of(PRICE_COLUMNS)
-    joined = after.join(before.selectExpr(*_KEY, f"{prices} AS earlier"), _KEY, "left")
+    joined = extended(after, before.selectExpr(*_KEY, f"{prices} AS earlier"))
     outcome = case(
         [("earlier IS NULL", "'inserted'"), (f"earlier != {prices}", "'updated'")], "'unchanged'"
     )

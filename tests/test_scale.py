@@ -193,3 +193,12 @@ def test_small_landed_files_are_dealt_to_several_tasks_per_core(spark, tmp_path,
     with balanced_scans(spark):
         catch_up(landed, warehouse, "dealt", lambda rows, _: tasks.append(rows.rdd.getNumPartitions()))
     assert tasks == [n_files]
+
+
+@pytest.mark.parametrize("name", ["load_catalog"])
+def test_a_loaded_table_is_told_from_the_earlier_one_in_its_buckets(spark, tmp_path, name):
+    folder = write_tables(tmp_path, products=[{"url": "https://t.example/p"}])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = QUERIES[name](spark, folder)._jdf.queryExecution().executedPlan().initialPlan()
+    scans = list(above_the_products(plan))
+    assert scans and not [operators for operators in scans if "Exchange" in operators]
