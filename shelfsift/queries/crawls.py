@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsift.operators.catalog import CATALOG_COLUMNS, FULL, PRICES
-from shelfsift.operators.products import fitting
+from shelfsift.operators.products import extended, fitting
 from shelfsift.operators.rows import union_all
 from shelfsift.operators.specs import crawled_cells, filled_cells
 from shelfsift.plans.callbacks import run_callbacks
@@ -184,7 +184,7 @@ def load_crawled_spec_columns(
     stored, warehouse = read_table(spark, data_dir, "products"), Warehouse.at(spark, output)
     offers = _crawl(spark, data_dir, warehouse.folder, initial_products=stored, load_time=load_time).accepted
     widened = add_spec_columns(crawled_cells(fitting(offers), [TAGSHOP]), stored, warehouse)
-    return filled_cells(widened).join(loaded_view(widened, stored).select(*PRODUCT_KEY, "is_new"), list(PRODUCT_KEY))
+    return extended(filled_cells(widened), loaded_view(widened, stored).select(*PRODUCT_KEY, "is_new"))
 
 
 def crawl_to_database(

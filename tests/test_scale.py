@@ -195,7 +195,7 @@ def test_small_landed_files_are_dealt_to_several_tasks_per_core(spark, tmp_path,
     assert tasks == [n_files]
 
 
-@pytest.mark.parametrize("name", ["load_catalog"])
+@pytest.mark.parametrize("name", ["load_catalog", "load_crawled_spec_columns"])
 def test_a_loaded_table_is_told_from_the_earlier_one_in_its_buckets(spark, tmp_path, name):
     folder = write_tables(tmp_path, products=[{"url": "https://t.example/p"}])
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
