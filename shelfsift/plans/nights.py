@@ -13,7 +13,7 @@ from shelfsift.operators.rows import Partition, aggregate, partitions_of, union_
 from shelfsift.plans.feed import screened_offers
 from shelfsift.plans.products import FEED_ORDER, LOG_ORDER, quarantine_overlong
 from shelfsift.schemas import PRICE_COLUMNS, PRODUCT_KEY
-from shelfsift.session import temporary_scratch
+from shelfsift.session import materialize, run_together, temporary_scratch
 from shelfsift.sinks.counts import RunningCounts
 from shelfsift.sinks.warehouse import Warehouse
 from shelfsift.sources.tables import empty_table, narrowed
@@ -70,7 +70,7 @@ def _apply_night(
     mentions = aggregate(without_copies(updates, "update_id"), PRODUCT_KEY, n_updates="count(*)")
     latest = products.last_updates(updates, LOG_ORDER)
     # All updates count as unmatched, less those that meet a product on its way into the snapshot.
-    counts = [mentions.selectExpr("retailer", "n_updates AS n_unmatched")]
+    counts = [aggregate(updates, ["retailer"], n_unmatched="count(DISTINCT struct(update_id))")]
     observed = RunningCounts(
         ["retailer"],
         retailers,
@@ -85,19 +85,24 @@ def _apply_night(
         marked = with_sql(products.extended(rows, mentions), is_new=is_new, was=_PRICES)
         return products.apply_updates(marked, latest, "fetched_at", load_time)
 
-    merged = refreshed(stored, is_new="false")
+    merged, quarantines = refreshed(stored, is_new="false"), []
     if raw_offers is not None:
         cleaned = screened_offers(raw_offers, warehouse)
         offers = cleaning.storable_offers(cleaned)
-        quarantine_overlong(offers, warehouse)
+        quarantines.append(lambda: quarantine_overlong(offers, warehouse))
         candidates = products.as_products(products.first_offers(offers, FEED_ORDER), "scraped_at", load_time)
         merged = products.insert_new(merged, refreshed(candidates, is_new="true"))
         verdicts = {"n_items": "count_if(reject_reason IS NULL)", "n_rejected": "count(reject_reason)"}
         counts.append(aggregate(cleaned, ["retailer"], **verdicts))
 
-    write = warehouse["products"].prepare(observed.watch(merged).drop("n_updates", "is_new", "was"))
+    write, counted, *_ = run_together(
+        warehouse.spark,
+        lambda: warehouse["products"].prepare(observed.watch(merged).drop("n_updates", "is_new", "was")),
+        lambda: materialize(union_all(counts), "counts"),
+        *quarantines,
+    )
     earlier = night_reports(warehouse)
     sums = {name: f"CAST(coalesce(sum({name}), 0) AS {kind})" for name, kind in earlier.dtypes[2:]}
-    report = aggregate(union_all([earlier.limit(0), observed.result(), *counts]), ["retailer"], **sums)
+    report = aggregate(union_all([earlier.limit(0), observed.result(), counted]), ["retailer"], **sums)
     write.attach("nights", earlier.unionByName(with_sql(report, run_id=literal(night))))
     write.publish()

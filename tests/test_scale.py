@@ -19,6 +19,7 @@ from shelfsift.queries import all_queries
 from shelfsift.session import balanced_scans, materialize
 from shelfsift.shops import SHOPS, TAGSHOP
 from shelfsift.sinks.buckets import BucketedSnapshots
+from shelfsift.sinks.versions import PreparedWrite
 from shelfsift.streaming.landing import catch_up, replay
 from tests.expected import Expected, assert_same_rows
 from tests.rows import at, setting, write_tables
@@ -202,3 +203,11 @@ def test_a_loaded_table_is_told_from_the_earlier_one_in_its_buckets(spark, tmp_p
         plan = QUERIES[name](spark, folder)._jdf.queryExecution().executedPlan().initialPlan()
     scans = list(above_the_products(plan))
     assert scans and not [operators for operators in scans if "Exchange" in operators]
+
+
+def test_a_night_is_reported_without_going_back_to_its_logs(spark, tmp_path):
+    updates = [{"update_id": 1, "url": "a", "price": 5}] * 2 + [{"update_id": 2, "url": "b", "price": 5}] * 2
+    tables = Expected(write_tables(tmp_path, products=[{"url": "a"}], price_updates=updates))
+    with patch.object(PreparedWrite, "attach", autospec=True, side_effect=PreparedWrite.attach) as attach:
+        assert_same_rows(QUERIES["replay_nights"](spark, tables.folder), tables.rows("replay_nights"))
+    assert not [path for path in attach.call_args.args[2].inputFiles() if "price_updates" in path]
