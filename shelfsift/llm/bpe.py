@@ -2,7 +2,8 @@
 
 A task does not encode word by word. It lays the distinct words of its texts end to end, maps every
 pair of neighbouring symbols to all its positions, and applies the merges that occur in order of
-rank, each at all its positions at once. Nothing is shuffled.
+rank, each at all its positions at once. It remembers the ids of a bounded number of words, so that
+later texts cost only their new ones. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from shelfsift.llm.words import is_space
 # How much of a partition's text shares one index. A task needs some twenty times that in memory.
 INDEX_BYTES = 6 << 20
 
+_REMEMBERED_BYTES = 12 << 20
 _DECODED_IDS = 1 << 20
 _NO_SYMBOL = -1
 
@@ -55,7 +57,7 @@ def encode(documents: DataFrame, tokenizer: BpeTokenizer, text_column: str = "te
     A null or empty text has no ids. Repeated rows give repeated results, and an empty table an empty
     one. A column named ``ids`` is replaced.
     """
-    ids = computed_in_chunks(text_of(text_column), tokenizer.encode, "array<int>", INDEX_BYTES)
+    ids = computed_in_chunks(text_of(text_column), RememberingEncoder(tokenizer).encode, "array<int>", INDEX_BYTES)
     return documents.withColumn("ids", ids)
 
 
@@ -94,11 +96,14 @@ class BpeTokenizer:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
 
-        self._decodes_bytes = spec["decoder"] is not None
-        as_bytes = _spelt_bytes if self._decodes_bytes else str.encode
+        decodes_bytes = spec["decoder"] is not None
+        as_bytes = _spelt_bytes if decodes_bytes else str.encode
         tokens = {number: as_bytes(token) for token, number in vocabulary.items()}
         tokens |= {number: token.encode() for token, number in self._special_ids.items()}
-        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+        # Each token brings the separator before it, and one more, without any bytes, stands for all unknown ids.
+        self._separator = b"" if decodes_bytes else b" "
+        separated = (self._separator + tokens[number] if number in tokens else b"" for number in range(max(tokens) + 2))
+        self._tokens = pa.array(separated, pa.large_binary())
 
         self._drops_blanks = self._split([" a"]) == [[b"a"]]
         self._lowers = self._split(["A"]) == [[b"a"]]
@@ -108,23 +113,22 @@ class BpeTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        segments = _segments(texts)
-        distinct_segments = segments.values.dictionary_encode()
-        words = self._words(distinct_segments.dictionary)
+        return RememberingEncoder(self).encode(texts)
+
+    def segment_ids(self, segments: pa.StringArray) -> pa.ListArray:
+        """The ids of each piece of text that starts and ends where a word does."""
+        words = self._words(segments)
         distinct_words = words.values.dictionary_encode()
         word_ids = self._merges.applied(*self._symbols(distinct_words.dictionary))
-        segment_ids = _concatenated(word_ids.take(distinct_words.indices), words.offsets)
-        return _concatenated(segment_ids.take(distinct_segments.indices), segments.offsets)
+        return _concatenated(word_ids.take(distinct_words.indices), words.offsets)
 
     def decode(self, id_lists: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. A file without a decoder has its tokens joined by blanks."""
         ids, offsets = list_parts(id_lists)
-        ids = ids.fill_null(-1).to_numpy()
-        tokens = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
-        known_before = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-        known = list_column(known_before[offsets], tokens.drop_null())
-        texts = pc.binary_join(known, b"" if self._decodes_bytes else b" ").to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        numbers = np.minimum(ids.fill_null(-1).to_numpy().astype(np.uint64), len(self._tokens) - 1)
+        data, starts = binary_parts(self._tokens.take(numbers))
+        texts = (data[start + len(self._separator) : end] for start, end in pairwise(starts[offsets].tolist()))
+        return pa.array([text.tobytes().decode(errors="replace") for text in texts], pa.string())
 
     def _words(self, segments: pa.StringArray) -> pa.ListArray:
         """The bytes of the normalised words of each segment."""
@@ -159,6 +163,28 @@ class BpeTokenizer:
         return symbols, offsets
 
 
+class RememberingEncoder:
+    """Encodes one array of texts after another, and merges only the segments that it has not met yet.
+
+    It keeps at most ``most_bytes`` of segments and ids. The common ones come early, so the first are worth most.
+    """
+
+    def __init__(self, tokenizer: BpeTokenizer, most_bytes: int = _REMEMBERED_BYTES):
+        self._tokenizer, self._most_bytes = tokenizer, most_bytes
+        self._segments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        segments, n_known = _segments(texts), len(self._segments)
+        distinct = segments.values.dictionary_encode()
+        # A dictionary lists its values as they first occur, so the known segments keep their numbers.
+        numbered = pa.concat_arrays([self._segments, distinct.dictionary]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._tokenizer.segment_ids(numbered.dictionary[n_known:])])
+        if numbered.dictionary.nbytes + ids.nbytes <= self._most_bytes:
+            self._segments, self._ids = numbered.dictionary, ids
+        return _concatenated(ids.take(numbered.indices[n_known:].take(distinct.indices)), segments.offsets)
+
+
 class MergeTable:
     """The merges of a vocabulary by rank, each as the ids ``(left, right, merged)``."""
 

@@ -1,6 +1,7 @@
 import hashlib
 import json
 import os
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfsift.llm.bpe import BpeTokenizer, decode, encode
+from shelfsift.llm.bpe import BpeTokenizer, RememberingEncoder, decode, encode
 from shelfsift.llm.queries import token_digests, word_tokenizer
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, table, tuples
 
@@ -67,3 +68,13 @@ def test_a_file_that_would_encode_differently_is_refused(tmp_path, part, option)
     (tmp_path / "changed.json").write_text(json.dumps(spec | {part: spec[part] | option}))
     with pytest.raises(ValueError):
         BpeTokenizer(tmp_path / "changed.json")
+
+
+@pytest.mark.parametrize("most_bytes, n_merged", [(10_000, [3, 1, 0, 0]), (10, [3, 3, 0, 2])])
+def test_a_word_is_merged_once_for_as_long_as_it_is_remembered(both, most_bytes, n_merged):
+    ours, theirs = both
+    encoder, texts = RememberingEncoder(ours, most_bytes), ["one two three", "one three four", "", "one four"]
+    with patch.object(ours, "segment_ids", wraps=ours.segment_ids) as merging:
+        found = [encoder.encode(pa.array([text]))[0].as_py() for text in texts]
+    assert found == [theirs.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [len(call.args[0]) for call in merging.call_args_list] == n_merged
